@@ -49,7 +49,7 @@ def clip_outlier_returns(history: DataFrame) -> DataFrame:
     return dated(flagged.where(F.col("flag_round") > 0))
 
 
-def exponential_average(series: pa.ListArray, weight: float) -> pa.ListArray:
+def exponential_average(series: pa.Array, weight: float) -> pa.Array:
     """Advance the average of every series by one month per step."""
     values, offsets = _flattened(series)
     average = values.copy()
@@ -61,7 +61,7 @@ def exponential_average(series: pa.ListArray, weight: float) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, average)
 
 
-def flagging_passes(series: pa.ListArray) -> pa.ListArray:
+def flagging_passes(series: pa.Array) -> pa.Array:
     """Give every value the number of the pass that flags it, or 0. A series leaves once a pass spares it."""
     values, offsets = _flattened(series)
     owners = np.repeat(np.arange(len(series)), np.diff(offsets))
@@ -79,6 +79,6 @@ def flagging_passes(series: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, passes)
 
 
-def _flattened(series: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def _flattened(series: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = series.offsets.to_numpy()
     return series.flatten().to_numpy(), (offsets - offsets[0]).astype(np.int32)
