@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barflow.analytics.market import correlation
 from barflow.analytics.series import dated, log_returns, packed, simple_returns
 from barflow.cluster import checkpoint
-from barflow.operators.skew import balanced_join
+from barflow.operators.skew import KeyCensus, balanced_join
 
 BASE_LEVEL = 100
 MIN_COMMON_MONTHS = 12
@@ -24,9 +24,14 @@ def _members(watchlist: DataFrame) -> DataFrame:
     return checkpoint(watchlist.select("list_id", "symbol").dropna().distinct())
 
 
+def _with_series(members: DataFrame, series: DataFrame) -> DataFrame:
+    census = KeyCensus.of(members, on=["symbol"], min_rows_per_piece=_MEMBERS_PER_PIECE)
+    return balanced_join(members, series, ["symbol"], census=census)
+
+
 def watchlist_index(watchlist: DataFrame, history: DataFrame) -> DataFrame:
     """Track each list as a basket of its distinct symbols, weighted equally and rebalanced monthly."""
-    members = balanced_join(_members(watchlist), packed(simple_returns(history)), ["symbol"], "inner", _MEMBERS_PER_PIECE)
+    members = _with_series(_members(watchlist), packed(simple_returns(history)))
     months = (
         members.select("list_id", F.inline("series"))
         .groupBy("list_id", "month")
@@ -93,9 +98,7 @@ def _pairs(members: DataFrame, series: DataFrame, block_size: int) -> DataFrame:
     lengths = members.groupBy("list_id").agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
     placed = checkpoint(balanced_join(members, lengths, ["list_id"]))
     block = F.pmod(F.xxhash64("symbol"), "n_blocks").cast("int")
-    blocks = checkpoint(
-        balanced_join(placed, series, ["symbol"], "inner", _MEMBERS_PER_PIECE).withColumn("block", block)
-    )
+    blocks = checkpoint(_with_series(placed, series).withColumn("block", block))
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     left = blocks.select("list_id", F.col("block").alias("row"), every_block.alias("column"), F.col("member").alias("a"))
     right = blocks.select("list_id", every_block.alias("row"), F.col("block").alias("column"), F.col("member").alias("b"))

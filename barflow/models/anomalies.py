@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from barflow.analytics.series import by_symbol, monthly_bars
 from barflow.cluster import materialize
-from barflow.functions.labels import label_date, month_number
-from barflow.functions.numbers import is_price, to_finite, to_volume
+from barflow.functions.labels import month_number
+from barflow.functions.numbers import is_finite
 from barflow.operators.skew import balanced_join
-from barflow.reports.history import plausibility_rules
+from barflow.reports.history import plausibility_rules, with_parsed_text
 
 # A bar this many robust standard deviations from its symbol's norm scores one half.
 EVEN_ODDS_DEVIATIONS = 10.0
 # A symbol's own spread counts as much as the market's once it has this many months.
 MONTHS_OF_PRIOR = 6
 
+_TRAITS = ("move", "range", "activity", "jump")
 _QUARTILE_SPAN_OF_NORMAL = 1.349
-_MIN_SPREAD = 0.005
+# Where bars hardly vary, as from one close to the next open, ordinary moves must still not look huge.
+_MIN_SPREAD = 0.05
 
 
 def score_suspect_bars(history: DataFrame) -> DataFrame:
@@ -24,58 +26,52 @@ def score_suspect_bars(history: DataFrame) -> DataFrame:
 
     A row that is impossible as a price bar scores 1. Any other is measured against what is normal
     for its symbol, learned as medians and quartiles so that the errors themselves do not shift it:
-    the move from open to close, the reach of high and low, the volume, and the jump away from both
-    neighbouring months. A split jumps away from only one of them, and so scores low.
+    its `move` from open to close, its `range` from low to high, its trading `activity`, and its
+    `jump` away from both neighbouring months. A split jumps away from only one, and so scores low.
+    So does a month without any trading.
     """
-    traits = _traits()
-    norms = materialize(_norms(history, traits))
-    usual_spreads = norms.agg(*(F.percentile_approx(f"{name}_spread", 0.5, 1000) for name in traits)).first()
-
-    rows = history.withColumn("month", month_number(label_date(F.col("week_from"))))
-    compared = balanced_join(rows, norms, ["symbol", "month"], "left")
-    weight = F.col("n_months") / (F.col("n_months") + MONTHS_OF_PRIOR)
-    deviations = []
-    for (name, trait), usual in zip(traits.items(), usual_spreads):
-        own = F.coalesce(f"{name}_spread", F.lit(0.0))
-        spread = F.greatest(weight * own + (1 - weight) * (usual or 0.0), F.lit(_MIN_SPREAD))
-        size = F.coalesce(F.abs(trait - F.col(f"{name}_median")) / spread, F.lit(0.0))
-        deviations.append(F.struct(size.alias("size"), F.lit(name).alias("name")))
-
+    norms = materialize(_norms(history))
+    market_spreads = norms.agg(*(F.percentile_approx(f"{name}_spread", 0.5, 1000) for name in _TRAITS)).first()
     broken_rule = F.coalesce(*(F.when(broken, rule) for rule, broken in plausibility_rules().items()))
-    odds = (F.col("worst.size") / EVEN_ODDS_DEVIATIONS) ** 4
-    return compared.withColumns({"worst": F.greatest(*deviations), "broken_rule": broken_rule}).select(
+    rows = with_parsed_text(history).withColumns({"month": month_number(F.col("day")), "broken_rule": broken_rule})
+
+    own_weight = F.col("n_months") / (F.col("n_months") + MONTHS_OF_PRIOR)
+    deviations = {}
+    for name, market_spread in zip(_TRAITS, market_spreads):
+        spread = own_weight * F.col(f"{name}_spread") + (1 - own_weight) * (market_spread or 0.0)
+        deviations[name] = F.abs(F.col(name) - F.col(f"{name}_median")) / F.greatest(spread, F.lit(_MIN_SPREAD))
+    worst = F.col("worst")
+    compared = _with_traits(balanced_join(rows, norms, ["symbol", "month"], "left")).withColumns(deviations)
+    return compared.withColumn("worst", F.greatest(*_TRAITS, F.lit(0.0))).select(
         *history.columns,
-        F.when(F.col("broken_rule").isNotNull(), 1.0).otherwise(1 - 1 / (1 + odds)).alias("score"),
-        F.coalesce("broken_rule", "worst.name").alias("reason"),
+        F.when(F.col("broken_rule").isNull(), 1 - 1 / (1 + (worst / EVEN_ODDS_DEVIATIONS) ** 4)).otherwise(1.0).alias("score"),
+        F.coalesce("broken_rule", *(F.when(F.col(name) == worst, name) for name in _TRAITS)).alias("reason"),
     )
 
 
-def _traits() -> dict[str, Column]:
-    """Describe a bar in logarithms, which are comparable across price levels. A trait that cannot be computed is null."""
+def _with_traits(bars: DataFrame) -> DataFrame:
+    """Describe bars in logarithms, which compare across price levels. A trait that cannot be computed is null."""
 
-    def logarithm(price: Column) -> Column:
-        return F.log(F.when(is_price(price), price))
+    def change(start: str, end: str) -> Column:
+        return F.log(end) - F.log(start)
 
-    opening, close = logarithm(F.col("open")), logarithm(F.col("close"))
-    jumps = F.abs(opening - logarithm(F.col("previous_close"))), F.abs(logarithm(F.col("next_open")) - close)
-    # Across a gap or a split, prices move further between two bars than they do overnight.
-    jump = F.greatest(F.least(*jumps) - 0.5, F.lit(0.0))
-    return {
-        "move": close - opening,
-        "range": logarithm(to_finite(F.col("high"))) - logarithm(to_finite(F.col("low"))),
-        "volume": F.log1p(to_volume(F.col("volume"))),
-        "jump": jump,
+    traits = {
+        "move": change("open", "close"),
+        "range": change("low_price", "high_price"),
+        "activity": F.log("shares"),
+        "jump": F.least(F.abs(change("previous_close", "open")), F.abs(change("close", "next_open"))),
     }
+    return bars.withColumns(traits).withColumns({name: F.when(is_finite(F.col(name)), F.col(name)) for name in traits})
 
 
-def _norms(history: DataFrame, traits: dict[str, Column]) -> DataFrame:
+def _norms(history: DataFrame) -> DataFrame:
     """Return for each symbol and month its neighbouring prices, and the symbol's median and spread of every trait."""
     whole_series = by_symbol().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     neighbours = {"previous_close": F.lag("close").over(by_symbol()), "next_open": F.lead("open").over(by_symbol())}
-    quartiles = {f"{name}_quartiles": F.percentile(trait, [0.25, 0.5, 0.75]).over(whole_series) for name, trait in traits.items()}
-    months = monthly_bars(history, "open", "high", "low", "volume").withColumns(neighbours).withColumns(quartiles)
+    months = with_parsed_text(monthly_bars(history, "open", "high", "low", "volume", "week_from")).withColumns(neighbours)
+    quartiles = _with_traits(months).withColumns({name: F.percentile(name, [0.25, 0.5, 0.75]).over(whole_series) for name in _TRAITS})
     columns = [F.count("*").over(whole_series).alias("n_months")]
-    for name in traits:
-        lower, median, upper = (F.col(f"{name}_quartiles")[i] for i in range(3))
+    for name in _TRAITS:
+        lower, median, upper = (F.col(name)[i] for i in range(3))
         columns += [median.alias(f"{name}_median"), ((upper - lower) / _QUARTILE_SPAN_OF_NORMAL).alias(f"{name}_spread")]
-    return months.select("symbol", "month", *neighbours, *columns)
+    return quartiles.select("symbol", "month", *neighbours, *columns)

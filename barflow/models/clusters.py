@@ -11,23 +11,31 @@ from barflow.models.profiles import PROFILE_MONTHS, return_profiles
 N_CLUSTERS = 8
 N_STARTS = 3
 
+# Among fewer distinct points, Spark's usual seeding can find too few centres, and its k-means then fails.
+_MIN_POINTS_FOR_PARALLEL_SEEDING = 64
+
 
 def cluster_symbols(history: DataFrame, n_clusters: int = N_CLUSTERS, n_starts: int = N_STARTS) -> DataFrame:
     """Divide the symbols by their last year's returns, with each one's `squared_distance` to its cluster's mean.
 
     K-means can settle in a poor division, so it is started several times and the tightest result kept.
     """
-    points = return_profiles(history).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
-        assigned = points.withColumn("cluster", F.lit(0))
+    features = array_to_vector(F.col("profile")).alias("features")
+    profiles = return_profiles(history)
+    points = checkpoint(profiles.groupBy("profile").count()).select(features, "count")
+    n_points = points.count()
+    if n_points < 2:
+        assigned = profiles.withColumn("cluster", F.lit(0))
     else:
-        search = KMeans(k=n_clusters, maxIter=15, tol=0.02, predictionCol="cluster")
+        seeding = "k-means||" if n_points >= _MIN_POINTS_FOR_PARALLEL_SEEDING else "random"
+        search = KMeans(k=min(n_clusters, n_points), initMode=seeding, maxIter=15, tol=0.02, weightCol="count")
         models = (search.fit(points, {search.seed: seed}) for seed in range(n_starts))
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
+        assigned = tightest.setPredictionCol("cluster").transform(profiles.select("*", features))
+
     # The model's centres lag one step behind its last assignment, so the means are taken anew.
-    members = checkpoint(assigned.select("symbol", "cluster", "profile"))
     mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(PROFILE_MONTHS)))
-    centres = members.groupBy("cluster").agg(mean.alias("centre"))
+    centres = assigned.groupBy("cluster").agg(mean.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda value, centre: (value - centre) ** 2)
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return members.join(F.broadcast(centres), "cluster").select("symbol", "cluster", distance.alias("squared_distance"))
+    return assigned.join(F.broadcast(centres), "cluster").select("symbol", "cluster", distance.alias("squared_distance"))

@@ -120,8 +120,9 @@ def flatten_any_series(responses: DataFrame, suffix: str = "Time Series") -> Dat
     objects. Neither the series nor their fields need be known in advance.
     """
     body = F.col("body")
-    # Variants tell an object from a string that merely holds one, but cannot read a repeated name.
-    typed = F.from_json(body, MapType(StringType(), VariantType()), _STRICT_JSON)
+    # Read as text, a string that holds a series looks like a series. Variants know the difference, but
+    # are slow and cannot read a repeated name. Such a string has escaped quotes, so only those bodies try.
+    typed = F.from_json(F.when(body.contains("\\"), body), MapType(StringType(), VariantType()), _STRICT_JSON)
     texts = F.coalesce(
         F.transform_values(typed, lambda _, value: F.to_json(value)), F.from_json(body, ANY_FIELDS, _STRICT_JSON)
     )

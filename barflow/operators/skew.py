@@ -1,49 +1,101 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and writes that stay balanced when one key holds a large share of the rows.
 
-from collections.abc import Sequence
+Spark's own skew handling is not enough here. It does not reach a bucketed table or a side that was
+just aggregated, and it goes by compressed bytes, of which a flood of copies has very few.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.nested import array_literal
-
-MIN_SLOTS = 1024
-MAX_SHARES_PER_PIECE = 4
+N_SLOTS = 65_536
 MIN_ROWS_PER_PIECE = 100_000
 
+# A slot is overfull only if it has at least four times the average, so that even data has none.
+_MAX_SHARES = N_SLOTS // 4
+_STREAMS_PER_FOLDER = 8
+
+
+@dataclass(frozen=True)
+class KeyCensus:
+    """How many rows there are, and which hash slots of their key are crowded.
+
+    Counting slots instead of keys bounds both the shuffle and the result by `N_SLOTS`.
+    """
+
+    on: tuple[str, ...]
+    n_rows: int
+    crowded_slots: Mapping[int, int]
+    min_rows_per_piece: int
+
+    @classmethod
+    def of(cls, *frames: DataFrame, on: Sequence[str], min_rows_per_piece: int = MIN_ROWS_PER_PIECE) -> "KeyCensus":
+        """Read the key columns of `frames` once. They should be stored, or cheap to compute."""
+        keys = reduce(DataFrame.union, (frame.select(*on) for frame in frames))
+        slots = keys.groupBy(_slot(on).alias("slot")).count()
+        crowded = F.when(F.col("count") > min_rows_per_piece, F.struct("slot", "count"))
+        n_rows, crowded_slots = slots.agg(F.sum("count"), F.collect_list(crowded)).first()
+        return cls(tuple(on), n_rows or 0, dict(crowded_slots), min_rows_per_piece)
+
+    def pieces(self, n_shares: int = N_SLOTS) -> dict[int, int]:
+        """Tell into how many pieces to cut each slot that has more than one in `n_shares` of the rows, largest first."""
+        piece = max(self.min_rows_per_piece, self.n_rows // min(n_shares, _MAX_SHARES))
+        by_size = sorted(self.crowded_slots.items(), key=lambda slot: -slot[1])
+        return {slot: -(-size // piece) for slot, size in by_size if size > piece}
+
+    def per_slot(self, values: Mapping[int, int]) -> Column:
+        """Look up the value of each row's slot, or null."""
+        slot, entries = _slot(self.on), ", ".join(f"{number}, {value}" for number, value in values.items())
+        # The set is searched in constant time, so only the rows of its slots pay for scanning the map.
+        return F.when(slot.isin(list(values)), F.expr(f"map({entries})")[slot])
+
 
 def balanced_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    min_rows_per_piece: int = MIN_ROWS_PER_PIECE,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", census: KeyCensus | None = None
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` that has few rows for any one key.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. Spark's own skew handling does not reach a
-    bucketed table or a side that was just aggregated, and these joins usually have both. So the key
-    columns of `rows` are read once beforehand and counted in a fixed number of hash slots. If no
-    slot is overfull the join is a plain one, and can use bucketing. Otherwise the rows of an
-    overfull slot are salted into pieces and its lookup rows repeated for each piece, which grows
-    `lookup` by a quarter at most. `rows` should be stored or cheap to compute.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. A `census` of `rows` is taken unless one is
+    given. If no slot is overfull the join is a plain one, which can use bucketing. Otherwise the rows
+    of an overfull slot are salted into pieces and its lookup rows are repeated for each piece, which
+    adds about a quarter to `lookup` at most.
     """
-    on = list(on)
-    n_slots = max(MIN_SLOTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    slot = F.pmod(F.xxhash64(*on), F.lit(n_slots)).cast("int")
-    pieces = _pieces_per_slot(rows, slot, n_slots, min_rows_per_piece)
-    if max(pieces) == 1:
-        return rows.join(lookup, on, how)
-
-    n_pieces = array_literal(pieces, "int")[slot]
-    # The partition number separates exact copies and, unlike a row counter, is the same when a task is retried.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_pieces).cast("int")
-    salted = rows.withColumn("_salt", salt)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    census = census or KeyCensus.of(rows, on=on)
+    pieces = census.pieces()
+    if not pieces:
+        return rows.join(lookup, list(on), how)
+    n_pieces = census.per_slot(pieces)
+    salted = rows.withColumn("_salt", F.when(n_pieces.isNull(), 0).otherwise(_salt(rows, n_pieces)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(n_pieces - 1, F.lit(0)))))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _pieces_per_slot(rows: DataFrame, slot: Column, n_slots: int, min_rows_per_piece: int) -> list[int]:
-    sizes = dict(rows.groupBy(slot).count().collect())
-    piece = max(min_rows_per_piece, MAX_SHARES_PER_PIECE * sum(sizes.values()) // n_slots)
-    return [-(-sizes.get(number, 1) // piece) for number in range(n_slots)]
+def one_task_per_bucket(rows: DataFrame, n_buckets: int, census: KeyCensus) -> DataFrame:
+    """Shuffle `rows` for a bucketed write, giving a key that would swamp its bucket several tasks of its own."""
+    pieces = census.pieces(2 * n_buckets)
+    if not pieces:
+        return rows.hint("rebalance", n_buckets, *census.on)
+    *first_tasks, n_tasks = accumulate(pieces.values(), initial=n_buckets)
+    first_task = census.per_slot(dict(zip(pieces, first_tasks)))
+    bucket = F.pmod(F.hash(*census.on), F.lit(n_buckets))
+    return rows.repartitionById(n_tasks, F.coalesce(first_task + _salt(rows, census.per_slot(pieces)), bucket))
+
+
+def few_tasks_per_folder(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle `rows` for a write with one folder per `key`. Spark merges small folders' tasks and splits large ones."""
+    streams = rows.withColumn("_stream", F.spark_partition_id() % _STREAMS_PER_FOLDER)
+    return streams.hint("rebalance", key, "_stream").drop("_stream")
+
+
+def _slot(on: Sequence[str]) -> Column:
+    """The same hash as Spark's bucketing, so that a slot lies within one bucket."""
+    return F.pmod(F.hash(*on), F.lit(N_SLOTS))
+
+
+def _salt(rows: DataFrame, n_pieces: Column) -> Column:
+    """The partition number separates exact copies and, unlike a row counter, is the same when a task is retried."""
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_pieces).cast("int")

@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 from barflow.functions.labels import label_date
 from barflow.operators.constraints import conform
-from barflow.operators.skew import balanced_join
+from barflow.operators.skew import KeyCensus, balanced_join
 from barflow.schemas import HISTORY, KEY
 
 
-def delete_matching(history: DataFrame, stage: DataFrame, on: Sequence[str] = (KEY,)) -> DataFrame:
-    """Return the history rows whose key is not staged."""
+def delete_matching(
+    history: DataFrame, stage: DataFrame, on: Sequence[str] = (KEY,), census: KeyCensus | None = None
+) -> DataFrame:
+    """Return the history rows whose key is not staged. A `census` that covers the history's keys saves taking one."""
     staged_keys = stage.select(*on).distinct()
-    return balanced_join(history, staged_keys, on, "left_anti").select(*history.columns)
+    return balanced_join(history, staged_keys, on, "left_anti", census).select(*history.columns)
 
 
-def upsert(history: DataFrame, rows: DataFrame, on: Sequence[str] = (KEY,)) -> DataFrame:
+def upsert(history: DataFrame, rows: DataFrame, on: Sequence[str] = (KEY,), census: KeyCensus | None = None) -> DataFrame:
     """Return the history with `rows`, which have its columns, in place of all rows that share their keys."""
-    return delete_matching(history, rows, on).unionByName(rows)
+    return delete_matching(history, rows, on, census).unionByName(rows)
 
 
 def upsert_by_month(history: DataFrame, rows: DataFrame) -> DataFrame:

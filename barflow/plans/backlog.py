@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.audit import ERROR, count_keys, key_status
-from barflow.operators.bars import with_derived_columns, with_key
-from barflow.operators.constraints import conform, invalid_rows, is_invalid, valid_rows
-from barflow.operators.skew import balanced_join
+from barflow.operators.bars import with_derived_columns, with_key, with_midpoint
+from barflow.operators.constraints import conform, is_invalid
+from barflow.operators.skew import KeyCensus, balanced_join
 from barflow.operators.upsert import upsert
 from barflow.plans.loading import LOADED, REFUSED, Load, load_stage
 from barflow.plans.tables import LoadTables
-from barflow.schemas import BARS, HISTORY, KEY, STAGE
+from barflow.schemas import BARS, HISTORY, KEY, LOADED_RUNS, STAGE
 
 log = logging.getLogger(__name__)
 
@@ -37,73 +37,64 @@ class RunLoader:
         self.whole_runs = whole_runs
         self.delivery = delivery
         self.history.create_if_absent(HISTORY)
-        self.records.create_if_absent(self._as_row({}).schema)
+        self.records.create_if_absent(LOADED_RUNS)
+        self._copy_last_record()
 
     def finished_runs(self) -> DataFrame:
         """Return one record per finished run of this delivery."""
-        self._copy_last_record()
         return self.records.read().where(F.col("delivery") == self.delivery).drop("part")
 
     def load(self, staged: DataFrame, runs_without_bars: Iterable[int] = ()) -> None:
         """Load staged rows by ascending `snapshot_id`, skipping finished runs and retrying a failed one once."""
-        # One folder per run, so that the input is read once however many runs are waiting.
+        run, invalid = F.col("snapshot_id"), F.col("invalid")
+        conformed = conform(staged, keep=["snapshot_id"])
+        # One folder per run, so that the input is read and checked once however many runs are waiting.
         stage = self.warehouse.table(f"backlog_{uuid4().hex[:8]}", partition_key="snapshot_id")
         try:
-            bars = stage.replace(conform(staged, keep=["snapshot_id"]))
-            counted = bars.groupBy("snapshot_id").agg(F.count("*"), F.count_if(is_invalid(bars))).collect()
-            runs = dict.fromkeys(runs_without_bars, (0, 0)) | {run: (n_bars, n_bad) for run, n_bars, n_bad in counted}
-            for run, (n_bars, n_rejected) in sorted(runs.items()):
-                self._load_with_retry(run, bars.where(F.col("snapshot_id") == run), n_bars, n_rejected)
+            bars = stage.replace(conformed.withColumn("invalid", is_invalid(conformed)))
+            counted = bars.groupBy(run).agg(F.count_if(~invalid), F.count_if(invalid)).collect()
+            counts = dict.fromkeys(runs_without_bars, (0, 0)) | {row[0]: row[1:] for row in counted}
+            for snapshot_id, (n_valid, n_rejected) in sorted(counts.items()):
+                rows = bars.where((run == snapshot_id) & ~invalid).select(*HISTORY.names)
+                try:
+                    self._load_run(snapshot_id, rows, n_valid, n_rejected)
+                except Exception:
+                    log.warning("run %d failed; trying once more", snapshot_id, exc_info=True)
+                    self._copy_last_record()
+                    self._load_run(snapshot_id, rows, n_valid, n_rejected)
         finally:
             stage.drop()
 
-    def _load_with_retry(self, run: int, bars: DataFrame, n_bars: int, n_rejected: int) -> None:
-        try:
-            self._load_run(run, bars, n_bars, n_rejected)
-        except Exception:
-            log.warning("run %d failed; trying once more", run, exc_info=True)
-            self._load_run(run, bars, n_bars, n_rejected)
-
-    def _load_run(self, run: int, bars: DataFrame, n_bars: int, n_rejected: int) -> None:
-        self._copy_last_record()
-        if self.records.has(self._part(run)):
+    def _load_run(self, snapshot_id: int, rows: DataFrame, n_valid: int, n_rejected: int) -> None:
+        record = {"delivery": self.delivery, "snapshot_id": snapshot_id, "n_rejected": n_rejected}
+        if self.records.has(_part_name(record)):
             return
-        status = REFUSED if n_rejected and self.whole_runs else LOADED if n_bars > n_rejected else EMPTY
-        n_inserted = n_bars - n_rejected if status == LOADED else 0
-        after = before = self.history.read()
-        n_offered = before.count() + n_inserted
-        if status == LOADED:
-            draft = self.history.draft(upsert(before, valid_rows(bars)), n_offered)
-            after = draft.rows
-        n_rows, verdict = count_keys(after).select("n_rows", key_status()).first()
-        record = {
-            "delivery": self.delivery,
-            "snapshot_id": run,
-            "status": status,
-            "n_rejected": n_rejected,
-            "n_deleted": n_offered - n_rows,
-            "n_inserted": n_inserted,
-            "n_rows": n_rows,
-            "verdict": verdict if status == LOADED else ERROR,
-        }
-        if status == LOADED:
+        before = self.history.read()
+        refused = self.whole_runs and n_rejected > 0
+        if refused or not n_valid:
+            record |= {"status": REFUSED if refused else EMPTY, "verdict": ERROR}
+            record |= {"n_deleted": 0, "n_inserted": 0, "n_rows": before.count()}
+        else:
+            census = KeyCensus.of(before, rows, on=[KEY])
+            draft = self.history.draft(upsert(before, rows, census=census), census)
+            n_rows, verdict = count_keys(draft.rows).select("n_rows", key_status()).first()
+            record |= {"status": LOADED, "verdict": verdict}
+            record |= {"n_deleted": census.n_rows - n_rows, "n_inserted": n_valid, "n_rows": n_rows}
             self.history.publish(draft, **{self.records.name: record})
-        self.records.add(self._part(run), self._as_row(record))
-        log.info("run %d: %s", run, record)
+        self._keep(record)
+        log.info("finished %s", record)
 
     def _copy_last_record(self) -> None:
-        record = self.history.marks().get(self.records.name)
-        if record and not self.records.has(part := self._part(record["snapshot_id"], record["delivery"])):
-            self.records.add(part, self._as_row(record))
+        if record := self.history.marks().get(self.records.name):
+            self._keep(record)
+
+    def _keep(self, record: dict) -> None:
+        columns = (F.lit(record[field.name]).cast(field.dataType).alias(field.name) for field in LOADED_RUNS)
+        self.records.add(_part_name(record), self.history.spark.range(1, numPartitions=1).select(*columns))
 
-    def _part(self, run: int, delivery: str | None = None) -> str:
-        return f"{delivery or self.delivery}-{run}"
 
-    def _as_row(self, record: dict) -> DataFrame:
-        types = {"delivery": "string", "snapshot_id": "bigint", "status": "string"}
-        types |= dict.fromkeys(["n_rejected", "n_deleted", "n_inserted", "n_rows"], "bigint") | {"verdict": "string"}
-        columns = (F.lit(record.get(name)).cast(data_type).alias(name) for name, data_type in types.items())
-        return self.history.spark.range(1, numPartitions=1).select(*columns)
+def _part_name(record: dict) -> str:
+    return f"{record['delivery']}-{record['snapshot_id']}"
 
 
 def _delivered_bars(flat_bars: DataFrame) -> DataFrame:
@@ -125,16 +116,18 @@ def load_backlog(flat_bars: DataFrame, tables: LoadTables) -> DataFrame:
 def backfill(flat_bars: DataFrame, tables: LoadTables) -> Load:
     """Leave the history as `load_backlog` would, but rewrite it only once.
 
-    For each key only the last run with a valid bar matters, so just that run's bars are staged.
-    Invalid bars go to the quarantine and replace nothing.
+    For each key only the last run with a valid bar matters. Just that run's bars are staged, along
+    with the invalid bars of all runs, which the load then moves to the quarantine.
     """
-    delivered = _delivered_bars(flat_bars)
-    bars = with_derived_columns(delivered)
-    rejected = invalid_rows(bars).distinct().select(*STAGE.names, "violations")
-    tables.quarantine.add(f"backfill-{uuid4().hex[:8]}", rejected)
-
-    last_runs = bars.where(~is_invalid(bars)).groupBy(KEY).agg(F.max("snapshot_id").alias("snapshot_id"))
-    newest = balanced_join(with_key(delivered), last_runs, [KEY, "snapshot_id"], "left_semi")
-    newest = with_derived_columns(newest.drop(KEY).distinct())
-    tables.stage.replace(newest.where(~is_invalid(newest)).select(*STAGE.names))
-    return load_stage(tables)
+    bars, run = with_key(_delivered_bars(flat_bars)), F.col("snapshot_id")
+    checked = with_midpoint(bars)
+    invalid = is_invalid(checked)
+    keys = (
+        checked.select(KEY, run, invalid.alias("invalid"))
+        .groupBy(KEY)
+        .agg(F.max(F.when(~F.col("invalid"), run)).alias("last_run"), F.bool_or("invalid").alias("some_invalid"))
+    )
+    # Few keys have an invalid bar, so few rows are checked a second time.
+    wanted = with_midpoint(balanced_join(bars, keys, [KEY])).where((run == F.col("last_run")) | (F.col("some_invalid") & invalid))
+    tables.stage.replace(with_derived_columns(_delivered_bars(wanted).distinct()).select(*STAGE.names))
+    return load_stage(tables, skip_invalid=True)

@@ -5,24 +5,22 @@ one change, so a failed load never leaves a gap.
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.constraints import conform, invalid_rows, is_invalid, valid_rows
-from barflow.operators.upsert import delete_matching, upsert
+from barflow.operators.skew import KeyCensus
+from barflow.operators.upsert import delete_matching, upsert, upsert_by_month
 from barflow.plans.tables import LoadTables
-from barflow.schemas import HISTORY
+from barflow.schemas import HISTORY, KEY
 from barflow.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
 LOADED, REFUSED = "loaded", "refused"
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Load:
@@ -43,11 +41,12 @@ def check_stage(tables: LoadTables) -> tuple[int, int]:
     return n_staged, n_invalid
 
 
-def load_stage(tables: LoadTables, skip_invalid: bool = False, merge: Merge = upsert) -> Load:
-    """Merge the waiting stage into the history and drop it. A missing stage counts as an empty one.
+def load_stage(tables: LoadTables, skip_invalid: bool = False, by_month: bool = False) -> Load:
+    """Upsert the waiting stage into the history and drop it. A missing stage counts as an empty one.
 
     One invalid row makes the load refuse the whole stage, which then stays for repair. With
-    `skip_invalid` such rows only stay out, and replace nothing.
+    `skip_invalid` such rows only stay out, and replace nothing. With `by_month`, rows are matched by
+    symbol and calendar month instead of by key.
     """
     tables.history.create_if_absent(HISTORY)
     n_staged, n_invalid = check_stage(tables) if tables.stage.exists() else (0, 0)
@@ -58,9 +57,10 @@ def load_stage(tables: LoadTables, skip_invalid: bool = False, merge: Merge = up
     n_inserted, n_deleted = n_staged - n_invalid, 0
     if n_inserted:
         before, staged = tables.history.read(), tables.stage.read()
-        n_offered = before.count() + n_inserted
+        census = KeyCensus.of(before, staged, on=[KEY])
         rows = valid_rows(staged) if n_invalid else conform(staged)
-        n_deleted = n_offered - tables.history.replace(merge(before, rows), expected_rows=n_offered).count()
+        merged = upsert_by_month(before, rows) if by_month else upsert(before, rows, census=census)
+        n_deleted = census.n_rows - n_invalid - tables.history.replace(merged, census).count()
     tables.stage.drop()
     log.info("%s: %d rows deleted, %d inserted", tables.history.name, n_deleted, n_inserted)
     return Load(LOADED, n_staged, n_invalid, n_deleted, n_inserted)
@@ -70,7 +70,8 @@ def append_stage(tables: LoadTables) -> DataFrame:
     """Add the valid staged rows to the history without replacing any, and return the history."""
     tables.history.create_if_absent(HISTORY)
     check_stage(tables)
-    tables.history.append(valid_rows(tables.stage.read()))
+    staged = tables.stage.read()
+    tables.history.append(valid_rows(staged), KeyCensus.of(staged, on=[KEY]))
     return tables.history.read()
 
 
@@ -81,12 +82,14 @@ def set_up_history(tables: LoadTables) -> DataFrame:
     """
     tables.history.create_if_absent(HISTORY)
     if tables.history.read().isEmpty():
-        n_staged, _ = check_stage(tables)
-        tables.history.replace(valid_rows(tables.stage.read()), expected_rows=n_staged)
+        check_stage(tables)
+        staged = tables.stage.read()
+        tables.history.replace(valid_rows(staged), KeyCensus.of(staged, on=[KEY]))
     return tables.history.read()
 
 
 def delete_staged_keys(history: VersionedTable, stage: DataFrame) -> DataFrame:
     """Remove every history row whose key is staged, valid or not, and return what remains."""
     before = history.read()
-    return history.replace(delete_matching(before, stage), expected_rows=before.count())
+    census = KeyCensus.of(before, on=[KEY])
+    return history.replace(delete_matching(before, stage, census=census), census)

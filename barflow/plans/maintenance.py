@@ -10,6 +10,7 @@ from barflow.functions.bars import bar_key
 from barflow.functions.labels import label_date
 from barflow.functions.numbers import to_finite, to_volume
 from barflow.operators.audit import audit_key
+from barflow.operators.skew import KeyCensus
 from barflow.operators.upsert import delete_matching
 from barflow.reports.history import stale_labels
 from barflow.schemas import HISTORY, KEY
@@ -30,7 +31,7 @@ def deduplicate_history(history: VersionedTable) -> DataFrame:
         .agg(survivor.alias("bar"), F.count("*").alias("n_rows"))
         .select("symbol", "week_from", "bar.*", bar_key().alias(KEY), "n_rows")
     )
-    draft = history.draft(repaired.select(*HISTORY.names, "n_rows"), expected_rows=before.count())
+    draft = history.draft(repaired.select(*HISTORY.names, "n_rows"), KeyCensus.of(before, on=[KEY]))
     history.publish(draft, f"SELECT {', '.join(HISTORY.names)} FROM {{version}}")
     audit = audit_key(history.read()).first()
     log.info("%s has %d keys, %d of them duplicates: %s", history.name, audit.n_keys, audit.n_duplicates, audit.status)
@@ -42,7 +43,7 @@ def drop_stale_month_labels(history: VersionedTable) -> DataFrame:
     before = history.read()
     stale = materialize(stale_labels(before))
     if not stale.isEmpty():
-        history.replace(delete_matching(before, stale, ["symbol", "week_from"]), expected_rows=before.count())
+        history.replace(delete_matching(before, stale, ["symbol", "week_from"]), KeyCensus.of(before, on=[KEY]))
     return stale
 
 
@@ -53,10 +54,10 @@ def purge_unlisted_symbols(history: VersionedTable, watchlist: DataFrame, archiv
     removed. A purge that is cut short and repeated therefore neither loses nor doubles a row.
     """
     before, part = history.read(), history.version()
-    unlisted = delete_matching(before, watchlist, ["symbol"])
-    archive.add(part, unlisted)
+    symbols = KeyCensus.of(before, on=["symbol"])
+    archive.add(part, delete_matching(before, watchlist, ["symbol"], symbols))
     archived = archive.read_part(part)
-    history.replace(delete_matching(before, archived, ["symbol"]), expected_rows=before.count())
+    history.replace(delete_matching(before, archived, ["symbol"], symbols), KeyCensus.of(before, on=[KEY]))
     return archived.groupBy("symbol").agg(
         F.count("*").alias("n_rows"), F.min("week_from").alias("first_label"), F.max("week_from").alias("last_label")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.errors import AllRequestsFailed
-from barflow.operators import upsert
 from barflow.plans import archives, backlog, daily, loading, maintenance, staging
 from barflow.plans.tables import LoadTables
 from barflow.sources.datasets import read_dataset
@@ -72,15 +71,14 @@ def upsert_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stage's valid rows by symbol and calendar month, and return the history."""
     tables = LoadTables.trial(spark, data_dir, history=True, stage=True)
-    loading.load_stage(tables, skip_invalid=True, merge=upsert.upsert_by_month)
+    loading.load_stage(tables, skip_invalid=True, by_month=True)
     return tables.history.read()
 
 
 def append_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stage's valid rows to a copy of the history, and return it."""
     tables = LoadTables.trial(spark, data_dir, stage=True)
-    history = read_dataset(spark, data_dir, "price_history")
-    tables.history.replace(history, expected_rows=history.count())
+    tables.history.replace(read_dataset(spark, data_dir, "price_history"))
     return loading.append_stage(tables)
 
 

@@ -52,21 +52,33 @@ def missing_months(history: DataFrame) -> DataFrame:
     ).where(F.col("n_months") > 0)
 
 
+def with_parsed_text(history: DataFrame) -> DataFrame:
+    """Add the text columns as `day`, `high_price`, `low_price` and `shares`, each null where its text does not convert."""
+    return history.withColumns(
+        {
+            "day": label_date(F.col("week_from")),
+            "high_price": to_finite(F.col("high")),
+            "low_price": to_finite(F.col("low")),
+            "shares": to_volume(F.col("volume")),
+        }
+    )
+
+
 def plausibility_rules() -> dict[str, Column]:
-    """Name the ways in which a stored row can make no sense as a price bar, each with its condition.
+    """Name the ways in which a row of `with_parsed_text` can make no sense as a price bar, each with its condition.
 
     The rules on how prices relate apply only to rows whose four prices are all finite numbers.
     """
-    opening, close = F.col("open"), F.col("close")
-    high, low = to_finite(F.col("high")), to_finite(F.col("low"))
+    opening, high, low, close = map(F.col, ("open", "high_price", "low_price", "close"))
     priced = is_finite(opening) & is_finite(close) & high.isNotNull() & low.isNotNull()
+    outside = (F.least(opening, close) < low) | (F.greatest(opening, close) > high)
     return {
-        "bad_label": label_date(F.col("week_from")).isNull(),
+        "bad_label": F.col("day").isNull(),
         "bad_price": ~priced,
-        "bad_volume": to_volume(F.col("volume")).isNull(),
+        "bad_volume": F.col("shares").isNull(),
         "not_positive": priced & (F.least(opening, high, low, close) <= 0),
         "high_below_low": priced & (high < low),
-        "outside_range": priced & (high >= low) & ((F.least(opening, close) < low) | (F.greatest(opening, close) > high)),
+        "outside_range": priced & (high >= low) & outside,
     }
 
 
@@ -74,8 +86,8 @@ def implausible_bars(history: DataFrame) -> DataFrame:
     """Count, per symbol, label and `rule`, the rows that fit the table's types but break a plausibility rule."""
     broken = F.array(*(F.when(condition, rule) for rule, condition in plausibility_rules().items()))
     return (
-        history.withColumn("broken", broken)
-        .select("symbol", "week_from", F.explode_outer("broken").alias("rule"))
+        with_parsed_text(history)
+        .select("symbol", "week_from", F.explode(broken).alias("rule"))
         .where(F.col("rule").isNotNull())
         .groupBy("symbol", "week_from", "rule")
         .agg(F.count("*").alias("n_rows"))

@@ -28,7 +28,8 @@ KEY = "pk"
 MIDPOINT = DecimalType(18, 4)
 MAX_TEXT_LENGTH = 256
 
-_TEXT, _ID, _PRICE, _TIME = StringType(), LongType(), DoubleType(), TimestampNTZType()
+_TEXT, _PRICE, _TIME = StringType(), DoubleType(), TimestampNTZType()
+_ID = _COUNT = LongType()
 
 
 def _columns(**types: DataType) -> list[StructField]:
@@ -60,6 +61,10 @@ LOAD_RUNS = StructType(_columns(snapshot_id=_ID, process_date=_TEXT, run_type=_T
 RESPONSES = StructType(_columns(request_id=_ID) + _ANSWER)
 RESPONSE_ARCHIVE = StructType(_DELIVERY + _ANSWER)
 FETCHED_BARS = StructType(_DELIVERY + _BAR)
+LOADED_RUNS = StructType(
+    _columns(delivery=_TEXT, snapshot_id=_ID, status=_TEXT, verdict=_TEXT)
+    + _columns(n_rejected=_COUNT, n_deleted=_COUNT, n_inserted=_COUNT, n_rows=_COUNT)
+)
 
 DATASETS = {
     "load_runs": LOAD_RUNS,

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from barflow.cluster import shared_folder
 from barflow.errors import TableError
+from barflow.operators.skew import KeyCensus, few_tasks_per_folder, one_task_per_bucket
 
 ROWS_PER_BUCKET = 4_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
@@ -113,16 +114,19 @@ class VersionedTable:
         self._point_at(version, "SELECT * FROM {version}")
         return self
 
-    def draft(self, rows: DataFrame, expected_rows: int = 0) -> Draft:
-        """Write `rows` as a new version, to be checked and then published. `expected_rows` sizes its buckets."""
+    def draft(self, rows: DataFrame, census: KeyCensus | None = None) -> Draft:
+        """Write `rows` as a new version, to be checked and then published.
+
+        A bucketed table is sized by a `census` of its key. Give one of the inputs if `rows` are costly to compute.
+        """
         version = self._new_version_name()
-        # Rebalancing lets Spark split a bucket or partition that is too large for one task.
         if self.bucket_key:
-            buckets = buckets_for(expected_rows)
-            writer = rows.hint("rebalance", buckets, self.bucket_key).write
+            census = census or KeyCensus.of(rows, on=[self.bucket_key])
+            buckets = buckets_for(census.n_rows)
+            writer = one_task_per_bucket(rows, buckets, census).write
             writer = writer.bucketBy(buckets, self.bucket_key).sortBy(self.bucket_key)
         elif self.partition_key:
-            writer = rows.hint("rebalance", self.partition_key).write.partitionBy(self.partition_key)
+            writer = few_tasks_per_folder(rows, self.partition_key).write.partitionBy(self.partition_key)
         else:
             writer = rows.write
         writer.format("parquet").saveAsTable(version)
@@ -143,12 +147,12 @@ class VersionedTable:
         # The version just replaced stays, because a reader may be in the middle of it.
         self._drop_written(keep=(draft.name, previous))
 
-    def replace(self, rows: DataFrame, expected_rows: int = 0, **marks) -> DataFrame:
+    def replace(self, rows: DataFrame, census: KeyCensus | None = None, **marks) -> DataFrame:
         """Replace schema and rows as one change, and return the table as read back."""
-        self.publish(self.draft(rows, expected_rows), **marks)
+        self.publish(self.draft(rows, census), **marks)
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, census: KeyCensus | None = None) -> None:
         """Add rows to the current version without rewriting it, matching columns by name.
 
         Unlike `replace` this is no single change: readers can see part of an append.
@@ -161,7 +165,8 @@ class VersionedTable:
         hidden = set(stored) - set(self.read().columns)
         rows = rows.select(*(F.lit(None).alias(name) if name in hidden else name for name in stored))
         if "num_buckets" in details:
-            rows = rows.hint("rebalance", int(details["num_buckets"]), *details["bucket_columns"])
+            census = census or KeyCensus.of(rows, on=details["bucket_columns"])
+            rows = one_task_per_bucket(rows, int(details["num_buckets"]), census)
         rows.write.insertInto(version)
         self.spark.catalog.refreshTable(version)
 

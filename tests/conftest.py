@@ -41,11 +41,6 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_datasets(tmp_path_factory.mktemp("awkward"), **awkward.datasets())
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

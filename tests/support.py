@@ -3,16 +3,19 @@
 import json
 import math
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barflow.schemas import DATASETS, FIELD_COLUMNS, MONTHLY_SERIES
+from barflow.schemas import BAR_VALUES, DATASETS, FIELD_COLUMNS, MONTHLY_SERIES
 from barflow.sources.datasets import dataset_path
 
 
@@ -77,6 +80,30 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """Tell how much of `rows` its fullest partition holds."""
+    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+class Stopped(BaseException):
+    """Ends a job the way a kill would: the library catches nothing of this kind."""
+
+
+def fail_on_call(monkeypatch, owner: type, method: str, call: int, failure: type = Stopped, after: bool = False) -> None:
+    """Make the numbered call of a method raise, either before or after it does its work."""
+    original, calls = getattr(owner, method), count(1)
+
+    def failing(*args, **kwargs):
+        due = next(calls) == call
+        result = None if due and not after else original(*args, **kwargs)
+        if due:
+            raise failure("made to fail by the test")
+        return result
+
+    monkeypatch.setattr(owner, method, failing)
+
+
 def fields(open="10.0000", high="12.0000", low="9.0000", close="11.0000", volume="1000") -> dict:
     """One entry of a series, as the service sends it."""
     return dict(zip(FIELD_COLUMNS, (open, high, low, close, volume)))
@@ -93,6 +120,15 @@ def stored_bar(symbol: str, label: str, close: float = 11.0, **changes) -> dict:
     return {"avg": (row["open"] + close) / 2, "pk": symbol + label} | row
 
 
+def flat_bar(symbol: str, label: str, **changes) -> dict:
+    """One bar with all of its values as text."""
+    return {"symbol": symbol, "week_from": label, **dict(zip(BAR_VALUES, fields().values()))} | changes
+
+
+def staged_bar(symbol: str, label: str, **changes) -> dict:
+    return flat_bar(symbol, label, avg=Decimal("10.5"), pk=symbol + label) | changes
+
+
 def label_of(month: int, day: int = 28) -> str:
     """Label the month that lies `month` months after January 2020."""
     return f"{2020 + month // 12}-{month % 12 + 1:02d}-{day:02d}"

@@ -1,22 +1,41 @@
 """Every query whose result SQL can state gives the same rows as DuckDB, on sample data and on awkward rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from barflow.cli import named_queries
 from tests.support import assert_same_rows, run_sql
 
+QUERIES = named_queries()
+STATEMENTS = {
+    name.lower(): statement
+    for package in ("operators", "plans", "reports", "analytics", "streaming")
+    for name, statement in vars(import_module(f"barflow.{package}.sql")).items()
+    if name.lower() in QUERIES
+}
 
-def _queries_with_sql():
-    for package in ("operators", "plans", "reports", "analytics", "streaming"):
-        queries, statements = (import_module(f"barflow.{package}.{module}") for module in ("queries", "sql"))
-        for name, query in vars(queries).items():
-            if callable(query) and isinstance(statement := getattr(statements, name.upper(), None), str):
-                yield pytest.param(query, statement, id=name)
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start the selected queries a few at a time. On so little data, one alone would leave the cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_sql"]
 
-@pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))
-def test_query_matches_sql(spark, data_dir, query, statement):
-    expected = run_sql(statement, data_dir)
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_query_matches_sql(request, results, name, folder):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(folder))
     assert expected.num_rows, "these rows do not exercise the query"
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[name, folder].result(), expected)
