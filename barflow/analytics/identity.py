@@ -1,8 +1,9 @@
 """Which symbols are one instrument under different names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.analytics.series import dated, monthly_prices
 from barflow.cluster import checkpoint
 from barflow.operators.components import connected_components
 from barflow.operators.skew import balanced_join
@@ -47,6 +48,23 @@ def link_renamed_symbols(history: DataFrame) -> DataFrame:
     )
 
 
+def stitched_closes(history: DataFrame) -> DataFrame:
+    """Join the monthly closes of linked symbols into one series per `instrument`, so that a rename cuts no history.
+
+    The instrument is named after the symbol that was quoted last, the greatest if several were.
+    Where names overlap, the month comes from the one quoted later, which is given as `source_symbol`.
+    """
+    whole_series = Window.partitionBy("symbol")
+    closes = monthly_prices(history).withColumn("last_month", F.max("month").over(whole_series))
+    months = (
+        closes.join(link_renamed_symbols(history), "symbol")
+        .groupBy("group_symbol", "month")
+        .agg(F.max(F.struct("last_month", "symbol", "close")).alias("source"))
+    )
+    instrument = F.max("source").over(Window.partitionBy("group_symbol"))["symbol"].alias("instrument")
+    return dated(months.select(instrument, "month", "source.close", F.col("source.symbol").alias("source_symbol")))
+
+
 def _shared_bars(history: DataFrame) -> DataFrame:
     """Number the bars that more than one symbol holds, and return each holder: `symbol`, `week_from`, `bar`."""
     content = ["week_from", *BAR_VALUES]

@@ -5,7 +5,16 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.analytics.series import by_symbol, dated, growth, monthly_bars, monthly_prices, months_ago, usable_rows
+from barflow.analytics.series import (
+    by_symbol,
+    dated,
+    growth,
+    monthly_bars,
+    monthly_prices,
+    months_ago,
+    next_month,
+    usable_rows,
+)
 from barflow.cluster import checkpoint
 from barflow.functions.labels import month_start
 from barflow.functions.numbers import is_price, to_finite, to_volume
@@ -148,3 +157,25 @@ def max_drawdown(history: DataFrame) -> DataFrame:
         worst["drawdown"].alias("drawdown"),
         *(F.when(worst["drawdown"] > 0, month_start(number)).alias(name) for name, number in months.items()),
     )
+
+
+def trading_halts(history: DataFrame) -> DataFrame:
+    """List each unbroken stretch of calendar months in which a symbol was quoted but not traded.
+
+    Such months repeat the last price, which hides risk until trading resumes. `return_on_resuming`
+    is the next month's return, or null if that month is missing.
+    """
+    month = F.col("month")
+    idle = (
+        monthly_bars(history, "open", "high", "low", "volume")
+        .withColumn("next_return", next_month("close") / F.col("close") - 1)
+        .where(to_volume(F.col("volume")) == 0)
+    )
+    # Along consecutive months the month number and the row number grow in step.
+    stretches = idle.withColumn("stretch", month - F.row_number().over(by_symbol())).groupBy("symbol", "stretch")
+    return stretches.agg(
+        month_start(F.min(month)).alias("first_month"),
+        month_start(F.max(month)).alias("last_month"),
+        F.count("*").cast("int").alias("n_months"),
+        F.max_by("next_return", month).alias("return_on_resuming"),
+    ).drop("stretch")

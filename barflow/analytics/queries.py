@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.analytics import baskets, identity, market, prices, recurrences
-from barflow.sources.datasets import read_dataset
+from barflow.sources.datasets import read_dataset, read_datasets
 from barflow.sources.tables import Warehouse
 
 
@@ -42,6 +42,11 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.max_drawdown(read_dataset(spark, data_dir, "price_history"))
 
 
+def trading_halts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of months in which a symbol was quoted but not traded."""
+    return prices.trading_halts(read_dataset(spark, data_dir, "price_history"))
+
+
 def smoothed_midpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each symbol's midpoint with a fast and a slow exponential average."""
     return recurrences.smoothed_midpoints(read_dataset(spark, data_dir, "price_history"))
@@ -86,14 +91,19 @@ def common_return_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each list as an equally weighted basket."""
-    return baskets.watchlist_index(read_dataset(spark, data_dir, "watchlist"), read_dataset(spark, data_dir, "price_history"))
+    return baskets.watchlist_index(*read_datasets(spark, data_dir, "watchlist", "price_history"))
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely symbols that share a list move together."""
-    return baskets.watchlist_correlations(read_dataset(spark, data_dir, "watchlist"), read_dataset(spark, data_dir, "price_history"))
+    return baskets.watchlist_correlations(*read_datasets(spark, data_dir, "watchlist", "price_history"))
 
 
 def link_renamed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group symbols that are one instrument, by the bars that they share."""
     return identity.link_renamed_symbols(read_dataset(spark, data_dir, "price_history"))
+
+
+def stitch_renamed_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the closes of an instrument's old and new names into one series."""
+    return identity.stitched_closes(read_dataset(spark, data_dir, "price_history"))

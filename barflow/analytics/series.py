@@ -50,6 +50,11 @@ def months_ago(value: Column | str, n_months: int) -> Column:
     return F.max(value).over(by_symbol().rangeBetween(-n_months, -n_months))
 
 
+def next_month(value: Column | str) -> Column:
+    """Return the symbol's `value` in the next calendar month, or null if that month is missing."""
+    return F.when(F.lead("month").over(by_symbol()) == F.col("month") + 1, F.lead(value).over(by_symbol()))
+
+
 def growth() -> Column:
     """The close over the previous calendar month's close."""
     return F.col("close") / months_ago("close", 1)

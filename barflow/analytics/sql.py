@@ -14,9 +14,15 @@ def _months(price: str = "close", ties: str = "") -> str:
         QUALIFY row_number() OVER (PARTITION BY symbol, date_trunc('month', day) ORDER BY day DESC, {price} DESC {ties}) = 1)"""
 
 
+def _months_apart(earlier: str, later: str, n_months: int) -> str:
+    return f"{earlier}.symbol = {later}.symbol AND {earlier}.month = {later}.month - INTERVAL {n_months} MONTH"
+
+
 def _earlier(alias: str, n_months: int, kind: str = "LEFT") -> str:
-    return f"{kind} JOIN months AS {alias} ON {alias}.symbol = m.symbol AND {alias}.month = m.month - INTERVAL {n_months} MONTH"
+    return f"{kind} JOIN months AS {alias} ON {_months_apart(alias, 'm', n_months)}"
+
 
+_BY_ALL_VALUES = ", open DESC, high DESC, low DESC, volume DESC"
 
 RETURNS = f"""{_months()},
     returns AS MATERIALIZED (
@@ -57,7 +63,7 @@ ROLLING_STATISTICS = f"""
     GROUP BY m.symbol, m.month"""
 
 ROLLUP_BARS = f"""
-    WITH {_months(ties=", open DESC, high DESC, low DESC, volume DESC")},
+    WITH {_months(ties=_BY_ALL_VALUES)},
     periods AS (
         SELECT *, 'quarter' AS grain, CAST(date_trunc('quarter', day) AS DATE) AS period_start FROM months
         UNION ALL SELECT *, 'year', CAST(date_trunc('year', day) AS DATE) FROM months)
@@ -94,6 +100,17 @@ MAX_DRAWDOWN = f"""
             AS recovery_month
     FROM worst AS w"""
 
+TRADING_HALTS = f"""
+    WITH {_months(ties=_BY_ALL_VALUES)},
+    idle AS (SELECT * FROM months WHERE {to_volume("volume")} = 0),
+    starts AS (SELECT m.* FROM idle AS m ANTI JOIN idle AS p ON {_months_apart("p", "m", 1)}),
+    ends AS (SELECT m.* FROM idle AS m ANTI JOIN idle AS n ON {_months_apart("m", "n", 1)})
+    SELECT s.symbol, s.month AS first_month, e.month AS last_month,
+        CAST(date_diff('month', s.month, e.month) + 1 AS INTEGER) AS n_months,
+        n.close / e.close - 1 AS return_on_resuming
+    FROM starts AS s ASOF JOIN ends AS e ON e.symbol = s.symbol AND s.month <= e.month
+    LEFT JOIN months AS n ON {_months_apart("e", "n", 1)}"""
+
 SMOOTHED_MIDPOINTS = f"""
     WITH {_months("avg")},
     so_far AS (SELECT symbol, month, avg, list(avg) OVER (PARTITION BY symbol ORDER BY month) AS midpoints FROM months)
@@ -187,3 +204,13 @@ LINK_RENAMED_SYMBOLS = """
         SELECT DISTINCT symbol, symbol FROM price_history
         UNION SELECT symbol, links.other FROM reached JOIN links ON links.one = reached.other)
     SELECT symbol, min(other) AS group_symbol, count(*) AS group_size FROM reached GROUP BY symbol"""
+
+STITCH_RENAMED_HISTORIES = f"""
+    WITH {_months()},
+    named AS (
+        SELECT *, max(month) OVER (PARTITION BY symbol) AS last_month
+        FROM months JOIN ({LINK_RENAMED_SYMBOLS}) USING (symbol))
+    SELECT first(symbol) OVER (PARTITION BY group_symbol ORDER BY last_month DESC, symbol DESC) AS instrument,
+        month, close, symbol AS source_symbol
+    FROM named
+    QUALIFY row_number() OVER (PARTITION BY group_symbol, month ORDER BY last_month DESC, symbol DESC) = 1"""

@@ -66,6 +66,7 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "shared folder in which the stream records its progress"},
     "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--table": {"default": "stage", "help": "table in the SQL database (default: %(default)s)"},
+    "version": {"help": "a name that the command `retired-versions` lists"},
     "name": {"help": "a name that the command `queries` lists"},
     "--data": {"required": True, "help": "folder with the datasets, each as <name>.parquet"},
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
@@ -148,9 +149,9 @@ def adopt(args: Arguments) -> None:
     """Start the history or the stage from existing Parquet files, without copying or changing them."""
     tables = _tables(args)
     if args.history_files:
-        tables.history.adopt(_absolute(args.history_files), DATASETS["price_history"])
+        tables.history.adopt(args.history_files, DATASETS["price_history"])
     if args.stage_files:
-        tables.stage.adopt(_absolute(args.stage_files), DATASETS["staged_bars"])
+        tables.stage.adopt(args.stage_files, DATASETS["staged_bars"])
 
 
 @command(*_TABLES, "--bars")
@@ -217,13 +218,19 @@ def retired_versions(args: Arguments) -> None:
         print(version)
 
 
+@command(*_TABLES, "version")
+def restore(args: Arguments) -> None:
+    """Undo a bad load by making a retired version of the history the current one again."""
+    _tables(args).history.restore(args.version)
+
+
 @command("name", "--data", "--output")
 def query(args: Arguments) -> None:
     """Run a report, analysis, model or trial load on a data folder, which is left as it is."""
     run = named_queries().get(args.name)
     if run is None:
         raise BarflowError(f"there is no query named {args.name}")
-    result = run(_session(lasting_catalog=False), _absolute(args.data))
+    result = run(_session(lasting_catalog=False), args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -255,13 +262,7 @@ def _session(lasting_catalog: bool = True) -> SparkSession:
 
 
 def _tables(args: Arguments) -> LoadTables:
-    warehouse = Warehouse(_session(), args.database, args.location and _absolute(args.location))
-    return LoadTables.named(warehouse, args.history, args.stage)
-
-
-def _absolute(path: str) -> str:
-    """The catalog would resolve a relative path against its own folder."""
-    return path if "://" in path or path.startswith("file:") else os.path.abspath(path)
+    return LoadTables.named(Warehouse(_session(), args.database, args.location), args.history, args.stage)
 
 
 def _input(tables: LoadTables, source: str, dataset: str) -> DataFrame:

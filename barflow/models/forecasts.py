@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.analytics.series import by_symbol, dated, growth, monthly_bars, monthly_prices, months_ago
+from barflow.analytics.series import by_symbol, dated, growth, monthly_bars, monthly_prices, months_ago, next_month
 from barflow.cluster import materialize
 from barflow.functions.numbers import is_price, to_finite, to_volume
 
@@ -40,8 +40,8 @@ def forecast_volume(history: DataFrame) -> DataFrame:
     volume = to_volume(F.col("volume"))
     months = monthly_bars(history, "open", "high", "low", "volume").withColumn("previous", F.log(F.when(volume > 0, volume)))
     features = {f"gap_to_mean_{span}": _trailing_mean(level, span) - level for span in (3, 12, None)}
-    change = _next_month(level) - level
-    examples = _Examples(months, features, change, previous=level, actual=_next_month(level))
+    change = next_month(level) - level
+    examples = _Examples(months, features, change, previous=level, actual=next_month(level))
 
     if examples.enough_to_learn():
         model = LinearRegression(regParam=0.001, solver="normal").fit(examples.training)
@@ -71,7 +71,7 @@ def predict_large_moves(history: DataFrame) -> DataFrame:
         for name, usual in typical.items()
         for span in (3, 12, None)
     }
-    large = ~(_next_month("close") / F.col("close")).between(LARGE_FALL, LARGE_RISE)
+    large = ~(next_month("close") / F.col("close")).between(LARGE_FALL, LARGE_RISE)
     examples = _Examples(months, features, large)
     scored = _with_probability(examples, examples.test)
     return dated(scored.select("symbol", "month", F.col("label").cast("boolean").alias("large_move"), "probability"))
@@ -91,7 +91,7 @@ def predict_next_direction(history: DataFrame) -> DataFrame:
         "below_high": _limited(F.log(close / F.max(close).over(by_symbol().rangeBetween(-11, 0)))),
         "year_ago": months_ago(change, 11),
     }
-    examples = _Examples(months, features, _next_month(close) > close)
+    examples = _Examples(months, features, next_month(close) > close)
     scored = _with_probability(examples, examples.test.unionByName(examples.upcoming))
     return dated(
         scored.select(
@@ -144,9 +144,5 @@ def _trailing_mean(value: Column, n_months: int | None) -> Column:
     return F.avg(value).over(by_symbol().rangeBetween(start, 0))
 
 
-def _next_month(value: Column | str) -> Column:
-    return F.when(F.lead("month").over(by_symbol()) == F.col("month") + 1, F.lead(value).over(by_symbol()))
-
-
 def _limited(change: Column) -> Column:
     return F.when(change > _CHANGE_LIMIT, _CHANGE_LIMIT).when(change < -_CHANGE_LIMIT, -_CHANGE_LIMIT).otherwise(change)

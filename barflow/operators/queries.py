@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import audit, bars, constraints, responses, upsert
-from barflow.sources.datasets import read_dataset
+from barflow.sources.datasets import read_dataset, read_datasets
 
 
 def flatten_any_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def flatten_any_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_bar_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the bars of the JSON feed and the flat feed, keeping repeats."""
-    return bars.combine_feeds(read_dataset(spark, data_dir, "response_archive"), read_dataset(spark, data_dir, "fetched_bars"))
+    return bars.combine_feeds(*read_datasets(spark, data_dir, "response_archive", "fetched_bars"))
 
 
 def find_target_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +33,4 @@ def preview_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every key whether loading the stage would insert, replace, repeat or keep it."""
-    return upsert.plan_changes(read_dataset(spark, data_dir, "price_history"), read_dataset(spark, data_dir, "staged_bars"))
+    return upsert.plan_changes(*read_datasets(spark, data_dir, "price_history", "staged_bars"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
 from barflow.functions.nested import last_entries, let
+from barflow.functions.redaction import redact_api_keys
 from barflow.schemas import FIELD_COLUMNS, MONTHLY_SERIES
 
 HTTP_OK = 200
@@ -79,6 +80,11 @@ def is_accepted() -> Column:
     return F.col("reason") == ACCEPTED
 
 
+def with_failure_details(parsed: DataFrame) -> DataFrame:
+    """Prepare parsed responses for storage: only a failed one keeps its body, and no error keeps an API key."""
+    return parsed.withColumns({"body": F.when(~is_accepted(), F.col("body")), "error": redact_api_keys(F.col("error"))})
+
+
 def classify_responses(responses: DataFrame, member: str = MONTHLY_SERIES) -> DataFrame:
     """Add each response's `reason` and, for accepted ones, how many labels it holds and the first and last."""
     labels = F.col("bars.key")

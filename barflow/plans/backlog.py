@@ -44,8 +44,11 @@ class RunLoader:
         """Return one record per finished run of this delivery."""
         return self.records.read().where(F.col("delivery") == self.delivery).drop("part")
 
-    def load(self, staged: DataFrame, runs_without_bars: Iterable[int] = ()) -> None:
-        """Load staged rows by ascending `snapshot_id`, skipping finished runs and retrying a failed one once."""
+    def load(self, staged: DataFrame, expected_runs: Iterable[int] = ()) -> None:
+        """Load staged rows by ascending `snapshot_id`, skipping finished runs and retrying a failed one once.
+
+        Any of `expected_runs` that has no rows is recorded as empty.
+        """
         run, invalid = F.col("snapshot_id"), F.col("invalid")
         conformed = conform(staged, keep=["snapshot_id"])
         # One folder per run, so that the input is read and checked once however many runs are waiting.
@@ -53,7 +56,7 @@ class RunLoader:
         try:
             bars = stage.replace(conformed.withColumn("invalid", is_invalid(conformed)))
             counted = bars.groupBy(run).agg(F.count_if(~invalid), F.count_if(invalid)).collect()
-            counts = dict.fromkeys(runs_without_bars, (0, 0)) | {row[0]: row[1:] for row in counted}
+            counts = dict.fromkeys(expected_runs, (0, 0)) | {row[0]: row[1:] for row in counted}
             for snapshot_id, (n_valid, n_rejected) in sorted(counts.items()):
                 rows = bars.where((run == snapshot_id) & ~invalid).select(*HISTORY.names)
                 try:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from barflow.functions.bars import bar_key, midpoint
 from barflow.functions.labels import label_date, month_number, month_start
-from barflow.functions.numbers import is_finite, to_finite, to_volume
-from barflow.operators.responses import parse_responses
-from barflow.schemas import HISTORY, KEY
+from barflow.functions.numbers import is_finite, to_double, to_finite, to_volume
+from barflow.operators.responses import parse_responses, response_bars
+from barflow.operators.skew import balanced_join
+from barflow.schemas import BAR_VALUES, HISTORY, KEY
 
 
 def duplicate_keys(history: DataFrame) -> DataFrame:
@@ -133,3 +134,33 @@ def reconcile_with_source(history: DataFrame, responses: DataFrame) -> DataFrame
         )
         .where(F.col("n_shared") + F.col("n_missing") > 0)
     )
+
+
+def restated_bars(history: DataFrame, responses: DataFrame) -> DataFrame:
+    """List the stored bars that the service now sends with other values, before a load overwrites them for good.
+
+    The bar of a symbol's last usable request counts. It is restated if it equals none of the rows
+    stored under its label, and `changed_fields` compares it with the row that it is closest to.
+    """
+    sent = (
+        response_bars(responses, keep=["request_id"])
+        .groupBy("symbol", "week_from")
+        .agg(F.max_by(F.struct(*BAR_VALUES), "request_id").alias("sent"))
+    )
+    values = {name: F.col("sent")[name] for name in BAR_VALUES}
+    values |= {name: to_double(values[name]) for name in ("open", "close")}
+    changed = F.array_compact(F.array(*(F.when(~value.eqNullSafe(F.col(name)), name) for name, value in values.items())))
+    comparison = F.struct(
+        F.size("changed").alias("n_changed"),
+        F.array_join("changed", ",").alias("changed_fields"),
+        F.col("close").alias("stored_close"),
+        values["close"].alias("sent_close"),
+    )
+    return (
+        balanced_join(history.select("symbol", "week_from", *BAR_VALUES), sent, ["symbol", "week_from"])
+        .withColumn("changed", changed)
+        .groupBy("symbol", "week_from")
+        .agg(F.min(comparison).alias("closest"))
+        .where(F.col("closest.n_changed") > 0)
+        .select("symbol", "week_from", "closest.changed_fields", "closest.stored_close", "closest.sent_close")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.reports import deliveries, history, runs, watchlists
-from barflow.sources.datasets import read_dataset
+from barflow.sources.datasets import read_dataset, read_datasets
 from barflow.sources.tables import Warehouse
 
 
@@ -29,12 +29,22 @@ def derived_column_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_history_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored labels with those in today's responses."""
-    return history.reconcile_with_source(read_dataset(spark, data_dir, "price_history"), read_dataset(spark, data_dir, "responses"))
+    return history.reconcile_with_source(*read_datasets(spark, data_dir, "price_history", "responses"))
+
+
+def restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored bars that today's responses would overwrite with other values."""
+    return history.restated_bars(*read_datasets(spark, data_dir, "price_history", "responses"))
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late and how often each run's responses landed."""
+    return runs.landing_delays(read_dataset(spark, data_dir, "response_archive"))
 
 
 def run_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every run how many symbols got through."""
-    return runs.run_health(read_dataset(spark, data_dir, "load_runs"), read_dataset(spark, data_dir, "response_archive"))
+    return runs.run_health(*read_datasets(spark, data_dir, "load_runs", "response_archive"))
 
 
 def symbol_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +70,7 @@ def run_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct each symbol's newest close as known when each run began."""
-    return deliveries.point_in_time_quotes(read_dataset(spark, data_dir, "load_runs"), read_dataset(spark, data_dir, "fetched_bars"))
+    return deliveries.point_in_time_quotes(*read_datasets(spark, data_dir, "load_runs", "fetched_bars"))
 
 
 def profile_bar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +85,20 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbols_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the list of symbols that today's run failed to get, and return it."""
-    missed = watchlists.symbols_to_refetch(read_dataset(spark, data_dir, "watchlist"), read_dataset(spark, data_dir, "responses"))
+    missed = watchlists.symbols_to_refetch(*read_datasets(spark, data_dir, "watchlist", "responses"))
     return Warehouse.scratch(spark).table("retry_list").replace(missed).drop("entry_id")
 
 
+def fetch_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread the listed symbols over days of 100 requests, the most out of date first."""
+    return watchlists.fetch_schedule(*read_datasets(spark, data_dir, "watchlist", "price_history"))
+
+
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each list's symbols are loaded and up to date."""
-    return watchlists.watchlist_coverage(read_dataset(spark, data_dir, "watchlist"), read_dataset(spark, data_dir, "price_history"))
+    return watchlists.watchlist_coverage(*read_datasets(spark, data_dir, "watchlist", "price_history"))
 
 
 def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find symbols that were listed or loaded under several spellings."""
-    return watchlists.symbol_spellings(read_dataset(spark, data_dir, "watchlist"), read_dataset(spark, data_dir, "price_history"))
+    return watchlists.symbol_spellings(*read_datasets(spark, data_dir, "watchlist", "price_history"))

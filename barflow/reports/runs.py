@@ -4,6 +4,8 @@ Each response is reduced to a few numbers where it is read, so bodies are never
 with one row per run is small at any data size: runs grow with the calendar, not with the market.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,24 @@ def run_health(load_runs: DataFrame, archive: DataFrame) -> DataFrame:
     return known_runs.join(runs, "snapshot_id", "left").fillna(0, list(counts)).withColumn("outcome", outcome)
 
 
+def landing_delays(archive: DataFrame) -> DataFrame:
+    """Show for every run how late its responses landed, to tell how long to wait before loading a run.
+
+    `n_after_hour` and `n_after_day` count the requests that took more than that from fetching to
+    landing, and `completed_at` is when the last one landed.
+    """
+    delay = F.col("landed_at") - F.col("fetched_at")
+    requests = archive.groupBy("snapshot_id", "request_id", "fetched_at", "landed_at").count()
+    return requests.groupBy("snapshot_id").agg(
+        F.count("*").alias("n_requests"),
+        F.sum(F.col("count") - 1).alias("n_redelivered"),
+        F.count_if(delay > timedelta(hours=1)).alias("n_after_hour"),
+        F.count_if(delay > timedelta(days=1)).alias("n_after_day"),
+        F.max(delay).cast("bigint").alias("max_delay_seconds"),
+        F.max("landed_at").alias("completed_at"),
+    )
+
+
 def symbol_outages(archive: DataFrame) -> DataFrame:
     """List each unbroken stretch of runs in which a symbol was requested and no response was usable.
 

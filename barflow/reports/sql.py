@@ -1,6 +1,6 @@
 """What each report returns, stated in DuckDB's SQL over the datasets. The tests compare the two."""
 
-from barflow.functions.sql import label_date, midpoint, to_finite, to_volume
+from barflow.functions.sql import label_date, midpoint, to_double, to_finite, to_volume
 from barflow.operators.sql import DISTINCT_ARCHIVE, parsed
 
 _BARS_PER_RUN = """
@@ -57,6 +57,28 @@ RECONCILE_HISTORY_WITH_SOURCE = f"""
         min(week_from) FILTER (is_kept IS NULL) AS first_missing, min(week_from) FILTER (is_sent IS NULL) AS first_orphaned
     FROM sent FULL JOIN kept USING (symbol, week_from) GROUP BY symbol"""
 
+RESTATED_BARS = f"""
+    WITH {parsed("responses")},
+    sent AS (
+        SELECT * REPLACE ({to_double("open")} AS open, {to_double("close")} AS close) FROM bars
+        QUALIFY row_number() OVER (PARTITION BY symbol, week_from ORDER BY request_id DESC) = 1),
+    compared AS (
+        SELECT symbol, week_from, h.close AS stored_close, s.close AS sent_close, list_where(
+            ['open', 'high', 'low', 'close', 'volume'],
+            [s.open IS DISTINCT FROM h.open, s.high IS DISTINCT FROM h.high, s.low IS DISTINCT FROM h.low,
+                s.close IS DISTINCT FROM h.close, s.volume IS DISTINCT FROM h.volume]) AS changed
+        FROM sent AS s JOIN price_history AS h USING (symbol, week_from))
+    SELECT symbol, week_from, array_to_string(changed, ',') AS changed_fields, stored_close, sent_close FROM compared
+    QUALIFY len(changed) > 0
+        AND row_number() OVER (PARTITION BY symbol, week_from ORDER BY len(changed), changed_fields, stored_close) = 1"""
+
+LANDING_DELAYS = """
+    SELECT snapshot_id, count(DISTINCT request_id) AS n_requests, count(*) - n_requests AS n_redelivered,
+        count(DISTINCT request_id) FILTER (landed_at > fetched_at + INTERVAL 1 HOUR) AS n_after_hour,
+        count(DISTINCT request_id) FILTER (landed_at > fetched_at + INTERVAL 1 DAY) AS n_after_day,
+        max(date_sub('second', fetched_at, landed_at)) AS max_delay_seconds, max(landed_at) AS completed_at
+    FROM response_archive GROUP BY snapshot_id"""
+
 RUN_HEALTH_REPORT = f"""
     WITH {parsed(DISTINCT_ARCHIVE)},
     counts AS (
@@ -146,6 +168,15 @@ SYMBOLS_TO_REFETCH = f"""
         (SELECT last(status ORDER BY request_id) FROM responses WHERE symbol = w.symbol) AS last_status
     FROM watchlist AS w ANTI JOIN bars USING (symbol) WHERE symbol IS NOT NULL GROUP BY symbol"""
 
+FETCH_SCHEDULE = f"""
+    WITH listed AS (
+        SELECT min(entry_id) AS entry_id, symbol, count(DISTINCT list_id) AS n_lists,
+            (SELECT max({label_date("week_from")}) FROM price_history WHERE symbol = w.symbol) AS newest_date
+        FROM watchlist AS w WHERE symbol IS NOT NULL GROUP BY symbol)
+    SELECT *, row_number() OVER (ORDER BY newest_date NULLS FIRST, n_lists DESC, symbol) AS priority,
+        (priority + 99) // 100 AS day
+    FROM listed"""
+
 WATCHLIST_COVERAGE = f"""
     WITH loaded AS (SELECT symbol, max({label_date("week_from")}) AS newest FROM price_history GROUP BY symbol)
     SELECT list_id, count(*) AS n_entries, count(DISTINCT w.symbol) AS n_symbols, count(DISTINCT loaded.symbol) AS n_loaded,

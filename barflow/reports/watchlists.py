@@ -5,39 +5,66 @@ from pyspark.sql import functions as F
 
 from barflow.cluster import checkpoint
 from barflow.functions.labels import label_date
+from barflow.operators.ordering import with_position
 from barflow.operators.responses import is_accepted, parse_responses
 from barflow.operators.skew import balanced_join
 
+REQUESTS_PER_DAY = 100
+
 _PADDING = " \t\N{NO-BREAK SPACE}"
 _LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
 
 
+def _listed_symbols(watchlist: DataFrame) -> DataFrame:
+    return (
+        watchlist.where(F.col("symbol").isNotNull())
+        .groupBy("symbol")
+        .agg(F.min("entry_id").alias("entry_id"), F.count_distinct("list_id").alias("n_lists"))
+    )
+
+
+def _newest_dates(history: DataFrame) -> DataFrame:
+    return history.groupBy("symbol").agg(F.max(label_date(F.col("week_from"))).alias("newest_date"))
+
+
 def symbols_to_refetch(watchlist: DataFrame, responses: DataFrame) -> DataFrame:
     """List the symbols that are on some list and have no usable response, including those never requested.
 
     Each comes with the `entry_id` of its first listing, so the result is itself a list to fetch.
     """
-    listed = (
-        watchlist.where(F.col("symbol").isNotNull())
-        .groupBy("symbol")
-        .agg(F.min("entry_id").alias("entry_id"), F.count_distinct("list_id").alias("n_lists"))
-    )
     attempts = parse_responses(responses).groupBy("symbol").agg(
         F.bool_or(is_accepted()).alias("fetched"),
         F.count("*").alias("n_attempts"),
         F.max_by("status", "request_id").alias("last_status"),
     )
     return (
-        listed.join(attempts, "symbol", "left")
+        _listed_symbols(watchlist)
+        .join(attempts, "symbol", "left")
         .where(~F.col("fetched").eqNullSafe(True))
         .select("entry_id", "symbol", "n_lists", F.coalesce("n_attempts", F.lit(0)).alias("n_attempts"), "last_status")
     )
 
 
+def fetch_schedule(watchlist: DataFrame, history: DataFrame, requests_per_day: int = REQUESTS_PER_DAY) -> DataFrame:
+    """Spread the listed symbols over as many days as the service's daily allowance needs, the most urgent first.
+
+    Symbols without history come first, then those whose newest date is oldest. Ties go to the symbol
+    on more lists, then to the lesser symbol. `priority` and `day` count from 1.
+    """
+    ordered = with_position(
+        _listed_symbols(watchlist)
+        .join(_newest_dates(history), "symbol", "left")
+        .withColumn("fewer_lists", -F.col("n_lists")),
+        ["newest_date", "fewer_lists", "symbol"],
+    )
+    priority, day = F.col("position") + 1, F.expr(f"position div {requests_per_day:d}") + 1
+    return ordered.select("entry_id", "symbol", "n_lists", "newest_date", priority.alias("priority"), day.alias("day"))
+
+
 def watchlist_coverage(watchlist: DataFrame, history: DataFrame) -> DataFrame:
     """Count for each list its symbols, those with any history, and those with a bar of the history's latest date."""
-    newest = F.col("newest")
-    loaded = checkpoint(history.groupBy("symbol").agg(F.max(label_date(F.col("week_from"))).alias("newest")))
+    newest = F.col("newest_date")
+    loaded = checkpoint(_newest_dates(history))
     latest = loaded.agg(F.max(newest)).first()[0]
     members = checkpoint(watchlist.groupBy("list_id", "symbol").count())
     return (

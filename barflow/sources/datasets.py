@@ -15,6 +15,10 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
 
 
+def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_dataset(spark, data_dir, name) for name in names]
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files that land at `path` as a stream. By default a batch takes all new files."""
     reader = spark.readStream.schema(schema)

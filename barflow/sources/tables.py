@@ -6,8 +6,11 @@ table as it was. Each table must have one writer at a time.
 """
 
 import json
+import os
 import re
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +24,9 @@ from barflow.operators.skew import KeyCensus, few_tasks_per_folder, one_task_per
 ROWS_PER_BUCKET = 4_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 
-_VERSION_SUFFIX = r"__v[0-9a-f]{12}"
+_VERSION_SUFFIX = r"__v\d{20}_[0-9a-f]{4}"
 _MARKS_PROPERTY = "barflow.marks"
+_ALL_ROWS = "SELECT * FROM {version}"
 
 
 def buckets_for(n_rows: int) -> int:
@@ -41,6 +45,11 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _location(path: str) -> str:
+    """The catalog would look for a relative path in its own folder, not in the working directory."""
+    return f"LOCATION {_literal(path if urlsplit(path).scheme else os.path.abspath(path))}"
+
+
 def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
 
@@ -102,16 +111,18 @@ class VersionedTable:
             layout = f"CLUSTERED BY ({self.bucket_key}) SORTED BY ({self.bucket_key}) INTO {MIN_BUCKETS} BUCKETS"
         self.spark.sql(f"CREATE TABLE {version} ({_column_list(schema)}) USING parquet {layout}")
         self._written.append(version)
-        self._point_at(version, "SELECT * FROM {version}")
+        self._point_at(version, _ALL_ROWS)
         return True
 
     def adopt(self, path: str, schema: StructType) -> "VersionedTable":
         """Start the table from existing Parquet files, which are not copied and are never changed."""
         if self.exists():
             raise TableError(f"{self.name} exists already")
+        # Reading fails for a path that does not exist, where a table would merely be empty.
+        columns = _column_list(self.spark.read.schema(schema).parquet(path).schema)
         version = self._new_version_name()
-        self.spark.sql(f"CREATE TABLE {version} ({_column_list(schema)}) USING parquet LOCATION {_literal(path)}")
-        self._point_at(version, "SELECT * FROM {version}")
+        self.spark.sql(f"CREATE TABLE {version} ({columns}) USING parquet {_location(path)}")
+        self._point_at(version, _ALL_ROWS)
         return self
 
     def draft(self, rows: DataFrame, census: KeyCensus | None = None) -> Draft:
@@ -133,7 +144,7 @@ class VersionedTable:
         self._written.append(version)
         return Draft(version, self.spark.table(version))
 
-    def publish(self, draft: Draft, query: str = "SELECT * FROM {version}", **marks) -> None:
+    def publish(self, draft: Draft, query: str = _ALL_ROWS, **marks) -> None:
         """Make a draft the current version, seen through `query`.
 
         `marks` become visible together with the rows, and later versions inherit them.
@@ -176,15 +187,21 @@ class VersionedTable:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
         self._drop_written(keep=())
 
+    def restore(self, version: str) -> None:
+        """Make a retired version the current one again, with its marks and the table's present columns."""
+        if version not in self.retired_versions():
+            raise TableError(f"{version} is no retired version of {self.name}")
+        self._point_at(version, f"SELECT {', '.join(self.read().columns)} FROM {{version}}")
+
     def retired_versions(self) -> list[str]:
-        """List the versions that are stored but no longer current."""
+        """List the versions that are stored but not current, oldest first. Their names tell when they were written."""
         database, table = self.name.split(".")
         stored = (f"{database}.{row.tableName}" for row in self.spark.sql(f"SHOW TABLES IN {database}").collect())
         pattern = re.escape(self.name) + _VERSION_SUFFIX
         return sorted({name for name in stored if re.fullmatch(pattern, name)} - {self.version()})
 
     def _new_version_name(self) -> str:
-        return f"{self.name}__v{uuid4().hex[:12]}"
+        return f"{self.name}__v{datetime.now(UTC):%Y%m%d%H%M%S%f}_{uuid4().hex[:4]}"
 
     def _marks_of(self, version: str | None) -> dict:
         properties = _describe(self.spark, version).get("table_properties", {}) if version else {}
@@ -239,7 +256,7 @@ class AppendOnlyTable:
         self.create_if_absent(rows.schema)
         folder = f"{_describe(self.spark, self.name)['location']}/{uuid4().hex}"
         rows.write.parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION (part = {_literal(part)}) LOCATION {_literal(folder)}")
+        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION (part = {_literal(part)}) {_location(folder)}")
 
 
 def _column_list(schema: StructType) -> str:
@@ -252,8 +269,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = _identifier(database)
-        place = f"LOCATION {_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {place}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {_location(location) if location else ''}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

@@ -1,12 +1,18 @@
 """Streams of landed responses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.functions.redaction import redact_api_keys
 from barflow.operators.bars import with_derived_columns
-from barflow.operators.responses import ACCEPTED, distinct_requests, explode_bars, is_accepted, parse_responses
+from barflow.operators.responses import (
+    ACCEPTED,
+    distinct_requests,
+    explode_bars,
+    is_accepted,
+    parse_responses,
+    with_failure_details,
+)
 from barflow.plans.backlog import RunLoader
 from barflow.plans.tables import LoadTables
 from barflow.schemas import RESPONSE_ARCHIVE, STAGE
@@ -15,43 +21,50 @@ from barflow.streaming.batches import Progress, count_arrivals, fold_once
 
 HEALTH_WINDOW, HEALTH_SLIDE = "1 hour", "15 minutes"
 
-_REQUEST = ["snapshot_id", "request_id"]
+_RESPONSE = ("snapshot_id", "request_id", "status", "reason", "body", "error")
 
 
 class Inbox:
     """Every request that a stream has brought, exactly once: as keyed bars, or as a failure with its reason.
 
     Bars and failures are written side by side, so a body is parsed once and a batch is added in one
-    step. `name` is a view of the bars, and failures are copied on to `<name>_quarantine`.
+    step. `name` is a view of the bars, and failures are copied on to `<name>_quarantine`. A small
+    index tells which batches hold which runs, so that work on recent runs never opens old files.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.outcomes = warehouse.append_only(f"{name}_outcomes")
         self.quarantine = warehouse.append_only(f"{name}_quarantine")
-        self.outcomes.create_if_absent(self._outcomes(warehouse.spark.createDataFrame([], RESPONSE_ARCHIVE)).schema)
+        self.index = warehouse.append_only(f"{name}_index")
+        self.outcomes.create_if_absent(_outcomes(warehouse.spark.createDataFrame([], RESPONSE_ARCHIVE)).schema)
         columns = ", ".join(["request_id", "snapshot_id", *STAGE.names])
         self._bars = warehouse.view(name, f"SELECT {columns} FROM {self.outcomes.name} WHERE reason = '{ACCEPTED}'")
 
     def bars(self) -> DataFrame:
         return self.outcomes.spark.table(self._bars)
 
+    def of_runs(self, wanted: Column) -> tuple[set[int], DataFrame]:
+        """Return the runs whose `snapshot_id` meets a condition, and their bars and failures."""
+        entries = self.index.read().where(wanted).collect()
+        in_their_batches = F.col("part").isin({entry.part for entry in entries})
+        return {entry.snapshot_id for entry in entries}, self.outcomes.read().where(in_their_batches & wanted)
+
     def add(self, responses: DataFrame, batch: str) -> None:
         """Add the requests of a batch that no earlier batch brought."""
+        self.index.add(batch, responses.select("snapshot_id").distinct())
         if not self.outcomes.has(batch):
             # Copies share their run, so only the runs of this batch are searched for them.
-            runs = [row.snapshot_id for row in responses.select("snapshot_id").distinct().collect()]
-            known = self.outcomes.read().where(F.col("snapshot_id").isin(runs)).select("request_id").distinct()
-            self.outcomes.add(batch, self._outcomes(distinct_requests(responses).join(known, "request_id", "left_anti")))
+            runs = [entry.snapshot_id for entry in self.index.read_part(batch).collect()]
+            _, known = self.of_runs(F.col("snapshot_id").isin(runs))
+            new = distinct_requests(responses).join(known.select("request_id").distinct(), "request_id", "left_anti")
+            self.outcomes.add(batch, _outcomes(new))
         failures = self.outcomes.read_part(batch).where(~is_accepted())
-        self.quarantine.add(batch, failures.select(*_REQUEST, "symbol", "status", "reason", "body", "error"))
+        self.quarantine.add(batch, failures.select("symbol", *_RESPONSE))
 
-    @staticmethod
-    def _outcomes(responses: DataFrame) -> DataFrame:
-        parsed = parse_responses(responses).withColumns(
-            {"body": F.when(~is_accepted(), F.col("body")), "error": redact_api_keys(F.col("error"))}
-        )
-        keep = [*_REQUEST, "status", "reason", "body", "error"]
-        return with_derived_columns(explode_bars(parsed, keep, with_failures=True))
+
+def _outcomes(responses: DataFrame) -> DataFrame:
+    parsed = with_failure_details(parse_responses(responses))
+    return with_derived_columns(explode_bars(parsed, keep=_RESPONSE, with_failures=True))
 
 
 def stage_landed_responses(responses: DataFrame, inbox: Inbox, progress: Progress) -> StreamingQuery:
@@ -72,10 +85,8 @@ def refresh_history(responses: DataFrame, inbox: Inbox, tables: LoadTables, prog
         earliest = inbox.outcomes.read_part(name).agg(F.min("snapshot_id")).first()[0]
         if earliest is None:
             return
-        from_then_on = F.col("snapshot_id") >= earliest
-        runs_with_failures = inbox.quarantine.read().where(from_then_on).select("snapshot_id").distinct().collect()
-        loader = RunLoader(tables, whole_runs=True, delivery=name)
-        loader.load(inbox.bars().where(from_then_on), [row.snapshot_id for row in runs_with_failures])
+        runs, outcomes = inbox.of_runs(F.col("snapshot_id") >= earliest)
+        RunLoader(tables, whole_runs=True, delivery=name).load(outcomes.where(is_accepted()), expected_runs=runs)
 
     return progress.start(responses, load)
 

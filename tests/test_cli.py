@@ -35,7 +35,10 @@ def test_a_day_of_loading_and_repairing(run, warehouse, folder, capsys):
     assert values(warehouse.table("quotes").read(), "pk", "close") == [("AAA2024-01-31", 20.0)]
     capsys.readouterr()
     run("retired-versions")
-    assert len(capsys.readouterr().out.split()) == 4
+    adopted, *later = capsys.readouterr().out.split()
+    assert len(later) == 3
+    assert [run("restore", adopted), run("restore", "unknown")] == [0, 1]
+    assert values(warehouse.table("quotes").read(), "symbol") == [("AAA",), ("OLD",), ("OLD",)]
 
 
 def test_stages_are_loaded_or_refused(run, warehouse, folder):

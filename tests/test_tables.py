@@ -1,3 +1,4 @@
+import os
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -5,6 +6,7 @@ from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from barflow.cluster import shared_folder
@@ -81,6 +83,13 @@ def test_adopted_files_are_never_changed(spark, warehouse, awkward_dir):
     assert path.read_bytes() == content
 
 
+def test_adopting_finds_a_relative_path_and_fails_for_a_missing_one(spark, warehouse, awkward_dir):
+    relative = os.path.relpath(dataset_path(awkward_dir, "price_history"))
+    assert not warehouse.table("t").adopt(relative, HISTORY).read().isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        warehouse.table("u").adopt(f"{awkward_dir}/absent", HISTORY)
+
+
 def test_foreign_tables_and_bad_names_are_refused(spark, warehouse):
     numbers(spark, 1).write.saveAsTable(f"{warehouse.database}.foreign")
     with pytest.raises(TableError, match="something else"):
