@@ -4,7 +4,7 @@ A popular symbol is on a large share of all lists, and a long list holds a large
 entries, so the joins on either are balanced.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.analytics.market import correlation
@@ -80,7 +80,7 @@ def _dense_returns(history: DataFrame) -> DataFrame:
     series = packed(log_returns(history)).where(F.size("series") >= MIN_COMMON_MONTHS)
     months = F.col("series.month")
 
-    def after_its_gap(entry, i):
+    def after_its_gap(entry: Column, i: Column) -> Column:
         gap = F.coalesce(entry["month"] - F.get("series", i - 1)["month"] - 1, F.lit(0))
         return F.array_append(F.array_repeat(F.lit(None).cast("double"), gap), entry["value"])
 
@@ -97,11 +97,11 @@ def _pairs(members: DataFrame, series: DataFrame, block_size: int) -> DataFrame:
     """Return the series `a` and `b` of each two members of a list, the lesser symbol's first."""
     lengths = members.groupBy("list_id").agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
     placed = checkpoint(balanced_join(members, lengths, ["list_id"]))
-    block = F.pmod(F.xxhash64("symbol"), "n_blocks").cast("int")
-    blocks = checkpoint(_with_series(placed, series).withColumn("block", block))
+    blocks = checkpoint(_with_series(placed, series).withColumn("block", F.pmod(F.hash("symbol"), "n_blocks")))
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    left = blocks.select("list_id", F.col("block").alias("row"), every_block.alias("column"), F.col("member").alias("a"))
-    right = blocks.select("list_id", every_block.alias("row"), F.col("block").alias("column"), F.col("member").alias("b"))
+    block, member = F.col("block"), F.col("member")
+    left = blocks.select("list_id", block.alias("row"), every_block.alias("column"), member.alias("a"))
+    right = blocks.select("list_id", every_block.alias("row"), block.alias("column"), member.alias("b"))
     # A fixed number of partitions, because Spark would size them by their input and not by their pairs.
     tile = ["list_id", "row", "column"]
     n_partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,4 +1,8 @@
-"""Which symbols are one instrument under different names."""
+"""Which symbols are one instrument under different names.
+
+The search works on holdings: rows that say that a `symbol` holds a set of `bars`, with their
+`labels` in ascending order.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,32 +20,13 @@ def link_renamed_symbols(history: DataFrame) -> DataFrame:
     """Group symbols that have equal bars under three or more labels, directly or through a chain.
 
     Every symbol gets its group's least symbol and size. Bars without volume prove nothing.
-
-    Any number of symbols may share a bar, so they are never paired with one another. Each is compared
-    only with the least holder of each of its bars, which settles nearly everything. Where a bar's
-    holders still lie in different groups, the same is done for sets of two such bars and then of
-    three. All holders of the same three are linked by definition, so no link is missed.
     """
-    bars = _shared_bars(history)
-    holdings = bars.select("symbol", F.array("bar").alias("bars"), F.array("week_from").alias("labels"))
-    roots = None
-    for set_size in range(1, MIN_SHARED_LABELS + 1):
-        links = _links_to_least_holder(holdings)
-        roots = connected_components(links if roots is None else links.union(roots))
-        if set_size == MIN_SHARED_LABELS:
-            break
-        holdings = _unsettled(holdings, roots)
-        if set_size == 1:
-            bars = _bars_that_could_link(holdings)
-            holdings = bars.select("symbol", F.array("bar").alias("bars"), F.array("week_from").alias("labels"))
-        if holdings.isEmpty():
-            break
-        holdings = _with_one_more_bar(holdings, bars)
-
-    linked = roots.select(F.col("node").alias("symbol"), F.col("root").alias("group_symbol"))
+    linked = _group_roots(_shared_bars(history)).toDF("symbol", "group_symbol")
     sizes = linked.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
-    members = balanced_join(linked, sizes, ["group_symbol"]).unionByName(sizes.withColumn("symbol", F.col("group_symbol")))
-    return history.select("symbol").distinct().join(members, "symbol", "left").select(
+    least_members = sizes.withColumn("symbol", F.col("group_symbol"))
+    members = balanced_join(linked, sizes, ["group_symbol"]).unionByName(least_members)
+    symbols = history.select("symbol").distinct()
+    return symbols.join(members, "symbol", "left").select(
         "symbol",
         F.coalesce("group_symbol", "symbol").alias("group_symbol"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -54,8 +39,7 @@ def stitched_closes(history: DataFrame) -> DataFrame:
     The instrument is named after the symbol that was quoted last, the greatest if several were.
     Where names overlap, the month comes from the one quoted later, which is given as `source_symbol`.
     """
-    whole_series = Window.partitionBy("symbol")
-    closes = monthly_prices(history).withColumn("last_month", F.max("month").over(whole_series))
+    closes = monthly_prices(history).withColumn("last_month", F.max("month").over(Window.partitionBy("symbol")))
     months = (
         closes.join(link_renamed_symbols(history), "symbol")
         .groupBy("group_symbol", "month")
@@ -66,12 +50,31 @@ def stitched_closes(history: DataFrame) -> DataFrame:
 
 
 def _shared_bars(history: DataFrame) -> DataFrame:
-    """Number the bars that more than one symbol holds, and return each holder: `symbol`, `week_from`, `bar`."""
+    """Number the bars that more than one symbol has, and return their holdings, one bar each."""
     content = ["week_from", *BAR_VALUES]
     traded = history.where(F.col("volume") != "0").select("symbol", *content)
     shared = traded.groupBy(*content).agg((F.min("symbol") != F.max("symbol")).alias("shared")).where("shared")
     numbered = checkpoint(shared.select(*content, F.monotonically_increasing_id().alias("bar")))
-    return checkpoint(balanced_join(traded, numbered, content).select("symbol", "week_from", "bar").distinct())
+    holders = balanced_join(traded, numbered, content).select("symbol", "week_from", "bar").distinct()
+    return checkpoint(holders.select("symbol", F.array("bar").alias("bars"), F.array("week_from").alias("labels")))
+
+
+def _group_roots(single_bars: DataFrame) -> DataFrame:
+    """Map every linked symbol to the least of its group.
+
+    Any number of symbols may share a bar, so they are never paired with one another. Each is compared
+    only with the least holder of each of its bars, which settles nearly everything. Where a bar's
+    holders still lie in different groups, the same is done for sets of two such bars and then of
+    three. All holders of the same three are linked by definition, so no link is missed.
+    """
+    roots = connected_components(_links_to_least_holder(single_bars))
+    holdings = open_bars = _of_symbols_that_could_link(_unsettled(single_bars, roots))
+    for _ in range(MIN_SHARED_LABELS - 1):
+        if holdings.isEmpty() or (holdings := _unsettled(holdings, roots)).isEmpty():
+            break
+        holdings = _with_one_more_bar(holdings, open_bars)
+        roots = connected_components(_links_to_least_holder(holdings).union(roots))
+    return roots
 
 
 def _links_to_least_holder(holdings: DataFrame) -> DataFrame:
@@ -99,20 +102,16 @@ def _unsettled(holdings: DataFrame, roots: DataFrame) -> DataFrame:
     return checkpoint(balanced_join(holdings, divided, ["bars"], "left_semi"))
 
 
-def _bars_that_could_link(single_bars: DataFrame) -> DataFrame:
-    """Drop the symbols that have too few unsettled labels left for another link."""
-    bars = single_bars.select("symbol", F.col("labels")[0].alias("week_from"), F.col("bars")[0].alias("bar"))
-    enough = bars.groupBy("symbol").agg(F.count_distinct("week_from").alias("n")).where(F.col("n") >= MIN_SHARED_LABELS)
-    return checkpoint(balanced_join(bars, enough, ["symbol"], "left_semi"))
+def _of_symbols_that_could_link(single_bars: DataFrame) -> DataFrame:
+    """Drop the symbols that have too few labels left for another link."""
+    counts = single_bars.groupBy("symbol").agg(F.count_distinct("labels").alias("n_labels"))
+    enough = counts.where(F.col("n_labels") >= MIN_SHARED_LABELS)
+    return checkpoint(balanced_join(single_bars, enough, ["symbol"], "left_semi"))
 
 
-def _with_one_more_bar(holdings: DataFrame, bars: DataFrame) -> DataFrame:
+def _with_one_more_bar(holdings: DataFrame, single_bars: DataFrame) -> DataFrame:
     """Extend each set by each of its holder's bars under a later label."""
-    extended = balanced_join(holdings, bars, ["symbol"]).where(F.col("week_from") > F.element_at("labels", -1))
-    return checkpoint(
-        extended.select(
-            "symbol",
-            F.array_append("bars", F.col("bar")).alias("bars"),
-            F.array_append("labels", F.col("week_from")).alias("labels"),
-        )
-    )
+    additions = single_bars.withColumnsRenamed({"bars": "next_bar", "labels": "next_label"})
+    extended = balanced_join(holdings, additions, ["symbol"]).where(F.col("next_label")[0] > F.element_at("labels", -1))
+    bars, labels = F.concat("bars", "next_bar").alias("bars"), F.concat("labels", "next_label").alias("labels")
+    return checkpoint(extended.select("symbol", bars, labels))

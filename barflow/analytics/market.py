@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.analytics.series import by_symbol, dated, log_returns, monthly_prices, months_ago, packed, simple_returns
 from barflow.cluster import checkpoint
-from barflow.functions.nested import array_literal
+from barflow.functions.nested import array_literal, dot, let
 from barflow.operators.ordering import with_position
 
 MIN_RETURNS_FOR_BETA = 12
@@ -67,9 +67,8 @@ def momentum_deciles(history: DataFrame) -> DataFrame:
     Every tenth of the ranking is reported with its members' mean growth in the month itself.
     """
     previous = months_ago("close", 1)
-    signals = monthly_prices(history).select(
-        "month", "symbol", (previous / months_ago("close", 12)).alias("signal"), (F.col("close") / previous).alias("growth")
-    )
+    signal, growth = previous / months_ago("close", 12), F.col("close") / previous
+    signals = monthly_prices(history).select("month", "symbol", signal.alias("signal"), growth.alias("growth"))
     ordered = with_position(signals.dropna(subset="signal"), ["month", "signal", "symbol"])
     months = ordered.groupBy("month").agg(F.min("position").alias("first_position"), F.count("*").alias("n_ranked"))
     decile = (F.expr("10 * (position - first_position) div n_ranked") + 1).cast("int")
@@ -89,7 +88,8 @@ def approx_return_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataF
     """Estimate each month's return quantiles from mergeable sketches, within 1/`accuracy` of their rank."""
     estimates = F.percentile_approx("value", list(QUANTILES.values()), accuracy).alias("estimates")
     months = simple_returns(history).groupBy("month").agg(F.count("*").alias("n_returns"), estimates)
-    return dated(months.select("month", "n_returns", *(F.col("estimates")[i].alias(name) for i, name in enumerate(QUANTILES))))
+    quantiles = (F.col("estimates")[i].alias(name) for i, name in enumerate(QUANTILES))
+    return dated(months.select("month", "n_returns", *quantiles))
 
 
 def market_beta(history: DataFrame) -> DataFrame:
@@ -131,8 +131,7 @@ def common_return_factor(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     loading = F.lit(1.0)
     for _ in range(FACTOR_ITERATIONS):
         factors = _factors(symbols.withColumn("loading", loading))
-        by_month = dict(factors.collect())
-        loading = _loading(by_month)
+        loading = _loading(dict(factors.collect()))
     loadings = symbols.select("symbol", F.size("series").cast("bigint").alias("n_returns"), loading.alias("loading"))
     return loadings, dated(factors)
 
@@ -144,10 +143,8 @@ def _factors(symbols: DataFrame) -> DataFrame:
 
 
 def _loading(factors: dict[int, float]) -> Column:
-    first = min(factors, default=0)
-    by_month = array_literal((factors.get(month) for month in range(first, max(factors, default=0) + 1)), "double")
-
-    def total(term) -> Column:
-        return F.aggregate("series", F.lit(LOADING_PRIOR), lambda so_far, entry: so_far + term(by_month[entry["month"] - first], entry["value"]))
-
-    return total(lambda factor, value: factor * value) / total(lambda factor, _: factor * factor)
+    first, last = min(factors, default=0), max(factors, default=0)
+    by_month = array_literal(map(factors.get, range(first, last + 1)), "double")
+    own_factors = F.transform("series.month", lambda month: by_month[month - first])
+    returns = F.col("series.value")
+    return let(own_factors, lambda own: (LOADING_PRIOR + dot(own, returns)) / (LOADING_PRIOR + dot(own, own)))

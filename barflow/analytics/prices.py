@@ -90,13 +90,13 @@ def rollup_bars(history: DataFrame) -> DataFrame:
     )
     periods = F.array(
         *(
-            F.struct(F.lit(grain).alias("grain"), (month - month % length).alias("first_month"))
+            F.struct(F.lit(grain).alias("grain"), (month - month % length).alias("period_start"))
             for grain, length in MONTHS_PER_GRAIN.items()
         )
     )
     rolled = (
         bars.select("*", F.inline(periods))
-        .groupBy("symbol", "grain", "first_month")
+        .groupBy("symbol", "grain", "period_start")
         .agg(
             F.min_by("open", month).alias("open"),
             F.max("high").alias("high"),
@@ -106,7 +106,7 @@ def rollup_bars(history: DataFrame) -> DataFrame:
             F.count("*").cast("int").alias("n_months"),
         )
     )
-    return rolled.withColumn("first_month", month_start(F.col("first_month"))).withColumnRenamed("first_month", "period_start")
+    return rolled.withColumn("period_start", month_start(F.col("period_start")))
 
 
 def split_adjusted_closes(history: DataFrame) -> DataFrame:
@@ -116,11 +116,12 @@ def split_adjusted_closes(history: DataFrame) -> DataFrame:
     reverse split as one that opens at about k times that close.
     """
     opening, gap = F.col("open"), F.col("gap")
+    split, reverse_split = _whole_ratio(gap), 1 / _whole_ratio(F.try_divide(F.lit(1), gap))
     later_months = Window.partitionBy("symbol").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
     adjusted = (
         monthly_bars(history, "open")
         .withColumn("gap", F.when(is_price(opening), F.try_divide(months_ago("close", 1), opening)))
-        .withColumn("split_ratio", F.coalesce(_whole_ratio(gap), 1 / _whole_ratio(F.try_divide(F.lit(1), gap)), F.lit(1.0)))
+        .withColumn("split_ratio", F.coalesce(split, reverse_split, F.lit(1.0)))
         .withColumn("later_splits", F.coalesce(F.product("split_ratio").over(later_months), F.lit(1.0)))
         .withColumn("adjusted_close", F.try_divide("close", "later_splits"))
     )
@@ -129,11 +130,12 @@ def split_adjusted_closes(history: DataFrame) -> DataFrame:
 
 def _whole_ratio(ratio: Column) -> Column:
     nearest = F.floor(ratio + 0.5).cast("double")
-    return F.when(nearest.between(MIN_SPLIT, MAX_SPLIT) & (F.abs(ratio - nearest) <= SPLIT_TOLERANCE * nearest), nearest)
+    close_enough = F.abs(ratio - nearest) <= SPLIT_TOLERANCE * nearest
+    return F.when(nearest.between(MIN_SPLIT, MAX_SPLIT) & close_enough, nearest)
 
 
 def max_drawdown(history: DataFrame) -> DataFrame:
-    """Find each symbol's worst fall from a peak, and the first month back at that peak. Ties go to the earliest month."""
+    """Find each symbol's worst fall from a peak, and the first month back at it. Ties go to the earliest month."""
     month, close, worst = F.col("month"), F.col("close"), F.col("worst")
     earliness = (-month).alias("earliness")
     so_far = by_symbol().rowsBetween(Window.unboundedPreceding, 0)

@@ -11,7 +11,8 @@ def _months(price: str = "close", ties: str = "") -> str:
         WHERE day IS NOT NULL AND isfinite({price}) AND {price} > 0),
     months AS MATERIALIZED (
         SELECT *, CAST(date_trunc('month', day) AS DATE) AS month FROM usable
-        QUALIFY row_number() OVER (PARTITION BY symbol, date_trunc('month', day) ORDER BY day DESC, {price} DESC {ties}) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY symbol, date_trunc('month', day)
+            ORDER BY day DESC, {price} DESC {ties}) = 1)"""
 
 
 def _months_apart(earlier: str, later: str, n_months: int) -> str:
@@ -33,7 +34,8 @@ _MEMBERS = "members AS (SELECT DISTINCT list_id, symbol FROM watchlist WHERE sym
 
 LATEST_BAR_PER_SYMBOL = f"""
     WITH {_months()}
-    SELECT symbol, week_from, open, high, low, close, volume, avg, CAST(max(day) OVER () - day AS INTEGER) AS days_behind
+    SELECT symbol, week_from, open, high, low, close, volume, avg,
+        CAST(max(day) OVER () - day AS INTEGER) AS days_behind
     FROM usable
     QUALIFY row_number() OVER (
         PARTITION BY symbol ORDER BY day DESC, close DESC, open DESC, high DESC, low DESC, volume DESC, avg DESC) = 1"""
@@ -80,7 +82,8 @@ SPLIT_ADJUSTED_CLOSES = f"""
     ratios AS (
         SELECT *, CASE
             WHEN round(gap) BETWEEN 2 AND 20 AND abs(gap - round(gap)) <= 0.02 * round(gap) THEN round(gap)
-            WHEN round(1 / gap) BETWEEN 2 AND 20 AND abs(1 / gap - round(1 / gap)) <= 0.02 * round(1 / gap) THEN 1 / round(1 / gap)
+            WHEN round(1 / gap) BETWEEN 2 AND 20 AND abs(1 / gap - round(1 / gap)) <= 0.02 * round(1 / gap)
+                THEN 1 / round(1 / gap)
             ELSE 1 END AS split_ratio
         FROM gaps)
     SELECT symbol, month, close, split_ratio, close / coalesce(product(split_ratio) OVER (
@@ -96,7 +99,8 @@ MAX_DRAWDOWN = f"""
     SELECT symbol, drawdown,
         (SELECT min(month) FROM months WHERE symbol = w.symbol AND close = w.peak AND w.drawdown > 0) AS peak_month,
         CASE WHEN drawdown > 0 THEN month END AS trough_month,
-        (SELECT min(month) FROM months WHERE symbol = w.symbol AND month > w.month AND close >= w.peak AND w.drawdown > 0)
+        (SELECT min(month) FROM months WHERE symbol = w.symbol AND month > w.month AND close >= w.peak
+            AND w.drawdown > 0)
             AS recovery_month
     FROM worst AS w"""
 
@@ -124,7 +128,8 @@ TOP_MOVERS = f"""
     ranked AS (
         SELECT *, 'gain' AS side, row_number() OVER (PARTITION BY month ORDER BY simple DESC, symbol) AS rank
         FROM returns WHERE simple > 0
-        UNION ALL SELECT *, 'loss', row_number() OVER (PARTITION BY month ORDER BY simple, symbol) FROM returns WHERE simple < 0)
+        UNION ALL SELECT *, 'loss', row_number() OVER (PARTITION BY month ORDER BY simple, symbol) FROM returns
+        WHERE simple < 0)
     SELECT month, side, CAST(rank AS INTEGER) AS rank, symbol, simple AS monthly_return FROM ranked WHERE rank <= 10"""
 
 MARKET_BREADTH = f"""
@@ -133,7 +138,8 @@ MARKET_BREADTH = f"""
         SELECT m.month, m.close, p.close AS previous,
             (SELECT max(close) FROM months WHERE symbol = m.symbol AND month < m.month) AS best_before
         FROM months AS m {_earlier("p", 1)})
-    SELECT month, count(*) AS n_symbols, count(*) FILTER (close > previous) AS n_up, count(*) FILTER (close < previous) AS n_down,
+    SELECT month, count(*) AS n_symbols, count(*) FILTER (close > previous) AS n_up,
+        count(*) FILTER (close < previous) AS n_down,
         count(*) FILTER (close = previous) AS n_flat, count(*) FILTER (close > best_before) AS n_records,
         median(close / previous - 1) AS median_return
     FROM moves GROUP BY month"""
@@ -144,7 +150,8 @@ MOMENTUM_DECILES = f"""
         SELECT m.symbol, m.month, p.close / y.close AS signal, m.close / p.close AS growth
         FROM months AS m {_earlier("p", 1, "INNER")} {_earlier("y", 12, "INNER")}),
     ranked AS (
-        SELECT *, 10 * (row_number() OVER (PARTITION BY month ORDER BY signal, symbol) - 1) // count(*) OVER (PARTITION BY month) + 1 AS tenth
+        SELECT *, 10 * (row_number() OVER (PARTITION BY month ORDER BY signal, symbol) - 1)
+            // count(*) OVER (PARTITION BY month) + 1 AS tenth
         FROM signals)
     SELECT month, CAST(tenth AS INTEGER) AS decile, count(*) AS n_symbols,
         min(signal) AS min_signal, max(signal) AS max_signal, avg(growth) AS mean_growth
@@ -195,7 +202,8 @@ WATCHLIST_CORRELATIONS = f"""
     GROUP BY symbol_a, symbol_b, n_lists HAVING count(*) >= 12"""
 
 LINK_RENAMED_SYMBOLS = """
-    WITH RECURSIVE traded AS (SELECT DISTINCT symbol, week_from, open, high, low, close, volume FROM price_history WHERE volume <> '0'),
+    WITH RECURSIVE traded AS (
+        SELECT DISTINCT symbol, week_from, open, high, low, close, volume FROM price_history WHERE volume <> '0'),
     links AS (
         SELECT a.symbol AS one, b.symbol AS other
         FROM traded AS a JOIN traded AS b USING (week_from, open, high, low, close, volume)

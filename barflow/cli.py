@@ -199,7 +199,8 @@ def drop_stale_labels(args: Arguments) -> None:
 def purge(args: Arguments) -> None:
     """Move the rows of symbols that are on no list to the table `<history>_purged`."""
     tables = _tables(args)
-    watchlist, archive = _input(tables, args.watchlist, "watchlist"), tables.warehouse.append_only(f"{args.history}_purged")
+    watchlist = _input(tables, args.watchlist, "watchlist")
+    archive = tables.warehouse.append_only(f"{args.history}_purged")
     maintenance.purge_unlisted_symbols(tables.history, watchlist, archive).show(truncate=False)
 
 
@@ -257,8 +258,10 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _session(lasting_catalog: bool = True) -> SparkSession:
     """Use the caller's session if there is one. Tables outlive the process only in a Hive metastore."""
+    if session := SparkSession.getActiveSession():
+        return session
     builder = SparkSession.builder.appName("barflow").config("spark.ui.enabled", "false")
-    return SparkSession.getActiveSession() or (builder.enableHiveSupport() if lasting_catalog else builder).getOrCreate()
+    return (builder.enableHiveSupport() if lasting_catalog else builder).getOrCreate()
 
 
 def _tables(args: Arguments) -> LoadTables:
@@ -296,7 +299,9 @@ def _shown(verdict: DataFrame) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("barflow", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser = argparse.ArgumentParser(
+        "barflow", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, options in _COMMANDS:
         subparser = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)

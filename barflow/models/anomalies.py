@@ -40,11 +40,13 @@ def score_suspect_bars(history: DataFrame) -> DataFrame:
     for name, market_spread in zip(_TRAITS, market_spreads):
         spread = own_weight * F.col(f"{name}_spread") + (1 - own_weight) * (market_spread or 0.0)
         deviations[name] = F.abs(F.col(name) - F.col(f"{name}_median")) / F.greatest(spread, F.lit(_MIN_SPREAD))
-    worst = F.col("worst")
     compared = _with_traits(balanced_join(rows, norms, ["symbol", "month"], "left")).withColumns(deviations)
+
+    worst = F.col("worst")
+    odds = (worst / EVEN_ODDS_DEVIATIONS) ** 4
     return compared.withColumn("worst", F.greatest(*_TRAITS, F.lit(0.0))).select(
         *history.columns,
-        F.when(F.col("broken_rule").isNull(), 1 - 1 / (1 + (worst / EVEN_ODDS_DEVIATIONS) ** 4)).otherwise(1.0).alias("score"),
+        F.when(F.col("broken_rule").isNull(), 1 - 1 / (1 + odds)).otherwise(1.0).alias("score"),
         F.coalesce("broken_rule", *(F.when(F.col(name) == worst, name) for name in _TRAITS)).alias("reason"),
     )
 
@@ -68,10 +70,12 @@ def _norms(history: DataFrame) -> DataFrame:
     """Return for each symbol and month its neighbouring prices, and the symbol's median and spread of every trait."""
     whole_series = by_symbol().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     neighbours = {"previous_close": F.lag("close").over(by_symbol()), "next_open": F.lead("open").over(by_symbol())}
-    months = with_parsed_text(monthly_bars(history, "open", "high", "low", "volume", "week_from")).withColumns(neighbours)
-    quartiles = _with_traits(months).withColumns({name: F.percentile(name, [0.25, 0.5, 0.75]).over(whole_series) for name in _TRAITS})
-    columns = [F.count("*").over(whole_series).alias("n_months")]
+    months = with_parsed_text(monthly_bars(history, "open", "high", "low", "volume", "week_from"))
+    quartiles = {name: F.percentile(name, [0.25, 0.5, 0.75]).over(whole_series) for name in _TRAITS}
+    norms = [F.count("*").over(whole_series).alias("n_months")]
     for name in _TRAITS:
         lower, median, upper = (F.col(name)[i] for i in range(3))
-        columns += [median.alias(f"{name}_median"), ((upper - lower) / _QUARTILE_SPAN_OF_NORMAL).alias(f"{name}_spread")]
-    return quartiles.select("symbol", "month", *neighbours, *columns)
+        spread = (upper - lower) / _QUARTILE_SPAN_OF_NORMAL
+        norms += [median.alias(f"{name}_median"), spread.alias(f"{name}_spread")]
+    described = _with_traits(months.withColumns(neighbours)).withColumns(quartiles)
+    return described.select("symbol", "month", *neighbours, *norms)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.cluster import checkpoint
+from barflow.functions.nested import dot
 from barflow.models.profiles import PROFILE_MONTHS, return_profiles
 
 N_CLUSTERS = 8
@@ -36,6 +37,6 @@ def cluster_symbols(history: DataFrame, n_clusters: int = N_CLUSTERS, n_starts:
     # The model's centres lag one step behind its last assignment, so the means are taken anew.
     mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(PROFILE_MONTHS)))
     centres = assigned.groupBy("cluster").agg(mean.alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda value, centre: (value - centre) ** 2)
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return assigned.join(F.broadcast(centres), "cluster").select("symbol", "cluster", distance.alias("squared_distance"))
+    offset = F.zip_with("profile", "centre", lambda value, centre: value - centre)
+    distance = dot(offset, offset).alias("squared_distance")
+    return assigned.join(F.broadcast(centres), "cluster").select("symbol", "cluster", distance)

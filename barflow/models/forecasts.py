@@ -36,9 +36,8 @@ def forecast_volume(history: DataFrame) -> DataFrame:
 
     Volume reverts to its recent averages, and a linear model learns how fast.
     """
-    level = F.col("previous")
-    volume = to_volume(F.col("volume"))
-    months = monthly_bars(history, "open", "high", "low", "volume").withColumn("previous", F.log(F.when(volume > 0, volume)))
+    level, log_volume = F.col("previous"), F.log(to_volume(F.col("volume")))
+    months = monthly_bars(history, "open", "high", "low", "volume").withColumn("previous", log_volume)
     features = {f"gap_to_mean_{span}": _trailing_mean(level, span) - level for span in (3, 12, None)}
     change = next_month(level) - level
     examples = _Examples(months, features, change, previous=level, actual=next_month(level))

@@ -28,6 +28,7 @@ MAX_CELLS = 65_536
 ROWS_PER_BLOCK = 16_384
 
 _PRODUCTS_IN_MEMORY = 4_000_000
+_FOUND = "symbol string, neighbour string, similarity double"
 
 
 def similar_symbols(history: DataFrame, n_neighbours: int = N_NEIGHBOURS) -> DataFrame:
@@ -60,20 +61,16 @@ def nearest_profiles(profiles: DataFrame, n_neighbours: int, rows_per_block: int
     seekers = seekers.withColumn("row", _own_block(n_rows)).withColumn("column", _every_block(n_columns))
     members = members.withColumn("column", _own_block(n_columns)).withColumn("row", _every_block(n_rows))
     tile = ["cell", "row", "column"]
-    found = (
-        seekers.groupBy(*tile)
-        .cogroup(members.groupBy(*tile))
-        .applyInArrow(
-            lambda left, right: _best_in_tile(left, right, n_neighbours), "symbol string, neighbour string, similarity double"
-        )
-    )
+    tiles = seekers.groupBy(*tile).cogroup(members.groupBy(*tile))
+    found = tiles.applyInArrow(lambda left, right: _best_in_tile(left, right, n_neighbours), _FOUND)
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour"))
     return found.select("symbol", rank.alias("rank"), "neighbour", "similarity").where(F.col("rank") <= n_neighbours)
 
 
 def _blocks_per_cell(rows: DataFrame, n_cells: int, rows_per_block: int) -> Column:
     sizes = dict(rows.groupBy("cell").count().collect())
-    return array_literal((math.ceil(sizes.get(cell, 1) / rows_per_block) for cell in range(n_cells)), "int")[F.col("cell")]
+    n_blocks = (math.ceil(sizes.get(cell, 1) / rows_per_block) for cell in range(n_cells))
+    return array_literal(n_blocks, "int")[F.col("cell")]
 
 
 def _own_block(n_blocks: Column) -> Column:
@@ -98,7 +95,8 @@ def _nearest_cells(pivots: pa.Table, n_cells: int) -> Column:
 def _best_in_tile(seekers: pa.Table, members: pa.Table, n_neighbours: int) -> pa.Table:
     n_found = min(n_neighbours, members.num_rows)
     itself = _places(seekers["symbol"], members["symbol"].combine_chunks())
-    places, similarity = _most_similar(_matrix(seekers["profile"]), _matrix(members["profile"]), n_found, itself, -np.inf)
+    points, candidates = _matrix(seekers["profile"]), _matrix(members["profile"])
+    places, similarity = _most_similar(points, candidates, n_found, itself, -np.inf)
     others = np.isfinite(similarity)
     return pa.table(
         {

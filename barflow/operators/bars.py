@@ -41,5 +41,5 @@ def combine_feeds(archive: DataFrame, flat_bars: DataFrame) -> DataFrame:
 
 
 def preview(stage: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Return the rows with the least keys, null keys last. Each task keeps only its own best, so nothing is sorted whole."""
+    """Return the rows with the least keys, null keys last. Each task keeps its best; nothing is sorted whole."""
     return stage.orderBy(F.col(KEY).asc_nulls_last()).limit(n_rows)

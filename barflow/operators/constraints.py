@@ -37,7 +37,7 @@ def _rules(rows: DataFrame) -> list[tuple[str, str, Column]]:
 
 
 def conform(stage: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Put staged rows into the history's column order and types, followed by `keep`. Text that is no number becomes null."""
+    """Give staged rows the history's column order and types, then `keep`. Text that is no number becomes null."""
     return stage.select(*(value.alias(name) for name, value in _as_stored(stage).items()), *keep)
 
 

@@ -141,6 +141,6 @@ def flatten_any_series(responses: DataFrame, suffix: str = "Time Series") -> Dat
     return (
         parse_responses(one_series_each, "entries", ANY_FIELDS)
         .select("request_id", "series", "symbol", F.inline("bars").alias("label", "fields"))
-        .select("request_id", "series", "label", "symbol", F.inline(last_entries(F.col("fields"))).alias("field", "value"))
+        .select("*", F.inline(last_entries(F.col("fields"))).alias("field", "value"))
         .select("request_id", "series", "label", "field", "symbol", "value")
     )

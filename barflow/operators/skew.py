@@ -42,7 +42,7 @@ class KeyCensus:
         return cls(tuple(on), n_rows or 0, dict(crowded_slots), min_rows_per_piece)
 
     def pieces(self, n_shares: int = N_SLOTS) -> dict[int, int]:
-        """Tell into how many pieces to cut each slot that has more than one in `n_shares` of the rows, largest first."""
+        """Tell how many pieces to cut each slot into that has over one in `n_shares` of the rows, largest first."""
         piece = max(self.min_rows_per_piece, self.n_rows // min(n_shares, _MAX_SHARES))
         by_size = sorted(self.crowded_slots.items(), key=lambda slot: -slot[1])
         return {slot: -(-size // piece) for slot, size in by_size if size > piece}

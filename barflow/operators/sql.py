@@ -30,7 +30,8 @@ def parsed(responses: str) -> str:
             ELSE 'accepted' END AS reason
         FROM series),
     entries AS (
-        SELECT outcomes.* EXCLUDE (body), week_from, fields FROM outcomes JOIN all_entries USING (n) WHERE reason = 'accepted'),
+        SELECT outcomes.* EXCLUDE (body), week_from, fields FROM outcomes JOIN all_entries USING (n)
+        WHERE reason = 'accepted'),
     bars AS MATERIALIZED (
         SELECT * EXCLUDE (fields),
             fields ->> '$."1. open"' AS open, fields ->> '$."2. high"' AS high, fields ->> '$."3. low"' AS low,
@@ -40,7 +41,8 @@ def parsed(responses: str) -> str:
 
 def staged(bars: str) -> str:
     """Select bars with their midpoint and key."""
-    return f"(SELECT *, {midpoint(to_double('open'), to_double('close'))} AS avg, symbol || week_from AS pk FROM {bars})"
+    avg = midpoint(to_double("open"), to_double("close"))
+    return f"(SELECT *, {avg} AS avg, symbol || week_from AS pk FROM {bars})"
 
 
 def checked(stage: str) -> str:
@@ -48,7 +50,8 @@ def checked(stage: str) -> str:
     return f"""(
         SELECT *, week_from IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
             AND close IS NOT NULL AND volume IS NOT NULL AND symbol IS NOT NULL AND avg IS NOT NULL
-            AND greatest(length(week_from), length(high), length(low), length(volume), length(symbol), length(pk)) <= 256
+            AND greatest(length(week_from), length(high), length(low), length(volume), length(symbol),
+                length(pk)) <= 256
             AS valid
         FROM (SELECT * REPLACE ({to_double("open")} AS open, {to_double("close")} AS close,
                                 CAST(CAST(avg AS VARCHAR) AS DOUBLE) AS avg) FROM {stage}))"""

@@ -23,7 +23,9 @@ def delete_matching(
     return balanced_join(history, staged_keys, on, "left_anti", census).select(*history.columns)
 
 
-def upsert(history: DataFrame, rows: DataFrame, on: Sequence[str] = (KEY,), census: KeyCensus | None = None) -> DataFrame:
+def upsert(
+    history: DataFrame, rows: DataFrame, on: Sequence[str] = (KEY,), census: KeyCensus | None = None
+) -> DataFrame:
     """Return the history with `rows`, which have its columns, in place of all rows that share their keys."""
     return delete_matching(history, rows, on, census).unionByName(rows)
 
@@ -57,7 +59,11 @@ def plan_changes(history: DataFrame, stage: DataFrame) -> DataFrame:
         .agg(F.count_if(~F.col("staged")).alias("n_old"), F.count_if("staged").alias("n_new"))
     )
     keys = variants.groupBy(KEY).agg(
-        F.bool_and((n_old > 0) & (n_new > 0)).alias("same_rows"), F.sum(n_old).alias("n_old"), F.sum(n_new).alias("n_new")
+        F.bool_and((n_old > 0) & (n_new > 0)).alias("same_rows"),
+        F.sum(n_old).alias("n_old"),
+        F.sum(n_new).alias("n_new"),
+    )
+    action = (
+        F.when(n_old == 0, "insert").when(n_new == 0, "keep").when(F.col("same_rows"), "unchanged").otherwise("replace")
     )
-    action = F.when(n_old == 0, "insert").when(n_new == 0, "keep").when(F.col("same_rows"), "unchanged").otherwise("replace")
     return keys.select(KEY, action.alias("action"), n_old, n_new)

@@ -66,7 +66,7 @@ def write_bars_with_inferred_columns(archive: DataFrame, folder: str) -> DataFra
     )
     fields = [row.field for row in profile.select("field").limit(MAX_INFERRED_COLUMNS + 1).collect()]
     if len(fields) > MAX_INFERRED_COLUMNS:
-        raise BarflowError(f"more than {MAX_INFERRED_COLUMNS} field names cannot be columns; flatten the series instead")
+        raise BarflowError(f"over {MAX_INFERRED_COLUMNS} field names are too many for columns; flatten the series")
 
     stored_as = _distinct_column_names(fields)
     columns = (F.col("fields")[field].alias(name) for field, name in stored_as.items())

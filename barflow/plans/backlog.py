@@ -131,6 +131,7 @@ def backfill(flat_bars: DataFrame, tables: LoadTables) -> Load:
         .agg(F.max(F.when(~F.col("invalid"), run)).alias("last_run"), F.bool_or("invalid").alias("some_invalid"))
     )
     # Few keys have an invalid bar, so few rows are checked a second time.
-    wanted = with_midpoint(balanced_join(bars, keys, [KEY])).where((run == F.col("last_run")) | (F.col("some_invalid") & invalid))
+    is_wanted = (run == F.col("last_run")) | (F.col("some_invalid") & invalid)
+    wanted = with_midpoint(balanced_join(bars, keys, [KEY])).where(is_wanted)
     tables.stage.replace(with_derived_columns(_delivered_bars(wanted).distinct()).select(*STAGE.names))
     return load_stage(tables, skip_invalid=True)

@@ -43,7 +43,11 @@ def run_daily_load(
 
 
 def run_live_load(
-    watchlist: DataFrame, service: QuoteService, landed: VersionedTable, tables: LoadTables, member: str = MONTHLY_SERIES
+    watchlist: DataFrame,
+    service: QuoteService,
+    landed: VersionedTable,
+    tables: LoadTables,
+    member: str = MONTHLY_SERIES,
 ) -> DataFrame:
     """Fetch every listed symbol into `landed` and run the daily load on the answers.
 

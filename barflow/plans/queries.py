@@ -29,7 +29,7 @@ def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = LoadTables.trial(spark, data_dir, history=True)
     with suppress(AllRequestsFailed):
         daily.run_daily_load(read_dataset(spark, data_dir, "responses"), tables)
-    return tables.run_reports.read().select("n_requests", "n_failed", "n_staged", "n_deleted", "n_keys", "n_distinct", "status")
+    return tables.run_reports.read().drop("process_date", "subject", "message", "part")
 
 
 def stage_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +42,15 @@ def stage_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_flat_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add midpoint and key to bars that landed flat, and return the new stage."""
-    return staging.stage_flat_bars(read_dataset(spark, data_dir, "fetched_bars"), Warehouse.scratch(spark).table("stage"))
+    bars = read_dataset(spark, data_dir, "fetched_bars")
+    return staging.stage_flat_bars(bars, Warehouse.scratch(spark).table("stage"))
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every response whether it is usable and why not, and quarantine the failed ones."""
     warehouse = Warehouse.scratch(spark)
     responses = read_dataset(spark, data_dir, "responses")
-    return staging.set_failed_responses_aside(responses, warehouse.table("outcomes"), warehouse.table("failed_responses"))
+    return staging.set_failed_responses_aside(responses, warehouse.table("outcomes"), warehouse.table("quarantine"))
 
 
 def publish_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,14 +123,15 @@ def purge_unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history with real dates and numbers, stored by year, and return the new table."""
     warehouse = Warehouse.scratch(spark)
-    typed, quarantine = warehouse.table("typed_history", partition_key="bar_year"), warehouse.table("unconvertible_bars")
+    typed, quarantine = warehouse.table("typed_history", partition_key="bar_year"), warehouse.table("quarantine")
     return maintenance.migrate_to_typed(read_dataset(spark, data_dir, "price_history"), typed, quarantine)
 
 
 def infer_bar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a bar table with whatever fields the service sent, and report its columns."""
     archive = read_dataset(spark, data_dir, "response_archive")
-    return archives.write_bars_with_inferred_columns(archive, Warehouse.scratch(spark).folder("wide_bars")).drop("stored_as")
+    columns = archives.write_bars_with_inferred_columns(archive, Warehouse.scratch(spark).folder("wide_bars"))
+    return columns.drop("stored_as")
 
 
 def export_series_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ DAILY_RUN_REPORT = f"""
         (SELECT count(*) FROM stage) AS n_staged,
         (SELECT count(*) FROM price_history SEMI JOIN loaded USING (pk)) AS n_deleted,
         count(pk) AS n_keys, count(DISTINCT pk) AS n_distinct,
-        CASE WHEN NOT EXISTS (FROM loaded) THEN 'error' WHEN count(pk) > count(DISTINCT pk) THEN 'duplicates' ELSE 'ok' END AS status
+        CASE WHEN NOT EXISTS (FROM loaded) THEN 'error' WHEN count(pk) > count(DISTINCT pk) THEN 'duplicates'
+            ELSE 'ok' END AS status
     FROM history"""
 
 STAGE_MONTHLY_BARS = f"WITH {parsed('responses')} SELECT {STAGE_COLUMNS} FROM {staged('bars')}"
@@ -33,8 +34,10 @@ TRANSFORM_FLAT_BARS = f"SELECT {STAGE_COLUMNS} FROM {staged('fetched_bars')}"
 
 CLASSIFY_RESPONSES = f"""
     WITH {parsed("responses")},
-    labels AS (SELECT n, count(*) AS n_bars, min(week_from) AS first_label, max(week_from) AS last_label FROM bars GROUP BY n)
-    SELECT request_id, symbol, status, reason, n_bars, first_label, last_label FROM outcomes LEFT JOIN labels USING (n)"""
+    labels AS (
+        SELECT n, count(*) AS n_bars, min(week_from) AS first_label, max(week_from) AS last_label FROM bars GROUP BY n)
+    SELECT request_id, symbol, status, reason, n_bars, first_label, last_label
+    FROM outcomes LEFT JOIN labels USING (n)"""
 
 PUBLISH_STAGE = f"""
     WITH {_VALID_STAGE}, loaded AS (SELECT * FROM stage WHERE NOT EXISTS (FROM stage WHERE NOT valid))
@@ -72,7 +75,8 @@ DEDUPLICATE_HISTORY = """
         count(*) OVER (PARTITION BY symbol, week_from) AS n_rows
     FROM price_history
     QUALIFY row_number() OVER (
-        PARTITION BY symbol, week_from ORDER BY close DESC, open DESC, high DESC, low DESC, volume DESC, avg DESC) = 1"""
+        PARTITION BY symbol, week_from ORDER BY close DESC, open DESC, high DESC, low DESC, volume DESC,
+            avg DESC) = 1"""
 
 DROP_STALE_MONTH_LABELS = f"""
     WITH dated AS (
@@ -96,7 +100,8 @@ INFER_BAR_COLUMNS = f"""
         SELECT f.key AS field, f.value ->> '$' AS text FROM entries, json_each(fields) AS f
         QUALIFY row_number() OVER (PARTITION BY n, week_from, f.key ORDER BY f.id DESC) = 1)
     SELECT field,
-        CASE WHEN field IN ('1. open', '2. high', '3. low', '4. close', '5. volume') THEN field[4:] ELSE field END AS column_name,
+        CASE WHEN field IN ('1. open', '2. high', '3. low', '4. close', '5. volume') THEN field[4:]
+            ELSE field END AS column_name,
         count(text) AS n_filled, (SELECT count(*) FROM bars) - count(text) AS n_null,
         CAST(max(length(text)) AS INTEGER) AS max_length
     FROM cells GROUP BY field"""
@@ -121,7 +126,8 @@ COMPACT_RESPONSE_ARCHIVE = f"""
             CAST(to_json(list([week_from, open, high, low, close, volume] ORDER BY week_from)) AS VARCHAR) AS content
         FROM bars GROUP BY request_id, symbol, snapshot_id),
     compared AS (
-        SELECT *, content IS DISTINCT FROM lag(content) OVER (PARTITION BY symbol ORDER BY snapshot_id, request_id) AS kept
+        SELECT *, content IS DISTINCT FROM lag(content)
+            OVER (PARTITION BY symbol ORDER BY snapshot_id, request_id) AS kept
         FROM contents),
     stretches AS (
         SELECT *, count_if(kept) OVER (PARTITION BY symbol ORDER BY snapshot_id, request_id) AS stretch FROM compared)

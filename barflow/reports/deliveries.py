@@ -121,9 +121,11 @@ def point_in_time_quotes(load_runs: DataFrame, flat_bars: DataFrame) -> DataFram
 def profile_bar_fields(flat_bars: DataFrame) -> DataFrame:
     """Profile the five raw fields per run, to see a bad delivery before loading it. All counts are exact."""
     text, number, n_rows = F.col("text"), F.col("number"), F.col("count")
-    texts = flat_bars.unpivot("snapshot_id", list(BAR_VALUES), "field", "text").groupBy("snapshot_id", "field", text).count()
     return (
-        texts.withColumn("number", to_finite(text))
+        flat_bars.unpivot("snapshot_id", list(BAR_VALUES), "field", "text")
+        .groupBy("snapshot_id", "field", text)
+        .count()
+        .withColumn("number", to_finite(text))
         .groupBy("snapshot_id", "field")
         .agg(
             F.sum(n_rows).alias("n_rows"),
@@ -147,6 +149,7 @@ def approx_key_counts(flat_bars: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(bar_key()), SKETCH_BITS).alias("keys"),
         F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_BITS).alias("symbols"),
     )
+    # This window has one row per run.
     so_far = F.hll_union_agg("keys").over(Window.orderBy("snapshot_id"))
     return sketches.select(
         "snapshot_id",

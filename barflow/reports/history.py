@@ -27,7 +27,8 @@ def duplicate_keys(history: DataFrame) -> DataFrame:
         F.max("close").alias("max_close"),
     )
     kind = F.when(F.col("several_bars"), "collision").when(F.col("n_variants") > 1, "conflict").otherwise("copies")
-    return keys.where(F.col("n_rows") > 1).select(KEY, "n_rows", "n_variants", kind.alias("kind"), "min_close", "max_close")
+    repeated = keys.where(F.col("n_rows") > 1)
+    return repeated.select(KEY, "n_rows", "n_variants", kind.alias("kind"), "min_close", "max_close")
 
 
 def stale_labels(history: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def missing_months(history: DataFrame) -> DataFrame:
 
 
 def with_parsed_text(history: DataFrame) -> DataFrame:
-    """Add the text columns as `day`, `high_price`, `low_price` and `shares`, each null where its text does not convert."""
+    """Add the text columns as `day`, `high_price`, `low_price` and `shares`, null where they do not convert."""
     return history.withColumns(
         {
             "day": label_date(F.col("week_from")),
@@ -117,9 +118,10 @@ def reconcile_with_source(history: DataFrame, responses: DataFrame) -> DataFrame
     symbol whose requests all failed is left out, because nothing is known about it.
     """
     label, sent, stored = F.col("week_from"), F.col("sent"), F.col("stored")
-    answered = parse_responses(responses).select("symbol", F.explode("bars.key").alias("week_from"), F.lit(True).alias("sent"))
+    answered = parse_responses(responses).select("symbol", F.explode("bars.key").alias("week_from"))
     labels = (
-        answered.unionByName(history.select("symbol", label, F.lit(False).alias("sent")))
+        answered.withColumn("sent", F.lit(True))
+        .unionByName(history.select("symbol", label, F.lit(False).alias("sent")))
         .groupBy("symbol", label)
         .agg(F.bool_or(sent).alias("sent"), F.bool_or(~sent).alias("stored"))
     )
@@ -149,7 +151,7 @@ def restated_bars(history: DataFrame, responses: DataFrame) -> DataFrame:
     )
     values = {name: F.col("sent")[name] for name in BAR_VALUES}
     values |= {name: to_double(values[name]) for name in ("open", "close")}
-    changed = F.array_compact(F.array(*(F.when(~value.eqNullSafe(F.col(name)), name) for name, value in values.items())))
+    changed = F.array(*(F.when(~value.eqNullSafe(F.col(name)), name) for name, value in values.items()))
     comparison = F.struct(
         F.size("changed").alias("n_changed"),
         F.array_join("changed", ",").alias("changed_fields"),
@@ -158,7 +160,7 @@ def restated_bars(history: DataFrame, responses: DataFrame) -> DataFrame:
     )
     return (
         balanced_join(history.select("symbol", "week_from", *BAR_VALUES), sent, ["symbol", "week_from"])
-        .withColumn("changed", changed)
+        .withColumn("changed", F.array_compact(changed))
         .groupBy("symbol", "week_from")
         .agg(F.min(comparison).alias("closest"))
         .where(F.col("closest.n_changed") > 0)

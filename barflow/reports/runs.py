@@ -20,9 +20,10 @@ def run_health(load_runs: DataFrame, archive: DataFrame) -> DataFrame:
     `outcome` is `no_data` without responses, `all_failed` if none is usable, `partial` if some
     symbol has no usable response, and otherwise `complete`. Redelivered responses count once.
     """
-    requests = parse_responses(archive).select("snapshot_id", "symbol", "request_id", F.array_size("bars").alias("n_bars"))
     symbols = (
-        requests.distinct()
+        parse_responses(archive)
+        .select("snapshot_id", "symbol", "request_id", F.array_size("bars").alias("n_bars"))
+        .distinct()
         .groupBy("snapshot_id", "symbol")
         .agg(F.count("*").alias("n_requests"), F.count("n_bars").alias("n_accepted"), F.sum("n_bars").alias("n_bars"))
     )
@@ -91,14 +92,12 @@ def field_drift(archive: DataFrame) -> DataFrame:
     run of all), `partial` if only some have it, and otherwise `full`.
     """
     counts = checkpoint(_bars_per_run_and_field(archive))
-    run_sizes = counts.where(F.col("field").isNull()).agg(F.sort_array(F.collect_list(F.struct("snapshot_id", "n_bars"))))
+    bars_per_run = F.collect_list(F.struct("snapshot_id", "n_bars"))
+    run_sizes = counts.where(F.col("field").isNull()).agg(F.sort_array(bars_per_run))
     fields = (
         counts.where(F.col("field").isNotNull())
         .groupBy("field")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("snapshot_id", "n_bars"))).alias("present"),
-            F.min("snapshot_id").alias("first_seen"),
-        )
+        .agg(F.map_from_entries(bars_per_run).alias("present"), F.min("snapshot_id").alias("first_seen"))
     )
     grid = fields.withColumn("runs", run_sizes.scalar()).select("*", F.posexplode("runs").alias("run_number", "run"))
     run = F.col("run.snapshot_id")

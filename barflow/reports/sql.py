@@ -15,21 +15,27 @@ _BARS_PER_RUN = """
 DUPLICATE_KEY_REPORT = """
     SELECT pk, count(*) AS n_rows,
         count(DISTINCT (week_from, open, high, low, close, volume, symbol, avg)) AS n_variants,
-        CASE WHEN count(DISTINCT (symbol, week_from)) > 1 THEN 'collision' WHEN n_variants > 1 THEN 'conflict' ELSE 'copies' END AS kind,
+        CASE WHEN count(DISTINCT (symbol, week_from)) > 1 THEN 'collision' WHEN n_variants > 1 THEN 'conflict'
+            ELSE 'copies' END AS kind,
         min(close) AS min_close, max(close) AS max_close
     FROM price_history WHERE pk IS NOT NULL GROUP BY pk HAVING count(*) > 1"""
 
 MISSING_MONTHS = f"""
     WITH months AS (
-        SELECT DISTINCT symbol, CAST(date_trunc('month', {label_date("week_from")}) AS DATE) AS month FROM price_history),
-    steps AS (SELECT *, lag(month) OVER (PARTITION BY symbol ORDER BY month) AS previous FROM months WHERE month IS NOT NULL)
-    SELECT symbol, CAST(previous + INTERVAL 1 MONTH AS DATE) AS first_missing, CAST(month - INTERVAL 1 MONTH AS DATE) AS last_missing,
+        SELECT DISTINCT symbol, CAST(date_trunc('month', {label_date("week_from")}) AS DATE) AS month
+        FROM price_history),
+    steps AS (
+        SELECT *, lag(month) OVER (PARTITION BY symbol ORDER BY month) AS previous FROM months WHERE month IS NOT NULL)
+    SELECT symbol, CAST(previous + INTERVAL 1 MONTH AS DATE) AS first_missing,
+        CAST(month - INTERVAL 1 MONTH AS DATE) AS last_missing,
         CAST(date_diff('month', previous, month) - 1 AS INTEGER) AS n_months
     FROM steps WHERE n_months > 0"""
 
 IMPLAUSIBLE_BARS = f"""
     WITH numbers AS (SELECT * REPLACE ({to_finite("high")} AS high, {to_finite("low")} AS low) FROM price_history),
-    priced AS (SELECT *, coalesce(isfinite(open) AND isfinite(close) AND isfinite(high) AND isfinite(low), false) AS ok FROM numbers),
+    priced AS (
+        SELECT *, coalesce(isfinite(open) AND isfinite(close) AND isfinite(high) AND isfinite(low), false) AS ok
+        FROM numbers),
     broken AS (
         SELECT symbol, week_from, unnest([
             CASE WHEN {label_date("week_from")} IS NULL THEN 'bad_label' END,
@@ -54,7 +60,8 @@ RECONCILE_HISTORY_WITH_SOURCE = f"""
     kept AS (SELECT DISTINCT symbol, week_from, true AS is_kept FROM price_history SEMI JOIN sent USING (symbol))
     SELECT symbol, count(*) FILTER (is_sent AND is_kept) AS n_shared,
         count(*) FILTER (is_kept IS NULL) AS n_missing, count(*) FILTER (is_sent IS NULL) AS n_orphaned,
-        min(week_from) FILTER (is_kept IS NULL) AS first_missing, min(week_from) FILTER (is_sent IS NULL) AS first_orphaned
+        min(week_from) FILTER (is_kept IS NULL) AS first_missing,
+            min(week_from) FILTER (is_sent IS NULL) AS first_orphaned
     FROM sent FULL JOIN kept USING (symbol, week_from) GROUP BY symbol"""
 
 RESTATED_BARS = f"""
@@ -70,7 +77,8 @@ RESTATED_BARS = f"""
         FROM sent AS s JOIN price_history AS h USING (symbol, week_from))
     SELECT symbol, week_from, array_to_string(changed, ',') AS changed_fields, stored_close, sent_close FROM compared
     QUALIFY len(changed) > 0
-        AND row_number() OVER (PARTITION BY symbol, week_from ORDER BY len(changed), changed_fields, stored_close) = 1"""
+        AND row_number() OVER (PARTITION BY symbol, week_from
+            ORDER BY len(changed), changed_fields, stored_close) = 1"""
 
 LANDING_DELAYS = """
     SELECT snapshot_id, count(DISTINCT request_id) AS n_requests, count(*) - n_requests AS n_redelivered,
@@ -109,7 +117,8 @@ FIELD_DRIFT = f"""
     runs AS (SELECT snapshot_id, count(*) AS n_bars FROM bars GROUP BY ALL),
     grid AS (
         SELECT snapshot_id, n_bars, unnest((SELECT list(DISTINCT field) FROM present)) AS field FROM runs)
-    SELECT snapshot_id, field, coalesce(present.n_present, 0) AS n_present, n_bars - coalesce(present.n_present, 0) AS n_absent,
+    SELECT snapshot_id, field, coalesce(present.n_present, 0) AS n_present,
+        n_bars - coalesce(present.n_present, 0) AS n_absent,
         CASE WHEN present.n_present IS NULL THEN 'absent'
             WHEN snapshot_id = min(present.snapshot_id) OVER (PARTITION BY field)
                 AND snapshot_id > (SELECT min(snapshot_id) FROM runs) THEN 'new'
@@ -119,7 +128,8 @@ FIELD_DRIFT = f"""
 BAR_VERSION_HISTORY = f"""
     WITH {_BARS_PER_RUN},
     numbered AS (
-        SELECT *, CAST(count_if(differs) OVER (PARTITION BY symbol, week_from ORDER BY snapshot_id) AS INTEGER) AS version
+        SELECT *, CAST(count_if(differs) OVER (PARTITION BY symbol, week_from ORDER BY snapshot_id) AS INTEGER)
+            AS version
         FROM compared)
     SELECT symbol, week_from, version, open, high, low, close, volume, min(snapshot_id) AS from_snapshot,
         lead(min(snapshot_id)) OVER (PARTITION BY symbol, week_from ORDER BY version) AS to_snapshot, count(*) AS n_runs
@@ -128,7 +138,8 @@ BAR_VERSION_HISTORY = f"""
 RUN_CHANGE_COUNTS = f"""
     WITH {_BARS_PER_RUN},
     successions AS (
-        SELECT symbol, snapshot_id AS earlier, lead(snapshot_id) OVER (PARTITION BY symbol ORDER BY snapshot_id) AS later
+        SELECT symbol, snapshot_id AS earlier,
+            lead(snapshot_id) OVER (PARTITION BY symbol ORDER BY snapshot_id) AS later
         FROM (SELECT DISTINCT symbol, snapshot_id FROM per_run)),
     expected AS (
         SELECT p.symbol, week_from, later AS snapshot_id
@@ -143,7 +154,8 @@ POINT_IN_TIME_QUOTES = f"""
     SELECT r.snapshot_id, symbol, week_from, {to_finite("b.close")} AS close, b.snapshot_id AS source_snapshot
     FROM load_runs AS r JOIN fetched_bars AS b ON b.landed_at < r.started_at
     WHERE {label_date("week_from")} IS NOT NULL AND {to_finite("b.close")} IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY r.snapshot_id, symbol ORDER BY week_from DESC, b.snapshot_id DESC, request_id DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY r.snapshot_id, symbol
+        ORDER BY week_from DESC, b.snapshot_id DESC, request_id DESC) = 1"""
 
 PROFILE_BAR_FIELDS = f"""
     WITH cells AS (
@@ -151,14 +163,17 @@ PROFILE_BAR_FIELDS = f"""
             unnest([open, high, low, close, volume]) AS text
         FROM fetched_bars),
     numbers AS (SELECT *, {to_finite("text")} AS number FROM cells)
-    SELECT snapshot_id, field, count(*) AS n_rows, count(*) - count(text) AS n_null, count(text) - count(number) AS n_not_numeric,
+    SELECT snapshot_id, field, count(*) AS n_rows, count(*) - count(text) AS n_null,
+        count(text) - count(number) AS n_not_numeric,
         count(DISTINCT text) AS n_distinct, CAST(max(length(text)) AS INTEGER) AS max_length,
         min(number) AS min_value, max(number) AS max_value
     FROM numbers GROUP BY snapshot_id, field"""
 
 EXACT_KEY_COUNTS = """
-    SELECT snapshot_id, count(*) AS n_rows, count(DISTINCT symbol || week_from) AS run_keys, count(DISTINCT symbol) AS run_symbols,
-        (SELECT count(DISTINCT symbol || week_from) FROM fetched_bars WHERE snapshot_id <= run.snapshot_id) AS total_keys
+    SELECT snapshot_id, count(*) AS n_rows, count(DISTINCT symbol || week_from) AS run_keys,
+        count(DISTINCT symbol) AS run_symbols,
+        (SELECT count(DISTINCT symbol || week_from) FROM fetched_bars
+        WHERE snapshot_id <= run.snapshot_id) AS total_keys
     FROM fetched_bars AS run GROUP BY snapshot_id"""
 
 SYMBOLS_TO_REFETCH = f"""
@@ -179,13 +194,16 @@ FETCH_SCHEDULE = f"""
 
 WATCHLIST_COVERAGE = f"""
     WITH loaded AS (SELECT symbol, max({label_date("week_from")}) AS newest FROM price_history GROUP BY symbol)
-    SELECT list_id, count(*) AS n_entries, count(DISTINCT w.symbol) AS n_symbols, count(DISTINCT loaded.symbol) AS n_loaded,
-        count(DISTINCT w.symbol) FILTER (newest = (SELECT max(newest) FROM loaded)) AS n_current, min(newest) AS oldest_date
+    SELECT list_id, count(*) AS n_entries, count(DISTINCT w.symbol) AS n_symbols,
+        count(DISTINCT loaded.symbol) AS n_loaded,
+        count(DISTINCT w.symbol) FILTER (newest = (SELECT max(newest) FROM loaded)) AS n_current,
+            min(newest) AS oldest_date
     FROM watchlist AS w LEFT JOIN loaded ON loaded.symbol = w.symbol GROUP BY list_id"""
 
 SYMBOL_SPELLINGS = """
     WITH spellings AS (
-        SELECT symbol, translate(trim(symbol, ' ' || chr(9) || chr(160)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS canonical
+        SELECT symbol, translate(trim(symbol, ' ' || chr(9) || chr(160)), 'abcdefghijklmnopqrstuvwxyz',
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS canonical
         FROM (SELECT symbol FROM watchlist UNION SELECT symbol FROM price_history) WHERE symbol IS NOT NULL)
     SELECT symbol, canonical, count(*) OVER (PARTITION BY canonical) AS n_spellings,
         (SELECT count(*) FROM watchlist WHERE symbol = s.symbol) AS n_entries,

@@ -102,4 +102,5 @@ def symbol_spellings(watchlist: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_spellings"), F.bool_or(symbol != F.col("canonical")).alias("irregular"))
         .where("irregular")
     )
-    return balanced_join(spellings, forms, ["canonical"]).select(symbol, "canonical", "n_spellings", "n_entries", "n_rows")
+    found = balanced_join(spellings, forms, ["canonical"])
+    return found.select(symbol, "canonical", "n_spellings", "n_entries", "n_rows")

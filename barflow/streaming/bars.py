@@ -34,7 +34,7 @@ def alert_on_restatements(
     """
     now = F.current_timestamp()
     news = (
-        bars.select(*_BAR, to_finite(F.col("close")).alias("close"), F.struct("snapshot_id", now.alias("time")).alias("seen"))
+        bars.withColumns({"close": to_finite(F.col("close")), "seen": F.struct("snapshot_id", now.alias("time"))})
         .where(F.col("close").isNotNull())
         .groupBy(*_BAR, "close")
         .agg(F.min("seen").alias("seen"))

@@ -21,7 +21,9 @@ class Progress:
     folder: str
     every: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Call `handle` with each batch and its name, which is the same when a batch is repeated after a stop."""
 
         def handle_named(batch: DataFrame, number: int) -> None:
@@ -52,7 +54,9 @@ def discard(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def fold_once(table: VersionedTable, batch: DataFrame, name: str, fold: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+def fold_once(
+    table: VersionedTable, batch: DataFrame, name: str, fold: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
     """Replace a small table of totals with `fold(totals, batch)`, unless it already includes this batch."""
     if table.marks().get("last_batch") == name:
         discard(batch)

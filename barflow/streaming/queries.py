@@ -47,7 +47,8 @@ def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest version of every bar."""
     warehouse = Warehouse.scratch(spark)
     newest = warehouse.table("newest_bars")
-    bars.keep_newest_bars(stream_dataset(spark, data_dir, "fetched_bars"), newest, _progress(warehouse)).awaitTermination()
+    landed = stream_dataset(spark, data_dir, "fetched_bars")
+    bars.keep_newest_bars(landed, newest, _progress(warehouse)).awaitTermination()
     return newest.read()
 
 
@@ -64,5 +65,6 @@ def stream_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running key audit per run."""
     warehouse = Warehouse.scratch(spark)
     audits = warehouse.table("key_audits")
-    bars.audit_arriving_keys(stream_dataset(spark, data_dir, "fetched_bars"), audits, _progress(warehouse)).awaitTermination()
+    landed = stream_dataset(spark, data_dir, "fetched_bars")
+    bars.audit_arriving_keys(landed, audits, _progress(warehouse)).awaitTermination()
     return audits.read()

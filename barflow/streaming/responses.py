@@ -104,7 +104,7 @@ def watch_fetch_health(responses: DataFrame, windows: VersionedTable, progress:
     def per_window(requests: DataFrame) -> DataFrame:
         return (
             requests.groupBy(F.window("fetched_at", HEALTH_WINDOW, HEALTH_SLIDE))
-            .agg(F.count("*").alias("n_requests"), *(F.count_if(failed).alias(name) for name, failed in failures.items()))
+            .agg(F.count("*").alias("n_requests"), *(F.count_if(kind).alias(name) for name, kind in failures.items()))
             .select(F.col("window.start").alias("window_start"), *counts)
         )
 

@@ -10,15 +10,19 @@ REFRESH_HISTORY_STREAM = f"""
     newest AS (SELECT * FROM whole_runs QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY pk))
     SELECT * FROM {upserted("newest")}"""
 
-STREAM_STAGE_BARS = f"WITH {parsed(DISTINCT_ARCHIVE)} SELECT request_id, snapshot_id, {STAGE_COLUMNS} FROM {staged('bars')}"
+STREAM_STAGE_BARS = f"""
+    WITH {parsed(DISTINCT_ARCHIVE)}
+    SELECT request_id, snapshot_id, {STAGE_COLUMNS} FROM {staged("bars")}"""
 
 STREAM_FETCH_HEALTH = f"""
     WITH {parsed(DISTINCT_ARCHIVE)},
     windows AS (
-        SELECT status, reason, time_bucket(INTERVAL 15 MINUTE, fetched_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+        SELECT status, reason, time_bucket(INTERVAL 15 MINUTE,
+            fetched_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
         FROM outcomes)
     SELECT window_start, count(*) AS n_requests, count(*) FILTER (status IS NULL) AS n_transport,
-        count(*) FILTER (status <> 200) AS n_http, count(*) FILTER (status = 200 AND reason <> 'accepted') AS n_bad_body,
+        count(*) FILTER (status <> 200) AS n_http,
+            count(*) FILTER (status = 200 AND reason <> 'accepted') AS n_bad_body,
         (n_transport + n_http + n_bad_body) / n_requests AS failure_share
     FROM windows GROUP BY window_start"""
 
@@ -28,7 +32,8 @@ STREAM_UPSERT_BARS = """
     QUALIFY row_number() OVER (PARTITION BY symbol, week_from ORDER BY snapshot_id DESC, request_id DESC) = 1"""
 
 STREAM_RESTATEMENT_ALERTS = f"""
-    WITH closes AS (SELECT symbol, week_from, snapshot_id, {to_finite("close")} AS price FROM fetched_bars WHERE price IS NOT NULL),
+    WITH closes AS (
+        SELECT symbol, week_from, snapshot_id, {to_finite("close")} AS price FROM fetched_bars WHERE price IS NOT NULL),
     so_far AS (
         SELECT *, min(price) OVER runs < max(price) OVER runs AS restated
         FROM closes WINDOW runs AS (PARTITION BY symbol, week_from ORDER BY snapshot_id))

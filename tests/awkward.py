@@ -5,48 +5,53 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tests.support import body, fields, label_of, stored_bar
+from tests.support import body, body_with_repeats, fields, label_of, stored_bar
 
 LONG_TEXT = "é" * 257
 LONGEST_ALLOWED = "😀" * 256
 NUMBER_TEXTS = [
-    "1.0000", "1.0001", "-1.0001", "0.0001", "0.0002", "258.0841", "883.0042", "1e2", " 50 ", "+.5", "5.", "1E-7",
-    "1e14", "99999999999999.9", "1e999", "NaN", "Infinity", "-Infinity", "n/a", "", " ", "12,50", "1d", "0x1p3", "1_0", None,
+    *("1.0000", "1.0001", "-1.0001", "0.0001", "0.0002", "258.0841", "883.0042", "1e2", " 50 ", "+.5", "5.", "1E-7"),
+    *("1e14", "99999999999999.9", "1e999", "NaN", "Infinity", "-Infinity"),
+    *("n/a", "", " ", "12,50", "1d", "0x1p3", "1_0", None),
+]
+LABELS = [
+    *("2023-02-30", "07/31/2023", "2023-7-31", "2023-07-31 16:00:00"),
+    *(" 2023-07-31", "2023-07-31\n", "", "0000-01-01"),
 ]
-LABELS = ["2023-02-30", "07/31/2023", "2023-7-31", "2023-07-31 16:00:00", " 2023-07-31", "2023-07-31\n", "", "0000-01-01"]
 SYMBOLS = ["AAA", "aaa", " AAA", "AAA ", "\tBbb ", "BBB", "ÉÉ", "éé", "Ａ", "😀", "A&B=1", 'Q"\\', "AAA2", ""]
 
-_ENTRY = json.dumps(fields())
 FAILED_BODIES = [
-    None, "", " ", "null", "5", '"text"', "[]", f"[{body({'2024-01-31': fields()})}]", "<html></html>", "{}",
+    *(None, "", " ", "null", "5", '"text"', "[]", f"[{body({'2024-01-31': fields()})}]", "<html></html>", "{}"),
     body({"2024-01-31": fields()})[:-1],
     body({"2024-01-31": fields()})[:-30],
     body({"2024-01-31": fields()}).replace('"', "'"),
     '{"Note": "limit reached"}',
-    body(None), body({}), body([]), body("text"), body(""),
+    *map(body, (None, {}, [], "text", "")),
     body({"2024-01-31": None}),
     body({"2024-01-31": fields(), "2024-02-29": 7}),
     body({"2024-01-31": None, "2024-02-29": []}),
-    body({"2024-01-31": _ENTRY}),
+    body({"2024-01-31": json.dumps(fields())}),
     body({"2024-01-05": fields(volume=None)}, "Weekly Time Series"),
     body({"2024-01-31": fields()}, "monthly time series"),
     body(json.dumps({"2024-01-31": fields()}), "Quoted Time Series"),
     json.dumps({"Result": json.loads(body({"2024-01-31": fields()}))}),
-    f'{{"Monthly Time Series": {{"2024-01-31": {_ENTRY}, "2024-01-31": null}}}}',
-    f'{{"Monthly Time Series": {{"2024-01-31": {_ENTRY}, "2024-01-31": 7}}}}',
+    body_with_repeats(("2024-01-31", fields()), ("2024-01-31", None)),
+    body_with_repeats(("2024-01-31", fields()), ("2024-01-31", 7)),
 ]
 USABLE_BODIES = [
     body({"2024-01-31": fields(), "2024-02-29": fields(close="13.5")}),
     body({"2024-02-29": dict(reversed(fields(close="13.5").items())), "2024-01-31": fields()}, indent=2),
     body({"2024-01-31": fields(open=" 1e1 ", high="n/a", low="", volume=LONGEST_ALLOWED) | {"6. note": 'a "b"\n'}}),
     body({"07/31/2023": fields(), "é\\": fields(), "": fields()}).replace("1. open", "1.\\u0020open"),
-    f'{{"Monthly Time Series": {{"2024-01-31": {json.dumps(fields(close="1"))}, "2024-03-29": {_ENTRY}, "2024-01-31": {_ENTRY}}}}}',
-    f'{{"Monthly Time Series": {{"2024-01-31": null, "2024-01-31": {_ENTRY}}}}}',
-    f'{{"Monthly Time Series": {{"2024-01-31": 7, "2024-01-31": {_ENTRY}}}, "Daily Time Series": {{"d": {{"x": null}}}}}}',
+    body_with_repeats(("2024-01-31", fields(close="1")), ("2024-03-29", fields()), ("2024-01-31", fields())),
+    body_with_repeats(("2024-01-31", None), ("2024-01-31", fields())),
+    body_with_repeats(("2024-01-31", 7), ("2024-01-31", fields()))[:-1] + ', "Daily Time Series": {"d": {"x": null}}}',
 ]
 BODIES_WITH_BAD_BARS = [
     body({"2024-01-31": {}}),
-    body({"2024-01-31": fields(open="n/a", low=None) | {"Note": None, "note": "x", "symbol": "y", "a.`b": "z", "": "w"}}),
+    body(
+        {"2024-01-31": fields(open="n/a", low=None) | {"Note": None, "note": "x", "symbol": "y", "a.`b": "z", "": "w"}}
+    ),
     body({"2024-01-31": fields(open="1e14", close="1e14", high=LONG_TEXT)}),
 ]
 # The keys in these errors are made up.
@@ -56,6 +61,8 @@ ERRORS = [
     "apiKey=kelvin-sign apikey=***",
 ]
 
+STORED_TEXTS = (("high", "12"), ("low", "9"), ("volume", "1000"))
+
 START = datetime(2024, 3, 26, 21)
 RUNS = [401, 402, 403, 405, 406, 409]
 
@@ -133,7 +140,7 @@ def _response_archive(chance: random.Random) -> list[dict]:
 
 
 def _texts(chance: random.Random) -> dict:
-    row = {"open": "10", "high": "12", "low": "9", "close": chance.choice(["11", "11", "11.0", "12.5"]), "volume": "1000"}
+    row = dict(STORED_TEXTS) | {"open": "10", "close": chance.choice(["11", "11", "11.0", "12.5"])}
     if chance.random() < 0.3:
         row |= {"open": chance.choice(NUMBER_TEXTS), "close": chance.choice(NUMBER_TEXTS)}
     if chance.random() < 0.15:
@@ -148,14 +155,18 @@ def _fetched_bars(chance: random.Random) -> list[dict]:
         request = _delivery(chance, chance.choice(RUNS[:3]), request_id) | {"symbol": chance.choice(SYMBOLS)}
         rows += [request | _texts(chance) | {"week_from": label} for label in chance.sample(labels, 4)]
     rows.append(_delivery(chance, 409, 1000) | {"symbol": "EMPTY", "week_from": "2024-01-31"})
-    rows += [_delivery(chance, 402, 1001 + n) | _texts(chance) | {"symbol": "Z", "week_from": "z", "close": zero} for n, zero in enumerate(["0", "-0"])]
+    rows += [
+        _delivery(chance, 402, 1001 + n) | _texts(chance) | {"symbol": "Z", "week_from": "z", "close": zero}
+        for n, zero in enumerate(["0", "-0"])
+    ]
     return _with_copies(chance, rows)
 
 
 def _staged_bars(chance: random.Random) -> list[dict]:
     rows = []
     for _ in range(160):
-        symbol, label = chance.choice(SYMBOLS), chance.choice(["2024-01-31", "2024-01-01", "2024-01", "2024-03-25", *LABELS])
+        symbol = chance.choice(SYMBOLS)
+        label = chance.choice(["2024-01-31", "2024-01-01", "2024-01", "2024-03-25", *LABELS])
         row = _texts(chance) | {"symbol": symbol, "week_from": label, "avg": Decimal("10.5"), "pk": symbol + label}
         if chance.random() < 0.2:
             row[chance.choice(["symbol", "week_from", "pk"])] = chance.choice([None, LONG_TEXT])
@@ -167,13 +178,18 @@ def _staged_bars(chance: random.Random) -> list[dict]:
 
 def _price_history(chance: random.Random) -> list[dict]:
     rows = [stored_bar("SAME", "2024-01-31", volume="1000")]
+    labels = ["2024-01-31", "2024-01-15", "2024-01", "2024-02-29", "2024-03-22", "22024-01-31", *LABELS]
     for symbol in SYMBOLS:
-        for label in chance.sample(["2024-01-31", "2024-01-15", "2024-01", "2024-02-29", "2024-03-22", "22024-01-31", *LABELS], 8):
+        for label in chance.sample(labels, 8):
             for _ in range(chance.randint(1, 3)):
                 close = chance.choice([11.0, 11.0, 12.5, 0.0, -3.0, 2e14, float("nan"), float("inf")])
-                texts = {name: chance.choice([text, text, "n/a", " 1e1 ", "1,000", "-5", "0", "1" * 16]) for name, text in _STORED_TEXTS}
+                texts = {
+                    name: chance.choice([text, text, "n/a", " 1e1 ", "1,000", "-5", "0", "1" * 16])
+                    for name, text in STORED_TEXTS
+                }
                 pk = chance.choice([symbol + label] * 6 + [None, "WRONG"])
-                rows.append(stored_bar(symbol, label, close, open=chance.choice([10.0, 9.0, 0.0, float("nan")]), pk=pk, **texts))
+                opening = chance.choice([10.0, 9.0, 0.0, float("nan")])
+                rows.append(stored_bar(symbol, label, close, open=opening, pk=pk, **texts))
     for number in range(12):
         rows += _walk(chance, f"WALK{number}")
     rows += [stored_bar("FLAT", label_of(month), 7.0, open=7.0) for month in range(20, 51)]
@@ -182,17 +198,16 @@ def _price_history(chance: random.Random) -> list[dict]:
     return _with_copies(chance, rows + _renamed(rows))
 
 
-_STORED_TEXTS = (("high", "12"), ("low", "9"), ("volume", "1000"))
-
-
 def _walk(chance: random.Random, symbol: str) -> list[dict]:
     rows, close = [], 100.0
     for month in range(chance.randint(0, 25), 51):
         opening = close / chance.choice([1] * 20 + [2, 3.05, 0.1, 21])
-        close = round(opening * chance.choice([1, 1.25, 0.8, chance.uniform(0.9, 1.1), chance.uniform(0.9, 1.1)]), 4) or 1.0
+        growth = chance.choice([1, 1.25, 0.8, chance.uniform(0.9, 1.1), chance.uniform(0.9, 1.1)])
+        close = round(opening * growth, 4) or 1.0
         if chance.random() < 0.95:
             texts = {"high": f"{max(opening, close) * 1.1:.4f}", "low": f"{min(opening, close) * 0.9:.4f}"}
-            rows.append(stored_bar(symbol, label_of(month), close, open=opening, volume=str(chance.randint(1, 9999)), **texts))
+            texts["volume"] = str(chance.randint(1, 9999))
+            rows.append(stored_bar(symbol, label_of(month), close, open=opening, **texts))
             rows += [stored_bar(symbol, label_of(month, 14), close * 3)] * (chance.random() < 0.2)
     return rows
 

@@ -14,13 +14,13 @@ from tests.support import write_datasets
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     # The queries are many and tiny, so the JVM's quick compiler serves them better than its thorough one.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log"
+    compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", f"{compiler} -Dderby.stream.error.file={folder}/derby.log")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

@@ -47,7 +47,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def _sort_key(row: tuple) -> tuple:
     """Order by the exact values first, so that a rounding error cannot change which rows are compared."""
     exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
-    return exact, ["" if value is None else f"{value + 0.0:.6e}" for value in row if value is None or isinstance(value, float)]
+    return exact, [
+        "" if value is None else f"{value + 0.0:.6e}" for value in row if value is None or isinstance(value, float)
+    ]
 
 
 def _rows(table: pa.Table) -> list[tuple]:
@@ -90,7 +92,9 @@ class Stopped(BaseException):
     """Ends a job the way a kill would: the library catches nothing of this kind."""
 
 
-def fail_on_call(monkeypatch, owner: type, method: str, call: int, failure: type = Stopped, after: bool = False) -> None:
+def fail_on_call(
+    monkeypatch, owner: type, method: str, call: int, failure: type = Stopped, after: bool = False
+) -> None:
     """Make the numbered call of a method raise, either before or after it does its work."""
     original, calls = getattr(owner, method), count(1)
 
@@ -113,9 +117,17 @@ def body(series: Mapping, member: str = MONTHLY_SERIES, **dump_options) -> str:
     return json.dumps({"Meta": {"note": "ignored"}, member: series}, **dump_options)
 
 
+def body_with_repeats(*entries: tuple[str, object]) -> str:
+    """Write a series from (label, entry) pairs, in which a label may come twice."""
+    members = ", ".join(f"{json.dumps(label)}: {json.dumps(entry)}" for label, entry in entries)
+    return f'{{"{MONTHLY_SERIES}": {{{members}}}}}'
+
+
 def stored_bar(symbol: str, label: str, close: float = 11.0, **changes) -> dict:
     """One history row."""
-    row = {"symbol": symbol, "week_from": label, "open": 10.0, "high": "12", "low": "9", "close": close, "volume": "1000"}
+    row = {
+        "symbol": symbol, "week_from": label, "open": 10.0, "high": "12", "low": "9", "close": close, "volume": "1000"
+    }
     row |= changes
     return {"avg": (row["open"] + close) / 2, "pk": symbol + label} | row
 

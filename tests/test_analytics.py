@@ -58,10 +58,14 @@ def test_clipping_matches_brute_force(spark, data_dir):
 
 def test_clipping_takes_as_many_passes_as_needed(spark, tmp_path):
     def series(symbol, returns):
-        return [stored_bar(symbol, label_of(month), math.exp(sum(returns[:month]))) for month in range(len(returns) + 1)]
+        return [
+            stored_bar(symbol, label_of(month), math.exp(sum(returns[:month]))) for month in range(len(returns) + 1)
+        ]
 
     nested = [(-4.0) ** -n for n in range(15)]
-    rows = series("NESTED", nested + [0.0] * 30) + series("SHORT", [0.0] * 10 + [5.0]) + series("TWELVE", [0.0] * 10 + [0.1, 5.0])
+    rows = series("NESTED", nested + [0.0] * 30) + series("SHORT", [0.0] * 10 + [5.0]) + series(
+        "TWELVE", [0.0] * 10 + [0.1, 5.0]
+    )
     flags = assert_clipped_like_brute_force(spark, write_datasets(tmp_path, price_history=rows))
     assert max(flags.values()) == 15
     assert [symbol for symbol, _ in flags if symbol != "NESTED"] == ["TWELVE"]
@@ -69,11 +73,14 @@ def test_clipping_takes_as_many_passes_as_needed(spark, tmp_path):
 
 def test_smoothing_uses_the_whole_of_a_very_long_series(spark):
     midpoints = [1 + month % 7 for month in range(6000)]
-    history = frame(spark, (stored_bar("A", label_of(month), avg=float(value)) for month, value in enumerate(midpoints)), HISTORY)
+    history = frame(
+        spark, (stored_bar("A", label_of(month), avg=float(value)) for month, value in enumerate(midpoints)), HISTORY
+    )
     slow = [float(midpoints[0])]
     for value in midpoints[1:]:
         slow.append(2 / 27 * value + 25 / 27 * slow[-1])
-    assert [row.slow for row in recurrences.smoothed_midpoints(history).orderBy("month").collect()] == pytest.approx(slow, rel=1e-12)
+    smoothed = recurrences.smoothed_midpoints(history).orderBy("month").collect()
+    assert [row.slow for row in smoothed] == pytest.approx(slow, rel=1e-12)
 
 
 def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
@@ -96,7 +103,10 @@ def test_key_estimates_lie_within_five_percent(spark, data_dir):
 
 def test_correlations_are_whole_when_lists_are_cut_into_blocks(spark, sample_dir):
     watchlist, history = (read_dataset(spark, sample_dir, name) for name in ("watchlist", "price_history"))
-    assert_same_rows(baskets.watchlist_correlations(watchlist, history, block_size=4), run_sql(sql.WATCHLIST_CORRELATIONS, sample_dir))
+    assert_same_rows(
+        baskets.watchlist_correlations(watchlist, history, block_size=4),
+        run_sql(sql.WATCHLIST_CORRELATIONS, sample_dir),
+    )
 
 
 def test_links_hidden_behind_lesser_holders_are_found(spark, tmp_path):
@@ -106,7 +116,9 @@ def test_links_hidden_behind_lesser_holders_are_found(spark, tmp_path):
     holdings = {f"S{number:02d}": chance.sample(pool, 6) for number in range(40)}
     # Y and Z share three bars, and every one or two of those is also held by a lesser symbol.
     three = [(label_of(month), 9.0) for month in range(3)]
-    holdings |= {"Y": three, "Z": three} | {f"X{n}": [*three[:n], *three[n + 1 :], (label_of(5), 10.0 + n)] for n in range(3)}
+    holdings |= {"Y": three, "Z": three} | {
+        f"X{n}": [*three[:n], *three[n + 1 :], (label_of(5), 10.0 + n)] for n in range(3)
+    }
     holdings |= {f"W{n}": [(label_of(5), 10.0 + n)] for n in range(3)}
     rows = [stored_bar(symbol, label, close) for symbol, held in holdings.items() for label, close in held]
     rows += [stored_bar(symbol, label_of(month), volume="0") for symbol in holdings for month in range(20, 24)]

@@ -23,7 +23,9 @@ def folder(tmp_path) -> str:
 
 @pytest.fixture
 def run(warehouse):
-    return lambda *arguments: main([*arguments, "--database", warehouse.database, "--history", "quotes", "--stage", "waiting"])
+    return lambda *arguments: main(
+        [*arguments, "--database", warehouse.database, "--history", "quotes", "--stage", "waiting"]
+    )
 
 
 def test_a_day_of_loading_and_repairing(run, warehouse, folder, capsys):
@@ -65,5 +67,6 @@ def test_queries_are_listed_and_run_by_name(spark, folder, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
     assert main(["query", "duplicate_key_report", "--data", folder, "--output", str(tmp_path / "report")]) == 0
-    assert pq.read_table(tmp_path / "report", columns=["pk", "kind"]).to_pylist() == [{"pk": "OLD2024-01-31", "kind": "copies"}]
+    report = pq.read_table(tmp_path / "report", columns=["pk", "kind"])
+    assert report.to_pylist() == [{"pk": "OLD2024-01-31", "kind": "copies"}]
     assert main(["query", "unknown", "--data", folder]) == 1

@@ -26,7 +26,9 @@ ADDRESS, KEY = "https://quotes.invalid/query", "made up/key+1"
 
 
 def listing(spark, symbols):
-    return frame(spark, ({"entry_id": n, "list_id": 1, "symbol": symbol} for n, symbol in enumerate(symbols)), WATCHLIST)
+    return frame(
+        spark, ({"entry_id": n, "list_id": 1, "symbol": symbol} for n, symbol in enumerate(symbols)), WATCHLIST
+    )
 
 
 def test_symbols_arrive_unchanged_and_the_key_never_comes_back(spark, warehouse):
@@ -37,12 +39,16 @@ def test_symbols_arrive_unchanged_and_the_key_never_comes_back(spark, warehouse)
         return 200, json.dumps([query["symbol"], query["apikey"], timeout])
 
     symbols = ["A", "A", "a&b=1#c", " É+%20", "", None, "DOWN"]
-    landed = land_responses(listing(spark, symbols), QuoteService(ADDRESS, KEY, timeout_seconds=5, transport=service), warehouse.table("t"))
+    landed = land_responses(
+        listing(spark, symbols), QuoteService(ADDRESS, KEY, timeout_seconds=5, transport=service), warehouse.table("t")
+    )
     rows = sorted(landed.collect())
     assert [(row.request_id, row.status, row.error, json.loads(row.body)) for row in rows[:5]] == [
         (n, 200, None, [symbol, "***", 5]) for n, symbol in enumerate(symbols[:5])
     ]
-    assert rows[5:] == [(6, "DOWN", None, None, f"TimeoutError: {ADDRESS}?function=TIME_SERIES_MONTHLY&symbol=DOWN&apikey=*** with ***")]
+    assert rows[5:] == [
+        (6, "DOWN", None, None, f"TimeoutError: {ADDRESS}?function=TIME_SERIES_MONTHLY&symbol=DOWN&apikey=*** with ***")
+    ]
     assert KEY not in repr(QuoteService(ADDRESS, KEY))
 
 
@@ -60,7 +66,9 @@ def test_requests_are_limited_and_made_once(spark, warehouse):
 
 
 def test_requests_keep_to_their_rate():
-    service = QuoteService(ADDRESS, KEY, max_concurrent_requests=2, max_requests_per_minute=1200, transport=lambda *_: (200, ""))
+    service = QuoteService(
+        ADDRESS, KEY, max_concurrent_requests=2, max_requests_per_minute=1200, transport=lambda *_: (200, "")
+    )
     started = time.monotonic()
     service.ask("A")
     assert time.monotonic() - started >= 0.1
@@ -104,7 +112,9 @@ def test_rows_doubled_by_a_retried_task_are_noticed(spark, database, monkeypatch
         database.replace_table("t", spark.range(2))
 
 
-@pytest.mark.parametrize("url", ["jdbc:derby:memory:absent;password=secret-1", "jdbc:unknown://user:secret-1@host.invalid/db"])
+@pytest.mark.parametrize(
+    "url", ["jdbc:derby:memory:absent;password=secret-1", "jdbc:unknown://user:secret-1@host.invalid/db"]
+)
 def test_an_unreachable_database_fails_clearly_and_keeps_its_secrets(spark, url):
     database = Database(url, "user", "secret-2")
     with pytest.raises(DatabaseError, match="could not replace stage in the database") as failure:

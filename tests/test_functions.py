@@ -32,16 +32,19 @@ def test_decimal_text_converts_and_nothing_else(spark, either_mode):
     infinite = {"Infinity": math.inf, " -Infinity": -math.inf, "1e999": math.inf}
     assert apply(spark, to_double, [*numbers, *rubbish, *infinite]) == numbers | rubbish | infinite
     assert math.isnan(apply(spark, to_double, ["NaN"])["NaN"])
-    assert apply(spark, to_finite, [*numbers, *rubbish, *infinite, "NaN"]) == numbers | dict.fromkeys([*rubbish, *infinite, "NaN"])
+    not_finite = dict.fromkeys([*rubbish, *infinite, "NaN"])
+    assert apply(spark, to_finite, [*numbers, *not_finite]) == numbers | not_finite
 
 
 def test_a_volume_is_plain_digits(spark, either_mode):
-    expected = {"0": 0, "007": 7, "9" * 15: 10**15 - 1} | dict.fromkeys(["9" * 16, "+1", "-1", " 1", "1\n", "1,000", "1.0", "", "٣"])
+    others = ["9" * 16, "+1", "-1", " 1", "1\n", "1,000", "1.0", "", "٣"]
+    expected = {"0": 0, "007": 7, "9" * 15: 10**15 - 1} | dict.fromkeys(others)
     assert apply(spark, to_volume, expected) == expected
 
 
 def test_only_exact_dates_are_dates(spark, either_mode):
-    others = ["2023-02-29", "2023-7-31", "07/31/2023", "2023-07-31 16:00", " 2023-07-31", "2023-07-31\n", "0000-01-01", "2023"]
+    others = ["2023-02-29", "2023-7-31", "07/31/2023", "0000-01-01", "2023"]
+    others += ["2023-07-31 16:00", " 2023-07-31", "2023-07-31\n"]
     expected = {"2024-02-29": date(2024, 2, 29), "0001-01-01": date(1, 1, 1)} | dict.fromkeys(others)
     assert apply(spark, label_date, expected) == expected
 
@@ -71,10 +74,15 @@ def test_midpoint_rounds_the_double_not_the_exact_mean(spark, either_mode):
 
 def test_midpoint_agrees_with_python_on_random_prices(spark):
     chance = random.Random(1)
-    pairs = [tuple(f"{chance.uniform(-1, 1) * 10 ** chance.randint(0, 13):.4f}" for _ in range(2)) for _ in range(20_000)]
-    expected = {
-        pair: Decimal(repr((float(pair[0]) + float(pair[1])) / 2)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for pair in pairs
-    }
+
+    def price() -> str:
+        return f"{chance.uniform(-1, 1) * 10 ** chance.randint(0, 13):.4f}"
+
+    def rounded_mean(opening: str, close: str) -> Decimal:
+        return Decimal(repr((float(opening) + float(close)) / 2)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+
+    pairs = [(price(), price()) for _ in range(20_000)]
+    expected = {pair: rounded_mean(*pair) for pair in pairs}
     assert midpoints(spark, pairs) == expected
 
 
@@ -98,10 +106,12 @@ def test_redaction_masks_each_key_and_is_repeatable(spark):
 
 def test_last_entry_of_a_repeated_key_wins(spark):
     expected = {'{"b":1,"a":2,"b":3,"b":4}': {"a": 2, "b": 4}, '{"a":1}': {"a": 1}, "{}": {}, "null": None}
-    assert apply(spark, lambda text: F.map_from_entries(last_entries(F.from_json(text, "map<string,int>"))), expected) == expected
+    kept = apply(spark, lambda text: F.map_from_entries(last_entries(F.from_json(text, "map<string,int>"))), expected)
+    assert kept == expected
 
 
 @pytest.mark.parametrize("elements", [[], [3], [1, 3, 3, 7], [0, 1, 2, 3, 4, 5, 6]])
 def test_binary_search_counts_like_a_scan(spark, elements):
     counted = spark.range(-1, 9).select(count_at_most(array_literal(elements, "bigint"), len(elements), F.col("id")))
-    assert [row[0] for row in counted.collect()] == [sum(element <= value for element in elements) for value in range(-1, 9)]
+    expected = [sum(element <= value for element in elements) for value in range(-1, 9)]
+    assert [row[0] for row in counted.collect()] == expected

@@ -14,9 +14,16 @@ from barflow.sources.quotes import QuoteService
 from barflow.sources.tables import VersionedTable
 from tests.support import Stopped, body, fail_on_call, fields, flat_bar, frame, staged_bar, stored_bar, values
 
-STORED = [stored_bar("AAA", "2024-01-31", 1.0), stored_bar("AAA", "2024-01-31", 2.0), stored_bar("OLD", "2023-12-29", 3.0)]
+STORED = [
+    stored_bar("AAA", "2024-01-31", 1.0), stored_bar("AAA", "2024-01-31", 2.0), stored_bar("OLD", "2023-12-29", 3.0)
+]
 STORED_CLOSES = [("AAA2024-01-31", 1.0), ("AAA2024-01-31", 2.0), ("OLD2023-12-29", 3.0)]
-GOOD = {"request_id": 1, "symbol": "AAA", "status": 200, "body": body({"2024-01-31": fields(), "2024-02-29": fields(close="13")})}
+GOOD = {
+    "request_id": 1,
+    "symbol": "AAA",
+    "status": 200,
+    "body": body({"2024-01-31": fields(), "2024-02-29": fields(close="13")}),
+}
 # The key in this error is made up.
 FAILED = {"request_id": 2, "symbol": "BBB", "error": "no answer from /query?apikey=made-up"}
 COUNTS = ["n_requests", "n_failed", "n_staged", "n_deleted", "n_keys", "n_distinct", "status"]
@@ -54,7 +61,9 @@ def test_daily_load_creates_the_history_and_notices_a_symbol_answered_twice(spar
 
 
 def test_one_bad_bar_cancels_the_daily_load(spark, stocked):
-    bad = {"request_id": 3, "symbol": "CCC", "status": 200, "body": body({"2024-01-31": fields(open="1e14", close="1e14")})}
+    bad = {
+        "request_id": 3, "symbol": "CCC", "status": 200, "body": body({"2024-01-31": fields(open="1e14", close="1e14")})
+    }
     report = run_daily_load(frame(spark, [GOOD, bad], RESPONSES), stocked)
     assert values(report, *COUNTS) == [(2, 0, 3, 0, 3, 2, "error")]
     assert closes(stocked) == STORED_CLOSES
@@ -87,7 +96,9 @@ def test_a_stop_before_publishing_leaves_history_and_stage(spark, stocked, monke
 
 
 def test_quarantined_rows_replace_nothing(spark, stocked):
-    stocked.stage.replace(frame(spark, [staged_bar("AAA", "2024-01-31", close="n/a"), staged_bar("OLD", "2023-12-29")], STAGE))
+    stocked.stage.replace(
+        frame(spark, [staged_bar("AAA", "2024-01-31", close="n/a"), staged_bar("OLD", "2023-12-29")], STAGE)
+    )
     assert load_stage(stocked) == Load("refused", n_staged=2, n_invalid=1, n_deleted=0, n_inserted=0)
     assert load_stage(stocked, skip_invalid=True) == Load("loaded", n_staged=2, n_invalid=1, n_deleted=1, n_inserted=1)
     assert closes(stocked) == [*STORED_CLOSES[:2], ("OLD2023-12-29", 11.0)]
@@ -101,7 +112,8 @@ def test_setup_loads_once_and_append_always(spark, tables):
 
 def test_staging_replaces_an_earlier_stage_and_shows_a_preview(spark, tables, caplog):
     tables.stage.replace(spark.range(3))
-    assert staging.stage_responses(frame(spark, [GOOD, FAILED], RESPONSES), tables) == staging.Staged(n_failed=1, n_staged=2)
+    staged = staging.stage_responses(frame(spark, [GOOD, FAILED], RESPONSES), tables)
+    assert staged == staging.Staged(n_failed=1, n_staged=2)
     assert tables.stage.read().dtypes == [(field.name, field.dataType.simpleString()) for field in STAGE]
     with caplog.at_level(logging.INFO, "barflow"):
         staging.log_preview(tables.stage.read())
@@ -111,12 +123,18 @@ def test_staging_replaces_an_earlier_stage_and_shows_a_preview(spark, tables, ca
 def test_failed_responses_are_quarantined_with_their_body(spark, warehouse):
     note = {"request_id": 3, "symbol": "CCC", "status": 200, "body": '{"Note": "limit"}'}
     quarantine = warehouse.table("quarantine")
-    staging.set_failed_responses_aside(frame(spark, [GOOD, FAILED, note], RESPONSES), warehouse.table("outcomes"), quarantine)
-    assert values(quarantine.read(), "request_id", "reason", "body") == [(2, "transport_error", None), (3, "missing_series", note["body"])]
+    staging.set_failed_responses_aside(
+        frame(spark, [GOOD, FAILED, note], RESPONSES), warehouse.table("outcomes"), quarantine
+    )
+    assert values(quarantine.read(), "request_id", "reason", "body") == [
+        (2, "transport_error", None), (3, "missing_series", note["body"])
+    ]
 
 
 def test_each_step_of_the_job_template_can_be_replaced(spark):
-    job = EtlJob("test", extract=lambda: frame(spark, [flat_bar("A", "2024-01-31")], BARS), load=lambda rows: rows.first())
+    job = EtlJob(
+        "test", extract=lambda: frame(spark, [flat_bar("A", "2024-01-31")], BARS), load=lambda rows: rows.first()
+    )
     assert job.run("1999-01-01").pk == "A2024-01-31"
     assert replace(job, transform=lambda rows: rows.select(F.lower("symbol"))).run()[0] == "a"
     assert replace(job, extract=lambda: frame(spark, [], BARS), load=lambda rows: rows.count()).run() == 0
@@ -130,6 +148,8 @@ def test_live_load_asks_once_for_a_symbol_on_several_lists(spark, stocked):
     watchlist = frame(spark, (dict(zip(WATCHLIST.names, entry)) for entry in entries), WATCHLIST)
     text = GOOD["body"]
     # The address and the key are made up.
-    service = QuoteService("https://quotes.invalid", "made-up", transport=lambda url, _: (200, text) if "AAA" in url else (503, ""))
+    service = QuoteService(
+        "https://quotes.invalid", "made-up", transport=lambda url, _: (200, text) if "AAA" in url else (503, "")
+    )
     report = run_live_load(watchlist, service, stocked.warehouse.table("responses"), stocked)
     assert values(report, *COUNTS) == [(2, 1, 2, 2, 3, 3, "ok")]

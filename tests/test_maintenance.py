@@ -28,7 +28,8 @@ def trial(spark, awkward_dir):
 def test_deduplicating_leaves_an_ordinary_history_that_passes_its_audit(spark, tables):
     rows = [stored_bar("A", "1", 1.0, pk=None), stored_bar("A", "1", 2.0, pk="WRONG"), stored_bar("B", "1", pk="WRONG")]
     tables.history.replace(frame(spark, rows, HISTORY))
-    assert values(maintenance.deduplicate_history(tables.history), "pk", "close", "n_rows") == [("A1", 2.0, 2), ("B1", 11.0, 1)]
+    repaired = maintenance.deduplicate_history(tables.history)
+    assert values(repaired, "pk", "close", "n_rows") == [("A1", 2.0, 2), ("B1", 11.0, 1)]
     assert tables.history.read().columns == HISTORY.names
     tables.history.append(frame(spark, [stored_bar("C", "1")], HISTORY))
     assert audit_key(tables.history.read()).first()[:2] == (3, 3)
@@ -36,7 +37,10 @@ def test_deduplicating_leaves_an_ordinary_history_that_passes_its_audit(spark, t
 
 def test_stale_labels_are_gone_after_one_run(trial, dataset):
     removed = maintenance.drop_stale_month_labels(trial.history)
-    assert_same_rows(trial.history.read(), dataset("price_history").join(removed, ["symbol", "week_from"], "anti").select(*HISTORY.names))
+    assert_same_rows(
+        trial.history.read(),
+        dataset("price_history").join(removed, ["symbol", "week_from"], "anti").select(*HISTORY.names),
+    )
     assert maintenance.drop_stale_month_labels(trial.history).isEmpty()
 
 
@@ -52,9 +56,15 @@ def test_an_interrupted_purge_neither_loses_nor_doubles_rows(trial, dataset, mon
 
 
 def test_migration_stores_by_year_and_names_the_faulty_columns(spark, warehouse):
-    rows = [stored_bar("A", "2023-12-29"), stored_bar("A", "1492-10-12", high=" -1e1"), stored_bar("A", "2024-02-30", low="NaN", volume="+1")]
+    rows = [
+        stored_bar("A", "2023-12-29"),
+        stored_bar("A", "1492-10-12", high=" -1e1"),
+        stored_bar("A", "2024-02-30", low="NaN", volume="+1"),
+    ]
     quarantine = warehouse.table("quarantine")
-    typed = maintenance.migrate_to_typed(frame(spark, rows, HISTORY), warehouse.table("typed", partition_key="bar_year"), quarantine)
+    typed = maintenance.migrate_to_typed(
+        frame(spark, rows, HISTORY), warehouse.table("typed", partition_key="bar_year"), quarantine
+    )
     assert values(typed, "bar_year", "high", "volume") == [(1492, -10.0, 1000), (2023, 12.0, 1000)]
     assert {name.split("/")[-2] for name in typed.inputFiles()} == {"bar_year=1492", "bar_year=2023"}
     assert values(quarantine.read(), "low", "faulty_columns") == [("NaN", ["week_from", "low", "volume"])]
@@ -75,7 +85,9 @@ def test_inferred_columns_hold_every_field_even_under_clashing_names(spark, data
     wide = spark.read.parquet(folder)
     assert_same_rows(wide.select(*BARS.names), response_bars(archive.distinct()))
     stored = wide.toArrow()
-    assert {row.stored_as: row.n_null for row in report} == {name: stored[name].null_count for name in stored.column_names[2:]}
+    assert {row.stored_as: row.n_null for row in report} == {
+        name: stored[name].null_count for name in stored.column_names[2:]
+    }
     assert {row.field for row in report if row.stored_as != row.column_name} == {"", "note", "symbol"}
 
 

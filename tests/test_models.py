@@ -26,19 +26,25 @@ def market_rows() -> list[dict]:
     sectors = chance.normal(0, 1, (N_SECTORS, N_MONTHS))
     rows = []
     for number in range(N_SYMBOLS):
-        volatility, trend, level, close = chance.uniform(0.02, 0.12), chance.normal(0, 0.02), chance.uniform(8, 15), 50.0
+        volatility, trend = chance.uniform(0.02, 0.12), chance.normal(0, 0.02)
+        level, close = chance.uniform(8, 15), 50.0
         for month in range(N_MONTHS):
             opening = close
             close *= math.exp(trend + volatility * (sectors[number % N_SECTORS, month] + 0.3 * chance.normal()))
             high, low = max(opening, close) * (1 + volatility / 2), min(opening, close) * (1 - volatility / 2)
-            volume = str(int(math.exp(level + chance.normal(0, 0.4))))
-            rows.append(stored_bar(f"S{number}", label_of(month), close, open=opening, high=f"{high:.6f}", low=f"{low:.6f}", volume=volume))
+            volume = int(math.exp(level + chance.normal(0, 0.4)))
+            texts = {"high": f"{high:.6f}", "low": f"{low:.6f}", "volume": str(volume)}
+            rows.append(stored_bar(f"S{number}", label_of(month), close, open=opening, **texts))
     return rows
 
 
 @pytest.fixture(scope="module")
 def market(spark, market_rows):
-    odd = [stored_bar("S0", "2021-02-30"), stored_bar("S1", label_of(5, 2), float("nan")), stored_bar("LONE", label_of(3), volume="n/a")]
+    odd = [
+        stored_bar("S0", "2021-02-30"),
+        stored_bar("S1", label_of(5, 2), float("nan")),
+        stored_bar("LONE", label_of(3), volume="n/a"),
+    ]
     return frame(spark, market_rows + market_rows[:50] + odd, HISTORY)
 
 
@@ -48,10 +54,15 @@ def ranking_quality(outcomes: list[tuple[bool, float]]) -> float:
     return float(np.mean((1 + np.sign(positives[:, None] - negatives[None, :])) / 2))
 
 
+def relative_error(rows: list) -> float:
+    """The forecast's absolute error over that of repeating the previous month."""
+    return sum(abs(row.predicted - row.actual) for row in rows) / sum(abs(row.previous - row.actual) for row in rows)
+
+
 def test_volume_forecast_beats_repeating_last_month(market):
     rows = forecasts.forecast_volume(market).collect()
     assert len(rows) == N_SYMBOLS * 12
-    assert sum(abs(row.predicted - row.actual) for row in rows) < 0.85 * sum(abs(row.previous - row.actual) for row in rows)
+    assert relative_error(rows) < 0.85
 
 
 def test_large_moves_are_ranked_above_the_rest(market):
@@ -73,22 +84,25 @@ def test_forecasts_use_nothing_from_their_month_or_later(market, forecast, colum
     later = F.col("week_from") >= label_of(month, 1)
     changes = {"close": F.col("close") * 3, "high": F.lit("999"), "volume": F.lit("7")}
     altered = market.withColumns({name: F.when(later, value).otherwise(F.col(name)) for name, value in changes.items()})
-    before, after = (dict(values(forecast(rows).where(F.col("month") == label_of(month, 1)), "symbol", column)) for rows in (market, altered))
+    before, after = (
+        dict(values(forecast(rows).where(F.col("month") == label_of(month, 1)), "symbol", column))
+        for rows in (market, altered)
+    )
     assert len(before) == N_SYMBOLS
     assert after == pytest.approx(before, rel=1e-6)
 
 
 @pytest.mark.parametrize("forecast", FORECASTS)
 def test_forecasts_cope_with_nothing_to_learn_from(spark, forecast):
-    rows = forecast(frame(spark, [stored_bar("A", label_of(month), 10.0 + month) for month in range(4)], HISTORY)).collect()
+    history = frame(spark, [stored_bar("A", label_of(month), 10.0 + month) for month in range(4)], HISTORY)
+    rows = forecast(history).collect()
     assert len(rows) >= 2
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
 
 
 def test_forecasts_hold_up_on_the_sample_data(spark, sample_dir):
     history = read_dataset(spark, sample_dir, "price_history")
-    volumes = forecasts.forecast_volume(history).collect()
-    assert sum(abs(row.predicted - row.actual) for row in volumes) < 0.95 * sum(abs(row.previous - row.actual) for row in volumes)
+    assert relative_error(forecasts.forecast_volume(history).collect()) < 0.95
     assert ranking_quality(values(forecasts.predict_large_moves(history), "large_move", "probability")) > 0.55
 
 
@@ -104,19 +118,25 @@ def test_clusters_are_as_tight_as_the_true_sectors(market):
     profiles = {symbol: np.array(profile) for symbol, profile in return_profiles(market).collect()}
 
     def distances(cluster_of: dict) -> dict:
-        means = {c: np.mean([profiles[s] for s in profiles if cluster_of[s] == c], axis=0) for c in set(cluster_of.values())}
-        return {symbol: float(np.sum((profile - means[cluster_of[symbol]]) ** 2)) for symbol, profile in profiles.items()}
+        means = {
+            c: np.mean([profiles[s] for s in profiles if cluster_of[s] == c], axis=0) for c in set(cluster_of.values())
+        }
+        return {
+            symbol: float(np.sum((profile - means[cluster_of[symbol]]) ** 2)) for symbol, profile in profiles.items()
+        }
 
     rows = cluster_symbols(market).collect()
     found = distances({row.symbol: row.cluster for row in rows})
     assert {row.symbol: row.squared_distance for row in rows} == pytest.approx(found)
-    assert sum(found.values()) <= 1.15 * sum(distances({symbol: int(symbol[1:]) % N_SECTORS for symbol in profiles}).values())
+    by_sector = distances({symbol: int(symbol[1:]) % N_SECTORS for symbol in profiles})
+    assert sum(found.values()) <= 1.15 * sum(by_sector.values())
 
 
 @pytest.mark.parametrize("n_symbols", [0, 1, 3])
 def test_few_symbols_are_clustered_and_are_each_others_neighbours(spark, market_rows, n_symbols):
     history = frame(spark, market_rows[: n_symbols * N_MONTHS], HISTORY)
-    assert [row.squared_distance for row in cluster_symbols(history).collect()] == pytest.approx([0] * n_symbols, abs=1e-20)
+    distances = [row.squared_distance for row in cluster_symbols(history).collect()]
+    assert distances == pytest.approx([0] * n_symbols, abs=1e-20)
     assert neighbours.similar_symbols(history).count() == n_symbols * (n_symbols - 1)
 
 
@@ -124,11 +144,15 @@ def test_search_finds_most_true_neighbours_among_noise_and_a_crowd_of_copies(spa
     points = np.random.default_rng(2).normal(size=(9000, 12))
     points[6000:] = points[0]
     points = (points - points.mean(axis=1, keepdims=True)) / points.std(axis=1, keepdims=True)
-    profiles = spark.createDataFrame([(str(n), point.tolist()) for n, point in enumerate(points)], "symbol string, profile array<double>")
-    found = neighbours.nearest_profiles(profiles, 5, rows_per_block=1000).orderBy(F.col("symbol").cast("int"), "rank").toArrow()
+    profiles = spark.createDataFrame(
+        [(str(n), point.tolist()) for n, point in enumerate(points)], "symbol string, profile array<double>"
+    )
+    nearest = neighbours.nearest_profiles(profiles, 5, rows_per_block=1000)
+    found = nearest.orderBy(F.col("symbol").cast("int"), "rank").toArrow()
 
     assert found["rank"].to_pylist() == [1, 2, 3, 4, 5] * len(points)
-    others, similarities = np.array(found["neighbour"].to_pylist(), int).reshape(-1, 5), found["similarity"].to_numpy().reshape(-1, 5)
+    others = np.array(found["neighbour"].to_pylist(), int).reshape(-1, 5)
+    similarities = found["similarity"].to_numpy().reshape(-1, 5)
     hits = []
     for number, point in enumerate(points):
         truth = points @ point / 12

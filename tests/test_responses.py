@@ -1,17 +1,20 @@
-import json
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barflow.operators.bars import with_derived_columns
-from barflow.operators.responses import classify_responses, flatten_any_series, is_accepted, parse_responses, response_bars
+from barflow.operators.responses import (
+    classify_responses,
+    flatten_any_series,
+    is_accepted,
+    parse_responses,
+    response_bars,
+)
 from barflow.schemas import FIELD_COLUMNS, RESPONSES
 from barflow.sources.datasets import read_dataset
-from tests.support import body, fields, final_plan, frame, values
+from tests.support import body, body_with_repeats, fields, final_plan, frame, values
 
 GOOD = body({"2024-01-31": fields()})
-ENTRY = json.dumps(fields())
 
 
 def answers(spark, bodies):
@@ -33,19 +36,22 @@ def test_the_first_fault_names_the_reason(spark):
         (200, body({"a": fields()}, "monthly time series"), "missing_series"),
         (200, body({}), "empty_series"),
         (200, body({"a": fields(), "b": None}), "null_bar"),
-        (200, f'{{"Monthly Time Series": {{"a": {ENTRY}, "a": null}}}}', "null_bar"),
-        (200, f'{{"Monthly Time Series": {{"a": null, "a": {ENTRY}}}}}', "accepted"),
-        (200, f'{{"Monthly Time Series": {{"a": [7], "a": {ENTRY}}}}}', "accepted"),
+        (200, body_with_repeats(("a", fields()), ("a", None)), "null_bar"),
+        (200, body_with_repeats(("a", None), ("a", fields())), "accepted"),
+        (200, body_with_repeats(("a", [7]), ("a", fields())), "accepted"),
         (200, body({"a": {}}), "accepted"),
         (200, '{"_unparsed": "x", ' + GOOD[1:], "accepted"),
     ]
-    rows = [{"request_id": n, "symbol": "AAA", "status": status, "body": text} for n, (status, text, _) in enumerate(cases)]
+    rows = [
+        {"request_id": n, "symbol": "AAA", "status": status, "body": text} for n, (status, text, _) in enumerate(cases)
+    ]
     reasons = dict(classify_responses(frame(spark, rows, RESPONSES)).select("request_id", "reason").collect())
     assert [reasons[n] for n in range(len(cases))] == [reason for _, _, reason in cases]
 
 
 def test_fields_match_by_name_and_the_last_repeat_wins(spark):
-    text = '{"Monthly Time Series": {"a": {"4. close": "1"}, "a": {"5. volume": "5", "x": "y", "1. open": "0", "1. open": "2"}}}'
+    last = {"5. volume": "5", "extra": "y", "1. open": "0", "again": "2"}
+    text = body_with_repeats(("a", {"4. close": "1"}), ("a", last)).replace("again", "1. open")
     assert values(response_bars(answers(spark, [text]))) == [("a", "AAA", "2", None, None, None, "5")]
 
 
@@ -73,7 +79,10 @@ def test_parsing_inverts_encoding(spark, all_series, escape, indent):
 
 @pytest.mark.parametrize(
     "step",
-    [lambda responses: with_derived_columns(response_bars(responses)), lambda responses: parse_responses(responses).where(is_accepted())],
+    [
+        lambda responses: with_derived_columns(response_bars(responses)),
+        lambda responses: parse_responses(responses).where(is_accepted()),
+    ],
     ids=["staging", "filtering"],
 )
 def test_bodies_are_parsed_once_without_shuffle_or_python(spark, settings, awkward_dir, step):

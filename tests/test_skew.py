@@ -33,7 +33,9 @@ def hot_rows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_balanced_join_gives_the_rows_of_a_plain_join(spark, as_on_a_cluster, hot_rows, how):
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("2", 3), (None, 4), ("absent", 5)], "key string, found int")
+    lookup = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("2", 3), (None, 4), ("absent", 5)], "key string, found int"
+    )
     census = KeyCensus.of(hot_rows, on=["key"], min_rows_per_piece=50)
     assert len(census.pieces()) == 2
     assert_same_rows(balanced_join(hot_rows, lookup, ["key"], how, census), hot_rows.join(lookup, "key", how))
@@ -61,7 +63,9 @@ def test_even_keys_are_never_salted_however_many():
 
 
 def test_positions_are_exact_across_ranges(as_on_a_cluster, spark):
-    rows = spark.range(3000).select((F.col("id") % 3 == 0).alias("group"), F.nullif(F.col("id") % 2, F.lit(0)).alias("tie"), "id")
+    rows = spark.range(3000).select(
+        (F.col("id") % 3 == 0).alias("group"), F.nullif(F.col("id") % 2, F.lit(0)).alias("tie"), "id"
+    )
     numbered = with_position(rows, ["group", "tie", "id"])
     expected = sorted(range(3000), key=lambda number: (number % 3 == 0, number % 2, number))
     assert dict(numbered.select("position", "id").collect()) == dict(enumerate(expected))
@@ -73,7 +77,11 @@ def test_components_of_chains_stars_and_tangles(spark):
     chance = random.Random(3)
     nodes = chance.sample(range(400), 400)
     chain, star, tangle = nodes[:100], nodes[100:200], nodes[200:]
-    links = [*zip(chain, chain[1:]), *((max(star), node) for node in star), *(tuple(chance.choices(tangle, k=2)) for _ in range(120))]
+    links = [
+        *zip(chain, chain[1:]),
+        *((max(star), node) for node in star),
+        *(tuple(chance.choices(tangle, k=2)) for _ in range(120)),
+    ]
 
     groups = {node: {node} for node in nodes}
     for one, other in links:

@@ -77,7 +77,13 @@ def test_batches_and_restarts_do_not_change_the_result(
 def test_refresh_loads_whole_runs_in_order_whenever_their_rows_land(spark, warehouse, tmp_path, monkeypatch):
     def land(name: str, *answers: tuple) -> None:
         rows = [
-            {"request_id": request, "snapshot_id": run, "symbol": symbol, "status": 200, "body": close and body({"1": fields(close=close)})}
+            {
+                "request_id": request,
+                "snapshot_id": run,
+                "symbol": symbol,
+                "status": 200,
+                "body": close and body({"1": fields(close=close)}),
+            }
             for request, run, symbol, close in answers
         ]
         pq.write_table(arrow_table(rows, RESPONSE_ARCHIVE), Path(tmp_path, f"{name}.parquet"))
@@ -88,7 +94,15 @@ def test_refresh_loads_whole_runs_in_order_whenever_their_rows_land(spark, wareh
         responses.refresh_history(stream, inbox, tables, Progress(warehouse.folder("progress"))).awaitTermination()
         return tables
 
-    land("first", (1, 1, "A", "1"), (2, 2, "A", "2"), (2, 2, "A", "2"), (3, 3, "A", "3"), (4, 3, "B", "n/a"), (5, 4, "A", None))
+    land(
+        "first",
+        (1, 1, "A", "1"),
+        (2, 2, "A", "2"),
+        (2, 2, "A", "2"),
+        (3, 3, "A", "3"),
+        (4, 3, "B", "n/a"),
+        (5, 4, "A", None),
+    )
     tables = run()
     assert values(tables.history.read(), "pk", "close") == [("A1", 2.0)]
     assert values(tables.loaded_runs.read(), "snapshot_id", "status", "verdict") == [

@@ -23,7 +23,9 @@ def numbers(spark, *ids):
 
 
 def failing(spark):
-    return spark.range(0, 4, 1, 4).select(F.when(F.col("id") == 3, F.raise_error("made to fail")).otherwise(F.col("id")).cast("int").alias("id"))
+    return spark.range(0, 4, 1, 4).select(
+        F.when(F.col("id") == 3, F.raise_error("made to fail")).otherwise(F.col("id")).cast("int").alias("id")
+    )
 
 
 def local_files(rows) -> list[Path]:
@@ -142,7 +144,9 @@ def test_a_part_is_added_at_most_once(spark, warehouse):
 
 def session(master, configured=None):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: configured))
 
 

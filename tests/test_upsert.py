@@ -30,13 +30,16 @@ def test_upsert_replaces_staged_keys_and_keeps_all_else(spark, history, stage):
 
 
 def test_upsert_keeps_repeats_of_the_stage_and_null_keys_of_both(spark):
-    history, stage = keyed(spark, [(1, "a"), (2, "a"), (1, None), (1, "b")]), keyed(spark, [(3, "a"), (3, "a"), (2, None)])
+    history = keyed(spark, [(1, "a"), (2, "a"), (1, None), (1, "b")])
+    stage = keyed(spark, [(3, "a"), (3, "a"), (2, None)])
     assert values(upsert(history, stage)) == [(1, "b"), (1, None), (2, None), (3, "a"), (3, "a")]
 
 
 def test_upsert_by_month_replaces_earlier_labels(spark):
     labels = ["2024-03-14", "2024-03-22", "2024-02-29", "2024-03", "03/22/2024"]
-    history = frame(spark, [stored_bar("A", label, pk=None) for label in labels] + [stored_bar("B", labels[0])], HISTORY)
+    history = frame(
+        spark, [stored_bar("A", label, pk=None) for label in labels] + [stored_bar("B", labels[0])], HISTORY
+    )
     stage = frame(spark, [stored_bar("A", "2024-03-25"), stored_bar("A", "03/22/2024", 5.0)], HISTORY)
     assert values(upsert_by_month(history, stage), "symbol", "week_from", "close") == [
         ("A", "03/22/2024", 5.0),
@@ -86,7 +89,9 @@ def test_each_broken_rule_is_listed_and_splits_the_stage(spark):
 def test_conform_moves_values_by_name(spark):
     stage = frame(spark, [staged_bar("AAA", "2024-01-31", open=" 1e1 ", avg=Decimal("570.5442"))], STAGE)
     assert conform(stage).dtypes == [(field.name, field.dataType.simpleString()) for field in HISTORY]
-    assert values(conform(stage)) == [("2024-01-31", 10.0, "12.0000", "9.0000", 11.0, "1000", "AAA", 570.5442, "AAA2024-01-31")]
+    assert values(conform(stage)) == [
+        ("2024-01-31", 10.0, "12.0000", "9.0000", 11.0, "1000", "AAA", 570.5442, "AAA2024-01-31")
+    ]
 
 
 def test_feeds_combine_by_name(spark):
