@@ -1,7 +1,8 @@
 """Load, keep and analyse monthly market price bars.
 
 An input is either the path of Parquet files, which has a slash in it, or the name of a table in the
-database. Secrets are read from the environment, so that they stay out of process lists and logs.
+database. Secrets are read from the environment, so that they stay out of process lists and logs:
+BARFLOW_API_KEY, BARFLOW_JDBC_URL, BARFLOW_JDBC_USER and BARFLOW_JDBC_PASSWORD.
 
 The exit status is 0 for success, 1 if a job failed or refused its input, and 3 if the history was
 found to hold duplicate keys.
@@ -21,11 +22,11 @@ from barflow.operators.audit import DUPLICATES, ERROR, OK, audit_key
 from barflow.plans import backlog, daily, loading, maintenance, staging
 from barflow.plans.tables import LoadTables
 from barflow.plans.template import parse_process_date
-from barflow.schemas import DATASETS, MONTHLY_SERIES
+from barflow.schemas import DATASETS, MONTHLY_SERIES, STAGE
 from barflow.sources.database import Database
 from barflow.sources.datasets import stream_files
 from barflow.sources.quotes import MONTHLY_FUNCTION, QuoteService
-from barflow.sources.tables import Warehouse
+from barflow.sources.tables import VersionedTable, Warehouse
 from barflow.streaming.batches import Progress
 from barflow.streaming.responses import Inbox, refresh_history
 
@@ -65,7 +66,8 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder in which archived responses land"},
     "--checkpoint": {"required": True, "help": "shared folder in which the stream records its progress"},
     "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
-    "--table": {"default": "stage", "help": "table in the SQL database (default: %(default)s)"},
+    "--table": {"required": True, "help": "table in the SQL database that BARFLOW_JDBC_URL names"},
+    "--split-at": {"type": float, "nargs": "*", "default": [], "help": "midpoints that divide the read among tasks"},
     "version": {"help": "a name that the command `retired-versions` lists"},
     "name": {"help": "a name that the command `queries` lists"},
     "--data": {"required": True, "help": "folder with the datasets, each as <name>.parquet"},
@@ -206,9 +208,22 @@ def purge(args: Arguments) -> None:
 
 @command(*_TABLES, "--table")
 def send_stage(args: Arguments) -> None:
-    """Replace a table in the SQL database at BARFLOW_JDBC_URL with the stage (BARFLOW_JDBC_USER, _PASSWORD)."""
-    database = Database(_secret("BARFLOW_JDBC_URL"), os.getenv("BARFLOW_JDBC_USER"), os.getenv("BARFLOW_JDBC_PASSWORD"))
-    staging.hand_stage_to_database(_tables(args).stage.read(), database, args.table)
+    """Replace a table in the SQL database with the stage."""
+    _send(_tables(args).stage, args.table)
+
+
+@command(*_TABLES, "--table")
+def send_history(args: Arguments) -> None:
+    """Replace a table in the SQL database with the history, for those who query it there."""
+    _send(_tables(args).history, args.table)
+
+
+@command(*_TABLES, "--table", "--split-at")
+def import_history(args: Arguments) -> None:
+    """Replace the stage with a history kept in the SQL database, ready for `set-up`."""
+    tables = _tables(args)
+    rows = _database().read_table(tables.warehouse.spark, args.table, "avg", args.split_at)
+    tables.stage.replace(rows.select(*STAGE.names))
 
 
 @command(*_TABLES)
@@ -280,6 +295,15 @@ def _secret(variable: str) -> str:
     return os.environ[variable]
 
 
+def _database() -> Database:
+    return Database(_secret("BARFLOW_JDBC_URL"), os.getenv("BARFLOW_JDBC_USER"), os.getenv("BARFLOW_JDBC_PASSWORD"))
+
+
+def _send(source: VersionedTable, table: str) -> None:
+    n_rows = _database().replace_table(table, source.read())
+    log.info("%s now holds the %d rows of %s", table, n_rows, source.name)
+
+
 def _service(args: Arguments) -> QuoteService:
     return QuoteService(
         address=args.service,

@@ -15,17 +15,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session that runs on one machine may leave the setting out. It gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise BarflowError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="barflow-")
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-        if not spark.conf.get("spark.checkpoint.dir", None):
-            folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+        if not configured and not context.master.startswith("local"):
+            raise BarflowError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="barflow-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

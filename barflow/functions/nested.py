@@ -1,7 +1,7 @@
 """Arrays and maps inside one row."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def translated(text: Column, table: Mapping[str, str]) -> Column:
+    """Look `text` up in a constant table. Text that is not in it gives null."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string, string>"), text)
+
+
 def count_at_most(ascending: Column, length: int, value: Column) -> Column:
     """Count the elements of a sorted array of known length that do not exceed `value`, by binary search."""
     steps = array_literal((1 << bit for bit in reversed(range(length.bit_length()))), "int")

@@ -1,5 +1,8 @@
 """Sector-like groups of symbols that moved together."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,7 +13,7 @@ from barflow.functions.nested import dot
 from barflow.models.profiles import PROFILE_MONTHS, return_profiles
 
 N_CLUSTERS = 8
-N_STARTS = 3
+N_STARTS = 4
 
 # Among fewer distinct points, Spark's usual seeding can find too few centres, and its k-means then fails.
 _MIN_POINTS_FOR_PARALLEL_SEEDING = 64
@@ -19,7 +22,7 @@ _MIN_POINTS_FOR_PARALLEL_SEEDING = 64
 def cluster_symbols(history: DataFrame, n_clusters: int = N_CLUSTERS, n_starts: int = N_STARTS) -> DataFrame:
     """Divide the symbols by their last year's returns, with each one's `squared_distance` to its cluster's mean.
 
-    K-means can settle in a poor division, so it is started several times and the tightest result kept.
+    K-means can settle in a poor division, so several starts run side by side and the tightest is kept.
     """
     features = array_to_vector(F.col("profile")).alias("features")
     profiles = return_profiles(history)
@@ -30,8 +33,9 @@ def cluster_symbols(history: DataFrame, n_clusters: int = N_CLUSTERS, n_starts:
     else:
         seeding = "k-means||" if n_points >= _MIN_POINTS_FOR_PARALLEL_SEEDING else "random"
         search = KMeans(k=min(n_clusters, n_points), initMode=seeding, maxIter=15, tol=0.02, weightCol="count")
-        models = (search.fit(points, {search.seed: seed}) for seed in range(n_starts))
-        tightest = min(models, key=lambda model: model.summary.trainingCost)
+        fit = inheritable_thread_target(history.sparkSession)(lambda seed: search.fit(points, {search.seed: seed}))
+        with ThreadPoolExecutor(n_starts) as pool:
+            tightest = min(pool.map(fit, range(n_starts)), key=lambda model: model.summary.trainingCost)
         assigned = tightest.setPredictionCol("cluster").transform(profiles.select("*", features))
 
     # The model's centres lag one step behind its last assignment, so the means are taken anew.

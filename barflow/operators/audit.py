@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions.nested import translated
 from barflow.operators.bars import combine
 from barflow.schemas import KEY
 
@@ -45,8 +46,7 @@ def key_status() -> Column:
 
 def with_notice(verdicts: DataFrame) -> DataFrame:
     """Add the `subject` and `message` that go with each row's `status`."""
-    wording = F.create_map(*(F.lit(text) for entry in MESSAGES.items() for text in entry))
-    return verdicts.withColumns({"subject": F.lit(SUBJECT), "message": wording[F.col("status")]})
+    return verdicts.withColumns({"subject": F.lit(SUBJECT), "message": translated(F.col("status"), MESSAGES)})
 
 
 def audit_key(rows: DataFrame, key: str = KEY) -> DataFrame:

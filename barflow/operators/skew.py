@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 N_SLOTS = 65_536
 MIN_ROWS_PER_PIECE = 100_000
 
+ROWS_PER_BUCKET = 4_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, N_SLOTS
+
 # A slot is overfull only if it has at least four times the average, so that even data has none.
 _MAX_SHARES = N_SLOTS // 4
 _STREAMS_PER_FOLDER = 8
 
 
+def buckets_for(n_rows: int) -> int:
+    """Choose a power of two, so that a growing table changes its bucket count only when it doubles."""
+    needed = -(-n_rows // ROWS_PER_BUCKET)
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (needed - 1).bit_length()))
+
+
 @dataclass(frozen=True)
 class KeyCensus:
     """How many rows there are, and which hash slots of their key are crowded.
@@ -41,6 +50,15 @@ class KeyCensus:
         n_rows, crowded_slots = slots.agg(F.sum("count"), F.collect_list(crowded)).first()
         return cls(tuple(on), n_rows or 0, dict(crowded_slots), min_rows_per_piece)
 
+    @property
+    def n_buckets(self) -> int:
+        return buckets_for(self.n_rows)
+
+    @property
+    def fits_buckets(self) -> bool:
+        """Tell whether no key would swamp its bucket."""
+        return not self.pieces(2 * self.n_buckets)
+
     def pieces(self, n_shares: int = N_SLOTS) -> dict[int, int]:
         """Tell how many pieces to cut each slot into that has over one in `n_shares` of the rows, largest first."""
         piece = max(self.min_rows_per_piece, self.n_rows // min(n_shares, _MAX_SHARES))
@@ -75,10 +93,13 @@ def balanced_join(
 
 
 def one_task_per_bucket(rows: DataFrame, n_buckets: int, census: KeyCensus) -> DataFrame:
-    """Shuffle `rows` for a bucketed write, giving a key that would swamp its bucket several tasks of its own."""
+    """Shuffle `rows` for a bucketed write, giving a key that would swamp its bucket several tasks of its own.
+
+    Spark leaves the shuffle out if the rows already lie in these buckets.
+    """
     pieces = census.pieces(2 * n_buckets)
     if not pieces:
-        return rows.hint("rebalance", n_buckets, *census.on)
+        return rows.repartition(n_buckets, *census.on)
     *first_tasks, n_tasks = accumulate(pieces.values(), initial=n_buckets)
     first_task = census.per_slot(dict(zip(pieces, first_tasks)))
     bucket = F.pmod(F.hash(*census.on), F.lit(n_buckets))

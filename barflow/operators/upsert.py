@@ -23,11 +23,20 @@ def delete_matching(
     return balanced_join(history, staged_keys, on, "left_anti", census).select(*history.columns)
 
 
-def upsert(
-    history: DataFrame, rows: DataFrame, on: Sequence[str] = (KEY,), census: KeyCensus | None = None
-) -> DataFrame:
-    """Return the history with `rows`, which have its columns, in place of all rows that share their keys."""
-    return delete_matching(history, rows, on, census).unionByName(rows)
+def upsert(history: DataFrame, rows: DataFrame, census: KeyCensus | None = None) -> DataFrame:
+    """Return the history with `rows`, which have its columns, in place of all rows that share their keys.
+
+    Unless a key is hot, `rows` are brought to the history's buckets and the result stays in them. A
+    bucketed history is then read, joined and written again without being shuffled at all. A
+    `census` must cover the keys of both sides.
+    """
+    census = census or KeyCensus.of(history, rows, on=[KEY])
+    if not census.fits_buckets:
+        return delete_matching(history, rows, census=census).unionByName(rows)
+    rows = rows.repartition(census.n_buckets, KEY)
+    # A broadcast join would read the history by file instead of by bucket.
+    survivors = history.join(rows.select(KEY).distinct().hint("merge"), KEY, "left_anti")
+    return survivors.select(*history.columns).unionByName(rows)
 
 
 def upsert_by_month(history: DataFrame, rows: DataFrame) -> DataFrame:
@@ -39,8 +48,8 @@ def upsert_by_month(history: DataFrame, rows: DataFrame) -> DataFrame:
     label = F.col("week_from")
     # The first of the month is itself a date, so it cannot collide with a label that is none.
     period = F.coalesce(F.trunc(label_date(label), "month").cast("string"), label)
-    merged = upsert(history.withColumn("period", period), rows.withColumn("period", period), ["symbol", "period"])
-    return merged.drop("period")
+    history_periods, staged_periods = history.withColumn("period", period), rows.withColumn("period", period)
+    return delete_matching(history_periods, staged_periods, ["symbol", "period"]).drop("period").unionByName(rows)
 
 
 def plan_changes(history: DataFrame, stage: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.cluster import checkpoint, materialize
 from barflow.errors import BarflowError
-from barflow.functions.nested import last_entries
+from barflow.functions.nested import last_entries, translated
 from barflow.functions.redaction import count_api_keys, redact_api_keys
 from barflow.operators.ordering import with_position
 from barflow.operators.responses import ANY_FIELDS, HTTP_OK, distinct_requests, is_accepted, parse_responses
@@ -72,10 +72,15 @@ def write_bars_with_inferred_columns(archive: DataFrame, folder: str) -> DataFra
     columns = (F.col("fields")[field].alias(name) for field, name in stored_as.items())
     bars.select("week_from", "symbol", *columns).write.parquet(folder)
 
-    named = profile.withColumns({"column_name": F.col("field"), "stored_as": F.col("field")})
-    named = named.replace(FIELD_COLUMNS, subset="column_name").replace(stored_as or FIELD_COLUMNS, subset="stored_as")
-    n_null = (bars.count() - F.col("n_filled")).alias("n_null")
-    return named.select("field", "column_name", "n_filled", n_null, "max_length", "stored_as")
+    field = F.col("field")
+    return profile.select(
+        field,
+        F.coalesce(translated(field, FIELD_COLUMNS), field).alias("column_name"),
+        "n_filled",
+        (bars.count() - F.col("n_filled")).alias("n_null"),
+        "max_length",
+        translated(field, stored_as).alias("stored_as"),
+    )
 
 
 def _distinct_column_names(fields: list[str]) -> dict[str, str]:

@@ -79,7 +79,7 @@ class RunLoader:
             record |= {"n_deleted": 0, "n_inserted": 0, "n_rows": before.count()}
         else:
             census = KeyCensus.of(before, rows, on=[KEY])
-            draft = self.history.draft(upsert(before, rows, census=census), census)
+            draft = self.history.draft(upsert(before, rows, census), census)
             n_rows, verdict = count_keys(draft.rows).select("n_rows", key_status()).first()
             record |= {"status": LOADED, "verdict": verdict}
             record |= {"n_deleted": census.n_rows - n_rows, "n_inserted": n_valid, "n_rows": n_rows}

@@ -19,22 +19,16 @@ from pyspark.sql.types import StructType
 
 from barflow.cluster import shared_folder
 from barflow.errors import TableError
-from barflow.operators.skew import KeyCensus, few_tasks_per_folder, one_task_per_bucket
+from barflow.operators.skew import MIN_BUCKETS, KeyCensus, few_tasks_per_folder, one_task_per_bucket
 
-ROWS_PER_BUCKET = 4_000_000
-MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
+# Spark divides a scan by bytes, and copies take next to none. This keeps their files from holding too many rows.
+MAX_ROWS_PER_FILE = 4_000_000
 
 _VERSION_SUFFIX = r"__v\d{20}_[0-9a-f]{4}"
 _MARKS_PROPERTY = "barflow.marks"
 _ALL_ROWS = "SELECT * FROM {version}"
 
 
-def buckets_for(n_rows: int) -> int:
-    """Choose a power of two, so that a growing table changes its bucket count only when it doubles."""
-    needed = -(-n_rows // ROWS_PER_BUCKET)
-    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (needed - 1).bit_length()))
-
-
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise TableError(f"{name!r} is no valid name: use a letter, then letters, digits and underscores")
@@ -133,14 +127,13 @@ class VersionedTable:
         version = self._new_version_name()
         if self.bucket_key:
             census = census or KeyCensus.of(rows, on=[self.bucket_key])
-            buckets = buckets_for(census.n_rows)
-            writer = one_task_per_bucket(rows, buckets, census).write
-            writer = writer.bucketBy(buckets, self.bucket_key).sortBy(self.bucket_key)
+            writer = one_task_per_bucket(rows, census.n_buckets, census).write
+            writer = writer.bucketBy(census.n_buckets, self.bucket_key).sortBy(self.bucket_key)
         elif self.partition_key:
             writer = few_tasks_per_folder(rows, self.partition_key).write.partitionBy(self.partition_key)
         else:
             writer = rows.write
-        writer.format("parquet").saveAsTable(version)
+        writer.format("parquet").option("maxRecordsPerFile", MAX_ROWS_PER_FILE).saveAsTable(version)
         self._written.append(version)
         return Draft(version, self.spark.table(version))
 

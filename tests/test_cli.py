@@ -3,7 +3,7 @@ import pytest
 
 from barflow.cli import main, named_queries
 from barflow.sources.datasets import dataset_path
-from tests.support import body, fields, flat_bar, staged_bar, stored_bar, values, write_datasets
+from tests.support import assert_same_rows, body, fields, flat_bar, staged_bar, stored_bar, values, write_datasets
 
 ANSWER = {"request_id": 1, "symbol": "AAA", "status": 200, "body": body({"2024-01-31": fields(close="20")})}
 
@@ -53,6 +53,16 @@ def test_stages_are_loaded_or_refused(run, warehouse, folder):
     assert values(warehouse.table("quotes").read(), "symbol") == [("AAA",), ("BBB",), ("CCC",), ("NEW",)]
 
 
+def test_a_history_goes_to_a_sql_database_and_comes_back(run, warehouse, folder, monkeypatch):
+    monkeypatch.setenv("BARFLOW_JDBC_URL", f"jdbc:derby:memory:{warehouse.database};create=true")
+    run("adopt", "--history-files", dataset_path(folder, "price_history"))
+    assert run("send-history", "--table", "quotes") == 0
+    assert run("import-history", "--table", "quotes", "--split-at", "5", "10.5") == 0
+    assert main(["set-up", "--database", warehouse.database, "--history", "imported", "--stage", "waiting"]) == 0
+    assert_same_rows(warehouse.table("imported").read(), warehouse.table("quotes").read())
+    assert run("send-stage", "--table", "stage") == 0
+
+
 def test_failures_end_with_a_message_and_status_one(run, folder, monkeypatch, caplog):
     monkeypatch.delenv("BARFLOW_API_KEY", raising=False)
     assert run("fetch", "--watchlist", "lists", "--service", "https://quotes.invalid") == 1

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barflow.operators.components import connected_components
 from barflow.operators.ordering import with_position
-from barflow.operators.skew import N_SLOTS, KeyCensus, balanced_join, one_task_per_bucket
+from barflow.operators.skew import N_SLOTS, ROWS_PER_BUCKET, KeyCensus, balanced_join, buckets_for, one_task_per_bucket
+from barflow.operators.upsert import upsert
 from tests.support import assert_same_rows, largest_task_share, values
 
 
@@ -56,6 +57,21 @@ def test_a_bucketed_write_spreads_a_hot_key(as_on_a_cluster, hot_rows):
     assert values(buckets.select("n").distinct()) == [(1,)]
 
 
+def test_an_upsert_with_hot_keys_on_both_sides_is_stored_whole(as_on_a_cluster, hot_rows, warehouse):
+    history = hot_rows.withColumnRenamed("key", "pk")
+    rows = history.where("pk = 'hot' OR value < 100").withColumn("value", F.lit(-1).cast("bigint"))
+    census = KeyCensus.of(history, rows, on=["pk"], min_rows_per_piece=50)
+    assert not census.fits_buckets
+    stored = warehouse.table("t", bucket_key="pk").replace(upsert(history, rows, census), census)
+    assert_same_rows(stored, history.join(rows, "pk", "left_anti").union(rows))
+    assert stored.where("pk = 'hot'").count() == 2000, "the bucket that a lookup reads holds all of the key's files"
+
+
+def test_bucket_count_grows_with_the_table():
+    sizes = [0, 1, ROWS_PER_BUCKET * 8, ROWS_PER_BUCKET * 8 + 1, ROWS_PER_BUCKET * 1000, 10**13]
+    assert [buckets_for(size) for size in sizes] == [8, 8, 8, 16, 1024, 65_536]
+
+
 def test_even_keys_are_never_salted_however_many():
     per_slot = 20_000_000
     census = KeyCensus(("pk",), per_slot * N_SLOTS, dict.fromkeys(range(N_SLOTS), per_slot), 100_000)

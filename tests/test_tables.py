@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from barflow.cluster import shared_folder
 from barflow.errors import BarflowError, TableError
-from barflow.operators.upsert import delete_matching
+from barflow.operators.constraints import valid_rows
+from barflow.operators.skew import KeyCensus, one_task_per_bucket
+from barflow.operators.upsert import upsert
 from barflow.schemas import HISTORY
 from barflow.sources.datasets import dataset_path, read_dataset
-from barflow.sources.tables import MAX_BUCKETS, MIN_BUCKETS, ROWS_PER_BUCKET, buckets_for
 from tests.support import assert_same_rows, final_plan, values
 
 
@@ -110,7 +111,7 @@ def test_creating_twice_keeps_the_rows(spark, warehouse):
     assert values(table.read()) == [(1,), (1,)]
 
 
-def test_a_keyed_table_is_distributed_and_sorted_and_joins_without_shuffling(spark, settings, warehouse, sample_dir):
+def test_a_keyed_table_is_distributed_and_sorted_and_is_not_shuffled_by_an_upsert(spark, warehouse, sample_dir):
     rows = read_dataset(spark, sample_dir, "price_history")
     history = warehouse.table("history", bucket_key="pk").replace(rows)
     assert_same_rows(history, rows)
@@ -122,15 +123,11 @@ def test_a_keyed_table_is_distributed_and_sorted_and_joins_without_shuffling(spa
             buckets_of_key.setdefault(key, set()).add(re.search(r"_(\d{5})\.", file.name).group(1))
     assert {len(buckets) for buckets in buckets_of_key.values()} == {1}
 
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = final_plan(delete_matching(history, read_dataset(spark, sample_dir, "staged_bars")))
+    staged = valid_rows(read_dataset(spark, sample_dir, "staged_bars"))
+    census = KeyCensus.of(history, staged, on=["pk"])
+    plan = final_plan(one_task_per_bucket(upsert(history, staged, census), census.n_buckets, census))
     assert "Bucketed: true" in plan
-    assert plan.count("Exchange") == 1, "only the staged keys move"
-
-
-def test_bucket_count_grows_with_the_table():
-    sizes = [0, 1, ROWS_PER_BUCKET * 8, ROWS_PER_BUCKET * 8 + 1, ROWS_PER_BUCKET * 1000, 10**13]
-    assert [buckets_for(size) for size in sizes] == [MIN_BUCKETS, MIN_BUCKETS, 8, 16, 1024, MAX_BUCKETS]
+    assert plan.count("Exchange") == 2, "only the staged keys and rows move"
 
 
 def test_a_part_is_added_at_most_once(spark, warehouse):
