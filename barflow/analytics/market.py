@@ -84,7 +84,7 @@ def momentum_deciles(history: DataFrame) -> DataFrame:
     )
 
 
-def approx_return_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_return_quantiles(history: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Estimate each month's return quantiles from mergeable sketches, within 1/`accuracy` of their rank."""
     estimates = F.percentile_approx("value", list(QUANTILES.values()), accuracy).alias("estimates")
     months = simple_returns(history).groupBy("month").agg(F.count("*").alias("n_returns"), estimates)

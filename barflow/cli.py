@@ -22,7 +22,7 @@ from barflow.operators.audit import DUPLICATES, ERROR, OK, audit_key
 from barflow.plans import backlog, daily, loading, maintenance, staging
 from barflow.plans.tables import LoadTables
 from barflow.plans.template import parse_process_date
-from barflow.schemas import DATASETS, MONTHLY_SERIES, STAGE
+from barflow.schemas import DATASETS, MONTHLY_SERIES
 from barflow.sources.database import Database
 from barflow.sources.datasets import stream_files
 from barflow.sources.quotes import MONTHLY_FUNCTION, QuoteService
@@ -220,10 +220,10 @@ def send_history(args: Arguments) -> None:
 
 @command(*_TABLES, "--table", "--split-at")
 def import_history(args: Arguments) -> None:
-    """Replace the stage with a history kept in the SQL database, ready for `set-up`."""
+    """Start the history from one that is kept in the SQL database."""
     tables = _tables(args)
     rows = _database().read_table(tables.warehouse.spark, args.table, "avg", args.split_at)
-    tables.stage.replace(rows.select(*STAGE.names))
+    loading.import_history(tables.history, rows)
 
 
 @command(*_TABLES)

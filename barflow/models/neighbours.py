@@ -46,9 +46,8 @@ def nearest_profiles(profiles: DataFrame, n_neighbours: int, rows_per_block: int
     candidates = checkpoint(
         profiles.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= n_neighbours + 1).drop("copy")
     )
-    n_candidates = candidates.count()
-    n_cells = max(1, min(MAX_CELLS, 2 * math.isqrt(n_candidates), n_candidates // MIN_MEMBERS_PER_CELL))
-    pivots = candidates.orderBy(F.xxhash64("symbol"), "symbol").limit(n_cells).toArrow()
+    pivots = _draw_pivots(candidates)
+    n_cells = max(1, pivots.num_rows)
 
     # Every cell holds at least its pivot, so searching more cells than neighbours always fills the list.
     n_searched = min(n_cells, max(CELLS_SEARCHED, n_neighbours + 1))
@@ -67,6 +66,14 @@ def nearest_profiles(profiles: DataFrame, n_neighbours: int, rows_per_block: int
     return found.select("symbol", rank.alias("rank"), "neighbour", "similarity").where(F.col("rank") <= n_neighbours)
 
 
+def _draw_pivots(candidates: DataFrame) -> pa.Table:
+    n_candidates = max(1, candidates.count())
+    n_pivots = max(1, min(MAX_CELLS, 2 * math.isqrt(n_candidates), n_candidates // MIN_MEMBERS_PER_CELL))
+    # Draw with a wide margin first. Without that, every task would send in as many rows as there are pivots.
+    drawn = candidates.sample(min(1.0, (2 * n_pivots + 100) / n_candidates), seed=0)
+    return drawn.orderBy(F.xxhash64("symbol"), "symbol").limit(n_pivots).toArrow()
+
+
 def _blocks_per_cell(rows: DataFrame, n_cells: int, rows_per_block: int) -> Column:
     sizes = dict(rows.groupBy("cell").count().collect())
     n_blocks = (math.ceil(sizes.get(cell, 1) / rows_per_block) for cell in range(n_cells))

@@ -32,7 +32,7 @@ def compact_archive(archive: DataFrame, compacted: VersionedTable) -> DataFrame:
     changed = ordered.join(followers, ["position", "symbol", "digest"], "left_anti").select("request_id", "position")
     kept = with_position(changed, ["position"], "kept_position")
     ends = kept.select((F.col("kept_position") - 1).alias("kept_position"), F.col("position").alias("end"))
-    # Every symbol's first response is kept, so a stretch ends where the next kept one starts, whoever's it is.
+    # Every symbol's first response is kept, so even a symbol's last stretch ends at the next kept response.
     n_responses = F.coalesce("end", F.lit(ordered.count())) - F.col("position")
     stretches = kept.join(ends, "kept_position", "left").select("request_id", n_responses.alias("n_responses"))
     return compacted.replace(distinct_requests(archive).join(stretches, "request_id"))

@@ -10,12 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.cluster import materialize
+from barflow.errors import TableError
 from barflow.operators.constraints import conform, invalid_rows, is_invalid, valid_rows
 from barflow.operators.skew import KeyCensus
 from barflow.operators.upsert import delete_matching, upsert, upsert_by_month
 from barflow.plans.tables import LoadTables
 from barflow.schemas import HISTORY, KEY
-from barflow.sources.tables import VersionedTable
+from barflow.sources.tables import VersionedTable, in_full_files
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +38,7 @@ def check_stage(tables: LoadTables) -> tuple[int, int]:
     staged = tables.stage.read()
     n_staged, n_invalid = staged.agg(F.count("*"), F.count_if(is_invalid(staged))).first()
     if n_invalid:
-        tables.quarantine.add(tables.stage.version(), invalid_rows(staged))
+        tables.quarantine.add(tables.stage.version(), in_full_files(invalid_rows(staged)))
         log.warning("%d of %d staged rows are invalid, see %s", n_invalid, n_staged, tables.quarantine.name)
     return n_staged, n_invalid
 
@@ -88,6 +90,13 @@ def set_up_history(tables: LoadTables) -> DataFrame:
     return tables.history.read()
 
 
+def import_history(history: VersionedTable, rows: DataFrame) -> DataFrame:
+    """Start a history from one that is kept elsewhere. `rows` are read only once."""
+    if history.exists():
+        raise TableError(f"{history.name} exists already")
+    return history.replace(materialize(conform(rows)))
+
+
 def delete_staged_keys(history: VersionedTable, stage: DataFrame) -> DataFrame:
     """Remove every history row whose key is staged, valid or not, and return what remains."""
     before = history.read()

@@ -14,7 +14,7 @@ from barflow.operators.skew import KeyCensus
 from barflow.operators.upsert import delete_matching
 from barflow.reports.history import stale_labels
 from barflow.schemas import HISTORY, KEY
-from barflow.sources.tables import AppendOnlyTable, VersionedTable
+from barflow.sources.tables import AppendOnlyTable, VersionedTable, in_full_files
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +50,13 @@ def drop_stale_month_labels(history: VersionedTable) -> DataFrame:
 def purge_unlisted_symbols(history: VersionedTable, watchlist: DataFrame, archive: AppendOnlyTable) -> DataFrame:
     """Move the rows of symbols that no list holds to `archive`, and describe them per symbol as archived.
 
-    The archive's part is named after the history's version, and only symbols found in that part are
-    removed. A purge that is cut short and repeated therefore neither loses nor doubles a row.
+    The archive's part is named after the history's version and size, and only symbols found in that
+    part are removed. A purge that is cut short and repeated therefore neither loses nor doubles a row.
     """
-    before, part = history.read(), history.version()
+    before = history.read()
     symbols = KeyCensus.of(before, on=["symbol"])
-    archive.add(part, delete_matching(before, watchlist, ["symbol"], symbols))
+    part = f"{history.version()}-{symbols.n_rows}"
+    archive.add(part, in_full_files(delete_matching(before, watchlist, ["symbol"], symbols)))
     archived = archive.read_part(part)
     history.replace(delete_matching(before, archived, ["symbol"], symbols), KeyCensus.of(before, on=[KEY]))
     return archived.groupBy("symbol").agg(
@@ -76,7 +77,7 @@ def migrate_to_typed(history: DataFrame, typed: VersionedTable, quarantine: Vers
         "volume": to_volume(F.col("volume")),
     }
     faults = F.concat_ws(",", *(F.when(value.isNull(), name) for name, value in converted.items()))
-    quarantine.replace(history.where(faults != "").withColumn("faulty_columns", F.split(faults, ",")))
+    quarantine.replace(in_full_files(history.where(faults != "").withColumn("faulty_columns", F.split(faults, ","))))
 
     rows = history.withColumns(converted).dropna(subset=list(converted)).withColumnRenamed("week_from", "bar_date")
     columns = ["symbol", "bar_date", "bar_year", "open", "high", "low", "close", "volume", "avg", KEY]

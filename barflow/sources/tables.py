@@ -10,7 +10,7 @@ import os
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +44,26 @@ def _location(path: str) -> str:
     return f"LOCATION {_literal(path if urlsplit(path).scheme else os.path.abspath(path))}"
 
 
+def _column_list(schema: StructType) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+
+
 def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
 
 
+def in_full_files(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter lets through, which would otherwise be written as one tiny file per task."""
+    return rows.hint("rebalance")
+
+
 @dataclass(frozen=True)
 class Draft:
-    """A written version of a table that its readers do not see yet."""
+    """A written version of a table that its readers do not see yet, and the version that it is to replace."""
 
     name: str
     rows: DataFrame
+    replaces: str | None
 
 
 class VersionedTable:
@@ -97,7 +107,7 @@ class VersionedTable:
 
     def create_if_absent(self, schema: StructType) -> bool:
         """Create the table without rows, unless it exists. Return whether it was created."""
-        if self.exists():
+        if self.version():
             return False
         version = self._new_version_name()
         layout = ""
@@ -124,7 +134,7 @@ class VersionedTable:
 
         A bucketed table is sized by a `census` of its key. Give one of the inputs if `rows` are costly to compute.
         """
-        version = self._new_version_name()
+        current, version = self.version(), self._new_version_name()
         if self.bucket_key:
             census = census or KeyCensus.of(rows, on=[self.bucket_key])
             writer = one_task_per_bucket(rows, census.n_buckets, census).write
@@ -135,21 +145,22 @@ class VersionedTable:
             writer = rows.write
         writer.format("parquet").option("maxRecordsPerFile", MAX_ROWS_PER_FILE).saveAsTable(version)
         self._written.append(version)
-        return Draft(version, self.spark.table(version))
+        return Draft(version, self.spark.table(version), current)
 
     def publish(self, draft: Draft, query: str = _ALL_ROWS, **marks) -> None:
         """Make a draft the current version, seen through `query`.
 
         `marks` become visible together with the rows, and later versions inherit them.
         """
-        previous = self.version()
-        marks = self._marks_of(previous) | marks
+        if self.version() != draft.replaces:
+            raise TableError(f"another job changed {self.name} in the meantime; run this one again")
+        marks = self._marks_of(draft.replaces) | marks
         if marks:
             setting = f"'{_MARKS_PROPERTY}' = {_literal(json.dumps(marks))}"
             self.spark.sql(f"ALTER TABLE {draft.name} SET TBLPROPERTIES ({setting})")
         self._point_at(draft.name, query)
         # The version just replaced stays, because a reader may be in the middle of it.
-        self._drop_written(keep=(draft.name, previous))
+        self._drop_written(keep=(draft.name, draft.replaces))
 
     def replace(self, rows: DataFrame, census: KeyCensus | None = None, **marks) -> DataFrame:
         """Replace schema and rows as one change, and return the table as read back."""
@@ -159,12 +170,14 @@ class VersionedTable:
     def append(self, rows: DataFrame, census: KeyCensus | None = None) -> None:
         """Add rows to the current version without rewriting it, matching columns by name.
 
-        Unlike `replace` this is no single change: readers can see part of an append.
+        Unlike `replace` this is no single change: readers can see part of an append. Only adopted
+        files are rewritten instead, because they are never changed.
         """
         version = self.version()
         details = _describe(self.spark, version)
         if details["type"] != "MANAGED":
-            raise TableError(f"{self.name} still consists of adopted files, which are never changed")
+            self.replace(self.read().unionByName(rows))
+            return
         stored = [column["name"] for column in details["columns"]]
         hidden = set(stored) - set(self.read().columns)
         rows = rows.select(*(F.lit(None).alias(name) if name in hidden else name for name in stored))
@@ -252,10 +265,6 @@ class AppendOnlyTable:
         self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION (part = {_literal(part)}) {_location(folder)}")
 
 
-def _column_list(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-
-
 class Warehouse:
     """A catalog database that holds the tables of the jobs."""
 
@@ -284,4 +293,5 @@ class Warehouse:
 
     def folder(self, name: str) -> str:
         """Return a path inside the database's own folder, for stream checkpoints and exported files."""
-        return f"{self.spark.catalog.getDatabase(self.database).locationUri.rstrip('/')}/{_identifier(name)}"
+        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        return f"{location.rstrip('/')}/{_identifier(name)}"

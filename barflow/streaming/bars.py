@@ -106,7 +106,7 @@ def audit_arriving_keys(bars: DataFrame, audits: VersionedTable, progress: Progr
         return totals.select("snapshot_id", "n_rows", redelivered, "n_keys", "n_distinct", *verdict)
 
     def add(totals: DataFrame, batch: DataFrame) -> DataFrame:
-        both = per_run(batch).unionByName(totals.select("snapshot_id", "n_rows", "n_keys", "n_distinct"))
+        both = totals.select("snapshot_id", "n_rows", "n_keys", "n_distinct").unionByName(per_run(batch))
         sums = (F.sum(name).alias(name) for name in ("n_keys", "n_distinct"))
         return with_verdict(both.groupBy("snapshot_id").agg(F.max("n_rows").alias("n_rows"), *sums))
 

@@ -16,7 +16,7 @@ from barflow.operators.responses import (
 from barflow.plans.backlog import RunLoader
 from barflow.plans.tables import LoadTables
 from barflow.schemas import RESPONSE_ARCHIVE, STAGE
-from barflow.sources.tables import VersionedTable, Warehouse
+from barflow.sources.tables import VersionedTable, Warehouse, in_full_files
 from barflow.streaming.batches import Progress, count_arrivals, fold_once
 
 HEALTH_WINDOW, HEALTH_SLIDE = "1 hour", "15 minutes"
@@ -59,7 +59,7 @@ class Inbox:
             new = distinct_requests(responses).join(known.select("request_id").distinct(), "request_id", "left_anti")
             self.outcomes.add(batch, _outcomes(new))
         failures = self.outcomes.read_part(batch).where(~is_accepted())
-        self.quarantine.add(batch, failures.select("symbol", *_RESPONSE))
+        self.quarantine.add(batch, in_full_files(failures.select("symbol", *_RESPONSE)))
 
 
 def _outcomes(responses: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def watch_fetch_health(responses: DataFrame, windows: VersionedTable, progress:
         return totals.withColumn("failure_share", sum(map(F.col, failures)) / F.col("n_requests"))
 
     def add(totals: DataFrame, batch: DataFrame) -> DataFrame:
-        both = per_window(batch.where("is_new")).unionByName(totals.drop("failure_share"))
+        both = totals.drop("failure_share").unionByName(per_window(batch.where("is_new")))
         return with_share(both.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in counts)))
 
     requests = parse_responses(responses).select("request_id", "fetched_at", reason)

@@ -56,9 +56,10 @@ def test_stages_are_loaded_or_refused(run, warehouse, folder):
 def test_a_history_goes_to_a_sql_database_and_comes_back(run, warehouse, folder, monkeypatch):
     monkeypatch.setenv("BARFLOW_JDBC_URL", f"jdbc:derby:memory:{warehouse.database};create=true")
     run("adopt", "--history-files", dataset_path(folder, "price_history"))
+    run("adopt", "--stage-files", dataset_path(folder, "staged_bars"))
     assert run("send-history", "--table", "quotes") == 0
-    assert run("import-history", "--table", "quotes", "--split-at", "5", "10.5") == 0
-    assert main(["set-up", "--database", warehouse.database, "--history", "imported", "--stage", "waiting"]) == 0
+    importing = ["import-history", "--table", "quotes", "--split-at", "5", "10.5", "--database", warehouse.database]
+    assert [main([*importing, "--history", name]) for name in ("imported", "quotes")] == [0, 1]
     assert_same_rows(warehouse.table("imported").read(), warehouse.table("quotes").read())
     assert run("send-stage", "--table", "stage") == 0
 

@@ -16,6 +16,7 @@ from barflow.operators.skew import KeyCensus, one_task_per_bucket
 from barflow.operators.upsert import upsert
 from barflow.schemas import HISTORY
 from barflow.sources.datasets import dataset_path, read_dataset
+from barflow.sources.tables import Warehouse
 from tests.support import assert_same_rows, final_plan, values
 
 
@@ -54,6 +55,25 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert values(log.read()) == [(1, "first")]
 
 
+def test_a_draft_is_not_published_over_another_jobs_change(spark, warehouse):
+    table = warehouse.table("t")
+    draft = table.draft(numbers(spark, 1))
+    warehouse.table("t").replace(numbers(spark, 2))
+    with pytest.raises(TableError, match="another job"):
+        table.publish(draft)
+    assert values(table.read()) == [(2,)]
+
+
+def test_a_database_may_lie_in_an_oddly_named_folder(spark, tmp_path):
+    folder = tmp_path / "it's 100% odd"
+    warehouse = Warehouse(spark, "oddly_placed", str(folder))
+    warehouse.append_only("log").add("a", numbers(spark, 1))
+    numbers(spark, 2).write.parquet(warehouse.folder("files"))
+    adopted = warehouse.table("t").adopt(warehouse.folder("files"), numbers(spark, 2).schema)
+    assert values(warehouse.append_only("log").read_part("a").union(adopted.read())) == [(1,), (2,)]
+    assert [path.name for path in tmp_path.iterdir()] == [folder.name]
+
+
 def test_marks_are_inherited_and_seen_by_other_objects(spark, warehouse):
     warehouse.table("t").replace(numbers(spark, 1), run={"it's": "a \\ {version}"}, batch=1)
     warehouse.table("t").replace(numbers(spark, 2), batch=2)
@@ -77,8 +97,9 @@ def test_adopted_files_are_never_changed(spark, warehouse, awkward_dir):
     path = Path(dataset_path(awkward_dir, "price_history"))
     content = path.read_bytes()
     table = warehouse.table("t", bucket_key="pk").adopt(str(path), HISTORY)
-    with pytest.raises(TableError, match="adopted"):
-        table.append(table.read())
+    n_rows = table.read().count()
+    table.append(table.read())
+    assert table.read().count() == 2 * n_rows
     with pytest.raises(TableError, match="exists"):
         table.adopt(str(path), HISTORY)
     table.replace(table.read().limit(1))
