@@ -50,7 +50,8 @@ _OPTIONS = {
     "--stage": {"default": "stage", "help": "stage table (default: %(default)s)"},
     "--responses": {"required": True, "help": "input with one run's responses"},
     "--bars": {"required": True, "help": "input with flat bars"},
-    "--watchlist": {"required": True, "help": "input with the symbol lists"},
+    "--watchlist": {"help": "input with the symbol lists"},
+    "--symbols": {"nargs": "+", "help": "the symbols themselves, instead of --watchlist"},
     "--series": {"default": MONTHLY_SERIES, "help": "member of a body that holds the bars (default: %(default)s)"},
     "--process-date": {"type": _process_date, "help": "yyyy-MM-dd; labels the run (default: today)"},
     "--service": {"required": True, "help": "address of the quote service; its key is read from BARFLOW_API_KEY"},
@@ -74,7 +75,8 @@ _OPTIONS = {
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
 _TABLES = ("--database", "--location", "--history", "--stage")
-_SERVICE = ("--watchlist", "--service", "--function", "--concurrency", "--per-minute", "--timeout", "--landed")
+_LISTS = ("--watchlist", "--symbols")
+_SERVICE = ("--service", "--function", "--concurrency", "--per-minute", "--timeout", "--landed")
 
 _COMMANDS: list[tuple[Callable[[Arguments], str | None], Sequence[str]]] = []
 
@@ -97,19 +99,19 @@ def daily_load(args: Arguments) -> str:
     return _shown(daily.run_daily_load(responses, tables, args.series, args.process_date))
 
 
-@command(*_TABLES, *_SERVICE, "--series")
+@command(*_TABLES, *_LISTS, *_SERVICE, "--series")
 def live_load(args: Arguments) -> str:
     """Fetch every listed symbol from the quote service, then run the daily load."""
     service, tables = _service(args), _tables(args)
-    watchlist, landed = _input(tables, args.watchlist, "watchlist"), tables.warehouse.table(args.landed)
+    watchlist, landed = _watchlist(tables, args), tables.warehouse.table(args.landed)
     return _shown(daily.run_live_load(watchlist, service, landed, tables, args.series))
 
 
-@command(*_TABLES, *_SERVICE)
+@command(*_TABLES, *_LISTS, *_SERVICE)
 def fetch(args: Arguments) -> None:
     """Make one request per list entry, and store each answer or failure."""
     service, tables = _service(args), _tables(args)
-    staging.land_responses(_input(tables, args.watchlist, "watchlist"), service, tables.warehouse.table(args.landed))
+    staging.land_responses(_watchlist(tables, args), service, tables.warehouse.table(args.landed))
 
 
 @command(*_TABLES, "--responses", "--series", "--process-date")
@@ -197,11 +199,11 @@ def drop_stale_labels(args: Arguments) -> None:
     maintenance.drop_stale_month_labels(_tables(args).history).show(truncate=False)
 
 
-@command(*_TABLES, "--watchlist")
+@command(*_TABLES, *_LISTS)
 def purge(args: Arguments) -> None:
     """Move the rows of symbols that are on no list to the table `<history>_purged`."""
     tables = _tables(args)
-    watchlist = _input(tables, args.watchlist, "watchlist")
+    watchlist = _watchlist(tables, args)
     archive = tables.warehouse.append_only(f"{args.history}_purged")
     maintenance.purge_unlisted_symbols(tables.history, watchlist, archive).show(truncate=False)
 
@@ -289,6 +291,15 @@ def _input(tables: LoadTables, source: str, dataset: str) -> DataFrame:
     return tables.warehouse.table(source).read()
 
 
+def _watchlist(tables: LoadTables, args: Arguments) -> DataFrame:
+    if bool(args.watchlist) == bool(args.symbols):
+        raise BarflowError("give either --watchlist or --symbols")
+    if args.watchlist:
+        return _input(tables, args.watchlist, "watchlist")
+    entries = [(number, 1, symbol) for number, symbol in enumerate(args.symbols, start=1)]
+    return tables.warehouse.spark.createDataFrame(entries, DATASETS["watchlist"])
+
+
 def _secret(variable: str) -> str:
     if not os.getenv(variable):
         raise BarflowError(f"set the environment variable {variable}")

@@ -89,7 +89,7 @@ def largest_task_share(rows: DataFrame) -> float:
 
 
 class Stopped(BaseException):
-    """Ends a job the way a kill would: the library catches nothing of this kind."""
+    """Ends a job the way a kill would. Not for use inside a stream, which would wait for its batch forever."""
 
 
 def fail_on_call(

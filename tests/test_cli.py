@@ -64,6 +64,16 @@ def test_a_history_goes_to_a_sql_database_and_comes_back(run, warehouse, folder,
     assert run("send-stage", "--table", "stage") == 0
 
 
+def test_a_live_load_against_an_unusable_address_lands_its_failures(run, warehouse, monkeypatch, caplog):
+    # The key is made up, and the address has a scheme that cannot even be tried.
+    monkeypatch.setenv("BARFLOW_API_KEY", "made-up-key")
+    assert run("live-load", "--symbols", "AAA", "BBB", "--service", "nowhere://quotes.invalid") == 1
+    error = "URLError: <urlopen error unknown url type: nowhere>"
+    assert values(warehouse.table("responses").read(), "symbol", "error") == [("AAA", error), ("BBB", error)]
+    assert "made-up-key" not in caplog.text
+    assert run("live-load", "--service", "nowhere://quotes.invalid") == 1
+
+
 def test_failures_end_with_a_message_and_status_one(run, folder, monkeypatch, caplog):
     monkeypatch.delenv("BARFLOW_API_KEY", raising=False)
     assert run("fetch", "--watchlist", "lists", "--service", "https://quotes.invalid") == 1

@@ -2,10 +2,10 @@
 
 import io
 import json
+import socket
 import time
 import traceback
-from email.message import Message
-from urllib.error import HTTPError
+from unittest.mock import Mock
 from urllib.parse import parse_qs, urlsplit
 from uuid import uuid4
 
@@ -16,10 +16,9 @@ from barflow.errors import DatabaseError
 from barflow.operators.constraints import conform
 from barflow.plans.staging import hand_stage_to_database, land_responses
 from barflow.schemas import STAGE, WATCHLIST
-from barflow.sources import quotes
 from barflow.sources.database import Database
 from barflow.sources.datasets import read_dataset
-from barflow.sources.quotes import QuoteService, http_get
+from barflow.sources.quotes import QuoteService
 from tests.support import assert_same_rows, frame, values
 
 ADDRESS, KEY = "https://quotes.invalid/query", "made up/key+1"
@@ -74,12 +73,23 @@ def test_requests_keep_to_their_rate():
     assert time.monotonic() - started >= 0.1
 
 
-def test_http_get_returns_refusals_and_decodes_text(monkeypatch):
-    def refuse(url, timeout):
-        raise HTTPError(url, 429, "Too Many Requests", Message(), io.BytesIO("später".encode() + b"\xff"))
-
-    monkeypatch.setattr(quotes, "urlopen", refuse)
-    assert http_get(ADDRESS, 1) == (429, "später\N{REPLACEMENT CHARACTER}")
+@pytest.mark.parametrize(
+    ("reply", "expected"),
+    [
+        (b"HTTP/1.1 200 OK\r\n\r\n\xc3\xa9\xff", {"status": 200, "body": "é\N{REPLACEMENT CHARACTER}"}),
+        (b"HTTP/1.1 429 No\r\nContent-Type: text/plain; charset=latin-1\r\n\r\n\xe9", {"status": 429, "body": "é"}),
+        (b"", {"error": "RemoteDisconnected: Remote end closed connection without response"}),
+    ],
+)
+def test_the_http_transport_on_a_connection_that_only_pretends(monkeypatch, reply, expected):
+    connection = Mock(makefile=lambda mode: io.BytesIO(reply))
+    connect = Mock(return_value=connection)
+    monkeypatch.setattr(socket, "create_connection", connect)
+    monkeypatch.setenv("no_proxy", "*")
+    assert QuoteService("http://quotes.invalid/query", KEY, timeout_seconds=7).ask("A&B") == expected
+    assert connect.call_args.args[:2] == (("quotes.invalid", 80), 7)
+    request = connection.sendall.call_args.args[0].decode()
+    assert request.startswith("GET /query?function=TIME_SERIES_MONTHLY&symbol=A%26B&apikey=made%20up%2Fkey%2B1 ")
 
 
 @pytest.fixture

@@ -1,6 +1,5 @@
 """Rows land in several files, shuffled and with copies, and each stream is killed and restarted on the way."""
 
-from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barflow.plans.tables import LoadTables
-from barflow.schemas import DATASETS, RESPONSE_ARCHIVE
+from barflow.schemas import DATASETS, FETCHED_BARS, RESPONSE_ARCHIVE
 from barflow.sources.datasets import dataset_path, stream_files
 from barflow.sources.tables import AppendOnlyTable, VersionedTable
 from barflow.streaming import bars, responses, sql
 from barflow.streaming.batches import Progress, UpsertTable
-from tests.support import arrow_table, assert_same_rows, body, fail_on_call, fields, run_sql, values
+from tests.support import arrow_table, assert_same_rows, body, fail_on_call, fields, flat_bar, run_sql, values
 
 
 def stage_bars(stream, warehouse, progress):
@@ -113,16 +112,31 @@ def test_refresh_loads_whole_runs_in_order_whenever_their_rows_land(spark, wareh
     ]
 
     land("late", (6, 1, "A", "6"), (7, 1, "C", "7"), (2, 2, "A", "2"))
-    for call in (3, 2):
-        fail_on_call(monkeypatch, VersionedTable, "publish", call, RuntimeError)
-    fail_on_call(monkeypatch, VersionedTable, "drop", 1, RuntimeError)
-    with suppress(StreamingQueryException):
+    # The batch's own stage is written first, then run 1. Run 2 fails, and so does its retry.
+    for call in (3, 4):
+        fail_on_call(monkeypatch, VersionedTable, "draft", call, RuntimeError)
+    with pytest.raises(StreamingQueryException, match="made to fail"):
         run()
-    monkeypatch.undo()
+    assert values(tables.history.read(), "pk", "close") == [("A1", 1.0), ("A1", 6.0), ("C1", 7.0)]
     assert values(run().history.read(), "pk", "close") == [("A1", 2.0), ("C1", 7.0)]
     assert tables.loaded_runs.read().count() == 8
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, warehouse, tmp_path):
+    table, stream = warehouse.table("result"), stream_files(spark, str(tmp_path), FETCHED_BARS)
+    running = bars.keep_newest_bars(stream, table, Progress(warehouse.folder("progress"), every="1 second"))
+    try:
+        for run, newest in [(2, 2), (1, 2), (3, 3)]:
+            row = flat_bar("A", "1", snapshot_id=run, request_id=run)
+            # Spark skips a file whose name starts with a dot, so it never sees one half written.
+            pq.write_table(arrow_table([row], FETCHED_BARS), tmp_path / ".landing")
+            (tmp_path / ".landing").rename(tmp_path / f"{run}.parquet")
+            running.processAllAvailable()
+            assert values(table.read(), "snapshot_id") == [(newest,)]
+    finally:
+        running.stop()
+
+
 def test_upsert_table_clears_out_its_losers(spark, warehouse):
     table = warehouse.table("t")
     batches = [spark.sql(f"SELECT id AS k, {version} AS version FROM range(0, 4, 1, 1)") for version in (1, 3, 2)]
