@@ -15,6 +15,7 @@ import os
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.errors import BarflowError
@@ -352,6 +353,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("barflow").setLevel(logging.INFO)
     try:
         return EXIT_STATUS[args.run(args) or OK]
-    except BarflowError as failure:
-        log.error("%s", failure)
+    except (BarflowError, AnalysisException) as failure:
+        log.error("%s", str(failure).splitlines()[0])
         return EXIT_STATUS[ERROR]

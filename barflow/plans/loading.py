@@ -78,12 +78,12 @@ def append_stage(tables: LoadTables) -> DataFrame:
 
 
 def set_up_history(tables: LoadTables) -> DataFrame:
-    """Create the history if absent and give it the valid staged rows as its first load.
+    """Create the history if absent and give it the valid rows of a waiting stage as its first load.
 
     A history that has rows is left alone, so the setup can be repeated, also after it was cut short.
     """
     tables.history.create_if_absent(HISTORY)
-    if tables.history.read().isEmpty():
+    if tables.stage.exists() and tables.history.read().isEmpty():
         check_stage(tables)
         staged = tables.stage.read()
         tables.history.replace(valid_rows(staged), KeyCensus.of(staged, on=[KEY]))

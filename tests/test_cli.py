@@ -78,6 +78,8 @@ def test_failures_end_with_a_message_and_status_one(run, folder, monkeypatch, ca
     monkeypatch.delenv("BARFLOW_API_KEY", raising=False)
     assert run("fetch", "--watchlist", "lists", "--service", "https://quotes.invalid") == 1
     assert run("stage", "--responses", dataset_path(folder, "responses"), "--series", "Weekly Time Series") == 1
+    assert [run("audit"), run("set-up"), run("audit")] == [1, 0, 1], "neither a missing nor an empty history passes"
+    assert "TABLE_OR_VIEW_NOT_FOUND" in caplog.text
     assert "BARFLOW_API_KEY" in caplog.text
     assert "all 1 requests failed" in caplog.text
     with pytest.raises(SystemExit):
