@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.errors import BarflowError
 from barflow.operators.audit import ERROR, count_keys, key_status
 from barflow.operators.bars import with_derived_columns, with_key, with_midpoint
 from barflow.operators.constraints import conform, is_invalid
@@ -44,10 +45,11 @@ class RunLoader:
         """Return one record per finished run of this delivery."""
         return self.records.read().where(F.col("delivery") == self.delivery).drop("part")
 
-    def load(self, staged: DataFrame, expected_runs: Iterable[int] = ()) -> None:
+    def load(self, staged: DataFrame, expected_runs: Iterable[int] = (), after: int | None = None) -> None:
         """Load staged rows by ascending `snapshot_id`, skipping finished runs and retrying a failed one once.
 
-        Any of `expected_runs` that has no rows is recorded as empty.
+        Any of `expected_runs` that has no rows is recorded as empty. Nothing is loaded if some run is
+        older than the run `after`.
         """
         run, invalid = F.col("snapshot_id"), F.col("invalid")
         conformed = conform(staged, keep=["snapshot_id"])
@@ -57,6 +59,8 @@ class RunLoader:
             bars = stage.replace(conformed.withColumn("invalid", is_invalid(conformed)))
             counted = bars.groupBy(run).agg(F.count_if(~invalid), F.count_if(invalid)).collect()
             counts = dict.fromkeys(expected_runs, (0, 0)) | {row[0]: row[1:] for row in counted}
+            if after is not None and min(counts, default=after) < after:
+                raise BarflowError(f"run {min(counts)} would overwrite the newer run {after}; use a backfill instead")
             for snapshot_id, (n_valid, n_rejected) in sorted(counts.items()):
                 rows = bars.where((run == snapshot_id) & ~invalid).select(*HISTORY.names)
                 try:
@@ -108,11 +112,12 @@ def load_backlog(flat_bars: DataFrame, tables: LoadTables) -> DataFrame:
     """Load every unfinished run of `flat_bars` in order, and return the records of all finished runs.
 
     Redelivered rows count once, and invalid bars stay out. Call it again after a stop to carry on.
+    A run that turns up after later ones were loaded is an error, because its bars are out of date.
     """
     loader = RunLoader(tables)
     finished = [row.snapshot_id for row in loader.finished_runs().select("snapshot_id").collect()]
     waiting = _delivered_bars(flat_bars).where(~F.col("snapshot_id").isin(finished)).distinct()
-    loader.load(with_derived_columns(waiting))
+    loader.load(with_derived_columns(waiting), after=max(finished, default=None))
     return loader.finished_runs()
 
 
