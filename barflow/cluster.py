@@ -23,6 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """Name a folder in the shared one that nothing has written to yet."""
+    return f"{shared_folder(spark)}/barflow-{uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
@@ -31,7 +36,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: smaller for wide rows, and later steps read only the columns they use."""
-    folder = f"{shared_folder(rows.sparkSession)}/barflow-{uuid4().hex}"
+    folder = scratch_path(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
