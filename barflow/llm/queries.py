@@ -14,22 +14,38 @@ from barflow.llm.datasets import read_corpus
 from barflow.llm.decontamination import find_benchmark_overlap
 from barflow.llm.jaccard import JaccardJoin
 from barflow.llm.line_dedup import remove_boilerplate_lines
+from barflow.llm.neighbours import GraphIndex
 from barflow.llm.packing import pack_documents
+from barflow.llm.pseudo_likelihood import MaskedModel
+from barflow.llm.site_styles import extract_main_text
 from barflow.llm.token_files import TokenFiles
 from barflow.llm.tokenizing import tokenizer_file
 from barflow.llm.toxicity import ToxicityModel
 
+QUERY_EVERY, N_NEIGHBOURS = 50, 5
 STORED_END_ID = 0
 PACKED_END_ID, SEQUENCE_TOKENS = 2, 1024
 N_FOLDS, TOXIC_FROM = 5, 0.5
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest others of every fiftieth."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return GraphIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), N_NEIGHBOURS)
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back where each lies and a checksum of its ids."""
     files = TokenFiles.write(read_corpus(spark, data_dir, "documents"), scratch_path(spark), tokenizer_file(), STORED_END_ID)
     return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article from every page."""
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and list every piece with a checksum of its ids."""
     pieces = pack_documents(read_corpus(spark, data_dir, "documents"), tokenizer_file(), PACKED_END_ID, SEQUENCE_TOKENS)
@@ -37,6 +53,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on all documents, and score each with it."""
+    documents = read_corpus(spark, data_dir, "documents")
+    return documents.select("doc_id", MaskedModel.fit(documents).score().alias("scores")).select("doc_id", "scores.*")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that has not seen the labels of the held-out fifth."""
     documents, labels = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels")
