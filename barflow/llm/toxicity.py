@@ -78,7 +78,7 @@ class ToxicityModel:
 
         At most `max_labelled` labels are used, chosen by a hash of their `doc_id`. Other label values
         are ignored, and conflicting ones count as toxic. Without toxic words to learn, as with one
-        class or no labels, every document scores the smoothed share of toxic labels.
+        class or no labels, every document scores the smoothed share of toxic labels, or below 0.5 if there are none.
         """
         toxic = F.col("toxic").cast("int")
         known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
@@ -95,7 +95,8 @@ class ToxicityModel:
         # Rounded, so that the rows collected are few however often the labelled documents repeat.
         weighed = examples.mapInArrow(weigh, "evidence double, toxic int")
         groups = weighed.groupBy(F.round(F.log1p("evidence"), 3), "toxic").count().collect()
-        intercept, slope = _logistic_fit(*np.array(sorted(groups), float).reshape(-1, 3).T)
+        # One imagined clean text without evidence makes clean the verdict where nothing is known.
+        intercept, slope = _logistic_fit(*np.array(sorted([(0, 0, 1), *groups]), float).T)
         return replace(uncalibrated, intercept=intercept, slope=slope)
 
     def verdict(self, text: str | Column = "text") -> Column:
