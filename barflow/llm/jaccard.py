@@ -31,6 +31,7 @@ from barflow.llm.words import NOT_SPACE, Words
 from barflow.operators.components import connected_components
 from barflow.operators.skew import balanced_join
 
+_PACKED = "block long, numbers binary, owners binary"
 _PANEL_COLUMNS = 2048
 _PAIRS_AT_ONCE = 1 << 21
 
@@ -120,31 +121,31 @@ class JaccardJoin:
 
     def _unshared_counts(self, texts: DataFrame, n_entries: int) -> DataFrame:
         """Count for each set the shingles that no other has. Cutting hashes to 32 bits can only count too few."""
-        n_blocks = n_entries // (2 * self.entries_per_block) + 1
+        n_blocks = n_entries // self.entries_per_block + 1
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, 8 * self.entries_per_block):
+            for batch in small_batches(batches, 4 * self.entries_per_block):
                 parts = [self.shingle_sets(small["text"]) for small in small_batches([batch])]
                 shingles, sizes, digests = map(np.concatenate, zip(*parts))
                 # Each column leaves a batch once, so a shingle that every document has swamps no block.
                 kept, owners = _sole_owners(shingles, np.repeat(digests, sizes))
-                blocks = (shingles[kept] >> 32) % n_blocks
-                order = np.lexsort((kept, blocks))
-                cuts = np.append(run_starts(blocks[order]), len(order))
-                yield pa.record_batch({
-                    "block": blocks[order[cuts[:-1]]],
-                    "columns": binary_column(shingles[kept[order]].astype(np.int32), cuts),
-                    "owners": binary_column(owners[order], cuts),
-                })
+                in_order = np.argsort(kept)
+                columns = shingles[kept[in_order]]
+                yield _packed((columns >> 32) % n_blocks, columns, owners[in_order])
 
         def count(block: pa.Table) -> pa.Table:
-            _, owners = _sole_owners(flat_values(block["columns"], np.int32)[0], flat_values(block["owners"], np.int64)[0])
+            _, owners = _sole_owners(*_unpacked(block))
             digests, counts = np.unique(owners[owners != 0], return_counts=True)
-            return pa.table({"digest": digests, "n_unshared": counts})
+            return pa.table(_packed(digests % n_blocks, counts, digests))
 
-        dealt = texts.select("text").mapInArrow(deal, "block long, columns binary, owners binary")
-        counts = dealt.groupBy("block").applyInArrow(count, "digest long, n_unshared long")
-        return counts.groupBy("digest").agg(F.sum("n_unshared").alias("n_unshared"))
+        def add_up(block: pa.Table) -> pa.Table:
+            counts, owners = _unpacked(block)
+            digests, places = np.unique(owners, return_inverse=True)
+            return pa.table({"digest": digests, "n_unshared": np.bincount(places, counts).astype(np.int64)})
+
+        by_column = texts.select("text").mapInArrow(deal, _PACKED).groupBy("block")
+        by_row = by_column.applyInArrow(count, _PACKED).groupBy("block")
+        return by_row.applyInArrow(add_up, "digest long, n_unshared long")
 
     def _candidate_shingles(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
         wanted = HashFilter.of(candidates.select(F.xxhash64("key").alias("hash")), "hash")
@@ -263,6 +264,21 @@ def _panel(n_rows: int, rows: np.ndarray, starts: np.ndarray, counts: np.ndarray
     return panel
 
 
+def _packed(blocks: np.ndarray, numbers: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    """Put all entries for a block into one row, which Spark moves far faster than a row for each."""
+    order = np.argsort(blocks, kind="stable")
+    cuts = np.append(run_starts(blocks[order]), len(order))
+    return pa.record_batch({
+        "block": blocks[order[cuts[:-1]]],
+        "numbers": binary_column(numbers[order].astype(np.int32), cuts),
+        "owners": binary_column(owners[order], cuts),
+    })
+
+
+def _unpacked(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return flat_values(block["numbers"], np.int32)[0], flat_values(block["owners"], np.int64)[0]
+
+
 def _sole_owners(columns: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return one position of each distinct column, and the column's only owner, or 0 if it has several."""
     order = np.argsort(columns)
