@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import binary_column, ranges
+from barflow.llm.arrays import binary_column, flat_values, ranges
 from barflow.llm.tokenizing import SharedTokenizer
 
 DOCUMENTS_PER_SHARD = 32_768
 _SEQUENCE_BITS = 32
-_PIECES = "doc_id long, piece int, start long, length long, ids binary, id_bytes int, shard long"
+_PIECES_AT_ONCE = 1000
+_PIECES = "doc_id long, piece int, start long, length long, ids binary, shard long"
 
 
 class BestFit:
@@ -61,7 +62,7 @@ def pack_documents(
 
     Only a longer document is cut: its first piece takes the remainder and the others are full. Returns
     `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, `ids` (little-endian
-    unsigned integers of `id_bytes` bytes), `sequence_id` and `offset` (gapless from 0).
+    unsigned 32-bit integers), `sequence_id` and `offset` (gapless from 0).
 
     A null or empty text is just its end id. Every row is packed, also one that repeats another or has
     no id. Ties in length go to the smaller id.
@@ -69,6 +70,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     tokenizer = SharedTokenizer.load(documents.sparkSession, tokenizer_path, end_id)
+    id_type = tokenizer.id_type
     n_shards = max(1, -(-documents.count() // documents_per_shard))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,13 +84,12 @@ def pack_documents(
                 "start": cuts[:-1] - offsets[rows],
                 "length": np.diff(cuts),
                 "ids": binary_column(ids, cuts),
-                "id_bytes": np.full(len(rows), ids.itemsize, np.int32),
                 "shard": batch["shard"].take(rows),
             })
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sequences = None, None
-        for batch in batches:
+        for batch in (whole[start : start + _PIECES_AT_ONCE] for whole in batches for start in range(0, len(whole), _PIECES_AT_ONCE)):
             places = []
             for shard, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):
                 if shard != current:
@@ -96,7 +97,10 @@ def pack_documents(
                 sequence, offset = sequences.place(length)
                 places.append(((shard << _SEQUENCE_BITS) + sequence, offset))
             sequence_ids, offsets = np.array(places, np.int64).reshape(-1, 2).T
-            yield batch.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
+            # Ids travel in as few bytes as the vocabulary allows.
+            ids, cuts = flat_values(batch["ids"], id_type)
+            placed = {"ids": binary_column(ids.astype("<u4"), cuts), "sequence_id": sequence_ids, "offset": offsets}
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | placed)
 
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))
     pieces = documents.select(F.col("doc_id").cast("long"), "text", shard.alias("shard")).mapInArrow(cut, _PIECES)
@@ -106,13 +110,12 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per sequence: `ids`, `id_bytes`, and the `doc_ids` and `lengths` of its pieces."""
+    """Join packed pieces into one row per sequence: `ids`, and the `doc_ids` and `lengths` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    sequences = pieces.groupBy("sequence_id", "id_bytes").agg(in_order.alias("pieces"))
+    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
-        "id_bytes",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
     )

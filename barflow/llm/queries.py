@@ -1,15 +1,9 @@
 """Each corpus operator applied, with its production settings, to a whole dataset of a data folder."""
 
-import zlib
-from collections.abc import Iterator
-from itertools import pairwise
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.cluster import scratch_path
-from barflow.llm.arrays import flat_values
 from barflow.llm.datasets import read_corpus
 from barflow.llm.decontamination import find_benchmark_overlap
 from barflow.llm.jaccard import JaccardJoin
@@ -49,7 +43,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and list every piece with a checksum of its ids."""
     pieces = pack_documents(read_corpus(spark, data_dir, "documents"), tokenizer_file(), PACKED_END_ID, SEQUENCE_TOKENS)
-    checksum = _checksum_as_32_bit("ids", "id_bytes").alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
@@ -92,13 +86,3 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the lines that its source repeats."""
     cleaned = remove_boilerplate_lines(read_corpus(spark, data_dir, "documents"), "source")
     return cleaned.select("doc_id", "source", "text", "n_removed_lines")
-
-
-def _checksum_as_32_bit(ids: str, id_bytes: str) -> Column:
-    @F.arrow_udf("long")
-    def checksum(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for column, widths in batches:
-            values, offsets = flat_values(column, f"<u{widths[0].as_py()}")
-            yield pa.array([zlib.crc32(values[start:end].astype("<u4")) for start, end in pairwise(offsets)], pa.int64())
-
-    return checksum(ids, id_bytes)

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 from barflow.llm.arrays import binary_column, flat_values, offsets_of, small_batches
 
-REMEMBERED_PIECES = 1_000_000
-_BATCH_BYTES = 6_000_000
+REMEMBERED_PIECES = 500_000
+_BATCH_BYTES = 3_000_000
 _PIECES_PER_CALL = 2048
 
 

@@ -103,11 +103,11 @@ def test_pieces_rebuild_their_documents_and_fill_sequences_without_gaps(spark, r
         ids = (*plain_ids(text), 2)
         ends = range(len(ids) % 128 or 128, len(ids) + 1, 128)
         expected.update((doc_id, number, max(0, end - 128), ids[max(0, end - 128) : end]) for number, end in enumerate(ends))
-    assert Counter((p.doc_id, p.piece, p.start, tuple(np.frombuffer(p.ids, "<u2").tolist())) for p in pieces) == expected
+    assert Counter((p.doc_id, p.piece, p.start, tuple(np.frombuffer(p.ids, "<u4").tolist())) for p in pieces) == expected
 
     sequences = defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert 2 * piece.offset == len(sequences[piece.sequence_id]) <= 2 * (128 - piece.length)
+        assert 4 * piece.offset == len(sequences[piece.sequence_id]) <= 4 * (128 - piece.length)
         sequences[piece.sequence_id] += piece.ids
     assert len(sequences) <= sum(piece.length for piece in pieces) / 128 + 12
     assert dict(assemble_sequences(packed).select("sequence_id", "ids").collect()) == sequences
