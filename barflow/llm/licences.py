@@ -6,6 +6,7 @@ vectors, as a join on terms. Each distinct passage is compared once, however man
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,23 +88,26 @@ def _terms(text: str) -> Column:
 def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
     """Give the hash of each passage that resembles a template its `match`, a struct that sorts the best first."""
     wordings = [(name, text) for name, texts in templates.items() for text in (*texts, f"SPDX-License-Identifier: {name}")]
-    known = passages.sparkSession.createDataFrame(wordings, "licence string, wording string")
+    known = passages.sparkSession.createDataFrame(pa.table(list(zip(*wordings)), ["licence", "wording"])).coalesce(1)
     tf = (1 + F.log(F.count("*"))).alias("tf")
 
     # A term is as telling as it is rare among the licences. One that no template has is the rarest of all.
     def idf(n_licences: Column) -> Column:
         return 1 + F.log((1 + len(templates)) / (1 + n_licences))
 
-    known_terms = known.withColumn("term", F.explode(_terms("wording"))).groupBy("licence", "wording", "term").agg(tf)
+    known_terms = known.select("licence", F.xxhash64("wording").alias("wording"), F.explode(_terms("wording")).alias("term"))
+    known_terms = materialize(known_terms.groupBy("licence", "wording", "term").agg(tf))
     rarities = known_terms.groupBy("term").agg(idf(F.count_distinct("licence")).alias("idf"))
     weighted = known_terms.join(rarities, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     norms = weighted.groupBy("licence", "wording").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
-    posting = F.struct("licence", F.xxhash64("wording").alias("wording"), "weight", "norm")
+    posting = F.struct("licence", "wording", "weight", "norm")
     postings = weighted.join(norms, ["licence", "wording"]).groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
+    # Hashed in a step of its own, or Spark would hash the whole passage again for each of its terms.
+    hashed = passages.select(F.xxhash64("passage").alias("passage"), _terms("passage").alias("terms"))
+    terms = hashed.select("passage", F.explode_outer("terms").alias("term"))
     # The templates came from one Python mapping, which bounds the broadcast.
-    terms = passages.select(F.xxhash64("passage").alias("passage"), F.explode(_terms("passage")).alias("term"))
-    vectors = terms.groupBy("passage", "term").agg(tf).join(F.broadcast(postings), "term", "left")
+    vectors = terms.groupBy("passage", "term").agg(tf).join(F.broadcast(materialize(postings)), "term", "left")
     vectors = vectors.select("passage", "postings", (F.col("tf") * F.coalesce("idf", idf(F.lit(0)))).alias("own_weight"))
     lengths = vectors.groupBy("passage").agg(F.sqrt(F.sum(F.pow("own_weight", 2))).alias("length"))
     products = vectors.select("passage", "own_weight", F.inline("postings")).groupBy("passage", "licence", "wording", "norm")
@@ -118,7 +122,7 @@ def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]],
         "licence",
         (-F.col("distance")).alias("similarity"),
     )
-    return best.select("passage", match.alias("match"))
+    return materialize(best.select("passage", match.alias("match")))
 
 
 def _statement() -> Column:
