@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.errors import BarflowError
 from barflow.operators.audit import DUPLICATES, ERROR, OK, audit_key
 from barflow.plans import backlog, daily, loading, maintenance, staging
+from barflow.plans.changes import ChangeLog
+from barflow.plans.database import DatabaseHistory
+from barflow.plans.refresh import refresh as refresh_day
 from barflow.plans.tables import LoadTables
 from barflow.plans.template import parse_process_date
 from barflow.schemas import DATASETS, MONTHLY_SERIES
@@ -166,6 +169,19 @@ def load_backlog(args: Arguments) -> None:
     backlog.load_backlog(_input(tables, args.bars, "fetched_bars"), tables).orderBy("snapshot_id").show(truncate=False)
 
 
+@command(*_TABLES, "--bars", "--process-date")
+def catch_up(args: Arguments) -> None:
+    """Take in all flat bars that landed by the end of the process date and are still waiting."""
+    tables = _tables(args)
+    refresh_day(_input(tables, args.bars, "fetched_bars"), tables, parse_process_date(args.process_date))
+
+
+@command(*_TABLES)
+def fold(args: Arguments) -> None:
+    """Rewrite the stored history with its logged changes in it, which makes reading it cheap again."""
+    ChangeLog(_tables(args)).fold()
+
+
 @command(*_TABLES, "--bars")
 def backfill(args: Arguments) -> str:
     """Load stored runs in one go, by way of the stage."""
@@ -215,6 +231,15 @@ def send_stage(args: Arguments) -> None:
     _send(_tables(args).stage, args.table)
 
 
+@command(*_TABLES, "--table")
+def load_in_database(args: Arguments) -> str:
+    """Upsert the stage's valid rows into a history table in the SQL database, and audit its keys there."""
+    tables = _tables(args)
+    history = DatabaseHistory(tables.warehouse.spark, _database(), args.table, f"{args.table}_stage")
+    history.load(tables.stage.read(), tables.warehouse.table(f"{args.stage}_rejected"))
+    return history.verdict()
+
+
 @command(*_TABLES, "--table")
 def send_history(args: Arguments) -> None:
     """Replace a table in the SQL database with the history, for those who query it there."""

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.cluster import checkpoint, materialize
-from barflow.errors import BarflowError
+from barflow.cluster import checkpoint, scratch_path
 from barflow.functions.nested import last_entries, translated
 from barflow.functions.redaction import count_api_keys, redact_api_keys
 from barflow.operators.ordering import with_position
 from barflow.operators.responses import ANY_FIELDS, HTTP_OK, distinct_requests, is_accepted, parse_responses
-from barflow.schemas import BAR_VALUES, FIELD_COLUMNS, MONTHLY_SERIES
+from barflow.schemas import BAR_VALUES, BARS, FIELD_COLUMNS, MONTHLY_SERIES
 from barflow.sources.tables import VersionedTable
 
-MAX_INFERRED_COLUMNS = 10_000
-
 
 def compact_archive(archive: DataFrame, compacted: VersionedTable) -> DataFrame:
     """Write a new archive of only those responses whose series differs from the symbol's previous one.
@@ -51,48 +48,47 @@ def write_bars_with_inferred_columns(archive: DataFrame, folder: str) -> DataFra
     """Write all bars to a new `folder` with one text column for each field that the service ever sent.
 
     Return one row per `field`: its `column_name`, how many bars fill it and do not, and its longest
-    value. The five known fields get their plain names and any other keeps its own. If Spark would
-    confuse that with another column, the table has it under the numbered name in `stored_as`.
+    value. The five known fields get their plain names. Any other keeps its own, case included, so
+    reading the table may take `spark.sql.caseSensitive`. Only a field named exactly like one of the seven
+    usual columns gets " (2)" appended, until its name is free.
     """
-    bars = materialize(
+    spark, unpacked = archive.sparkSession, scratch_path(archive.sparkSession)
+    entries = (
         parse_responses(distinct_requests(archive), fields=ANY_FIELDS)
         .select("symbol", F.inline("bars").alias("week_from", "fields"))
         .withColumn("fields", F.map_from_entries(last_entries(F.col("fields"))))
     )
+    entries.write.parquet(unpacked)
+    bars = spark.read.schema(entries.schema).parquet(unpacked)
     profile = checkpoint(
         bars.select(F.explode("fields").alias("field", "value"))
         .groupBy("field")
         .agg(F.count("value").alias("n_filled"), F.max(F.length("value")).alias("max_length"))
     )
-    fields = [row.field for row in profile.select("field").limit(MAX_INFERRED_COLUMNS + 1).collect()]
-    if len(fields) > MAX_INFERRED_COLUMNS:
-        raise BarflowError(f"over {MAX_INFERRED_COLUMNS} field names are too many for columns; flatten the series")
+    # One name for each column of the table to be written.
+    names = _column_names({row.field for row in profile.select("field").collect()})
 
-    stored_as = _distinct_column_names(fields)
-    columns = (F.col("fields")[field].alias(name) for field, name in stored_as.items())
-    bars.select("week_from", "symbol", *columns).write.parquet(folder)
+    case_sensitive = spark.newSession()
+    case_sensitive.conf.set("spark.sql.caseSensitive", "true")
+    columns = (F.col("fields")[field].alias(name) for field, name in names.items())
+    case_sensitive.read.schema(entries.schema).parquet(unpacked).select("week_from", "symbol", *columns).write.parquet(folder)
 
     field = F.col("field")
     return profile.select(
         field,
-        F.coalesce(translated(field, FIELD_COLUMNS), field).alias("column_name"),
+        F.coalesce(translated(field, {old: new for old, new in names.items() if old != new}), field).alias("column_name"),
         "n_filled",
         (bars.count() - F.col("n_filled")).alias("n_null"),
         "max_length",
-        translated(field, stored_as).alias("stored_as"),
     )
 
 
-def _distinct_column_names(fields: list[str]) -> dict[str, str]:
+def _column_names(fields: set[str]) -> dict[str, str]:
     names = {field: name for field, name in FIELD_COLUMNS.items() if field in fields}
-    taken = {"", "week_from", "symbol", *names.values()}
-    for field in sorted(set(fields) - set(names)):
-        name, number = field, 1
-        while name.lower() in taken:
-            number += 1
-            name = f"{field} ({number})"
-        names[field] = name
-        taken.add(name.lower())
+    for field in sorted(fields - set(names)):
+        names[field] = field
+        while field in BARS.names and names[field] in fields:
+            names[field] += " (2)"
     return names
 
 

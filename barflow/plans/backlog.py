@@ -1,21 +1,27 @@
 """Catching up on many stored runs: one by one with a record of each, or all in one go."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import asdict
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from barflow.cluster import materialize
 from barflow.errors import BarflowError
-from barflow.operators.audit import ERROR, count_keys, key_status
+from barflow.operators.arrivals import keep_new
+from barflow.operators.audit import DUPLICATES, ERROR, OK
 from barflow.operators.bars import with_derived_columns, with_key, with_midpoint
-from barflow.operators.constraints import conform, is_invalid
-from barflow.operators.skew import KeyCensus, balanced_join
-from barflow.operators.upsert import upsert
+from barflow.operators.constraints import conform, invalid_rows, is_invalid
+from barflow.operators.skew import balanced_join
+from barflow.plans.changes import ChangeLog, net_deltas, next_part
 from barflow.plans.loading import LOADED, REFUSED, Load, load_stage
 from barflow.plans.tables import LoadTables
 from barflow.schemas import BARS, HISTORY, KEY, LOADED_RUNS, STAGE
+from barflow.sources.tables import VersionedTable, in_full_files
 
 log = logging.getLogger(__name__)
 
@@ -23,104 +29,149 @@ EMPTY = "empty"
 
 
 class RunLoader:
-    """Upserts runs in order, each exactly once however often the job is stopped and started.
+    """Upserts runs as if in order, each exactly once, whenever they land and however often the job is stopped.
 
-    A run's record is published as a mark on the very version of the history that holds its rows, and
-    copied to `tables.loaded_runs` afterwards. A stop before publishing leaves no trace of the run.
-    After a stop between the two steps, the next start copies the record.
+    The deltas of all waiting runs are worked out in one pass, and then published run by run, each with its
+    record. A run counts as finished while it has as many bars as its record says. If a finished run has
+    grown, or an earlier one turns up, it and the finished runs after it are corrected in one change.
 
-    With `whole_runs`, one invalid bar refuses its run; otherwise only that bar stays out. Runs count
-    as finished per `delivery`, so a later delivery can load a run again when more of it has arrived.
+    With `whole_runs`, one invalid bar refuses its run, however late it lands. Otherwise only that bar stays out.
     """
 
-    def __init__(self, tables: LoadTables, whole_runs: bool = False, delivery: str = "backlog"):
-        self.warehouse, self.history, self.records = tables.warehouse, tables.history, tables.loaded_runs
-        self.whole_runs = whole_runs
-        self.delivery = delivery
-        self.history.create_if_absent(HISTORY)
-        self.records.create_if_absent(LOADED_RUNS)
-        self._copy_last_record()
+    def __init__(self, tables: LoadTables, whole_runs: bool = False):
+        self.warehouse, self.changes, self.whole_runs = tables.warehouse, ChangeLog(tables), whole_runs
 
     def finished_runs(self) -> DataFrame:
-        """Return one record per finished run of this delivery."""
-        return self.records.read().where(F.col("delivery") == self.delivery).drop("part")
+        return self.changes.records(LOADED_RUNS)
 
-    def load(self, staged: DataFrame, expected_runs: Iterable[int] = (), after: int | None = None) -> None:
-        """Load staged rows by ascending `snapshot_id`, skipping finished runs and retrying a failed one once.
+    def load(self, staged: DataFrame, expected_runs: Iterable[int] = ()) -> None:
+        """Load staged rows by their `snapshot_id`, and retry a failed run once.
 
-        Any of `expected_runs` that has no rows is recorded as empty. Nothing is loaded if some run is
-        older than the run `after`.
+        `staged` must hold all that is known of its runs, and of the finished runs after any that has
+        changed. Any of `expected_runs` that has no rows is recorded as empty.
         """
-        run, invalid = F.col("snapshot_id"), F.col("invalid")
-        conformed = conform(staged, keep=["snapshot_id"])
-        # One folder per run, so that the input is read and checked once however many runs are waiting.
-        stage = self.warehouse.table(f"backlog_{uuid4().hex[:8]}", partition_key="snapshot_id")
+        run, invalid, n_bars = F.col("step"), F.col("invalid"), F.col("delta")
+        conformed = conform(staged, keep=["snapshot_id"]).withColumnRenamed("snapshot_id", "step")
+        bars = conformed.groupBy(*conformed.columns).agg(F.count("*").alias("delta"))
+        bars = materialize(bars.withColumn("invalid", is_invalid(bars)))
+        counted = bars.groupBy(run).agg(F.sum(n_bars), F.sum(invalid.cast("int") * n_bars)).collect()
+        counts = dict.fromkeys(expected_runs, (0, 0)) | {row[0]: row[1:] for row in counted}
+        finished = self.changes.records_from(min(counts, default=0))
+        changed = [number for number in counts if finished.get(number, {}).get("n_bars") != counts[number][0]]
+        if not changed:
+            return
+        for number, record in finished.items():
+            if number >= min(changed) and counts.get(number, (0,))[0] < record["n_bars"]:
+                raise BarflowError(f"run {min(changed)} has changed, so all bars of run {number} are needed again")
+
+        waiting = {number: counts.get(number, (0, 0)) for number in sorted({*counts, *finished}) if number >= min(changed)}
+        deltas = self.warehouse.table(f"backlog_{uuid4().hex[:8]}", partition_key="step")
         try:
-            bars = stage.replace(conformed.withColumn("invalid", is_invalid(conformed)))
-            counted = bars.groupBy(run).agg(F.count_if(~invalid), F.count_if(invalid)).collect()
-            counts = dict.fromkeys(expected_runs, (0, 0)) | {row[0]: row[1:] for row in counted}
-            if after is not None and min(counts, default=after) < after:
-                raise BarflowError(f"run {min(counts)} would overwrite the newer run {after}; use a backfill instead")
-            for snapshot_id, (n_valid, n_rejected) in sorted(counts.items()):
-                rows = bars.where((run == snapshot_id) & ~invalid).select(*HISTORY.names)
-                try:
-                    self._load_run(snapshot_id, rows, n_valid, n_rejected)
-                except Exception:
-                    log.warning("run %d failed; trying once more", snapshot_id, exc_info=True)
-                    self._copy_last_record()
-                    self._load_run(snapshot_id, rows, n_valid, n_rejected)
+            records = _twice(partial(self._work_out, bars.where(~invalid).drop("invalid"), waiting, deltas))
+            corrected = [number for number in records if number <= max(finished, default=number - 1)]
+            for numbers in filter(None, [corrected, *([number] for number in records if number not in corrected)]):
+                own = {number: records[number] for number in numbers}
+                _twice(partial(self.changes.commit, next_part(self.changes.log), deltas.read().where(run.isin(numbers)), own))
+                log.info("finished %s", own)
         finally:
-            stage.drop()
-
-    def _load_run(self, snapshot_id: int, rows: DataFrame, n_valid: int, n_rejected: int) -> None:
-        record = {"delivery": self.delivery, "snapshot_id": snapshot_id, "n_rejected": n_rejected}
-        if self.records.has(_part_name(record)):
-            return
-        before = self.history.read()
-        refused = self.whole_runs and n_rejected > 0
-        if refused or not n_valid:
-            record |= {"status": REFUSED if refused else EMPTY, "verdict": ERROR}
-            record |= {"n_deleted": 0, "n_inserted": 0, "n_rows": before.count()}
-        else:
-            census = KeyCensus.of(before, rows, on=[KEY])
-            draft = self.history.draft(upsert(before, rows, census), census)
-            n_rows, verdict = count_keys(draft.rows).select("n_rows", key_status()).first()
-            record |= {"status": LOADED, "verdict": verdict}
-            record |= {"n_deleted": census.n_rows - n_rows, "n_inserted": n_valid, "n_rows": n_rows}
-            self.history.publish(draft, **{self.records.name: record})
-        self._keep(record)
-        log.info("finished %s", record)
-
-    def _copy_last_record(self) -> None:
-        if record := self.history.marks().get(self.records.name):
-            self._keep(record)
-
-    def _keep(self, record: dict) -> None:
-        columns = (F.lit(record[field.name]).cast(field.dataType).alias(field.name) for field in LOADED_RUNS)
-        self.records.add(_part_name(record), self.history.spark.range(1, numPartitions=1).select(*columns))
-
-
-def _part_name(record: dict) -> str:
-    return f"{record['delivery']}-{record['snapshot_id']}"
+            deltas.drop()
+
+    def _work_out(self, bars: DataFrame, waiting: dict[int, tuple[int, int]], deltas: VersionedTable) -> dict[int, dict]:
+        """Write the deltas of the waiting runs, less any that they had before, and return their records."""
+        first, run, n_rows = min(waiting), F.col("step"), F.col("delta")
+        refused = [number for number, (_, n_rejected) in waiting.items() if self.whole_runs and n_rejected]
+        bars = bars.where((run >= first) & ~run.isin(refused))
+        before = self.changes.rows_before(first, bars.select(KEY).distinct()).withColumn("step", F.lit(first - 1))
+        versions = materialize(bars.unionByName(before))
+
+        # A key's rows last from one run that holds it to the next. This window has one row per run.
+        in_order = Window.partitionBy(KEY).orderBy(run)
+        holders = versions.groupBy(KEY, run).agg(F.sum(n_rows).alias("n"))
+        holders = materialize(holders.withColumns({"n_before": F.lag("n", 1, 0).over(in_order), "until": F.lead(run).over(in_order)}))
+        lasting = balanced_join(versions, holders.select(KEY, run, "until"), [KEY, "step"])
+        ends = F.array(F.struct(run, n_rows), F.struct(F.col("until").alias("step"), (-n_rows).alias("delta")))
+        entries = lasting.select(*HISTORY.names, F.inline(ends)).where(run >= first)
+        deltas.replace(net_deltas(entries.unionByName(self.changes.undoing(first))))
+
+        sums = holders.groupBy(run).agg(F.sum("n"), F.sum("n_before"), F.count_if(F.col("n_before") == 0)).collect()
+        effects, basis, records = {row[0]: row[1:] for row in sums}, self.changes.basis(), {}
+        totals = self.changes.totals_before(first, basis)
+        for number, (n_bars, n_rejected) in waiting.items():
+            n_inserted, n_deleted, n_new_keys = effects.get(number, (0, 0, 0))
+            totals = totals.after(n_inserted, n_deleted, n_new_keys)
+            records[number] = asdict(totals) | {
+                "snapshot_id": number,
+                "status": REFUSED if number in refused else LOADED if n_inserted else EMPTY,
+                "verdict": ERROR if not n_inserted else DUPLICATES if totals.n_keys > totals.n_distinct else OK,
+                "n_bars": n_bars,
+                "n_rejected": n_rejected,
+                "n_deleted": n_deleted,
+                "n_inserted": n_inserted,
+                "basis": basis,
+            }
+        return records
+
+
+def _twice(step: Callable):
+    try:
+        return step()
+    except Exception:
+        log.warning("a run failed; trying once more", exc_info=True)
+        return step()
 
 
 def _delivered_bars(flat_bars: DataFrame) -> DataFrame:
     return flat_bars.select("snapshot_id", "request_id", *BARS.names)
 
 
+def receive_bars(flat_bars: DataFrame, tables: LoadTables) -> None:
+    """Add the bars that have not come before to `tables.received_bars`, and the invalid ones among them to the quarantine."""
+
+    def set_aside(part: str) -> None:
+        if tables.received_bars.has(part) and not tables.quarantine.has(f"received-{part}"):
+            staged = with_derived_columns(tables.received_bars.read_part(part)).select(*STAGE.names)
+            tables.quarantine.add(f"received-{part}", in_full_files(invalid_rows(staged)))
+
+    if tables.received_bars.exists():
+        # In case the last job stopped between the two writes.
+        set_aside(tables.received_bars.last_part())
+    part = next_part(tables.received_bars)
+    keep_new(_delivered_bars(flat_bars), tables.received_bars, part, ["request_id", "week_from"])
+    set_aside(part)
+
+
 def load_backlog(flat_bars: DataFrame, tables: LoadTables) -> DataFrame:
-    """Load every unfinished run of `flat_bars` in order, and return the records of all finished runs.
+    """Load whatever is new in `flat_bars`, and return the records of all finished runs.
 
-    Redelivered rows count once, and invalid bars stay out. Call it again after a stop to carry on.
-    A run that turns up after later ones were loaded is an error, because its bars are out of date.
+    Redelivered rows count once, and invalid bars stay out. Late runs and late rows end up as if they had
+    come in time, since the bars received before are kept. Call it again after a stop to carry on.
     """
     loader = RunLoader(tables)
-    finished = [row.snapshot_id for row in loader.finished_runs().select("snapshot_id").collect()]
-    waiting = _delivered_bars(flat_bars).where(~F.col("snapshot_id").isin(finished)).distinct()
-    loader.load(with_derived_columns(waiting), after=max(finished, default=None))
+    receive_bars(flat_bars, tables)
+    received = tables.received_bars.read()
+    loaded = loader.changes.records(StructType.fromDDL("snapshot_id long, n_bars long"))
+    grown = received.groupBy("snapshot_id").agg(F.count("*").alias("n_bars")).exceptAll(loaded)
+    if (first := grown.agg(F.min("snapshot_id")).first()[0]) is not None:
+        loader.load(with_derived_columns(received.where(F.col("snapshot_id") >= first)))
     return loader.finished_runs()
 
 
+def store_run_deltas(flat_bars: DataFrame, tables: LoadTables) -> DataFrame:
+    """Like `load_backlog`, but keep nothing of a run except its deltas and its invalid bars. Return all deltas.
+
+    In exchange, `flat_bars` must hold every run from the first one that has changed.
+    """
+    loader = RunLoader(tables)
+    rejected = invalid_rows(with_derived_columns(_delivered_bars(flat_bars))).distinct()
+    rejected = rejected.select(*STAGE.names, "violations")
+    tables.quarantine.create_if_absent(rejected.schema)
+    unreported = materialize(in_full_files(rejected.exceptAll(tables.quarantine.read().drop("part"))))
+    if not unreported.isEmpty():
+        tables.quarantine.add(f"runs-{uuid4().hex}", unreported)
+    loader.load(with_derived_columns(_delivered_bars(flat_bars).distinct()))
+    return loader.changes.deltas().withColumnRenamed("step", "snapshot_id")
+
+
 def backfill(flat_bars: DataFrame, tables: LoadTables) -> Load:
     """Leave the history as `load_backlog` would, but rewrite it only once.
 

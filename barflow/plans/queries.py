@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.errors import AllRequestsFailed
-from barflow.plans import archives, backlog, daily, loading, maintenance, staging
+from barflow.plans import archives, backlog, daily, loading, maintenance, refresh, staging
 from barflow.plans.tables import LoadTables
 from barflow.sources.datasets import read_dataset
 from barflow.sources.tables import Warehouse
@@ -103,6 +103,17 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.history.read()
 
 
+def store_run_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all stored runs in order, keeping only the rows that each really changes, and return those."""
+    tables = LoadTables.trial(spark, data_dir, history=True)
+    return backlog.store_run_deltas(read_dataset(spark, data_dir, "fetched_bars"), tables)
+
+
+def catch_up_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the history day by day with whatever had landed, and return each day's counts."""
+    return refresh.catch_up(read_dataset(spark, data_dir, "fetched_bars"), LoadTables.trial(spark, data_dir, history=True))
+
+
 def deduplicate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the history to one row per symbol and label, and return those rows."""
     return maintenance.deduplicate_history(LoadTables.trial(spark, data_dir, history=True).history)
@@ -130,8 +141,7 @@ def migrate_typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_bar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a bar table with whatever fields the service sent, and report its columns."""
     archive = read_dataset(spark, data_dir, "response_archive")
-    columns = archives.write_bars_with_inferred_columns(archive, Warehouse.scratch(spark).folder("wide_bars"))
-    return columns.drop("stored_as")
+    return archives.write_bars_with_inferred_columns(archive, Warehouse.scratch(spark).folder("wide_bars"))
 
 
 def export_series_documents(spark: SparkSession, data_dir: str) -> DataFrame:

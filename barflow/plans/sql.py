@@ -70,6 +70,43 @@ BACKFILL_HISTORY = f"""
     newest AS (SELECT * FROM delivered WHERE valid QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY pk))
     SELECT * FROM {upserted("newest")}"""
 
+STORE_RUN_DELTAS = f"""
+    WITH {DELIVERED_BARS},
+    versions AS MATERIALIZED (
+        SELECT snapshot_id, {HISTORY_COLUMNS} FROM delivered WHERE valid
+        UNION ALL SELECT NULL, {HISTORY_COLUMNS} FROM price_history),
+    holders AS (
+        SELECT *, lead(snapshot_id) OVER (PARTITION BY pk ORDER BY snapshot_id NULLS FIRST) AS until
+        FROM (SELECT DISTINCT pk, snapshot_id FROM versions)),
+    entries AS (
+        SELECT *, 1 AS delta FROM versions
+        UNION ALL SELECT v.* REPLACE (until AS snapshot_id), -1
+        FROM versions AS v JOIN holders AS h ON v.pk = h.pk AND v.snapshot_id IS NOT DISTINCT FROM h.snapshot_id)
+    SELECT snapshot_id, {HISTORY_COLUMNS}, CAST(sum(delta) AS BIGINT) AS delta
+    FROM entries WHERE snapshot_id IS NOT NULL GROUP BY ALL HAVING sum(delta) <> 0"""
+
+CATCH_UP_LATE_RUNS = f"""
+    WITH {DELIVERED_BARS},
+    bars AS MATERIALIZED (SELECT pk, snapshot_id, valid, CAST(landed_at AS DATE) AS landed FROM delivered),
+    days AS MATERIALIZED (
+        SELECT landed AS day, lag(landed) OVER (ORDER BY landed) AS day_before,
+            max(max(snapshot_id)) OVER (ORDER BY landed ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+        FROM bars GROUP BY landed),
+    held AS MATERIALIZED (
+        SELECT day, pk, landed FROM days JOIN bars ON valid AND landed <= day
+        QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY day, pk)),
+    histories AS MATERIALIZED (
+        SELECT day, count(*) AS n_rows, count(DISTINCT pk) AS n_distinct, count(*) FILTER (landed = day) AS n_applied
+        FROM (FROM held UNION ALL SELECT day, pk, NULL FROM (FROM days, price_history) ANTI JOIN held USING (day, pk))
+        GROUP BY day)
+    SELECT d.day AS landing_date, count(*) AS n_landed, count(*) FILTER (snapshot_id < newest) AS n_late,
+        count(*) FILTER (NOT valid) AS n_rejected, h.n_applied,
+        coalesce(b.n_rows, (SELECT count(*) FROM price_history)) + h.n_applied - h.n_rows AS n_deleted,
+        h.n_rows, h.n_distinct
+    FROM days AS d JOIN bars ON landed = d.day JOIN histories AS h ON h.day = d.day
+        LEFT JOIN histories AS b ON b.day = d.day_before
+    GROUP BY d.day, h.n_applied, h.n_rows, h.n_distinct, b.n_rows"""
+
 DEDUPLICATE_HISTORY = """
     SELECT week_from, open, high, low, close, volume, symbol, avg, symbol || week_from AS pk,
         count(*) OVER (PARTITION BY symbol, week_from) AS n_rows
@@ -101,10 +138,12 @@ INFER_BAR_COLUMNS = f"""
         QUALIFY row_number() OVER (PARTITION BY n, week_from, f.key ORDER BY f.id DESC) = 1)
     SELECT field,
         CASE WHEN field IN ('1. open', '2. high', '3. low', '4. close', '5. volume') THEN field[4:]
-            ELSE field END AS column_name,
+            WHEN field NOT IN ('week_from', 'symbol', 'open', 'high', 'low', 'close', 'volume') THEN field
+            ELSE (SELECT min(name) FROM (SELECT c.field || repeat(' (2)', n) AS name FROM range(1, 20) AS t(n))
+                WHERE name NOT IN (SELECT field FROM cells)) END AS column_name,
         count(text) AS n_filled, (SELECT count(*) FROM bars) - count(text) AS n_null,
         CAST(max(length(text)) AS INTEGER) AS max_length
-    FROM cells GROUP BY field"""
+    FROM cells AS c GROUP BY field"""
 
 EXPORT_SERIES_DOCUMENTS = """
     WITH newest AS (

@@ -19,7 +19,8 @@ class LoadTables:
     failed_requests: AppendOnlyTable
     quarantine: AppendOnlyTable
     run_reports: AppendOnlyTable
-    loaded_runs: AppendOnlyTable
+    received_bars: AppendOnlyTable
+    changes: AppendOnlyTable
 
     @classmethod
     def named(cls, warehouse: Warehouse, history: str = "price_history", stage: str = "stage") -> "LoadTables":
@@ -31,7 +32,8 @@ class LoadTables:
             failed_requests=warehouse.append_only(f"{stage}_failed_requests"),
             quarantine=warehouse.append_only(f"{stage}_quarantine"),
             run_reports=warehouse.append_only(f"{history}_run_reports"),
-            loaded_runs=warehouse.append_only(f"{history}_loaded_runs"),
+            received_bars=warehouse.append_only(f"{history}_received_bars", run_key="snapshot_id"),
+            changes=warehouse.append_only(f"{history}_changes"),
         )
 
     @classmethod

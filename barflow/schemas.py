@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -62,9 +63,15 @@ RESPONSES = StructType(_columns(request_id=_ID) + _ANSWER)
 RESPONSE_ARCHIVE = StructType(_DELIVERY + _ANSWER)
 FETCHED_BARS = StructType(_DELIVERY + _BAR)
 LOADED_RUNS = StructType(
-    _columns(delivery=_TEXT, snapshot_id=_ID, status=_TEXT, verdict=_TEXT)
-    + _columns(n_rejected=_COUNT, n_deleted=_COUNT, n_inserted=_COUNT, n_rows=_COUNT)
+    _columns(snapshot_id=_ID, status=_TEXT, verdict=_TEXT)
+    + _columns(**dict.fromkeys(("n_rejected", "n_deleted", "n_inserted", "n_rows"), _COUNT))
 )
+REFRESHES = StructType(
+    _columns(landing_date=DateType())
+    + _columns(**dict.fromkeys(("n_landed", "n_late", "n_rejected", "n_applied", "n_deleted"), _COUNT))
+    + _columns(n_rows=_COUNT, n_distinct=_COUNT)
+)
+CHANGES = StructType(HISTORY.fields + _columns(step=_ID, delta=_COUNT, record=_TEXT))
 
 DATASETS = {
     "load_runs": LOAD_RUNS,

@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from barflow.schemas import DATASETS
 
+BYTES_PER_BATCH = 64 << 30
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -20,10 +22,9 @@ def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataF
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files that land at `path` as a stream. By default a batch takes all new files."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read the Parquet files that land at `path` as a stream, in batches of bounded bytes or of so many files."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(schema).options(**limit)
     return reader.parquet(path)
 
 

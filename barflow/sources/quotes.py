@@ -1,9 +1,11 @@
 """Requests to the quote service, made by the executors."""
 
+import re
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from http import HTTPStatus
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import urlopen
@@ -60,7 +62,7 @@ class QuoteService:
         query = urlencode({"function": self.function, "symbol": symbol, "apikey": self.api_key}, quote_via=quote)
         try:
             status, body = self.transport(f"{self.address}?{query}", self.timeout_seconds)
-            answer = {"status": status, "body": self._masked(body)}
+            answer = {"status": status, "body": self._masked(body, "apikey=" if status == HTTPStatus.OK else "")}
         except Exception as failure:
             answer = {"error": self._masked(f"{type(failure).__name__}: {failure}")}
         if self.max_requests_per_minute:
@@ -68,8 +70,10 @@ class QuoteService:
             time.sleep(max(0.0, started + turn - time.monotonic()))
         return answer
 
-    def _masked(self, text: str) -> str:
-        return text.replace(quote(self.api_key, safe=""), MASK).replace(self.api_key, MASK)
+    def _masked(self, text: str, after: str = "") -> str:
+        """Mask the key where it follows `after`. In a good answer, a short key could also be part of a price."""
+        key = "|".join(map(re.escape, (quote(self.api_key, safe=""), self.api_key)))
+        return re.sub(f"((?i:{after}))(?:{key})", rf"\1{MASK}", text)
 
 
 def fetch_responses(watchlist: DataFrame, service: QuoteService) -> DataFrame:

@@ -25,7 +25,7 @@ from barflow.operators.skew import MIN_BUCKETS, KeyCensus, few_tasks_per_folder,
 MAX_ROWS_PER_FILE = 4_000_000
 
 _VERSION_SUFFIX = r"__v\d{20}_[0-9a-f]{4}"
-_MARKS_PROPERTY = "barflow.marks"
+_MARKS_PROPERTY, _QUERY_PROPERTY = "barflow.marks", "barflow.query"
 _ALL_ROWS = "SELECT * FROM {version}"
 
 
@@ -101,6 +101,10 @@ class VersionedTable:
             raise TableError(f"{self.name} was made by something else; adopt its files under another name")
         return found.group()
 
+    def query(self) -> str:
+        """Return the query through which the current version is seen, with `{version}` for its name."""
+        return _describe(self.spark, self.name)["view_text"].replace(self.version(), "{version}")
+
     def marks(self) -> dict:
         """Return the notes that jobs published along with the rows, such as the last batch applied."""
         return self._marks_of(self.version())
@@ -150,18 +154,21 @@ class VersionedTable:
     def publish(self, draft: Draft, query: str = _ALL_ROWS, **marks) -> None:
         """Make a draft the current version, seen through `query`.
 
-        `marks` become visible together with the rows, and later versions inherit them.
+        `marks` become visible together with the rows, and later versions inherit them. The check for
+        another writer is a best effort: two jobs that publish at the same moment can both pass it.
         """
         if self.version() != draft.replaces:
             raise TableError(f"another job changed {self.name} in the meantime; run this one again")
-        marks = self._marks_of(draft.replaces) | marks
-        if marks:
-            setting = f"'{_MARKS_PROPERTY}' = {_literal(json.dumps(marks))}"
-            self.spark.sql(f"ALTER TABLE {draft.name} SET TBLPROPERTIES ({setting})")
+        if marks := self._marks_of(draft.replaces) | marks:
+            self._set_property(draft.name, _MARKS_PROPERTY, json.dumps(marks))
         self._point_at(draft.name, query)
         # The version just replaced stays, because a reader may be in the middle of it.
         self._drop_written(keep=(draft.name, draft.replaces))
 
+    def show_through(self, query: str) -> None:
+        """Keep the current version, and let readers see it through another query."""
+        self._point_at(self.version(), query)
+
     def replace(self, rows: DataFrame, census: KeyCensus | None = None, **marks) -> DataFrame:
         """Replace schema and rows as one change, and return the table as read back."""
         self.publish(self.draft(rows, census), **marks)
@@ -170,17 +177,17 @@ class VersionedTable:
     def append(self, rows: DataFrame, census: KeyCensus | None = None) -> None:
         """Add rows to the current version without rewriting it, matching columns by name.
 
-        Unlike `replace` this is no single change: readers can see part of an append. Only adopted
-        files are rewritten instead, because they are never changed.
+        Unlike `replace` this is no single change: readers can see part of an append. The table is
+        rewritten instead if it has adopted files, which are never changed, or hides columns, which
+        new rows could not fill.
         """
         version = self.version()
         details = _describe(self.spark, version)
-        if details["type"] != "MANAGED":
+        stored = [column["name"] for column in details["columns"]]
+        if details["type"] != "MANAGED" or set(stored) != set(self.read().columns):
             self.replace(self.read().unionByName(rows))
             return
-        stored = [column["name"] for column in details["columns"]]
-        hidden = set(stored) - set(self.read().columns)
-        rows = rows.select(*(F.lit(None).alias(name) if name in hidden else name for name in stored))
+        rows = rows.select(*stored)
         if "num_buckets" in details:
             census = census or KeyCensus.of(rows, on=details["bucket_columns"])
             rows = one_task_per_bucket(rows, int(details["num_buckets"]), census)
@@ -194,10 +201,10 @@ class VersionedTable:
         self._drop_written(keep=())
 
     def restore(self, version: str) -> None:
-        """Make a retired version the current one again, with its marks and the table's present columns."""
+        """Make a retired version the current one again, with its marks and the query that it was last seen through."""
         if version not in self.retired_versions():
             raise TableError(f"{version} is no retired version of {self.name}")
-        self._point_at(version, f"SELECT {', '.join(self.read().columns)} FROM {{version}}")
+        self._point_at(version, self._properties_of(version).get(_QUERY_PROPERTY, _ALL_ROWS))
 
     def retired_versions(self) -> list[str]:
         """List the versions that are stored but not current, oldest first. Their names tell when they were written."""
@@ -209,11 +216,18 @@ class VersionedTable:
     def _new_version_name(self) -> str:
         return f"{self.name}__v{datetime.now(UTC):%Y%m%d%H%M%S%f}_{uuid4().hex[:4]}"
 
+    def _properties_of(self, version: str | None) -> dict:
+        return _describe(self.spark, version).get("table_properties", {}) if version else {}
+
+    def _set_property(self, version: str, name: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ('{name}' = {_literal(value)})")
+
     def _marks_of(self, version: str | None) -> dict:
-        properties = _describe(self.spark, version).get("table_properties", {}) if version else {}
-        return json.loads(properties.get(_MARKS_PROPERTY, "{}"))
+        return json.loads(self._properties_of(version).get(_MARKS_PROPERTY, "{}"))
 
     def _point_at(self, version: str, query: str) -> None:
+        if query != _ALL_ROWS:
+            self._set_property(version, _QUERY_PROPERTY, query)
         # CREATE OR REPLACE VIEW would drop the name for a moment; ALTER VIEW does not.
         verb = "ALTER" if self.exists() else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.name} AS {query.format(version=version)}")
@@ -228,12 +242,14 @@ class AppendOnlyTable:
     """A table that grows by named parts, each added whole and at most once.
 
     Naming a part after the work that produced it makes repeating that work harmless. The name is
-    readable in the column `part`.
+    readable in the column `part`. With `run_key`, a whole number that is never null, each part is
+    stored by that column, so that a filter on it opens no other files. A part without rows is then not kept.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, run_key: str | None = None):
         self.spark = spark
         self.name = name
+        self.run_key = run_key
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -247,9 +263,14 @@ class AppendOnlyTable:
     def create_if_absent(self, schema: StructType) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_list(schema)}, part STRING) "
-            "USING parquet PARTITIONED BY (part)"
+            f"USING parquet PARTITIONED BY ({', '.join(filter(None, ('part', self.run_key)))})"
         )
 
+    def last_part(self) -> str:
+        """Return the greatest name of a part, or the empty text."""
+        names = self.spark.sql(f"SHOW PARTITIONS {self.name}").select(F.regexp_extract("partition", "^part=([^/]*)", 1))
+        return names.agg(F.max(names[0])).first()[0] or ""
+
     def has(self, part: str) -> bool:
         if not self.exists():
             return False
@@ -261,8 +282,19 @@ class AppendOnlyTable:
             return
         self.create_if_absent(rows.schema)
         folder = f"{_describe(self.spark, self.name)['location']}/{uuid4().hex}"
-        rows.write.parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION (part = {_literal(part)}) {_location(folder)}")
+        rows.write.partitionBy(*filter(None, [self.run_key])).parquet(folder)
+        self.publish(part, folder)
+
+    def publish(self, part: str, folder: str) -> None:
+        """Make the files written for a part visible, in one statement."""
+        named = f"part = {_literal(part)}"
+        partitions = [f"PARTITION ({named}) {_location(folder)}"]
+        if self.run_key:
+            written = self.spark.read.schema(self.read().drop("part").schema).parquet(folder)
+            places = (f"{self.run_key}={run}" for (run,) in written.select(self.run_key).distinct().collect())
+            partitions = [f"PARTITION ({named}, {place}) {_location(f'{folder}/{place}')}" for place in places]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(partitions)}")
 
 
 class Warehouse:
@@ -282,8 +314,8 @@ class Warehouse:
     def table(self, name: str, bucket_key: str | None = None, partition_key: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.database}.{_identifier(name)}", bucket_key, partition_key)
 
-    def append_only(self, name: str) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.database}.{_identifier(name)}")
+    def append_only(self, name: str, run_key: str | None = None) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, f"{self.database}.{_identifier(name)}", run_key)
 
     def view(self, name: str, query: str) -> str:
         """Create a view unless it exists, and return its full name."""

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barflow.cluster import materialize
 from barflow.functions.bars import bar_key
 from barflow.functions.numbers import to_finite
+from barflow.operators.arrivals import keep_new
 from barflow.operators.audit import key_ratio, key_status
-from barflow.operators.skew import balanced_join
 from barflow.schemas import BAR_VALUES, KEY
-from barflow.sources.tables import AppendOnlyTable, VersionedTable
-from barflow.streaming.batches import Progress, UpsertTable, count_arrivals, discard, fold_once
+from barflow.sources.tables import AppendOnlyTable, VersionedTable, Warehouse
+from barflow.streaming.batches import Progress, UpsertTable, fold_once
 
 _BAR = ["symbol", "week_from"]
 
@@ -28,36 +29,28 @@ def alert_on_restatements(
 ) -> StreamingQuery:
     """Keep an alert for every bar that has been delivered with different closing prices.
 
-    The stream's state has one small entry per bar and close, never a list that a busy bar could
-    grow. It passes on only a close that is new, or that a late row shows to be older than was known.
-    Those are logged in `closes`, and the alerts of just their bars are worked out again.
+    `closes` logs a close only when it is new for its bar, or when a late row shows it to be older than
+    was known, so it grows with the bars and not with the runs. A batch looks its bars up there once.
     """
-    now = F.current_timestamp()
-    news = (
-        bars.withColumns({"close": to_finite(F.col("close")), "seen": F.struct("snapshot_id", now.alias("time"))})
-        .where(F.col("close").isNotNull())
-        .groupBy(*_BAR, "close")
-        .agg(F.min("seen").alias("seen"))
-        .where(F.col("seen.time") == now)
-        .select(*_BAR, "close", "seen.snapshot_id")
-    )
-    closes.create_if_absent(news.schema)
+    finite = bars.select(*_BAR, to_finite(F.col("close")).alias("close"), "snapshot_id").dropna(subset="close")
+    closes.create_if_absent(finite.schema)
     # More rows can only add closes and move them earlier, so a later alert is also a greater one in this order.
     order = ["n_closes", "-first_snapshot", "-alert_snapshot"]
     table = UpsertTable(alerts, _restatements(closes.read()).schema, _BAR, order)
 
     def update(batch: DataFrame, name: str) -> None:
-        if closes.has(name):
-            discard(batch)
-        closes.add(name, batch)
-        touched = closes.read_part(name).select(*_BAR).distinct()
-        table.upsert(_restatements(balanced_join(closes.read(), touched, _BAR, "left_semi")))
+        arrived = materialize(batch.groupBy(*_BAR, "close").agg(F.min("snapshot_id").alias("snapshot_id")))
+        logged = closes.read().where(F.col("part") != name).select(*_BAR, "close", F.col("snapshot_id").alias("known"))
+        of_these_bars = logged.join(arrived.select(*_BAR).distinct(), _BAR, "left_semi")
+        both = arrived.unionByName(of_these_bars, allowMissingColumns=True).groupBy(*_BAR, "close")
+        first_seen = materialize(both.agg(F.min(F.least("snapshot_id", "known")).alias("snapshot_id"), F.min("known").alias("known")))
+        closes.add(name, first_seen.where(~F.col("snapshot_id").eqNullSafe(F.col("known"))).drop("known"))
+        table.upsert(_restatements(first_seen))
 
-    return progress.start(news, update, "update")
+    return progress.start(finite, update)
 
 
-def _restatements(closes: DataFrame) -> DataFrame:
-    first_seen = closes.groupBy(*_BAR, "close").agg(F.min("snapshot_id").alias("snapshot_id"))
+def _restatements(first_seen: DataFrame) -> DataFrame:
     per_run = first_seen.groupBy(*_BAR, "snapshot_id").agg(
         F.count("*").alias("n"), F.min("close").alias("least"), F.max("close").alias("greatest")
     )
@@ -78,37 +71,31 @@ def _restatements(closes: DataFrame) -> DataFrame:
     )
 
 
-def audit_arriving_keys(bars: DataFrame, audits: VersionedTable, progress: Progress) -> StreamingQuery:
-    """Keep a key audit per run while its bars arrive, so that duplicates show before the load.
+def audit_arriving_keys(bars: DataFrame, warehouse: Warehouse, name: str, progress: Progress) -> StreamingQuery:
+    """Keep a key audit per run in the table `name` while its bars arrive, so that duplicates show before the load.
 
-    A redelivered row is no duplicate, but a symbol requested twice is. Each bar counts towards three
-    entries of the stream's state: its run, its request and label (which copies share), and its key.
+    A redelivered row is no duplicate, but a symbol requested twice is. So each run's distinct rows and
+    distinct keys are stored, in `<name>_rows` and `<name>_keys`.
     """
-    nothing = F.lit(None)
-    entries = F.array(
-        F.struct(F.lit("run").alias("kind"), nothing.alias("request_id"), nothing.alias("name")),
-        F.struct(F.lit("row").alias("kind"), "request_id", F.col("week_from").alias("name")),
-        F.struct(F.lit("key").alias("kind"), nothing.alias("request_id"), bar_key().alias("name")),
-    )
-    arrivals = count_arrivals(bars.select("snapshot_id", F.inline(entries)))
-
-    def per_run(batch: DataFrame) -> DataFrame:
-        kind, is_new = F.col("kind"), F.col("is_new")
-        return batch.groupBy("snapshot_id").agg(
-            F.max(F.when(kind == "run", F.col("n_arrivals"))).alias("n_rows"),
-            F.count_if(is_new & (kind == "row")).alias("n_keys"),
-            F.count_if(is_new & (kind == "key")).alias("n_distinct"),
-        )
+    audits, counts = warehouse.table(name), ("n_rows", "n_keys", "n_distinct")
+    seen_rows, seen_keys = (warehouse.append_only(f"{name}_{kind}", run_key="snapshot_id") for kind in ("rows", "keys"))
 
     def with_verdict(totals: DataFrame) -> DataFrame:
         redelivered = (F.col("n_rows") - F.col("n_keys")).alias("n_redelivered")
         verdict = key_ratio().alias("unq"), key_status().alias("status")
         return totals.select("snapshot_id", "n_rows", redelivered, "n_keys", "n_distinct", *verdict)
 
-    def add(totals: DataFrame, batch: DataFrame) -> DataFrame:
-        both = totals.select("snapshot_id", "n_rows", "n_keys", "n_distinct").unionByName(per_run(batch))
-        sums = (F.sum(name).alias(name) for name in ("n_keys", "n_distinct"))
-        return with_verdict(both.groupBy("snapshot_id").agg(F.max("n_rows").alias("n_rows"), *sums))
+    def update(batch: DataFrame, part: str) -> None:
+        new_rows = keep_new(batch, seen_rows, part, ["request_id", "week_from"])
+        new_keys = keep_new(new_rows.select("snapshot_id", KEY), seen_keys, part, [KEY])
+
+        def add(totals: DataFrame) -> DataFrame:
+            for count, rows in zip(counts, (batch, new_rows, new_keys)):
+                totals = totals.unionByName(rows.select("snapshot_id", F.lit(1).alias(count)), allowMissingColumns=True)
+            return with_verdict(totals.groupBy("snapshot_id").agg(*(F.sum(count).alias(count) for count in counts)))
+
+        fold_once(audits, part, add)
 
-    audits.create_if_absent(with_verdict(per_run(arrivals)).schema)
-    return progress.start(arrivals, lambda batch, name: fold_once(audits, batch, name, add), "update")
+    no_totals = bars.select("snapshot_id", *(F.lit(0).cast("long").alias(count) for count in counts))
+    audits.create_if_absent(with_verdict(no_totals).schema)
+    return progress.start(bars.select("snapshot_id", "request_id", "week_from", bar_key().alias(KEY)), update)

@@ -1,4 +1,8 @@
-"""Running a stream batch by batch, and sinks that are not harmed when a batch runs twice."""
+"""Running a stream batch by batch, and sinks that are not harmed when a batch runs twice.
+
+Rows count however late they land, so nothing that a stream remembers could ever expire. It is
+therefore kept in tables, and no stream has state on the executors.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,9 +25,7 @@ class Progress:
     folder: str
     every: str | None = None
 
-    def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Call `handle` with each batch and its name, which is the same when a batch is repeated after a stop."""
 
         def handle_named(batch: DataFrame, number: int) -> None:
@@ -31,37 +33,14 @@ class Progress:
             handle(batch, f"{stream_id}-{number}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.folder)
+        writer = stream.writeStream.option("checkpointLocation", self.folder)
         return writer.trigger(**trigger).foreachBatch(handle_named).start()
 
 
-def count_arrivals(stream: DataFrame) -> DataFrame:
-    """Emit, in update mode, each distinct row of a batch with its `n_arrivals` so far and whether it `is_new`.
-
-    This is `dropDuplicates` as an aggregation, so that a flood of copies is combined in the tasks that
-    read it instead of being sent to one. A batch has one fixed time, which is kept when it is
-    repeated, and a row is new if it has been seen at no other.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.count("*").alias("n_arrivals"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-
-
-def discard(batch: DataFrame) -> None:
-    """Run a repeated batch without using it. Spark commits a batch's state only if every partition was read."""
-    batch.write.format("noop").mode("append").save()
-
-
-def fold_once(
-    table: VersionedTable, batch: DataFrame, name: str, fold: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace a small table of totals with `fold(totals, batch)`, unless it already includes this batch."""
-    if table.marks().get("last_batch") == name:
-        discard(batch)
-    else:
-        table.replace(fold(table.read(), batch), last_batch=name)
+def fold_once(table: VersionedTable, name: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a small table of totals with `fold(totals)`, unless it already includes the batch `name`."""
+    if table.marks().get("last_batch") != name:
+        table.replace(fold(table.read()), last_batch=name)
 
 
 class UpsertTable:

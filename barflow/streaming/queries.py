@@ -37,10 +37,9 @@ def stream_stage_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count request failures in sliding one-hour windows."""
     warehouse = Warehouse.scratch(spark)
-    windows = warehouse.table("fetch_health")
     landed = stream_dataset(spark, data_dir, "response_archive")
-    responses.watch_fetch_health(landed, windows, _progress(warehouse)).awaitTermination()
-    return windows.read()
+    responses.watch_fetch_health(landed, warehouse, "fetch_health", _progress(warehouse)).awaitTermination()
+    return warehouse.table("fetch_health").read()
 
 
 def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,6 @@ def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running key audit per run."""
     warehouse = Warehouse.scratch(spark)
-    audits = warehouse.table("key_audits")
     landed = stream_dataset(spark, data_dir, "fetched_bars")
-    bars.audit_arriving_keys(landed, audits, _progress(warehouse)).awaitTermination()
-    return audits.read()
+    bars.audit_arriving_keys(landed, warehouse, "key_audits", _progress(warehouse)).awaitTermination()
+    return warehouse.table("key_audits").read()

@@ -1,9 +1,10 @@
 """Streams of landed responses."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barflow.operators.arrivals import keep_new, runs_of, unseen
 from barflow.operators.bars import with_derived_columns
 from barflow.operators.responses import (
     ACCEPTED,
@@ -16,8 +17,8 @@ from barflow.operators.responses import (
 from barflow.plans.backlog import RunLoader
 from barflow.plans.tables import LoadTables
 from barflow.schemas import RESPONSE_ARCHIVE, STAGE
-from barflow.sources.tables import VersionedTable, Warehouse, in_full_files
-from barflow.streaming.batches import Progress, count_arrivals, fold_once
+from barflow.sources.tables import Warehouse, in_full_files
+from barflow.streaming.batches import Progress, fold_once
 
 HEALTH_WINDOW, HEALTH_SLIDE = "1 hour", "15 minutes"
 
@@ -28,14 +29,13 @@ class Inbox:
     """Every request that a stream has brought, exactly once: as keyed bars, or as a failure with its reason.
 
     Bars and failures are written side by side, so a body is parsed once and a batch is added in one
-    step. `name` is a view of the bars, and failures are copied on to `<name>_quarantine`. A small
-    index tells which batches hold which runs, so that work on recent runs never opens old files.
+    step. `name` is a view of the bars, and failures are copied on to `<name>_quarantine`. It
+    is all stored by run, so that work on recent runs never opens old files.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.outcomes = warehouse.append_only(f"{name}_outcomes")
+        self.outcomes = warehouse.append_only(f"{name}_outcomes", run_key="snapshot_id")
         self.quarantine = warehouse.append_only(f"{name}_quarantine")
-        self.index = warehouse.append_only(f"{name}_index")
         self.outcomes.create_if_absent(_outcomes(warehouse.spark.createDataFrame([], RESPONSE_ARCHIVE)).schema)
         columns = ", ".join(["request_id", "snapshot_id", *STAGE.names])
         self._bars = warehouse.view(name, f"SELECT {columns} FROM {self.outcomes.name} WHERE reason = '{ACCEPTED}'")
@@ -43,20 +43,10 @@ class Inbox:
     def bars(self) -> DataFrame:
         return self.outcomes.spark.table(self._bars)
 
-    def of_runs(self, wanted: Column) -> tuple[set[int], DataFrame]:
-        """Return the runs whose `snapshot_id` meets a condition, and their bars and failures."""
-        entries = self.index.read().where(wanted).collect()
-        in_their_batches = F.col("part").isin({entry.part for entry in entries})
-        return {entry.snapshot_id for entry in entries}, self.outcomes.read().where(in_their_batches & wanted)
-
     def add(self, responses: DataFrame, batch: str) -> None:
         """Add the requests of a batch that no earlier batch brought."""
-        self.index.add(batch, responses.select("snapshot_id").distinct())
         if not self.outcomes.has(batch):
-            # Copies share their run, so only the runs of this batch are searched for them.
-            runs = [entry.snapshot_id for entry in self.index.read_part(batch).collect()]
-            _, known = self.of_runs(F.col("snapshot_id").isin(runs))
-            new = distinct_requests(responses).join(known.select("request_id").distinct(), "request_id", "left_anti")
+            new = unseen(distinct_requests(responses), self.outcomes, ["request_id"], runs_of(responses))
             self.outcomes.add(batch, _outcomes(new))
         failures = self.outcomes.read_part(batch).where(~is_accepted())
         self.quarantine.add(batch, in_full_files(failures.select("symbol", *_RESPONSE)))
@@ -75,24 +65,26 @@ def stage_landed_responses(responses: DataFrame, inbox: Inbox, progress: Progres
 def refresh_history(responses: DataFrame, inbox: Inbox, tables: LoadTables, progress: Progress) -> StreamingQuery:
     """Keep the history current from landed runs, each loaded whole and in order, or refused whole.
 
-    Each run's verdict goes to `tables.loaded_runs`. When late responses arrive for a run, it is
-    loaded again with everything known of it, and so are the runs after it, so that old bars never
-    overwrite newer ones. If those late responses get the run refused, its earlier load is not undone.
+    The history depends only on what has landed, not on how it was cut into batches. When late responses
+    arrive for a run, it and the runs after it are corrected in one change, also if they get it refused.
+    `RunLoader.finished_runs` has each run's verdict.
     """
 
     def load(batch: DataFrame, name: str) -> None:
         inbox.add(batch, name)
-        earliest = inbox.outcomes.read_part(name).agg(F.min("snapshot_id")).first()[0]
-        if earliest is None:
-            return
-        runs, outcomes = inbox.of_runs(F.col("snapshot_id") >= earliest)
-        RunLoader(tables, whole_runs=True, delivery=name).load(outcomes.where(is_accepted()), expected_runs=runs)
+        if runs := runs_of(inbox.outcomes.read_part(name)):
+            outcomes = inbox.outcomes.read().where(F.col("snapshot_id") >= runs[0])
+            RunLoader(tables, whole_runs=True).load(outcomes.where(is_accepted()), expected_runs=runs)
 
     return progress.start(responses, load)
 
 
-def watch_fetch_health(responses: DataFrame, windows: VersionedTable, progress: Progress) -> StreamingQuery:
-    """Count requests and their kinds of failure in one-hour windows of `fetched_at` that start every quarter hour."""
+def watch_fetch_health(responses: DataFrame, warehouse: Warehouse, name: str, progress: Progress) -> StreamingQuery:
+    """Count requests and their kinds of failure in one-hour windows of `fetched_at` that start every quarter hour.
+
+    The windows are kept in the table `name`, and the requests counted so far in `<name>_requests`.
+    """
+    windows, seen = warehouse.table(name), warehouse.append_only(f"{name}_requests", run_key="snapshot_id")
     reason = F.col("reason")
     failures = {
         "n_transport": reason == "transport_error",
@@ -111,10 +103,17 @@ def watch_fetch_health(responses: DataFrame, windows: VersionedTable, progress:
     def with_share(totals: DataFrame) -> DataFrame:
         return totals.withColumn("failure_share", sum(map(F.col, failures)) / F.col("n_requests"))
 
-    def add(totals: DataFrame, batch: DataFrame) -> DataFrame:
-        both = totals.drop("failure_share").unionByName(per_window(batch.where("is_new")))
-        return with_share(both.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in counts)))
+    def update(batch: DataFrame, part: str) -> None:
+        new = keep_new(batch, seen, part, ["request_id"])
+
+        def add(totals: DataFrame) -> DataFrame:
+            both = totals.drop("failure_share").unionByName(per_window(new))
+            return with_share(both.groupBy("window_start").agg(*(F.sum(count).alias(count) for count in counts)))
+
+        fold_once(windows, part, add)
+
+    def outcomes(rows: DataFrame) -> DataFrame:
+        return parse_responses(rows).select("snapshot_id", "request_id", "fetched_at", reason)
 
-    requests = parse_responses(responses).select("request_id", "fetched_at", reason)
-    windows.create_if_absent(with_share(per_window(requests)).schema)
-    return progress.start(count_arrivals(requests), lambda batch, name: fold_once(windows, batch, name, add), "update")
+    windows.create_if_absent(with_share(per_window(outcomes(responses))).schema)
+    return progress.start(responses, lambda batch, part: update(outcomes(batch), part))

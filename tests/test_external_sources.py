@@ -14,12 +14,13 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from barflow.errors import DatabaseError
 from barflow.operators.constraints import conform
+from barflow.plans.database import DatabaseHistory
 from barflow.plans.staging import hand_stage_to_database, land_responses
-from barflow.schemas import STAGE, WATCHLIST
+from barflow.schemas import HISTORY, STAGE, WATCHLIST
 from barflow.sources.database import Database
 from barflow.sources.datasets import read_dataset
 from barflow.sources.quotes import QuoteService
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, staged_bar, stored_bar, values
 
 ADDRESS, KEY = "https://quotes.invalid/query", "made up/key+1"
 
@@ -108,6 +109,30 @@ def test_stage_replaces_an_earlier_table_and_survives_the_round_trip(spark, data
     assert hand_stage_to_database(frame(spark, [], STAGE), database, "stage").isEmpty()
 
 
+def test_a_load_in_the_database_matches_keys_exactly_and_fails_as_a_whole(spark, database, warehouse):
+    history, rejected = DatabaseHistory(spark, database), warehouse.table("rejected")
+    stored = [stored_bar("A", "1", 1.0, pk=pk) for pk in ("K", "K ", "k", "", None)]
+    history.load(frame(spark, stored, HISTORY), rejected)
+    assert history.verdict() == "ok"
+
+    staged = [staged_bar("A", "1", close="2", pk=pk) for pk in ("K", "K", None)] + [staged_bar("A", "1", close="NaN", pk="k")]
+    load = history.load(frame(spark, staged, STAGE), rejected)
+    expected = sorted([("K", 2.0), ("K", 2.0), (None, 2.0), ("K ", 1.0), ("k", 1.0), ("", 1.0), (None, 1.0)], key=repr)
+    assert (load.n_invalid, load.n_deleted, load.n_inserted, history.verdict()) == (1, 1, 3, "duplicates")
+    assert values(history.read(), "pk", "close") == expected and not database.has_table(spark, "stage")
+
+    database.execute(spark, 'ALTER TABLE price_history ADD CHECK ("close" < 3)')
+    with pytest.raises(DatabaseError):
+        history.load(frame(spark, [staged_bar("A", "1", close="3", pk="K")], STAGE), rejected)
+    assert values(history.read(), "pk", "close") == expected
+
+
+def test_a_short_key_is_masked_in_a_good_answer_only_where_it_is_quoted():
+    # The key is made up for the test.
+    service = QuoteService("https://quotes.example.invalid", "12", transport=lambda *_: (200, '{"close": "12.5", "to": "?apiKey=12"}'))
+    assert service.ask("A")["body"] == '{"close": "12.5", "to": "?apiKey=***"}'
+
+
 def test_rows_doubled_by_a_retried_task_are_noticed(spark, database, monkeypatch):
     write, doubled = DataFrameWriter.jdbc, iter([True, False, True, True])
 

@@ -1,5 +1,6 @@
 """What the repairs and exports leave in storage. Their reports are compared with SQL elsewhere."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,11 +9,11 @@ from barflow.operators.responses import response_bars
 from barflow.plans import archives, maintenance
 from barflow.plans.tables import LoadTables
 from barflow.reports.watchlists import symbols_to_refetch
-from barflow.schemas import BARS, HISTORY, RESPONSES
+from barflow.schemas import BARS, FIELD_COLUMNS, HISTORY, RESPONSES, RESPONSE_ARCHIVE
 from barflow.sources.datasets import read_dataset
 from barflow.sources.quotes import QuoteService, fetch_responses
 from barflow.sources.tables import VersionedTable
-from tests.support import Stopped, assert_same_rows, fail_on_call, frame, run_sql, stored_bar, values
+from tests.support import Stopped, assert_same_rows, body, fail_on_call, frame, run_sql, stored_bar, values
 
 
 @pytest.fixture
@@ -82,13 +83,21 @@ def test_exported_documents_load_back_to_the_same_bars(spark, dataset, awkward_d
 def test_inferred_columns_hold_every_field_even_under_clashing_names(spark, dataset, tmp_path):
     archive, folder = dataset("response_archive"), str(tmp_path / "wide")
     report = archives.write_bars_with_inferred_columns(archive, folder).collect()
-    wide = spark.read.parquet(folder)
-    assert_same_rows(wide.select(*BARS.names), response_bars(archive.distinct()))
-    stored = wide.toArrow()
-    assert {row.stored_as: row.n_null for row in report} == {
+    stored = pq.read_table(folder)
+    assert_same_rows(stored.select(BARS.names), response_bars(archive.distinct()))
+    assert {row.column_name: row.n_null for row in report} == {
         name: stored[name].null_count for name in stored.column_names[2:]
     }
-    assert {row.field for row in report if row.stored_as != row.column_name} == {"", "note", "symbol"}
+    assert {row.field for row in report if row.field != row.column_name} == {*FIELD_COLUMNS, "symbol"}
+
+
+def test_any_number_of_fields_are_stored_as_sent(spark, tmp_path):
+    sent = ["1. open", "Open", "open", "open (2)", "a.b `c`", *(f"field {number}" for number in range(10_001))]
+    response = {"request_id": 1, "symbol": "A", "status": 200, "body": body({"1": {name: name for name in sent}})}
+    archives.write_bars_with_inferred_columns(frame(spark, [response], RESPONSE_ARCHIVE), str(tmp_path / "wide"))
+    renamed = {"1. open": "open", "open": "open (2) (2)"}
+    expected = {"week_from": "1", "symbol": "A"} | {renamed.get(name, name): name for name in sent}
+    assert pq.read_table(tmp_path / "wide").to_pylist() == [expected]
 
 
 def test_compacted_archive_keeps_responses_unchanged(warehouse, dataset):

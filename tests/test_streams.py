@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barflow.plans.backlog import RunLoader
+from barflow.plans.changes import ChangeLog
 from barflow.plans.tables import LoadTables
 from barflow.schemas import DATASETS, FETCHED_BARS, RESPONSE_ARCHIVE
 from barflow.sources.datasets import dataset_path, stream_files
@@ -21,7 +23,7 @@ def stage_bars(stream, warehouse, progress):
 
 
 def fetch_health(stream, warehouse, progress):
-    return responses.watch_fetch_health(stream, warehouse.table("result"), progress)
+    return responses.watch_fetch_health(stream, warehouse, "result", progress)
 
 
 def newest_bars(stream, warehouse, progress):
@@ -33,7 +35,7 @@ def restatements(stream, warehouse, progress):
 
 
 def key_audits(stream, warehouse, progress):
-    return bars.audit_arriving_keys(stream, warehouse.table("result"), progress)
+    return bars.audit_arriving_keys(stream, warehouse, "result", progress)
 
 
 @pytest.mark.parametrize(
@@ -104,7 +106,7 @@ def test_refresh_loads_whole_runs_in_order_whenever_their_rows_land(spark, wareh
     )
     tables = run()
     assert values(tables.history.read(), "pk", "close") == [("A1", 2.0)]
-    assert values(tables.loaded_runs.read(), "snapshot_id", "status", "verdict") == [
+    assert values(RunLoader(tables).finished_runs(), "snapshot_id", "status", "verdict") == [
         (1, "loaded", "ok"),
         (2, "loaded", "ok"),
         (3, "refused", "error"),
@@ -112,14 +114,22 @@ def test_refresh_loads_whole_runs_in_order_whenever_their_rows_land(spark, wareh
     ]
 
     land("late", (6, 1, "A", "6"), (7, 1, "C", "7"), (2, 2, "A", "2"))
-    # The batch's own stage is written first, then run 1. Run 2 fails, and so does its retry.
-    for call in (3, 4):
-        fail_on_call(monkeypatch, VersionedTable, "draft", call, RuntimeError)
+    # Publishing the correction fails, and so does its retry.
+    for call in (1, 2):
+        fail_on_call(monkeypatch, ChangeLog, "commit", call, RuntimeError)
     with pytest.raises(StreamingQueryException, match="made to fail"):
         run()
-    assert values(tables.history.read(), "pk", "close") == [("A1", 1.0), ("A1", 6.0), ("C1", 7.0)]
+    assert values(tables.history.read(), "pk", "close") == [("A1", 2.0)]
     assert values(run().history.read(), "pk", "close") == [("A1", 2.0), ("C1", 7.0)]
-    assert tables.loaded_runs.read().count() == 8
+
+    land("invalid half of run 2", (8, 2, "D", "n/a"))
+    assert values(run().history.read(), "pk", "close") == [("A1", 1.0), ("A1", 6.0), ("C1", 7.0)]
+    assert values(RunLoader(tables).finished_runs(), "snapshot_id", "status", "verdict", "n_rows") == [
+        (1, "loaded", "duplicates", 3),
+        (2, "refused", "error", 3),
+        (3, "refused", "error", 3),
+        (4, "empty", "error", 3),
+    ]
 
 
 def test_a_running_stream_takes_files_as_they_land(spark, warehouse, tmp_path):

@@ -174,3 +174,23 @@ def test_scratch_space_is_the_clusters_shared_folder():
         shared_folder(session("yarn"))
     alone = session("local[2]")
     assert shared_folder(alone) == shared_folder(alone)
+
+
+def test_a_filtered_view_stays_filtered_when_restored_and_shows_appended_rows(spark, warehouse):
+    table = warehouse.table("t")
+    table.publish(table.draft(spark.sql("SELECT id, id > 0 AS good FROM range(2)")), "SELECT id FROM {version} WHERE good")
+    filtered = table.version()
+    warehouse.table("t").replace(numbers(spark, 7))
+    table.restore(filtered)
+    assert values(table.read()) == [(1,)]
+    table.append(numbers(spark, 5))
+    assert values(table.read()) == [(1,), (5,)]
+
+
+def test_a_table_stored_by_run_opens_only_the_runs_asked_for(spark, warehouse):
+    table = warehouse.append_only("t", run_key="run")
+    for part, runs in [("a", [-1, 2]), ("b", [2, 3]), ("b", [4]), ("c", [9])]:
+        table.add(part, numbers(spark, *runs).select("id", F.col("id").alias("run")).where("run < 9"))
+    assert values(table.read(), "part", "run") == [("a", -1), ("a", 2), ("b", 2), ("b", 3)]
+    assert table.last_part() == "b"
+    assert "PartitionFilters: [isnotnull(run" in final_plan(table.read().where("run = 3"))
