@@ -4,6 +4,8 @@ A popular symbol is on a large share of all lists, and a long list holds a large
 entries, so the joins on either are balanced.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from barflow.operators.skew import KeyCensus, balanced_join
 BASE_LEVEL = 100
 MIN_COMMON_MONTHS = 12
 MEMBERS_PER_BLOCK = 128
+PAIRS_PER_TASK = 500_000
+MIN_RISK_MONTHS, MONTHS_PER_TAIL_MONTH = 20, 20
 
 # A member brings its whole series along, so far fewer of them fill a task than plain rows do.
 _MEMBERS_PER_PIECE = 5_000
@@ -44,34 +48,60 @@ def watchlist_index(watchlist: DataFrame, history: DataFrame) -> DataFrame:
 def watchlist_correlations(watchlist: DataFrame, history: DataFrame, block_size: int = MEMBERS_PER_BLOCK) -> DataFrame:
     """Correlate the log returns of every two symbols that share a list and have twelve months in common.
 
-    The result itself grows with the square of a list's length. That work is spread evenly: a list
-    is cut into blocks, and each two blocks meet in a task of their own.
+    The result itself grows with the square of a list's length. Pairs are found and counted by their names
+    alone, and each is then correlated once, however many lists hold it.
     """
-    pairs = _pairs(_members(watchlist), _dense_returns(history), block_size)
+    series = checkpoint(_dense_returns(history))
+    members = balanced_join(_members(watchlist), series.select("symbol"), ["symbol"], "left_semi")
+    pairs, n_tasks = _pairs(checkpoint(members), block_size)
+    one, other = (series.toDF(f"symbol_{side}", side) for side in "ab")
+    # A pair brings far more work than bytes, so the number of tasks follows the number of pairs.
+    pairs = pairs.repartition(n_tasks, "symbol_a", "symbol_b").join(one, "symbol_a").join(other, "symbol_b")
     first_a, first_b = F.col("a.first_month"), F.col("b.first_month")
     start, end = F.greatest(first_a, first_b), F.least("a.last_month", "b.last_month")
     x, y = F.col("a.returns")[F.col("month") - first_a], F.col("b.returns")[F.col("month") - first_b]
     months = (
         pairs.where(end - start + 1 >= MIN_COMMON_MONTHS)
-        .select("a", "b", F.posexplode(F.sequence(start, end)).alias("step", "month"))
-        .select(
-            F.col("a.symbol").alias("symbol_a"),
-            F.col("b.symbol").alias("symbol_b"),
-            "step",
-            F.when(y.isNotNull(), x).alias("x"),
-            F.when(x.isNotNull(), y).alias("y"),
-        )
+        .withColumn("month", F.explode(F.sequence(start, end)))
+        .select("symbol_a", "symbol_b", "n_lists", x.alias("x"), y.alias("y"))
+        .dropna()
     )
-    # A pair on several lists repeats all of its months equally often, which leaves the correlation as it is.
-    n_lists = F.count_if(F.col("step") == 0)
-    return (
-        months.groupBy("symbol_a", "symbol_b")
-        .agg(
-            n_lists.alias("n_lists"),
-            (F.count("x") / n_lists).cast("bigint").alias("n_months"),
-            correlation("x", "y").alias("correlation"),
-        )
-        .where(F.col("n_months") >= MIN_COMMON_MONTHS)
+    correlated = months.groupBy("symbol_a", "symbol_b", "n_lists").agg(
+        F.count("*").alias("n_months"), correlation("x", "y").alias("correlation")
+    )
+    return correlated.where(F.col("n_months") >= MIN_COMMON_MONTHS)
+
+
+def watchlist_tail_risk(watchlist: DataFrame, history: DataFrame) -> DataFrame:
+    """Measure what each equally weighted list loses in the worst twentieth of its months, and who loses it.
+
+    Lists with twenty months or more get a row per member. `value_at_risk` is the mildest loss of that tail
+    and `expected_shortfall` its mean loss, of which the member causes `contribution`. Ties go to earlier months.
+    """
+    members = _members(watchlist)
+    census = KeyCensus.of(members, on=["symbol"], min_rows_per_piece=_MEMBERS_PER_PIECE)
+    holdings = balanced_join(members, checkpoint(packed(simple_returns(history))), ["symbol"], "left", census)
+    month = F.struct(F.avg("value").alias("value"), "month", F.count("*").alias("n_members")).alias("outcome")
+    months = holdings.select("list_id", F.inline("series")).groupBy("list_id", "month").agg(month)
+    lists = months.groupBy("list_id").agg(F.count("*").alias("n_months"), F.sort_array(F.collect_list("outcome")).alias("tail"))
+    tail = F.slice("tail", 1, F.ceil(F.col("n_months") / MONTHS_PER_TAIL_MONTH).cast("int"))
+    tails = checkpoint(lists.where(F.col("n_months") >= MIN_RISK_MONTHS).withColumn("tail", tail))
+
+    def mean_loss(value: Callable[[Column], Column]) -> Column:
+        return F.aggregate("tail", F.lit(0.0), lambda total, outcome: total - value(outcome)) / F.size("tail")
+
+    def own_share(outcome: Column) -> Column:
+        place = F.array_position("series.month", outcome["month"]).cast("int")
+        return F.coalesce(F.get("series", place - 1)["value"] / outcome["n_members"], F.lit(0.0))
+
+    by_list = KeyCensus.of(members, on=["list_id"], min_rows_per_piece=_MEMBERS_PER_PIECE)
+    return balanced_join(holdings, tails, ["list_id"], census=by_list).select(
+        "list_id",
+        "symbol",
+        "n_months",
+        (0 - F.element_at("tail", -1)["value"]).alias("value_at_risk"),
+        mean_loss(lambda outcome: outcome["value"]).alias("expected_shortfall"),
+        mean_loss(own_share).alias("contribution"),
     )
 
 
@@ -85,7 +115,6 @@ def _dense_returns(history: DataFrame) -> DataFrame:
         return F.array_append(F.array_repeat(F.lit(None).cast("double"), gap), entry["value"])
 
     member = F.struct(
-        "symbol",
         F.array_min(months).alias("first_month"),
         F.array_max(months).alias("last_month"),
         F.flatten(F.transform("series", after_its_gap)).alias("returns"),
@@ -93,17 +122,20 @@ def _dense_returns(history: DataFrame) -> DataFrame:
     return series.select("symbol", member.alias("member"))
 
 
-def _pairs(members: DataFrame, series: DataFrame, block_size: int) -> DataFrame:
-    """Return the series `a` and `b` of each two members of a list, the lesser symbol's first."""
-    lengths = members.groupBy("list_id").agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
-    placed = checkpoint(balanced_join(members, lengths, ["list_id"]))
-    blocks = checkpoint(_with_series(placed, series).withColumn("block", F.pmod(F.hash("symbol"), "n_blocks")))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    block, member = F.col("block"), F.col("member")
-    left = blocks.select("list_id", block.alias("row"), every_block.alias("column"), member.alias("a"))
-    right = blocks.select("list_id", every_block.alias("row"), block.alias("column"), member.alias("b"))
-    # A fixed number of partitions, because Spark would size them by their input and not by their pairs.
+def _pairs(members: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """Count the lists that hold each two symbols, and tell how many tasks so many pairs need.
+
+    A list is cut into blocks, and each two blocks meet in a tile of their own.
+    """
+    sizes = checkpoint(members.groupBy("list_id").count())
+    n_pairs = sizes.agg(F.sum(F.pow("count", 2) / 2)).first()[0] or 0
+    n_tasks = max(members.sparkSession.sparkContext.defaultParallelism, int(n_pairs // PAIRS_PER_TASK))
+    lengths = sizes.select("list_id", F.ceil(F.col("count") / block_size).cast("int").alias("n_blocks"))
+    placed = balanced_join(members, lengths, ["list_id"]).withColumn("block", F.pmod(F.hash("symbol"), "n_blocks"))
+    every_block, block, symbol = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)), F.col("block"), F.col("symbol")
+    left = placed.select("list_id", block.alias("row"), every_block.alias("column"), symbol.alias("symbol_a"))
+    right = placed.select("list_id", every_block.alias("row"), block.alias("column"), symbol.alias("symbol_b"))
     tile = ["list_id", "row", "column"]
-    n_partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = left.repartition(n_partitions, *tile).hint("merge").join(right.repartition(n_partitions, *tile), tile)
-    return tiles.where(F.col("a.symbol") < F.col("b.symbol"))
+    tiles = left.repartition(n_tasks, *tile).hint("merge").join(right.repartition(n_tasks, *tile), tile)
+    pairs = tiles.where(F.col("symbol_a") < F.col("symbol_b")).groupBy("symbol_a", "symbol_b")
+    return pairs.agg(F.count("*").alias("n_lists")), n_tasks

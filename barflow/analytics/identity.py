@@ -14,14 +14,16 @@ from barflow.operators.skew import balanced_join
 from barflow.schemas import BAR_VALUES
 
 MIN_SHARED_LABELS = 3
+HOLDERS_OF_A_RARE_BAR = 32
 
 
-def link_renamed_symbols(history: DataFrame) -> DataFrame:
+def link_renamed_symbols(history: DataFrame, rare_holders: int = HOLDERS_OF_A_RARE_BAR) -> DataFrame:
     """Group symbols that have equal bars under three or more labels, directly or through a chain.
 
     Every symbol gets its group's least symbol and size. Bars without volume prove nothing.
+    `rare_holders` changes only how the work is done.
     """
-    linked = _group_roots(_shared_bars(history)).toDF("symbol", "group_symbol")
+    linked = _group_roots(_shared_bars(history), rare_holders).toDF("symbol", "group_symbol")
     sizes = linked.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
     least_members = sizes.withColumn("symbol", F.col("group_symbol"))
     members = balanced_join(linked, sizes, ["group_symbol"]).unionByName(least_members)
@@ -59,16 +61,23 @@ def _shared_bars(history: DataFrame) -> DataFrame:
     return checkpoint(holders.select("symbol", F.array("bar").alias("bars"), F.array("week_from").alias("labels")))
 
 
-def _group_roots(single_bars: DataFrame) -> DataFrame:
+def _group_roots(single_bars: DataFrame, rare_holders: int) -> DataFrame:
     """Map every linked symbol to the least of its group.
 
-    Any number of symbols may share a bar, so they are never paired with one another. Each is compared
-    only with the least holder of each of its bars, which settles nearly everything. Where a bar's
-    holders still lie in different groups, the same is done for sets of two such bars and then of
-    three. All holders of the same three are linked by definition, so no link is missed.
+    Each symbol is first compared with the least holder of each of its bars, which settles nearly
+    everything. Where a bar's holders still lie in different groups and are few, each two of them are
+    compared. Any link that is left rests on three crowded bars, whose holders are never paired: the first
+    step is repeated for sets of two such bars and then of three, whose holders are linked by definition.
     """
     roots = connected_components(_links_to_least_holder(single_bars))
-    holdings = open_bars = _of_symbols_that_could_link(_unsettled(single_bars, roots))
+    unsettled = _of_symbols_that_could_link(_unsettled(single_bars, roots))
+    if unsettled.isEmpty():
+        return roots
+    rarities = unsettled.groupBy("bars").agg((F.count("*") <= rare_holders).alias("is_rare"))
+    marked = checkpoint(balanced_join(unsettled, rarities, ["bars"]))
+    rare, crowded = (marked.where(F.col("is_rare") == kind).drop("is_rare") for kind in (True, False))
+    roots = connected_components(_links_through_rare_bars(rare, crowded).union(roots))
+    holdings = open_bars = _of_symbols_that_could_link(_unsettled(crowded, roots))
     for _ in range(MIN_SHARED_LABELS - 1):
         if holdings.isEmpty() or (holdings := _unsettled(holdings, roots)).isEmpty():
             break
@@ -90,6 +99,18 @@ def _links_to_least_holder(holdings: DataFrame) -> DataFrame:
     )
 
 
+def _links_through_rare_bars(rare: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Link the pairs that share a rare bar and enough labels in all, crowded bars included."""
+    holders = rare.groupBy("bars", F.col("labels")[0].alias("label")).agg(F.collect_list("symbol").alias("holders"))
+    met = holders.withColumn("one", F.explode("holders")).withColumn("other", F.explode("holders"))
+    pairs = met.where(F.col("one") < F.col("other")).groupBy("one", "other").agg(F.collect_set("label").alias("labels"))
+    held = crowded.groupBy("symbol").agg(F.collect_list(F.struct("bars", F.col("labels")[0].alias("label"))))
+    for side in ("one", "other"):
+        pairs = pairs.join(held.toDF(side, f"{side}_crowded"), side, "left")
+    also = F.coalesce(F.array_intersect("one_crowded", "other_crowded")["label"], F.array().cast("array<string>"))
+    return pairs.where(F.size(F.array_union("labels", also)) >= MIN_SHARED_LABELS).select("one", "other")
+
+
 def _unsettled(holdings: DataFrame, roots: DataFrame) -> DataFrame:
     """Keep the sets of bars whose holders are not yet all in one group."""
     group = F.coalesce("root", "symbol")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.analytics import baskets, identity, market, prices, recurrences
+from barflow.analytics import baskets, identity, market, prices, recurrences, trading
 from barflow.sources.datasets import read_dataset, read_datasets
 from barflow.sources.tables import Warehouse
 
@@ -99,6 +99,16 @@ def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.watchlist_correlations(*read_datasets(spark, data_dir, "watchlist", "price_history"))
 
 
+def watchlist_tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each list loses in its worst months, and which members cause it."""
+    return baskets.watchlist_tail_risk(*read_datasets(spark, data_dir, "watchlist", "price_history"))
+
+
+def backtest_breakout_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trades of buying at a new high and selling on a trailing stop, with their results after costs."""
+    return trading.breakout_trades(read_dataset(spark, data_dir, "price_history"))
+
+
 def link_renamed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group symbols that are one instrument, by the bars that they share."""
     return identity.link_renamed_symbols(read_dataset(spark, data_dir, "price_history"))

@@ -222,3 +222,37 @@ STITCH_RENAMED_HISTORIES = f"""
         month, close, symbol AS source_symbol
     FROM named
     QUALIFY row_number() OVER (PARTITION BY group_symbol, month ORDER BY last_month DESC, symbol DESC) = 1"""
+
+WATCHLIST_TAIL_RISK = f"""
+    WITH {RETURNS}, {_MEMBERS},
+    shares AS MATERIALIZED (
+        SELECT list_id, symbol, month, simple / count(*) OVER (PARTITION BY list_id, month) AS share
+        FROM members JOIN returns USING (symbol)),
+    tails AS MATERIALIZED (
+        SELECT list_id, month, sum(share) AS value, count(*) OVER (PARTITION BY list_id) AS n_months
+        FROM shares GROUP BY list_id, month
+        QUALIFY n_months >= 20 AND row_number() OVER (PARTITION BY list_id ORDER BY value, month) <= ceil(n_months / 20))
+    SELECT list_id, symbol, n_months, -max(value) AS value_at_risk, -avg(value) AS expected_shortfall,
+        -avg(coalesce(share, 0)) AS contribution
+    FROM members JOIN tails USING (list_id) LEFT JOIN shares USING (list_id, symbol, month) GROUP BY ALL"""
+
+BACKTEST_BREAKOUT_TRADES = f"""
+    WITH RECURSIVE {_months()},
+    steps AS MATERIALIZED (
+        SELECT symbol, month, close, row_number() OVER own AS step,
+            step > 6 AND close > max(close) OVER (own ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS breaks_out
+        FROM months WINDOW own AS (PARTITION BY symbol ORDER BY month)),
+    played(symbol, step, month, close, entry_month, peak, sold) AS (
+        SELECT symbol, step, month, close, CAST(NULL AS DATE), close, false FROM steps WHERE step = 1
+        UNION ALL
+        SELECT s.symbol, s.step, s.month, s.close,
+            CASE WHEN holding THEN p.entry_month WHEN breaks_out THEN s.month END,
+            CASE WHEN holding THEN greatest(p.peak, s.close) ELSE s.close END,
+            holding AND s.close < CAST(0.85 AS DOUBLE) * p.peak
+        FROM (SELECT *, entry_month IS NOT NULL AND NOT sold AS holding FROM played) AS p
+            JOIN steps AS s ON s.symbol = p.symbol AND s.step = p.step + 1),
+    trades AS (
+        SELECT symbol, entry_month, max(month) FILTER (sold) AS exit_month, arg_min(close, step) AS entry_close,
+            arg_max(close, step) AS exit_close, exit_close / entry_close * pow(0.999, 1 + count_if(sold)) AS growth
+        FROM played WHERE entry_month IS NOT NULL GROUP BY symbol, entry_month)
+    SELECT *, product(growth) OVER (PARTITION BY symbol ORDER BY entry_month) AS equity FROM trades"""

@@ -22,16 +22,6 @@ def translated(text: Column, table: Mapping[str, str]) -> Column:
     return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string, string>"), text)
 
 
-def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """Count the elements of a sorted array of known length that do not exceed `value`, by binary search."""
-    steps = array_literal((1 << bit for bit in reversed(range(length.bit_length()))), "int")
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def dot(one: Column, other: Column) -> Column:
     """Sum the products of two arrays of doubles, place by place."""
     return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)

@@ -15,9 +15,6 @@ from barflow.models.profiles import PROFILE_MONTHS, return_profiles
 N_CLUSTERS = 8
 N_STARTS = 4
 
-# Among fewer distinct points, Spark's usual seeding can find too few centres, and its k-means then fails.
-_MIN_POINTS_FOR_PARALLEL_SEEDING = 64
-
 
 def cluster_symbols(history: DataFrame, n_clusters: int = N_CLUSTERS, n_starts: int = N_STARTS) -> DataFrame:
     """Divide the symbols by their last year's returns, with each one's `squared_distance` to its cluster's mean.
@@ -31,8 +28,8 @@ def cluster_symbols(history: DataFrame, n_clusters: int = N_CLUSTERS, n_starts:
     if n_points < 2:
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
-        seeding = "k-means||" if n_points >= _MIN_POINTS_FOR_PARALLEL_SEEDING else "random"
-        search = KMeans(k=min(n_clusters, n_points), initMode=seeding, maxIter=15, tol=0.02, weightCol="count")
+        # Every seeding step finds a new centre, so this many find enough however few the points are.
+        search = KMeans(k=min(n_clusters, n_points), initSteps=n_clusters, maxIter=15, tol=0.02, weightCol="count")
         fit = inheritable_thread_target(history.sparkSession)(lambda seed: search.fit(points, {search.seed: seed}))
         with ThreadPoolExecutor(n_starts) as pool:
             tightest = min(pool.map(fit, range(n_starts)), key=lambda model: model.summary.trainingCost)

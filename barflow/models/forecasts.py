@@ -22,7 +22,6 @@ from barflow.functions.numbers import is_price, to_finite, to_volume
 log = logging.getLogger(__name__)
 
 TEST_MONTHS = 12
-MIN_TRAINING_ROWS = 50
 LARGE_RISE, LARGE_FALL = 1.1, 0.9
 
 # Feed errors and splits would dominate any average, so features see log changes only up to this size.
@@ -42,12 +41,12 @@ def forecast_volume(history: DataFrame) -> DataFrame:
     change = next_month(level) - level
     examples = _Examples(months, features, change, previous=level, actual=next_month(level))
 
-    if examples.enough_to_learn():
+    if examples.can_be_fitted():
         model = LinearRegression(regParam=0.001, solver="normal").fit(examples.training)
         log.info("volume model: %s", dict(zip(features, model.coefficients)))
         scored = model.transform(examples.test)
     else:
-        scored = examples.test.withColumn("prediction", F.col("gap_to_mean_12") / 2)
+        scored = examples.test.withColumn("prediction", F.lit(examples.mean_label or 0.0))
     return dated(scored.select("symbol", "month", "actual", level, (level + F.col("prediction")).alias("predicted")))
 
 
@@ -124,15 +123,19 @@ class _Examples:
         self.test = labelled.where(month.between(newest - TEST_MONTHS, newest - 1))
         self.upcoming = rows.where(month > newest)
 
-    def enough_to_learn(self) -> bool:
-        n_rows, least, greatest = self.training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        return n_rows >= MIN_TRAINING_ROWS and least < greatest
+    def can_be_fitted(self) -> bool:
+        """The same regularised model is fitted at every size. Only labels that never differ leave nothing to fit."""
+        summary = self.training.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label"))
+        self.n_training, self.mean_label, labels_differ = summary.first()
+        if not labels_differ:
+            log.warning("the %d training rows all have the same label, so the forecast is a constant", self.n_training)
+        return bool(labels_differ)
 
 
 def _with_probability(examples: _Examples, rows: DataFrame) -> DataFrame:
-    if not examples.enough_to_learn():
-        n_rows, n_positive = examples.training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-        return rows.withColumn("probability", F.lit((n_positive + 1) / (n_rows + 2)))
+    if not examples.can_be_fitted():
+        n_positive = examples.n_training * (examples.mean_label or 0)
+        return rows.withColumn("probability", F.lit((n_positive + 1) / (examples.n_training + 2)))
     model = LogisticRegression(regParam=0.02, maxIter=20, tol=1e-4).fit(examples.training)
     return model.transform(rows).withColumn("probability", vector_to_array(F.col("probability"))[1])
 

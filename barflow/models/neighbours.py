@@ -1,9 +1,9 @@
 """The symbols most like each symbol, without comparing all with all.
 
 Profiles are divided into cells around pivots drawn from the profiles themselves, so crowded regions
-get more cells. A symbol is compared only with the members of the cells nearest to it. With about
-2*sqrt(n) cells the work grows like n**1.5, and in twelve dimensions the nearest sixteen cells hold
-over nine in ten of the true neighbours, more as cells grow.
+get more cells and a cell's size does not depend on the market's. A symbol is compared only with the
+members of its nearest cells, two more for every doubling of their number. Those cells are found by
+the same search among the pivots, level above level, so no pivot list is collected or broadcast.
 """
 
 import math
@@ -13,18 +13,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from barflow.cluster import checkpoint, ship_with_tasks
-from barflow.functions.nested import array_literal
 from barflow.models.profiles import PROFILE_MONTHS, return_profiles
+from barflow.operators.skew import balanced_join
 
 ship_with_tasks(__name__)
 
 N_NEIGHBOURS = 5
-CELLS_SEARCHED = 16
-MIN_MEMBERS_PER_CELL = 64
-# The pivots go to every task. This many take 6 MB, and beyond it cells grow instead.
-MAX_CELLS = 65_536
+MEMBERS_PER_CELL = 512
+CELLS_SEARCHED_PER_DOUBLING = 2
 ROWS_PER_BLOCK = 16_384
 
 _PRODUCTS_IN_MEMORY = 4_000_000
@@ -39,45 +38,53 @@ def similar_symbols(history: DataFrame, n_neighbours: int = N_NEIGHBOURS) -> Dat
     return nearest_profiles(return_profiles(history), n_neighbours)
 
 
-def nearest_profiles(profiles: DataFrame, n_neighbours: int, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def nearest_profiles(
+    profiles: DataFrame, n_neighbours: int, rows_per_block: int = ROWS_PER_BLOCK, members_per_cell: int = MEMBERS_PER_CELL
+) -> DataFrame:
     """Return `symbol`, `rank`, `neighbour` and `similarity` for stored standardised `profiles`."""
     # Equal profiles are equally good neighbours, so a crowd of copies need offer only enough to fill a list.
     copies = Window.partitionBy(F.transform("profile", lambda value: F.round(value, 6))).orderBy("symbol")
     candidates = checkpoint(
         profiles.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= n_neighbours + 1).drop("copy")
     )
-    pivots = _draw_pivots(candidates)
-    n_cells = max(1, pivots.num_rows)
-
-    # Every cell holds at least its pivot, so searching more cells than neighbours always fills the list.
-    n_searched = min(n_cells, max(CELLS_SEARCHED, n_neighbours + 1))
-    members = checkpoint(candidates.withColumn("cell", _nearest_cells(pivots, 1)[0]))
-    seekers = checkpoint(profiles.withColumn("cells", _nearest_cells(pivots, n_searched)))
-    seekers = seekers.select("symbol", "profile", F.explode("cells").alias("cell"))
-
-    # A cell with many members or seekers is cut into blocks, and each two blocks meet in a task of their own.
-    n_rows, n_columns = (_blocks_per_cell(side, n_cells, rows_per_block) for side in (seekers, members))
-    seekers = seekers.withColumn("row", _own_block(n_rows)).withColumn("column", _every_block(n_columns))
-    members = members.withColumn("column", _own_block(n_columns)).withColumn("row", _every_block(n_rows))
-    tile = ["cell", "row", "column"]
-    tiles = seekers.groupBy(*tile).cogroup(members.groupBy(*tile))
-    found = tiles.applyInArrow(lambda left, right: _best_in_tile(left, right, n_neighbours), _FOUND)
-    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour"))
-    return found.select("symbol", rank.alias("rank"), "neighbour", "similarity").where(F.col("rank") <= n_neighbours)
-
-
-def _draw_pivots(candidates: DataFrame) -> pa.Table:
-    n_candidates = max(1, candidates.count())
-    n_pivots = max(1, min(MAX_CELLS, 2 * math.isqrt(n_candidates), n_candidates // MIN_MEMBERS_PER_CELL))
-    # Draw with a wide margin first. Without that, every task would send in as many rows as there are pivots.
-    drawn = candidates.sample(min(1.0, (2 * n_pivots + 100) / n_candidates), seed=0)
-    return drawn.orderBy(F.xxhash64("symbol"), "symbol").limit(n_pivots).toArrow()
 
-
-def _blocks_per_cell(rows: DataFrame, n_cells: int, rows_per_block: int) -> Column:
-    sizes = dict(rows.groupBy("cell").count().collect())
-    n_blocks = (math.ceil(sizes.get(cell, 1) / rows_per_block) for cell in range(n_cells))
-    return array_literal(n_blocks, "int")[F.col("cell")]
+    def search(members: DataFrame, n_best: int, own_similarity: float) -> DataFrame:
+        """Rank the `n_best` members for every profile. A member's similarity with itself counts as given."""
+        n_members = members.count()
+        is_pivot = F.pmod(F.xxhash64("symbol", F.lit(n_members)), F.lit(members_per_cell)) == 0
+        n_cells = members.where(is_pivot).count()
+        # Every cell holds at least its pivot, so searching more cells than neighbours always fills the list.
+        n_searched = max(n_best + 1, math.ceil(CELLS_SEARCHED_PER_DOUBLING * math.log2(n_cells + 1)))
+        if n_cells <= n_searched:
+            # All cells would be searched anyway, so they are one, and this is the top level.
+            seekers, members = (side.withColumn("cell", F.lit("")) for side in (profiles, members))
+        else:
+            nearest = search(checkpoint(members.where(is_pivot)), n_searched, np.inf)
+            cells = checkpoint(nearest.select("symbol", "rank", F.col("neighbour").alias("cell")))
+            seekers = checkpoint(profiles.join(cells.drop("rank"), "symbol"))
+            members = checkpoint(members.join(cells.where(F.col("rank") == 1).drop("rank"), "symbol"))
+        found = _tiles(seekers, members, rows_per_block).applyInArrow(
+            lambda left, right: _best_in_tile(left, right, n_best, own_similarity), _FOUND
+        )
+        rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour"))
+        return found.select("symbol", rank.alias("rank"), "neighbour", "similarity").where(F.col("rank") <= n_best)
+
+    within_range = F.least(F.greatest("similarity", F.lit(-1.0)), F.lit(1.0))
+    return search(candidates, n_neighbours, -np.inf).withColumn("similarity", within_range)
+
+
+def _tiles(seekers: DataFrame, members: DataFrame, rows_per_block: int) -> PandasCogroupedOps:
+    """A cell with many members or seekers is cut into blocks, and each two blocks meet in a task of their own."""
+    n_rows, n_columns = (
+        side.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_block).cast("int").alias(name))
+        for side, name in ((seekers, "n_rows"), (members, "n_columns"))
+    )
+    sizes = checkpoint(n_rows.join(n_columns, "cell"))
+    seekers, members = (balanced_join(side.select("cell", "symbol", "profile"), sizes, ["cell"]) for side in (seekers, members))
+    seekers = seekers.withColumn("row", _own_block(F.col("n_rows"))).withColumn("column", _every_block(F.col("n_columns")))
+    members = members.withColumn("column", _own_block(F.col("n_columns"))).withColumn("row", _every_block(F.col("n_rows")))
+    tile = ["cell", "row", "column"]
+    return seekers.groupBy(*tile).cogroup(members.groupBy(*tile))
 
 
 def _own_block(n_blocks: Column) -> Column:
@@ -88,28 +95,17 @@ def _every_block(n_blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), n_blocks - 1))
 
 
-def _nearest_cells(pivots: pa.Table, n_cells: int) -> Column:
-    """List the `n_cells` cells nearest to each row's profile. A pivot's own cell always comes first."""
-    names, centres = pivots["symbol"].combine_chunks(), _matrix(pivots["profile"])
-
-    def nearest(symbols: pa.Array, profiles: pa.Array) -> pa.Array:
-        cells, _ = _most_similar(_matrix(profiles), centres, n_cells, _places(symbols, names), np.inf)
-        return pa.ListArray.from_arrays(np.arange(0, cells.size + 1, n_cells, np.int32), cells.ravel().astype(np.int32))
-
-    return F.arrow_udf(nearest, "array<int>")("symbol", "profile")
-
-
-def _best_in_tile(seekers: pa.Table, members: pa.Table, n_neighbours: int) -> pa.Table:
-    n_found = min(n_neighbours, members.num_rows)
+def _best_in_tile(seekers: pa.Table, members: pa.Table, n_best: int, own_similarity: float) -> pa.Table:
+    n_found = min(n_best, members.num_rows)
     itself = _places(seekers["symbol"], members["symbol"].combine_chunks())
     points, candidates = _matrix(seekers["profile"]), _matrix(members["profile"])
-    places, similarity = _most_similar(points, candidates, n_found, itself, -np.inf)
-    others = np.isfinite(similarity)
+    places, similarity = _most_similar(points, candidates, n_found, itself, own_similarity)
+    others = similarity > -np.inf
     return pa.table(
         {
             "symbol": seekers["symbol"].take(np.nonzero(others)[0]),
             "neighbour": members["symbol"].take(places[others]),
-            "similarity": np.clip(similarity[others], -1, 1),
+            "similarity": similarity[others],
         }
     )
 

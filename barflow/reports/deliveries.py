@@ -4,22 +4,19 @@ Deliveries are reduced to one row per bar and run before any window sees them, s
 more rows than there are runs, however often a popular symbol was requested.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barflow.errors import BarflowError
+from barflow.cluster import checkpoint
 from barflow.functions.bars import bar_key
 from barflow.functions.labels import label_date
-from barflow.functions.nested import array_literal, count_at_most
 from barflow.functions.numbers import to_finite
+from barflow.operators.ordering import with_position
 from barflow.schemas import BAR_VALUES
 
 # 2**14 registers give a standard error under 1%, in at most 16 KB per sketch.
 SKETCH_BITS = 14
 
-# Far more than a century of daily runs, and under 2 MB when sent to every task.
-MAX_RUNS = 100_000
-
 
 def _compared_with_previous_run(flat_bars: DataFrame) -> DataFrame:
     """Return each bar's values per run, from the run's last request, beside the previous run that held the bar."""
@@ -90,31 +87,36 @@ def run_change_counts(flat_bars: DataFrame) -> DataFrame:
 def point_in_time_quotes(load_runs: DataFrame, flat_bars: DataFrame) -> DataFrame:
     """Give each symbol's newest close as it was known when each run began, using nothing that landed later.
 
-    A bar is not paired with every run. It looks up the first run that could know it in the run
-    calendar, and the best bar per symbol and first run is carried forward over the later runs.
+    A bar is not paired with every run. By the day on which it landed, it finds the first run that could
+    know it, and the best bar per symbol and first run is carried forward over the later runs.
     """
-    runs = load_runs.orderBy("started_at", "snapshot_id").limit(MAX_RUNS + 1).collect()
-    if len(runs) > MAX_RUNS:
-        raise BarflowError(f"the result has a row per symbol and run; ask for at most {MAX_RUNS} runs at a time")
-    starts = array_literal((run.started_at.isoformat() for run in runs), "timestamp_ntz")
-    snapshot_ids = array_literal((run.snapshot_id for run in runs), "bigint")
+    runs = with_position(load_runs.select("started_at", "snapshot_id"), ["started_at", "snapshot_id"])
+    first_start, n_runs = runs.agg(F.to_date(F.min("started_at")), F.count("*")).first()
+
+    def day_of(time: str) -> Column:
+        """Everything before the first run's day counts as that day."""
+        return F.greatest(F.to_date(time), F.lit(first_start).cast("date"))
+
+    # A run is the first to know what landed since the run before it began.
+    previous = runs.select((F.col("position") + 1).alias("position"), F.col("started_at").alias("since"))
+    days = F.explode(F.sequence(day_of("since"), day_of("started_at"))).alias("day")
+    calendar = checkpoint(runs.join(previous, "position", "left").select(days, "since", "started_at", "position"))
 
-    close = to_finite(F.col("close"))
+    close, landed_at = to_finite(F.col("close")), F.col("landed_at")
     best = (
         flat_bars.where(label_date(F.col("week_from")).isNotNull() & close.isNotNull())
-        .withColumn("first_run", count_at_most(starts, len(runs), F.col("landed_at")))
-        .groupBy("symbol", "first_run")
+        .withColumn("day", day_of("landed_at"))
+        .join(calendar, "day")
+        .where((landed_at < F.col("started_at")) & (F.col("since").isNull() | (landed_at >= F.col("since"))))
+        .groupBy("symbol", "position")
         .agg(F.max(F.struct("week_from", "snapshot_id", "request_id", close.alias("close"))).alias("quote"))
     )
-    in_order = Window.partitionBy("symbol").orderBy("first_run")
-    n_runs = F.lead("first_run", default=len(runs)).over(in_order) - F.col("first_run")
-    spans = best.withColumns({"quote": F.max("quote").over(in_order), "n_runs": n_runs})
-    return spans.select(
-        F.explode(F.slice(snapshot_ids, F.col("first_run") + 1, "n_runs")).alias("snapshot_id"),
-        "symbol",
-        "quote.week_from",
-        "quote.close",
-        F.col("quote.snapshot_id").alias("source_snapshot"),
+    in_order = Window.partitionBy("symbol").orderBy("position")
+    until = F.lead("position", default=n_runs).over(in_order)
+    spans = best.withColumns({"quote": F.max("quote").over(in_order), "until": until})
+    known = spans.withColumn("position", F.explode(F.sequence("position", F.col("until") - 1)))
+    return known.join(runs, "position").select(
+        "snapshot_id", "symbol", "quote.week_from", "quote.close", F.col("quote.snapshot_id").alias("source_snapshot")
     )
 
 

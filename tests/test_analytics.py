@@ -109,7 +109,8 @@ def test_correlations_are_whole_when_lists_are_cut_into_blocks(spark, sample_dir
     )
 
 
-def test_links_hidden_behind_lesser_holders_are_found(spark, tmp_path):
+@pytest.mark.parametrize("rare_holders", [1, 5, 32], ids=["all crowded", "mixed", "all rare"])
+def test_links_hidden_behind_lesser_holders_are_found(spark, tmp_path, rare_holders):
     """Symbols draw a few bars from a small pool, so most bars are crowded and most pairs fall just short."""
     chance = random.Random(5)
     pool = [(label_of(month), close) for month in range(14) for close in (1.0, 2.0, 3.0)]
@@ -126,7 +127,14 @@ def test_links_hidden_behind_lesser_holders_are_found(spark, tmp_path):
 
     expected = run_sql(sql.LINK_RENAMED_SYMBOLS, data_dir)
     assert {"symbol": "Z", "group_symbol": "Y", "group_size": 2} in expected.to_pylist()
-    assert_same_rows(link_renamed_symbols(read_dataset(spark, data_dir, "price_history")), expected)
+    assert_same_rows(link_renamed_symbols(read_dataset(spark, data_dir, "price_history"), rare_holders), expected)
+
+
+def test_a_symbol_with_thousands_of_unsettled_bars_links_only_where_three_are_shared(spark, tmp_path):
+    rows = [stored_bar(symbol, f"label {n}") for n in range(6000) for symbol in ("HUB", f"S{n // 2}")]
+    rows += [stored_bar("S7", "label 100")]
+    linked = link_renamed_symbols(read_dataset(spark, write_datasets(tmp_path, price_history=rows), "price_history"))
+    assert sorted(linked.where("group_size > 1").collect()) == [("HUB", "HUB", 2), ("S7", "HUB", 2)]
 
 
 def test_monthly_factors_reproduce_the_loadings(spark, awkward_dir):

@@ -132,7 +132,15 @@ def test_clusters_are_as_tight_as_the_true_sectors(market):
     assert sum(found.values()) <= 1.15 * sum(by_sector.values())
 
 
-@pytest.mark.parametrize("n_symbols", [0, 1, 3])
+@pytest.mark.parametrize("n_months", [20, 80])
+def test_the_same_model_is_fitted_to_few_rows_and_to_many(spark, n_months):
+    """Volume alternates, which a fitted model learns exactly from a handful of months."""
+    rows = [stored_bar("A", label_of(month), volume=["100", "10000"][month % 2]) for month in range(n_months)]
+    forecast = forecasts.forecast_volume(frame(spark, rows, HISTORY)).collect()
+    assert [row.predicted for row in forecast] == pytest.approx([row.actual for row in forecast], abs=0.2)
+
+
+@pytest.mark.parametrize("n_symbols", [0, 1, 3, 8])
 def test_few_symbols_are_clustered_and_are_each_others_neighbours(spark, market_rows, n_symbols):
     history = frame(spark, market_rows[: n_symbols * N_MONTHS], HISTORY)
     distances = [row.squared_distance for row in cluster_symbols(history).collect()]
@@ -140,14 +148,15 @@ def test_few_symbols_are_clustered_and_are_each_others_neighbours(spark, market_
     assert neighbours.similar_symbols(history).count() == n_symbols * (n_symbols - 1)
 
 
-def test_search_finds_most_true_neighbours_among_noise_and_a_crowd_of_copies(spark):
+@pytest.mark.parametrize("members_per_cell", [512, 64], ids=["one level", "two levels"])
+def test_search_finds_most_true_neighbours_among_noise_and_a_crowd_of_copies(spark, members_per_cell):
     points = np.random.default_rng(2).normal(size=(9000, 12))
     points[6000:] = points[0]
     points = (points - points.mean(axis=1, keepdims=True)) / points.std(axis=1, keepdims=True)
     profiles = spark.createDataFrame(
         [(str(n), point.tolist()) for n, point in enumerate(points)], "symbol string, profile array<double>"
     )
-    nearest = neighbours.nearest_profiles(profiles, 5, rows_per_block=1000)
+    nearest = neighbours.nearest_profiles(profiles, 5, rows_per_block=1000, members_per_cell=members_per_cell)
     found = nearest.orderBy(F.col("symbol").cast("int"), "rank").toArrow()
 
     assert found["rank"].to_pylist() == [1, 2, 3, 4, 5] * len(points)
