@@ -54,9 +54,13 @@ def find_benchmark_overlap(
     """
     counted, overlaps = _overlaps(documents, benchmark, span_words, gram_words)
     joined = counted.join(overlaps, "key", "left")
-    spans, item_ids = (F.coalesce(name, F.array().cast(overlaps.schema[name].dataType)) for name in ("spans", "item_ids"))
+    spans, item_ids = (
+        F.coalesce(name, F.array().cast(overlaps.schema[name].dataType)) for name in ("spans", "item_ids")
+    )
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return joined.select("key.doc_id", "n_words", n_hit.alias("n_hit"), spans.alias("spans"), item_ids.alias("item_ids"))
+    return joined.select(
+        "key.doc_id", "n_words", n_hit.alias("n_hit"), spans.alias("spans"), item_ids.alias("item_ids")
+    )
 
 
 def drop_contaminated(
@@ -69,7 +73,9 @@ def drop_contaminated(
     return documents.join(contaminated, row_key("text") == F.col(key), "left_anti")
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, span_words: int, gram_words: int) -> tuple[DataFrame, DataFrame]:
+def _overlaps(
+    documents: DataFrame, benchmark: DataFrame, span_words: int, gram_words: int
+) -> tuple[DataFrame, DataFrame]:
     """Return every document's word count, and the spans and items of those that have any."""
     item_marks = materialize(_item_marks(benchmark, span_words, gram_words))
     # At most `span_words` values: an item that is shorter than a span needs windows of its own length.

@@ -25,7 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.cluster import materialize
-from barflow.llm.arrays import binary_column, flat_values, list_column, mix, offsets_of, ranges, run_starts, small_batches
+from barflow.llm.arrays import (
+    binary_column,
+    flat_values,
+    list_column,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    small_batches,
+)
 from barflow.llm.rows import HashFilter, row_key, unused_name
 from barflow.llm.words import NOT_SPACE, Words
 from barflow.operators.components import connected_components
@@ -41,8 +50,9 @@ class JaccardJoin:
     """Two documents are linked if their sets of `n_words` consecutive words have a Jaccard similarity of `threshold`.
 
     Words end at ASCII white space, and A to Z are lower-cased. A text with fewer words is one shingle.
-    A null or blank text, or a row without a `doc_id`, is linked with nothing. Rows that share an id
-    are in one component. The block sizes bound a task's memory and do not change the result.
+    A null or blank text, or a row without a `doc_id`, is linked with nothing. Repeated rows are
+    copies. A set goes by the least id that has it, so different sets with the same least id are in one
+    component. The block sizes bound a task's memory and do not change the result.
     """
 
     n_words: int = 5
@@ -58,7 +68,9 @@ class JaccardJoin:
         """Keep, with all their columns, the rows that have the least id of their component."""
         key = unused_name(documents, "row_key")
         later = self._linked(documents).where(F.col("component_id") != F.col("key.doc_id"))
-        return documents.join(materialize(later.select(F.col("key").alias(key))), row_key("text") == F.col(key), "left_anti")
+        return documents.join(
+            materialize(later.select(F.col("key").alias(key))), row_key("text") == F.col(key), "left_anti"
+        )
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the texts' distinct shingle hashes end to end, how many each has, and a digest of each set."""
@@ -117,7 +129,9 @@ class JaccardJoin:
                 _, sizes, digests = self.shingle_sets(batch["text"])
                 yield pa.record_batch({"key": batch["key"], "n_shingles": sizes, "digest": digests})
 
-        return texts.mapInArrow(measure, f"key {texts.schema['key'].dataType.simpleString()}, n_shingles long, digest long")
+        return texts.mapInArrow(
+            measure, f"key {texts.schema['key'].dataType.simpleString()}, n_shingles long, digest long"
+        )
 
     def _unshared_counts(self, texts: DataFrame, n_entries: int) -> DataFrame:
         """Count for each set the shingles that no other has. Cutting hashes to 32 bits can only count too few."""
@@ -155,20 +169,25 @@ class JaccardJoin:
                 shingles, sizes, digests = self.shingle_sets(batch["text"])
                 yield pa.record_batch({"digest": digests, "shingles": list_column(shingles, offsets_of(sizes))})
 
-        found = texts.select(F.xxhash64("key").alias("hash"), "text").mapInArrow(shingle, "digest long, shingles array<long>")
+        found = texts.select(F.xxhash64("key").alias("hash"), "text").mapInArrow(
+            shingle, "digest long, shingles array<long>"
+        )
         once = found.dropDuplicates(["digest"]).join(candidates, "digest", "left_semi")
         return materialize(once).select("digest", F.explode("shingles").alias("column"))
 
     def _blocked_rows(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Give each row that can still be linked its shared `columns` from rare to common, its `prefix` and its `block`."""
+        """Give each row that can still be linked its shared `columns`, rare ones first, its `prefix` and `block`."""
         shared = entries.groupBy("column").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
         # Coarse frequencies give the members of a family the same order, whichever shingles each has lost.
         ranked = F.struct(F.log2("n_rows").cast("int").alias("rarity"), "column", "n_rows")
-        ordered = balanced_join(entries, shared, ["column"]).groupBy("digest").agg(F.collect_list(ranked).alias("ranked"))
+        ordered = balanced_join(entries, shared, ["column"]).groupBy("digest").agg(
+            F.collect_list(ranked).alias("ranked")
+        )
         rows = ordered.join(candidates, "digest").withColumn("ranked", F.sort_array("ranked"))
         size, n_shared = F.col("n_shingles"), F.size("ranked")
 
-        # Near copies mostly agree on the first column of their median frequency. Its count tells how many blocks they need.
+        # Near copies mostly agree on the first column of their median frequency.
+        # The count of that column tells how many blocks they need.
         median = F.get("ranked", (n_shared / 2).cast("int"))["rarity"]
         home = F.get("ranked", F.array_position("ranked.rarity", median).cast("int") - 1)
         block_rows = F.least(F.lit(self.rows_per_block), self.entries_per_block / F.pow(F.lit(2), F.ceil(F.log2(size))))
@@ -188,7 +207,9 @@ class JaccardJoin:
         """Repeat each row for every block in which the bounds leave it a possible partner."""
         prefixes = rows.select("digest", "block", "n_shingles", F.explode("prefix").alias("column"))
         cells = prefixes.groupBy("column", "block").agg(
-            F.collect_list("digest").alias("digests"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
+            F.collect_list("digest").alias("digests"), F.min(
+                "n_shingles"
+            ).alias("least"), F.max("n_shingles").alias("most")
         )
         own, other = cells.alias("own"), cells.drop("digests").alias("other")
         sizes_meet = self._reaches(F.least("own.most", "other.most"), F.greatest("own.least", "other.least"))
@@ -199,7 +220,7 @@ class JaccardJoin:
         return rows.drop("prefix").join(partners, "digest").withColumns(tile)
 
     def _multiply(self, tile: pa.Table) -> pa.Table:
-        """Count a tile's links for each row, and name a row that it `joins`: the same for all that the tile connects."""
+        """Count each row's links, and name a row that it `joins`: the same for all that the tile connects."""
         digests, sizes, copies, blocks, left, right = (
             tile[name].to_numpy() for name in ("digest", "n_shingles", "copies", "block", "left", "right")
         )
@@ -212,7 +233,9 @@ class JaccardJoin:
         linked = overlaps * (above + below) >= (sizes[lefts, None] + sizes[rights]) * above
         linked &= lefts[:, None] != rights
         n_links = np.zeros(len(tile), np.int64)
-        n_links[lefts], n_links[rights] = np.einsum("lr,r", linked, copies[rights]), np.einsum("lr,l", linked, copies[lefts])
+        n_links[lefts], n_links[rights] = np.einsum("lr,r", linked, copies[rights]), np.einsum(
+            "lr,l", linked, copies[lefts]
+        )
 
         first = np.arange(len(tile))
         while True:
@@ -224,7 +247,9 @@ class JaccardJoin:
             if (first == before).all():
                 break
         nodes = tile["node"]
-        return pa.table({"digest": digests, "node": nodes, "joins": nodes.take(first), "n_links": n_links}).filter(n_links > 0)
+        return pa.table(
+            {"digest": digests, "node": nodes, "joins": nodes.take(first), "n_links": n_links}
+        ).filter(n_links > 0)
 
 
 def overlap_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:

@@ -53,21 +53,29 @@ def scan_licences(
 
     repo, path = F.col("key.repo"), F.col("key.path")
     directory = F.when(repo.isNotNull(), F.regexp_extract(path, r"(?s)^(?:\.?/)*+(.*/)?", 1))
-    placed = materialize(scanned.drop("passages").join(own, "key", "left").withColumns({"repo": repo, "directory": directory}))
+    placed = materialize(
+        scanned.drop("passages").join(own, "key", "left").withColumns({"repo": repo, "directory": directory})
+    )
     joined = balanced_join(placed, _directory_licences(placed), ["repo", "directory"], "left")
 
     has_own = F.col("own").isNotNull() | F.col("is_licence_file")
     decided = F.when(has_own, _statement()).otherwise(F.col("inherited"))
     origin = F.when(has_own, "own").when(F.col("inherited").isNotNull(), "inherited").otherwise("none")
     return joined.select(
-        "repo", path, *(decided[name].alias(name) for name in ("licence", "similarity", "found_in")), origin.alias("origin")
+        "repo", path, *(
+            decided[name].alias(name) for name in ("licence", "similarity", "found_in")
+        ), origin.alias("origin")
     )
 
 
 def _passages(text: Column, is_licence_file: Column) -> Column:
     comments = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
     paragraphs = F.flatten(
-        F.transform(F.array_append(comments, text), lambda part: F.split(F.regexp_replace(part, _COMMENT_MARKS, ""), _BLANK_LINE))
+        F.transform(
+            F.array_append(comments, text), lambda part: F.split(
+                F.regexp_replace(part, _COMMENT_MARKS, ""), _BLANK_LINE
+            )
+        )
     )
     whole = F.when(is_licence_file, F.array(text)).otherwise(F.array())
     passages = F.concat(F.split(text, _SENTENCE_END), paragraphs, comments, whole)
@@ -87,7 +95,9 @@ def _terms(text: str) -> Column:
 
 def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
     """Give the hash of each passage that resembles a template its `match`, a struct that sorts the best first."""
-    wordings = [(name, text) for name, texts in templates.items() for text in (*texts, f"SPDX-License-Identifier: {name}")]
+    wordings = [
+        (name, text) for name, texts in templates.items() for text in (*texts, f"SPDX-License-Identifier: {name}")
+    ]
     known = passages.sparkSession.createDataFrame(pa.table(list(zip(*wordings)), ["licence", "wording"])).coalesce(1)
     tf = (1 + F.log(F.count("*"))).alias("tf")
 
@@ -95,22 +105,30 @@ def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]],
     def idf(n_licences: Column) -> Column:
         return 1 + F.log((1 + len(templates)) / (1 + n_licences))
 
-    known_terms = known.select("licence", F.xxhash64("wording").alias("wording"), F.explode(_terms("wording")).alias("term"))
+    known_terms = known.select(
+        "licence", F.xxhash64("wording").alias("wording"), F.explode(_terms("wording")).alias("term")
+    )
     known_terms = materialize(known_terms.groupBy("licence", "wording", "term").agg(tf))
     rarities = known_terms.groupBy("term").agg(idf(F.count_distinct("licence")).alias("idf"))
     weighted = known_terms.join(rarities, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     norms = weighted.groupBy("licence", "wording").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
     posting = F.struct("licence", "wording", "weight", "norm")
-    postings = weighted.join(norms, ["licence", "wording"]).groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
+    postings = weighted.join(norms, ["licence", "wording"]).groupBy("term", "idf").agg(
+        F.collect_list(posting).alias("postings")
+    )
 
     # Hashed in a step of its own, or Spark would hash the whole passage again for each of its terms.
     hashed = passages.select(F.xxhash64("passage").alias("passage"), _terms("passage").alias("terms"))
     terms = hashed.select("passage", F.explode_outer("terms").alias("term"))
     # The templates came from one Python mapping, which bounds the broadcast.
     vectors = terms.groupBy("passage", "term").agg(tf).join(F.broadcast(materialize(postings)), "term", "left")
-    vectors = vectors.select("passage", "postings", (F.col("tf") * F.coalesce("idf", idf(F.lit(0)))).alias("own_weight"))
+    vectors = vectors.select(
+        "passage", "postings", (F.col("tf") * F.coalesce("idf", idf(F.lit(0)))).alias("own_weight")
+    )
     lengths = vectors.groupBy("passage").agg(F.sqrt(F.sum(F.pow("own_weight", 2))).alias("length"))
-    products = vectors.select("passage", "own_weight", F.inline("postings")).groupBy("passage", "licence", "wording", "norm")
+    products = vectors.select("passage", "own_weight", F.inline("postings")).groupBy(
+        "passage", "licence", "wording", "norm"
+    )
     products = products.agg(F.sum(F.col("own_weight") * F.col("weight")).alias("product")).join(lengths, "passage")
 
     similarity = F.round(F.col("product") / F.col("length") / F.col("norm"), 9)

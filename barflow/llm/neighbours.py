@@ -57,7 +57,9 @@ class GraphIndex:
                 "shard": shard["shard"][: len(distinct)],
                 "width": shard["width"][: len(distinct)],
                 "node": every[:-1].astype(np.int32),
-                "ids": list_column(shard["id"].to_numpy()[np.argsort(nodes, kind="stable")], offsets_of(np.bincount(nodes))),
+                "ids": list_column(
+                    shard["id"].to_numpy()[np.argsort(nodes, kind="stable")], offsets_of(np.bincount(nodes))
+                ),
                 "vector": list_column(distinct.ravel(), every * distinct.shape[1]),
                 "edges": list_column(graph.edges.ravel(), every * degree),
                 "is_entry": np.isin(every[:-1], graph.entries),
@@ -67,7 +69,9 @@ class GraphIndex:
         shards = dealt.repartitionById(n_shards, "shard").groupBy("shard", "width")
         return cls(materialize(shards.applyInArrow(to_graph, _NODES)), n_shards)
 
-    def search(self, queries: DataFrame, k: int, beam: int = SEARCH_BEAM, per_block: int = QUERIES_PER_BLOCK) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, beam: int = SEARCH_BEAM, per_block: int = QUERIES_PER_BLOCK
+    ) -> DataFrame:
         """Find `k` neighbours for each `vec_id` and `embedding` of `queries`, or all if there are fewer.
 
         Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the cosine of the original vectors in
@@ -106,7 +110,9 @@ class GraphIndex:
         tile = ["shard", "block", "width"]
         asked = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1))))
         stored = self.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        found = asked.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(in_shard, "query_id long, vec_id long, score double")
+        found = asked.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(
+            in_shard, "query_id long, vec_id long, score double"
+        )
         once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -122,7 +128,9 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 def _dealt(vectors: DataFrame, name: str, per_group: int) -> tuple[DataFrame, int]:
     """Deal the distinct usable rows evenly into groups, and tell how many there are."""
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = vectors.select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")
+    )
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
     n_groups = max(1, -(-usable.count() // per_group))
@@ -130,7 +138,9 @@ def _dealt(vectors: DataFrame, name: str, per_group: int) -> tuple[DataFrame, in
     return usable.distinct().withColumns({name: group, "width": F.size("vector")}), n_groups
 
 
-def _best(query_ids: np.ndarray, asked: np.ndarray, proposed: np.ndarray, vectors: np.ndarray, ids: pa.ListArray, k: int) -> pa.Table:
+def _best(
+    query_ids: np.ndarray, asked: np.ndarray, proposed: np.ndarray, vectors: np.ndarray, ids: pa.ListArray, k: int
+) -> pa.Table:
     """Score the proposed nodes exactly, and keep each query's `k` best ids."""
     queries, places = np.nonzero(proposed >= 0)
     nodes = proposed[queries, places]

@@ -6,6 +6,7 @@ sequence that they fill most tightly. Sharding leaves about one more sequence pe
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,11 @@ class BestFit:
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int, documents_per_shard: int = DOCUMENTS_PER_SHARD
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int,
+    documents_per_shard: int = DOCUMENTS_PER_SHARD,
 ) -> DataFrame:
     """Tokenize every `text`, append `end_id`, and give each piece its place in a sequence of `capacity` tokens.
 
@@ -89,7 +94,7 @@ def pack_documents(
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sequences = None, None
-        for batch in (whole[start : start + _PIECES_AT_ONCE] for whole in batches for start in range(0, len(whole), _PIECES_AT_ONCE)):
+        for batch in chain.from_iterable(pa.table(whole).to_batches(_PIECES_AT_ONCE) for whole in batches):
             places = []
             for shard, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):
                 if shard != current:

@@ -14,11 +14,19 @@ WITHOUT_TEXT = frozenset("script style title textarea noscript template iframe n
 CONTROLS = frozenset("button select option label datalist object video audio canvas".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
-ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
-
-_MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)|!--(?:.*?--(?=>)|.*+)|[!?/][^>]*+)>?""", re.S
-)
+ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
+
+# Nothing here backtracks, and whatever is never closed runs to the end, so any input takes linear time.
+_TAG = r"""(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)"""
+_COMMENT, _DECLARATION = r"!--(?:.*?--(?=>)|.*+)", r"[!?/][^>]*+"
+_MARKUP = re.compile(f"<(?:{_TAG}|{_COMMENT}|{_DECLARATION})>?", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.I) for tag in WITHOUT_TEXT}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -112,5 +120,7 @@ def _described(attributes: str) -> tuple[str, bool]:
     if not attributes:
         return "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "").lower())
+    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(
+        values.get("style", "").lower()
+    )
     return " ".join(values[name] for name in ("class", "id", "role") if name in values), bool(hidden)

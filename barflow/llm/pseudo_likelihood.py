@@ -69,7 +69,9 @@ class MaskedModel:
         masked = materialize(model._masked_windows(documents, training.mask_rate))
         for number in range(training.n_rounds):
             share = masked.where(F.pmod("seed", F.lit(training.n_rounds)) == number)
-            model = replace(model, network=_averaged(model.network, share, n_shards, training.learning_rate / (1 + number)))
+            model = replace(
+                model, network=_averaged(model.network, share, n_shards, training.learning_rate / (1 + number))
+            )
         return model
 
     def score(self, text: str | Column = "text") -> Column:
@@ -121,7 +123,9 @@ class MaskedModel:
                 offsets = offsets_of(np.bincount(words.rows[at], minlength=len(batch)) * windows.shape[1])
                 yield pa.record_batch({"seed": batch["seed"], "windows": binary_column(windows.ravel(), offsets)})
 
-        return documents.select(F.xxhash64("doc_id", "text").alias("seed"), "text").mapInArrow(mask, "seed long, windows binary")
+        return documents.select(F.xxhash64("doc_id", "text").alias("seed"), "text").mapInArrow(
+            mask, "seed long, windows binary"
+        )
 
 
 def _word_counts(documents: DataFrame) -> DataFrame:
@@ -143,7 +147,13 @@ def _averaged(network: WindowNetwork, masked: DataFrame, n_shards: int, learning
         windows = np.random.default_rng(0).permutation(numbers.reshape(-1, 2 * network.reach + 1))
         change = (network.trained(windows, learning_rate) - network.weights) * len(windows)
         cuts = np.append(np.arange(0, len(change), _WEIGHTS_PER_ROW), len(change))
-        return pa.table({"start": cuts[:-1], "n_windows": np.full(len(cuts) - 1, len(windows)), "change": binary_column(change, cuts)})
+        return pa.table(
+            {
+                "start": cuts[:-1],
+                "n_windows": np.full(len(cuts) - 1, len(windows)),
+                "change": binary_column(change, cuts),
+            }
+        )
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -155,7 +165,9 @@ def _averaged(network: WindowNetwork, masked: DataFrame, n_shards: int, learning
             yield pa.record_batch({"start": [start], "change": [(change / n_windows).tobytes()]})
 
     shard = F.pmod(F.shiftright("seed", 32), F.lit(n_shards)).cast("int")
-    shards = masked.where(F.length("windows") > 0).withColumn("shard", shard).repartitionById(n_shards, "shard").groupBy("shard")
+    shards = masked.where(
+        F.length("windows") > 0
+    ).withColumn("shard", shard).repartitionById(n_shards, "shard").groupBy("shard")
     copies = shards.applyInArrow(train, "start long, n_windows long, change binary")
     weights = network.weights.copy()
     for start, change in copies.repartition("start").mapInArrow(add_up, "start long, change binary").collect():

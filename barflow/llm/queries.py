@@ -30,7 +30,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back where each lies and a checksum of its ids."""
-    files = TokenFiles.write(read_corpus(spark, data_dir, "documents"), scratch_path(spark), tokenizer_file(), STORED_END_ID)
+    files = TokenFiles.write(
+        read_corpus(spark, data_dir, "documents"), scratch_path(spark), tokenizer_file(), STORED_END_ID
+    )
     return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -60,7 +62,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ToxicityModel.fit(documents, labels.where(~held_out))
     judged = documents.select("doc_id", held_out.alias("held_out"), model.verdict().alias("verdict"))
     predicted = (F.col("verdict.score") >= TOXIC_FROM).cast("int")
-    return judged.select("doc_id", "held_out", "verdict.score", predicted.alias("predicted"), F.size("verdict.passages").alias("n_passages"))
+    return judged.select(
+        "doc_id",
+        "held_out",
+        "verdict.score",
+        predicted.alias("predicted"),
+        F.size("verdict.passages").alias("n_passages"),
+    )
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

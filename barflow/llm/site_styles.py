@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
 
 from barflow.cluster import materialize
@@ -44,7 +45,11 @@ NOISE_NAMES = frozenset(
 )
 _NAME_WORDS, _DIGITS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), re.compile("[0-9]+")
 _ROOT = 0
-_FEATURES = pa.list_(pa.struct({"node": pa.int64(), "parent": pa.int64(), "is_style": pa.bool_(), "feature": pa.int64(), "n_chars": pa.int64()}))
+_FEATURES = pa.list_(
+    pa.struct(
+        {"node": pa.int64(), "parent": pa.int64(), "is_style": pa.bool_(), "feature": pa.int64(), "n_chars": pa.int64()}
+    )
+)
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
@@ -60,7 +65,9 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     @F.arrow_udf("string")
     def main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for htmls, noisy_nodes in batches:
-            texts = (_main_text(html.as_py() or "", set(nodes.as_py() or ())) for html, nodes in zip(htmls, noisy_nodes))
+            texts = (
+                _main_text(html.as_py() or "", set(nodes.as_py() or ())) for html, nodes in zip(htmls, noisy_nodes)
+            )
             yield pa.array(texts, pa.string(), size=len(htmls))
 
     joined = pages.join(templates, _host("url") == F.col(site), "left")
@@ -81,7 +88,9 @@ def template_nodes(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) ->
 
 
 def _host(url: str) -> Column:
-    return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1)), F.lit(""))
+    return F.nullif(
+        F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1)), F.lit("")
+    )
 
 
 def _merged_nodes(pages: DataFrame) -> DataFrame:
@@ -92,16 +101,22 @@ def _merged_nodes(pages: DataFrame) -> DataFrame:
             for start in range(0, len(batch), 500):
                 some = batch[start : start + 500]
                 digests, features = zip(*(_features(html or "") for html in some["html"].to_pylist()))
-                yield pa.record_batch({"host": some["host"], "page": pa.array(digests), "features": pa.array(features, _FEATURES)})
+                yield pa.record_batch(
+                    {"host": some["host"], "page": pa.array(digests), "features": pa.array(features, _FEATURES)}
+                )
 
-    schema = "host string, page long, features array<struct<node: long, parent: long, is_style: boolean, feature: long, n_chars: long>>"
-    described = pages.select(_host("url").alias("host"), "html").where(F.col("host").isNotNull()).mapInArrow(describe, schema)
+    schema = f"host string, page long, features {from_arrow_type(_FEATURES).simpleString()}"
+    described = pages.select(_host("url").alias("host"), "html").where(F.col("host").isNotNull()).mapInArrow(
+        describe, schema
+    )
     uses = described.select("host", "page", F.inline("features"))
     node, n = ["host", "node", "parent"], F.col("n")
-    counts = uses.groupBy(*node, "is_style", "feature").agg(F.count_distinct("page").alias("n"), F.max("n_chars").alias("n_chars"))
+    counts = uses.groupBy(*node, "is_style", "feature").agg(
+        F.count_distinct("page").alias("n"), F.max("n_chars").alias("n_chars")
+    )
 
     def importance(is_kind: Column, weight: Column) -> Column:
-        """One minus the mean entropy of the features' spread over the pages. One page more keeps tiny sites in doubt."""
+        """One minus the features' mean entropy over the pages. One page more keeps tiny sites in doubt."""
         spread = F.try_divide(F.sum(F.when(is_kind, weight * F.log(n))), F.sum(F.when(is_kind, weight)))
         return 1 - spread / F.log(n_pages + 1)
 

@@ -9,7 +9,8 @@ NEAR_DUPLICATE_COMPONENTS = rf"""
     shingles AS MATERIALIZED (
         SELECT DISTINCT doc_id, array_to_string(w[i:i + 4], ' ') AS shingle
         FROM (SELECT *, unnest(range(1, greatest(len(w) - 4, 1) + 1)) AS i FROM words WHERE len(w) > 0)),
-    sizes AS MATERIALIZED (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    sizes AS MATERIALIZED (
+        SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
     overlap AS (
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n_shared
         FROM shingles AS a JOIN shingles AS b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL),
@@ -18,14 +19,17 @@ NEAR_DUPLICATE_COMPONENTS = rf"""
         WHERE 100 * n_shared >= 80 * (a.n + b.n - n_shared)),
     reach(doc_id, reached) AS (
         SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
-    SELECT doc_id, n AS n_shingles, min(reached) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+    SELECT doc_id, n AS n_shingles, min(reached) AS component_id,
+        (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
     FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n"""
 
 _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_OVERLAP = f"""
     WITH texts AS MATERIALIZED (SELECT doc_id, {_WORDS} AS w FROM documents),
-    items AS (SELECT item_id, w, least(len(w), 10) AS n FROM (SELECT item_id, {_WORDS} AS w FROM benchmark) WHERE len(w) > 0),
+    items AS (
+        SELECT item_id, w, least(len(w), 10) AS n
+        FROM (SELECT item_id, {_WORDS} AS w FROM benchmark) WHERE len(w) > 0),
     windows AS MATERIALIZED (
         SELECT DISTINCT item_id, n, array_to_string(w[i:i + n - 1], ' ') AS span
         FROM (SELECT *, unnest(range(1, len(w) - n + 2)) AS i FROM items)),

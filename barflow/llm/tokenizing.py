@@ -116,5 +116,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     letter = (before >= ord("a")) & (before <= ord("z"))
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = visible & ((here == ord(" ")) | (here == ord("\n"))) | letter & ((here == ord(".")) | (here == ord(",")))
+    ends[1:-1] = visible & ((here == ord(" ")) | (here == ord("\n"))) | letter & (
+        (here == ord(".")) | (here == ord(","))
+    )
     return ends

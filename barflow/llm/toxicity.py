@@ -27,7 +27,9 @@ PRIOR_MASS = 2.0
 MIN_LOG_ODDS = 2.0
 STEM_BYTES = 5
 _VERDICT = "score double, passages array<struct<start: long, end: long, score: double, e_value: double>>"
-_PASSAGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "e_value": pa.float64()}))
+_PASSAGES = pa.list_(
+    pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "e_value": pa.float64()})
+)
 
 
 class Segment(NamedTuple):
@@ -125,7 +127,9 @@ class ToxicityModel:
         totals = np.array([clean, toxic]) + 1.0
         share, n_uses = totals[1] / totals.sum(), n_clean + n_toxic
         surprise = sum(
-            n * F.log(F.greatest(n, F.lit(1)) / (n_uses * expected)) for n, expected in ((n_toxic, share), (n_clean, 1 - share))
+            n * F.log(F.greatest(n, F.lit(1)) / (n_uses * expected)) for n, expected in (
+                (n_toxic, share), (n_clean, 1 - share)
+            )
         )
         enriched = (n_toxic / totals[1] + PRIOR_MASS / totals.sum()) / (n_clean / totals[0] + PRIOR_MASS / totals.sum())
         # A likelihood-ratio test that less than one of all the terms would pass by chance.
@@ -135,7 +139,7 @@ class ToxicityModel:
         return cls(lexicon["term"].to_numpy(), term_counts, totals, term_counts[:, 1].sum() / totals[1])
 
     def _scan(self, texts: pa.Array, left_out: np.ndarray | None = None) -> tuple[np.ndarray, list[list[dict]]]:
-        """Return each text's evidence and passages. Given the texts' own labels, judge each as if it had not been learned."""
+        """Return each text's evidence and passages. Given its own label, a text is judged as if not learned."""
         words = Words.of(texts, ALPHANUMERIC)
         whole, stem = (lookup(self.terms, terms) for terms in _terms(words))
         term = np.where(whole >= 0, whole, stem)
@@ -157,7 +161,9 @@ class ToxicityModel:
             significant = [segment for segment in maximal_segments(steps.tolist()) if segment.score > by_chance]
             evidence[row] = _joint_evidence([segment.score - by_chance for segment in significant])
             first, last = at[[s.start // 2 for s in significant]], at[[s.end // 2 for s in significant]]
-            ends = words.character_offsets(row, np.array([words.starts[first], words.starts[last] + words.lengths[last]]))
+            ends = words.character_offsets(
+                row, np.array([words.starts[first], words.starts[last] + words.lengths[last]])
+            )
             passages[row] = [
                 {"start": start, "end": end, "score": segment.score, "e_value": math.exp(by_chance - segment.score)}
                 for start, end, segment in zip(*ends.tolist(), significant)
@@ -181,7 +187,9 @@ def _term_counts(examples: DataFrame) -> DataFrame:
             contexts, rows = np.tile((words.grams(2) ^ mix(before)).astype(np.int32), 2), np.tile(words.rows, 2)
             terms = np.concatenate(_terms(words))
             _, first = np.unique(terms ^ mix(rows), return_index=True)
-            yield pa.record_batch({"term": terms[first], "context": contexts[first], "toxic": batch["toxic"].take(rows[first])})
+            yield pa.record_batch(
+                {"term": terms[first], "context": contexts[first], "toxic": batch["toxic"].take(rows[first])}
+            )
 
     uses = examples.mapInArrow(first_uses, "term long, context int, toxic int").distinct()
     return uses.groupBy("term").agg(F.sum(1 - F.col("toxic")).alias("n_clean"), F.sum("toxic").alias("n_toxic"))

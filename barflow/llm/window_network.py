@@ -39,7 +39,9 @@ class WindowNetwork:
         random = np.random.default_rng(0)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         hidden[:-1] = random.normal(0, 2 / math.sqrt(len(hidden)), hidden[:-1].shape)
-        counts = np.pad(word_counts + 1.0, (0, n_groups**2 - len(word_counts)), constant_values=1e-9).reshape(n_groups, -1)
+        counts = np.pad(
+            word_counts + 1.0, (0, n_groups**2 - len(word_counts)), constant_values=1e-9
+        ).reshape(n_groups, -1)
         group_weights[-1] = np.log(counts.sum(axis=1) / counts.sum())
         word_weights[:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
         return network
@@ -80,7 +82,9 @@ class WindowNetwork:
             parts = list(_parts(groups))
             group_error = _softmax_error(state @ group_weights, groups)
             word_error = _softmax_error(np.vstack([state[part] @ word_weights[group] for group, part in parts]), places)
-            back = group_error @ group_weights.T + np.vstack([word_error[part] @ word_weights[group].T for group, part in parts])
+            back = group_error @ group_weights.T + np.vstack(
+                [word_error[part] @ word_weights[group].T for group, part in parts]
+            )
             back = (back * (1 - state**2))[:, :-1]
             to_embeddings = (back @ hidden[:-1].T).reshape(-1, self.embedding_size)
 

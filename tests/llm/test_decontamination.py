@@ -57,7 +57,9 @@ def test_hits_match_brute_force(spark, gram_words):
 
 def test_ten_shared_words_drop_a_document_and_nine_do_not(spark):
     item = [f"q{number}" for number in range(15)]
-    given = documents(spark, [(1, " ".join(["x", *item[2:12]])), (2, " ".join([*item[:9], "x", *item[10:]])), (None, None)])
+    given = documents(
+        spark, [(1, " ".join(["x", *item[2:12]])), (2, " ".join([*item[:9], "x", *item[10:]])), (None, None)]
+    )
     kept = drop_contaminated(given, benchmark(spark, [(7, " ".join(item))]))
     assert kept.columns == given.columns
     assert values(kept, "doc_id") == [(2,), (None,)]

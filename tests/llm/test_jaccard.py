@@ -20,7 +20,11 @@ def brute_force(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
     sets = [shingles(text, join.n_words) for _, text in rows]
     linkable = [row for row, (doc_id, _) in enumerate(rows) if doc_id is not None and sets[row]]
     links = {
-        row: [other for other in linkable if other != row and len(sets[row] & sets[other]) >= join.threshold * len(sets[row] | sets[other])]
+        row: [
+            other
+            for other in linkable
+            if other != row and len(sets[row] & sets[other]) >= join.threshold * len(sets[row] | sets[other])
+        ]
         for row in linkable
     }
     least = {rows[row][0]: rows[row][0] for row in linkable}
@@ -67,7 +71,9 @@ def test_components_and_link_counts_match_brute_force(spark, rows, join):
 
 def test_the_threshold_itself_links_and_the_least_id_stays(spark):
     words = [f"w{number}" for number in range(14)]
-    rows = [(3, " ".join(words)), (2, " ".join(words[:12])), (1, " ".join(words[7:])), (4, None), (5, None), (None, "a")]
+    rows = [
+        (3, " ".join(words)), (2, " ".join(words[:12])), (1, " ".join(words[7:])), (4, None), (5, None), (None, "a")
+    ]
     given = documents(spark, rows)
     kept = JaccardJoin().drop_near_duplicates(given)
     assert kept.columns == given.columns

@@ -18,9 +18,16 @@ def files(spark, rows):
 
 def test_every_wording_is_recognised_in_a_wrapped_header(spark):
     def header(wording: str) -> str:
-        return "\n".join(f" * {line}" for line in ["Copyright 2019 Example Ltd. All rights reserved.", "", *textwrap.wrap(wording, 70)])
+        return "\n".join(
+            f" * {line}"
+            for line in ["Copyright 2019 Example Ltd. All rights reserved.", "", *textwrap.wrap(wording, 70)]
+        )
 
-    rows = [(name, f"{n}.c", f"/*\n{header(text)}\n */\nint x;") for name, texts in TEMPLATES.items() for n, text in enumerate(texts)]
+    rows = [
+        (name, f"{n}.c", f"/*\n{header(text)}\n */\nint x;")
+        for name, texts in TEMPLATES.items()
+        for n, text in enumerate(texts)
+    ]
     rows += [(name, "tag.py", f"# SPDX-License-Identifier: {name}\nx = 1") for name in TEMPLATES]
     assert [row for row in scan_licences(files(spark, rows)).collect() if row.licence != row.repo] == []
 
@@ -49,7 +56,9 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
 
 
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
-    found = scan_licences(files(spark, [("r", "f", "red red licence")]), {"A": ["red licence"], "B": ["blue licence"]}, 0.1).first()
+    found = scan_licences(
+        files(spark, [("r", "f", "red red licence")]), {"A": ["red licence"], "B": ["blue licence"]}, 0.1
+    ).first()
     in_one, in_none, twice = 1 + math.log(3 / 2), 1 + math.log(3), 1 + math.log(2)
     # Weights of the terms red, licence, "red licence" and "red red".
     passage, template = [twice * in_one, 1, in_one, in_none], [in_one, 1, in_one, 0]

@@ -11,7 +11,9 @@ def pages(spark, rows):
 
 def test_a_line_goes_only_where_its_host_repeats_it_beyond_the_ratio(spark):
     def page(number: int) -> str:
-        return "\n".join([" menu\r"] * (number < 6) + [f"story {number}", ""] + ["half"] * (number < 5) + ["menu"] * (number < 2))
+        return "\n".join(
+            [" menu\r"] * (number < 6) + [f"story {number}", ""] + ["half"] * (number < 5) + ["menu"] * (number < 2)
+        )
 
     rows = [(number, page(number), "a") for number in range(10)]
     rows += [(20, "menu\nstory", "b"), (21, "menu\nother story", "b")]

@@ -34,11 +34,20 @@ def test_search_finds_nine_in_ten_among_noise_a_tight_cluster_and_copies(spark):
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [-1e-300, 0.0]), (3, [0.0, 2.0]), (4, [1.0, 1.0, 1.0])]
+    rows = [
+        (1, [1.0, 0.0]),
+        (1, [1.0, 0.0]),
+        (2, [1e300, 1e300]),
+        (3, [-1e-300, 0.0]),
+        (3, [0.0, 2.0]),
+        (4, [1.0, 1.0, 1.0]),
+    ]
     rows += [(None, [1.0, 0.0]), *enumerate([None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]], 10)]
     given = embeddings(spark, rows)
     found, half = sorted(GraphIndex.build(given).search(given, 5).collect()), pytest.approx(0.5**0.5)
-    assert [tuple(row) for row in found] == [(1, 1, 2, half), (1, 2, 3, 0), (2, 1, 1, half), (2, 2, 3, half), (3, 1, 2, half), (3, 2, 1, 0)]
+    assert [tuple(row) for row in found] == [
+        (1, 1, 2, half), (1, 2, 3, 0), (2, 1, 1, half), (2, 2, 3, half), (3, 1, 2, half), (3, 2, 1, 0)
+    ]
 
 
 def test_an_empty_index_finds_nothing(spark):
@@ -48,6 +57,8 @@ def test_an_empty_index_finds_nothing(spark):
 def test_relaxed_pruning_keeps_more_edges_and_every_point_can_be_reached():
     points = np.random.default_rng(7).normal(size=(400, 4)).astype(np.float32)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    strict, relaxed, starved = (PrunedGraph.build(points, degree, 20, alpha) for degree, alpha in ((16, 1.0), (16, 1.3), (2, 1.0)))
+    strict, relaxed, starved = (
+        PrunedGraph.build(points, degree, 20, alpha) for degree, alpha in ((16, 1.0), (16, 1.3), (2, 1.0))
+    )
     assert (relaxed.edges >= 0).sum() > 1.3 * (strict.edges >= 0).sum()
     assert sorted(starved.search(points[:1], beam=400)[0][0]) == list(range(400))

@@ -13,7 +13,9 @@ from tests.llm.support import ODD_ROWS, prose, table
 
 def write_corpus(spark, folder, rows: list[tuple], toxic: set[int], items: list[tuple]) -> str:
     described = [(doc_id, text, None, None if doc_id in (None, 900) else "site", -1) for doc_id, text in rows]
-    types = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    types = {
+        "doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()
+    }
     table(spark, described, **types).write.parquet(f"{folder}/documents.parquet")
     known = [(doc_id, int(doc_id in toxic)) for doc_id, _ in rows if doc_id is not None and doc_id < 200]
     table(spark, known, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(f"{folder}/labels.parquet")
@@ -35,7 +37,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert docs.dtypes == before.dtypes
         removed.append({row.doc_id for row in before.collect()} - {row.doc_id for row in docs.collect()})
     assert removed == [toxic, {300}, {301, 302}, {303}]
-    assert all("Subscribe" not in row.text and row.n_chars == len(row.text) for row in docs.dropna(subset="text").collect())
+    assert all(
+        "Subscribe" not in row.text and row.n_chars == len(row.text) for row in docs.dropna(subset="text").collect()
+    )
     first_pieces = corpus_pipeline.pack(spark, docs, data_dir).where("piece = 0")
     assert first_pieces.count() == len(texts) + len(ODD_ROWS) - len(toxic) - 4
 

@@ -44,7 +44,9 @@ def test_a_document_scores_the_sum_of_its_words_whatever_lies_beside_it(spark, m
     text = sentences(random.Random(11), 30)
     rows = [(1, text), (2, " ".join(random.Random(0).sample(text.split(), 90))), *ODD_ROWS]
     scores = [row[0] for row in documents(spark, rows).coalesce(1).select(model.score()).collect()]
-    assert [score.log_likelihood for score in scores] == pytest.approx([token_scores(model, t or "").sum() for _, t in rows], rel=1e-4)
+    assert [score.log_likelihood for score in scores] == pytest.approx(
+        [token_scores(model, t or "").sum() for _, t in rows], rel=1e-4
+    )
     assert scores[1].pseudo_perplexity > 5 * scores[0].pseudo_perplexity
     assert scores[2:5] == [(0, 0.0, None)] * 3 and scores[5].n_tokens == 60_000
 

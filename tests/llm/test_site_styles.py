@@ -40,7 +40,9 @@ def test_blocks_are_read_as_a_browser_would(html, blocks):
     assert [block.text for block in parse_page(html)[1]] == blocks
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "p", "li", "td", "div", "a", " ", '="', "<!--", "-->", "&", "script"])))
+@given(
+    st.lists(st.sampled_from(["<", ">", "</", "p", "li", "td", "div", "a", " ", '="', "<!--", "-->", "&", "script"]))
+)
 def test_any_markup_gives_trimmed_blocks(pieces):
     elements, blocks = parse_page("".join(pieces))
     assert all(block.text == block.text.strip() and block.element in elements for block in blocks)
@@ -53,7 +55,14 @@ def test_a_template_without_any_telling_markup_is_learned_per_host(spark):
         blocks = [letters(chance, 4), *(letters(chance, 20) for _ in range(chance.randint(1, 4)))]
         story = f"<h2>{blocks[0]}</h2>" + "".join(f"<p>{block}" for block in blocks[1:])
         foot = f"<div><div>{slogan}</div><div>Visitor {number}</div><div>{['Odd', 'Even'][number % 2]} day</div></div>"
-        rows.append((number, f"https://{'Aa'[number % 2]}.example/{number}", f"<div>{slogan}</div><div>{story}</div>{foot}", "old"))
+        rows.append(
+            (
+                number,
+                f"https://{'Aa'[number % 2]}.example/{number}",
+                f"<div>{slogan}</div><div>{story}</div>{foot}",
+                "old",
+            )
+        )
         expected.append((number, "\n\n".join(blocks)))
     # Another host's article may be this host's template, and copies of an article make none.
     rows += [(20 + number, "http://b.example/", f"<div>{slogan}</div><!-- {number} -->", "old") for number in range(6)]
@@ -62,9 +71,11 @@ def test_a_template_without_any_telling_markup_is_learned_per_host(spark):
 
 
 def test_markup_decides_for_lone_and_odd_pages(spark):
-    declared = """<form id="page"><header>Site</header><div class="cookieNotice">Accept</div><ul><li><a href="/">Home</a></ul>
+    declared = """<form id="page"><header>Site</header><div class="cookieNotice">Accept</div>
+        <ul><li><a href="/">Home</a></ul>
         <main><article><header><h1>Title</h1></header><p>The whole <a href="/x">story</a>, told at some length.</p>
-        <div class="ad-slot">Buy</div><section id="comments"><p>First!</p></section></article></main><aside>More</aside></form>"""
+        <div class="ad-slot">Buy</div><section id="comments"><p>First!</p></section>
+        </article></main><aside>More</aside></form>"""
     htmls = [declared, None, "", "plain", "<div>" * 20_000 + "deep", f"<p>{LONG_TEXT}", "<a " * 30_000]
     texts = ["Title\n\nThe whole story, told at some length.", "", "", "plain", "deep", LONG_TEXT, ""]
     rows = [(number, [None, "no host", "//c.example"][number % 3], html, None) for number, html in enumerate(htmls)]

@@ -102,8 +102,12 @@ def test_pieces_rebuild_their_documents_and_fill_sequences_without_gaps(spark, r
     for doc_id, text in rows:
         ids = (*plain_ids(text), 2)
         ends = range(len(ids) % 128 or 128, len(ids) + 1, 128)
-        expected.update((doc_id, number, max(0, end - 128), ids[max(0, end - 128) : end]) for number, end in enumerate(ends))
-    assert Counter((p.doc_id, p.piece, p.start, tuple(np.frombuffer(p.ids, "<u4").tolist())) for p in pieces) == expected
+        expected.update(
+            (doc_id, number, max(0, end - 128), ids[max(0, end - 128) : end]) for number, end in enumerate(ends)
+        )
+    assert Counter(
+        (p.doc_id, p.piece, p.start, tuple(np.frombuffer(p.ids, "<u4").tolist())) for p in pieces
+    ) == expected
 
     sequences = defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
