@@ -83,7 +83,9 @@ def watchlist_tail_risk(watchlist: DataFrame, history: DataFrame) -> DataFrame:
     holdings = balanced_join(members, checkpoint(packed(simple_returns(history))), ["symbol"], "left", census)
     month = F.struct(F.avg("value").alias("value"), "month", F.count("*").alias("n_members")).alias("outcome")
     months = holdings.select("list_id", F.inline("series")).groupBy("list_id", "month").agg(month)
-    lists = months.groupBy("list_id").agg(F.count("*").alias("n_months"), F.sort_array(F.collect_list("outcome")).alias("tail"))
+    lists = months.groupBy("list_id").agg(
+        F.count("*").alias("n_months"), F.sort_array(F.collect_list("outcome")).alias("tail")
+    )
     tail = F.slice("tail", 1, F.ceil(F.col("n_months") / MONTHS_PER_TAIL_MONTH).cast("int"))
     tails = checkpoint(lists.where(F.col("n_months") >= MIN_RISK_MONTHS).withColumn("tail", tail))
 

@@ -231,7 +231,8 @@ WATCHLIST_TAIL_RISK = f"""
     tails AS MATERIALIZED (
         SELECT list_id, month, sum(share) AS value, count(*) OVER (PARTITION BY list_id) AS n_months
         FROM shares GROUP BY list_id, month
-        QUALIFY n_months >= 20 AND row_number() OVER (PARTITION BY list_id ORDER BY value, month) <= ceil(n_months / 20))
+        QUALIFY n_months >= 20
+            AND row_number() OVER (PARTITION BY list_id ORDER BY value, month) <= ceil(n_months / 20))
     SELECT list_id, symbol, n_months, -max(value) AS value_at_risk, -avg(value) AS expected_shortfall,
         -avg(coalesce(share, 0)) AS contribution
     FROM members JOIN tails USING (list_id) LEFT JOIN shares USING (list_id, symbol, month) GROUP BY ALL"""

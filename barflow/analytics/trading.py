@@ -12,7 +12,10 @@ _TRADES = "array<struct<entry_month: int, entry_close: double, exit_month: int,
 
 
 def breakout_trades(
-    history: DataFrame, lookback: int = BREAKOUT_MONTHS, stop: float = STOP_SHARE, kept_per_order: float = KEPT_PER_ORDER
+    history: DataFrame,
+    lookback: int = BREAKOUT_MONTHS,
+    stop: float = STOP_SHARE,
+    kept_per_order: float = KEPT_PER_ORDER,
 ) -> DataFrame:
     """Buy at a close above the `lookback` before it, and sell at the first below `stop` times the peak since.
 
@@ -23,7 +26,9 @@ def breakout_trades(
     close, before = F.col("close"), by_symbol().rowsBetween(-lookback, -1)
     breaks_out = (F.count(close).over(before) == lookback) & (close > F.max(close).over(before))
     months = monthly_prices(history).withColumn("breaks_out", breaks_out)
-    series = months.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("month", close, "breaks_out"))).alias("series"))
+    series = months.groupBy("symbol").agg(
+        F.sort_array(F.collect_list(F.struct("month", close, "breaks_out"))).alias("series")
+    )
 
     def play(trades: Column, now: Column) -> Column:
         last, price = F.try_element_at(trades, F.lit(-1)), now["close"]

@@ -39,7 +39,10 @@ def similar_symbols(history: DataFrame, n_neighbours: int = N_NEIGHBOURS) -> Dat
 
 
 def nearest_profiles(
-    profiles: DataFrame, n_neighbours: int, rows_per_block: int = ROWS_PER_BLOCK, members_per_cell: int = MEMBERS_PER_CELL
+    profiles: DataFrame,
+    n_neighbours: int,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    members_per_cell: int = MEMBERS_PER_CELL,
 ) -> DataFrame:
     """Return `symbol`, `rank`, `neighbour` and `similarity` for stored standardised `profiles`."""
     # Equal profiles are equally good neighbours, so a crowd of copies need offer only enough to fill a list.
@@ -80,9 +83,15 @@ def _tiles(seekers: DataFrame, members: DataFrame, rows_per_block: int) -> Panda
         for side, name in ((seekers, "n_rows"), (members, "n_columns"))
     )
     sizes = checkpoint(n_rows.join(n_columns, "cell"))
-    seekers, members = (balanced_join(side.select("cell", "symbol", "profile"), sizes, ["cell"]) for side in (seekers, members))
-    seekers = seekers.withColumn("row", _own_block(F.col("n_rows"))).withColumn("column", _every_block(F.col("n_columns")))
-    members = members.withColumn("column", _own_block(F.col("n_columns"))).withColumn("row", _every_block(F.col("n_rows")))
+    seekers, members = (
+        balanced_join(side.select("cell", "symbol", "profile"), sizes, ["cell"]) for side in (seekers, members)
+    )
+    seekers = seekers.withColumn("row", _own_block(F.col("n_rows"))).withColumn(
+        "column", _every_block(F.col("n_columns"))
+    )
+    members = members.withColumn("column", _own_block(F.col("n_columns"))).withColumn(
+        "row", _every_block(F.col("n_rows"))
+    )
     tile = ["cell", "row", "column"]
     return seekers.groupBy(*tile).cogroup(members.groupBy(*tile))
 

@@ -26,7 +26,7 @@ def runs_of(rows: DataFrame) -> list[int]:
 
 
 def keep_new(rows: DataFrame, seen: AppendOnlyTable, part: str, key: Sequence[str]) -> DataFrame:
-    """Store, as `part`, one of each row whose `key` is new in its run, and return those. Repeating this changes nothing."""
+    """Store as `part`, unless that is done, one of each row whose `key` is new in its run. Return those."""
     if not seen.has(part):
         seen.add(part, unseen(rows.distinct(), seen, key, runs_of(rows)))
     return seen.read_part(part)

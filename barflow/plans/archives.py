@@ -71,12 +71,16 @@ def write_bars_with_inferred_columns(archive: DataFrame, folder: str) -> DataFra
     case_sensitive = spark.newSession()
     case_sensitive.conf.set("spark.sql.caseSensitive", "true")
     columns = (F.col("fields")[field].alias(name) for field, name in names.items())
-    case_sensitive.read.schema(entries.schema).parquet(unpacked).select("week_from", "symbol", *columns).write.parquet(folder)
+    case_sensitive.read.schema(entries.schema).parquet(unpacked).select(
+        "week_from", "symbol", *columns
+    ).write.parquet(folder)
 
     field = F.col("field")
     return profile.select(
         field,
-        F.coalesce(translated(field, {old: new for old, new in names.items() if old != new}), field).alias("column_name"),
+        F.coalesce(
+            translated(field, {old: new for old, new in names.items() if old != new}), field
+        ).alias("column_name"),
         "n_filled",
         (bars.count() - F.col("n_filled")).alias("n_null"),
         "max_length",

@@ -64,19 +64,27 @@ class RunLoader:
             if number >= min(changed) and counts.get(number, (0,))[0] < record["n_bars"]:
                 raise BarflowError(f"run {min(changed)} has changed, so all bars of run {number} are needed again")
 
-        waiting = {number: counts.get(number, (0, 0)) for number in sorted({*counts, *finished}) if number >= min(changed)}
+        waiting = {
+            number: counts.get(number, (0, 0)) for number in sorted({*counts, *finished}) if number >= min(changed)
+        }
         deltas = self.warehouse.table(f"backlog_{uuid4().hex[:8]}", partition_key="step")
         try:
             records = _twice(partial(self._work_out, bars.where(~invalid).drop("invalid"), waiting, deltas))
             corrected = [number for number in records if number <= max(finished, default=number - 1)]
             for numbers in filter(None, [corrected, *([number] for number in records if number not in corrected)]):
                 own = {number: records[number] for number in numbers}
-                _twice(partial(self.changes.commit, next_part(self.changes.log), deltas.read().where(run.isin(numbers)), own))
+                _twice(
+                    partial(
+                        self.changes.commit, next_part(self.changes.log), deltas.read().where(run.isin(numbers)), own
+                    )
+                )
                 log.info("finished %s", own)
         finally:
             deltas.drop()
 
-    def _work_out(self, bars: DataFrame, waiting: dict[int, tuple[int, int]], deltas: VersionedTable) -> dict[int, dict]:
+    def _work_out(
+        self, bars: DataFrame, waiting: dict[int, tuple[int, int]], deltas: VersionedTable
+    ) -> dict[int, dict]:
         """Write the deltas of the waiting runs, less any that they had before, and return their records."""
         first, run, n_rows = min(waiting), F.col("step"), F.col("delta")
         refused = [number for number, (_, n_rejected) in waiting.items() if self.whole_runs and n_rejected]
@@ -87,7 +95,9 @@ class RunLoader:
         # A key's rows last from one run that holds it to the next. This window has one row per run.
         in_order = Window.partitionBy(KEY).orderBy(run)
         holders = versions.groupBy(KEY, run).agg(F.sum(n_rows).alias("n"))
-        holders = materialize(holders.withColumns({"n_before": F.lag("n", 1, 0).over(in_order), "until": F.lead(run).over(in_order)}))
+        holders = materialize(
+            holders.withColumns({"n_before": F.lag("n", 1, 0).over(in_order), "until": F.lead(run).over(in_order)})
+        )
         lasting = balanced_join(versions, holders.select(KEY, run, "until"), [KEY, "step"])
         ends = F.array(F.struct(run, n_rows), F.struct(F.col("until").alias("step"), (-n_rows).alias("delta")))
         entries = lasting.select(*HISTORY.names, F.inline(ends)).where(run >= first)
@@ -125,7 +135,7 @@ def _delivered_bars(flat_bars: DataFrame) -> DataFrame:
 
 
 def receive_bars(flat_bars: DataFrame, tables: LoadTables) -> None:
-    """Add the bars that have not come before to `tables.received_bars`, and the invalid ones among them to the quarantine."""
+    """Add the bars that have not come before to `tables.received_bars`, and quarantine the invalid ones."""
 
     def set_aside(part: str) -> None:
         if tables.received_bars.has(part) and not tables.quarantine.has(f"received-{part}"):

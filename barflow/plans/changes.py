@@ -18,6 +18,7 @@ from barflow.plans.tables import LoadTables
 from barflow.schemas import CHANGES, HISTORY, KEY
 from barflow.sources.tables import AppendOnlyTable
 
+_COLUMNS = ", ".join(HISTORY.names)
 # Only rows whose key has changed are counted up and repeated again, in batches so that no array is long.
 _WITH_DELTAS = """
     WITH deltas AS ({deltas}),
@@ -76,7 +77,9 @@ class ChangeLog:
         return self._latest_records().select(F.from_json("record", schema).alias("record")).select("record.*")
 
     def records_from(self, step: int) -> dict[int, dict]:
-        return {row.step: json.loads(row.record) for row in self._latest_records().where(F.col("step") >= step).collect()}
+        return {
+            row.step: json.loads(row.record) for row in self._latest_records().where(F.col("step") >= step).collect()
+        }
 
     def record_before(self, step: int) -> dict:
         latest = self._latest_records().where(F.col("step") < step).agg(F.max_by("record", "step")).first()[0]
@@ -92,7 +95,7 @@ class ChangeLog:
 
     def after(self, step: int) -> DataFrame:
         """Return the history as it was after `step`, folded since or not, provided that no other job has changed it."""
-        later = f"SELECT {', '.join(HISTORY.names)}, -delta AS delta FROM {self.log.name} WHERE step > {step:d} AND delta <> 0"
+        later = f"SELECT {_COLUMNS}, -delta AS delta FROM {self.log.name} WHERE step > {step:d} AND delta <> 0"
         return self.spark.sql(_with_deltas(self.history.name, later))
 
     def rows_before(self, step: int, keys: DataFrame) -> DataFrame:
@@ -132,4 +135,4 @@ def net_deltas(deltas: DataFrame) -> DataFrame:
 
 
 def _with_deltas(stored: str, deltas: str) -> str:
-    return _WITH_DELTAS.format(stored=stored, deltas=deltas, columns=", ".join(HISTORY.names))
+    return _WITH_DELTAS.format(stored=stored, deltas=deltas, columns=_COLUMNS)

@@ -111,7 +111,9 @@ def store_run_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catch_up_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the history day by day with whatever had landed, and return each day's counts."""
-    return refresh.catch_up(read_dataset(spark, data_dir, "fetched_bars"), LoadTables.trial(spark, data_dir, history=True))
+    return refresh.catch_up(
+        read_dataset(spark, data_dir, "fetched_bars"), LoadTables.trial(spark, data_dir, history=True)
+    )
 
 
 def deduplicate_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,9 @@ def refresh(flat_bars: DataFrame, tables: LoadTables, day: date) -> None:
     since = date.fromisoformat(last["landing_date"]) if last else date.min
     if day < since:
         return
-    start, end = (F.lit(datetime.combine(at, time()).isoformat()).cast("timestamp_ntz") for at in (since, day + timedelta(1)))
+    start, end = (
+        F.lit(datetime.combine(at, time()).isoformat()).cast("timestamp_ntz") for at in (since, day + timedelta(1))
+    )
     receive_bars(flat_bars.where((F.col("landed_at") >= start) & (F.col("landed_at") < end)), tables)
     through = tables.received_bars.last_part()
     if through == last.get("through", ""):
@@ -44,7 +46,9 @@ def refresh(flat_bars: DataFrame, tables: LoadTables, day: date) -> None:
     run, invalid, is_waiting = F.col("snapshot_id"), F.col("invalid"), F.col("part") > last.get("through", "")
     received = conform(with_derived_columns(tables.received_bars.read()), keep=["snapshot_id", "part"])
     received = received.withColumn("invalid", is_invalid(received))
-    waiting = materialize(received.where(is_waiting).groupBy(*HISTORY.names, run, invalid).agg(F.count("*").alias("delta")))
+    waiting = materialize(
+        received.where(is_waiting).groupBy(*HISTORY.names, run, invalid).agg(F.count("*").alias("delta"))
+    )
     n_bars, is_late = F.col("delta"), run < F.lit(last.get("newest_run"))
     n_landed, n_late, n_rejected, oldest_run, newest_run = waiting.agg(
         F.sum(n_bars), F.sum(F.when(is_late, n_bars)), F.sum(F.when(invalid, n_bars)), F.min(run), F.max(run)
@@ -55,17 +59,25 @@ def refresh(flat_bars: DataFrame, tables: LoadTables, day: date) -> None:
     held = received.where(~is_waiting & ~invalid & (run >= oldest_run)).groupBy(KEY).agg(F.max(run).alias("held"))
     winners = offered.join(held, KEY, "left").where(F.col("held").isNull() | (run >= F.col("held")))
     winners = materialize(winners.select(KEY, run, (~run.eqNullSafe(F.col("held"))).alias("replaces")))
-    applied = balanced_join(waiting.where(~invalid), winners, [KEY, "snapshot_id"], "left_semi").select(*HISTORY.names, n_bars)
+    applied = balanced_join(
+        waiting.where(~invalid), winners, [KEY, "snapshot_id"], "left_semi"
+    ).select(*HISTORY.names, n_bars)
     deleted = changes.rows_before(_AFTER_ALL_DAYS, winners.where("replaces").select(KEY))
     entries = materialize(applied.unionByName(deleted.withColumn("delta", -n_bars)))
     n_applied, n_deleted, n_replaced_keys = entries.agg(
-        F.sum(F.greatest(n_bars, F.lit(0))), F.sum(F.greatest(-n_bars, F.lit(0))), F.count_distinct(F.when(n_bars < 0, F.col(KEY)))
+        F.sum(F.greatest(n_bars, F.lit(0))), F.sum(F.greatest(-n_bars, F.lit(0))), F.count_distinct(
+            F.when(n_bars < 0, F.col(KEY))
+        )
     ).first()
 
     basis, n_new_keys = changes.basis(), winners.where("replaces").count() - n_replaced_keys
-    counts = {"n_landed": n_landed, "n_late": n_late, "n_rejected": n_rejected, "n_applied": n_applied, "n_deleted": n_deleted}
+    counts = {
+        "n_landed": n_landed, "n_late": n_late, "n_rejected": n_rejected, "n_applied": n_applied, "n_deleted": n_deleted
+    }
     record = {name: count or 0 for name, count in counts.items()}
-    record |= asdict(changes.totals_before(_AFTER_ALL_DAYS, basis).after(record["n_applied"], record["n_deleted"], n_new_keys))
+    record |= asdict(
+        changes.totals_before(_AFTER_ALL_DAYS, basis).after(record["n_applied"], record["n_deleted"], n_new_keys)
+    )
     record |= {"landing_date": day.isoformat(), "through": through, "basis": basis}
     record["newest_run"] = max(newest_run, last.get("newest_run", newest_run))
     deltas = net_deltas(entries.withColumn("step", F.lit(day.toordinal()).cast("long")))

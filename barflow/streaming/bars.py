@@ -43,7 +43,9 @@ def alert_on_restatements(
         logged = closes.read().where(F.col("part") != name).select(*_BAR, "close", F.col("snapshot_id").alias("known"))
         of_these_bars = logged.join(arrived.select(*_BAR).distinct(), _BAR, "left_semi")
         both = arrived.unionByName(of_these_bars, allowMissingColumns=True).groupBy(*_BAR, "close")
-        first_seen = materialize(both.agg(F.min(F.least("snapshot_id", "known")).alias("snapshot_id"), F.min("known").alias("known")))
+        first_seen = materialize(
+            both.agg(F.min(F.least("snapshot_id", "known")).alias("snapshot_id"), F.min("known").alias("known"))
+        )
         closes.add(name, first_seen.where(~F.col("snapshot_id").eqNullSafe(F.col("known"))).drop("known"))
         table.upsert(_restatements(first_seen))
 

@@ -115,7 +115,9 @@ def test_a_load_in_the_database_matches_keys_exactly_and_fails_as_a_whole(spark,
     history.load(frame(spark, stored, HISTORY), rejected)
     assert history.verdict() == "ok"
 
-    staged = [staged_bar("A", "1", close="2", pk=pk) for pk in ("K", "K", None)] + [staged_bar("A", "1", close="NaN", pk="k")]
+    staged = [staged_bar("A", "1", close="2", pk=pk) for pk in ("K", "K", None)] + [
+        staged_bar("A", "1", close="NaN", pk="k")
+    ]
     load = history.load(frame(spark, staged, STAGE), rejected)
     expected = sorted([("K", 2.0), ("K", 2.0), (None, 2.0), ("K ", 1.0), ("k", 1.0), ("", 1.0), (None, 1.0)], key=repr)
     assert (load.n_invalid, load.n_deleted, load.n_inserted, history.verdict()) == (1, 1, 3, "duplicates")
@@ -129,7 +131,9 @@ def test_a_load_in_the_database_matches_keys_exactly_and_fails_as_a_whole(spark,
 
 def test_a_short_key_is_masked_in_a_good_answer_only_where_it_is_quoted():
     # The key is made up for the test.
-    service = QuoteService("https://quotes.example.invalid", "12", transport=lambda *_: (200, '{"close": "12.5", "to": "?apiKey=12"}'))
+    service = QuoteService(
+        "https://quotes.example.invalid", "12", transport=lambda *_: (200, '{"close": "12.5", "to": "?apiKey=12"}')
+    )
     assert service.ask("A")["body"] == '{"close": "12.5", "to": "?apiKey=***"}'
 
 

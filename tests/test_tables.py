@@ -178,7 +178,9 @@ def test_scratch_space_is_the_clusters_shared_folder():
 
 def test_a_filtered_view_stays_filtered_when_restored_and_shows_appended_rows(spark, warehouse):
     table = warehouse.table("t")
-    table.publish(table.draft(spark.sql("SELECT id, id > 0 AS good FROM range(2)")), "SELECT id FROM {version} WHERE good")
+    table.publish(
+        table.draft(spark.sql("SELECT id, id > 0 AS good FROM range(2)")), "SELECT id FROM {version} WHERE good"
+    )
     filtered = table.version()
     warehouse.table("t").replace(numbers(spark, 7))
     table.restore(filtered)

@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 import pytest
 
-from barflow.analytics import baskets, trading
+from barflow.analytics import baskets, market, prices, trading
 from barflow.reports import deliveries
+from barflow.reports.history import missing_months
 from barflow.schemas import FETCHED_BARS, HISTORY, LOAD_RUNS, WATCHLIST
 from tests.support import flat_bar, frame, label_of, stored_bar, values
 
@@ -13,12 +14,16 @@ from tests.support import flat_bar, frame, label_of, stored_bar, values
 def history(spark, **closes: list):
     """Give each symbol these closes from January 2020 on. None leaves a month out."""
     months = ((symbol, month, close) for symbol, series in closes.items() for month, close in enumerate(series))
-    return frame(spark, [stored_bar(symbol, label_of(month), float(close)) for symbol, month, close in months if close], HISTORY)
+    return frame(
+        spark, [stored_bar(symbol, label_of(month), float(close)) for symbol, month, close in months if close], HISTORY
+    )
 
 
 def lists(spark, *members: list):
     entries = [(list_id, symbol) for list_id, symbols in enumerate(members) for symbol in symbols]
-    return frame(spark, [{"entry_id": n, "list_id": entry[0], "symbol": entry[1]} for n, entry in enumerate(entries)], WATCHLIST)
+    return frame(
+        spark, [{"entry_id": n, "list_id": entry[0], "symbol": entry[1]} for n, entry in enumerate(entries)], WATCHLIST
+    )
 
 
 def month(number: int) -> date:
@@ -37,27 +42,32 @@ def test_a_trade_opens_above_six_closes_and_closes_below_its_trailing_stop(spark
     sold = 30 / 20 * 0.999**2
     assert_rows(
         trading.breakout_trades(history(spark, A=closes, TOO_SHORT=[1, 2, 3, 4, 5, 6])),
-        [("A", month(8), month(11), 20.0, 30.0, sold, sold), ("A", month(12), None, 50.0, 45.0, 0.9 * 0.999, sold * 0.9 * 0.999)],
+        [
+            ("A", month(8), month(11), 20.0, 30.0, sold, sold),
+            ("A", month(12), None, 50.0, 45.0, 0.9 * 0.999, sold * 0.9 * 0.999),
+        ],
     )
 
 
 def test_the_worst_months_of_a_list_are_shared_out_among_its_members(spark):
     # Of 21 months the worst two count: A halves while B is flat, and A loses a fifth after B has ended.
-    prices = history(spark, A=[100] * 5 + [50] * 16 + [40], B=[7] * 10)
+    closes = history(spark, A=[100] * 5 + [50] * 16 + [40], B=[7] * 10)
     assert_rows(
-        baskets.watchlist_tail_risk(lists(spark, ["A", "B", "B", "UNKNOWN", None], ["B"]), prices),
+        baskets.watchlist_tail_risk(lists(spark, ["A", "B", "B", "UNKNOWN", None], ["B"]), closes),
         [(0, "A", 21, 0.2, 0.225, 0.225), (0, "B", 21, 0.2, 0.225, 0.0), (0, "UNKNOWN", 21, 0.2, 0.225, 0.0)],
     )
 
 
 def test_a_pair_on_many_lists_has_one_row(spark):
-    prices = history(spark, A=[1, 2] * 7, B=[2, 1] * 7, FLAT=[3] * 14)
-    found = baskets.watchlist_correlations(lists(spark, *[["A", "B"]] * 500, ["FLAT", "A"]), prices)
+    closes = history(spark, A=[1, 2] * 7, B=[2, 1] * 7, FLAT=[3] * 14)
+    found = baskets.watchlist_correlations(lists(spark, *[["A", "B"]] * 500, ["FLAT", "A"]), closes)
     assert_rows(found, [("A", "B", 500, 13, -1.0), ("A", "FLAT", 1, 13, None)])
 
 
 def test_a_basket_averages_the_members_that_have_a_return(spark):
-    index = baskets.watchlist_index(lists(spark, ["A", "A", "B"]), history(spark, A=[10, 20, 10, 15], B=[10, 10, None, 99]))
+    index = baskets.watchlist_index(
+        lists(spark, ["A", "A", "B"]), history(spark, A=[10, 20, 10, 15], B=[10, 10, None, 99])
+    )
     assert_rows(index, [(month(1), 2, 150.0), (month(2), 1, 75.0), (month(3), 1, 112.5)], "month", "n_members", "level")
 
 
@@ -65,12 +75,94 @@ def test_a_bar_that_lands_as_a_run_starts_is_known_only_to_later_runs(spark):
     starts = [datetime(2024, 1, 1, 6), datetime(2024, 1, 1, 18), datetime(2024, 1, 1, 18), datetime(2024, 1, 5, 6)]
     runs = frame(spark, [{"snapshot_id": run, "started_at": start} for run, start in enumerate(starts)], LOAD_RUNS)
     landings = {"1": datetime(2023, 5, 5), "2": starts[1], "3": starts[3]}
-    bars = [flat_bar("A", "2023-12-29", close=close, snapshot_id=int(close), request_id=1, landed_at=at) for close, at in landings.items()]
+    bars = [
+        flat_bar("A", "2023-12-29", close=close, snapshot_id=int(close), request_id=1, landed_at=at)
+        for close, at in landings.items()
+    ]
     quotes = deliveries.point_in_time_quotes(runs, frame(spark, bars, FETCHED_BARS))
     assert values(quotes, "snapshot_id", "close") == [(0, 1.0), (1, 1.0), (2, 1.0), (3, 2.0)]
 
 
 def test_quotes_are_given_for_any_number_of_runs(spark):
-    runs = spark.range(100_001).selectExpr("id AS snapshot_id", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id) AS started_at")
+    runs = spark.range(100_001).selectExpr(
+        "id AS snapshot_id", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id) AS started_at"
+    )
     bar = flat_bar("A", "2023-12-29", snapshot_id=0, request_id=1, landed_at=datetime(2024, 1, 1))
     assert deliveries.point_in_time_quotes(runs, frame(spark, [bar], FETCHED_BARS)).count() == 100_000
+
+
+def test_breadth_counts_moves_and_takes_odd_and_even_medians(spark):
+    closes = history(spark, A=[10, 20, 10, 10], B=[10, 10, 30, None], C=[10, 5, None, 50], D=[None, 10, 10, None, 7])
+    assert_rows(
+        market.market_breadth(closes),
+        [
+            (month(0), 3, 0, 0, 0, 0, None),
+            (month(1), 4, 1, 1, 1, 1, 0.0),
+            (month(2), 3, 1, 1, 1, 1, 0.0),
+            (month(3), 2, 0, 0, 1, 1, 0.0),
+            (month(4), 1, 0, 0, 0, 0, None),
+        ],
+    )
+    assert_rows(
+        market.market_breadth(history(spark, A=[10, 20], B=[10, 15])).where("n_up > 0"), [(0.75,)], "median_return"
+    )
+
+
+def test_momentum_breaks_ties_by_symbol_and_needs_the_month_a_year_ago(spark):
+    gap = [None] * 10
+    closes = history(spark, B=[10, *gap, 20, 10], A=[10, *gap, 20, 40], C=[10, *gap, 5, 5], LATE=[None, *gap, 1, 1])
+    assert_rows(
+        market.momentum_deciles(closes),
+        [(month(12), 1, 1, 0.5, 0.5, 1.0), (month(12), 4, 1, 2.0, 2.0, 2.0), (month(12), 7, 1, 2.0, 2.0, 0.5)],
+    )
+
+
+def test_beta_is_measured_against_a_market_that_includes_the_symbol(spark):
+    # In doublings, the returns are 2, 1 and 0 times the same series, whose mean is that series.
+    closes = history(spark, A=[1, 4] * 7, B=[1, 2] * 7, FLAT=[5] * 14)
+    assert_rows(
+        market.market_beta(closes), [("A", 13, 2.0, 0.0, 1.0), ("B", 13, 1.0, 0.0, 1.0), ("FLAT", 13, 0.0, 0.0, None)]
+    )
+
+
+def test_returns_need_exactly_their_month_and_gaps_are_listed_and_filled(spark):
+    closes = history(spark, A=[10, *[None] * 10, 20, 30, None, 60])
+    assert_rows(
+        prices.monthly_returns(closes),
+        [
+            (month(0), None, None, None),
+            (month(11), None, None, None),
+            (month(12), 0.5, 2.0, 0.5),
+            (month(14), None, None, 2.0),
+        ],
+        *("month", "return_1m", "return_12m", "return_ytd"),
+    )
+    assert_rows(missing_months(closes), [("A", month(1), month(10), 10), ("A", month(13), month(13), 1)])
+    filled = [(month(n), 10.0, n) for n in range(11)] + [
+        (month(11), 20.0, 0), (month(12), 30.0, 0), (month(13), 30.0, 1)
+    ]
+    assert_rows(prices.fill_missing_months(closes), [*filled, (month(14), 60.0, 0)], "month", "close", "months_carried")
+
+
+def test_equal_falls_and_peaks_go_to_the_earliest_month(spark):
+    falls = prices.max_drawdown(history(spark, A=[10, 10, 5, None, 10, 20, 10], RISING=[1, 2], SUNK=[8, 2]))
+    assert_rows(
+        falls,
+        [
+            ("A", 0.5, month(0), month(2), month(4)),
+            ("RISING", 0.0, None, None, None),
+            ("SUNK", 0.75, month(0), month(1), None),
+        ],
+    )
+
+
+def test_a_run_is_compared_with_the_last_one_that_held_each_bar(spark):
+    delivered = [(1, "A", "1", "5"), (1, "A", "2", "5"), (1, "B", "1", None), (2, "A", "1", "5.0"), (3, "A", "2", "5")]
+    delivered += [(3, "A", "3", "5"), (3, "B", "1", None), (3, "B", "1", None)]
+    bars = [
+        flat_bar(symbol, label, close=close, snapshot_id=run, request_id=run) for run, symbol, label, close in delivered
+    ]
+    assert_rows(
+        deliveries.run_change_counts(frame(spark, bars, FETCHED_BARS)),
+        [(1, 3, 0, 0, 0), (2, 0, 1, 0, 1), (3, 1, 0, 2, 1)],
+    )
