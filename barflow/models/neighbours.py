@@ -93,7 +93,9 @@ def _tiles(seekers: DataFrame, members: DataFrame, rows_per_block: int) -> Panda
         "row", _every_block(F.col("n_rows"))
     )
     tile = ["cell", "row", "column"]
-    return seekers.groupBy(*tile).cogroup(members.groupBy(*tile))
+    # Both sides come from the same rows, and Spark tells their columns apart only once they are named anew.
+    left, right = (side.toDF(*side.columns).groupBy(*tile) for side in (seekers, members))
+    return left.cogroup(right)
 
 
 def _own_block(n_blocks: Column) -> Column:

@@ -6,6 +6,7 @@ so a single catalog statement publishes both, and what is written follows the si
 """
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.operators.audit import count_keys
+from barflow.operators.skew import balanced_join
 from barflow.plans.tables import LoadTables
 from barflow.schemas import CHANGES, HISTORY, KEY
 from barflow.sources.tables import AppendOnlyTable
@@ -65,7 +67,7 @@ class ChangeLog:
 
     def commit(self, part: str, deltas: DataFrame, records: Mapping[int, dict]) -> None:
         """Publish `deltas` (history columns, `step`, `delta`) and the records of their steps as one change."""
-        if self.log.name not in self.history.query():
+        if self._folded_through() is None:
             later = f"SELECT * FROM {self.log.name} WHERE part > '{self.log.last_part()}' AND delta <> 0"
             self.history.show_through(_with_deltas("{version}", later))
         texts = [F.struct(F.lit(step).cast("long"), F.lit(json.dumps(record))) for step, record in records.items()]
@@ -100,9 +102,12 @@ class ChangeLog:
 
     def rows_before(self, step: int, keys: DataFrame) -> DataFrame:
         """Count, as `delta`, the copies of each row that these keys had before `step`."""
-        rows = self.history.read().withColumn("delta", F.lit(1)).unionByName(self.undoing(step).drop("step"))
-        counted = rows.groupBy(*HISTORY.names).agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
-        return counted.join(keys, KEY, "left_semi")
+        stored = balanced_join(self.spark.table(self.history.version()), keys, [KEY], "left_semi")
+        folded = self._folded_through()
+        unfolded = self._entries(F.lit(False) if folded is None else F.col("part") > folded)
+        logged = unfolded.unionByName(self.undoing(step)).drop("step").join(keys, KEY, "left_semi")
+        rows = stored.withColumn("delta", F.lit(1)).unionByName(logged)
+        return rows.groupBy(*HISTORY.names).agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
 
     def basis(self) -> str:
         """Name the stored copy. While this stays the same, no other job has changed the history."""
@@ -117,9 +122,14 @@ class ChangeLog:
 
     def fold(self) -> None:
         """Rewrite the stored copy with the deltas in it, which makes reading cheap again. Nothing is deleted."""
-        if self.log.name in self.history.query():
+        if self._folded_through() is not None:
             self.history.replace(self.history.read())
 
+    def _folded_through(self) -> str | None:
+        """Name the last part that the stored copy includes, or None if the view applies no deltas at all."""
+        found = re.search(rf"{re.escape(self.log.name)} WHERE part > '(\d*)'", self.history.query())
+        return found and found[1]
+
     def _entries(self, wanted: Column) -> DataFrame:
         known = F.col("part") <= self.log.last_part()
         return self.log.read().where(known & wanted & (F.col("delta") != 0)).select(*HISTORY.names, "step", "delta")

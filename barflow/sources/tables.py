@@ -103,7 +103,9 @@ class VersionedTable:
 
     def query(self) -> str:
         """Return the query through which the current version is seen, with `{version}` for its name."""
-        return _describe(self.spark, self.name)["view_text"].replace(self.version(), "{version}")
+        return re.sub(
+            re.escape(self.name) + _VERSION_SUFFIX, "{version}", _describe(self.spark, self.name)["view_text"]
+        )
 
     def marks(self) -> dict:
         """Return the notes that jobs published along with the rows, such as the last batch applied."""
@@ -268,8 +270,8 @@ class AppendOnlyTable:
 
     def last_part(self) -> str:
         """Return the greatest name of a part, or the empty text."""
-        names = self.spark.sql(f"SHOW PARTITIONS {self.name}").select(F.regexp_extract("partition", "^part=([^/]*)", 1))
-        return names.agg(F.max(names[0])).first()[0] or ""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return max((unquote(path.split("/")[0].removeprefix("part=")) for (path,) in partitions), default="")
 
     def has(self, part: str) -> bool:
         if not self.exists():

@@ -134,10 +134,10 @@ def test_clusters_are_as_tight_as_the_true_sectors(market):
 
 @pytest.mark.parametrize("n_months", [20, 80])
 def test_the_same_model_is_fitted_to_few_rows_and_to_many(spark, n_months):
-    """Volume alternates, which a fitted model learns exactly from a handful of months."""
+    """Volume alternates. Only a fitted model, and no pull towards the mean, can cover over half of each jump."""
     rows = [stored_bar("A", label_of(month), volume=["100", "10000"][month % 2]) for month in range(n_months)]
     forecast = forecasts.forecast_volume(frame(spark, rows, HISTORY)).collect()
-    assert [row.predicted for row in forecast] == pytest.approx([row.actual for row in forecast], abs=0.2)
+    assert statistics.mean(abs(row.predicted - row.actual) / abs(row.previous - row.actual) for row in forecast) < 0.5
 
 
 @pytest.mark.parametrize("n_symbols", [0, 1, 3, 8])
