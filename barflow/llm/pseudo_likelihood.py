@@ -29,6 +29,12 @@ _SLICES_PER_COUNT = 8
 
 @dataclass(frozen=True)
 class Training:
+    """The network knows `n_words` words and sees `reach` on each side.
+
+    A word is masked with chance `mask_rate`, and learned in one of `n_rounds`. A larger corpus gets
+    more shards in each round, not larger ones.
+    """
+
     n_words: int = 128**2 - 1
     reach: int = 2
     embedding_size: int = 16

@@ -37,6 +37,7 @@ MAX_LINKED_SHARE = 0.7
 
 # Tags, and words of class names, ids and roles, that declare an element not to be the article.
 NOISE_TAGS = frozenset("nav aside footer form menu dialog search".split())
+WRAPPER_TAGS = frozenset("div section form article main center table tr td".split())
 NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice "
     "popup modal newsletter subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs pagination "
@@ -180,20 +181,12 @@ def _main_text(html: str, noisy: set[int]) -> str:
 def _read(html: str) -> tuple[list[Block], dict[Element, int]]:
     """Return the blocks that the markup leaves in the running, and the tree node of each element that is left."""
     elements, blocks = parse_page(html)
-    sizes, has_title = Counter(), {element for element in elements if element.tag in ("h1", "main")}
-    for block in blocks:
-        sizes[block.element] += len(block.text)
-    for element in reversed(elements[1:]):
-        sizes[element.parent] += sizes[element]
-        if element in has_title:
-            has_title.add(element.parent)
-
+    wrappers = _wrappers(elements, blocks)
     nodes, in_article, siblings = {elements[0]: _ROOT}, set(), Counter()
     for element in elements[1:]:
         if element.parent not in nodes or element.hidden:
             continue
-        wraps_page = element in has_title and 2 * sizes[element] > sizes[elements[0]]
-        if _is_declared_noise(element, element.parent in in_article) and not wraps_page:
+        if _is_declared_noise(element, element.parent in in_article) and element not in wrappers:
             continue
         if element.parent in in_article or element.tag in ("article", "main"):
             in_article.add(element)
@@ -212,6 +205,21 @@ def _read(html: str) -> tuple[list[Block], dict[Element, int]]:
     return declared if is_most else kept, nodes
 
 
+def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """Find the elements around the article. Names such as `has-sidebar` do not make those noise."""
+    sizes, has_title, has_article = Counter(), set(), set()
+    for block in blocks:
+        sizes[block.element] += len(block.text)
+    for element in reversed(elements[1:]):
+        sizes[element.parent] += sizes[element]
+        if element.tag == "h1" or element in has_title:
+            has_title.add(element.parent)
+        if element.tag == "main" or (element.tag == "article" and element in has_title) or element in has_article:
+            has_article |= {element, element.parent}
+    has_most = {element for element in has_title if 2 * sizes[element] > sizes[elements[0]]}
+    return {element for element in has_article | has_most if element.tag in WRAPPER_TAGS}
+
+
 def _is_declared_noise(element: Element, in_article: bool) -> bool:
     words = {word.lower() for word in _NAME_WORDS.findall(element.names)} | {element.tag}
     return element.tag in NOISE_TAGS or not words.isdisjoint(NOISE_NAMES) or ("header" in words and not in_article)

@@ -86,6 +86,13 @@ def test_markup_decides_for_lone_and_odd_pages(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
 
+def test_a_short_article_survives_the_names_of_what_surrounds_it(spark):
+    html = f"""<header><h1>{"A long slogan. " * 20}</h1></header><div class="with-sidebar">
+        <article class="post has-comments"><h1>Brief</h1><p>Very.</article>
+        <aside><article><h1>Teaser</h1></article></aside></div>"""
+    assert extract_main_text(pages(spark, [(1, None, html, None)])).first().text == "Brief\n\nVery."
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     def article(html: str) -> str:
         parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", html)[1])
