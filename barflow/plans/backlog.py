@@ -105,7 +105,7 @@ class RunLoader:
 
         sums = holders.groupBy(run).agg(F.sum("n"), F.sum("n_before"), F.count_if(F.col("n_before") == 0)).collect()
         effects, basis, records = {row[0]: row[1:] for row in sums}, self.changes.basis(), {}
-        totals = self.changes.totals_before(first, basis)
+        totals = self.changes.totals_before(first, self.changes.record_before(first), basis)
         for number, (n_bars, n_rejected) in waiting.items():
             n_inserted, n_deleted, n_new_keys = effects.get(number, (0, 0, 0))
             totals = totals.after(n_inserted, n_deleted, n_new_keys)
@@ -139,14 +139,16 @@ def receive_bars(flat_bars: DataFrame, tables: LoadTables) -> None:
 
     def set_aside(part: str) -> None:
         if tables.received_bars.has(part) and not tables.quarantine.has(f"received-{part}"):
-            staged = with_derived_columns(tables.received_bars.read_part(part)).select(*STAGE.names)
+            staged = with_derived_columns(tables.received_bars.read_part(part).where("invalid")).select(*STAGE.names)
             tables.quarantine.add(f"received-{part}", in_full_files(invalid_rows(staged)))
 
     if tables.received_bars.exists():
         # In case the last job stopped between the two writes.
         set_aside(tables.received_bars.last_part())
     part = next_part(tables.received_bars)
-    keep_new(_delivered_bars(flat_bars), tables.received_bars, part, ["request_id", "week_from"])
+    staged = with_derived_columns(_delivered_bars(flat_bars))
+    checked = staged.select(*_delivered_bars(flat_bars).columns, is_invalid(staged).alias("invalid"))
+    keep_new(checked, tables.received_bars, part, ["request_id", "week_from"])
     set_aside(part)
 
 

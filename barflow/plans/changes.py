@@ -84,8 +84,9 @@ class ChangeLog:
         }
 
     def record_before(self, step: int) -> dict:
-        latest = self._latest_records().where(F.col("step") < step).agg(F.max_by("record", "step")).first()[0]
-        return json.loads(latest or "{}")
+        earlier = self.log.read().where(F.col("record").isNotNull() & (F.col("step") < step))
+        latest = earlier.orderBy(F.desc("step"), F.desc("part")).select("record").first()
+        return json.loads(latest.record) if latest else {}
 
     def deltas(self) -> DataFrame:
         """Return what each `step` changed, with any later corrections of it netted in."""
@@ -114,8 +115,8 @@ class ChangeLog:
         version = self.history.version()
         return f"{version}:{self.spark.table(version).count()}"
 
-    def totals_before(self, step: int, basis: str) -> Totals:
-        record = self.record_before(step)
+    def totals_before(self, step: int, record: dict, basis: str) -> Totals:
+        """Take the totals from the `record` before `step` if its `basis` still holds, or else audit the history."""
         if record.get("basis") == basis:
             return Totals(record["n_rows"], record["n_keys"], record["n_distinct"])
         return Totals(*count_keys(self.after(step - 1)).first())

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.cluster import materialize
-from barflow.operators.bars import with_derived_columns
-from barflow.operators.constraints import conform, is_invalid
+from barflow.operators.bars import with_derived_columns, with_key
+from barflow.operators.constraints import conform
 from barflow.operators.skew import balanced_join
 from barflow.plans.backlog import receive_bars
 from barflow.plans.changes import ChangeLog, net_deltas, next_part
 from barflow.plans.tables import LoadTables
-from barflow.schemas import HISTORY, KEY, REFRESHES
+from barflow.schemas import KEY, REFRESHES
 
 log = logging.getLogger(__name__)
 
@@ -44,42 +44,42 @@ def refresh(flat_bars: DataFrame, tables: LoadTables, day: date) -> None:
 
     # Bars that a failed refresh received but did not apply are waiting too.
     run, invalid, is_waiting = F.col("snapshot_id"), F.col("invalid"), F.col("part") > last.get("through", "")
-    received = conform(with_derived_columns(tables.received_bars.read()), keep=["snapshot_id", "part"])
-    received = received.withColumn("invalid", is_invalid(received))
-    waiting = materialize(
-        received.where(is_waiting).groupBy(*HISTORY.names, run, invalid).agg(F.count("*").alias("delta"))
-    )
-    n_bars, is_late = F.col("delta"), run < F.lit(last.get("newest_run"))
-    n_landed, n_late, n_rejected, oldest_run, newest_run = waiting.agg(
-        F.sum(n_bars), F.sum(F.when(is_late, n_bars)), F.sum(F.when(invalid, n_bars)), F.min(run), F.max(run)
-    ).first()
+    received, is_late = tables.received_bars.read(), run < F.lit(last.get("newest_run"))
+    waiting = received.where(is_waiting)
+    landed = waiting.agg(F.count("*"), F.count_if(is_late), F.count_if(invalid), F.min(run), F.max(run))
+    n_landed, n_late, n_rejected, oldest_run, newest_run = landed.first()
 
     # Earlier bars matter only if they are of a waiting run or a later one, so older runs stay unread.
-    offered = waiting.where(~invalid).groupBy(KEY).agg(F.max(run).alias("snapshot_id"))
-    held = received.where(~is_waiting & ~invalid & (run >= oldest_run)).groupBy(KEY).agg(F.max(run).alias("held"))
-    winners = offered.join(held, KEY, "left").where(F.col("held").isNull() | (run >= F.col("held")))
-    winners = materialize(winners.select(KEY, run, (~run.eqNullSafe(F.col("held"))).alias("replaces")))
-    applied = balanced_join(
-        waiting.where(~invalid), winners, [KEY, "snapshot_id"], "left_semi"
-    ).select(*HISTORY.names, n_bars)
-    deleted = changes.rows_before(_AFTER_ALL_DAYS, winners.where("replaces").select(KEY))
-    entries = materialize(applied.unionByName(deleted.withColumn("delta", -n_bars)))
-    n_applied, n_deleted, n_replaced_keys = entries.agg(
-        F.sum(F.greatest(n_bars, F.lit(0))), F.sum(F.greatest(-n_bars, F.lit(0))), F.count_distinct(
-            F.when(n_bars < 0, F.col(KEY))
-        )
+    rivals = with_key(received.where(~invalid & (run >= oldest_run))).groupBy(KEY)
+    offered, held = F.max(F.when(is_waiting, run)), F.max(F.when(~is_waiting, run))
+    keys = rivals.agg(offered.alias("snapshot_id"), held.alias("held"))
+    winners = materialize(keys.where(run >= F.coalesce("held", run)))
+    replaced = winners.where(~run.eqNullSafe(F.col("held"))).select(KEY)
+
+    delta = F.col("delta")
+    offers = with_derived_columns(waiting.where(~invalid))
+    applied = conform(balanced_join(offers, winners, [KEY, "snapshot_id"], "left_semi")).withColumn("delta", F.lit(1))
+    deleted = changes.rows_before(_AFTER_ALL_DAYS, replaced).withColumn("delta", -delta)
+    entries = materialize(applied.unionByName(deleted))
+    n_applied, n_deleted, n_known_keys = entries.agg(
+        F.count_if(delta > 0),
+        F.coalesce(F.sum(F.when(delta < 0, -delta)), F.lit(0)),
+        F.count_distinct(F.when(delta < 0, F.col(KEY))),
     ).first()
 
-    basis, n_new_keys = changes.basis(), winners.where("replaces").count() - n_replaced_keys
-    counts = {
-        "n_landed": n_landed, "n_late": n_late, "n_rejected": n_rejected, "n_applied": n_applied, "n_deleted": n_deleted
+    basis = changes.basis()
+    totals = changes.totals_before(_AFTER_ALL_DAYS, last, basis)
+    record = asdict(totals.after(n_applied, n_deleted, replaced.count() - n_known_keys)) | {
+        "landing_date": day.isoformat(),
+        "n_landed": n_landed,
+        "n_late": n_late,
+        "n_rejected": n_rejected,
+        "n_applied": n_applied,
+        "n_deleted": n_deleted,
+        "newest_run": max(newest_run, last.get("newest_run", newest_run)),
+        "through": through,
+        "basis": basis,
     }
-    record = {name: count or 0 for name, count in counts.items()}
-    record |= asdict(
-        changes.totals_before(_AFTER_ALL_DAYS, basis).after(record["n_applied"], record["n_deleted"], n_new_keys)
-    )
-    record |= {"landing_date": day.isoformat(), "through": through, "basis": basis}
-    record["newest_run"] = max(newest_run, last.get("newest_run", newest_run))
     deltas = net_deltas(entries.withColumn("step", F.lit(day.toordinal()).cast("long")))
     changes.commit(next_part(changes.log), deltas, {day.toordinal(): record})
     log.info("refreshed %s", record)

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,7 +18,7 @@ def folder(tmp_path) -> str:
         response_archive=[ANSWER | {"snapshot_id": 1, "symbol": "NEW"}],
         price_history=[stored_bar("AAA", "2024-01-15"), *[stored_bar("OLD", "2024-01-31")] * 2],
         staged_bars=[staged_bar("BBB", "2024-01-31"), staged_bar("BBB", "2024-02-29", low=None)],
-        fetched_bars=[flat_bar("CCC", "2024-01-31", snapshot_id=1, request_id=1)],
+        fetched_bars=[flat_bar("CCC", "2024-01-31", snapshot_id=1, request_id=1, landed_at=datetime(2024, 2, 1))],
         watchlist=[{"entry_id": 1, "list_id": 1, "symbol": "AAA"}],
     )
 
@@ -62,6 +64,12 @@ def test_a_history_goes_to_a_sql_database_and_comes_back(run, warehouse, folder,
     assert [main([*importing, "--history", name]) for name in ("imported", "quotes")] == [0, 1]
     assert_same_rows(warehouse.table("imported").read(), warehouse.table("quotes").read())
     assert run("send-stage", "--table", "stage") == 0
+    assert run("load-in-database", "--table", "loaded") == 0
+
+
+def test_landed_bars_are_caught_up_on_and_folded_in(spark, run, warehouse, folder):
+    assert [run("catch-up", "--bars", dataset_path(folder, "fetched_bars")), run("fold")] == [0, 0]
+    assert values(spark.table(warehouse.table("quotes").version()), "pk") == [("CCC2024-01-31",)]
 
 
 def test_a_live_load_against_an_unusable_address_lands_its_failures(run, warehouse, monkeypatch, caplog):
