@@ -20,11 +20,15 @@ MESSAGES = {
 }
 
 
-def count_keys(rows: DataFrame, key: str = KEY) -> DataFrame:
-    """Return one row with the exact `n_rows`, `n_keys` (not null) and `n_distinct`."""
+def count_keys(rows: DataFrame, key: str = KEY, even_buckets: bool = False) -> DataFrame:
+    """Return one row with the exact `n_rows`, `n_keys` (not null) and `n_distinct`.
+
+    `even_buckets` says that no key swamps its bucket, so that a bucketed table is counted without shuffling keys.
+    """
     # Grouping by the key's bytes hides any bucketing. A hot key is then counted in parts by the
     # tasks that read it, instead of by the one task that owns its bucket.
-    per_key = rows.groupBy(F.col(key).cast("string").cast("binary").alias("key")).count()
+    grouped_by = F.col(key) if even_buckets else F.col(key).cast("string").cast("binary")
+    per_key = rows.groupBy(grouped_by.alias("key")).count()
     n_rows = F.col("count")
     return per_key.agg(
         F.coalesce(F.sum(n_rows), F.lit(0)).alias("n_rows"),

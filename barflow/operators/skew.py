@@ -45,7 +45,18 @@ class KeyCensus:
     def of(cls, *frames: DataFrame, on: Sequence[str], min_rows_per_piece: int = MIN_ROWS_PER_PIECE) -> "KeyCensus":
         """Read the key columns of `frames` once. They should be stored, or cheap to compute."""
         keys = reduce(DataFrame.union, (frame.select(*on) for frame in frames))
-        slots = keys.groupBy(_slot(on).alias("slot")).count()
+        return cls._of_slots(keys.groupBy(_slot(on).alias("slot")).count(), on, min_rows_per_piece)
+
+    @classmethod
+    def of_counts(
+        cls, per_key: DataFrame, on: Sequence[str], count: str, min_rows_per_piece: int = MIN_ROWS_PER_PIECE
+    ) -> "KeyCensus":
+        """Take the census from a table that has each key's `count` already, without reading the rows again."""
+        slots = per_key.groupBy(_slot(on).alias("slot")).agg(F.sum(count).alias("count"))
+        return cls._of_slots(slots, on, min_rows_per_piece)
+
+    @classmethod
+    def _of_slots(cls, slots: DataFrame, on: Sequence[str], min_rows_per_piece: int) -> "KeyCensus":
         crowded = F.when(F.col("count") > min_rows_per_piece, F.struct("slot", "count"))
         n_rows, crowded_slots = slots.agg(F.sum("count"), F.collect_list(crowded)).first()
         return cls(tuple(on), n_rows or 0, dict(crowded_slots), min_rows_per_piece)

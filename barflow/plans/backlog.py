@@ -16,7 +16,7 @@ from barflow.operators.arrivals import keep_new
 from barflow.operators.audit import DUPLICATES, ERROR, OK
 from barflow.operators.bars import with_derived_columns, with_key, with_midpoint
 from barflow.operators.constraints import conform, invalid_rows, is_invalid
-from barflow.operators.skew import balanced_join
+from barflow.operators.skew import KeyCensus, balanced_join
 from barflow.plans.changes import ChangeLog, net_deltas, next_part
 from barflow.plans.loading import LOADED, REFUSED, Load, load_stage
 from barflow.plans.tables import LoadTables
@@ -193,13 +193,18 @@ def backfill(flat_bars: DataFrame, tables: LoadTables) -> Load:
     bars, run = with_key(_delivered_bars(flat_bars)), F.col("snapshot_id")
     checked = with_midpoint(bars)
     invalid = is_invalid(checked)
-    keys = (
+    keys = materialize(
         checked.select(KEY, run, invalid.alias("invalid"))
         .groupBy(KEY)
-        .agg(F.max(F.when(~F.col("invalid"), run)).alias("last_run"), F.bool_or("invalid").alias("some_invalid"))
+        .agg(
+            F.max(F.when(~F.col("invalid"), run)).alias("last_run"),
+            F.bool_or("invalid").alias("some_invalid"),
+            F.count("*").alias("n_bars"),
+        )
     )
+    census = KeyCensus.of_counts(keys, [KEY], "n_bars")
     # Few keys have an invalid bar, so few rows are checked a second time.
     is_wanted = (run == F.col("last_run")) | (F.col("some_invalid") & invalid)
-    wanted = with_midpoint(balanced_join(bars, keys, [KEY])).where(is_wanted)
+    wanted = with_midpoint(balanced_join(bars, keys.drop("n_bars"), [KEY], census=census)).where(is_wanted)
     tables.stage.replace(with_derived_columns(_delivered_bars(wanted).distinct()).select(*STAGE.names))
     return load_stage(tables, skip_invalid=True)

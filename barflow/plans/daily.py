@@ -58,7 +58,8 @@ def run_live_load(
 
 
 def _report(tables: LoadTables, process_date: str, loaded: bool, **counts: int) -> DataFrame:
-    verdict = count_keys(tables.history.read()).select(
+    even_buckets = loaded and tables.history.marks().get("even_buckets", False)
+    verdict = count_keys(tables.history.read(), even_buckets=even_buckets).select(
         F.lit(process_date).alias("process_date"),
         *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
         "n_keys",

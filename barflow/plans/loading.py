@@ -62,7 +62,8 @@ def load_stage(tables: LoadTables, skip_invalid: bool = False, by_month: bool =
         census = KeyCensus.of(before, staged, on=[KEY])
         rows = valid_rows(staged) if n_invalid else conform(staged)
         merged = upsert_by_month(before, rows) if by_month else upsert(before, rows, census)
-        n_deleted = census.n_rows - n_invalid - tables.history.replace(merged, census).count()
+        after = tables.history.replace(merged, census, even_buckets=census.fits_buckets)
+        n_deleted = census.n_rows - n_invalid - after.count()
     tables.stage.drop()
     log.info("%s: %d rows deleted, %d inserted", tables.history.name, n_deleted, n_inserted)
     return Load(LOADED, n_staged, n_invalid, n_deleted, n_inserted)
