@@ -207,9 +207,9 @@ class JaccardJoin:
         """Repeat each row for every block in which the bounds leave it a possible partner."""
         prefixes = rows.select("digest", "block", "n_shingles", F.explode("prefix").alias("column"))
         cells = prefixes.groupBy("column", "block").agg(
-            F.collect_list("digest").alias("digests"), F.min(
-                "n_shingles"
-            ).alias("least"), F.max("n_shingles").alias("most")
+            F.collect_list("digest").alias("digests"),
+            F.min("n_shingles").alias("least"),
+            F.max("n_shingles").alias("most"),
         )
         own, other = cells.alias("own"), cells.drop("digests").alias("other")
         sizes_meet = self._reaches(F.least("own.most", "other.most"), F.greatest("own.least", "other.least"))
@@ -233,9 +233,8 @@ class JaccardJoin:
         linked = overlaps * (above + below) >= (sizes[lefts, None] + sizes[rights]) * above
         linked &= lefts[:, None] != rights
         n_links = np.zeros(len(tile), np.int64)
-        n_links[lefts], n_links[rights] = np.einsum("lr,r", linked, copies[rights]), np.einsum(
-            "lr,l", linked, copies[lefts]
-        )
+        n_links[lefts] = np.einsum("lr,r", linked, copies[rights])
+        n_links[rights] = np.einsum("lr,l", linked, copies[lefts])
 
         first = np.arange(len(tile))
         while True:

@@ -129,11 +129,8 @@ class ToxicityModel:
         clean, toxic, n_terms = (n or 0 for n in counts.agg(F.sum(n_clean), F.sum(n_toxic), F.count("*")).first())
         totals = np.array([clean, toxic]) + 1.0
         share, n_uses = totals[1] / totals.sum(), n_clean + n_toxic
-        surprise = sum(
-            n * F.log(F.greatest(n, F.lit(1)) / (n_uses * expected)) for n, expected in (
-                (n_toxic, share), (n_clean, 1 - share)
-            )
-        )
+        classes = (n_toxic, share), (n_clean, 1 - share)
+        surprise = sum(n * F.log(F.greatest(n, F.lit(1)) / (n_uses * expected)) for n, expected in classes)
         enriched = (n_toxic / totals[1] + PRIOR_MASS / totals.sum()) / (n_clean / totals[0] + PRIOR_MASS / totals.sum())
         # A likelihood-ratio test that less than one of all the terms would pass by chance.
         significant = counts.where((surprise > math.log(n_terms + 1)) & (F.log(enriched) >= MIN_LOG_ODDS))
