@@ -1,43 +1,96 @@
-"""Sector-like groups of symbols that moved together."""
+"""Sector-like groups of symbols that moved together.
 
-from concurrent.futures import ThreadPoolExecutor
+A single start of k-means often settles in a poor division, and many starts over all symbols are dear.
+So the symbols are first summed up in a fixed number of small cells, seeded as in "Scalable K-Means++"
+(Bahmani et al., 2012). The starts run on the cells' means, and only the best is refined on all symbols.
+"""
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.cluster import checkpoint
 from barflow.functions.nested import dot
 from barflow.models.profiles import PROFILE_MONTHS, return_profiles
 
 N_CLUSTERS = 8
-N_STARTS = 4
+N_STARTS = 64
+SEEDING_ROUNDS, SEEDS_PER_CLUSTER = 3, 8
+MAX_STEPS, LEAST_GAIN = 15, 0.002
 
 
 def cluster_symbols(history: DataFrame, n_clusters: int = N_CLUSTERS, n_starts: int = N_STARTS) -> DataFrame:
-    """Divide the symbols by their last year's returns, with each one's `squared_distance` to its cluster's mean.
-
-    K-means can settle in a poor division, so several starts run side by side and the tightest is kept.
-    """
-    features = array_to_vector(F.col("profile")).alias("features")
+    """Divide the symbols by their last year's returns, with each one's `squared_distance` to its cluster's mean."""
     profiles = return_profiles(history)
-    points = checkpoint(profiles.groupBy("profile").count()).select(features, "count")
-    n_points = points.count()
-    if n_points < 2:
-        assigned = profiles.withColumn("cluster", F.lit(0))
-    else:
-        # Every seeding step finds a new centre, so this many find enough however few the points are.
-        search = KMeans(k=min(n_clusters, n_points), initSteps=n_clusters, maxIter=15, tol=0.02, weightCol="count")
-        fit = inheritable_thread_target(history.sparkSession)(lambda seed: search.fit(points, {search.seed: seed}))
-        with ThreadPoolExecutor(n_starts) as pool:
-            tightest = min(pool.map(fit, range(n_starts)), key=lambda model: model.summary.trainingCost)
-        assigned = tightest.setPredictionCol("cluster").transform(profiles.select("*", features))
-
-    # The model's centres lag one step behind its last assignment, so the means are taken anew.
-    mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(PROFILE_MONTHS)))
-    centres = assigned.groupBy("cluster").agg(mean.alias("centre"))
-    offset = F.zip_with("profile", "centre", lambda value, centre: value - centre)
+    cluster = F.lit(0) if profiles.isEmpty() else _nearest(_centres(profiles, n_clusters, n_starts))["cluster"]
+    assigned = profiles.withColumn("cluster", cluster)
+
+    # The centres lag one step behind the last assignment, so the means are taken anew.
+    means = assigned.groupBy("cluster").agg(_mean_profile().alias("mean"))
+    offset = F.zip_with("profile", "mean", lambda value, mean: value - mean)
     distance = dot(offset, offset).alias("squared_distance")
-    return assigned.join(F.broadcast(centres), "cluster").select("symbol", "cluster", distance)
+    return assigned.join(F.broadcast(means), "cluster").select("symbol", "cluster", distance)
+
+
+def _centres(profiles: DataFrame, n_clusters: int, n_starts: int) -> np.ndarray:
+    cells, sizes, _ = _move_to_means(profiles, _seeds(profiles, SEEDS_PER_CLUSTER * n_clusters))
+    starts = (_divide_cells(cells, sizes, n_clusters, np.random.default_rng(start)) for start in range(n_starts))
+    centres, cost = min(starts, key=lambda found: found[1])[0], np.inf
+    for _ in range(MAX_STEPS):
+        before, (centres, _, cost) = cost, _move_to_means(profiles, centres)
+        if cost >= before * (1 - LEAST_GAIN):
+            break
+    return centres
+
+
+def _seeds(profiles: DataFrame, per_round: int) -> np.ndarray:
+    """Draw profiles in rounds, each with a chance that follows its squared distance from those drawn before."""
+    seeds = []
+    for number in range(SEEDING_ROUNDS):
+        cost = _nearest(np.array(seeds))["cost"] if seeds else F.lit(1.0)
+        uniform = (F.pmod(F.xxhash64("symbol", F.lit(number)), F.lit(2**32)) + 0.5) / 2**32
+        drawn = profiles.orderBy((cost / -F.log(uniform)).desc(), "symbol").limit(per_round)
+        seeds += [row.profile for row in drawn.collect()]
+    return np.unique(seeds, axis=0)
+
+
+def _move_to_means(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Return the mean and number of the profiles nearest to each centre that has any, and the cost before the move."""
+    groups = profiles.withColumn("nearest", _nearest(centres)).groupBy("nearest.cluster")
+    _, means, sizes, costs = zip(*sorted(groups.agg(_mean_profile(), F.count("*"), F.sum("nearest.cost")).collect()))
+    return np.array(means), np.array(sizes), sum(costs)
+
+
+def _divide_cells(
+    cells: np.ndarray, sizes: np.ndarray, n_clusters: int, chance: np.random.Generator
+) -> tuple[np.ndarray, float]:
+    """Make one start of weighted k-means++ on the cells, and return its centres and its cost."""
+
+    def distances(centres: list[np.ndarray]) -> np.ndarray:
+        return ((cells[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    centres, weights = [], sizes
+    while len(centres) < n_clusters and weights.any():
+        centres.append(chance.choice(cells, p=weights / weights.sum()))
+        weights = sizes * distances(centres).min(axis=1)
+    for _ in range(MAX_STEPS):
+        nearest = distances(centres).argmin(axis=1)
+        centres = [np.average(cells, axis=0, weights=sizes * (nearest == own)) for own in np.unique(nearest)]
+    return np.array(centres), sizes @ distances(centres).min(axis=1)
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """Give a `profile` the number of its nearest centre as `cluster`, and its squared distance as `cost`."""
+
+    @F.arrow_udf("cluster int, cost double")
+    def nearest(profiles: pa.Array) -> pa.Array:
+        points = profiles.flatten().to_numpy().reshape(-1, centres.shape[1])
+        clusters = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1).astype(np.int32)
+        costs = ((points - centres[clusters]) ** 2).sum(axis=1)
+        return pa.StructArray.from_arrays([clusters, costs], ["cluster", "cost"])
+
+    return nearest("profile")
+
+
+def _mean_profile() -> Column:
+    return F.array(*(F.avg(F.col("profile")[month]) for month in range(PROFILE_MONTHS)))
