@@ -145,7 +145,7 @@ def test_few_symbols_are_clustered_and_are_each_others_neighbours(spark, market_
     history = frame(spark, market_rows[: n_symbols * N_MONTHS], HISTORY)
     distances = [row.squared_distance for row in cluster_symbols(history).collect()]
     assert distances == pytest.approx([0] * n_symbols, abs=1e-20)
-    assert neighbours.similar_symbols(history).count() == n_symbols * (n_symbols - 1)
+    assert neighbours.similar_symbols(history).count() == n_symbols * min(5, n_symbols - 1)
 
 
 @pytest.mark.parametrize("members_per_cell", [512, 64], ids=["one level", "two levels"])
