@@ -4,6 +4,9 @@ A document's score is the sum, over all of its words, of the log-probability of
 neighbours on both sides. The model is learned from the corpus itself. Its vocabulary comes from exact
 counts of all words. Then a fixed share of the words of every document is masked, and the network
 learns to predict them in a few rounds: each shard trains a copy, and Spark averages the copies.
+
+The network predicts the frequent words singly and the rare ones as a class. Within that class a word is
+as likely as its own count makes it. The counts stay in a Spark table, which grows with the corpus.
 """
 
 import math
@@ -14,15 +17,14 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.cluster import materialize
-from barflow.llm.arrays import binary_column, flat_values, mix, offsets_of, small_batches, text_slices
+from barflow.llm.arrays import binary_column, flat_values, list_column, mix, offsets_of, small_batches
 from barflow.llm.window_network import WindowNetwork
 from barflow.llm.words import ALPHANUMERIC, Words
 
-_SCORES = "n_tokens long, log_likelihood double, pseudo_perplexity double"
 _WEIGHTS_PER_ROW = 4096
 _SLICES_PER_COUNT = 8
 
@@ -50,11 +52,13 @@ class MaskedModel:
     """Tokens are runs of letters and digits, with A to Z lower-cased.
 
     The network knows the most frequent ones, whose hashes are `vocabulary`. It predicts all others as
-    one token, whose probability the `n_rare` distinct ones that the corpus has share evenly.
+    one class, which the corpus uses `n_rare` times, and each gets the share of those uses that are its own.
+    `counts` has the `count` of every repeated `word`. Any other, even one never seen, counts once.
     """
 
     vocabulary: np.ndarray
     n_rare: int
+    counts: DataFrame
     network: WindowNetwork
 
     @classmethod
@@ -64,12 +68,13 @@ class MaskedModel:
         `doc_id` only helps to choose the masked words. A corpus without words gives a model that knows none.
         """
         counts = materialize(_word_counts(documents))
-        n_tokens, n_distinct = (n or 0 for n in counts.agg(F.sum("count"), F.count("*")).first())
-        frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(training.n_words).toArrow()
+        n_tokens = counts.agg(F.sum("count")).first()[0] or 0
+        repeated = counts.where(F.col("count") > 1)
+        frequent = repeated.orderBy(F.desc("count"), "word").limit(training.n_words).toArrow()
         known_counts = frequent["count"].to_numpy()
         all_counts = np.append(n_tokens - known_counts.sum(), known_counts)
         network = WindowNetwork.initial(all_counts, training.reach, training.embedding_size, training.hidden_size)
-        model = cls(frequent["word"].to_numpy(), max(1, n_distinct - len(frequent)), network)
+        model = cls(frequent["word"].to_numpy(), max(1, int(all_counts[0])), repeated, network)
 
         n_shards = max(1, math.ceil(n_tokens * training.mask_rate / training.n_rounds / training.windows_per_shard))
         masked = materialize(model._masked_windows(documents, training.mask_rate))
@@ -80,34 +85,58 @@ class MaskedModel:
             )
         return model
 
-    def score(self, text: str | Column = "text") -> Column:
-        """Score a whole text: `n_tokens`, `log_likelihood` and `pseudo_perplexity`, which is low for typical text.
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Score each whole `text`: `n_tokens`, `log_likelihood` and `pseudo_perplexity`, which is low for typical text.
 
-        A text without tokens, null included, has 0, 0.0 and null.
+        Returns one row per input row, with its `doc_id`. A text without tokens, null included, has 0, 0.0 and null.
         """
 
-        @F.arrow_udf(_SCORES)
-        def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in columns:
-                n_tokens, totals = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-                for rows in text_slices(texts):
-                    words = Words.of(texts[rows], ALPHANUMERIC)
-                    n_tokens[rows] = words.counts
-                    totals[rows] = np.bincount(words.rows, self.log_probabilities(words), len(words.counts))
-                perplexities = pa.array(np.exp(-totals / np.maximum(n_tokens, 1)), mask=n_tokens == 0)
-                names = ["n_tokens", "log_likelihood", "pseudo_perplexity"]
-                yield pa.StructArray.from_arrays([pa.array(n_tokens), pa.array(totals), perplexities], names)
-
-        return scores(text)
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                words = Words.of(batch["text"], ALPHANUMERIC)
+                is_rare = self._numbers(words) == 0
+                rare_offsets = offsets_of(np.bincount(words.rows[is_rare], minlength=len(batch)))
+                totals = np.bincount(words.rows, self.log_probabilities(words), len(batch))
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"],
+                        "n_tokens": words.counts,
+                        "predicted": totals.astype(np.float64),
+                        "rare": list_column(words.hashes[is_rare], rare_offsets),
+                    }
+                )
+
+        id_type = documents.schema["doc_id"].dataType.simpleString()
+        predicted = documents.select("doc_id", "text").mapInArrow(
+            predict, f"doc_id {id_type}, n_tokens long, predicted double, rare array<long>"
+        )
+        # Ids may repeat or be null, so the rows are numbered, and stored to keep their numbers.
+        predicted = materialize(predicted.withColumn("row", F.monotonically_increasing_id()))
+        uses = predicted.select("row", F.explode("rare").alias("word")).join(self.counts, "word")
+        gains = uses.groupBy("row").agg(F.sum(F.log("count")).alias("gain"))
+        total = F.col("predicted") + F.coalesce("gain", F.lit(0.0))
+        return predicted.drop("rare").join(gains, "row", "left").select(
+            "doc_id",
+            "n_tokens",
+            total.alias("log_likelihood"),
+            F.exp(F.try_divide(-total, "n_tokens")).alias("pseudo_perplexity"),
+        )
 
     def log_probabilities(self, words: Words) -> np.ndarray:
+        """The part of the scores that needs no join: a rare word still lacks the logarithm of its count."""
         windows = self._windows(words, np.arange(len(words.starts)))
         return self.network.log_probabilities(windows) - (windows[:, 0] == 0) * math.log(self.n_rare)
 
+    def __getstate__(self) -> dict:
+        """Tasks get the model without its table of counts, which only Spark reads."""
+        return {**self.__dict__, "counts": None}
+
+    def _numbers(self, words: Words) -> np.ndarray:
+        return pc.index_in(words.hashes, value_set=pa.array(self.vocabulary)).fill_null(-1).to_numpy() + 1
+
     def _windows(self, words: Words, at: np.ndarray) -> np.ndarray:
         """Number the words at these places and their neighbours. Rare words are 0."""
-        numbers = pc.index_in(words.hashes, value_set=pa.array(self.vocabulary)).fill_null(-1).to_numpy() + 1
-        reach = self.network.reach
+        numbers, reach = self._numbers(words), self.network.reach
         spaced_at = np.arange(len(numbers)) + reach * (words.rows + 1)
         spaced = np.full(len(numbers) + reach * (len(words.counts) + 1), self.network.edge, self._number_type)
         spaced[spaced_at] = numbers

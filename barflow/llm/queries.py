@@ -52,7 +52,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked language model on all documents, and score each with it."""
     documents = read_corpus(spark, data_dir, "documents")
-    return documents.select("doc_id", MaskedModel.fit(documents).score().alias("scores")).select("doc_id", "scores.*")
+    return MaskedModel.fit(documents).score(documents)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ def token_scores(model: MaskedModel, text: str) -> np.ndarray:
     return model.log_probabilities(Words.of(pa.array([text]), ALPHANUMERIC))
 
 
+def scores_of(spark, model: MaskedModel, texts: list[str | None]) -> list:
+    return model.score(documents(spark, list(enumerate(texts))).coalesce(1)).orderBy("doc_id").drop("doc_id").collect()
+
+
 def test_held_out_words_are_predicted_from_both_sides(model):
     scores = token_scores(model, sentences(random.Random(10), 200))
     # Knowing one side only, the best possible is one chance in four.
@@ -43,7 +47,7 @@ def test_the_probabilities_of_all_words_add_up_to_one(model):
 def test_a_document_scores_the_sum_of_its_words_whatever_lies_beside_it(spark, model):
     text = sentences(random.Random(11), 30)
     rows = [(1, text), (2, " ".join(random.Random(0).sample(text.split(), 90))), *ODD_ROWS]
-    scores = [row[0] for row in documents(spark, rows).coalesce(1).select(model.score()).collect()]
+    scores = scores_of(spark, model, [text for _, text in rows])
     assert [score.log_likelihood for score in scores] == pytest.approx(
         [token_scores(model, t or "").sum() for _, t in rows], rel=1e-4
     )
@@ -51,8 +55,29 @@ def test_a_document_scores_the_sum_of_its_words_whatever_lies_beside_it(spark, m
     assert scores[2:5] == [(0, 0.0, None)] * 3 and scores[5].n_tokens == 60_000
 
 
+def test_a_word_beyond_the_network_is_as_likely_as_its_own_count(spark):
+    frequent = " ".join(f"w{number}" for number in range(Training().n_words))
+    rows = [(number, frequent) for number in range(6)] + [(6, "often " * 5 + "twice twice once")]
+    model = MaskedModel.fit(documents(spark, rows))
+    # The last word is junk, made up for the test.
+    often, twice, once, junk = (
+        score.log_likelihood for score in scores_of(spark, model, ["often", "twice", "once", "xqzzkj"])
+    )
+    assert often > twice > junk
+    assert [often - once, twice - once] == pytest.approx([math.log(5), math.log(2)], abs=1e-4)
+
+    alone = Words.of(pa.array(frequent.split()), ALPHANUMERIC)
+    assert np.exp([*model.log_probabilities(alone), often, twice, once]).sum() == pytest.approx(1, abs=1e-4)
+
+    # Every use counts, and rows that share an id or have none are scored apart.
+    text = "often w1 twice often"
+    scored = model.score(documents(spark, [(1, text), (1, text), (None, text)])).collect()
+    expected = token_scores(model, text).sum() + math.log(5 * 2 * 5)
+    assert [row.log_likelihood for row in scored] == pytest.approx([expected] * 3, rel=1e-4)
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:3], ODD_ROWS], ids=["no rows", "no words", "odd rows"])
 def test_any_corpus_gives_a_model_with_finite_scores(spark, rows):
     model = MaskedModel.fit(documents(spark, rows))
-    assert documents(spark, rows).select(model.score()).count() == len(rows)
+    assert model.score(documents(spark, rows)).count() == len(rows)
     assert np.isfinite(token_scores(model, "a repeated row of news")).all()
