@@ -8,11 +8,10 @@ Entropy cannot tell an article from other things that differ on each page, such
 rotating adverts, nor anything about a site with a page or two. So an element that the markup itself
 declares to be something else has no importance to begin with.
 
-Spark counts features by node, so a host of any size is spread over all tasks. Only a host's common
-nodes are gathered, of which there are at most `1 / MIN_SUPPORT` times as many as a mean page has.
+Spark counts features by node and combines importance by joins along the branches, so a host of any
+size is spread over all tasks, and every node is judged however few of the host's pages have it.
 """
 
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -29,9 +28,8 @@ from barflow.llm.rows import unused_name
 from barflow.operators.skew import balanced_join
 
 MIN_IMPORTANCE = 0.3
-MIN_SUPPORT = 0.002
 ATTENUATION = 0.9
-# A branch with this share of a site's varying text is content, however much template surrounds it.
+# A branch with this share of the varying text of the pages that have it is content, whatever surrounds it.
 CONTENT_SHARE = 0.2
 MAX_LINKED_SHARE = 0.7
 
@@ -46,6 +44,7 @@ NOISE_NAMES = frozenset(
 )
 _NAME_WORDS, _DIGITS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), re.compile("[0-9]+")
 _ROOT = 0
+_NODE = ["host", "node"]
 _FEATURES = pa.list_(
     pa.struct(
         {"node": pa.int64(), "parent": pa.int64(), "is_style": pa.bool_(), "feature": pa.int64(), "n_chars": pa.int64()}
@@ -60,8 +59,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     has an empty text. Pages with the same text count once, so copies of an article do not make it
     template. A page whose `url` is null or has no host is judged by its markup alone.
     """
-    site, noisy = unused_name(pages, "site"), unused_name(pages, "noisy")
-    templates = materialize(template_nodes(pages, min_importance)).toDF(site, noisy)
+    address, noisy = unused_name(pages, "address"), unused_name(pages, "noisy")
+    templates = materialize(template_nodes(pages, min_importance)).toDF(address, noisy)
 
     @F.arrow_udf("string")
     def main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -71,21 +70,33 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
             )
             yield pa.array(texts, pa.string(), size=len(htmls))
 
-    joined = pages.join(templates, _host("url") == F.col(site), "left")
-    return joined.withColumn("text", main_text("html", noisy)).drop(site, noisy)
+    joined = pages.join(templates, _address() == F.col(address), "left")
+    return joined.withColumn("text", main_text("html", noisy)).drop(address, noisy)
 
 
 def template_nodes(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
-    """List for each `host` with a template the `nodes` of its low-importance branches."""
-    nodes = materialize(_merged_nodes(pages))
-    roots = nodes.where(F.col("node") == _ROOT).select("host", F.col("n_pages").alias("site_pages"))
-    common = balanced_join(nodes, roots, ["host"]).where(F.col("n_pages") >= MIN_SUPPORT * F.col("site_pages"))
+    """List for the `address` of each page with a template the `nodes` of its low-importance branches."""
+    described = materialize(_described(pages))
+    uses = described.select("host", "address", "page", F.inline("features"))
+    nodes = _combined(materialize(_merged_nodes(uses)))
+    low = nodes.where(F.col("weighted") < min_importance * F.col("size")).select(*_NODE, "varying")
+    placed = materialize(balanced_join(uses.where("is_style").select(*_NODE, "address", "page"), low, _NODE))
+
+    # A branch is weighed against the pages that have it, so a small section is judged alike in a site of any size.
+    page = ["host", "page"]
+    blocks = uses.where(~F.col("is_style")).join(placed.select(*page).distinct(), page, "left_semi")
+    blocks = materialize(blocks.groupBy(*page, "node", "feature").agg(F.max("n_chars").alias("n_chars")))
+    page_sizes = balanced_join(blocks, nodes.select(*_NODE, "content"), _NODE).groupBy(*page).agg(
+        F.sum(F.col("content") * F.col("n_chars")).alias("around")
+    )
+    branches = placed.drop("address").distinct().join(page_sizes, page).groupBy(*_NODE)
+    noisy = branches.agg((F.max("varying") < CONTENT_SHARE * F.sum("around")).alias("is_noisy")).where("is_noisy")
+    return balanced_join(placed, noisy, _NODE).groupBy("address").agg(F.collect_set("node").alias("nodes"))
 
-    def prune(tree: pa.Table) -> pa.Table:
-        noisy = _low_importance(tree.to_pylist(), min_importance)
-        return pa.table({"host": tree["host"][:1], "nodes": pa.array([noisy], pa.list_(pa.int64()))})
 
-    return common.groupBy("host").applyInArrow(prune, "host string, nodes array<long>").where(F.size("nodes") > 0)
+def _address() -> Column:
+    """Equal pages of one host have the same address."""
+    return F.xxhash64(_host("url"), "html")
 
 
 def _host(url: str) -> Column:
@@ -94,8 +105,8 @@ def _host(url: str) -> Column:
     )
 
 
-def _merged_nodes(pages: DataFrame) -> DataFrame:
-    """One row for each node that several pages of a host have, with the importance of its presentation and content."""
+def _described(pages: DataFrame) -> DataFrame:
+    """One row for each page that has a host, with a digest of its text and the features of its nodes."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,14 +114,21 @@ def _merged_nodes(pages: DataFrame) -> DataFrame:
                 some = batch[start : start + 500]
                 digests, features = zip(*(_features(html or "") for html in some["html"].to_pylist()))
                 yield pa.record_batch(
-                    {"host": some["host"], "page": pa.array(digests), "features": pa.array(features, _FEATURES)}
+                    {
+                        "host": some["host"],
+                        "address": some["address"],
+                        "page": pa.array(digests),
+                        "features": pa.array(features, _FEATURES),
+                    }
                 )
 
-    schema = f"host string, page long, features {from_arrow_type(_FEATURES).simpleString()}"
-    described = pages.select(_host("url").alias("host"), "html").where(F.col("host").isNotNull()).mapInArrow(
-        describe, schema
-    )
-    uses = described.select("host", "page", F.inline("features"))
+    schema = f"host string, address long, page long, features {from_arrow_type(_FEATURES).simpleString()}"
+    hosted = pages.select(_host("url").alias("host"), _address().alias("address"), "html")
+    return hosted.where(F.col("host").isNotNull()).mapInArrow(describe, schema)
+
+
+def _merged_nodes(uses: DataFrame) -> DataFrame:
+    """One row for each node of each host, with the importance of its presentation and content."""
     node, n = ["host", "node", "parent"], F.col("n")
     counts = uses.groupBy(*node, "is_style", "feature").agg(
         F.count_distinct("page").alias("n"), F.max("n_chars").alias("n_chars")
@@ -123,40 +141,60 @@ def _merged_nodes(pages: DataFrame) -> DataFrame:
 
     is_style = F.col("is_style")
     n_pages = F.sum(F.when(is_style, n))
-    merged = counts.groupBy(*node).agg(
-        n_pages.alias("n_pages"),
+    return counts.groupBy(*node).agg(
         F.count_if(is_style).alias("n_styles"),
         importance(is_style, n).alias("presentation"),
         F.coalesce(importance(~is_style, n * F.col("n_chars")), F.lit(0.0)).alias("content"),
         F.sum(n * F.col("n_chars")).alias("n_chars"),
     )
-    return merged.where(F.col("n_pages") > 1)
-
-
-def _low_importance(tree: list[dict], min_importance: float) -> list[int]:
-    """Combine importance from the leaves up, and list the nodes of the branches that fall short."""
-    children = defaultdict(list)
-    for node in tree:
-        children[node["parent"]].append(node)
-    top_down = list(children[None])
-    for node in top_down:
-        top_down += children[node["node"]]
-
-    for node in reversed(top_down):
-        below = children[node["node"]]
-        own_varying = node["content"] * node["n_chars"]
-        node["size"] = node["n_chars"] + sum(child["size"] for child in below)
-        node["varying"] = own_varying + sum(child["varying"] for child in below)
-        parts = (own_varying + sum(child["importance"] * child["size"] for child in below)) / max(1, node["size"])
-        # The more ways a node is laid out, the more its presentation counts against its parts.
-        weight = math.pow(ATTENUATION, node["n_styles"]) if below else 1.0
-        node["importance"] = (1 - weight) * node["presentation"] + weight * parts
-
-    noisy, content = set(), CONTENT_SHARE * top_down[0]["varying"]
-    for node in top_down:
-        if node["parent"] in noisy or (node["importance"] < min_importance and node["varying"] < content):
-            noisy.add(node["node"])
-    return sorted(noisy)
+
+
+def _combined(nodes: DataFrame) -> DataFrame:
+    """Give each node its branch's `size`, its `varying` text, and `weighted`, which is importance times size.
+
+    All three are linear in those of a node's children. So each round can hand a node's sums straight
+    to an `ancestor` twice as far up as the last, and a tree of depth d takes about log2(d) rounds.
+    On that way `weighted` is multiplied by `kept`, and gains `added` for each character of `size`.
+    """
+    parents = nodes.select("host", F.col("parent").alias("node"), F.lit(True).alias("is_inner")).distinct()
+    # The more ways a node is laid out, the more its presentation counts against its parts.
+    kept = F.when(F.col("is_inner"), F.pow(F.lit(ATTENUATION), "n_styles")).otherwise(1.0)
+    added, varying = (1 - kept) * F.col("presentation"), F.col("content") * F.col("n_chars")
+    own = materialize(
+        nodes.join(parents, _NODE, "left").select(
+            *_NODE,
+            "content",
+            F.col("parent").alias("ancestor"),
+            kept.alias("kept"),
+            added.alias("added"),
+            F.col("n_chars").alias("size"),
+            varying.alias("varying"),
+            (added * F.col("n_chars") + kept * varying).alias("weighted"),
+        )
+    )
+
+    def with_ancestors(tree: DataFrame) -> DataFrame:
+        above = tree.select("host", F.col("node").alias("ancestor"), F.struct("ancestor", "kept", "added").alias("up"))
+        climbing = balanced_join(tree.where(F.col("ancestor").isNotNull()), above, ["host", "ancestor"])
+        return climbing.unionByName(tree.where(F.col("ancestor").isNull()), allowMissingColumns=True)
+
+    kept, added, sums = F.col("kept"), F.col("added"), ("size", "varying", "weighted")
+    further = {
+        "ancestor": F.col("up.ancestor"),
+        "kept": F.col("up.kept") * kept,
+        "added": F.col("up.added") + F.col("up.kept") * added,
+    }
+    first = {"kept": F.col("up.kept"), "added": F.col("up.added")}
+    tree = materialize(with_ancestors(own).withColumns(first).drop("up"))
+    while not (climbing := tree.where(F.col("ancestor").isNotNull())).isEmpty():
+        handed = climbing.withColumn("weighted", added * F.col("size") + kept * F.col("weighted"))
+        below = handed.groupBy("host", F.col("ancestor").alias("node")).agg(
+            F.struct(*(F.sum(name).alias(name) for name in sums)).alias("below")
+        )
+        totals = {name: F.col(name) + F.coalesce(F.col("below")[name], F.lit(0)) for name in sums}
+        joined = with_ancestors(tree).join(below, _NODE, "left")
+        tree = materialize(joined.withColumns(further | totals).drop("up", "below"))
+    return tree
 
 
 def _features(html: str) -> tuple[int, list[tuple]]:
@@ -175,7 +213,11 @@ def _features(html: str) -> tuple[int, list[tuple]]:
 
 def _main_text(html: str, noisy: set[int]) -> str:
     blocks, nodes = _read(html)
-    return "\n\n".join(block.text for block in blocks if nodes[block.element] not in noisy)
+    removed = set()
+    for element, node in nodes.items():
+        if node in noisy or element.parent in removed:
+            removed.add(element)
+    return "\n\n".join(block.text for block in blocks if block.element not in removed)
 
 
 def _read(html: str) -> tuple[list[Block], dict[Element, int]]:

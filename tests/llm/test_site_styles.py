@@ -70,6 +70,20 @@ def test_a_template_without_any_telling_markup_is_learned_per_host(spark):
     assert values(extract_main_text(pages(spark, rows)), "page_id", "text") == sorted(expected, key=repr)
 
 
+def test_a_small_section_of_a_large_host_loses_its_own_template_and_no_article(spark):
+    chance = random.Random(12)
+    slogan, texts = letters(chance, 40), [letters(chance, 60) for _ in range(6000)]
+    htmls = [f"<div><p>{text}</div>" for text in texts]
+    for number in range(10):
+        # Each short story has a node that no other page has, and so has a remark deep in the template.
+        texts.append(letters(chance, 10))
+        story = f'<div><div class="{"x" * (number + 1)}">{texts[-1]}</div></div>'
+        remark = "<blockquote>Closed today</blockquote>" * (number == 0)
+        htmls.append(f"<section><div>{'<div>' * 5}<p>{slogan}</p>{remark}{'</div>' * 6}{story}</section>")
+    rows = [(number, "https://a.example/", html, None) for number, html in enumerate(htmls)]
+    assert dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect()) == dict(enumerate(texts))
+
+
 def test_markup_decides_for_lone_and_odd_pages(spark):
     declared = """<form id="page"><header>Site</header><div class="cookieNotice">Accept</div>
         <ul><li><a href="/">Home</a></ul>
