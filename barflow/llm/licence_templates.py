@@ -1,9 +1,13 @@
 """Wordings by which common licences are recognised, under their SPDX identifiers.
 
-Each has the short notices that headers use, and for some the operative or opening passage of the
-licence text. To recognise more, pass a mapping of the same shape to the scan.
+Each has the short notices and passages that headers use, and its whole text from `licence_texts`. The six
+Creative Commons 4.0 licences share most of their text, and are told apart by their titles and notices.
+To recognise more, pass a mapping of the same shape to the scan.
 """
 
+import re
+from importlib.resources import files
+
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
@@ -27,10 +31,32 @@ def _creative_commons(code: str, name: str) -> list[str]:
     return [
         f"Licensed under CC {code} 4.0.",
         f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"Creative Commons {name} 4.0 International Public License",
     ]
 
 
-TEMPLATES = {
+def _whole_texts() -> dict[str, str]:
+    folder = files(__package__) / "licence_texts"
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
+    return texts | {"AGPL-3.0": _affero(texts["GPL-3.0"])}
+
+
+def _affero(gpl: str) -> str:
+    """The Affero terms are the GPL's with another name and section 13. Without them it would pass for the GPL."""
+    section = (
+        "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision "
+        "of this License, if you modify the Program, your modified version must prominently offer all users "
+        "interacting with it remotely through a computer network (if your version supports such interaction) an "
+        "opportunity to receive the Corresponding Source of your version by providing access to the Corresponding "
+        "Source from a network server at no charge, through some standard or customary means of facilitating copying "
+        "of software. This Corresponding Source shall include the Corresponding Source for any work covered by "
+        "version 3 of the GNU General Public License that is incorporated pursuant to the following paragraph."
+    )
+    renamed = re.sub(r"(?i)GNU(?=\s+General)", "GNU Affero", gpl).replace("29 June 2007", "19 November 2007")
+    return renamed.replace("13. Use with the GNU Affero General Public License.", section)
+
+
+_PASSAGES = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -77,6 +103,8 @@ TEMPLATES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
+_WHOLE = _whole_texts()
+TEMPLATES = {name: [*passages, _WHOLE[name]] if name in _WHOLE else passages for name, passages in _PASSAGES.items()}
 
 # Many licensed files also say this, so it decides only where nothing else matches.
 RESERVATION = "LicenseRef-All-Rights-Reserved"

@@ -1,7 +1,8 @@
-"""The files and their copyright holders are made up for the test."""
+"""The files and their copyright holders are made up for the test, except the real ones in `licence_files`."""
 
 import math
 import textwrap
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -32,6 +33,16 @@ def test_every_wording_is_recognised_in_a_wrapped_header(spark):
     assert [row for row in scan_licences(files(spark, rows)).collect() if row.licence != row.repo] == []
 
 
+def test_complete_licence_files_are_recognised_as_a_whole_and_passed_on(spark):
+    texts = {file.stem: file.read_text("utf-8") for file in (Path(__file__).parent / "licence_files").iterdir()}
+    clauses = texts["BSD-3-Clause_idna"].split("\n\n")
+    texts["BSD-2-Clause_idna"] = "\n\n".join(clause for clause in clauses if "Neither the name" not in clause)
+    rows = [row for repo, text in texts.items() for row in ((repo, "LICENSE", text), (repo, "src/a.py", "x = 1"))]
+    found = scan_licences(files(spark, rows)).collect()
+    assert {(row.repo, row.path): row.licence for row in found} == {row[:2]: row[0].split("_")[0] for row in rows}
+    assert min(row.similarity for row in found) > 0.8
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
     mit, apache = f"MIT License\n\nCopyright 2020 A. Nobody\n\n{TEMPLATES['MIT'][-1]}", TEMPLATES["Apache-2.0"][1]
     expected = [
