@@ -20,7 +20,7 @@ STATEMENTS = {
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Start the selected queries a few at a time. On so little data, one alone would leave the cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_sql]
 
     def run(name: str, data_dir: str):
         return QUERIES[name](spark, data_dir).toArrow()
