@@ -11,6 +11,7 @@ from barflow.llm.line_dedup import remove_boilerplate_lines
 from barflow.llm.neighbours import GraphIndex
 from barflow.llm.packing import pack_documents
 from barflow.llm.pseudo_likelihood import MaskedModel
+from barflow.llm.quality import QualityFilter
 from barflow.llm.site_styles import extract_main_text
 from barflow.llm.token_files import TokenFiles
 from barflow.llm.tokenizing import tokenizer_file
@@ -94,3 +95,10 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the lines that its source repeats."""
     cleaned = remove_boilerplate_lines(read_corpus(spark, data_dir, "documents"), "source")
     return cleaned.select("doc_id", "source", "text", "n_removed_lines")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and tell whether it passes the base rules and is like its language and source."""
+    judged = QualityFilter().judge(read_corpus(spark, data_dir, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")

@@ -59,3 +59,21 @@ TEXTS_WITHOUT_BOILERPLATE = """
         GROUP BY doc_id)
     SELECT doc_id, source, rebuilt.text, coalesce(n_removed, 0) AS n_removed_lines
     FROM documents LEFT JOIN rebuilt USING (doc_id)"""
+
+TEXT_STATISTICS = r"""
+    WITH texts AS MATERIALIZED (
+        SELECT doc_id, t, regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS w,
+            [line FOR line IN string_split(t, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        FROM (SELECT doc_id, coalesce(text, '') AS t FROM documents)),
+    words AS (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM texts),
+    windows AS (
+        SELECT doc_id, i, word || ' ' || lead(word, 1) OVER next || ' ' || lead(word, 2) OVER next AS span
+        FROM words WINDOW next AS (PARTITION BY doc_id ORDER BY i)),
+    repeated AS (SELECT * FROM windows WHERE span IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, span) > 1),
+    covered AS (
+        SELECT doc_id, count(DISTINCT word) AS n
+        FROM (SELECT doc_id, unnest(range(i, i + 3)) AS word FROM repeated) GROUP BY doc_id)
+    SELECT doc_id, len(w) AS n_words, length(regexp_replace(t, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+    FROM texts LEFT JOIN covered USING (doc_id)"""
