@@ -1,13 +1,14 @@
 """Requests to the quote service, made by the executors."""
 
+import json
 import re
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from urllib.error import HTTPError
-from urllib.parse import quote, urlencode
+from urllib.parse import quote, quote_plus, urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ MONTHLY_FUNCTION = "TIME_SERIES_MONTHLY"
 
 _ANSWER = pa.schema([("status", pa.int32()), ("body", pa.string()), ("error", pa.string())])
 _ANSWERS_IN_MEMORY = 256
+# A key of this length is not part of a series by chance.
+_LONG_KEY = 10
 
 Transport = Callable[[str, float], tuple[int, str]]
 
@@ -62,7 +65,7 @@ class QuoteService:
         query = urlencode({"function": self.function, "symbol": symbol, "apikey": self.api_key}, quote_via=quote)
         try:
             status, body = self.transport(f"{self.address}?{query}", self.timeout_seconds)
-            answer = {"status": status, "body": self._masked(body, "apikey=" if status == HTTPStatus.OK else "")}
+            answer = {"status": status, "body": body and self._masked(body, is_data=status == HTTPStatus.OK)}
         except Exception as failure:
             answer = {"error": self._masked(f"{type(failure).__name__}: {failure}")}
         if self.max_requests_per_minute:
@@ -70,10 +73,24 @@ class QuoteService:
             time.sleep(max(0.0, started + turn - time.monotonic()))
         return answer
 
-    def _masked(self, text: str, after: str = "") -> str:
-        """Mask the key where it follows `after`. In a good answer, a short key could also be part of a price."""
-        key = "|".join(map(re.escape, (quote(self.api_key, safe=""), self.api_key)))
-        return re.sub(f"((?i:{after}))(?:{key})", rf"\1{MASK}", text)
+    def answer(self, request: dict) -> dict:
+        """Ask for one row of requests. Override this for a service that needs more of the row than its symbol."""
+        return self.ask(request["symbol"])
+
+    def _masked(self, text: str, is_data: bool = False) -> str:
+        """Mask the key, as it is or as an address or JSON would spell it.
+
+        In data, a short key could also be part of a price or a date, so there it must stand alone.
+        """
+        in_json = json.dumps(self.api_key)[1:-1]
+        spellings = {self.api_key, quote(self.api_key, safe=""), quote_plus(self.api_key), in_json}
+        found = [spelling for spelling in {*spellings, in_json.replace("/", r"\/")} if spelling in text]
+        if not found:
+            return text
+        key = "|".join(map(re.escape, sorted(found, key=len, reverse=True)))
+        if is_data and len(self.api_key) < _LONG_KEY:
+            key = rf"(?<!\w)(?<!\w[.,/-])(?:{key})(?![.,/-]?\w)"
+        return re.sub(key, MASK, text)
 
 
 def fetch_responses(watchlist: DataFrame, service: QuoteService) -> DataFrame:
@@ -81,7 +98,13 @@ def fetch_responses(watchlist: DataFrame, service: QuoteService) -> DataFrame:
 
     Every action on the result asks the service again, so write it once and read it back.
     """
-    n_tasks = min(service.max_concurrent_requests, watchlist.sparkSession.sparkContext.defaultParallelism)
+    entries = watchlist.where(F.col("symbol").isNotNull()).select("entry_id", "symbol")
+    return send_requests(entries, service, keep=entries.columns)
+
+
+def send_requests(requests: DataFrame, service: QuoteService, keep: Sequence[str]) -> DataFrame:
+    """Have the executors ask for each row, and return its columns in `keep` with `status`, `body` and `error`."""
+    n_tasks = min(service.max_concurrent_requests, requests.sparkSession.sparkContext.defaultParallelism)
     n_threads = service.max_concurrent_requests // n_tasks
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,12 +112,10 @@ def fetch_responses(watchlist: DataFrame, service: QuoteService) -> DataFrame:
             for batch in batches:
                 for start in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
                     entries = batch.slice(start, _ANSWERS_IN_MEMORY)
-                    answers = list(pool.map(service.ask, entries["symbol"].to_pylist()))
-                    columns = entries.columns + pa.RecordBatch.from_pylist(answers, _ANSWER).columns
-                    yield pa.record_batch(columns, names=entries.schema.names + _ANSWER.names)
+                    answers = list(pool.map(service.answer, entries.to_pylist()))
+                    columns = entries.select(keep).columns + pa.RecordBatch.from_pylist(answers, _ANSWER).columns
+                    yield pa.record_batch(columns, names=[*keep, *_ANSWER.names])
 
-    entries = watchlist.where(F.col("symbol").isNotNull()).select("entry_id", "symbol")
+    schema = requests.select(*keep).schema.add("status", "integer").add("body", "string").add("error", "string")
     # Spread by entry, not by symbol: many lists hold the same popular symbols.
-    return entries.repartition(n_tasks, "entry_id").mapInArrow(
-        ask_all, "entry_id bigint, symbol string, status int, body string, error string"
-    )
+    return requests.repartition(n_tasks, "entry_id").mapInArrow(ask_all, schema)
