@@ -5,7 +5,7 @@ import tempfile
 from uuid import uuid4
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from barflow.errors import BarflowError
 
@@ -41,6 +41,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have aggregates of `rows` worked out while they are written, in place of a pass of their own.
+
+    Put no shuffle between this and the write. Spark counts each task of a job's last stage once, but
+    one of an earlier stage again whenever a lost executor makes it run again.
+    """
+    observation = Observation()
+    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them.
 

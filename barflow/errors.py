@@ -8,6 +8,14 @@ class BarflowError(Exception):
 class AllRequestsFailed(BarflowError):
     """A run made requests, and not one of them brought a usable series."""
 
+    def __init__(self, causes: dict[str, int]):
+        self.n_requests = sum(causes.values())
+        super().__init__(f"all {self.n_requests} requests failed: {causes}")
+
+
+class AllowanceSpent(BarflowError):
+    """A fetch has made all the requests that it was allowed, and is not finished."""
+
 
 class DatabaseError(BarflowError):
     """A SQL database could not be reached, or did not store what it was given."""

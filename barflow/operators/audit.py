@@ -20,21 +20,30 @@ MESSAGES = {
 }
 
 
-def count_keys(rows: DataFrame, key: str = KEY, even_buckets: bool = False) -> DataFrame:
-    """Return one row with the exact `n_rows`, `n_keys` (not null) and `n_distinct`.
+def rows_per_key(rows: DataFrame, key: str = KEY, even_buckets: bool = False) -> DataFrame:
+    """Return each `key` with its `count`.
 
     `even_buckets` says that no key swamps its bucket, so that a bucketed table is counted without shuffling keys.
     """
     # Grouping by the key's bytes hides any bucketing. A hot key is then counted in parts by the
     # tasks that read it, instead of by the one task that owns its bucket.
     grouped_by = F.col(key) if even_buckets else F.col(key).cast("string").cast("binary")
-    per_key = rows.groupBy(grouped_by.alias("key")).count()
+    return rows.groupBy(grouped_by.alias("key")).count()
+
+
+def key_totals() -> list[Column]:
+    """Aggregate `rows_per_key` to the exact `n_rows`, `n_keys` (not null) and `n_distinct`."""
     n_rows = F.col("count")
-    return per_key.agg(
+    return [
         F.coalesce(F.sum(n_rows), F.lit(0)).alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("key").isNotNull(), n_rows)), F.lit(0)).alias("n_keys"),
         F.count("key").alias("n_distinct"),
-    )
+    ]
+
+
+def count_keys(rows: DataFrame, key: str = KEY, even_buckets: bool = False) -> DataFrame:
+    """Return one row with the `key_totals`."""
+    return rows_per_key(rows, key, even_buckets).agg(*key_totals())
 
 
 def key_ratio() -> Column:

@@ -1,6 +1,7 @@
 """The history's column types and rules.
 
 Parquet enforces neither NOT NULL nor a length limit, so rows are checked before they are written.
+A `strict` check does not trust the staged midpoint: open and close must be finite, with a mean below 1e14 in size.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from barflow.functions.bars import midpoint
 from barflow.functions.numbers import to_double
 from barflow.schemas import HISTORY, KEY, MAX_TEXT_LENGTH
 
@@ -28,12 +30,14 @@ def _as_stored(rows: DataFrame) -> dict[str, Column]:
     return values
 
 
-def _rules(rows: DataFrame) -> list[tuple[str, str, Column]]:
+def _rules(rows: DataFrame, strict: bool) -> list[tuple[str, str, Column]]:
     """List (column, rule, condition under which a row breaks it)."""
     values = _as_stored(rows)
-    return [(name, "not_null", values[name].isNull()) for name in NOT_NULL_COLUMNS] + [
-        (name, "max_length", F.length(values[name]) > MAX_TEXT_LENGTH) for name in TEXT_COLUMNS
-    ]
+    rules = [(name, "not_null", values[name].isNull()) for name in NOT_NULL_COLUMNS]
+    rules += [(name, "max_length", F.length(values[name]) > MAX_TEXT_LENGTH) for name in TEXT_COLUMNS]
+    if strict:
+        rules.append(("avg", "derivable", midpoint(values["open"], values["close"]).isNull()))
+    return rules
 
 
 def conform(stage: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -41,25 +45,25 @@ def conform(stage: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return stage.select(*(value.alias(name) for name, value in _as_stored(stage).items()), *keep)
 
 
-def is_invalid(stage: DataFrame) -> Column:
+def is_invalid(stage: DataFrame, strict: bool = False) -> Column:
     """Tell, never with null, whether a staged row breaks any rule once it is conformed."""
-    return reduce(or_, (broken for _, _, broken in _rules(stage))).eqNullSafe(True)
+    return reduce(or_, (broken for _, _, broken in _rules(stage, strict))).eqNullSafe(True)
 
 
-def valid_rows(stage: DataFrame) -> DataFrame:
+def valid_rows(stage: DataFrame, strict: bool = False) -> DataFrame:
     """Return the staged rows that the history can take, conformed."""
-    return conform(stage.where(~is_invalid(stage)))
+    return conform(stage.where(~is_invalid(stage, strict)))
 
 
-def invalid_rows(stage: DataFrame) -> DataFrame:
+def invalid_rows(stage: DataFrame, strict: bool = False) -> DataFrame:
     """Return the other staged rows unchanged, each with its `violations`: an array of (`column_name`, `rule`)."""
     violations = F.array(
         *(
             F.when(broken, F.expr(f"named_struct('column_name', '{name}', 'rule', '{rule}')"))
-            for name, rule, broken in _rules(stage)
+            for name, rule, broken in _rules(stage, strict)
         )
     )
-    return stage.where(is_invalid(stage)).withColumn("violations", F.array_compact(violations))
+    return stage.where(is_invalid(stage, strict)).withColumn("violations", F.array_compact(violations))
 
 
 def find_violations(stage: DataFrame) -> DataFrame:

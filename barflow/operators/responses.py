@@ -16,6 +16,7 @@ from barflow.schemas import FIELD_COLUMNS, MONTHLY_SERIES
 
 HTTP_OK = 200
 ACCEPTED = "accepted"
+FAILURES = ("transport_error", "http_status", "malformed", "missing_series", "empty_series", "null_bar")
 
 KNOWN_FIELDS = StructType([StructField(field, StringType()) for field in FIELD_COLUMNS])
 ANY_FIELDS = MapType(StringType(), StringType())

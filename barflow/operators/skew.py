@@ -5,7 +5,7 @@ just aggregated, and it goes by compressed bytes, of which a flood of copies has
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
 
@@ -17,10 +17,12 @@ MIN_ROWS_PER_PIECE = 100_000
 
 ROWS_PER_BUCKET = 4_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, N_SLOTS
+HOT_KEY_ROWS = ROWS_PER_BUCKET // 4
 
 # A slot is overfull only if it has at least four times the average, so that even data has none.
 _MAX_SHARES = N_SLOTS // 4
 _STREAMS_PER_FOLDER = 8
+_COPIES_AT_ONCE = 4096
 
 
 def buckets_for(n_rows: int) -> int:
@@ -55,6 +57,15 @@ class KeyCensus:
         slots = per_key.groupBy(_slot(on).alias("slot")).agg(F.sum(count).alias("count"))
         return cls._of_slots(slots, on, min_rows_per_piece)
 
+    @classmethod
+    def even(cls, on: Sequence[str]) -> "KeyCensus":
+        """Stand in for the census of rows that are known to have no hot key."""
+        return cls(tuple(on), 0, {}, MIN_ROWS_PER_PIECE)
+
+    def sized(self, n_rows: int) -> "KeyCensus":
+        """Make room for `n_rows` rows in all."""
+        return replace(self, n_rows=max(self.n_rows, n_rows))
+
     @classmethod
     def _of_slots(cls, slots: DataFrame, on: Sequence[str], min_rows_per_piece: int) -> "KeyCensus":
         crowded = F.when(F.col("count") > min_rows_per_piece, F.struct("slot", "count"))
@@ -83,6 +94,22 @@ class KeyCensus:
         return F.when(slot.isin(list(values)), F.expr(f"map({entries})")[slot])
 
 
+def hot_keys(key: Column, n_rows: Column) -> Column:
+    """Collect the keys, null too, that alone fill much of a bucket, each in a struct. A bucket accounts for few."""
+    return F.collect_set(F.when(n_rows > HOT_KEY_ROWS, F.struct(key.alias("key"))))
+
+
+def repeated(rows: DataFrame, count: str, spread: bool = False) -> DataFrame:
+    """Turn each row into `count` copies, or none. With `spread`, many tasks share the copies of one row."""
+    n_copies, batch = F.col(count), F.col("_batch")
+    batches = rows.where(n_copies > 0).withColumn(
+        "_batch", F.explode(F.sequence(F.lit(1), n_copies, F.lit(_COPIES_AT_ONCE)))
+    )
+    batches = batches.repartition(*batches.columns) if spread else batches
+    copies = F.explode(F.sequence(batch, F.least(batch + _COPIES_AT_ONCE - 1, n_copies)))
+    return batches.withColumn("_copy", copies).drop(count, "_batch", "_copy")
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", census: KeyCensus | None = None
 ) -> DataFrame:

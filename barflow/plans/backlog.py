@@ -2,124 +2,213 @@
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import asdict
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from barflow.cluster import materialize
+from barflow.cluster import materialize, observed
 from barflow.errors import BarflowError
+from barflow.functions.nested import translated
 from barflow.operators.arrivals import keep_new
-from barflow.operators.audit import DUPLICATES, ERROR, OK
+from barflow.operators.audit import ERROR
 from barflow.operators.bars import with_derived_columns, with_key, with_midpoint
 from barflow.operators.constraints import conform, invalid_rows, is_invalid
-from barflow.operators.skew import KeyCensus, balanced_join
-from barflow.plans.changes import ChangeLog, net_deltas, next_part
+from barflow.operators.skew import KeyCensus, balanced_join, hot_keys, repeated
+from barflow.plans.changes import Change, ChangeLog, Totals, net
+from barflow.plans.lineage import FROM_RUN, claims_of, holders, is_outranked
 from barflow.plans.loading import LOADED, REFUSED, Load, load_stage
+from barflow.plans.merging import row_digest
 from barflow.plans.tables import LoadTables
 from barflow.schemas import BARS, HISTORY, KEY, LOADED_RUNS, STAGE
-from barflow.sources.tables import VersionedTable, in_full_files
+from barflow.sources.tables import in_full_files
 
 log = logging.getLogger(__name__)
 
 EMPTY = "empty"
 
 
+class Replay:
+    """What loading runs in order does to their keys. Rows are distinct, with a run as `step` and copies as `delta`."""
+
+    def __init__(self, bars: DataFrame, before: DataFrame, first_run: int):
+        self._is_run, run = F.col("step") >= first_run, F.col("step")
+        self._versions = bars.unionByName(materialize(before).withColumn("step", F.lit(first_run - 1)))
+
+        # This window has one row for each run that holds the key.
+        in_order = Window.partitionBy(KEY).orderBy(run)
+        n_before = F.lag("n", 1, 0).over(in_order)
+        is_same = (F.col("n") == n_before) & (F.col("digest") == F.lag("digest").over(in_order))
+        turns = self._versions.groupBy(KEY, run).agg(F.sum("delta").alias("n"), row_digest())
+        turns = turns.select(KEY, run, "n", n_before.alias("n_before"), is_same.eqNullSafe(True).alias("is_same"))
+        turns, seen = observed(turns, hot=hot_keys(F.col(KEY), F.col("n")))
+        self._turns, self.hot = materialize(turns), seen.get["hot"]
+        self.census = KeyCensus.of_counts(self._turns, [KEY], "n") if self.hot else KeyCensus.even([KEY])
+        # Most runs bring a key's rows just as they were, so its rows last from one of the other runs to the next.
+        self._spans = self._turns.where("NOT is_same").select(KEY, run, F.lead(run).over(in_order).alias("until"))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "left_semi") -> DataFrame:
+        return balanced_join(rows, lookup, on, how, self.census)
+
+    def deltas(self) -> DataFrame:
+        """List each row where it comes and, negated, where it goes."""
+        ends = "stack(2, step, delta, until, -delta) AS (step, delta)"
+        lasting = self._lasting(self._is_run | F.col("until").isNotNull())
+        return lasting.selectExpr(*HISTORY.names, ends).where(self._is_run)
+
+    def last_rows(self) -> DataFrame:
+        return self._lasting(F.col("until").isNull()).drop("until")
+
+    def claims(self) -> DataFrame:
+        """Count, as `delta`, the rows that each run has for each key."""
+        return self._turns.where(self._is_run).select(KEY, "step", F.col("n").alias("delta"))
+
+    def effects(self) -> dict[int, tuple[int, int, int]]:
+        """Tell for each run how many rows it inserts and deletes, and how many keys it brings."""
+        turns = self._turns.where(self._is_run).groupBy("step")
+        sums = turns.agg(F.sum("n"), F.sum("n_before"), F.count_if(F.col("n_before") == 0))
+        return {row[0]: row[1:] for row in sums.collect()}
+
+    def _lasting(self, wanted: Column) -> DataFrame:
+        return self.join(self._versions, self._spans.where(wanted), [KEY, "step"], "inner")
+
+
 class RunLoader:
     """Upserts runs as if in order, each exactly once, whenever they land and however often the job is stopped.
 
-    The deltas of all waiting runs are worked out in one pass, and then published run by run, each with its
+    All waiting runs are worked out and written in one pass, and then published run by run, each with its
     record. A run counts as finished while it has as many bars as its record says. If a finished run has
-    grown, or an earlier one turns up, it and the finished runs after it are corrected in one change.
+    grown, or an earlier one turns up, it and the finished runs after it are corrected in one change. That
+    rewrites only the keys whose bars differ. A key that a newer load of another kind holds is always spared.
 
     With `whole_runs`, one invalid bar refuses its run, however late it lands. Otherwise only that bar stays out.
+    Without `claims_keys`, nothing is stored about keys that a run leaves unchanged. The runs then have no
+    lineage, and a correction covers all their keys.
     """
 
-    def __init__(self, tables: LoadTables, whole_runs: bool = False):
-        self.warehouse, self.changes, self.whole_runs = tables.warehouse, ChangeLog(tables), whole_runs
+    def __init__(self, tables: LoadTables, whole_runs: bool = False, claims_keys: bool = True):
+        self.changes, self.whole_runs, self.claims_keys = ChangeLog(tables), whole_runs, claims_keys
 
     def finished_runs(self) -> DataFrame:
         return self.changes.records(LOADED_RUNS)
 
-    def load(self, staged: DataFrame, expected_runs: Iterable[int] = ()) -> None:
-        """Load staged rows by their `snapshot_id`, and retry a failed run once.
+    def finished_sizes(self) -> dict[int, int]:
+        """Tell how many bars each finished run had."""
+        return {record["snapshot_id"]: record["n_bars"] for record in self._records(own=True)}
+
+    def load(self, staged: DataFrame, expected_runs: Iterable[int] = (), **notes) -> None:
+        """Load staged rows by their `snapshot_id`, and retry a failed run once. `notes` go into each record.
 
         `staged` must hold all that is known of its runs, and of the finished runs after any that has
         changed. Any of `expected_runs` that has no rows is recorded as empty.
         """
-        run, invalid, n_bars = F.col("step"), F.col("invalid"), F.col("delta")
+        invalid, n_bars = F.col("invalid"), F.col("delta")
         conformed = conform(staged, keep=["snapshot_id"]).withColumnRenamed("snapshot_id", "step")
         bars = conformed.groupBy(*conformed.columns).agg(F.count("*").alias("delta"))
         bars = materialize(bars.withColumn("invalid", is_invalid(bars)))
-        counted = bars.groupBy(run).agg(F.sum(n_bars), F.sum(invalid.cast("int") * n_bars)).collect()
+        counted = bars.groupBy("step").agg(F.sum(n_bars), F.sum(invalid.cast("int") * n_bars)).collect()
         counts = dict.fromkeys(expected_runs, (0, 0)) | {row[0]: row[1:] for row in counted}
-        finished = self.changes.records_from(min(counts, default=0))
-        changed = [number for number in counts if finished.get(number, {}).get("n_bars") != counts[number][0]]
-        if not changed:
+        finished = self.finished_sizes()
+        first = min((number for number in counts if finished.get(number) != counts[number][0]), default=None)
+        if first is None:
             return
-        for number, record in finished.items():
-            if number >= min(changed) and counts.get(number, (0,))[0] < record["n_bars"]:
-                raise BarflowError(f"run {min(changed)} has changed, so all bars of run {number} are needed again")
-
-        waiting = {
-            number: counts.get(number, (0, 0)) for number in sorted({*counts, *finished}) if number >= min(changed)
-        }
-        deltas = self.warehouse.table(f"backlog_{uuid4().hex[:8]}", partition_key="step")
-        try:
-            records = _twice(partial(self._work_out, bars.where(~invalid).drop("invalid"), waiting, deltas))
-            corrected = [number for number in records if number <= max(finished, default=number - 1)]
-            for numbers in filter(None, [corrected, *([number] for number in records if number not in corrected)]):
-                own = {number: records[number] for number in numbers}
-                _twice(
-                    partial(
-                        self.changes.commit, next_part(self.changes.log), deltas.read().where(run.isin(numbers)), own
-                    )
-                )
-                log.info("finished %s", own)
-        finally:
-            deltas.drop()
-
-    def _work_out(
-        self, bars: DataFrame, waiting: dict[int, tuple[int, int]], deltas: VersionedTable
-    ) -> dict[int, dict]:
-        """Write the deltas of the waiting runs, less any that they had before, and return their records."""
-        first, run, n_rows = min(waiting), F.col("step"), F.col("delta")
-        refused = [number for number, (_, n_rejected) in waiting.items() if self.whole_runs and n_rejected]
-        bars = bars.where((run >= first) & ~run.isin(refused))
-        before = self.changes.rows_before(first, bars.select(KEY).distinct()).withColumn("step", F.lit(first - 1))
-        versions = materialize(bars.unionByName(before))
-
-        # A key's rows last from one run that holds it to the next. This window has one row per run.
-        in_order = Window.partitionBy(KEY).orderBy(run)
-        holders = versions.groupBy(KEY, run).agg(F.sum(n_rows).alias("n"))
-        holders = materialize(
-            holders.withColumns({"n_before": F.lag("n", 1, 0).over(in_order), "until": F.lead(run).over(in_order)})
-        )
-        lasting = balanced_join(versions, holders.select(KEY, run, "until"), [KEY, "step"])
-        ends = F.array(F.struct(run, n_rows), F.struct(F.col("until").alias("step"), (-n_rows).alias("delta")))
-        entries = lasting.select(*HISTORY.names, F.inline(ends)).where(run >= first)
-        deltas.replace(net_deltas(entries.unionByName(self.changes.undoing(first))))
-
-        sums = holders.groupBy(run).agg(F.sum("n"), F.sum("n_before"), F.count_if(F.col("n_before") == 0)).collect()
-        effects, basis, records = {row[0]: row[1:] for row in sums}, self.changes.basis(), {}
-        totals = self.changes.totals_before(first, self.changes.record_before(first), basis)
-        for number, (n_bars, n_rejected) in waiting.items():
+        for number, size in finished.items():
+            if number >= first and counts.get(number, (0,))[0] < size:
+                raise BarflowError(f"run {first} has changed, so all bars of run {number} are needed again")
+
+        waiting = [number for number in sorted({*counts, *finished}) if number >= first]
+        last_finished = max(finished, default=first - 1)
+        for correcting in (True, False):
+            runs = {number: counts.get(number, (0, 0)) for number in waiting if (number <= last_finished) == correcting}
+            if runs:
+                change = _twice(partial(self._write, bars.where(~invalid).drop("invalid"), runs, correcting, notes))
+                for part, records in change.records.items():
+                    _twice(partial(self.changes.commit, change, part))
+                    log.info("finished %s", records)
+
+    def _write(self, bars: DataFrame, runs: dict[int, tuple[int, int]], correcting: bool, notes: dict) -> Change:
+        """Write the parts and records of `runs`, which are given with their numbers of bars and of invalid ones."""
+        change, run = self.changes.draft(max(n_bars for n_bars, _ in runs.values())), F.col("step")
+        refused = [number for number, (_, n_rejected) in runs.items() if self.whole_runs and n_rejected]
+        bars = bars.where(run.between(min(runs), max(runs)) & ~run.isin(refused))
+        parts = {number: change.part(0 if correcting else place) for place, number in enumerate(runs)}
+        totals, effects = self._correct(change, bars, min(runs)) if correcting else self._extend(change, bars, parts)
+        for number, (n_bars, n_rejected) in runs.items():
             n_inserted, n_deleted, n_new_keys = effects.get(number, (0, 0, 0))
-            totals = totals.after(n_inserted, n_deleted, n_new_keys)
-            records[number] = asdict(totals) | {
-                "snapshot_id": number,
-                "status": REFUSED if number in refused else LOADED if n_inserted else EMPTY,
-                "verdict": ERROR if not n_inserted else DUPLICATES if totals.n_keys > totals.n_distinct else OK,
-                "n_bars": n_bars,
-                "n_rejected": n_rejected,
-                "n_deleted": n_deleted,
-                "n_inserted": n_inserted,
-                "basis": basis,
-            }
-        return records
+            totals = totals.after(n_inserted - n_deleted, n_new_keys)
+            change.record(
+                parts[number],
+                totals,
+                load_id=f"run-{number}",
+                source=FROM_RUN,
+                rank=number,
+                snapshot_id=number,
+                status=REFUSED if number in refused else LOADED if n_inserted else EMPTY,
+                verdict=totals.verdict if n_inserted else ERROR,
+                n_bars=n_bars,
+                n_rejected=n_rejected,
+                n_deleted=n_deleted,
+                n_inserted=n_inserted,
+                **notes,
+            )
+        return change.finish()
+
+    def _extend(self, change: Change, bars: DataFrame, parts: dict[int, str]) -> tuple[Totals, dict]:
+        """Write runs that follow all finished ones, a part each. Return the totals before them, and their effects."""
+        first = min(parts)
+        part = translated(F.col("step").cast("string"), parts)
+        (winning,) = self._not_outranked(first, bars)
+        replay = Replay(winning, self.changes.rows_of(winning.select(KEY).distinct()), first)
+        change.note(deltas=net(replay.deltas()).withColumn("part", part), **self._claims(replay.claims(), part))
+        rewritten = change.noted("deltas").select(KEY, "part").distinct()
+        rows = replay.join(winning.withColumn("part", part), rewritten, [KEY, "part"])
+        change.write(repeated(rows, "delta", bool(replay.hot)), rewritten, replay.census)
+        return self.changes.totals().after(0, 0, hot=replay.hot), replay.effects()
+
+    def _correct(self, change: Change, bars: DataFrame, first: int) -> tuple[Totals, dict]:
+        """Like `_extend`, but take back the runs from `first` on and load them again, as one part."""
+        part = F.lit(change.part())
+        claimed = claims_of(self.changes, self._records(own=True), first).select(KEY, "step", "delta")
+        winning, undone, claimed = self._not_outranked(first, bars, self.changes.undoing(first), claimed)
+        now = materialize(self.changes.rows_of(winning.select(KEY).union(undone.select(KEY)).distinct()))
+        replay = Replay(winning, net(now.unionByName(undone.drop("step"))).where(F.col("delta") > 0), first)
+
+        different = materialize(net(replay.claims().unionByName(claimed.withColumn("delta", -F.col("delta")))))
+        deltas = net(replay.deltas().unionByName(undone))
+        if self.claims_keys:
+            deltas = replay.join(deltas, different.select(KEY).distinct(), [KEY])
+        change.note(deltas=deltas.withColumn("part", part), **self._claims(different, part))
+
+        rewritten = change.noted("deltas").select(KEY, "part").distinct()
+        old, new = (replay.join(rows, rewritten, [KEY], "inner") for rows in (now, replay.last_rows()))
+        change.write(repeated(new, "delta", bool(replay.hot)), rewritten, replay.census)
+
+        # The totals after the correction follow from the rewritten keys. Those before its runs are counted back.
+        sizes = (rows.agg(F.coalesce(F.sum("delta"), F.lit(0)), F.count_distinct(KEY)).first() for rows in (old, new))
+        totals = self.changes.totals().after(*(after - before for before, after in zip(*sizes)), hot=replay.hot)
+        effects = replay.effects()
+        for n_inserted, n_deleted, n_new_keys in effects.values():
+            totals = totals.after(n_deleted - n_inserted, -n_new_keys)
+        return totals, effects
+
+    def _not_outranked(self, first: int, *frames: DataFrame) -> list[DataFrame]:
+        """Leave out the rows whose key a load of another kind holds against their run."""
+        others = [record for record in self._records(own=False) if record["rank"] >= first]
+        if not others:
+            return list(frames)
+        held, census = materialize(holders(claims_of(self.changes, others, first))), KeyCensus.of(*frames, on=[KEY])
+        return [
+            balanced_join(rows, held, [KEY], "left", census).where(~is_outranked(F.col("step"))).select(*rows.columns)
+            for rows in frames
+        ]
+
+    def _claims(self, counted: DataFrame, part: Column) -> dict[str, DataFrame]:
+        labels = {"part": part, "source": F.lit(FROM_RUN), "load_id": F.concat(F.lit("run-"), "step")}
+        return {"keys": counted.withColumns(labels)} if self.claims_keys else {}
+
+    def _records(self, own: bool) -> list[dict]:
+        return [record for record in self.changes.loads if ("snapshot_id" in record) == own]
 
 
 def _twice(step: Callable):
@@ -142,10 +231,10 @@ def receive_bars(flat_bars: DataFrame, tables: LoadTables) -> None:
             staged = with_derived_columns(tables.received_bars.read_part(part).where("invalid")).select(*STAGE.names)
             tables.quarantine.add(f"received-{part}", in_full_files(invalid_rows(staged)))
 
-    if tables.received_bars.exists():
+    if last_part := tables.received_bars.last_part():
         # In case the last job stopped between the two writes.
-        set_aside(tables.received_bars.last_part())
-    part = next_part(tables.received_bars)
+        set_aside(last_part)
+    part = f"{int(last_part or 0) + 1:09d}"
     staged = with_derived_columns(_delivered_bars(flat_bars))
     checked = staged.select(*_delivered_bars(flat_bars).columns, is_invalid(staged).alias("invalid"))
     keep_new(checked, tables.received_bars, part, ["request_id", "week_from"])
@@ -160,11 +249,11 @@ def load_backlog(flat_bars: DataFrame, tables: LoadTables) -> DataFrame:
     """
     loader = RunLoader(tables)
     receive_bars(flat_bars, tables)
-    received = tables.received_bars.read()
-    loaded = loader.changes.records(StructType.fromDDL("snapshot_id long, n_bars long"))
-    grown = received.groupBy("snapshot_id").agg(F.count("*").alias("n_bars")).exceptAll(loaded)
-    if (first := grown.agg(F.min("snapshot_id")).first()[0]) is not None:
-        loader.load(with_derived_columns(received.where(F.col("snapshot_id") >= first)))
+    received, finished = tables.received_bars.read(), loader.finished_sizes()
+    sizes = received.groupBy("snapshot_id").count().collect()
+    if grown := [run for run, n_bars in sizes if finished.get(run) != n_bars]:
+        waiting = with_derived_columns(received.where(F.col("snapshot_id") >= min(grown)))
+        loader.load(waiting, through=tables.received_bars.last_part())
     return loader.finished_runs()
 
 
@@ -173,7 +262,7 @@ def store_run_deltas(flat_bars: DataFrame, tables: LoadTables) -> DataFrame:
 
     In exchange, `flat_bars` must hold every run from the first one that has changed.
     """
-    loader = RunLoader(tables)
+    loader = RunLoader(tables, claims_keys=False)
     rejected = invalid_rows(with_derived_columns(_delivered_bars(flat_bars))).distinct()
     rejected = rejected.select(*STAGE.names, "violations")
     tables.quarantine.create_if_absent(rejected.schema)
@@ -185,7 +274,7 @@ def store_run_deltas(flat_bars: DataFrame, tables: LoadTables) -> DataFrame:
 
 
 def backfill(flat_bars: DataFrame, tables: LoadTables) -> Load:
-    """Leave the history as `load_backlog` would, but rewrite it only once.
+    """Leave the history as `load_backlog` would, but in one direct load, which outranks the runs before it.
 
     For each key only the last run with a valid bar matters. Just that run's bars are staged, along
     with the invalid bars of all runs, which the load then moves to the quarantine.

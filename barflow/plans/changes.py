@@ -1,149 +1,265 @@
-"""A history kept as one stored copy and a log of the rows that each step really changed.
+"""A history kept as one stored copy and the keys that loads have rewritten since.
 
-A delta says by how many copies a step changed one distinct row. Readers see the stored copy plus all
-later deltas, through the history's own view. A step's deltas and its record are one part of the log,
-so a single catalog statement publishes both, and what is written follows the size of the change.
+Two tables go with the stored copy, and a load adds one part to each:
+
+- `<version>_writes` has the rows that loads wrote, and a tombstone for each key whose earlier rows they replaced.
+  It is bucketed like the stored copy, so the history's view scans that once and never shuffles it.
+- The journal, `<history>_changes`, has a load's record, the keys that it wrote, the files that it took in and,
+  for a run, its deltas: by how many copies it changed each distinct row.
+
+A part counts once the journal has it. So one catalog statement publishes a load's rows together with all that
+is noted about it, and what is written follows the size of the load, not of the history.
 """
 
 import json
-import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+from functools import cached_property, partial
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barflow.operators.audit import count_keys
-from barflow.operators.skew import balanced_join
+from barflow.errors import TableError
+from barflow.operators.audit import DUPLICATES, ERROR, OK, key_totals, rows_per_key
+from barflow.operators.bars import combine
+from barflow.operators.skew import KeyCensus, balanced_join, buckets_for, hot_keys, one_task_per_bucket, repeated
 from barflow.plans.tables import LoadTables
-from barflow.schemas import CHANGES, HISTORY, KEY
-from barflow.sources.tables import AppendOnlyTable
+from barflow.schemas import HISTORY, JOURNAL, KEY, WRITES
+from barflow.sources.tables import AppendOnlyTable, bucket_count
 
 _COLUMNS = ", ".join(HISTORY.names)
-# Only rows whose key has changed are counted up and repeated again, in batches so that no array is long.
-_WITH_DELTAS = """
-    WITH deltas AS ({deltas}),
-    counted AS (
-        SELECT {columns}, sum(delta) AS n FROM (
-            SELECT {columns}, 1L AS delta FROM {stored} SEMI JOIN (SELECT DISTINCT pk FROM deltas) USING (pk)
-            UNION ALL SELECT {columns}, delta FROM deltas)
-        GROUP BY {columns} HAVING n > 0)
-    SELECT {columns} FROM {stored} ANTI JOIN (SELECT DISTINCT pk FROM deltas) USING (pk)
-    UNION ALL
-    SELECT {columns} FROM counted
-        LATERAL VIEW explode(sequence(1L, n, 4096L)) AS batch
-        LATERAL VIEW explode(sequence(batch, least(batch + 4095, n))) AS copy"""
-
-
-def next_part(table: AppendOnlyTable) -> str:
-    """Number a table's parts so that their names sort in the order in which they were added."""
-    return f"{int(table.exists() and table.last_part() or 0) + 1:09d}"
+_LAYERS = """WITH written AS (
+        SELECT * FROM {{version}}_writes
+        WHERE array_contains((SELECT collect_set(part) FROM {journal} WHERE section = 'records' AND {parts}), part)),
+    layers AS (
+        SELECT {columns}, '' AS part FROM {{version}}
+        UNION ALL SELECT {columns}, part FROM written WHERE NOT tombstone),
+    cuts AS (SELECT pk AS cut_key, max(part) AS cut FROM written WHERE tombstone GROUP BY pk)
+    {branches}"""
+_UNCUT = """SELECT {hint} {columns} FROM (SELECT * FROM layers WHERE {rows})
+    ANTI JOIN (SELECT * FROM cuts WHERE {cuts}) AS later ON pk = cut_key AND part < cut"""
 
 
 @dataclass(frozen=True)
 class Totals:
-    """The size of the whole history, carried from record to record so that no step has to audit it."""
+    """The size of the whole history and its hot keys, carried from record to record so that no load has to audit it."""
 
     n_rows: int
     n_keys: int
     n_distinct: int
-
-    def after(self, n_inserted: int, n_deleted: int, n_new_keys: int) -> "Totals":
-        growth = n_inserted - n_deleted
-        return Totals(self.n_rows + growth, self.n_keys + growth, self.n_distinct + n_new_keys)
+    hot_keys: list[str | None]
+
+    def after(self, n_more_rows: int, n_new_keys: int, n_keyless: int = 0, hot: Iterable = ()) -> "Totals":
+        return Totals(
+            self.n_rows + n_more_rows,
+            self.n_keys + n_more_rows - n_keyless,
+            self.n_distinct + n_new_keys,
+            sorted({*self.hot_keys, *(key for (key,) in hot)}, key=repr),
+        )
+
+    @property
+    def verdict(self) -> str:
+        return ERROR if not self.n_keys else DUPLICATES if self.n_keys > self.n_distinct else OK
+
+
+@dataclass
+class Change:
+    """The files of one or more parts that readers do not see yet. Every row given to it names its `part`."""
+
+    journal: AppendOnlyTable
+    writes: AppendOnlyTable
+    basis: str
+    first_number: int
+    n_tasks: int
+    records: dict[str, list[dict]] = field(default_factory=dict)
+
+    def __post_init__(self):
+        self._attempt = uuid4().hex[:8]
+        self.journal_folder, self.writes_folder = self.journal.new_folder(), self.writes.new_folder()
+
+    def part(self, place: int = 0) -> str:
+        """Names sort in the order of publication, and what a failed attempt left behind never shares one."""
+        return f"{self.first_number + place:09d}-{self._attempt}"
+
+    def write(self, rows: DataFrame, replaced_keys: DataFrame, census: KeyCensus) -> None:
+        """Store `rows` for the history, which take the place of all that `replaced_keys` had before their part."""
+        tombstones = replaced_keys.select(KEY, "part", F.lit(True).alias("tombstone"))
+        both = combine(_shaped(some, WRITES) for some in (rows.withColumn("tombstone", F.lit(False)), tombstones))
+        self.writes.write_parts(one_task_per_bucket(both, self.n_tasks, census), self.writes_folder)
+
+    def note(self, **sections: DataFrame) -> None:
+        """Store rows for sections of the journal, in one write."""
+        shaped = (_shaped(rows, JOURNAL).withColumn("section", F.lit(name)) for name, rows in sections.items())
+        self.journal.write_parts(combine(shaped), self.journal_folder)
+
+    def noted(self, section: str) -> DataFrame:
+        stored = self.journal.spark.read.schema(self.journal.read().schema).parquet(self.journal_folder)
+        return stored.where(F.col("section") == section)
+
+    def record(self, part: str, totals: Totals, **fields) -> dict:
+        """Give a part a record, with the `totals` that the history has after it."""
+        record = fields | asdict(totals) | {"part": part, "basis": self.basis}
+        self.records.setdefault(part, []).append(record)
+        return record
+
+    def finish(self, **sections: DataFrame) -> "Change":
+        """Store the records, along with any last `sections` for the first part."""
+        sections = {name: rows.withColumn("part", F.lit(self.part())) for name, rows in sections.items()}
+        records = [{"part": part, "record": json.dumps(one)} for part, own in self.records.items() for one in own]
+        self.note(records=self.journal.spark.createDataFrame(pa.Table.from_pylist(records)).coalesce(1), **sections)
+        return self
 
 
 class ChangeLog:
-    """Steps are numbered by their loader, so each history must keep to one kind: runs, or days of landing.
+    """One job's access to a history's journal. It reads the records once, and keeps them current as it commits.
 
-    Any job may still replace the history. Its new version then includes the deltas so far, as after `fold`.
+    Any job may still replace the history. The new version then includes all that was written so far, as
+    after `fold`, and the journal carries on.
     """
 
     def __init__(self, tables: LoadTables):
-        self.history, self.log, self.spark = tables.history, tables.changes, tables.history.spark
+        self.history, self.journal, self.spark = tables.history, tables.changes, tables.history.spark
         self.history.create_if_absent(HISTORY)
-        self.log.create_if_absent(CHANGES)
-
-    def commit(self, part: str, deltas: DataFrame, records: Mapping[int, dict]) -> None:
-        """Publish `deltas` (history columns, `step`, `delta`) and the records of their steps as one change."""
-        if self._folded_through() is None:
-            later = f"SELECT * FROM {self.log.name} WHERE part > '{self.log.last_part()}' AND delta <> 0"
-            self.history.show_through(_with_deltas("{version}", later))
-        texts = [F.struct(F.lit(step).cast("long"), F.lit(json.dumps(record))) for step, record in records.items()]
-        noted = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*texts)).alias("step", "record"))
-        self.log.add(part, deltas.unionByName(noted, allowMissingColumns=True).select(*CHANGES.names))
+        self.journal.create_if_absent(JOURNAL)
+        self.head = self.journal.last_part()
+        self._audits: dict[str, Totals] = {}
 
-    def records(self, schema: StructType) -> DataFrame:
-        """Return each step's latest record, with the fields of `schema`."""
-        return self._latest_records().select(F.from_json("record", schema).alias("record")).select("record.*")
+    @cached_property
+    def loads(self) -> list[dict]:
+        """The record of every load, oldest first."""
+        stored = self.section("records").select("record").collect() if self.head else []
+        return sorted((json.loads(text) for (text,) in stored), key=lambda record: (record["part"], record["rank"]))
 
-    def records_from(self, step: int) -> dict[int, dict]:
-        return {
-            row.step: json.loads(row.record) for row in self._latest_records().where(F.col("step") >= step).collect()
-        }
+    def record_of(self, load_id: str) -> dict | None:
+        return next((record for record in self.loads if record["load_id"] == load_id), None)
 
-    def record_before(self, step: int) -> dict:
-        earlier = self.log.read().where(F.col("record").isNotNull() & (F.col("step") < step))
-        latest = earlier.orderBy(F.desc("step"), F.desc("part")).select("record").first()
-        return json.loads(latest.record) if latest else {}
+    def records(self, schema: StructType) -> DataFrame:
+        """Return the latest record for each value of the first field of `schema`, with all its fields."""
+        parsed = self.section("records").select(F.from_json("record", schema).alias("record"), "part")
+        subject = F.col("record")[schema.names[0]]
+        latest = parsed.where(subject.isNotNull()).groupBy(subject).agg(F.max_by("record", "part").alias("latest"))
+        return latest.select("latest.*")
+
+    def section(self, name: str) -> DataFrame:
+        """Return a section of the journal as it is now, whatever is published later."""
+        return self.journal.read().where((F.col("section") == name) & (F.col("part") <= self.head))
+
+    def totals(self) -> Totals:
+        """Take the totals from the last record. Only a version that no load has written to yet is audited."""
+        version = self.history.version()
+        if self.loads and self.loads[-1]["basis"] == version:
+            return Totals(*(self.loads[-1][name] for name in ("n_rows", "n_keys", "n_distinct", "hot_keys")))
+        if version not in self._audits:
+            per_key = rows_per_key(self.history.read(), even_buckets=self.history.marks().get("even") == version)
+            *counts, hot = per_key.agg(*key_totals(), hot_keys(F.col("key").cast("string"), F.col("count"))).first()
+            self._audits[version] = Totals(*counts, []).after(0, 0, hot=hot)
+        return self._audits[version]
+
+    def census(self) -> KeyCensus:
+        """Count the history's keys by slot, if any is known to be hot."""
+        return KeyCensus.of(self.history.read(), on=[KEY]) if self.totals().hot_keys else KeyCensus.even([KEY])
+
+    def draft(self, n_incoming: int) -> Change:
+        """Begin a change of about `n_incoming` rows. A history that has far outgrown its buckets is folded first."""
+        totals = self.totals()
+        n_rows, version = max(totals.n_rows, n_incoming), self.history.version()
+        n_buckets = bucket_count(self.spark, f"{version}_writes") or bucket_count(self.spark, version)
+        if n_buckets and buckets_for(n_rows) > 2 * n_buckets:
+            self._rewrite(n_rows)
+            return self.draft(n_incoming)
+        n_buckets = n_buckets or buckets_for(n_rows)
+        writes = AppendOnlyTable(self.spark, f"{version}_writes", buckets=(n_buckets, KEY))
+        writes.create_if_absent(WRITES)
+        if totals.hot_keys:
+            self._show(version, totals.hot_keys)
+        first_number = int(self.head.partition("-")[0] or 0) + 1
+        return Change(self.journal, writes, version, first_number, min(n_buckets, buckets_for(n_incoming)))
+
+    def commit(self, change: Change, part: str) -> None:
+        """Publish a part, unless that is done. The check for another writer is a best effort, and no lock."""
+        loads, last_part, records = self.loads, self.journal.last_part(), change.records[part]
+        if last_part != part:
+            if (last_part, self.history.version()) != (self.head, change.basis):
+                raise TableError(f"another job changed {self.history.name} in the meantime; run this one again")
+            self._show(change.basis, records[-1]["hot_keys"])
+            if not change.writes.has(part):
+                change.writes.publish(part, f"{change.writes_folder}/part={part}")
+            self.journal.publish(part, f"{change.journal_folder}/part={part}")
+        if self.head != part:
+            self.head = part
+            loads.extend(records)
+
+    def before(self, load_id: str) -> DataFrame:
+        """Return the history as a load found it. The version that was stored then must still be there."""
+        if not (record := self.record_of(load_id)):
+            raise TableError(f"{self.history.name} has had no load {load_id}")
+        query = self._view(f"part < '{record['part']}'", record["hot_keys"])
+        return self.spark.sql(query.format(version=record["basis"]))
 
     def deltas(self) -> DataFrame:
-        """Return what each `step` changed, with any later corrections of it netted in."""
-        return net_deltas(self._entries(F.lit(True)))
+        """Return what each run, as `step`, changed, with any later corrections of it netted in."""
+        return net(self.section("deltas").select("step", *HISTORY.names, "delta"))
 
     def undoing(self, step: int) -> DataFrame:
-        """Return the deltas that take back `step` and all later ones."""
-        return self._entries(F.col("step") >= step).withColumn("delta", -F.col("delta"))
+        """Return the deltas that take back the run `step` and all later ones."""
+        later = self.section("deltas").where(F.col("step") >= step)
+        return later.select("step", *HISTORY.names, (-F.col("delta")).alias("delta"))
 
     def after(self, step: int) -> DataFrame:
-        """Return the history as it was after `step`, folded since or not, provided that no other job has changed it."""
-        later = f"SELECT {_COLUMNS}, -delta AS delta FROM {self.log.name} WHERE step > {step:d} AND delta <> 0"
-        return self.spark.sql(_with_deltas(self.history.name, later))
-
-    def rows_before(self, step: int, keys: DataFrame) -> DataFrame:
-        """Count, as `delta`, the copies of each row that these keys had before `step`."""
-        stored = balanced_join(self.spark.table(self.history.version()), keys, [KEY], "left_semi")
-        folded = self._folded_through()
-        unfolded = self._entries(F.lit(False) if folded is None else F.col("part") > folded)
-        logged = unfolded.unionByName(self.undoing(step)).drop("step").join(keys, KEY, "left_semi")
-        rows = stored.withColumn("delta", F.lit(1)).unionByName(logged)
-        return rows.groupBy(*HISTORY.names).agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
-
-    def basis(self) -> str:
-        """Name the stored copy. While this stays the same, no other job has changed the history."""
-        version = self.history.version()
-        return f"{version}:{self.spark.table(version).count()}"
-
-    def totals_before(self, step: int, record: dict, basis: str) -> Totals:
-        """Take the totals from the `record` before `step` if its `basis` still holds, or else audit the history."""
-        if record.get("basis") == basis:
-            return Totals(record["n_rows"], record["n_keys"], record["n_distinct"])
-        return Totals(*count_keys(self.after(step - 1)).first())
+        """Return the history as it was after the run `step`, folded or not, if only runs have changed it since."""
+        undone = self.undoing(step + 1).drop("step")
+        keys = undone.select(KEY).distinct()
+        untouched = balanced_join(self.history.read(), keys, [KEY], "left_anti", self.census())
+        restored = repeated(net(self.rows_of(keys).unionByName(undone)), "delta", spread=True)
+        return untouched.unionByName(restored).select(*HISTORY.names)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """Count, as `delta`, the copies of each row that these distinct keys have."""
+        rows = balanced_join(self.history.read(), keys, [KEY], "left_semi", self.census())
+        return rows.groupBy(*HISTORY.names).agg(F.count("*").alias("delta"))
 
     def fold(self) -> None:
-        """Rewrite the stored copy with the deltas in it, which makes reading cheap again. Nothing is deleted."""
-        if self._folded_through() is not None:
-            self.history.replace(self.history.read())
-
-    def _folded_through(self) -> str | None:
-        """Name the last part that the stored copy includes, or None if the view applies no deltas at all."""
-        found = re.search(rf"{re.escape(self.log.name)} WHERE part > '(\d*)'", self.history.query())
-        return found and found[1]
-
-    def _entries(self, wanted: Column) -> DataFrame:
-        known = F.col("part") <= self.log.last_part()
-        return self.log.read().where(known & wanted & (F.col("delta") != 0)).select(*HISTORY.names, "step", "delta")
-
-    def _latest_records(self) -> DataFrame:
-        noted = self.log.read().where(F.col("record").isNotNull())
-        return noted.groupBy("step").agg(F.max_by("record", "part").alias("record"))
-
-
-def net_deltas(deltas: DataFrame) -> DataFrame:
-    netted = deltas.groupBy("step", *HISTORY.names).agg(F.sum("delta").alias("delta"))
+        """Store the history anew, by key and with all that was written since, unless it is so. Nothing is deleted."""
+        version = self.history.version()
+        if bucket_count(self.spark, f"{version}_writes") or not bucket_count(self.spark, version):
+            self._rewrite(self.totals().n_rows)
+
+    def _rewrite(self, n_rows: int) -> None:
+        census = self.census().sized(n_rows)
+        draft = self.history.draft(self.history.read(), census)
+        self.history.publish(draft, even=census.fits_buckets and draft.name)
+
+    def _show(self, version: str, hot: list[str | None]) -> None:
+        first = next((place for place, record in enumerate(self.loads) if record["basis"] == version), len(self.loads))
+        query = self._view(f"part > '{self.loads[first - 1]['part'] if first else ''}'", hot)
+        if self.history.query() != query:
+            self.history.show_through(query)
+
+    def _view(self, parts: str, hot: list[str | None]) -> str:
+        """Rows of hot keys are kept out of their buckets' tasks. They meet a broadcast of one row per hot key."""
+        uncut = partial(_UNCUT.format, columns=_COLUMNS, hint="", rows="true", cuts="true")
+        branches = uncut()
+        if hot:
+            keys = ", ".join(f"string(X'{(key or '').encode().hex()}')" for key in hot)
+            of_hot_keys = {"rows": f"pk IS NULL OR pk IN ({keys})", "cuts": f"cut_key IN ({keys})"}
+            branches = " UNION ALL ".join(
+                [uncut(rows=f"pk NOT IN ({keys})"), uncut(hint="/*+ BROADCAST(later) */", **of_hot_keys)]
+            )
+        return _LAYERS.format(journal=self.journal.name, parts=parts, columns=_COLUMNS, branches=branches)
+
+
+def net(deltas: DataFrame) -> DataFrame:
+    """Add up the `delta` of rows that are otherwise equal, and drop those that cancel out."""
+    netted = deltas.groupBy(*deltas.drop("delta").columns).agg(F.sum("delta").alias("delta"))
     return netted.where(F.col("delta") != 0)
 
 
-def _with_deltas(stored: str, deltas: str) -> str:
-    return _WITH_DELTAS.format(stored=stored, deltas=deltas, columns=_COLUMNS)
+def _shaped(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give `rows` the columns of `schema`, with nulls for those that they lack, and then their `part`."""
+    present = set(rows.columns)
+    values = {column.name: column.dataType.simpleString() for column in schema}
+    casts = (f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in values.items())
+    return rows.selectExpr(*casts, "part")

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.errors import AllRequestsFailed
-from barflow.operators.audit import ERROR, OK, count_keys, key_status, with_notice
-from barflow.plans.loading import LOADED, load_stage
+from barflow.operators.audit import ERROR, MESSAGES, OK, SUBJECT, with_notice
+from barflow.plans.changes import ChangeLog, Totals
+from barflow.plans.fetching import Fetch
+from barflow.plans.loading import load_stage
 from barflow.plans.staging import land_responses, stage_responses
 from barflow.plans.tables import LoadTables
 from barflow.plans.template import parse_process_date
-from barflow.schemas import HISTORY, MONTHLY_SERIES
+from barflow.schemas import MONTHLY_SERIES
 from barflow.sources.quotes import QuoteService
 from barflow.sources.tables import VersionedTable
 
@@ -27,19 +29,21 @@ def run_daily_load(
     The report is one row, which is also kept in `tables.run_reports`. Its `status` is `ok`,
     `duplicates`, or `error` if nothing was loaded; `subject` and `message` word it for a notice. If
     every request failed, the report is recorded and then `AllRequestsFailed` is raised.
+
+    Nothing is read just to be counted. The counts are observed during the writes, and the audit carries
+    the history's exact totals forward from the load before.
     """
-    day = parse_process_date(process_date).isoformat()
-    tables.history.create_if_absent(HISTORY)
-    n_requests = responses.count()
+    day, changes = parse_process_date(process_date).isoformat(), ChangeLog(tables)
+    load_id = f"{day}-{uuid4().hex[:8]}"
     try:
         staged = stage_responses(responses, tables, member, day)
-    except AllRequestsFailed:
-        _report(tables, day, False, n_requests=n_requests, n_failed=n_requests, n_staged=0, n_deleted=0)
+    except AllRequestsFailed as failure:
+        counts = {"n_requests": failure.n_requests, "n_failed": failure.n_requests, "n_staged": 0, "n_deleted": 0}
+        _report(tables, load_id, day, counts, changes.totals(), loaded=False)
         raise
-    load = load_stage(tables)
-    loaded = load.status == LOADED and load.n_inserted > 0
-    counts = {"n_failed": staged.n_failed, "n_staged": staged.n_staged, "n_deleted": load.n_deleted}
-    return _report(tables, day, loaded, n_requests=n_requests, **counts)
+    load = load_stage(tables, load_id=load_id, changes=changes)
+    counts = {"n_requests": staged.n_requests, "n_failed": staged.n_failed, "n_staged": staged.n_staged}
+    return _report(tables, load_id, day, counts | {"n_deleted": load.n_deleted}, changes.totals(), load.n_inserted > 0)
 
 
 def run_live_load(
@@ -48,27 +52,25 @@ def run_live_load(
     landed: VersionedTable,
     tables: LoadTables,
     member: str = MONTHLY_SERIES,
+    fetch: Fetch | None = None,
 ) -> DataFrame:
     """Fetch every listed symbol into `landed` and run the daily load on the answers.
 
-    A symbol that several lists hold is asked once, because each answer would add its bars again.
+    A symbol that several lists hold is asked once, because each answer would add its bars again. With a
+    `fetch`, failures are retried, and a run that was stopped asks only for the answers that it still lacks.
     """
     symbols = watchlist.groupBy("symbol").agg(F.min("entry_id").alias("entry_id"))
-    return run_daily_load(land_responses(symbols, service, landed), tables, member)
+    return run_daily_load(land_responses(symbols, service, landed, fetch), tables, member)
 
 
-def _report(tables: LoadTables, process_date: str, loaded: bool, **counts: int) -> DataFrame:
-    even_buckets = loaded and tables.history.marks().get("even_buckets", False)
-    verdict = count_keys(tables.history.read(), even_buckets=even_buckets).select(
-        F.lit(process_date).alias("process_date"),
+def _report(tables: LoadTables, load_id: str, day: str, counts: dict, totals: Totals, loaded: bool) -> DataFrame:
+    status = totals.verdict if loaded else ERROR
+    counts = counts | {"n_keys": totals.n_keys, "n_distinct": totals.n_distinct}
+    verdict = tables.warehouse.spark.range(1, numPartitions=1).select(
+        F.lit(day).alias("process_date"),
         *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
-        "n_keys",
-        "n_distinct",
-        (key_status() if loaded else F.lit(ERROR)).alias("status"),
+        F.lit(status).alias("status"),
     )
-    run = f"{process_date}-{uuid4().hex[:8]}"
-    tables.run_reports.add(run, with_notice(verdict))
-    report = tables.run_reports.read_part(run)
-    row = report.first()
-    log.log(logging.INFO if row.status == OK else logging.WARNING, "%s: %s", row.subject, row.message)
-    return report
+    tables.run_reports.add(load_id, with_notice(verdict))
+    log.log(logging.INFO if status == OK else logging.WARNING, "%s: %s", SUBJECT, MESSAGES[status])
+    return tables.run_reports.read_part(load_id)

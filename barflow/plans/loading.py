@@ -1,22 +1,27 @@
 """The second half of a run: from a stage into the history.
 
 Rows are always checked before the history changes, and removing old rows and adding new ones is
-one change, so a failed load never leaves a gap.
+one change, so a failed load never leaves a gap. That change is recorded under the load's id, and a
+load whose id is recorded already does nothing.
 """
 
 import logging
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.cluster import materialize
 from barflow.errors import TableError
 from barflow.operators.constraints import conform, invalid_rows, is_invalid, valid_rows
 from barflow.operators.skew import KeyCensus
-from barflow.operators.upsert import delete_matching, upsert, upsert_by_month
+from barflow.operators.upsert import upsert_by_month
+from barflow.plans.changes import ChangeLog
+from barflow.plans.lineage import NO_RUN
+from barflow.plans.merging import Delivery, claim_keys, merge_stage
 from barflow.plans.tables import LoadTables
-from barflow.schemas import HISTORY, KEY
+from barflow.schemas import HISTORY, KEY, MAX_TEXT_LENGTH
 from barflow.sources.tables import VersionedTable, in_full_files
 
 log = logging.getLogger(__name__)
@@ -27,54 +32,92 @@ LOADED, REFUSED = "loaded", "refused"
 @dataclass(frozen=True)
 class Load:
     status: str
-    n_staged: int
-    n_invalid: int
-    n_deleted: int
-    n_inserted: int
+    n_staged: int = 0
+    n_invalid: int = 0
+    n_deleted: int = 0
+    n_inserted: int = 0
 
 
-def check_stage(tables: LoadTables) -> tuple[int, int]:
-    """Count the staged rows and the invalid ones, and copy those to the quarantine with the rules they break."""
-    staged = tables.stage.read()
-    n_staged, n_invalid = staged.agg(F.count("*"), F.count_if(is_invalid(staged))).first()
-    if n_invalid:
-        tables.quarantine.add(tables.stage.version(), in_full_files(invalid_rows(staged)))
-        log.warning("%d of %d staged rows are invalid, see %s", n_invalid, n_staged, tables.quarantine.name)
-    return n_staged, n_invalid
+def stage_measures(rows: DataFrame, is_staged: Column, strict: bool = False) -> dict[str, Column]:
+    """Name the aggregates that a load needs of its stage. A job that writes the stage can observe them as it does."""
+    key = F.when(F.length(KEY) <= MAX_TEXT_LENGTH, F.col(KEY))
+    return {
+        "n_staged": F.count_if(is_staged),
+        "n_invalid": F.count_if(is_staged & is_invalid(rows, strict)),
+        "least_key": F.min(key),
+        "greatest_key": F.max(key),
+    }
 
 
-def load_stage(tables: LoadTables, skip_invalid: bool = False, by_month: bool = False) -> Load:
+def check_stage(tables: LoadTables, load_id: str, strict: bool = False) -> tuple[Delivery, int]:
+    """Return the valid staged rows and the number of others, which go to the quarantine with the rules they break.
+
+    The stage is read for this only if it was published without its measures.
+    """
+    staged, version = tables.stage.read(), tables.stage.version()
+    measures = None if strict else tables.stage.marks().get("measures", {}).get(version)
+    if not measures:
+        aggregates = stage_measures(staged, F.lit(True), strict)
+        measures = dict(zip(aggregates, staged.agg(*aggregates.values()).first()))
+    n_staged, n_invalid = measures["n_staged"], measures["n_invalid"]
+    if n_invalid:
+        tables.quarantine.add(version, in_full_files(invalid_rows(staged, strict)))
+        log.warning("%d of %d staged rows are invalid, see %s", n_invalid, n_staged, tables.quarantine.name)
+    rows = valid_rows(staged, strict) if n_invalid else conform(staged)
+    return Delivery(load_id, rows, n_staged - n_invalid, measures["least_key"], measures["greatest_key"]), n_invalid
+
+
+def load_stage(
+    tables: LoadTables,
+    skip_invalid: bool = False,
+    by_month: bool = False,
+    *,
+    strict: bool = False,
+    load_id: str | None = None,
+    outranks: int = NO_RUN,
+    changes: ChangeLog | None = None,
+) -> Load:
     """Upsert the waiting stage into the history and drop it. A missing stage counts as an empty one.
 
-    One invalid row makes the load refuse the whole stage, which then stays for repair. With
-    `skip_invalid` such rows only stay out, and replace nothing. With `by_month`, rows are matched by
-    symbol and calendar month instead of by key.
+    One invalid row makes the load refuse the whole stage, which then stays for repair. With `skip_invalid`
+    such rows only stay out, and replace nothing. Only the keys whose rows change are written. With `by_month`,
+    rows are matched by symbol and calendar month instead of by key, which rewrites the history.
+
+    `load_id` is by default the stage's own version. Late rows of the runs seen so far, and of any up to
+    `outranks`, will leave the staged keys alone. Pass `changes` if the job has the journal open already.
     """
-    tables.history.create_if_absent(HISTORY)
-    n_staged, n_invalid = check_stage(tables) if tables.stage.exists() else (0, 0)
+    changes = changes or ChangeLog(tables)
+    load_id = load_id or tables.stage.version()
+    if not tables.stage.exists() or _is_done(changes, load_id):
+        tables.stage.drop()
+        return Load(LOADED)
+    delivery, n_invalid = check_stage(tables, load_id, strict)
+    n_staged, n_deleted = delivery.n_rows + n_invalid, 0
     if n_invalid and not skip_invalid:
         log.error("refused %s; %s is unchanged", tables.stage.name, tables.history.name)
-        return Load(REFUSED, n_staged, n_invalid, n_deleted=0, n_inserted=0)
-
-    n_inserted, n_deleted = n_staged - n_invalid, 0
-    if n_inserted:
-        before, staged = tables.history.read(), tables.stage.read()
-        census = KeyCensus.of(before, staged, on=[KEY])
-        rows = valid_rows(staged) if n_invalid else conform(staged)
-        merged = upsert_by_month(before, rows) if by_month else upsert(before, rows, census)
-        after = tables.history.replace(merged, census, even_buckets=census.fits_buckets)
-        n_deleted = census.n_rows - n_invalid - after.count()
+        return Load(REFUSED, n_staged, n_invalid)
+
+    if delivery.n_rows and by_month:
+        before = tables.history.read()
+        census = KeyCensus.of(before, delivery.rows, on=[KEY])
+        tables.history.replace(upsert_by_month(before, delivery.rows), census)
+        n_deleted = census.n_rows - claim_keys(changes, delivery, delete=False, outranks=outranks)["n_rows"]
+    elif delivery.n_rows:
+        n_deleted = merge_stage(changes, delivery, outranks=outranks)["n_deleted"]
     tables.stage.drop()
-    log.info("%s: %d rows deleted, %d inserted", tables.history.name, n_deleted, n_inserted)
-    return Load(LOADED, n_staged, n_invalid, n_deleted, n_inserted)
+    log.info("%s, load %s: %d rows deleted, %d inserted", tables.history.name, load_id, n_deleted, delivery.n_rows)
+    return Load(LOADED, n_staged, n_invalid, n_deleted, delivery.n_rows)
 
 
-def append_stage(tables: LoadTables) -> DataFrame:
-    """Add the valid staged rows to the history without replacing any, and return the history."""
-    tables.history.create_if_absent(HISTORY)
-    check_stage(tables)
-    staged = tables.stage.read()
-    tables.history.append(valid_rows(staged), KeyCensus.of(staged, on=[KEY]))
+def append_stage(tables: LoadTables, load_id: str | None = None) -> DataFrame:
+    """Add the valid staged rows to the history as one change, without replacing any, and return the history.
+
+    An append that is repeated under its `load_id` adds its rows once, wherever the first try stopped.
+    Under another id, or none, it is a new append and adds them again.
+    """
+    changes, load_id = ChangeLog(tables), load_id or f"append-{uuid4().hex}"
+    if not _is_done(changes, load_id):
+        merge_stage(changes, check_stage(tables, load_id)[0], replace=False)
     return tables.history.read()
 
 
@@ -85,9 +128,8 @@ def set_up_history(tables: LoadTables) -> DataFrame:
     """
     tables.history.create_if_absent(HISTORY)
     if tables.stage.exists() and tables.history.read().isEmpty():
-        check_stage(tables)
-        staged = tables.stage.read()
-        tables.history.replace(valid_rows(staged), KeyCensus.of(staged, on=[KEY]))
+        delivery, _ = check_stage(tables, tables.stage.version())
+        tables.history.replace(delivery.rows, KeyCensus.of(tables.stage.read(), on=[KEY]))
     return tables.history.read()
 
 
@@ -98,8 +140,16 @@ def import_history(history: VersionedTable, rows: DataFrame) -> DataFrame:
     return history.replace(materialize(conform(rows)))
 
 
-def delete_staged_keys(history: VersionedTable, stage: DataFrame) -> DataFrame:
-    """Remove every history row whose key is staged, valid or not, and return what remains."""
-    before = history.read()
-    census = KeyCensus.of(before, on=[KEY])
-    return history.replace(delete_matching(before, stage, census=census), census)
+def delete_staged_keys(tables: LoadTables, load_id: str | None = None) -> DataFrame:
+    """Remove every history row whose key is staged, valid or not, and return what remains. Only keys are written."""
+    changes, load_id, staged = ChangeLog(tables), load_id or f"delete-{uuid4().hex}", tables.stage.read()
+    if not _is_done(changes, load_id):
+        extent = staged.agg(F.count("*"), F.min(KEY), F.max(KEY)).first()
+        claim_keys(changes, Delivery(load_id, conform(staged), *extent), delete=True)
+    return tables.history.read()
+
+
+def _is_done(changes: ChangeLog, load_id: str) -> bool:
+    if record := changes.record_of(load_id):
+        log.info("%s has had the load %s already", changes.history.name, load_id)
+    return bool(record)

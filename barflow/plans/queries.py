@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.errors import AllRequestsFailed
-from barflow.plans import archives, backlog, daily, loading, maintenance, refresh, staging
+from barflow.plans import archives, backlog, daily, loading, maintenance, refresh, repairs, staging
 from barflow.plans.tables import LoadTables
-from barflow.sources.datasets import read_dataset
+from barflow.sources.datasets import dataset_path, read_dataset
 from barflow.sources.tables import Warehouse
 
 
@@ -92,8 +92,7 @@ def create_keyed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every staged key from the history, and return what remains."""
-    history = LoadTables.trial(spark, data_dir, history=True).history
-    return loading.delete_staged_keys(history, read_dataset(spark, data_dir, "staged_bars"))
+    return loading.delete_staged_keys(LoadTables.trial(spark, data_dir, history=True, stage=True))
 
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +110,14 @@ def store_run_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catch_up_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the history day by day with whatever had landed, and return each day's counts."""
-    return refresh.catch_up(
-        read_dataset(spark, data_dir, "fetched_bars"), LoadTables.trial(spark, data_dir, history=True)
-    )
+    return refresh.catch_up(dataset_path(data_dir, "fetched_bars"), LoadTables.trial(spark, data_dir, history=True))
+
+
+def repair_faulty_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the stored bars whose faults have an evident fix, set the other faulty ones aside, and return the log."""
+    tables = LoadTables.trial(spark, data_dir, history=True)
+    logged = repairs.repair_history(tables, tables.warehouse.append_only("repairs"))
+    return logged.select("symbol", "week_from", "outcome", "repaired.*").withColumnRenamed("label", "new_label")
 
 
 def deduplicate_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,92 +1,112 @@
 """A daily refresh that takes in whatever has landed, so that no late, partial or failed day blocks the next."""
 
 import logging
-from dataclasses import asdict
-from datetime import date, datetime, time, timedelta
+from collections import defaultdict
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.cluster import materialize
-from barflow.operators.bars import with_derived_columns, with_key
+from barflow.functions.bars import bar_key
+from barflow.operators.bars import with_derived_columns
 from barflow.operators.constraints import conform
-from barflow.operators.skew import balanced_join
 from barflow.plans.backlog import receive_bars
-from barflow.plans.changes import ChangeLog, net_deltas, next_part
+from barflow.plans.changes import ChangeLog
+from barflow.plans.lineage import FROM_RUN, NO_RUN
+from barflow.plans.merging import Delivery, merge_runs
 from barflow.plans.tables import LoadTables
-from barflow.schemas import KEY, REFRESHES
+from barflow.schemas import FETCHED_BARS, REFRESHES
+from barflow.sources.landing import find_arrivals, landed_by
 
 log = logging.getLogger(__name__)
 
-_AFTER_ALL_DAYS = date.max.toordinal() + 1
 
+def refresh(landed: str | DataFrame, tables: LoadTables, day: date | None = None) -> None:
+    """Take in all flat bars that are still waiting and, if a `day` is given, landed by its end, as one change.
 
-def refresh(flat_bars: DataFrame, tables: LoadTables, day: date) -> None:
-    """Take in all bars that landed by the end of `day` and are still waiting, as one change with its record.
+    `landed` is best a folder: a ledger of its files then keeps finished ones from being read again. A
+    DataFrame is compared whole with the bars received so far. Either way a bar counts once, however late
+    it shows up and however old its timestamps are.
 
-    Afterwards each key holds the valid bars of its highest run so far. A late bar of that run joins
-    them, and one of an earlier run changes nothing. Invalid bars go to the quarantine. A refresh that
-    finds nothing new, or is for a day before the last refreshed, does nothing. One that finds more for
-    the same day replaces that day's record.
+    Afterwards each key holds the valid bars of its highest run so far, unless a direct load outranks that. A
+    late bar of that run joins them, and one of an earlier run changes nothing. Invalid bars go to the
+    quarantine. The counts are added to the record of `day`, or today, or the last day refreshed if that is later.
     """
-    changes = ChangeLog(tables)
-    last = changes.record_before(_AFTER_ALL_DAYS)
-    since = date.fromisoformat(last["landing_date"]) if last else date.min
-    if day < since:
-        return
-    start, end = (
-        F.lit(datetime.combine(at, time()).isoformat()).cast("timestamp_ntz") for at in (since, day + timedelta(1))
-    )
-    receive_bars(flat_bars.where((F.col("landed_at") >= start) & (F.col("landed_at") < end)), tables)
+    _refresh(landed, tables, ChangeLog(tables), day)
+
+
+def catch_up(landed: str | DataFrame, tables: LoadTables) -> DataFrame:
+    """Refresh once for each day on which bars landed, in order, and return the records of all refreshes."""
+    changes, bars = ChangeLog(tables), landed
+    if isinstance(landed, str):
+        arrivals = find_arrivals(landed, FETCHED_BARS, changes.section("files"))
+        bars = arrivals.rows if arrivals else changes.spark.createDataFrame([], FETCHED_BARS)
+    last_day, days = _last_day(changes), bars.select(F.to_date("landed_at")).distinct().collect()
+    for day in sorted({max(day or last_day, last_day) for (day,) in days}):
+        _refresh(landed, tables, changes, day)
+    return changes.records(REFRESHES)
+
+
+def _refresh(landed: str | DataFrame, tables: LoadTables, changes: ChangeLog, day: date | None) -> None:
+    recorded_day = max(day or date.today(), _last_day(changes))
+    until, ledger = recorded_day if day else date.max, {}
+    if not isinstance(landed, str):
+        receive_bars(landed.where(landed_by(until)), tables)
+    elif arrivals := find_arrivals(landed, FETCHED_BARS, changes.section("files"), until):
+        receive_bars(arrivals.rows, tables)
+        ledger = {"files": arrivals.entries}
+
     through = tables.received_bars.last_part()
-    if through == last.get("through", ""):
-        return
-
-    # Bars that a failed refresh received but did not apply are waiting too.
-    run, invalid, is_waiting = F.col("snapshot_id"), F.col("invalid"), F.col("part") > last.get("through", "")
-    received, is_late = tables.received_bars.read(), run < F.lit(last.get("newest_run"))
-    waiting = received.where(is_waiting)
-    landed = waiting.agg(F.count("*"), F.count_if(is_late), F.count_if(invalid), F.min(run), F.max(run))
-    n_landed, n_late, n_rejected, oldest_run, newest_run = landed.first()
-
-    # Earlier bars matter only if they are of a waiting run or a later one, so older runs stay unread.
-    rivals = with_key(received.where(~invalid & (run >= oldest_run))).groupBy(KEY)
-    offered, held = F.max(F.when(is_waiting, run)), F.max(F.when(~is_waiting, run))
-    keys = rivals.agg(offered.alias("snapshot_id"), held.alias("held"))
-    winners = materialize(keys.where(run >= F.coalesce("held", run)))
-    replaced = winners.where(~run.eqNullSafe(F.col("held"))).select(KEY)
-
-    delta = F.col("delta")
-    offers = with_derived_columns(waiting.where(~invalid))
-    applied = conform(balanced_join(offers, winners, [KEY, "snapshot_id"], "left_semi")).withColumn("delta", F.lit(1))
-    deleted = changes.rows_before(_AFTER_ALL_DAYS, replaced).withColumn("delta", -delta)
-    entries = materialize(applied.unionByName(deleted))
-    n_applied, n_deleted, n_known_keys = entries.agg(
-        F.count_if(delta > 0),
-        F.coalesce(F.sum(F.when(delta < 0, -delta)), F.lit(0)),
-        F.count_distinct(F.when(delta < 0, F.col(KEY))),
+    waiting = _waiting_bars(tables, changes, through)
+    if waiting is not None and (record := _apply(waiting, changes, recorded_day, through, ledger)):
+        log.info("refreshed %s", record)
+    elif ledger:
+        change = changes.draft(0)
+        change.record(change.part(), changes.totals(), load_id=f"files-{change.part()}", source=FROM_RUN, rank=NO_RUN)
+        changes.commit(change.finish(**ledger), change.part())
+
+
+def _waiting_bars(tables: LoadTables, changes: ChangeLog, through: str) -> DataFrame | None:
+    """Select the received bars that no load has applied, those that a failed refresh left behind among them."""
+    refreshed = _last_refresh(changes).get("through", "")
+    if through == refreshed:
+        return None
+    backlog_runs = defaultdict(list)
+    for record in changes.loads:
+        if record.get("through", "") > refreshed:
+            backlog_runs[record["through"]].append(record["snapshot_id"])
+    waiting = tables.received_bars.read().where(F.col("part") > refreshed)
+    for last_part, runs in backlog_runs.items():
+        waiting = waiting.where((F.col("part") > last_part) | ~F.col("snapshot_id").isin(runs))
+    return waiting
+
+
+def _apply(waiting: DataFrame, changes: ChangeLog, day: date, through: str, ledger: dict) -> dict | None:
+    last, run, invalid = _last_refresh(changes), F.col("snapshot_id"), F.col("invalid")
+    newest_before = last.get("newest_run", NO_RUN)
+    n_landed, n_late, n_rejected, oldest_run, newest_run, *keys = waiting.agg(
+        F.count("*"),
+        F.count_if(run < newest_before),
+        F.count_if(invalid),
+        *(extreme(value) for value in (run, bar_key()) for extreme in (F.min, F.max)),
     ).first()
+    if not n_landed:
+        return None
 
-    basis = changes.basis()
-    totals = changes.totals_before(_AFTER_ALL_DAYS, last, basis)
-    record = asdict(totals.after(n_applied, n_deleted, replaced.count() - n_known_keys)) | {
-        "landing_date": day.isoformat(),
-        "n_landed": n_landed,
-        "n_late": n_late,
-        "n_rejected": n_rejected,
-        "n_applied": n_applied,
-        "n_deleted": n_deleted,
-        "newest_run": max(newest_run, last.get("newest_run", newest_run)),
-        "through": through,
-        "basis": basis,
-    }
-    deltas = net_deltas(entries.withColumn("step", F.lit(day.toordinal()).cast("long")))
-    changes.commit(next_part(changes.log), deltas, {day.toordinal(): record})
-    log.info("refreshed %s", record)
-
-
-def catch_up(flat_bars: DataFrame, tables: LoadTables) -> DataFrame:
-    """Refresh once for each day on which bars landed, in order, and return the records of all refreshes."""
-    for (day,) in sorted(flat_bars.select(F.to_date("landed_at")).distinct().collect()):
-        refresh(flat_bars, tables, day)
-    return ChangeLog(tables).records(REFRESHES)
+    def describe(merged: dict) -> dict:
+        counts = {"n_landed": n_landed, "n_late": n_late, "n_rejected": n_rejected, "n_applied": merged["n_inserted"]}
+        same_day = last if last.get("landing_date") == day.isoformat() else {}
+        progress = {"landing_date": day.isoformat(), "newest_run": max(newest_run, newest_before), "through": through}
+        return {name: count + same_day.get(name, 0) for name, count in (merged | counts).items()} | progress
+
+    bars = conform(with_derived_columns(waiting.where(~invalid)).withColumn("step", run), keep=["step"])
+    delivery = Delivery(f"refresh-{day}-{int(through)}", bars, n_landed - n_rejected, *keys)
+    return merge_runs(changes, delivery, range(oldest_run, newest_run + 1), describe, **ledger)
+
+
+def _last_refresh(changes: ChangeLog) -> dict:
+    return next((record for record in reversed(changes.loads) if "landing_date" in record), {})
+
+
+def _last_day(changes: ChangeLog) -> date:
+    return date.fromisoformat(_last_refresh(changes).get("landing_date", date.min.isoformat()))

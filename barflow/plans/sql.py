@@ -178,3 +178,30 @@ REDACT_REQUEST_ERRORS = r"""
         regexp_replace(error, '([aA][pP][iI][kK][eE][yY]=)[^&''")[:space:]]+', '\1***', 'g') AS error,
         CAST(len(regexp_extract_all(error, '[aA][pP][iI][kK][eE][yY]=[^&''")[:space:]]+')) AS INTEGER) AS n_secrets
     FROM response_archive WHERE error IS NOT NULL"""
+
+
+def _sound(label: str, open_price: str, high: str, low: str, close_price: str, volume: str) -> str:
+    return f"""coalesce(
+        {label_date(label)} IS NOT NULL AND {to_volume(volume)} IS NOT NULL AND {low} > 0
+        AND {open_price} BETWEEN {low} AND {high} AND {close_price} BETWEEN {low} AND {high}, false)"""
+
+
+REPAIR_FAULTY_BARS = rf"""
+    WITH numbers AS (SELECT *, {to_finite("high")} AS h, {to_finite("low")} AS l FROM price_history),
+    signed AS (
+        SELECT *, CASE WHEN open < 0 AND h < 0 AND l < 0 AND close < 0 THEN -1 ELSE 1 END AS sign
+        FROM numbers WHERE NOT {_sound("week_from", "open", "h", "l", "close", "volume")}),
+    fixed AS (
+        SELECT symbol, week_from,
+            regexp_replace(split_part(week_from, ' ', 1), '^(\d\d)/(\d\d)/(\d{{4}})$', '\3-\1-\2') AS label,
+            sign * open AS o,
+            CASE WHEN sign * h < sign * l THEN sign * l ELSE sign * h END AS top,
+            CASE WHEN sign * h < sign * l THEN sign * h ELSE sign * l END AS bottom,
+            CASE WHEN sign * close > top THEN sign * close / 100 ELSE sign * close END AS c,
+            regexp_replace(replace(volume, ',', ''), '^0+(\d)', '\1') AS v
+        FROM signed),
+    judged AS (SELECT *, {_sound("label", "o", "top", "bottom", "c", "v")} AS ok FROM fixed)
+    SELECT symbol, week_from, if(ok, 'repaired', 'quarantined') AS outcome, if(ok, label, NULL) AS new_label,
+        if(ok, o, NULL) AS open, if(ok, top, NULL) AS high, if(ok, bottom, NULL) AS low, if(ok, c, NULL) AS close,
+        if(ok, {to_volume("v")}, NULL) AS volume
+    FROM judged"""

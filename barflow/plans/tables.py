@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from barflow.schemas import DATASETS, KEY
+from barflow.schemas import DATASETS, JOURNAL_SECTIONS, KEY
 from barflow.sources.datasets import dataset_path
 from barflow.sources.tables import AppendOnlyTable, VersionedTable, Warehouse
 
@@ -33,7 +33,7 @@ class LoadTables:
             quarantine=warehouse.append_only(f"{stage}_quarantine"),
             run_reports=warehouse.append_only(f"{history}_run_reports"),
             received_bars=warehouse.append_only(f"{history}_received_bars", run_key="snapshot_id"),
-            changes=warehouse.append_only(f"{history}_changes"),
+            changes=warehouse.append_only(f"{history}_changes", sections=JOURNAL_SECTIONS),
         )
 
     @classmethod

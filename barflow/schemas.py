@@ -1,6 +1,7 @@
 """Columns and types of the tables that the jobs read and write."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -60,6 +61,7 @@ HISTORY = StructType(
 WATCHLIST = StructType(_columns(entry_id=_ID, list_id=_ID, symbol=_TEXT))
 LOAD_RUNS = StructType(_columns(snapshot_id=_ID, process_date=_TEXT, run_type=_TEXT, started_at=_TIME))
 RESPONSES = StructType(_columns(request_id=_ID) + _ANSWER)
+ATTEMPTS = StructType(_columns(entry_id=_ID, attempt=IntegerType()) + _ANSWER + _columns(wave=IntegerType()))
 RESPONSE_ARCHIVE = StructType(_DELIVERY + _ANSWER)
 FETCHED_BARS = StructType(_DELIVERY + _BAR)
 LOADED_RUNS = StructType(
@@ -71,7 +73,12 @@ REFRESHES = StructType(
     + _columns(**dict.fromkeys(("n_landed", "n_late", "n_rejected", "n_applied", "n_deleted"), _COUNT))
     + _columns(n_rows=_COUNT, n_distinct=_COUNT)
 )
-CHANGES = StructType(HISTORY.fields + _columns(step=_ID, delta=_COUNT, record=_TEXT))
+WRITES = StructType(HISTORY.fields + _columns(tombstone=BooleanType()))
+JOURNAL = StructType(
+    HISTORY.fields
+    + _columns(step=_ID, delta=_COUNT, **dict.fromkeys(("source", "load_id", "action", "file", "record"), _TEXT))
+)
+JOURNAL_SECTIONS = ("records", "keys", "keyless", "files", "deltas")
 
 DATASETS = {
     "load_runs": LOAD_RUNS,

@@ -8,6 +8,7 @@ table as it was. Each table must have one writer at a time.
 import json
 import os
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import unquote, urlsplit
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barflow.cluster import shared_folder
+from barflow.cluster import observed, shared_folder
 from barflow.errors import TableError
 from barflow.operators.skew import MIN_BUCKETS, KeyCensus, few_tasks_per_folder, one_task_per_bucket
 
@@ -48,8 +49,17 @@ def _column_list(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
+def _bucketing(n_buckets: int, key: str) -> str:
+    return f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n_buckets} BUCKETS"
+
+
 def _describe(spark: SparkSession, name: str) -> dict:
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+
+
+def bucket_count(spark: SparkSession, name: str) -> int:
+    """Tell how many buckets a table has: none if it is not bucketed, or does not exist."""
+    return int(_describe(spark, name).get("num_buckets", 0)) if spark.catalog.tableExists(name) else 0
 
 
 def in_full_files(rows: DataFrame) -> DataFrame:
@@ -116,9 +126,7 @@ class VersionedTable:
         if self.version():
             return False
         version = self._new_version_name()
-        layout = ""
-        if self.bucket_key:
-            layout = f"CLUSTERED BY ({self.bucket_key}) SORTED BY ({self.bucket_key}) INTO {MIN_BUCKETS} BUCKETS"
+        layout = _bucketing(MIN_BUCKETS, self.bucket_key) if self.bucket_key else ""
         self.spark.sql(f"CREATE TABLE {version} ({_column_list(schema)}) USING parquet {layout}")
         self._written.append(version)
         self._point_at(version, _ALL_ROWS)
@@ -179,14 +187,14 @@ class VersionedTable:
     def append(self, rows: DataFrame, census: KeyCensus | None = None) -> None:
         """Add rows to the current version without rewriting it, matching columns by name.
 
-        Unlike `replace` this is no single change: readers can see part of an append. The table is
-        rewritten instead if it has adopted files, which are never changed, or hides columns, which
-        new rows could not fill.
+        Unlike `replace` this is no single change: readers can see part of an append, and repeating one adds
+        its rows again. The table is rewritten instead if it has adopted files, which are never changed, hides
+        columns, which new rows could not fill, or is seen through later writes, which could hide new rows.
         """
         version = self.version()
         details = _describe(self.spark, version)
         stored = [column["name"] for column in details["columns"]]
-        if details["type"] != "MANAGED" or set(stored) != set(self.read().columns):
+        if details["type"] != "MANAGED" or set(stored) != set(self.read().columns) or "{version}_" in self.query():
             self.replace(self.read().unionByName(rows))
             return
         rows = rows.select(*stored)
@@ -246,12 +254,24 @@ class AppendOnlyTable:
     Naming a part after the work that produced it makes repeating that work harmless. The name is
     readable in the column `part`. With `run_key`, a whole number that is never null, each part is
     stored by that column, so that a filter on it opens no other files. A part without rows is then not kept.
+    With `sections`, each part is stored by these values of the column `section` instead. With `buckets`, a
+    number and a column, each part is distributed and sorted by that column.
     """
 
-    def __init__(self, spark: SparkSession, name: str, run_key: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        run_key: str | None = None,
+        sections: Sequence[str] = (),
+        buckets: tuple[int, str] | None = None,
+    ):
         self.spark = spark
         self.name = name
         self.run_key = run_key
+        self.sections = sections
+        self.buckets = buckets
+        self._folders_by = list(filter(None, ["part", "section" if sections else run_key]))
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -263,15 +283,18 @@ class AppendOnlyTable:
         return self.read().where(F.col("part") == part).drop("part")
 
     def create_if_absent(self, schema: StructType) -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_list(schema)}, part STRING) "
-            f"USING parquet PARTITIONED BY ({', '.join(filter(None, ('part', self.run_key)))})"
-        )
+        columns = f"{_column_list(schema)}, part STRING{', section STRING' if self.sections else ''}"
+        layout = f"PARTITIONED BY ({', '.join(self._folders_by)}) {_bucketing(*self.buckets) if self.buckets else ''}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout}")
 
-    def last_part(self) -> str:
-        """Return the greatest name of a part, or the empty text."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return max((unquote(path.split("/")[0].removeprefix("part=")) for (path,) in partitions), default="")
+    def last_part(self, prefix: str = "") -> str:
+        """Return the greatest name of a part that begins with `prefix`, or the empty text."""
+        if not self.exists():
+            return ""
+        only = f"PARTITION (section = {_literal(self.sections[0])})" if self.sections else ""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name} {only}").collect()
+        names = (unquote(path.split("/")[0].removeprefix("part=")) for (path,) in partitions)
+        return max((name for name in names if name.startswith(prefix)), default="")
 
     def has(self, part: str) -> bool:
         if not self.exists():
@@ -283,18 +306,38 @@ class AppendOnlyTable:
         if self.has(part):
             return
         self.create_if_absent(rows.schema)
-        folder = f"{_describe(self.spark, self.name)['location']}/{uuid4().hex}"
-        rows.write.partitionBy(*filter(None, [self.run_key])).parquet(folder)
-        self.publish(part, folder)
+        folder = self.new_folder()
+        if self.run_key:
+            rows, seen = observed(rows, runs=F.collect_set(self.run_key))
+            rows.write.partitionBy(self.run_key).parquet(folder)
+            self.publish(part, folder, seen.get["runs"])
+        else:
+            rows.write.parquet(folder)
+            self.publish(part, folder)
+
+    def new_folder(self) -> str:
+        return f"{_describe(self.spark, self.name)['location']}/{uuid4().hex}"
 
-    def publish(self, part: str, folder: str) -> None:
+    def write_parts(self, rows: DataFrame, folder: str) -> None:
+        """Write rows of any number of parts in one job, each part to `<folder>/part=<name>`, to be published."""
+        writer = rows.write.partitionBy(*self._folders_by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        if not self.buckets:
+            writer.mode("append").parquet(folder)
+            return
+        # Spark writes buckets only for a table. Dropping one that was given its folder leaves the files.
+        passing = f"{self.name}_{uuid4().hex[:8]}"
+        writer.bucketBy(*self.buckets).sortBy(self.buckets[1]).saveAsTable(passing, "parquet", path=folder)
+        self.spark.sql(f"DROP TABLE {passing}")
+
+    def publish(self, part: str, folder: str, runs: Sequence[int] = ()) -> None:
         """Make the files written for a part visible, in one statement."""
-        named = f"part = {_literal(part)}"
+        named, inner = f"part = {_literal(part)}", self._folders_by[-1]
         partitions = [f"PARTITION ({named}) {_location(folder)}"]
-        if self.run_key:
-            written = self.spark.read.schema(self.read().drop("part").schema).parquet(folder)
-            places = (f"{self.run_key}={run}" for (run,) in written.select(self.run_key).distinct().collect())
-            partitions = [f"PARTITION ({named}, {place}) {_location(f'{folder}/{place}')}" for place in places]
+        if inner != "part":
+            partitions = [
+                f"PARTITION ({named}, {inner} = {value!r}) {_location(f'{folder}/{inner}={value}')}"
+                for value in self.sections or runs
+            ]
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(partitions)}")
 
@@ -316,8 +359,8 @@ class Warehouse:
     def table(self, name: str, bucket_key: str | None = None, partition_key: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.database}.{_identifier(name)}", bucket_key, partition_key)
 
-    def append_only(self, name: str, run_key: str | None = None) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.database}.{_identifier(name)}", run_key)
+    def append_only(self, name: str, run_key: str | None = None, sections: Sequence[str] = ()) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, f"{self.database}.{_identifier(name)}", run_key, sections)
 
     def view(self, name: str, query: str) -> str:
         """Create a view unless it exists, and return its full name."""

@@ -11,7 +11,7 @@ from barflow.plans.loading import Load, append_stage, load_stage, set_up_history
 from barflow.plans.template import EtlJob
 from barflow.schemas import BARS, HISTORY, RESPONSES, STAGE, WATCHLIST
 from barflow.sources.quotes import QuoteService
-from barflow.sources.tables import VersionedTable
+from barflow.sources.tables import AppendOnlyTable
 from tests.support import Stopped, body, fail_on_call, fields, flat_bar, frame, staged_bar, stored_bar, values
 
 STORED = [
@@ -84,9 +84,10 @@ def test_a_run_without_requests_changes_nothing(spark, stocked):
     assert values(run_daily_load(frame(spark, [], RESPONSES), stocked), *COUNTS) == [(0, 0, 0, 0, 3, 2, "error")]
 
 
-def test_a_stop_before_publishing_leaves_history_and_stage(spark, stocked, monkeypatch):
+@pytest.mark.parametrize("call", [1, 2], ids=["before the rows are added", "before the journal has them"])
+def test_a_stop_before_publishing_leaves_history_and_stage(spark, stocked, monkeypatch, call):
     stocked.stage.replace(frame(spark, [staged_bar("AAA", "2024-01-31"), staged_bar("NEW", "", pk=None)], STAGE))
-    fail_on_call(monkeypatch, VersionedTable, "publish", 1)
+    fail_on_call(monkeypatch, AppendOnlyTable, "publish", call)
     with pytest.raises(Stopped):
         load_stage(stocked)
     assert closes(stocked) == STORED_CLOSES
