@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.errors import BarflowError
 from barflow.operators.audit import DUPLICATES, ERROR, OK, audit_key
-from barflow.plans import backlog, daily, loading, maintenance, staging
+from barflow.plans import backlog, daily, loading, maintenance, repairs, staging
 from barflow.plans.changes import ChangeLog
 from barflow.plans.database import DatabaseHistory
+from barflow.plans.fetching import WAVE_SIZE, Fetch
+from barflow.plans.lineage import EVERY_RUN, NO_RUN, history_with_lineage
 from barflow.plans.refresh import refresh as refresh_day
 from barflow.plans.tables import LoadTables
 from barflow.plans.template import parse_process_date
@@ -46,6 +48,10 @@ def _process_date(text: str) -> str:
     return parse_process_date(text).isoformat()
 
 
+def _run_or_all(text: str) -> int:
+    return EVERY_RUN if text == "all" else int(text)
+
+
 # Options that several commands share, as keyword arguments for argparse.
 _OPTIONS = {
     "--database": {"default": "barflow", "help": "catalog database of the tables (default: %(default)s)"},
@@ -64,6 +70,13 @@ _OPTIONS = {
     "--per-minute": {"type": float, "help": "most requests per minute (default: no limit)"},
     "--timeout": {"type": float, "default": 30.0, "help": "seconds to wait for an answer (default: %(default)s)"},
     "--landed": {"default": "responses", "help": "table for the answers (default: %(default)s)"},
+    "--fetch-id": {"help": "names the fetch; starting it again asks only for what is missing (default: today's date)"},
+    "--wave-size": {"type": int, "default": WAVE_SIZE, "help": "most requests a stop can cost (default: %(default)s)"},
+    "--attempts": {"type": int, "default": 2, "help": "most requests for one entry (default: %(default)s)"},
+    "--allowance": {"type": int, "help": "stop after so many requests (default: no limit)"},
+    "--load-id": {"help": "names the load; a load whose id the history has had already does nothing"},
+    "--outranks": {"type": _run_or_all, "default": NO_RUN, "help": "keep runs up to this, or 'all', off these keys"},
+    "--strict": {"action": "store_true", "help": "also count a row as invalid if no midpoint can be derived for it"},
     "--skip-invalid": {"action": "store_true", "help": "quarantine invalid rows instead of refusing the stage"},
     "--by-month": {"action": "store_true", "help": "match rows by symbol and calendar month instead of by key"},
     "--history-files": {"help": "Parquet files to start the history from"},
@@ -74,6 +87,7 @@ _OPTIONS = {
     "--table": {"required": True, "help": "table in the SQL database that BARFLOW_JDBC_URL names"},
     "--split-at": {"type": float, "nargs": "*", "default": [], "help": "midpoints that divide the read among tasks"},
     "version": {"help": "a name that the command `retired-versions` lists"},
+    "load_id": {"help": "an id that the command `loads` lists"},
     "name": {"help": "a name that the command `queries` lists"},
     "--data": {"required": True, "help": "folder with the datasets, each as <name>.parquet"},
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
@@ -81,6 +95,7 @@ _OPTIONS = {
 _TABLES = ("--database", "--location", "--history", "--stage")
 _LISTS = ("--watchlist", "--symbols")
 _SERVICE = ("--service", "--function", "--concurrency", "--per-minute", "--timeout", "--landed")
+_WAVES = ("--fetch-id", "--wave-size", "--attempts", "--allowance")
 
 _COMMANDS: list[tuple[Callable[[Arguments], str | None], Sequence[str]]] = []
 
@@ -103,19 +118,19 @@ def daily_load(args: Arguments) -> str:
     return _shown(daily.run_daily_load(responses, tables, args.series, args.process_date))
 
 
-@command(*_TABLES, *_LISTS, *_SERVICE, "--series")
+@command(*_TABLES, *_LISTS, *_SERVICE, *_WAVES, "--series")
 def live_load(args: Arguments) -> str:
     """Fetch every listed symbol from the quote service, then run the daily load."""
     service, tables = _service(args), _tables(args)
     watchlist, landed = _watchlist(tables, args), tables.warehouse.table(args.landed)
-    return _shown(daily.run_live_load(watchlist, service, landed, tables, args.series))
+    return _shown(daily.run_live_load(watchlist, service, landed, tables, args.series, _fetch(tables, args)))
 
 
-@command(*_TABLES, *_LISTS, *_SERVICE)
+@command(*_TABLES, *_LISTS, *_SERVICE, *_WAVES)
 def fetch(args: Arguments) -> None:
-    """Make one request per list entry, and store each answer or failure."""
+    """Request every list entry in waves, retry the failures, and store each entry's last answer or failure."""
     service, tables = _service(args), _tables(args)
-    staging.land_responses(_watchlist(tables, args), service, tables.warehouse.table(args.landed))
+    staging.land_responses(_watchlist(tables, args), service, tables.warehouse.table(args.landed), _fetch(tables, args))
 
 
 @command(*_TABLES, "--responses", "--series", "--process-date")
@@ -134,16 +149,23 @@ def stage_flat(args: Arguments) -> None:
     staging.log_preview(staging.stage_flat_bars(bars, tables.stage, args.process_date))
 
 
-@command(*_TABLES, "--skip-invalid", "--by-month")
+@command(*_TABLES, "--skip-invalid", "--by-month", "--strict", "--load-id", "--outranks")
 def load(args: Arguments) -> str:
     """Upsert the waiting stage into the history, and drop it."""
-    return loading.load_stage(_tables(args), args.skip_invalid, args.by_month).status
+    settings = {"strict": args.strict, "load_id": args.load_id, "outranks": args.outranks}
+    return loading.load_stage(_tables(args), args.skip_invalid, args.by_month, **settings).status
 
 
-@command(*_TABLES)
+@command(*_TABLES, "--load-id")
 def append(args: Arguments) -> None:
     """Add the stage's valid rows to the history without replacing any."""
-    loading.append_stage(_tables(args))
+    loading.append_stage(_tables(args), args.load_id)
+
+
+@command(*_TABLES, "--load-id")
+def delete_staged(args: Arguments) -> None:
+    """Remove every row whose key is in the stage from the history."""
+    loading.delete_staged_keys(_tables(args), args.load_id)
 
 
 @command(*_TABLES)
@@ -173,7 +195,8 @@ def load_backlog(args: Arguments) -> None:
 def catch_up(args: Arguments) -> None:
     """Take in all flat bars that landed by the end of the process date and are still waiting."""
     tables = _tables(args)
-    refresh_day(_input(tables, args.bars, "fetched_bars"), tables, parse_process_date(args.process_date))
+    landed = args.bars if "/" in args.bars else _input(tables, args.bars, "fetched_bars")
+    refresh_day(landed, tables, parse_process_date(args.process_date))
 
 
 @command(*_TABLES)
@@ -210,6 +233,13 @@ def deduplicate(args: Arguments) -> None:
     maintenance.deduplicate_history(_tables(args).history)
 
 
+@command(*_TABLES)
+def repair(args: Arguments) -> None:
+    """Mend the bars whose faults have an evident fix, remove the other faulty ones, and log both."""
+    tables = _tables(args)
+    repairs.repair_history(tables, tables.warehouse.append_only(f"{args.history}_repairs"))
+
+
 @command(*_TABLES)
 def drop_stale_labels(args: Arguments) -> None:
     """Remove the history's mid-month rows that a later label has superseded."""
@@ -264,21 +294,38 @@ def retired_versions(args: Arguments) -> None:
 
 @command(*_TABLES, "version")
 def restore(args: Arguments) -> None:
-    """Undo a bad load by making a retired version of the history the current one again."""
+    """Undo a repair or another rewrite by making a retired version of the history the current one again."""
     _tables(args).history.restore(args.version)
 
 
+@command(*_TABLES)
+def loads(args: Arguments) -> None:
+    """List the history's loads, oldest first: id, rows deleted, rows inserted and rows afterwards."""
+    for record in ChangeLog(_tables(args)).loads:
+        print(record["load_id"], record.get("n_deleted", 0), record.get("n_inserted", 0), record["n_rows"])
+
+
+@command(*_TABLES, "load_id")
+def undo(args: Arguments) -> None:
+    """Put the history back as a load found it. That load and the later ones stay on record, and keep their claims."""
+    tables = _tables(args)
+    tables.history.replace(ChangeLog(tables).before(args.load_id))
+
+
+@command(*_TABLES, "--symbols", "--output")
+def lineage(args: Arguments) -> None:
+    """Tell for every row of the history, or of some symbols, which load last wrote its key."""
+    traced = history_with_lineage(ChangeLog(_tables(args)))
+    _put_out(traced.where(traced["symbol"].isin(args.symbols)) if args.symbols else traced, args)
+
+
 @command("name", "--data", "--output")
 def query(args: Arguments) -> None:
     """Run a report, analysis, model or trial load on a data folder, which is left as it is."""
     run = named_queries().get(args.name)
     if run is None:
         raise BarflowError(f"there is no query named {args.name}")
-    result = run(_session(lasting_catalog=False), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _put_out(run(_session(lasting_catalog=False), args.data), args)
 
 
 @command()
@@ -352,6 +399,19 @@ def _service(args: Arguments) -> QuoteService:
     )
 
 
+def _fetch(tables: LoadTables, args: Arguments) -> Fetch:
+    attempts = tables.warehouse.append_only(f"{args.landed}_attempts")
+    fetch_id = args.fetch_id or parse_process_date(None).isoformat()
+    return Fetch(attempts, f"{args.run.__name__}-{fetch_id}", args.wave_size, args.attempts, args.allowance)
+
+
+def _put_out(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _shown(verdict: DataFrame) -> str:
     row = verdict.first()
     for name, value in row.asDict().items():

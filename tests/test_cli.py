@@ -40,8 +40,14 @@ def test_a_day_of_loading_and_repairing(run, warehouse, folder, capsys):
     capsys.readouterr()
     run("retired-versions")
     adopted, *later = capsys.readouterr().out.split()
-    assert len(later) == 3
+    assert len(later) == 2, "the repairs left versions behind, and the load none"
     assert [run("restore", adopted), run("restore", "unknown")] == [0, 1]
+    assert values(warehouse.table("quotes").read(), "symbol") == [("AAA",), ("AAA",), ("OLD",), ("OLD",)]
+    run("loads")
+    load_id, *counts = capsys.readouterr().out.split()
+    assert counts == ["0", "1", "4"]
+    assert run("lineage", "--symbols", "AAA") == 0 and load_id in capsys.readouterr().out
+    assert [run("undo", load_id), run("undo", "unknown")] == [0, 1]
     assert values(warehouse.table("quotes").read(), "symbol") == [("AAA",), ("OLD",), ("OLD",)]
 
 
