@@ -103,7 +103,8 @@ def test_a_late_row_never_undoes_a_newer_direct_load_but_a_newer_run_does(spark,
     stage(tables, D=0)
     delete_staged_keys(tables)
     take_in(bars(spark, bar("E", 1, 5), bar("B", 1, 6), bar("D", 1, 7), bar("C", 2, 8)), tables)
-    assert traced(tables) == [("A", 99, "stage", None), ("B", 98, "stage", None), ("C", 8, "run", 2), ("E", 5, "run", 1)]
+    spared = [("A", 99, "stage", None), ("B", 98, "stage", None)]
+    assert traced(tables) == [*spared, ("C", 8, "run", 2), ("E", 5, "run", 1)]
 
 
 def test_a_correction_rewrites_only_the_keys_of_its_late_rows(spark, tables):
@@ -147,7 +148,8 @@ def test_any_mix_of_loads_ends_like_a_plain_dictionary(spark, tables):
             for symbol, close in staged.items():
                 offer(symbol, (newest_run, turn), close, replaces=job is load_stage)
         else:
-            rows = [bar(chance.choice("ABCDEFGHIJKL"), chance.randint(1, 2 + turn // 3), next(closes)) for _ in range(9)]
+            symbols = chance.choices("ABCDEFGHIJKL", k=9)
+            rows = [bar(symbol, chance.randint(1, 2 + turn // 3), next(closes)) for symbol in symbols]
             job(bars(spark, *rows), tables)
             for row in rows:
                 offer(row["symbol"], (row["snapshot_id"], 0), row["request_id"])
