@@ -83,7 +83,9 @@ def test_a_third_of_outliers_does_not_move_the_estimate_and_equal_points_get_the
     estimator = RobustCovariance([0.01] * 3, n_starts=100)
     spread, equal = sorted(estimator.fit(points(spark, mixed, np.ones((5, 3)))).collect())
     assert spread.centre == pytest.approx([0, 0, 0], abs=0.1)
-    assert np.linalg.inv(np.reshape(spread.precision, (3, 3))) == pytest.approx(covariance, abs=0.2)
+    # With so many outliers the last step trims next to no clean point, but it still allows for trimming 2.5%.
+    widened = np.cov(mixed[:3000].T) * 0.975 / chi_square_share(chi_square_limit(0.975, 3), 5)
+    assert np.linalg.inv(np.reshape(spread.precision, (3, 3))) == pytest.approx(widened, abs=0.05)
     assert equal.centre == [1, 1, 1] and equal.precision == pytest.approx(np.eye(3).ravel() / 0.01**2)
 
 
