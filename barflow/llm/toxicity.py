@@ -22,7 +22,6 @@ from barflow.llm.arrays import lookup, mix, run_starts, small_batches, text_slic
 from barflow.llm.words import ALPHANUMERIC, Words
 
 MAX_LABELLED = 40_000
-MAX_TERMS = 100_000
 PRIOR_MASS = 2.0
 MIN_LOG_ODDS = 2.0
 STEM_BYTES = 5
@@ -75,13 +74,11 @@ class ToxicityModel:
     slope: float = 0.0
 
     @classmethod
-    def fit(
-        cls, documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_terms: int = MAX_TERMS
-    ) -> "ToxicityModel":
+    def fit(cls, documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> "ToxicityModel":
         """Learn from the `text` of documents for which `labels` has `toxic` 0 or 1.
 
-        At most `max_labelled` labels are used, chosen by a hash of their `doc_id`, and the model keeps the
-        `max_terms` most significant terms. Other label values are ignored, and conflicting ones count as
+        At most `max_labelled` labels are used, chosen by a hash of their `doc_id`, and the model keeps every
+        significant term of those documents. Other label values are ignored, and conflicting ones count as
         toxic. Without toxic words to learn, as with one class, every document scores the smoothed share of
         toxic labels. Without any labels, that is below 0.5.
         """
@@ -90,7 +87,7 @@ class ToxicityModel:
         chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
         examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
-        uncalibrated = cls._from_counts(materialize(_term_counts(examples)), max_terms)
+        uncalibrated = cls._from_counts(materialize(_term_counts(examples)))
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
@@ -124,7 +121,7 @@ class ToxicityModel:
         return judge(text)
 
     @classmethod
-    def _from_counts(cls, counts: DataFrame, max_terms: int) -> "ToxicityModel":
+    def _from_counts(cls, counts: DataFrame) -> "ToxicityModel":
         n_clean, n_toxic = F.col("n_clean"), F.col("n_toxic")
         clean, toxic, n_terms = (n or 0 for n in counts.agg(F.sum(n_clean), F.sum(n_toxic), F.count("*")).first())
         totals = np.array([clean, toxic]) + 1.0
@@ -134,7 +131,7 @@ class ToxicityModel:
         enriched = (n_toxic / totals[1] + PRIOR_MASS / totals.sum()) / (n_clean / totals[0] + PRIOR_MASS / totals.sum())
         # A likelihood-ratio test that less than one of all the terms would pass by chance.
         significant = counts.where((surprise > math.log(n_terms + 1)) & (F.log(enriched) >= MIN_LOG_ODDS))
-        lexicon = significant.orderBy(surprise.desc(), "term").limit(max_terms).toArrow().sort_by("term")
+        lexicon = significant.toArrow().sort_by("term")
         term_counts = np.column_stack([lexicon["n_clean"].to_numpy(), lexicon["n_toxic"].to_numpy()])
         return cls(lexicon["term"].to_numpy(), term_counts, totals, term_counts[:, 1].sum() / totals[1])
 
