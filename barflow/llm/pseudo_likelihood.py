@@ -5,8 +5,10 @@ neighbours on both sides. The model is learned from the corpus itself. Its vocab
 counts of all words. Then a fixed share of the words of every document is masked, and the network
 learns to predict them in a few rounds: each shard trains a copy, and Spark averages the copies.
 
-The network predicts the frequent words singly and the rare ones as a class. Within that class a word is
-as likely as its own count makes it. The counts stay in a Spark table, which grows with the corpus.
+The network knows the frequent words singly. All others are hashed into small classes, each with an embedding and
+an output of its own, so a rare word is told from other rare words both as context and as the word to predict.
+Within its class a word is as likely as its own count makes it. The counts stay in a Spark table, and both they
+and the number of classes grow with the corpus.
 """
 
 import math
@@ -31,13 +33,18 @@ _SLICES_PER_COUNT = 8
 
 @dataclass(frozen=True)
 class Training:
-    """The network knows `n_words` words and sees `reach` on each side.
+    """The network knows `n_words` words singly and sees `reach` on each side.
+
+    It has a class for every `words_per_class` other words that repeat. Beyond `max_classes`, which bounds
+    the memory of a task, the classes get fuller.
 
     A word is masked with chance `mask_rate`, and learned in one of `n_rounds`. A larger corpus gets
     more shards in each round, not larger ones.
     """
 
     n_words: int = 128**2 - 1
+    words_per_class: int = 4
+    max_classes: int = 255**2 - n_words
     reach: int = 2
     embedding_size: int = 16
     hidden_size: int = 31
@@ -51,16 +58,21 @@ class Training:
 class MaskedModel:
     """Tokens are runs of letters and digits, with A to Z lower-cased.
 
-    The network knows the most frequent ones, whose hashes are `vocabulary`. It predicts all others as
-    one class, which the corpus uses `n_rare` times, and each gets the share of those uses that are its own.
+    The network knows the most frequent ones, whose hashes are `vocabulary`. Any other belongs to one of the
+    classes, whose words the corpus uses `class_counts` times, and gets the share of those uses that are its own.
     `counts` has the `count` of every repeated `word`. Any other, even one never seen, counts once.
     """
 
     vocabulary: np.ndarray
-    n_rare: int
+    class_counts: np.ndarray
     counts: DataFrame
     network: WindowNetwork
 
+    @property
+    def n_rare(self) -> int:
+        """How often the corpus uses a word beyond the vocabulary."""
+        return int(self.class_counts.sum())
+
     @classmethod
     def fit(cls, documents: DataFrame, training: Training = Training()) -> "MaskedModel":
         """Learn from every `text`. Null and empty texts teach nothing, and a repeated text counts each time.
@@ -68,13 +80,19 @@ class MaskedModel:
         `doc_id` only helps to choose the masked words. A corpus without words gives a model that knows none.
         """
         counts = materialize(_word_counts(documents))
-        n_tokens = counts.agg(F.sum("count")).first()[0] or 0
-        repeated = counts.where(F.col("count") > 1)
-        frequent = repeated.orderBy(F.desc("count"), "word").limit(training.n_words).toArrow()
-        known_counts = frequent["count"].to_numpy()
-        all_counts = np.append(n_tokens - known_counts.sum(), known_counts)
+        is_repeated = F.col("count") > 1
+        n_tokens, n_repeated = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(is_repeated)).first()
+        frequent = counts.where(is_repeated).orderBy(F.desc("count"), "word").limit(training.n_words).toArrow()
+        vocabulary, known_counts = (frequent[name].to_numpy() for name in ("word", "count"))
+
+        n_classes = min(training.max_classes, (n_repeated - len(vocabulary)) // training.words_per_class + 1)
+        classes, uses = counts.groupBy(F.pmod("word", F.lit(n_classes))).agg(F.sum("count")).toArrow().columns
+        class_counts = np.zeros(n_classes, np.int64)
+        class_counts[classes.to_numpy()] = uses.to_numpy()
+        np.subtract.at(class_counts, vocabulary % n_classes, known_counts)
+        all_counts = np.append(class_counts, known_counts)
         network = WindowNetwork.initial(all_counts, training.reach, training.embedding_size, training.hidden_size)
-        model = cls(frequent["word"].to_numpy(), max(1, int(all_counts[0])), repeated, network)
+        model = cls(vocabulary, class_counts, counts.where(is_repeated), network)
 
         n_shards = max(1, math.ceil(n_tokens * training.mask_rate / training.n_rounds / training.windows_per_shard))
         masked = materialize(model._masked_windows(documents, training.mask_rate))
@@ -94,7 +112,7 @@ class MaskedModel:
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
                 words = Words.of(batch["text"], ALPHANUMERIC)
-                is_rare = self._numbers(words) == 0
+                is_rare = self._numbers(words) < len(self.class_counts)
                 rare_offsets = offsets_of(np.bincount(words.rows[is_rare], minlength=len(batch)))
                 totals = np.bincount(words.rows, self.log_probabilities(words), len(batch))
                 yield pa.record_batch(
@@ -125,17 +143,20 @@ class MaskedModel:
     def log_probabilities(self, words: Words) -> np.ndarray:
         """The part of the scores that needs no join: a rare word still lacks the logarithm of its count."""
         windows = self._windows(words, np.arange(len(words.starts)))
-        return self.network.log_probabilities(windows) - (windows[:, 0] == 0) * math.log(self.n_rare)
+        shared_by = np.append(np.log(np.maximum(self.class_counts, 1)), 0.0)
+        return self.network.log_probabilities(windows) - shared_by.take(windows[:, 0], mode="clip")
 
     def __getstate__(self) -> dict:
         """Tasks get the model without its table of counts, which only Spark reads."""
         return {**self.__dict__, "counts": None}
 
     def _numbers(self, words: Words) -> np.ndarray:
-        return pc.index_in(words.hashes, value_set=pa.array(self.vocabulary)).fill_null(-1).to_numpy() + 1
+        """The classes are numbered first, and then the words of the vocabulary."""
+        places = pc.index_in(words.hashes, value_set=pa.array(self.vocabulary)).fill_null(-1).to_numpy()
+        return np.where(places < 0, words.hashes % len(self.class_counts), places + len(self.class_counts))
 
     def _windows(self, words: Words, at: np.ndarray) -> np.ndarray:
-        """Number the words at these places and their neighbours. Rare words are 0."""
+        """Number the words at these places and their neighbours."""
         numbers, reach = self._numbers(words), self.network.reach
         spaced_at = np.arange(len(numbers)) + reach * (words.rows + 1)
         spaced = np.full(len(numbers) + reach * (len(words.counts) + 1), self.network.edge, self._number_type)

@@ -20,7 +20,7 @@ BATCH = 2048
 class WindowNetwork:
     """All `weights` lie in one flat array, so that copies trained apart can be averaged.
 
-    Words are numbered from 0, most frequent first. The number after the last stands for the edge of a text.
+    Words are numbered from 0, those of like frequency together. The number after the last is the edge of a text.
     """
 
     n_groups: int

@@ -81,3 +81,30 @@ def test_any_corpus_gives_a_model_with_finite_scores(spark, rows):
     model = MaskedModel.fit(documents(spark, rows))
     assert model.score(documents(spark, rows)).count() == len(rows)
     assert np.isfinite(token_scores(model, "a repeated row of news")).all()
+
+
+def test_words_beyond_the_vocabulary_act_as_context_and_are_chosen_by_it(spark):
+    chance, pairs = random.Random(13), ["the salt pepper", "the bread butter"]
+    rare = " ".join(f"rare{number}" for number in range(100))
+    rows = [(number, " ".join(chance.choices(pairs, k=100))) for number in range(100)] + [(100, rare), (101, rare)]
+    model = MaskedModel.fit(documents(spark, rows), Training(n_words=1, words_per_class=1, mask_rate=0.8))
+    assert (len(model.vocabulary), len(model.class_counts)) == (1, 105)
+    for cue, fitting, other in [("salt", "pepper", "butter"), ("bread", "butter", "pepper")]:
+        likely, unlikely = (token_scores(model, f"the {cue} {word} the")[2] for word in (fitting, other))
+        assert likely > unlikely + math.log(20)
+
+
+def test_scores_equal_a_plain_pass_through_the_network_word_by_word(spark, model):
+    text, n_classes = f"{sentences(random.Random(14), 4)} once3 unseen", len(model.class_counts)
+    embeddings, hidden, group_weights, word_weights = model.network._layers(model.network.weights.astype(float))
+    known = {word: n_classes + place for place, word in enumerate(model.vocabulary)}
+    numbers = [known.get(word, word % n_classes) for word in Words.of(pa.array([text]), ALPHANUMERIC).hashes]
+    padded, total = [model.network.edge] * 2 + numbers + [model.network.edge] * 2, 0.0
+    for at, number in enumerate(numbers):
+        around = embeddings[padded[at : at + 2] + padded[at + 3 : at + 5]]
+        state = np.append(np.tanh(np.append(around, 1) @ hidden), 1)
+        group, place = divmod(number, model.network.n_groups)
+        for odds, chosen in ((np.exp(state @ group_weights), group), (np.exp(state @ word_weights[group]), place)):
+            total += math.log(odds[chosen] / odds.sum())
+        total -= math.log(model.class_counts[number]) if number < n_classes else 0
+    assert scores_of(spark, model, [text])[0].log_likelihood == pytest.approx(total, rel=1e-4)
