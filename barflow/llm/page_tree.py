@@ -10,8 +10,11 @@ CONTAINERS = frozenset(
     "article main section div header footer nav aside form menu dialog figure details address center "
     "fieldset ul ol dl table hgroup search".split()
 )
-WITHOUT_TEXT = frozenset("script style title textarea noscript template iframe noembed noframes svg".split())
-CONTROLS = frozenset("button select option label datalist object video audio canvas".split())
+WITHOUT_TEXT = frozenset(
+    "script style title textarea noscript template iframe noembed noframes svg object video audio canvas".split()
+)
+SELF_CLOSING = frozenset("svg object video audio canvas".split())
+CONTROLS = frozenset("button select option label datalist".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
 ENDED_BY = {
@@ -105,7 +108,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
             end_block()
         elif is_end:
             muted_by, in_link = None if tag == muted_by else muted_by, in_link and tag != "a"
-        elif tag in WITHOUT_TEXT and not (tag == "svg" and attributes.endswith("/")):
+        elif tag in WITHOUT_TEXT and not (tag in SELF_CLOSING and attributes.endswith("/")):
             end_tag = _END_TAGS[tag].search(html, position)
             position = end_tag.end() if end_tag else len(html)
         elif tag and tag not in EMPTY:

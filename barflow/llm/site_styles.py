@@ -2,7 +2,8 @@
 
 The pages of a host are merged into one tree by the paths of their elements. At each node, entropy
 measures how much the pages differ: in presentation, the sequence of its children, and in content, its
-text. What hardly differs is the site's template, and such branches are removed from every page.
+text. What hardly differs is the site's template, and such branches are removed from every page. Only
+within the article, the branch that holds most of what does differ, do fixed headings and tables stay.
 
 Entropy cannot tell an article from other things that differ on each page, such as reader comments or
 rotating adverts, nor anything about a site with a page or two. So an element that the markup itself
@@ -15,6 +16,7 @@ size is spread over all tasks, and every node is judged however few of the host'
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,14 +37,23 @@ MAX_LINKED_SHARE = 0.7
 
 # Tags, and words of class names, ids and roles, that declare an element not to be the article.
 NOISE_TAGS = frozenset("nav aside footer form menu dialog search".split())
-WRAPPER_TAGS = frozenset("div section form article main center table tr td".split())
 NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice "
     "popup modal newsletter subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs pagination "
     "sidebar widget related recommended share sharing social comment comments reply replies respond discussion "
     "footer copyright masthead contentinfo complementary".split()
 )
-_NAME_WORDS, _DIGITS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), re.compile("[0-9]+")
+# Words that tell only a shape or a place, that begin the name of a state or a topic, and that mean the article.
+LAYOUT_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container content form group icons inner item items "
+    "left links list main media outer panel posts primary right secondary section slot stories thread top unit "
+    "wrap wrapper".split()
+)
+QUALIFYING_NAMES = frozenset("has with without no is tag category".split())
+ARTICLE_NAMES = frozenset("article post entry story".split())
+WRAPPER_TAGS = frozenset("div section form article main center table tr td".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_NAME_WORDS, _DIGITS = re.compile("[A-Z]?[a-z]{2,}|[A-Z][a-z]|[A-Z]{2,}(?![a-z])"), re.compile("[0-9]+")
 _ROOT = 0
 _NODE = ["host", "node"]
 _FEATURES = pa.list_(
@@ -57,7 +68,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
 
     Every row is kept, with its other columns. An existing `text` column is replaced. A null or empty page
     has an empty text. Pages with the same text count once, so copies of an article do not make it
-    template. A page whose `url` is null or has no host is judged by its markup alone.
+    template. A page whose `url` is null or has no host is judged by its markup alone. An empty table
+    gives an empty one.
     """
     address, noisy = unused_name(pages, "address"), unused_name(pages, "noisy")
     templates = materialize(template_nodes(pages, min_importance)).toDF(address, noisy)
@@ -207,7 +219,7 @@ def _features(html: str) -> tuple[int, list[tuple]]:
     features = [(node, parents[node], True, _hashed(repr(sorted(style))), 0) for node, style in styles.items()]
     for block in blocks:
         node = nodes[block.element]
-        features.append((node, parents[node], False, _hashed(_DIGITS.sub("0", block.text)), len(block.text)))
+        features.append((node, parents[node], False, _hashed(block.text), len(block.text)))
     return _hashed("\n".join(block.text for block in blocks)), features
 
 
@@ -217,7 +229,35 @@ def _main_text(html: str, noisy: set[int]) -> str:
     for element, node in nodes.items():
         if node in noisy or element.parent in removed:
             removed.add(element)
-    return "\n\n".join(block.text for block in blocks if block.element not in removed)
+    body = _article_span(blocks, list(nodes), removed) if removed else range(0)
+    return "\n\n".join(block.text for at, block in enumerate(blocks) if at in body or block.element not in removed)
+
+
+def _article_span(blocks: list[Block], elements: list[Element], removed: set[Element]) -> range:
+    """Find the blocks from the article's first important one to its last, or to the end of its last table.
+
+    The article is the smallest branch with most of the important text and, unless only the page has one, a heading.
+    """
+    sizes, has_heading = Counter(), set()
+    for block in blocks:
+        sizes[block.element] += len(block.text) * (block.element not in removed)
+    for element in reversed(elements[1:]):
+        sizes[element.parent] += sizes[element]
+        if element in has_heading or (element.tag in HEADINGS and sizes[element]):
+            has_heading.add(element.parent)
+    around = [element for element in reversed(elements[1:]) if 2 * sizes[element] > sizes[elements[0]]]
+    if not around:
+        return range(0)
+
+    inside, in_table = {next((element for element in around if element in has_heading), around[0])}, set()
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+            if element.tag == "table" or element.parent in in_table:
+                in_table.add(element)
+    ends = (inside - removed) | in_table
+    places = [at for at, block in enumerate(blocks) if block.element in ends]
+    return range(places[0], places[-1] + 1)
 
 
 def _read(html: str) -> tuple[list[Block], dict[Element, int]]:
@@ -228,17 +268,20 @@ def _read(html: str) -> tuple[list[Block], dict[Element, int]]:
     for element in elements[1:]:
         if element.parent not in nodes or element.hidden:
             continue
-        if _is_declared_noise(element, element.parent in in_article) and element not in wrappers:
-            continue
-        if element.parent in in_article or element.tag in ("article", "main"):
+        subjects = _subjects(element.names) | {element.tag}
+        is_title = "header" in subjects and _names_article(f"{element.names} {element.parent.names}")
+        if element.parent in in_article or element.tag in ("article", "main") or is_title:
             in_article.add(element)
+        is_site_header = "header" in subjects and element not in in_article
+        if (element.tag in NOISE_TAGS or subjects & NOISE_NAMES or is_site_header) and element not in wrappers:
+            continue
         # Sibling paragraphs are one node, since their number varies. Other siblings are told apart by their order.
         label = f"{element.tag} {_DIGITS.sub('', element.names)}"
         siblings[element.parent, label] += element.tag not in PARAGRAPHS
         nodes[element] = _hashed(f"{nodes[element.parent]} {label} {siblings[element.parent, label]}")
 
     def is_menu(block: Block) -> bool:
-        is_prose = block.element in in_article and (block.element.tag == "p" or block.element.tag.startswith("h"))
+        is_prose = block.element in in_article and (block.element.tag == "p" or block.element.tag in HEADINGS)
         return not is_prose and block.n_linked > MAX_LINKED_SHARE * len(block.text)
 
     kept = [block for block in blocks if block.element in nodes and not is_menu(block)]
@@ -248,23 +291,35 @@ def _read(html: str) -> tuple[list[Block], dict[Element, int]]:
 
 
 def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Find the elements around the article. Names such as `has-sidebar` do not make those noise."""
+    """Find the elements around the article, which are no noise whatever they are called."""
     sizes, has_title, has_article = Counter(), set(), set()
     for block in blocks:
         sizes[block.element] += len(block.text)
+    title = min((element for element in elements if element.tag in HEADINGS), key=attrgetter("tag"), default=None)
     for element in reversed(elements[1:]):
         sizes[element.parent] += sizes[element]
-        if element.tag == "h1" or element in has_title:
+        if element.tag == "h1" or element is title or element in has_title:
             has_title.add(element.parent)
         if element.tag == "main" or (element.tag == "article" and element in has_title) or element in has_article:
             has_article |= {element, element.parent}
-    has_most = {element for element in has_title if 2 * sizes[element] > sizes[elements[0]]}
+    # Some frameworks put a form around the whole page.
+    may_wrap = has_title | {element for element in elements if element.tag == "form"}
+    has_most = {element for element in may_wrap if 2 * sizes[element] > sizes[elements[0]]}
     return {element for element in has_article | has_most if element.tag in WRAPPER_TAGS}
 
 
-def _is_declared_noise(element: Element, in_article: bool) -> bool:
-    words = {word.lower() for word in _NAME_WORDS.findall(element.names)} | {element.tag}
-    return element.tag in NOISE_TAGS or not words.isdisjoint(NOISE_NAMES) or ("header" in words and not in_article)
+def _subjects(names: str) -> set[str]:
+    """Tell what an element's names say it is: `comment-list` is comments, but `related-work` is work."""
+    subjects = set()
+    for name in names.split():
+        words = [word.lower() for word in _NAME_WORDS.findall(name)]
+        if words and words[0] not in QUALIFYING_NAMES:
+            subjects.update([word for word in words if word not in LAYOUT_NAMES][-1:])
+    return subjects
+
+
+def _names_article(names: str) -> bool:
+    return any(word.lower() in ARTICLE_NAMES for word in _NAME_WORDS.findall(names))
 
 
 def _hashed(text: str) -> int:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from barflow.llm import queries
+from barflow.llm import queries, site_styles
 from barflow.llm.datasets import read_corpus
 from barflow.llm.page_tree import parse_page
 from barflow.llm.site_styles import extract_main_text
@@ -107,7 +107,64 @@ def test_a_short_article_survives_the_names_of_what_surrounds_it(spark):
     assert extract_main_text(pages(spark, [(1, None, html, None)])).first().text == "Brief\n\nVery."
 
 
-def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
+def test_words_in_names_do_not_cost_an_article_its_text(spark):
+    story = "<h2>Title</h2><p>The story, told at some length.</p>"
+    htmls = [
+        f'<article class="post tag-social-media">{story}</article>',
+        f'<div class="content has-sidebar">{story}</div><div class="sidebar-left">More</div>',
+        f'<header><h1>Site</h1></header><form id="aspnetForm">{story}<div class="ad-728x90">Buy</div></form>',
+        f'<div class="main-sidebar">{story}</div>',
+        f'<article><section id="related-work">{story}</section><div class="relatedPosts">Also</div></article>',
+        story.replace("<h2>", '<h2 id="social-history">') + "<video><p>Your browser is too old.</p></video>",
+        story.replace("<h2>", '<div class="post-header"><h2>').replace("</h2>", "</h2></div><article>"),
+        f'{story}<ol class="comment-list"><h2>Comments</h2><li>{"A very long reply. " * 20}</ol>',
+    ]
+    rows = [(number, None, html, None) for number, html in enumerate(htmls)]
+    expected = dict.fromkeys(range(len(htmls)), "Title\n\nThe story, told at some length.")
+    assert dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect()) == expected
+
+
+def test_fixed_headings_and_tables_of_numbers_stay_inside_an_article(spark):
+    chance, rows, expected = random.Random(9), [], {}
+    slogan = f"<div>{letters(chance, 30)}</div>"
+    for number in range(30):
+        title, method = letters(chance, 3), letters(chance, 60)
+        amounts = ["Flour", f"{chance.randrange(900)} g", "Salt", "1 pinch"]
+        listed = "<h2>Ingredients</h2><table><tr><td>{}<td>{}<tr><td>{}<td>{}</table>".format(*amounts)
+        sections = [(listed, ["Ingredients", *amounts]), (f"<h2>Method</h2><p>{method}</p>", ["Method", method])]
+        (first, first_blocks), (second, second_blocks) = sections[:: (-1) ** number]
+        html = f"{slogan}<div><h1>{title}</h1>{first}{second}<div>Print this recipe</div></div>{slogan}"
+        rows.append((number, "https://recipes.example/", html, None))
+        expected[number] = "\n\n".join([title, *first_blocks, *second_blocks])
+    assert dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect()) == expected
+
+
+def test_importance_equals_a_plain_recursion_over_the_tree(spark):
+    chance = random.Random(10)
+    parents = [None, *(chance.randrange(max(0, node - 4), node) for node in range(1, 30))]
+    nodes = [
+        ("host", node, parent, chance.randint(1, 4), chance.random(), chance.random(), chance.randrange(50))
+        for node, parent in enumerate(parents)
+    ]
+
+    def branch(node: int) -> tuple[int, float, float]:
+        *_, n_styles, presentation, content, n_chars = nodes[node]
+        below = [branch(child) for child, parent in enumerate(parents) if parent == node]
+        size, varying, weighted = map(sum, zip((n_chars, content * n_chars, content * n_chars), *below))
+        kept = site_styles.ATTENUATION**n_styles if below else 1
+        return size, varying, (1 - kept) * presentation * size + kept * weighted
+
+    schema = "host string, node long, parent long, n_styles long, presentation double, content double, n_chars long"
+    combined = site_styles._combined(spark.createDataFrame(nodes, schema))
+    assert sorted(values(combined, "node", "size", "varying", "weighted")) == [
+        pytest.approx((node, *branch(node))) for node in range(30)
+    ]
+
+
+@pytest.mark.parametrize("noise_names", [site_styles.NOISE_NAMES, frozenset()], ids=["with names", "without names"])
+def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir, monkeypatch, noise_names):
+    monkeypatch.setattr(site_styles, "NOISE_NAMES", noise_names)
+
     def article(html: str) -> str:
         parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", html)[1])
         return "\n\n".join(filter(None, (" ".join(unescape(part).split()) for part in parts)))
