@@ -38,7 +38,12 @@ def _creative_commons(code: str, name: str) -> list[str]:
 def _whole_texts() -> dict[str, str]:
     folder = files(__package__) / "licence_texts"
     texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
-    return texts | {"AGPL-3.0": _affero(texts["GPL-3.0"])}
+    return texts | {"AGPL-3.0": _affero(texts["GPL-3.0"]), "LGPL-2.0": _library(texts["LGPL-2.1"])}
+
+
+def _library(lesser: str) -> str:
+    """Version 2.1 changed little of version 2 but its name."""
+    return re.sub("(?i)lesser", "Library", lesser).replace("2.1", "2").replace("February 1999", "June 1991")
 
 
 def _affero(gpl: str) -> str:
@@ -90,6 +95,7 @@ _PASSAGES = {
     ],
     "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991"),
     "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007"),

@@ -4,6 +4,7 @@ Passages that may state a licence are compared with templates by the cosine of t
 vectors, as a join on terms. Each distinct passage is compared once, however many files carry it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -24,6 +25,11 @@ _CUE = r"(?i)licen[cs]|rights reserved|permission|redistribut|public domain|crea
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:/[/*]++|\*++/?|#++|--++|;++|%++|<!--)[ \t\r]*+"
 _BLANK_LINE = r"\n[ \t\r]*+\n"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:/[/*]|[*#;%]|--)[^\n]*+\n?+)++"
+_DECLARATION = r"(?i)\blicen[cs]ed\s++under\b|\b(?:released|distributed)\s++under\s++(?:\S++\s++){0,8}?licen[cs]e"
+_TAG = r"SPDX-License-Identifier:[ \t]*+([(\w][\w.+() -]*[\w+)])"
+_TAG_OPERATORS = r"(?i)[()]|\s(?:AND|OR|WITH)\s|\s"
+_TAG_SUFFIXES = r"-only\b|-or-later\b|\+"
+_VERSION = r"(?i)(?:\bv(?:ersion|\.)?\s*+|(?<![\d.])(?=\d\.\d))(\d(?:\.\d++)?+)(?!\.?\d)"
 _SENTENCE_END = r"\n|(?<=[.!?]) (?=[A-Z])"
 
 
@@ -37,14 +43,18 @@ def scan_licences(
     a match inherits from the nearest directory of its repository that has a licence file. One that matches
     nothing passes on `NOASSERTION`. `origin` is `own`, `inherited` or `none`; with `none` the rest is null.
 
-    Returns one row per input row. A null or empty text has no licence of its own. A file with a null
-    path or repository neither inherits nor passes anything on. Rows that share a path are judged apart.
+    A file that states terms of its own never inherits. It gets `NOASSERTION` if they match no template, or name
+    another version than the template's. An SPDX tag that joins several known licences is returned as written.
+
+    Returns one row per input row, so none for an empty table. A null or empty text has no licence of its own. A
+    file with a null path or repository neither inherits nor passes anything on. Rows with one path are judged apart.
     """
     path, text = F.col("path"), F.col("text")
     is_licence_file = F.coalesce(path.rlike(_LICENCE_FILE), F.lit(False))
     passages = F.when(text.rlike(_CUE), _passages(text, is_licence_file)).alias("passages")
     key = F.struct("repo", "path", F.xxhash64("text").alias("hash")).alias("key")
-    scanned = materialize(files.select(key, is_licence_file.alias("is_licence_file"), passages))
+    read = files.select(key, is_licence_file.alias("is_licence_file"), passages)
+    scanned = materialize(read.withColumn("stated", _stated(F.array_join("passages", "\n"), list(templates))))
 
     carried = scanned.select("key", F.explode("passages").alias("passage"))
     matches = _best_templates(carried.select("passage").distinct(), templates, min_similarity)
@@ -53,9 +63,9 @@ def scan_licences(
 
     repo, path = F.col("key.repo"), F.col("key.path")
     directory = F.when(repo.isNotNull(), F.regexp_extract(path, r"(?s)^(?:\.?/)*+(.*/)?", 1))
-    placed = materialize(
-        scanned.drop("passages").join(own, "key", "left").withColumns({"repo": repo, "directory": directory})
-    )
+    # A tag that no template covers comes before any match, and a bare declaration only before a reservation of rights.
+    settled = {"own": F.least("own", "stated"), "repo": repo, "directory": directory}
+    placed = materialize(scanned.join(own, "key", "left").withColumns(settled).drop("passages", "stated"))
     joined = balanced_join(placed, _directory_licences(placed), ["repo", "directory"], "left")
 
     has_own = F.col("own").isNotNull() | F.col("is_licence_file")
@@ -82,6 +92,28 @@ def _passages(text: Column, is_licence_file: Column) -> Column:
     return F.array_distinct(F.filter(passages, lambda passage: passage.rlike(_CUE)))
 
 
+def _stated(text: Column, known: list[str]) -> Column:
+    """Make a match of a text's SPDX tag or its bare declaration of some licence, or null."""
+    tag = F.regexp_extract(text, _TAG, 1)
+    names = F.array_remove(F.split(F.regexp_replace(tag, _TAG_SUFFIXES, ""), _TAG_OPERATORS), "")
+    return (
+        F.when(F.exists(names, lambda name: ~name.isin(known)), _match(F.lit(UNRECOGNISED), F.lit(-math.inf)))
+        .when(F.size(names) > 1, _match(tag, F.lit(-math.inf)))
+        .when(F.size(names) == 1, _match(F.get(names, 0), F.lit(0.0)))
+        .when(text.rlike(_DECLARATION), _match(F.lit(UNRECOGNISED), F.lit(0.0)))
+    )
+
+
+def _match(licence: Column, unexplained: Column, similarity: Column | None = None) -> Column:
+    """Build a struct that sorts the best match first."""
+    return F.struct(
+        (licence == RESERVATION).alias("is_last_resort"),
+        unexplained.alias("unexplained"),
+        licence.alias("licence"),
+        F.lit(similarity).cast("double").alias("similarity"),
+    )
+
+
 def _terms(text: str) -> Column:
     """Words and version numbers, and each two of them in a row. Years say nothing about a licence."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), "licenc", "licens"), r"\b(19|20)\d\d\b", "")
@@ -94,7 +126,7 @@ def _terms(text: str) -> Column:
 
 
 def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
-    """Give the hash of each passage that resembles a template its `match`, a struct that sorts the best first."""
+    """Give the hash of each passage that resembles a template its `match`."""
     wordings = [
         (name, text) for name, texts in templates.items() for text in (*texts, f"SPDX-License-Identifier: {name}")
     ]
@@ -132,14 +164,15 @@ def _best_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]],
     products = products.agg(F.sum(F.col("own_weight") * F.col("weight")).alias("product")).join(lengths, "passage")
 
     similarity = F.round(F.col("product") / F.col("length") / F.col("norm"), 9)
-    closest = F.min(F.struct((-similarity).alias("distance"), "licence", "norm")).alias("closest")
-    best = products.where(similarity >= min_similarity).groupBy("passage").agg(closest).select("passage", "closest.*")
-    match = F.struct(
-        (F.col("licence") == RESERVATION).alias("is_last_resort"),
-        F.round(F.col("distance") * F.col("norm"), 9).alias("unexplained"),
-        "licence",
-        (-F.col("distance")).alias("similarity"),
-    )
+    versions = F.array_distinct(F.regexp_extract_all("passage", F.lit(_VERSION)).cast("array<double>"))
+    named = passages.select(F.xxhash64("passage").alias("passage"), versions.alias("versions"))
+    version = F.regexp_extract("licence", r"-(\d+\.\d+)$", 1).try_cast("double")
+    conflicts = ((F.size("versions") > 0) & ~F.array_contains("versions", version)).eqNullSafe(True)
+    closest = F.min(F.struct(conflicts.alias("conflicts"), (-similarity).alias("distance"), "licence", "norm"))
+    similar = products.where(similarity >= min_similarity).join(named, "passage")
+    best = similar.groupBy("passage").agg(closest.alias("closest")).select("passage", "closest.*")
+    licence = F.when(F.col("conflicts"), UNRECOGNISED).otherwise(F.col("licence"))
+    match = _match(licence, F.round(F.col("distance") * F.col("norm"), 9), -F.col("distance"))
     return materialize(best.select("passage", match.alias("match")))
 
 

@@ -1,7 +1,9 @@
 """The files and their copyright holders are made up for the test, except the real ones in `licence_files`."""
 
 import math
+import random
 import textwrap
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -75,3 +77,51 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     passage, template = [twice * in_one, 1, in_one, in_none], [in_one, 1, in_one, 0]
     cosine = sum(x * y for x, y in zip(passage, template)) / math.hypot(*passage) / math.hypot(*template)
     assert (found.licence, found.similarity) == ("A", pytest.approx(cosine))
+
+
+def test_a_file_that_states_other_terms_inherits_nothing(spark):
+    expected = {
+        "// SPDX-License-Identifier: BUSL-1.1": "NOASSERTION",
+        "/* SPDX-License-Identifier: MIT AND GPL-3.0 */": "MIT AND GPL-3.0",
+        "<!-- SPDX-License-Identifier: (MIT OR SSPL-1.0) -->": "NOASSERTION",
+        "# SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "# All rights reserved.\n# Licensed under the Elastic License": "NOASSERTION",
+        "Licensed under the Apache License, Version 1.1.": "NOASSERTION",
+        "Licensed under CC BY-NC 3.0.": "NOASSERTION",
+        TEMPLATES["GPL-2.0"][2].replace("GNU General", "GNU Library General"): "LGPL-2.0",
+        "Example 3.1.4, version 7, is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "The report was released under pressure.": "MIT",
+    }
+    rows = [("r", "LICENSE", TEMPLATES["MIT"][-1]), *(("r", f"{n}.txt", text) for n, text in enumerate(expected))]
+    found = dict(scan_licences(files(spark, rows)).select("path", "licence").collect())
+    assert {text: found[path] for _, path, text in rows[1:]} == expected
+
+
+def test_every_match_is_the_closest_template_by_a_plain_cosine_and_ties_go_to_the_first(spark):
+    chance = random.Random(1)
+
+    def wording() -> str:
+        return " ".join([*chance.choices(["red", "green", "blue", "grey", "pink"], k=chance.randint(1, 6)), "license"])
+
+    def terms(text: str) -> Counter:
+        words = text.split()
+        return Counter([*words, *zip(words, words[1:])])
+
+    templates = {name: wording() for name in "abcd"}
+    templates["e"] = templates["b"]
+    own_terms = [terms(text) + terms(f"spdx license identifier {name}") for name, text in templates.items()]
+
+    def unit_vector(text: str) -> dict:
+        rarity = {term: 1 + math.log(6 / (1 + sum(term in own for own in own_terms))) for term in terms(text)}
+        weights = {term: (1 + math.log(count)) * rarity[term] for term, count in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def cosine(one: str, other: str) -> float:
+        return round(sum(weight * unit_vector(other).get(term, 0) for term, weight in unit_vector(one).items()), 9)
+
+    rows = [("r", text, text) for text in {templates["b"], *(wording() for _ in range(30))}]
+    for found in scan_licences(files(spark, rows), {name: [text] for name, text in templates.items()}, 0.2).collect():
+        closest = max(templates, key=lambda name: cosine(found.path, templates[name]))
+        similarity = cosine(found.path, templates[closest])
+        expected = (closest, pytest.approx(similarity)) if similarity >= 0.2 else (None, None)
+        assert (found.licence, found.similarity) == expected
