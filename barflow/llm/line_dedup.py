@@ -15,6 +15,8 @@ from barflow.operators.skew import balanced_join
 BOILERPLATE_RATIO = 0.01
 MIN_PAGES = 3
 
+_SPACES = " \t\r"
+
 
 def remove_boilerplate_lines(
     documents: DataFrame,
@@ -22,20 +24,22 @@ def remove_boilerplate_lines(
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
     count_as: str = "n_removed_lines",
+    page: Column | None = None,
 ) -> DataFrame:
     """Drop from each `text` the lines that more than `ratio` of its host's pages contain, and count them.
 
     A line must also be on `min_pages` pages, since any line is a large share of a tiny site. Exact
-    copies of a page count as one page, so that a much copied article is not taken for boilerplate.
-    Lines end at a line feed and are compared without the spaces, tabs and carriage returns around them.
+    copies of a page count as one page, so that a much copied article is not taken for boilerplate. So do
+    any with the same `page`, such as their `family`. Lines end at a line feed and are compared without the
+    spaces, tabs and carriage returns around them.
 
     Every row and every other column is kept, except one named `count_as`. Blank lines stay, a null text
     stays null, and a blank one is not counted as a page. A text that was all boilerplate becomes empty.
-    Rows without a host form one site.
+    Rows without a host form one site, and an empty table gives an empty one.
     """
     host = F.col(host) if isinstance(host, str) else host
     key = row_key(host, "text")
-    lines = materialize(_hashed_lines(documents, key, host))
+    lines = materialize(_hashed_lines(documents, key, host, F.xxhash64("text") if page is None else page))
     boilerplate = materialize(_boilerplate(lines, ratio, min_pages))
 
     key_name, removed = unused_name(documents, "row_key"), unused_name(documents, "removed")
@@ -52,11 +56,25 @@ def remove_boilerplate_lines(
     return joined.withColumns({"text": text, count_as: n_removed}).drop(key_name, removed)
 
 
-def _hashed_lines(documents: DataFrame, key: Column, host: Column) -> DataFrame:
+def family(text: str | Column) -> Column:
+    """Name a text after one of its lines, drawn by hash with a chance in proportion to its length.
+
+    Two texts get the same name as often as the share of their characters that lie in common lines. So the
+    revisions of an article nearly always do, and pages that share only a menu or a footer seldom.
+    """
+
+    def lot(line: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(line), 11) + 1) / float(2**53)
+        return F.try_divide(-F.log(uniform), F.length(F.btrim(line, F.lit(_SPACES))))
+
+    return F.xxhash64(F.array_min(F.transform(F.split(text, "\n"), lot)))
+
+
+def _hashed_lines(documents: DataFrame, key: Column, host: Column, page: Column) -> DataFrame:
     """One row per line that is not blank. Its hash covers the host, so equal lines of two sites differ."""
-    pages = documents.select(key.alias("key"), F.xxhash64(host).alias("site"), F.xxhash64("text").alias("page"), "text")
+    pages = documents.select(key.alias("key"), F.xxhash64(host).alias("site"), page.alias("page"), "text")
     lines = pages.select("key", "site", "page", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where(F.col("line") != "")
+    trimmed = lines.withColumn("line", F.btrim("line", F.lit(_SPACES))).where(F.col("line") != "")
     return trimmed.withColumn("line", F.xxhash64("site", "line"))
 
 

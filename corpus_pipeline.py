@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet to the
 shared folder and read back, so a lost executor costs no more than the retry of its own tasks.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. All but the last keep
+any further columns as they are, whatever they are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +14,7 @@ from barflow.cluster import materialize
 from barflow.llm.datasets import read_corpus
 from barflow.llm.decontamination import drop_contaminated
 from barflow.llm.jaccard import JaccardJoin
-from barflow.llm.line_dedup import remove_boilerplate_lines
+from barflow.llm.line_dedup import family, remove_boilerplate_lines
 from barflow.llm.packing import pack_documents
 from barflow.llm.queries import PACKED_END_ID, SEQUENCE_TOKENS, TOXIC_FROM
 from barflow.llm.rows import unused_name
@@ -22,7 +25,8 @@ from barflow.llm.toxicity import ToxicityModel
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier toxic than not, as learned from the folder's labelled documents.
 
-    A null or empty text holds nothing toxic, so it stays unless most labels are toxic.
+    A null or empty text holds nothing toxic, so it stays unless most labels are toxic. Each row is judged
+    by its text alone, so repeated rows stay or go together, and a null id does not matter.
     """
     model = ToxicityModel.fit(read_corpus(spark, sf_dir, "documents"), read_corpus(spark, sf_dir, "labels"))
     return docs.where(model.verdict()["score"] < TOXIC_FROM)
@@ -31,10 +35,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and update `n_chars`.
 
+    Repeated rows, copies and revisions of an article count as one page, so that it reaches the next stage whole.
     A document goes only if this leaves it blank. One that came null or blank stays as it is.
     """
     n_removed = unused_name(docs, "n_removed_lines")
-    cleaned = remove_boilerplate_lines(docs, "source", count_as=n_removed)
+    cleaned = remove_boilerplate_lines(docs, "source", count_as=n_removed, page=family("text"))
     kept = cleaned.where((F.col(n_removed) == 0) | F.col("text").rlike(r"\S")).drop(n_removed)
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -48,12 +53,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item. An empty benchmark drops none."""
+    """Drop the documents that share ten words in a row with a benchmark item. An empty benchmark drops none.
+
+    A null or blank text stays. Repeated rows stay or go together, and rows that only share an id are judged apart.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ids and their places in the sequences."""
+    """Tokenize every row, and return its pieces with their ids and their places in the sequences.
+
+    A null or empty text is just its end id. A repeated row is packed each time, and so is one without an id.
+    """
     return pack_documents(docs, tokenizer_file(), PACKED_END_ID, SEQUENCE_TOKENS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for working columns, in another case where Spark would still confuse them.
-CLASHING = ["key", "ROW_KEY", "removed", "site", "noisy", "digest", "shard", "line", "n_words", "toxic", "seed"]
+CLASHING = "key ROW_KEY removed site noisy address digest shard line n_words toxic seed words point found".split()
 LONG_TEXT = " ".join(f"word{number % 9973}" for number in range(60_000))
 ODD_ROWS = [
     (900, None),

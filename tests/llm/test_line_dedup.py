@@ -1,7 +1,9 @@
+import random
+
 import pyarrow as pa
 
 from barflow.llm.line_dedup import remove_boilerplate_lines
-from tests.llm.support import ODD_ROWS, table
+from tests.llm.support import ODD_ROWS, prose, table
 from tests.support import final_plan, values
 
 
@@ -38,3 +40,17 @@ def test_a_page_of_very_many_lines_is_cleaned_whole(spark):
     rows = [(page, "\n".join(f"line {n}\nown {page} {n}" for n in range(20_000)), "a") for page in range(3)]
     cleaned = remove_boilerplate_lines(pages(spark, rows), "host").where("doc_id = 1").first()
     assert cleaned.text == "\n".join(f"own 1 {n}" for n in range(20_000))
+
+
+def test_random_sites_equal_plain_counting(spark):
+    chance = random.Random(2)
+    texts = ["\n".join(prose(chance, 1, chance.choice([3, 30, 300])) for _ in range(4)) for _ in range(150)]
+    rows = [(number, chance.choice(texts), chance.choice(["a", "a", "b", None])) for number in range(300)]
+    expected = []
+    for doc_id, text, host in rows:
+        site = [other.split("\n") for other in {other for _, other, its_host in rows if its_host == host}]
+        n_pages = {line: sum(line in page for page in site) for line in text.split("\n")}
+        kept = [line for line in text.split("\n") if n_pages[line] < 3 or n_pages[line] / len(site) <= 0.05]
+        expected.append((doc_id, "\n".join(kept), 4 - len(kept)))
+    cleaned = remove_boilerplate_lines(pages(spark, rows), "host", ratio=0.05)
+    assert sorted(values(cleaned, "doc_id", "text", "n_removed_lines")) == expected

@@ -47,3 +47,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:3]], ids=["no rows", "no words"])
 def test_a_corpus_without_labels_or_words_passes_through(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, set(), [])).count() == len(rows)
+
+
+def test_one_revision_of_an_article_survives_whole(spark, tmp_path):
+    chance = random.Random(13)
+    article = "\n".join(prose(chance, 60) for _ in range(4))
+    rows = [(number, f"Home\n{prose(chance, 80)}") for number in range(200)]
+    rows += [(200 + number, f"Home\n{article}\nUpdated {number}") for number in range(3)]
+    data_dir = write_corpus(spark, tmp_path, rows, set(), [])
+    cleaned = materialize(corpus_pipeline.drop_boilerplate(spark, read_corpus(spark, data_dir, "documents"), data_dir))
+    kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, data_dir)
+    assert dict(kept.select("doc_id", "text").collect()) == {n: text.removeprefix("Home\n") for n, text in rows[:201]}
