@@ -28,9 +28,10 @@ def _members(watchlist: DataFrame) -> DataFrame:
     return checkpoint(watchlist.select("list_id", "symbol").dropna().distinct())
 
 
-def _with_series(members: DataFrame, series: DataFrame) -> DataFrame:
-    census = KeyCensus.of(members, on=["symbol"], min_rows_per_piece=_MEMBERS_PER_PIECE)
-    return balanced_join(members, series, ["symbol"], census=census)
+def _with_series(rows: DataFrame, series: DataFrame, on: str = "symbol", counted: DataFrame | None = None) -> DataFrame:
+    """`counted` is a cheaper frame with the same symbols as `rows`, if there is one."""
+    census = KeyCensus.of(rows if counted is None else counted, on=[on], min_rows_per_piece=_MEMBERS_PER_PIECE)
+    return balanced_join(rows, series, [on], census=census)
 
 
 def watchlist_index(watchlist: DataFrame, history: DataFrame) -> DataFrame:
@@ -54,9 +55,10 @@ def watchlist_correlations(watchlist: DataFrame, history: DataFrame, block_size:
     series = checkpoint(_dense_returns(history))
     members = balanced_join(_members(watchlist), series.select("symbol"), ["symbol"], "left_semi")
     pairs, n_tasks = _pairs(checkpoint(members), block_size)
-    one, other = (series.toDF(f"symbol_{side}", side) for side in "ab")
     # A pair brings far more work than bytes, so the number of tasks follows the number of pairs.
-    pairs = pairs.repartition(n_tasks, "symbol_a", "symbol_b").join(one, "symbol_a").join(other, "symbol_b")
+    pairs = named = checkpoint(pairs.repartition(n_tasks, "symbol_a", "symbol_b"))
+    for side in "ab":
+        pairs = _with_series(pairs, series.toDF(f"symbol_{side}", side), f"symbol_{side}", counted=named)
     first_a, first_b = F.col("a.first_month"), F.col("b.first_month")
     start, end = F.greatest(first_a, first_b), F.least("a.last_month", "b.last_month")
     x, y = F.col("a.returns")[F.col("month") - first_a], F.col("b.returns")[F.col("month") - first_b]

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from collections import defaultdict
 
@@ -109,6 +110,15 @@ def test_correlations_are_whole_when_lists_are_cut_into_blocks(spark, sample_dir
     )
 
 
+def test_a_popular_symbols_pairs_are_spread_without_a_broadcast(spark, sample_dir, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(baskets, "_MEMBERS_PER_PIECE", 10)
+    watchlist, history = (read_dataset(spark, sample_dir, name) for name in ("watchlist", "price_history"))
+    correlations = baskets.watchlist_correlations(watchlist, history)
+    assert all(re.search(rf"hashpartitioning\(symbol_{side}#\d+, _salt", final_plan(correlations)) for side in "ab")
+    assert_same_rows(correlations, run_sql(sql.WATCHLIST_CORRELATIONS, sample_dir))
+
+
 @pytest.mark.parametrize("rare_holders", [1, 5, 32], ids=["all crowded", "mixed", "all rare"])
 def test_links_hidden_behind_lesser_holders_are_found(spark, tmp_path, rare_holders):
     """Symbols draw a few bars from a small pool, so most bars are crowded and most pairs fall just short."""
