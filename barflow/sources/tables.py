@@ -306,13 +306,13 @@ class AppendOnlyTable:
         if self.has(part):
             return
         self.create_if_absent(rows.schema)
-        folder = self.new_folder()
+        folder, rows = self.new_folder(), rows.repartition(*self.buckets) if self.buckets else rows
         if self.run_key:
             rows, seen = observed(rows, runs=F.collect_set(self.run_key))
-            rows.write.partitionBy(self.run_key).parquet(folder)
+            self._write(rows, folder, [self.run_key])
             self.publish(part, folder, seen.get["runs"])
         else:
-            rows.write.parquet(folder)
+            self._write(rows, folder, [])
             self.publish(part, folder)
 
     def new_folder(self) -> str:
@@ -320,14 +320,7 @@ class AppendOnlyTable:
 
     def write_parts(self, rows: DataFrame, folder: str) -> None:
         """Write rows of any number of parts in one job, each part to `<folder>/part=<name>`, to be published."""
-        writer = rows.write.partitionBy(*self._folders_by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        if not self.buckets:
-            writer.mode("append").parquet(folder)
-            return
-        # Spark writes buckets only for a table. Dropping one that was given its folder leaves the files.
-        passing = f"{self.name}_{uuid4().hex[:8]}"
-        writer.bucketBy(*self.buckets).sortBy(self.buckets[1]).saveAsTable(passing, "parquet", path=folder)
-        self.spark.sql(f"DROP TABLE {passing}")
+        self._write(rows, folder, self._folders_by)
 
     def publish(self, part: str, folder: str, runs: Sequence[int] = ()) -> None:
         """Make the files written for a part visible, in one statement."""
@@ -341,6 +334,16 @@ class AppendOnlyTable:
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(partitions)}")
 
+    def _write(self, rows: DataFrame, folder: str, folders_by: list[str]) -> None:
+        writer = rows.write.partitionBy(*folders_by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        if not self.buckets:
+            writer.mode("append").parquet(folder)
+            return
+        # Spark writes buckets only for a table. Dropping one that was given its folder leaves the files.
+        passing = f"{self.name}_{uuid4().hex[:8]}"
+        writer.bucketBy(*self.buckets).sortBy(self.buckets[1]).saveAsTable(passing, "parquet", path=folder)
+        self.spark.sql(f"DROP TABLE {passing}")
+
 
 class Warehouse:
     """A catalog database that holds the tables of the jobs."""
@@ -359,8 +362,8 @@ class Warehouse:
     def table(self, name: str, bucket_key: str | None = None, partition_key: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.database}.{_identifier(name)}", bucket_key, partition_key)
 
-    def append_only(self, name: str, run_key: str | None = None, sections: Sequence[str] = ()) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.database}.{_identifier(name)}", run_key, sections)
+    def append_only(self, name: str, **layout) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, f"{self.database}.{_identifier(name)}", **layout)
 
     def view(self, name: str, query: str) -> str:
         """Create a view unless it exists, and return its full name."""

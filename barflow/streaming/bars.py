@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.cluster import materialize
+from barflow.cluster import materialize, observed
 from barflow.functions.bars import bar_key
+from barflow.functions.labels import label_date
 from barflow.functions.numbers import to_finite
 from barflow.operators.arrivals import keep_new
 from barflow.operators.audit import key_ratio, key_status
+from barflow.operators.skew import buckets_for
 from barflow.schemas import BAR_VALUES, KEY
-from barflow.sources.tables import AppendOnlyTable, VersionedTable, Warehouse
+from barflow.sources.tables import AppendOnlyTable, VersionedTable, Warehouse, bucket_count
 from barflow.streaming.batches import Progress, UpsertTable, fold_once
 
 _BAR = ["symbol", "week_from"]
+_CLOSE = [*_BAR, KEY, "year", "close"]
 
 
 def keep_newest_bars(bars: DataFrame, table: VersionedTable, progress: Progress) -> StreamingQuery:
@@ -24,6 +27,17 @@ def keep_newest_bars(bars: DataFrame, table: VersionedTable, progress: Progress)
     return progress.start(complete, lambda batch, _: newest.upsert(batch))
 
 
+def close_log(warehouse: Warehouse, name: str, n_bars: int = 0) -> AppendOnlyTable:
+    """Lay out a log for the closes of about `n_bars` bars: by the year of their label, and bucketed by their key."""
+    n_buckets = bucket_count(warehouse.spark, warehouse.append_only(name).name) or buckets_for(n_bars)
+    return warehouse.append_only(name, run_key="year", buckets=(n_buckets, KEY))
+
+
+def logged_closes(closes: AppendOnlyTable, bars: DataFrame, years: list[int]) -> DataFrame:
+    """Look up `bars` of these `years`. A `close_log` opens no file of another year, and is not shuffled."""
+    return closes.read().where(F.col("year").isin(years)).join(bars.select(KEY).distinct(), KEY, "left_semi")
+
+
 def alert_on_restatements(
     bars: DataFrame, closes: AppendOnlyTable, alerts: VersionedTable, progress: Progress
 ) -> StreamingQuery:
@@ -32,17 +46,21 @@ def alert_on_restatements(
     `closes` logs a close only when it is new for its bar, or when a late row shows it to be older than
     was known, so it grows with the bars and not with the runs. A batch looks its bars up there once.
     """
-    finite = bars.select(*_BAR, to_finite(F.col("close")).alias("close"), "snapshot_id").dropna(subset="close")
+    year = F.coalesce(F.year(label_date(F.col("week_from"))), F.lit(0))
+    finite = bars.withColumns({KEY: bar_key(), "year": year, "close": to_finite(F.col("close"))})
+    finite = finite.select(*_CLOSE, "snapshot_id").dropna(subset="close")
     closes.create_if_absent(finite.schema)
     # More rows can only add closes and move them earlier, so a later alert is also a greater one in this order.
     order = ["n_closes", "-first_snapshot", "-alert_snapshot"]
     table = UpsertTable(alerts, _restatements(closes.read()).schema, _BAR, order)
 
     def update(batch: DataFrame, name: str) -> None:
-        arrived = materialize(batch.groupBy(*_BAR, "close").agg(F.min("snapshot_id").alias("snapshot_id")))
-        logged = closes.read().where(F.col("part") != name).select(*_BAR, "close", F.col("snapshot_id").alias("known"))
-        of_these_bars = logged.join(arrived.select(*_BAR).distinct(), _BAR, "left_semi")
-        both = arrived.unionByName(of_these_bars, allowMissingColumns=True).groupBy(*_BAR, "close")
+        arrived = batch.groupBy(*_CLOSE).agg(F.min("snapshot_id").alias("snapshot_id"))
+        arrived, seen = observed(arrived, years=F.collect_set("year"))
+        arrived = materialize(arrived)
+        logged = logged_closes(closes, arrived, seen.get["years"]).where(F.col("part") != name)
+        known = logged.select(*_CLOSE, F.col("snapshot_id").alias("known"))
+        both = arrived.unionByName(known, allowMissingColumns=True).groupBy(*_CLOSE)
         first_seen = materialize(
             both.agg(F.min(F.least("snapshot_id", "known")).alias("snapshot_id"), F.min("known").alias("known"))
         )

@@ -54,7 +54,7 @@ def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every bar that was delivered with different closes."""
     warehouse = Warehouse.scratch(spark)
-    closes, alerts = warehouse.append_only("delivered_closes"), warehouse.table("restatement_alerts")
+    closes, alerts = bars.close_log(warehouse, "delivered_closes"), warehouse.table("restatement_alerts")
     landed = stream_dataset(spark, data_dir, "fetched_bars")
     bars.alert_on_restatements(landed, closes, alerts, _progress(warehouse)).awaitTermination()
     return alerts.read()

@@ -1,5 +1,6 @@
 """Rows land in several files, shuffled and with copies, and each stream is killed and restarted on the way."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,17 @@ from barflow.sources.datasets import dataset_path, stream_files
 from barflow.sources.tables import AppendOnlyTable, VersionedTable
 from barflow.streaming import bars, responses, sql
 from barflow.streaming.batches import Progress, UpsertTable
-from tests.support import arrow_table, assert_same_rows, body, fail_on_call, fields, flat_bar, run_sql, values
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    body,
+    fail_on_call,
+    fields,
+    final_plan,
+    flat_bar,
+    run_sql,
+    values,
+)
 
 
 def stage_bars(stream, warehouse, progress):
@@ -31,7 +42,7 @@ def newest_bars(stream, warehouse, progress):
 
 
 def restatements(stream, warehouse, progress):
-    return bars.alert_on_restatements(stream, warehouse.append_only("closes"), warehouse.table("result"), progress)
+    return bars.alert_on_restatements(stream, bars.close_log(warehouse, "closes"), warehouse.table("result"), progress)
 
 
 def key_audits(stream, warehouse, progress):
@@ -157,3 +168,13 @@ def test_upsert_table_clears_out_its_losers(spark, warehouse):
         stored.append(spark.table(table.version()).count())
     assert stored == [4, 8, 4]
     assert values(table.read()) == [(k, 3) for k in range(4)]
+
+
+def test_a_batch_reads_only_its_own_years_of_the_close_log_and_shuffles_none_of_it(spark, warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    closes, rows = bars.close_log(warehouse, "closes"), spark.sql("SELECT string(id) pk, id % 2 year FROM range(8)")
+    closes.add("first", rows)
+    found = bars.logged_closes(closes, rows.where("pk = '3'"), [1])
+    assert values(found, "pk") == [("3",)]
+    plan = final_plan(found)
+    assert re.search(r"Bucketed: true.*PartitionFilters: \[.*year#\d+L = 1", plan) and plan.count("Exchange") == 1
