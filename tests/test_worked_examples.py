@@ -1,14 +1,23 @@
 """Small cases whose results were worked out by hand, so that they do not rest on any SQL."""
 
+import math
 from datetime import date, datetime
 
 import pytest
 
-from barflow.analytics import baskets, market, prices, trading
+from barflow.analytics import baskets, identity, market, prices, trading
+from barflow.operators.bars import combine_feeds
+from barflow.operators.upsert import plan_changes
 from barflow.reports import deliveries
-from barflow.reports.history import missing_months
-from barflow.schemas import FETCHED_BARS, HISTORY, LOAD_RUNS, WATCHLIST
-from tests.support import flat_bar, frame, label_of, stored_bar, values
+from barflow.reports.history import (
+    derived_column_mismatches,
+    implausible_bars,
+    missing_months,
+    reconcile_with_source,
+    restated_bars,
+)
+from barflow.schemas import FETCHED_BARS, HISTORY, LOAD_RUNS, RESPONSE_ARCHIVE, STAGE, WATCHLIST
+from tests.support import body, fields, flat_bar, frame, label_of, staged_bar, stored_bar, values
 
 
 def history(spark, **closes: list):
@@ -166,3 +175,140 @@ def test_a_run_is_compared_with_the_last_one_that_held_each_bar(spark):
         deliveries.run_change_counts(frame(spark, bars, FETCHED_BARS)),
         [(1, 3, 0, 0, 0), (2, 0, 1, 0, 1), (3, 1, 0, 2, 1)],
     )
+
+
+def answers(spark, *series: tuple[str, dict | None]):
+    """Answer one request for each symbol and its series. None is a request that failed."""
+    rows = [
+        {"request_id": n, "snapshot_id": 1, "symbol": symbol, "status": 200 if bars else 503, "body": body(bars)}
+        for n, (symbol, bars) in enumerate(series)
+    ]
+    return frame(spark, rows, RESPONSE_ARCHIVE)
+
+
+def test_each_implausible_bar_is_counted_under_every_rule_that_it_breaks(spark):
+    day = label_of(0)
+    rows = [
+        stored_bar("fine", day, 12.0),
+        *[stored_bar("swapped", day, high="9", low="12")] * 2,
+        stored_bar("negative", day, -1.0),
+        stored_bar("text", "2020-02-30", 99.0, high="n/a", volume="1,000"),
+    ]
+    assert values(implausible_bars(frame(spark, rows, HISTORY)), "symbol", "rule", "n_rows") == [
+        ("negative", "not_positive", 1),
+        ("negative", "outside_range", 1),
+        ("swapped", "high_below_low", 2),
+        *[("text", rule, 1) for rule in ("bad_label", "bad_price", "bad_volume")],
+    ]
+
+
+def test_wrong_keys_and_midpoints_are_told_apart(spark):
+    rows = [stored_bar("A", "1"), stored_bar("B", "1", pk=None), stored_bar("C", "1", avg=10.5001)]
+    assert values(derived_column_mismatches(frame(spark, rows, HISTORY))) == [
+        ("B", "1", None, "B1", 10.5, 10.5, True, False),
+        ("C", "1", "C1", "C1", 10.5001, 10.5, False, True),
+    ]
+
+
+def test_labels_are_reconciled_only_for_symbols_that_were_answered(spark):
+    stored = frame(spark, [*(stored_bar("A", label) for label in "1122"), stored_bar("FAILED", "1")], HISTORY)
+    sent = answers(spark, ("A", dict.fromkeys("234", fields())), ("FAILED", None), ("NEW", {"1": fields()}))
+    assert values(reconcile_with_source(stored, sent)) == [("A", 1, 2, 1, "3", "1"), ("NEW", 0, 1, 0, "1", None)]
+
+
+def test_a_bar_is_restated_if_its_last_answer_equals_no_stored_row(spark):
+    same = fields(open="1e1", high="12", low="9")
+    stored = frame(spark, [stored_bar("A", "1"), stored_bar("A", "1", 5.0), stored_bar("A", "2")], HISTORY)
+    changed = same | {"4. close": "11.5", "5. volume": "7"}
+    sent = answers(spark, ("A", {"1": changed, "2": same}), ("A", {"1": same, "2": changed, "3": changed}))
+    assert values(restated_bars(stored, sent)) == [("A", "2", "close,volume", 11.0, 11.5)]
+
+
+def test_a_bar_that_returns_to_earlier_values_gets_a_new_version(spark):
+    deliveries_of_bar = [(1, 1, "5"), (2, 2, "9"), (2, 3, "5"), (4, 4, "6"), (7, 5, "5")]
+    rows = [flat_bar("A", "1", snapshot_id=run, request_id=n, close=close) for run, n, close in deliveries_of_bar]
+    versions = deliveries.bar_versions(frame(spark, rows, FETCHED_BARS))
+    assert values(versions, "version", "close", "from_snapshot", "to_snapshot", "n_runs") == [
+        (1, "5", 1, 4, 2), (2, "6", 4, 7, 1), (3, "5", 7, None, 1)
+    ]
+
+
+def test_a_fields_profile_counts_texts_and_compares_numbers(spark):
+    rows = [flat_bar("A", "1", snapshot_id=3, high=high) for high in ("9", "9", "1e1", " 10 ", "n/a", "NaN", None)]
+    profile = deliveries.profile_bar_fields(frame(spark, rows, FETCHED_BARS))
+    assert values(profile.where("field = 'high'")) == [(3, "high", 7, 1, 2, 5, 4, 9.0, 10.0)]
+
+
+def test_the_latest_bar_is_the_newest_usable_one(spark):
+    latest = prices.latest_bars(history(spark, A=[1, 2, 3], B=[4, -5], UNUSABLE=[-1]))
+    assert values(latest, "symbol", "close", "days_behind") == [("A", 3.0, 0), ("B", 4.0, 60)]
+
+
+def test_rolling_statistics_go_by_calendar_months(spark):
+    rolling = prices.rolling_statistics(history(spark, A=[1, 2, 8, *[None] * 10, 4]))
+    assert_rows(
+        rolling.drop("symbol"),
+        [
+            (month(0), 1, 1.0, 1.0, 1.0, None),
+            (month(1), 2, 1.5, 1.0, 2.0, None),
+            (month(2), 3, 11 / 3, 1.0, 8.0, math.log(2) * math.sqrt(6)),
+            (month(13), 2, 6.0, 4.0, 8.0, None),
+        ],
+    )
+
+
+def test_months_roll_up_into_quarters_and_years(spark):
+    rows = [
+        stored_bar("A", label_of(0), 2.0, open=1.0, high="9", low="0.5", volume="10"),
+        stored_bar("A", label_of(2, day=10), 50.0, high="99"),
+        stored_bar("A", label_of(2), 3.0, open=2.0, high="10", low="n/a", volume="1,000"),
+        stored_bar("A", label_of(3), 4.0, open=3.0, high="5", low="3", volume="5"),
+    ]
+    assert values(prices.rollup_bars(frame(spark, rows, HISTORY)).drop("symbol")) == [
+        ("quarter", month(0), 1, 10, 0.5, 3, 10, 2),
+        ("quarter", month(3), 3, 5, 3, 4, 5, 1),
+        ("year", month(0), 1, 10, 0.5, 4, 15, 3),
+    ]
+
+
+def test_closes_are_restated_for_later_splits_and_reverse_splits(spark):
+    months = [(100.0, 100.0), (25.2, 20.0), (40.0, 42.0), (17.0, 18.0)]
+    rows = [stored_bar("A", label_of(n), close, open=opening) for n, (opening, close) in enumerate(months)]
+    assert_rows(
+        prices.split_adjusted_closes(frame(spark, rows, HISTORY)).drop("symbol", "close"),
+        [(month(0), 1.0, 50.0), (month(1), 4.0, 40.0), (month(2), 0.5, 42.0), (month(3), 1.0, 18.0)],
+    )
+
+
+def test_a_halt_ends_with_trading_or_with_a_missing_month(spark):
+    months = {0: (10.0, "0"), 1: (10.0, "00"), 2: (5.0, "7"), 3: (5.0, "0"), 5: (5.0, "0")}
+    rows = [stored_bar("A", label_of(n), close, volume=volume) for n, (close, volume) in months.items()]
+    assert values(prices.trading_halts(frame(spark, rows, HISTORY)).drop("symbol")) == [
+        (month(0), month(1), 2, -0.5), (month(3), month(3), 1, None), (month(5), month(5), 1, None)
+    ]
+
+
+def test_a_dry_run_names_what_would_happen_to_each_key(spark):
+    stored = frame(spark, [stored_bar(key, "") for key in ("kept", "same", "same", "changed")], HISTORY)
+    staged = [staged_bar("same", "", high="12", low="9"), staged_bar("changed", ""), staged_bar("new", "")]
+    assert values(plan_changes(stored, frame(spark, [*staged, staged_bar("no key", "", pk=None)], STAGE))) == [
+        ("changed", "replace", 1, 1), ("kept", "keep", 1, 0), ("new", "insert", 0, 1), ("same", "unchanged", 2, 1)
+    ]
+
+
+def test_both_feeds_keep_their_repeats_and_their_fields_names(spark):
+    backwards = dict(reversed(fields(open="1", close="2").items()))
+    flat = frame(spark, [flat_bar("B", "1", snapshot_id=2, open="3", close="4")] * 2, FETCHED_BARS)
+    combined = combine_feeds(answers(spark, ("A", {"1": backwards}), ("FAILED", None)), flat)
+    assert values(combined, "feed", "snapshot_id", "symbol", "open", "close") == [
+        *[("flat", 2, "B", "3", "4")] * 2, ("json", 1, "A", "1", "2")
+    ]
+
+
+def test_a_renamed_symbols_closes_continue_under_its_newest_name(spark):
+    stitched = identity.stitched_closes(history(spark, OLD=[1, 2, 3, 4], NEW=[None, 2, 3, 4, 5], OTHER=[1, 2]))
+    assert values(stitched, "instrument", "close", "source_symbol") == [
+        ("NEW", 1, "OLD"),
+        *[("NEW", close, "NEW") for close in (2, 3, 4, 5)],
+        *[("OTHER", close, "OTHER") for close in (1, 2)],
+    ]
