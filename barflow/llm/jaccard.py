@@ -4,12 +4,12 @@ Let A be the incidence matrix with a row for each distinct shingle set and a col
 A times its transpose holds every overlap. It is worked out in four steps, and no pair of documents is
 ever shuffled:
 
-1. Column blocks count the shingles that only one row has. A row with too many cannot reach the
-   threshold with anyone, which is true of most rows.
+1. Column blocks count the shingles that each row shares with any other. A row with too few cannot reach
+   the threshold with anyone, which is true of most rows. Nothing leaves a block for an unshared shingle.
 2. The other rows order their shingles from rare to common. Two rows can be linked only if their first
-   few shingles meet (the prefix bound), and their sizes are close (the size bound).
-3. Rows are dealt into row blocks of bounded size, similar rows together. The bounds tell which pairs
-   of blocks, or tiles, can hold a link, and which rows each tile needs.
+   few shingles meet (the prefix bound), with enough left after that for the size of both (the size bound).
+3. Rows are dealt into well filled row blocks of bounded size, similar rows together. The bounds tell, from ids
+   and sizes alone, which pairs of blocks, or tiles, can hold a link, and which rows each tile needs.
 4. Each tile is multiplied, and returns its rows' link counts and a spanning forest of its links.
 
 A large family of near copies takes many tiles, evenly spread, since all of its links are counted.
@@ -38,11 +38,14 @@ from barflow.llm.arrays import (
 from barflow.llm.rows import HashFilter, row_key, unused_name
 from barflow.llm.words import NOT_SPACE, Words
 from barflow.operators.components import connected_components
-from barflow.operators.skew import balanced_join
+from barflow.operators.skew import KeyCensus, balanced_join
 
 _PACKED = "block long, numbers binary, owners binary"
 _PANEL_COLUMNS = 2048
 _PAIRS_AT_ONCE = 1 << 21
+# Homes below a quarter of a block are pooled by hash. That fills blocks unevenly, so they are half full on average.
+_SMALL_HOME, _POOLED_FILL = 0.25, 0.5
+_CELLS_PER_PIECE = 256
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ class JaccardJoin:
     Words end at ASCII white space, and A to Z are lower-cased. A text with fewer words is one shingle.
     A null or blank text, or a row without a `doc_id`, is linked with nothing. Repeated rows are
     copies. A set goes by the least id that has it, so different sets with the same least id are in one
-    component. The block sizes bound a task's memory and do not change the result.
+    component. An empty table gives an empty one. The block sizes bound a task's memory and do not change the result.
     """
 
     n_words: int = 5
@@ -93,10 +96,10 @@ class JaccardJoin:
         sets = materialize(per_set.agg(F.min("key").alias("key"), F.count("*").alias("copies")))
 
         # From here on, each set is represented by its first document.
-        unshared = self._unshared_counts(texts, sets.agg(F.sum("n_shingles")).first()[0] or 0)
-        may_link = self._can_spare(F.coalesce("n_unshared", F.lit(0)))
-        candidates = materialize(sets.join(unshared, "digest", "left").where(may_link).drop("n_unshared"))
-        rows = materialize(self._blocked_rows(self._candidate_shingles(texts, candidates), candidates))
+        shared = self._shared_counts(texts, sets.agg(F.sum("n_shingles")).first()[0] or 0)
+        may_link = self._reaches(F.col("n_shared"), F.col("n_shingles"))
+        candidates = materialize(sets.join(shared, "digest").where(may_link).drop("n_shared"))
+        rows = materialize(self._ordered_rows(self._candidate_shingles(texts, candidates), candidates))
         id_type = documents.schema["doc_id"].dataType.simpleString()
         schema = f"digest long, node {id_type}, joins {id_type}, n_links long"
         tiles = self._tiles(rows).groupBy("left", "right")
@@ -116,10 +119,6 @@ class JaccardJoin:
             F.when(linkable, F.col("n_links")).otherwise(0).alias("n_links"),
         )
 
-    def _can_spare(self, n_lost: Column) -> Column:
-        """Tell whether a row could still be linked if `n_lost` of its shingles were in no other row."""
-        return self._reaches(F.col("n_shingles") - n_lost, F.col("n_shingles"))
-
     def _reaches(self, part, whole):
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
@@ -133,33 +132,39 @@ class JaccardJoin:
             measure, f"key {texts.schema['key'].dataType.simpleString()}, n_shingles long, digest long"
         )
 
-    def _unshared_counts(self, texts: DataFrame, n_entries: int) -> DataFrame:
-        """Count for each set the shingles that no other has. Cutting hashes to 32 bits can only count too few."""
+    def _shared_counts(self, texts: DataFrame, n_entries: int) -> DataFrame:
+        """Count the shingles that each set shares. Its copies, and hashes cut to 32 bits, can only count too many."""
         n_blocks = n_entries // self.entries_per_block + 1
 
+        def tally(owners: np.ndarray) -> pa.RecordBatch:
+            """Counts go to blocks of their own, which have negative numbers."""
+            digests, counts = np.unique(owners[owners != 0], return_counts=True)
+            return _packed(~(digests % n_blocks), counts, digests)
+
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, 4 * self.entries_per_block):
                 parts = [self.shingle_sets(small["text"]) for small in small_batches([batch])]
                 shingles, sizes, digests = map(np.concatenate, zip(*parts))
                 # Each column leaves a batch once, so a shingle that every document has swamps no block.
-                kept, owners = _sole_owners(shingles, np.repeat(digests, sizes))
+                kept, owners, sharers = _sole_owners(shingles, np.repeat(digests, sizes))
                 in_order = np.argsort(kept)
                 columns = shingles[kept[in_order]]
                 yield _packed((columns >> 32) % n_blocks, columns, owners[in_order])
+                yield tally(sharers)
 
         def count(block: pa.Table) -> pa.Table:
-            _, owners = _sole_owners(*_unpacked(block))
-            digests, counts = np.unique(owners[owners != 0], return_counts=True)
-            return pa.table(_packed(digests % n_blocks, counts, digests))
+            if block["block"][0].as_py() < 0:
+                return block
+            return pa.table(tally(_sole_owners(*_unpacked(block))[2]))
 
         def add_up(block: pa.Table) -> pa.Table:
             counts, owners = _unpacked(block)
             digests, places = np.unique(owners, return_inverse=True)
-            return pa.table({"digest": digests, "n_unshared": np.bincount(places, counts).astype(np.int64)})
+            return pa.table({"digest": digests, "n_shared": np.bincount(places, counts).astype(np.int64)})
 
         by_column = texts.select("text").mapInArrow(deal, _PACKED).groupBy("block")
         by_row = by_column.applyInArrow(count, _PACKED).groupBy("block")
-        return by_row.applyInArrow(add_up, "digest long, n_unshared long")
+        return by_row.applyInArrow(add_up, "digest long, n_shared long")
 
     def _candidate_shingles(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
         wanted = HashFilter.of(candidates.select(F.xxhash64("key").alias("hash")), "hash")
@@ -175,8 +180,8 @@ class JaccardJoin:
         once = found.dropDuplicates(["digest"]).join(candidates, "digest", "left_semi")
         return materialize(once).select("digest", F.explode("shingles").alias("column"))
 
-    def _blocked_rows(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Give each row that can still be linked its shared `columns`, rare ones first, its `prefix` and `block`."""
+    def _ordered_rows(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Give each row that can still be linked its shared `columns`, rare ones first, its `prefix` and `home`."""
         shared = entries.groupBy("column").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
         # Coarse frequencies give the members of a family the same order, whichever shingles each has lost.
         ranked = F.struct(F.log2("n_rows").cast("int").alias("rarity"), "column", "n_rows")
@@ -187,37 +192,54 @@ class JaccardJoin:
         size, n_shared = F.col("n_shingles"), F.size("ranked")
 
         # Near copies mostly agree on the first column of their median frequency.
-        # The count of that column tells how many blocks they need.
         median = F.get("ranked", (n_shared / 2).cast("int"))["rarity"]
         home = F.get("ranked", F.array_position("ranked.rarity", median).cast("int") - 1)
-        block_rows = F.least(F.lit(self.rows_per_block), self.entries_per_block / F.pow(F.lit(2), F.ceil(F.log2(size))))
-        n_blocks = F.ceil(home["n_rows"] / F.greatest(block_rows, F.lit(1)))
         least_overlap = F.ceil(size * self.threshold.numerator / self.threshold.denominator)
-        return rows.where(self._can_spare(size - n_shared)).select(
+        return rows.where(self._reaches(n_shared, size)).select(
             "digest",
             F.col("key.doc_id").alias("node"),
             "copies",
             "n_shingles",
+            n_shared.cast("long").alias("n_shared"),
             F.col("ranked.column").alias("columns"),
             F.slice("ranked.column", 1, (n_shared - least_overlap + 1).cast("int")).alias("prefix"),
-            F.xxhash64(home["column"], n_blocks, F.pmod("digest", n_blocks)).alias("block"),
+            home["column"].alias("home"),
         )
 
+    def _blocks(self, rows: DataFrame) -> DataFrame:
+        """Give each `digest` a `block`. A large home gets as many as it fills, and small homes share theirs."""
+        room = F.greatest(F.lit(1 / self.rows_per_block), F.col("n_shared") / self.entries_per_block)
+        homes = materialize(rows.groupBy("home").agg(F.sum(room).alias("room")))
+        is_small = F.col("room") < _SMALL_HOME
+        n_pooled = int((homes.where(is_small).agg(F.sum("room")).first()[0] or 0) / _POOLED_FILL) + 1
+        own = F.xxhash64("home", F.pmod("digest", F.ceil("room")))
+        block = F.when(is_small, F.pmod(F.xxhash64("home"), F.lit(n_pooled))).otherwise(own)
+        return balanced_join(rows.select("digest", "home"), homes, ["home"]).select("digest", block.alias("block"))
+
     def _tiles(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every block in which the bounds leave it a possible partner."""
-        prefixes = rows.select("digest", "block", "n_shingles", F.explode("prefix").alias("column"))
-        cells = prefixes.groupBy("column", "block").agg(
-            F.collect_list("digest").alias("digests"),
-            F.min("n_shingles").alias("least"),
-            F.max("n_shingles").alias("most"),
-        )
-        own, other = cells.alias("own"), cells.drop("digests").alias("other")
-        sizes_meet = self._reaches(F.least("own.most", "other.most"), F.greatest("own.least", "other.least"))
-        not_alone = (F.col("own.block") != F.col("other.block")) | (F.size("digests") > 1)
-        met = own.join(other, "column").where(sizes_meet & not_alone)
-        partners = met.select(F.explode("digests").alias("digest"), F.col("other.block").alias("partner")).distinct()
+        above, below = self.threshold.numerator, self.threshold.denominator
+        # If two rows first meet in some column, they overlap in no more than the columns from there on.
+        # That tells the size of the largest partner that a row can still link with.
+        reach = f"(n_shared - place) * {above + below} div {above} - n_shingles AS reach"
+        prefixes = rows.join(self._blocks(rows), "digest").select("*", F.posexplode("prefix").alias("place", "column"))
+        cells = prefixes.selectExpr("column", "block", "digest", "n_shingles AS size", reach).groupBy("column", "block")
+        extent = F.struct("block", F.min("size").alias("size"), F.max("reach").alias("reach")).alias("extent")
+        cells = materialize(cells.agg(extent, F.collect_list(F.struct("digest", "size", "reach")).alias("members")))
+
+        def may_link(one: str) -> Column:
+            return F.expr(f"{one}.size <= other.reach AND other.size <= {one}.reach")
+
+        # A common column only hands round one extent per block. Its members are expanded by their own block's task.
+        extents = cells.groupBy("column").agg(F.collect_list("extent").alias("others"))
+        census = KeyCensus.of(cells, on=["column"], min_rows_per_piece=_CELLS_PER_PIECE)
+        met = balanced_join(cells, extents, ["column"], census=census).repartition("block")
+        not_alone = (F.col("block") != F.col("other.block")) | (F.size("members") > 1)
+        met = met.withColumn("other", F.explode("others")).where(may_link("extent") & not_alone)
+        members = met.select("block", "other", F.explode("members").alias("member")).where(may_link("member"))
+        partners = members.select("block", "member.digest", F.col("other.block").alias("partner")).distinct()
         tile = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
-        return rows.drop("prefix").join(partners, "digest").withColumns(tile)
+        return rows.drop("n_shared", "prefix", "home").join(partners, "digest").withColumns(tile)
 
     def _multiply(self, tile: pa.Table) -> pa.Table:
         """Count each row's links, and name a row that it `joins`: the same for all that the tile connects."""
@@ -303,9 +325,10 @@ def _unpacked(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return flat_values(block["numbers"], np.int32)[0], flat_values(block["owners"], np.int64)[0]
 
 
-def _sole_owners(columns: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return one position of each distinct column, and the column's only owner, or 0 if it has several."""
+def _sole_owners(columns: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return one position of each distinct column, its only owner or else 0, and the owners of all shared entries."""
     order = np.argsort(columns)
     starts, owners = run_starts(columns[order]), owners[order]
     least, most = np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
-    return order[starts], np.where(least == most, least, 0)
+    is_shared = np.repeat(least != most, np.diff(starts, append=len(owners)))
+    return order[starts], np.where(least == most, least, 0), owners[is_shared]

@@ -89,3 +89,20 @@ def test_the_sparse_and_dense_parts_of_a_product_add_up():
     left, right = (chance.random((n_rows, 6000)) < np.geomspace(0.001, 0.9, 6000) for n_rows in (70, 90))
     as_lists = (pa.array([np.flatnonzero(row) for row in matrix]) for matrix in (left, right))
     assert np.array_equal(overlap_counts(*as_lists), left.astype(float) @ right.T)
+
+
+def test_documents_made_of_shared_sentences_are_not_copied_to_ever_more_tiles(spark, monkeypatch):
+    chance, tiles, n_tile_rows = random.Random(4), JaccardJoin._tiles, []
+    sentences = [prose(chance, 20) for _ in range(400)]
+    rows = [(number, " ".join(chance.sample(sentences, 5))) for number in range(4000)]
+    rows[1:40:2] = [(number + 1, f"{text} more") for number, text in rows[:40:2]]
+
+    def counted(join: JaccardJoin, ordered):
+        n_tile_rows.append((tiled := tiles(join, ordered)).count())
+        return tiled
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted)
+    for n_rows in (1000, 4000):
+        linked = JaccardJoin().components(documents(spark, rows[:n_rows])).where("n_links > 0")
+        assert sorted(values(linked, "doc_id", "component_id")) == [(n, n - n % 2) for n in range(40)]
+        assert n_tile_rows[-1] <= 2 * n_rows
