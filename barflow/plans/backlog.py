@@ -17,7 +17,7 @@ from barflow.operators.bars import with_derived_columns, with_key, with_midpoint
 from barflow.operators.constraints import conform, invalid_rows, is_invalid
 from barflow.operators.skew import KeyCensus, balanced_join, hot_keys, repeated
 from barflow.plans.changes import Change, ChangeLog, Totals, net
-from barflow.plans.lineage import FROM_RUN, claims_of, holders, is_outranked
+from barflow.plans.lineage import FROM_RUN, NO_RUN, claims_of, holders, is_outranked
 from barflow.plans.loading import LOADED, REFUSED, Load, load_stage
 from barflow.plans.merging import row_digest
 from barflow.plans.tables import LoadTables
@@ -274,7 +274,7 @@ def store_run_deltas(flat_bars: DataFrame, tables: LoadTables) -> DataFrame:
 
 
 def backfill(flat_bars: DataFrame, tables: LoadTables) -> Load:
-    """Leave the history as `load_backlog` would, but in one direct load, which outranks the runs before it.
+    """Leave the history as `load_backlog` would, but in one direct load, which outranks all of its runs.
 
     For each key only the last run with a valid bar matters. Just that run's bars are staged, along
     with the invalid bars of all runs, which the load then moves to the quarantine.
@@ -282,18 +282,20 @@ def backfill(flat_bars: DataFrame, tables: LoadTables) -> Load:
     bars, run = with_key(_delivered_bars(flat_bars)), F.col("snapshot_id")
     checked = with_midpoint(bars)
     invalid = is_invalid(checked)
-    keys = materialize(
+    keys, seen = observed(
         checked.select(KEY, run, invalid.alias("invalid"))
         .groupBy(KEY)
         .agg(
             F.max(F.when(~F.col("invalid"), run)).alias("last_run"),
             F.bool_or("invalid").alias("some_invalid"),
             F.count("*").alias("n_bars"),
-        )
+        ),
+        outranks=F.coalesce(F.max("last_run"), F.lit(NO_RUN)),
     )
+    keys = materialize(keys)
     census = KeyCensus.of_counts(keys, [KEY], "n_bars")
     # Few keys have an invalid bar, so few rows are checked a second time.
     is_wanted = (run == F.col("last_run")) | (F.col("some_invalid") & invalid)
     wanted = with_midpoint(balanced_join(bars, keys.drop("n_bars"), [KEY], census=census)).where(is_wanted)
     tables.stage.replace(with_derived_columns(_delivered_bars(wanted).distinct()).select(*STAGE.names))
-    return load_stage(tables, skip_invalid=True)
+    return load_stage(tables, skip_invalid=True, **seen.get)

@@ -196,6 +196,8 @@ class ChangeLog:
         """Return the history as a load found it. The version that was stored then must still be there."""
         if not (record := self.record_of(load_id)):
             raise TableError(f"{self.history.name} has had no load {load_id}")
+        if record.get("was_rewrite"):
+            raise TableError(f"the load {load_id} rewrote {self.history.name}; restore the version before it instead")
         query = self._view(f"part < '{record['part']}'", record["hot_keys"])
         return self.spark.sql(query.format(version=record["basis"]))
 

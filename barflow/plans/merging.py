@@ -1,12 +1,14 @@
 """Merge a delivery into a history key by key, writing only the keys whose rows it really changes.
 
-A merge reads the stored rows between the delivery's least and greatest key, and reduces both sides to one row
-per key. That small comparison is stored as the load's claims, and its counts are observed while it is written.
+A merge reads only the stretches of the sorted history that the delivery touches, and reduces both sides to one
+row per key. That small comparison is stored as the load's claims, and its counts are observed while it is written.
 The delivered rows of changed keys follow, and all of it is published as one change.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ from barflow.schemas import HISTORY, KEY
 
 ADDED, REPLACED, UNCHANGED = "added", "replaced", "unchanged"
 
+_NARROW_SHARE = 0.05
+_MAX_KEY_RANGES = 64
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -47,10 +52,11 @@ def merge_stage(changes: ChangeLog, delivery: Delivery, replace: bool = True, ou
 
 
 def claim_keys(changes: ChangeLog, delivery: Delivery, delete: bool, outranks: int = NO_RUN) -> dict:
-    """Like `merge_stage`, but add no row. With `delete`, the stored rows of the delivered keys are removed."""
+    """Like `merge_stage`, but add no row: either `delete` those of the keys, or record a load that was a rewrite."""
     rank = max(outranks, newest_run(changes))
     nothing = {"n": F.lit(0), "digest": F.lit(None), "step": F.lit(rank), "replaces": F.lit(delete)}
-    return _merge(changes, delivery, delivery.rows.select(KEY).distinct().withColumns(nothing), FROM_STAGE, rank)
+    offers = delivery.rows.select(KEY).distinct().withColumns(nothing)
+    return _merge(changes, delivery, offers, FROM_STAGE, rank, lambda counts: counts | {"was_rewrite": not delete})
 
 
 def merge_runs(
@@ -71,6 +77,21 @@ def merge_runs(
     return _merge(changes, delivery, offers, FROM_RUN, runs[-1], describe, **sections)
 
 
+def touched_rows(changes: ChangeLog, delivery: Delivery) -> DataFrame:
+    """Return at least the stored rows that have a delivered key.
+
+    Files are sorted by key, so Parquet skips all that lies outside given ranges of it. A delivery that is small
+    against the history, such as the retry of a few symbols, is worth a look to narrow them down to one per symbol.
+    """
+    rows = changes.history.read().where(F.col(KEY).between(delivery.least_key, delivery.greatest_key))
+    if delivery.n_rows > _NARROW_SHARE * changes.totals().n_rows:
+        return rows
+    ranges = delivery.rows.groupBy("symbol").agg(F.min(KEY), F.max(KEY)).head(_MAX_KEY_RANGES + 1)
+    if 0 < len(ranges) <= _MAX_KEY_RANGES:
+        return rows.where(reduce(or_, (F.col(KEY).between(least, greatest) for _, least, greatest in ranges)))
+    return balanced_join(rows, delivery.rows.select(KEY).distinct(), [KEY], "left_semi", changes.census())
+
+
 def row_digest() -> Column:
     """Aggregate a key's rows to their 64-bit hash if they are all the same row, and otherwise to null."""
     digest = F.xxhash64(*HISTORY.names)
@@ -94,8 +115,8 @@ def _merge(
     part, has_key = change.part(), F.col(KEY).isNotNull()
     labels = {"part": F.lit(part), "source": F.lit(source), "load_id": F.lit(delivery.load_id)}
 
-    touched = changes.history.read().where(F.col(KEY).between(delivery.least_key, delivery.greatest_key))
-    compared = offers.join(_per_key(touched).toDF(KEY, "n_held", "held_digest"), KEY, "left").fillna({"n_held": 0})
+    held = _per_key(touched_rows(changes, delivery)).toDF(KEY, "n_held", "held_digest")
+    compared = offers.join(held, KEY, "left").fillna({"n_held": 0})
     n_offered, n_held, action = F.col("n"), F.col("n_held"), F.col("action")
     n_deleted = F.when(F.col("replaces"), n_held).otherwise(0)
     n_after = n_held - n_deleted + n_offered

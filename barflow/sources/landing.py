@@ -56,9 +56,10 @@ def find_arrivals(folder: str, schema: StructType, ledger: DataFrame, day: date
     for file in waiting:
         # Spark takes a path for a pattern.
         paths[file.taken_through].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path))
+    has_column_folders = any(f"/{name}=" in waiting[0].path for name in schema.names)
+    reader = spark.read.schema(schema).options(**{"basePath": folder} if has_column_folders else {})
     rows = combine(
-        spark.read.schema(schema)
-        .parquet(*own)
+        reader.parquet(*own)
         .withColumn("file", F.expr(_FILE))
         .where(landed_after(date.fromordinal(through)) if through else F.lit(True))
         for through, own in paths.items()

@@ -64,6 +64,12 @@ def test_a_file_that_shows_up_late_is_applied_once_however_old_its_timestamps(ta
     assert values(tables.quarantine.read(), "pk") == [("C1",)]
 
 
+def test_files_may_land_in_a_folder_for_each_run(spark, tables, tmp_path):
+    bars(spark, bar("A", 1, 10), bar("A", 2, 20)).write.partitionBy("snapshot_id").parquet(f"{tmp_path}/runs")
+    arrivals = find_arrivals(f"{tmp_path}/runs", FETCHED_BARS, ChangeLog(tables).section("files"))
+    assert values(arrivals.rows, "snapshot_id", "close") == [(1, "10"), (2, "20")]
+
+
 def test_a_late_row_of_a_table_is_not_lost_either(spark, tables):
     refresh(bars(spark, bar("A", 2, 20, day=2)), tables, date(2024, 1, 2))
     refresh(bars(spark, bar("A", 2, 20, day=2), bar("B", 1, 11)), tables, date(2024, 1, 3))

@@ -14,6 +14,7 @@ from barflow.operators.audit import count_keys
 from barflow.plans.changes import ChangeLog
 from barflow.plans.daily import run_daily_load
 from barflow.plans.loading import Load, append_stage, delete_staged_keys, load_stage
+from barflow.plans.merging import Delivery, touched_rows
 from barflow.plans.tables import LoadTables
 from barflow.schemas import HISTORY, STAGE
 from barflow.sources.datasets import read_dataset
@@ -57,6 +58,16 @@ def test_a_load_writes_what_it_changes_however_large_the_history_is(spark, table
     assert tables.history.version() == version and tables.history.read().exceptAll(rows).isEmpty()
 
 
+def test_a_small_delivery_is_compared_only_with_its_own_stretches_of_the_history(spark, tables):
+    rows, changes = tables.history.replace(many_bars(spark, 100)), ChangeLog(tables)
+    far_apart, scattered = (
+        touched_rows(changes, Delivery("retry", rows.where(condition), 200, "S", "T"))
+        for condition in ("symbol IN ('S00001-', 'S00098-')", "week_from < '102'")
+    )
+    assert far_apart.count() == scattered.count() == 200
+    assert "Join" not in final_plan(far_apart), "a few symbols need nothing but a filter on the scan"
+
+
 def test_the_history_is_read_in_one_scan_of_the_stored_copy_and_without_moving_a_row(spark, tables, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = tables.history.replace(many_bars(spark, 5))
