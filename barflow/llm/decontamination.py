@@ -50,7 +50,7 @@ def find_benchmark_overlap(
 
     A null or empty text has no words, on either side. Repeated items count once. An item without an
     `item_id` still marks words but is not listed. Documents with a null or repeated id are judged by
-    their own text.
+    their own text. An empty table gives an empty one, and an empty benchmark no hits.
     """
     counted, overlaps = _overlaps(documents, benchmark, span_words, gram_words)
     joined = counted.join(overlaps, "key", "left")

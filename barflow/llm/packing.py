@@ -70,7 +70,7 @@ def pack_documents(
     unsigned 32-bit integers), `sequence_id` and `offset` (gapless from 0).
 
     A null or empty text is just its end id. Every row is packed, also one that repeats another or has
-    no id. Ties in length go to the smaller id.
+    no id. Ties in length go to the smaller id. An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -39,7 +39,8 @@ class TokenFiles:
         """Tokenize every `text` whole, append `end_id`, and write the ids to a new folder in order of `doc_id`.
 
         A null or empty text is just its end id. Every row is written, repeats included. Rows without
-        an id come first, and rows that share an id are ordered by a hash of their text.
+        an id come first, and rows that share an id are ordered by a hash of their text. An empty table gives
+        files without tokens.
         """
         spark = documents.sparkSession
         tokenizer = SharedTokenizer.load(spark, tokenizer_path, end_id)
