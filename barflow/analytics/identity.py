@@ -66,23 +66,25 @@ def _group_roots(single_bars: DataFrame, rare_holders: int) -> DataFrame:
 
     Each symbol is first compared with the least holder of each of its bars, which settles nearly
     everything. Where a bar's holders still lie in different groups and are few, each two of them are
-    compared. Any link that is left rests on three crowded bars, whose holders are never paired: the first
-    step is repeated for sets of two such bars and then of three, whose holders are linked by definition.
+    compared. Any link that is left rests on three crowded bars, whose holders are never paired: both steps
+    are repeated for sets of two such bars. Only where two of those sets are crowded as well do they
+    make a set of three, whose holders are linked by definition.
     """
     roots = connected_components(_links_to_least_holder(single_bars))
-    unsettled = _of_symbols_that_could_link(_unsettled(single_bars, roots))
-    if unsettled.isEmpty():
-        return roots
-    rarities = unsettled.groupBy("bars").agg((F.count("*") <= rare_holders).alias("is_rare"))
-    marked = checkpoint(balanced_join(unsettled, rarities, ["bars"]))
-    rare, crowded = (marked.where(F.col("is_rare") == kind).drop("is_rare") for kind in (True, False))
-    roots = connected_components(_links_through_rare_bars(rare, crowded).union(roots))
-    holdings = open_bars = _of_symbols_that_could_link(_unsettled(crowded, roots))
+    holdings, crowded_bars = _of_symbols_that_could_link(_unsettled(single_bars, roots)), None
     for _ in range(MIN_SHARED_LABELS - 1):
-        if holdings.isEmpty() or (holdings := _unsettled(holdings, roots)).isEmpty():
+        if holdings.isEmpty():
             break
-        holdings = _with_one_more_bar(holdings, open_bars)
-        roots = connected_components(_links_to_least_holder(holdings).union(roots))
+        rarities = holdings.groupBy("bars").agg((F.count("*") <= rare_holders).alias("is_rare"))
+        marked = checkpoint(balanced_join(holdings, rarities, ["bars"]))
+        rare, crowded = (marked.where(F.col("is_rare") == kind).drop("is_rare") for kind in (True, False))
+        crowded_bars = crowded if crowded_bars is None else crowded_bars
+        links = _links_through_rare_bars(rare, crowded_bars).union(roots)
+        if crowded.isEmpty():
+            return connected_components(links)
+        larger = _with_one_more_bar(crowded)
+        roots = connected_components(_links_to_least_holder(larger).union(links))
+        holdings = _unsettled(larger, roots)
     return roots
 
 
@@ -100,7 +102,7 @@ def _links_to_least_holder(holdings: DataFrame) -> DataFrame:
 
 
 def _links_through_rare_bars(rare: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Link the pairs that share a rare bar and enough labels in all, crowded bars included."""
+    """Link the pairs that share a rare set of bars and enough labels in all, crowded bars included."""
     holders = rare.groupBy("bars", F.col("labels")[0].alias("label")).agg(F.collect_list("symbol").alias("holders"))
     met = holders.withColumn("one", F.explode("holders")).withColumn("other", F.explode("holders"))
     pairs = met.where(F.col("one") < F.col("other")).groupBy("one", "other").agg(F.collect_set("label").alias("labels"))
@@ -130,9 +132,11 @@ def _of_symbols_that_could_link(single_bars: DataFrame) -> DataFrame:
     return checkpoint(balanced_join(single_bars, enough, ["symbol"], "left_semi"))
 
 
-def _with_one_more_bar(holdings: DataFrame, single_bars: DataFrame) -> DataFrame:
-    """Extend each set by each of its holder's bars under a later label."""
-    additions = single_bars.withColumnsRenamed({"bars": "next_bar", "labels": "next_label"})
-    extended = balanced_join(holdings, additions, ["symbol"]).where(F.col("next_label")[0] > F.element_at("labels", -1))
-    bars, labels = F.concat("bars", "next_bar").alias("bars"), F.concat("labels", "next_label").alias("labels")
-    return checkpoint(extended.select("symbol", bars, labels))
+def _with_one_more_bar(holdings: DataFrame) -> DataFrame:
+    """Merge each two of a holder's sets that differ only in their last bar, and in its label."""
+    sets = holdings.withColumn("stem", F.slice("bars", 1, F.size("bars") - 1))
+    last_bar, last_label = (F.element_at(name, -1) for name in ("bars", "labels"))
+    additions = sets.select("symbol", "stem", last_bar.alias("next_bar"), last_label.alias("next_label"))
+    extended = balanced_join(sets, additions, ["symbol", "stem"]).where(F.col("next_label") > last_label)
+    bars, labels = F.array_append("bars", F.col("next_bar")), F.array_append("labels", F.col("next_label"))
+    return checkpoint(extended.select("symbol", bars.alias("bars"), labels.alias("labels")))

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from barflow.analytics import baskets, market, recurrences, sql
+from barflow.analytics import baskets, identity, market, recurrences, sql
 from barflow.analytics.identity import link_renamed_symbols
 from barflow.reports.deliveries import approx_key_counts
 from barflow.reports.sql import EXACT_KEY_COUNTS
@@ -162,3 +162,16 @@ def test_top_movers_read_three_columns_and_are_cut_before_the_shuffle(spark, awk
     plan = final_plan(market.top_movers(read_dataset(spark, awkward_dir, "price_history")))
     assert "ReadSchema: struct<week_from:string,close:double,symbol:string>" in plan
     assert "10, Partial" in plan
+
+
+def test_hundreds_of_crowded_bars_make_few_sets_of_three(spark, monkeypatch):
+    # Two different parabolas modulo a prime agree in two months at most, while each close has some 18 holders.
+    parabolas = random.Random(6).sample([(a, b, c) for a in range(17) for b in range(17) for c in range(17)], 300)
+    closes = {f"S{n:03d}": [(a * x * x + b * x + c) % 17 for x in range(17)] for n, (a, b, c) in enumerate(parabolas)}
+    closes["TWIN"] = closes["S299"][:3]
+    rows = [stored_bar(symbol, label_of(x), close + 1.0) for symbol in closes for x, close in enumerate(closes[symbol])]
+    extend, made = identity._with_one_more_bar, []
+    monkeypatch.setattr(identity, "_with_one_more_bar", lambda sets: made.append(extend(sets)) or made[-1])
+    linked = link_renamed_symbols(frame(spark, rows, HISTORY), rare_holders=4).where("group_size > 1")
+    assert values(linked) == [("S299", "S299", 2), ("TWIN", "S299", 2)]
+    assert made[1].count() < len(rows) / 10
