@@ -308,8 +308,7 @@ def loads(args: Arguments) -> None:
 @command(*_TABLES, "load_id")
 def undo(args: Arguments) -> None:
     """Put the history back as a load found it. That load and the later ones stay on record, and keep their claims."""
-    tables = _tables(args)
-    tables.history.replace(ChangeLog(tables).before(args.load_id))
+    ChangeLog(_tables(args)).undo(args.load_id)
 
 
 @command(*_TABLES, "--symbols", "--output")

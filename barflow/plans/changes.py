@@ -201,6 +201,10 @@ class ChangeLog:
         query = self._view(f"part < '{record['part']}'", record["hot_keys"])
         return self.spark.sql(query.format(version=record["basis"]))
 
+    def undo(self, load_id: str) -> None:
+        """Put the history back as a load found it. That load and the later ones stay on record, with their claims."""
+        self.history.replace(self.before(load_id))
+
     def deltas(self) -> DataFrame:
         """Return what each run, as `step`, changed, with any later corrections of it netted in."""
         return net(self.section("deltas").select("step", *HISTORY.names, "delta"))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from barflow.errors import AllRequestsFailed
 from barflow.plans import archives, backlog, daily, loading, maintenance, refresh, repairs, staging
+from barflow.plans.changes import ChangeLog
 from barflow.plans.tables import LoadTables
+from barflow.schemas import KEY, LOADS
 from barflow.sources.datasets import dataset_path, read_dataset
 from barflow.sources.tables import Warehouse
 
@@ -69,6 +71,36 @@ def upsert_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.history.read()
 
 
+def record_load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the stage's valid rows, and return for each staged key whether its rows had to be written."""
+    tables = LoadTables.trial(spark, data_dir, history=True, stage=True)
+    loading.load_stage(tables, skip_invalid=True)
+    return ChangeLog(tables).section("keys").select(KEY, "action", F.col("delta").alias("n_rows"))
+
+
+def journal_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stage as a delete and then an append, each tried twice under its id, and return the journal."""
+    tables = LoadTables.trial(spark, data_dir, history=True, stage=True)
+    for _ in range(2):
+        loading.delete_staged_keys(tables, "delete")
+        loading.append_stage(tables, "append")
+    return ChangeLog(tables).records(LOADS)
+
+
+def undo_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history by key, load the stage and then the day's responses, and return it as the latter found it."""
+    tables = LoadTables.trial(spark, data_dir, history=True, stage=True)
+    ChangeLog(tables).fold()
+    loading.load_stage(tables, skip_invalid=True, load_id="stage")
+    with suppress(AllRequestsFailed):
+        daily.run_daily_load(read_dataset(spark, data_dir, "responses"), tables)
+    changes = ChangeLog(tables)
+    for record in changes.loads:
+        if record["load_id"] != "stage":
+            changes.undo(record["load_id"])
+    return tables.history.read()
+
+
 def upsert_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stage's valid rows by symbol and calendar month, and return the history."""
     tables = LoadTables.trial(spark, data_dir, history=True, stage=True)

@@ -179,6 +179,32 @@ REDACT_REQUEST_ERRORS = r"""
         CAST(len(regexp_extract_all(error, '[aA][pP][iI][kK][eE][yY]=[^&''")[:space:]]+')) AS INTEGER) AS n_secrets
     FROM response_archive WHERE error IS NOT NULL"""
 
+_VALID_STAGE = f"stage AS MATERIALIZED (SELECT {HISTORY_COLUMNS} FROM {checked('staged_bars')} WHERE valid)"
+
+RECORD_LOAD_ACTIONS = f"""
+    WITH {_VALID_STAGE},
+    variants AS (
+        SELECT pk, count(*) FILTER (staged) AS n_staged, count(*) FILTER (NOT staged) AS n_stored
+        FROM (SELECT *, true AS staged FROM stage UNION ALL SELECT *, false FROM price_history WHERE pk IS NOT NULL)
+        GROUP BY {HISTORY_COLUMNS})
+    SELECT pk, CASE
+            WHEN sum(n_stored) = 0 THEN 'added'
+            WHEN count(*) = 1 AND sum(n_stored) = sum(n_staged) THEN 'unchanged'
+            ELSE 'replaced' END AS action,
+        CAST(sum(n_staged) AS BIGINT) AS n_rows
+    FROM variants GROUP BY pk HAVING sum(n_staged) > 0"""
+
+JOURNAL_REPEATED_LOADS = f"""
+    WITH {_VALID_STAGE}, kept AS (FROM price_history ANTI JOIN staged_bars USING (pk))
+    SELECT 'delete' AS load_id, (SELECT count(*) FROM price_history) - count(*) AS n_deleted, 0 AS n_inserted,
+        count(*) AS n_rows, count(pk) AS n_keys, count(DISTINCT pk) AS n_distinct
+    FROM kept
+    UNION ALL
+    SELECT 'append', 0, (SELECT count(*) FROM stage), count(*), count(pk), count(DISTINCT pk)
+    FROM (FROM kept UNION ALL FROM stage)"""
+
+UNDO_DAILY_LOAD = UPSERT_WITH_QUARANTINE
+
 
 def _sound(label: str, open_price: str, high: str, low: str, close_price: str, volume: str) -> str:
     return f"""coalesce(

@@ -64,6 +64,9 @@ RESPONSES = StructType(_columns(request_id=_ID) + _ANSWER)
 ATTEMPTS = StructType(_columns(entry_id=_ID, attempt=IntegerType()) + _ANSWER + _columns(wave=IntegerType()))
 RESPONSE_ARCHIVE = StructType(_DELIVERY + _ANSWER)
 FETCHED_BARS = StructType(_DELIVERY + _BAR)
+LOADS = StructType(
+    _columns(load_id=_TEXT, **dict.fromkeys(("n_deleted", "n_inserted", "n_rows", "n_keys", "n_distinct"), _COUNT))
+)
 LOADED_RUNS = StructType(
     _columns(snapshot_id=_ID, status=_TEXT, verdict=_TEXT)
     + _columns(**dict.fromkeys(("n_rejected", "n_deleted", "n_inserted", "n_rows"), _COUNT))
