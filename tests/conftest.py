@@ -9,6 +9,16 @@ from barflow.sources.tables import Warehouse
 from tests import awkward
 from tests.support import write_datasets
 
+# These change no plan and no result. They spare each tiny job some compiling, class loading and marker files.
+LESS_OVERHEAD = {
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,6 +36,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.checkpoint.dir", str(folder / "shared"))
+        .config(map=LESS_OVERHEAD)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
