@@ -70,9 +70,12 @@ class WindowNetwork:
         embeddings, hidden, group_weights, word_weights = layers
 
         def descend(layer: int, gradient: np.ndarray, rows=slice(None)) -> None:
-            seen = layer_squares[layer][rows] + gradient**2
+            seen = np.square(gradient)
+            seen += layer_squares[layer][rows]
             layer_squares[layer][rows] = seen
-            layers[layer][rows] -= learning_rate * gradient / np.sqrt(seen)
+            gradient *= learning_rate
+            gradient /= np.sqrt(seen, out=seen)
+            layers[layer][rows] -= gradient
 
         # A short pass takes smaller batches, so that it still makes enough steps.
         for batch in np.array_split(windows, max(len(windows) // BATCH, math.isqrt(len(windows)) // 4, 1)):
@@ -94,7 +97,9 @@ class WindowNetwork:
             descend(0, np.add.reduceat(to_embeddings[order], starts), neighbours[order[starts]])
             descend(1, inputs.T @ back)
             descend(2, state.T @ group_error)
-            descend(3, np.stack([state[part].T @ word_error[part] for _, part in parts]), [group for group, _ in parts])
+            # One group's weights fit the cache, and all of them together do not.
+            for group, part in parts:
+                descend(3, np.dot(state[part].T, word_error[part]), group)
         return weights
 
     @staticmethod
