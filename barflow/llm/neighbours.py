@@ -1,12 +1,15 @@
 """Approximate nearest neighbours by cosine, from a sharded index of robust-pruned graphs.
 
 Vectors are dealt at random into shards of bounded size, so no cluster or popular vector makes one
-larger than another. Each shard gets a graph of its own. Queries go to every shard in blocks, a beam
-search proposes neighbours there, and those are scored exactly before the best of all shards are kept.
+larger than another. Each shard gets a graph of its own. To search, a task loads one shard, once, and all
+queries stream past it in packed blocks. A beam search proposes neighbours there, and those are scored exactly
+before the best of all shards are kept.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.cluster import materialize
-from barflow.llm.arrays import list_column, offsets_of, ranges
+from barflow.llm.arrays import list_column, offsets_of, ranges, run_starts
 from barflow.llm.pruned_graph import POINTS_AT_ONCE, PrunedGraph
 
-VECTORS_PER_SHARD = 4096
-QUERIES_PER_BLOCK = 16_384
-DEGREE, BUILD_BEAM, ALPHA, SEARCH_BEAM = 32, 48, 1.2, 96
+# The first bounds the time that a task takes to build a graph, and the second its memory.
+VECTORS_PER_SHARD, BYTES_PER_SHARD = 32_768, 64 << 20
+QUERIES_PER_BLOCK = 512
+DEGREE, BUILD_BEAM, ALPHA, SEARCH_BEAM = 32, 48, 1.2, 256
 
+# Proposals are ranked in single precision, so more than k of them are scored exactly.
+_SPARE_PROPOSALS = 96
 # A node is one distinct vector of a shard, with the ids of all rows that have it, ascending.
 _NODES = "shard int, width int, node int, ids array<long>, vector array<double>, edges array<int>, is_entry boolean"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -31,7 +37,8 @@ class GraphIndex:
     """The `nodes` of all shards' graphs. They are a plain table, which can be stored and read again.
 
     On both sides, a row takes no part if its id or vector is null, or its vector is empty, zero or
-    holds a null, NaN or infinity. Only vectors of equal length are compared.
+    holds a null, NaN or infinity. Only vectors of equal length are compared. An empty table on either side
+    gives no neighbours.
     """
 
     nodes: DataFrame
@@ -81,7 +88,7 @@ class GraphIndex:
 
         def beam_search(nodes: pa.Table, points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
             graph = PrunedGraph(points, _matrix(nodes["edges"]), np.flatnonzero(nodes["is_entry"].to_numpy()))
-            return lambda asked: graph.search(asked, max(beam, k + 1))[0]
+            return lambda asked: graph.search(asked, max(beam, k + 1))[0][:, : k + _SPARE_PROPOSALS]
 
         return self._nearest(queries, k, per_block, beam_search)
 
@@ -89,30 +96,30 @@ class GraphIndex:
         """Like `search`, but by comparing each query with every vector. Use it to measure `recall`."""
 
         def scan(_: pa.Table, points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-            return lambda asked: np.argsort(-(asked @ points.T))[:, : k + SEARCH_BEAM]
+            return lambda asked: np.argsort(-(asked @ points.T))[:, : k + _SPARE_PROPOSALS]
 
         return self._nearest(queries, k, per_block, scan)
 
     def _nearest(self, queries: DataFrame, k: int, per_block: int, proposer: Callable) -> DataFrame:
-        def in_shard(block: pa.Table, nodes: pa.Table) -> pa.Table:
-            if not len(block) or not len(nodes):
-                return _FOUND.empty_table()
-            nodes = nodes.sort_by("node")
-            vectors, ids = _matrix(nodes["vector"]), nodes["ids"].combine_chunks()
-            propose, found = proposer(nodes, _unit(vectors)), []
-            for start in range(0, len(block), POINTS_AT_ONCE):
-                some = block[start : start + POINTS_AT_ONCE]
-                asked = _matrix(some["vector"])
-                found.append(_best(some["id"].to_numpy(), asked, propose(_unit(asked)), vectors, ids, k))
-            return pa.concat_tables(found)
-
-        blocks, n_blocks = _dealt(queries, "block", per_block)
-        tile = ["shard", "block", "width"]
-        asked = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1))))
-        stored = self.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        found = asked.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(
-            in_shard, "query_id long, vec_id long, score double"
-        )
+        def in_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            loaded = None
+            for (*graph, is_block), pieces in groupby(_stretches(batches), itemgetter(0)):
+                if not is_block:
+                    loaded, nodes = graph, pa.Table.from_batches(rows for _, rows in pieces)
+                    vectors, ids = _matrix(nodes["vector"]), nodes["ids"].combine_chunks()
+                    propose = proposer(nodes, _unit(vectors))
+                elif graph == loaded:
+                    for query_ids, asked in _unpacked(rows for _, rows in pieces):
+                        yield from _best(query_ids, asked, propose(_unit(asked)), vectors, ids, k).to_batches()
+
+        dealt, _ = _dealt(queries, "block", per_block)
+        blocks = dealt.groupBy("block", "width").agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
+        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1))).alias("shard")
+        packed = F.col("asked.id").alias("ids"), F.flatten("asked.vector").alias("vector")
+        both = self.nodes.unionByName(blocks.select(every_shard, "width", *packed), allowMissingColumns=True)
+        ordered = both.repartitionById(self.n_shards, "shard")
+        ordered = ordered.sortWithinPartitions("shard", "width", F.asc_nulls_last("node"))
+        found = ordered.mapInArrow(in_shards, "query_id long, vec_id long, score double")
         once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -133,11 +140,29 @@ def _dealt(vectors: DataFrame, name: str, per_group: int) -> tuple[DataFrame, in
     )
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
-    n_groups = max(1, -(-usable.count() // per_group))
+    n_rows, n_bytes = usable.agg(F.count("*"), 8 * F.sum(F.size("vector"))).first()
+    n_groups = max(1, -(-n_rows // per_group), -(-(n_bytes or 0) // BYTES_PER_SHARD))
     group = F.pmod(F.xxhash64("id", "vector"), F.lit(n_groups)).cast("int")
     return usable.distinct().withColumns({name: group, "width": F.size("vector")}), n_groups
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches wherever the shard or the width changes, or nodes give way to blocks of queries."""
+    for batch in batches:
+        kinds = batch["shard"].to_numpy(), batch["width"].to_numpy(), np.asarray(batch["node"].is_null())
+        starts = np.unique(np.concatenate([run_starts(kind) for kind in kinds]))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield tuple(kind[start] for kind in kinds), batch[start:end]
+
+
+def _unpacked(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the ids and vectors of as many queries as are searched at once."""
+    for batch in blocks:
+        for ids, vectors in zip(batch["ids"], batch["vector"]):
+            ids, cuts = ids.values.to_numpy(), range(POINTS_AT_ONCE, len(ids), POINTS_AT_ONCE)
+            yield from zip(np.split(ids, cuts), np.split(vectors.values.to_numpy().reshape(len(ids), -1), cuts))
+
+
 def _best(
     query_ids: np.ndarray, asked: np.ndarray, proposed: np.ndarray, vectors: np.ndarray, ids: pa.ListArray, k: int
 ) -> pa.Table:
