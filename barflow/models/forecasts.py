@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barflow.analytics.series import by_symbol, dated, growth, monthly_bars, monthly_prices, months_ago, next_month
 from barflow.cluster import materialize
+from barflow.functions.nested import array_literal, dot
 from barflow.functions.numbers import is_price, to_finite, to_volume
 
 log = logging.getLogger(__name__)
@@ -137,7 +138,10 @@ def _with_probability(examples: _Examples, rows: DataFrame) -> DataFrame:
         n_positive = examples.n_training * (examples.mean_label or 0)
         return rows.withColumn("probability", F.lit((n_positive + 1) / (examples.n_training + 2)))
     model = LogisticRegression(regParam=0.02, maxIter=20, tol=1e-4).fit(examples.training)
-    return model.transform(rows).withColumn("probability", vector_to_array(F.col("probability"))[1])
+    # The model holds on to its session, which Spark cannot send to tasks once any job has observed metrics in it.
+    weights = array_literal(model.coefficients.toArray().tolist(), "double")
+    log_odds = model.intercept + dot(vector_to_array(F.col("features")), weights)
+    return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def _trailing_mean(value: Column, n_months: int | None) -> Column:

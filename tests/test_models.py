@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.cluster import observed
 from barflow.models import forecasts, neighbours
 from barflow.models.anomalies import score_suspect_bars
 from barflow.models.clusters import cluster_symbols
@@ -199,3 +200,9 @@ def test_planted_errors_score_high_and_splits_do_not(spark, market_rows):
     assert len(scored) == len(rows)
     assert all(0 <= row.score <= 1 for row in scored)
     assert {row.pk: row.reason for row in scored if row.score > 0.5} == planted
+
+
+def test_a_classifier_scores_in_a_session_that_has_observed_metrics(spark, sample_dir):
+    observed(spark.range(1), n_rows=F.count("*"))[0].collect()
+    scored = forecasts.predict_large_moves(read_dataset(spark, sample_dir, "price_history"))
+    assert all(0 < row.probability < 1 for row in scored.collect())
