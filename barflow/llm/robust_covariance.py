@@ -25,6 +25,8 @@ REWEIGHTED_SHARE = 0.975
 _BANDS_PER_DOUBLING = 16
 _TRIAL_STEPS, _FINALISTS = 2, 2
 _POOL_SLOTS = 256
+# A point is measured against every start, so far fewer points fill a task than plain rows do.
+_POINTS_PER_PIECE = 1000
 _NORMAL_QUARTILE_RANGE = 1.349
 
 
@@ -69,7 +71,7 @@ class RobustCovariance:
         Neither column may hold a null, and `points` should be stored, since each step reads them. As is usual,
         the tightest estimate is then made again from all points that it does not find outlying.
         """
-        census = KeyCensus.of(points, on=["cohort"])
+        census = KeyCensus.of(points, on=["cohort"], min_rows_per_piece=_POINTS_PER_PIECE)
         measured = balanced_join(points, self.tightest(points, census), ["cohort"], census=census)
         inliers = measured.where(f"{self.squared_distance} <= {chi_square_limit(REWEIGHTED_SHARE, self._width)}")
         moments = inliers.groupBy("cohort", "start", "centre").agg(*self._moments())
