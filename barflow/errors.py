@@ -17,6 +17,10 @@ class AllowanceSpent(BarflowError):
     """A fetch has made all the requests that it was allowed, and is not finished."""
 
 
+class ServiceUnavailable(BarflowError):
+    """A fetch has paused because the service is down or refuses every request."""
+
+
 class DatabaseError(BarflowError):
     """A SQL database could not be reached, or did not store what it was given."""
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.cluster import materialize, observed, scratch_path
-from barflow.errors import AllowanceSpent
+from barflow.errors import AllowanceSpent, ServiceUnavailable
 from barflow.operators.ordering import with_position
+from barflow.plans.allowance import DailyAllowance
 from barflow.schemas import ATTEMPTS
 from barflow.sources.quotes import QuoteService, send_requests
 from barflow.sources.tables import AppendOnlyTable
@@ -30,7 +31,11 @@ class Fetch:
 
     An entry is asked until it gets status 200, `max_attempts` times at most. All first attempts come before
     any second one, which gives a struggling service time to recover. With an `allowance`, one start makes at
-    most so many requests, and raises `AllowanceSpent` if that was not enough.
+    most so many requests, and raises `AllowanceSpent` if that was not enough. A `daily` allowance does the same
+    for all starts and fetches of a day together.
+
+    With `patience`, the fetch raises `ServiceUnavailable` once successive waves of so many first attempts have all
+    gone unserved. The rest of the list thus keeps its attempts and its allowance until the service is back.
     """
 
     landed: AppendOnlyTable
@@ -38,12 +43,16 @@ class Fetch:
     wave_size: int = WAVE_SIZE
     max_attempts: int = 2
     allowance: int | None = None
+    daily: DailyAllowance | None = None
+    patience: int | None = None
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", self.fetch_id):
             raise ValueError(f"{self.fetch_id!r} is no valid fetch id: use letters, digits and _ . -")
         if min(self.wave_size, self.max_attempts) < 1 or (self.allowance or 0) < 0:
             raise ValueError("the wave size and the number of attempts must be positive, and no allowance negative")
+        if self.patience is not None and self.patience < 1:
+            raise ValueError("a fetch must have patience for one request at least")
 
     def run(self, watchlist: DataFrame, service: QuoteService) -> "Fetch":
         """Make the requests that are still due for the entries that have a symbol. Each `entry_id` must be unique.
@@ -53,19 +62,21 @@ class Fetch:
         """
         self.landed.create_if_absent(ATTEMPTS)
         wave = int(self.landed.last_part(self._prefix).removeprefix(self._prefix) or 0)
-        entries, n_sent = watchlist.where(F.col("symbol").isNotNull()), 0
+        entries, n_sent, n_unserved = watchlist.where(F.col("symbol").isNotNull()), 0, 0
         for attempt in range(1, self.max_attempts + 1):
             planned, n_due = self._plan(self._due(entries, attempt))
-            n_allowed = n_due if self.allowance is None else min(n_due, self.allowance - n_sent)
-            for start in range(0, n_allowed, self.wave_size):
-                wave += 1
-                requests = planned.where((F.col("_start") == start) & (F.col("_position") < n_allowed))
-                answers = send_requests(requests, service, keep=["entry_id", "attempt", "symbol"])
-                self.landed.add(f"{self._prefix}{wave:09d}", answers.withColumn("wave", F.lit(wave)).to(ATTEMPTS))
-                log.info("fetch %s: wave %d has landed", self.fetch_id, wave)
-            n_sent += n_allowed
-            if n_allowed < n_due:
-                raise AllowanceSpent(f"fetch {self.fetch_id} has made its {n_sent} requests; start it again to go on")
+            for start in range(0, n_due, self.wave_size):
+                if self.patience and n_unserved >= self.patience:
+                    raise ServiceUnavailable(f"{n_unserved} requests in a row failed; start the fetch again later")
+                wave, n_wanted = wave + 1, min(self.wave_size, n_due - start)
+                if n_granted := self._grant(wave, n_wanted, n_sent):
+                    requests = planned.where((F.col("_start") == start) & (F.col("_position") < start + n_granted))
+                    n_served = self._land(wave, requests, service)
+                    # Later attempts are of entries that failed before, and say little about the service.
+                    n_unserved = 0 if n_served or attempt > 1 else n_unserved + n_granted
+                    n_sent += n_granted
+                if n_granted < n_wanted:
+                    raise AllowanceSpent(f"the allowance is spent after {n_sent} requests; start again to go on")
         return self
 
     def attempts(self) -> DataFrame:
@@ -84,6 +95,18 @@ class Fetch:
     def _prefix(self) -> str:
         return f"{self.fetch_id}@"
 
+    def _grant(self, wave: int, n_wanted: int, n_sent: int) -> int:
+        n_allowed = n_wanted if self.allowance is None else min(n_wanted, self.allowance - n_sent)
+        return self.daily.book(self.fetch_id, wave, n_allowed) if self.daily else n_allowed
+
+    def _land(self, wave: int, requests: DataFrame, service: QuoteService) -> int:
+        """Send a wave, store its answers, and tell how many of its requests the service dealt with."""
+        answers = send_requests(requests, service, keep=["entry_id", "attempt", "symbol"])
+        answers, seen = observed(answers.withColumn("wave", F.lit(wave)).to(ATTEMPTS), n=F.count_if(_is_served()))
+        self.landed.add(f"{self._prefix}{wave:09d}", answers)
+        log.info("fetch %s: wave %d has landed", self.fetch_id, wave)
+        return seen.get["n"]
+
     def _due(self, entries: DataFrame, attempt: int) -> DataFrame:
         landed, number = self.attempts(), F.col("attempt")
         if attempt > 1:
@@ -106,3 +129,9 @@ class Fetch:
 
 def _is_answered() -> Column:
     return F.col("status").eqNullSafe(HTTPStatus.OK.value)
+
+
+def _is_served() -> Column:
+    """A refusal of the symbol is an answer too. Silence, a server's error or a plea to slow down is none."""
+    status = F.col("status")
+    return (status < HTTPStatus.INTERNAL_SERVER_ERROR.value) & (status != HTTPStatus.TOO_MANY_REQUESTS.value)

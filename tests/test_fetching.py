@@ -3,11 +3,13 @@
 import json
 from collections import Counter
 from dataclasses import replace
+from datetime import date
 from urllib.parse import parse_qs, quote_plus, urlsplit
 
 import pytest
 
-from barflow.errors import AllowanceSpent
+from barflow.errors import AllowanceSpent, ServiceUnavailable
+from barflow.plans.allowance import DailyAllowance
 from barflow.plans.daily import run_live_load
 from barflow.plans.fetching import Fetch
 from barflow.schemas import WATCHLIST
@@ -80,6 +82,34 @@ def test_an_allowance_spreads_a_fetch_over_several_starts(spark, fetch, service,
     assert limited.run(watchlist, service).attempts().count() == len(requests.read_text().split()) == 7
 
 
+def test_a_daily_allowance_counts_lost_waves_and_all_fetches(spark, warehouse, fetch, service, requests, monkeypatch):
+    days = [date(2024, 1, 1)]
+    daily = DailyAllowance(warehouse.append_only("bookings"), 5, lambda: days[-1])
+    limited, watchlist = replace(fetch, daily=daily), listing(spark, "ABCD")
+    fail_on_call(monkeypatch, AppendOnlyTable, "publish", 2)
+    with pytest.raises(Stopped):
+        limited.run(watchlist, service)
+    for start in (limited, replace(limited, fetch_id="another")):
+        with pytest.raises(AllowanceSpent):
+            start.run(watchlist, service)
+    assert len(requests.read_text().split()) == daily.spent(days[0]) == 5
+
+    days.append(date(2024, 1, 2))
+    assert values(limited.run(watchlist, service).attempts(), "symbol") == [("A",), ("B",), ("C",), ("D",)]
+    booked = [(days[0], 1, 2), (days[0], 1, 3), (days[1], 2, 2)]
+    assert values(daily.bookings.read(), "day", "wave", "n_requests") == booked
+    assert replace(daily, per_day=1).book("lowered", 1, 1) == 0
+
+
+def test_an_outage_pauses_the_fetch_before_it_spends_the_other_attempts(spark, fetch, service, requests):
+    wary = replace(fetch, wave_size=2, patience=4)
+    watchlist = listing(spark, ["DOWN", "BUSY", "A", "DOWN", "DOWN", "BUSY", "BUSY", "DOWN", "B"])
+    with pytest.raises(ServiceUnavailable, match="4 requests"):
+        wary.run(watchlist, service)
+    assert len(requests.read_text().split()) == wary.attempts().count() == 8
+    assert wary.run(watchlist, service).attempts().count() == len(requests.read_text().split()) == 9 + 7
+
+
 def test_fetches_share_a_table_but_no_answers(spark, fetch, service, requests):
     other = replace(fetch, fetch_id="monday-2", max_attempts=3)
     assert other.run(listing(spark, [None]), service).attempts().isEmpty()
