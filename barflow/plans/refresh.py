@@ -2,7 +2,9 @@
 
 import logging
 from collections import defaultdict
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +18,12 @@ from barflow.plans.lineage import FROM_RUN, NO_RUN
 from barflow.plans.merging import Delivery, merge_runs
 from barflow.plans.tables import LoadTables
 from barflow.schemas import FETCHED_BARS, REFRESHES
-from barflow.sources.landing import find_arrivals, landed_by
+from barflow.sources.landing import find_arrivals, is_read_failure, landed_by
 
 log = logging.getLogger(__name__)
 
 
-def refresh(landed: str | DataFrame, tables: LoadTables, day: date | None = None) -> None:
+def refresh(landed: str | DataFrame, tables: LoadTables, day: date | None = None, inspect: bool = False) -> None:
     """Take in all flat bars that are still waiting and, if a `day` is given, landed by its end, as one change.
 
     `landed` is best a folder: a ledger of its files then keeps finished ones from being read again. A
@@ -31,28 +33,50 @@ def refresh(landed: str | DataFrame, tables: LoadTables, day: date | None = None
     Afterwards each key holds the valid bars of its highest run so far, unless a direct load outranks that. A
     late bar of that run joins them, and one of an earlier run changes nothing. Invalid bars go to the
     quarantine. The counts are added to the record of `day`, or today, or the last day refreshed if that is later.
+
+    A damaged file holds up no other. It is noted in the ledger, and taken in once it can be read. New files are
+    inspected only after one has failed a read. For a feed that often sends bad ones, `inspect` does so at once.
     """
-    _refresh(landed, tables, ChangeLog(tables), day)
+    _past_damaged_files(partial(_refresh, landed, tables, ChangeLog(tables), day), inspect)
 
 
 def catch_up(landed: str | DataFrame, tables: LoadTables) -> DataFrame:
     """Refresh once for each day on which bars landed, in order, and return the records of all refreshes."""
-    changes, bars = ChangeLog(tables), landed
-    if isinstance(landed, str):
-        arrivals = find_arrivals(landed, FETCHED_BARS, changes.section("files"))
-        bars = arrivals.rows if arrivals else changes.spark.createDataFrame([], FETCHED_BARS)
-    last_day, days = _last_day(changes), bars.select(F.to_date("landed_at")).distinct().collect()
-    for day in sorted({max(day or last_day, last_day) for (day,) in days}):
-        _refresh(landed, tables, changes, day)
+    changes = ChangeLog(tables)
+    for day in _past_damaged_files(partial(_waiting_days, landed, changes)):
+        _past_damaged_files(partial(_refresh, landed, tables, changes, day))
     return changes.records(REFRESHES)
 
 
-def _refresh(landed: str | DataFrame, tables: LoadTables, changes: ChangeLog, day: date | None) -> None:
+def _past_damaged_files(step: Callable, inspect: bool = False):
+    """Run a step that is safe to repeat, first trusting the new files and, if one fails it, inspecting them."""
+    try:
+        return step(inspect=inspect)
+    except Exception as failure:
+        if inspect or not is_read_failure(failure):
+            raise
+        log.warning("a file could not be read; inspecting all that are waiting")
+        return step(inspect=True)
+
+
+def _waiting_days(landed: str | DataFrame, changes: ChangeLog, inspect: bool) -> list[date]:
+    if isinstance(landed, str):
+        if not (arrivals := find_arrivals(landed, FETCHED_BARS, changes.section("files"), inspect=inspect)):
+            return []
+        landed = arrivals.rows
+    last_day, days = _last_day(changes), landed.select(F.to_date("landed_at")).distinct().collect()
+    if inspect and not days:
+        # No row is waiting, but the damaged files are still to be noted.
+        return [last_day]
+    return sorted({max(day or last_day, last_day) for (day,) in days})
+
+
+def _refresh(landed: str | DataFrame, tables: LoadTables, changes: ChangeLog, day: date | None, inspect: bool) -> None:
     recorded_day = max(day or date.today(), _last_day(changes))
     until, ledger = recorded_day if day else date.max, {}
     if not isinstance(landed, str):
         receive_bars(landed.where(landed_by(until)), tables)
-    elif arrivals := find_arrivals(landed, FETCHED_BARS, changes.section("files"), until):
+    elif arrivals := find_arrivals(landed, FETCHED_BARS, changes.section("files"), until, inspect):
         receive_bars(arrivals.rows, tables)
         ledger = {"files": arrivals.entries}
 

@@ -2,22 +2,34 @@
 
 Neither a file's name nor any timestamp says when it became visible, so only the ledger decides. A file is known
 by its path, size and time of change, and counts as a new one if it is replaced. Finished files are not opened again.
+
+A file that cannot be read whole, because it is cut short, garbled or of other types, is noted as damaged and passed
+over. It stays where it is and is inspected again each time, so a fault of the store only delays its rows.
 """
 
+import logging
 import re
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.operators.bars import combine
 
+log = logging.getLogger(__name__)
+
+WAITING, PARTLY_TAKEN, TAKEN, DAMAGED = "waiting", "partly_taken", "taken", "damaged"
+
 _WHOLE_FILE = date.max.toordinal()
 _FILE = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
+_ENTRY = pa.schema([("file", pa.string()), ("action", pa.string()), ("step", pa.int64())])
+# A Parquet file without rows holds nothing but its schema.
+_MAX_EMPTY_FILE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -37,34 +49,114 @@ def landed_by(day: date) -> Column:
     return ~landed_after(day) | F.col("landed_at").isNull()
 
 
-def find_arrivals(folder: str, schema: StructType, ledger: DataFrame, day: date = date.max) -> Arrivals | None:
-    """Find the rows in and below `folder` that landed by the end of `day` and that the `ledger` does not cover.
+def file_states(folder: str, ledger: DataFrame) -> DataFrame:
+    """List the files in and below `folder` without opening them: `path`, `length` and the `state` in the `ledger`.
 
     An entry of the ledger has a `file` and, as `step`, the ordinal of the last day whose rows were taken from
-    it. A file that also holds later rows is thus opened again for just those. Only the names of waiting files
-    are collected. If there is none, the result is None.
+    it. The greatest of these is given as `taken_through`. An entry's `action` tells if the file was found damaged.
+    """
+    listed = ledger.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    noted = ledger.groupBy("file").agg(F.max("step").alias("taken_through"), F.max_by("action", "part").alias("action"))
+    known = listed.selectExpr("path", "length", f"{_FILE} AS file").join(noted, "file", "left")
+    through = F.coalesce("taken_through", F.lit(0))
+    progress = F.when(through == _WHOLE_FILE, TAKEN).when(through > 0, PARTLY_TAKEN).otherwise(WAITING)
+    state = F.coalesce("action", progress).alias("state")
+    return known.select("path", "length", state, "file", through.alias("taken_through"))
+
+
+def find_arrivals(
+    folder: str, schema: StructType, ledger: DataFrame, day: date = date.max, inspect: bool = False
+) -> Arrivals | None:
+    """Find the rows in and below `folder` that landed by the end of `day` and that the `ledger` does not cover.
+
+    A file that also holds later rows is opened again for just those. Only the names of waiting files are
+    collected. If there is nothing to take in or to note, the result is None.
+
+    New files are trusted, which spares a pass over them. If reading the rows then fails, as `is_read_failure`
+    tells, ask again with `inspect`. The rows themselves are always read strictly, so none is skipped unnoticed.
     """
     spark = ledger.sparkSession
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    taken = ledger.groupBy("file").agg(F.max("step").alias("taken_through"))
-    known = listed.selectExpr("path", f"{_FILE} AS file").join(taken, "file", "left").fillna({"taken_through": 0})
-    waiting = known.where(F.col("taken_through") < day.toordinal()).collect()
-    if not waiting:
-        return None
+    waiting = file_states(folder, ledger).where(F.col("taken_through") < day.toordinal()).collect()
+    files = _Files(spark, folder, schema)
+    damaged = files.damaged([file for file in waiting if inspect or file.state == DAMAGED])
+    if damaged:
+        log.warning("passing over %d damaged files in %s, such as %s", len(damaged), folder, min(damaged).path)
 
-    paths = defaultdict(list)
+    sound, entries = defaultdict(list), []
     for file in waiting:
-        # Spark takes a path for a pattern.
-        paths[file.taken_through].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path))
-    has_column_folders = any(f"/{name}=" in waiting[0].path for name in schema.names)
-    reader = spark.read.schema(schema).options(**{"basePath": folder} if has_column_folders else {})
+        if file not in damaged:
+            sound[file.taken_through].append(file)
+            entries.append({"file": file.file, "step": _WHOLE_FILE})
+        elif file.state != DAMAGED:
+            entries.append({"file": file.file, "step": file.taken_through, "action": DAMAGED})
+    if not entries:
+        return None
+    entries = spark.createDataFrame(pa.Table.from_pylist(entries, _ENTRY))
+    if not sound:
+        return Arrivals(spark.createDataFrame([], schema), entries)
+
     rows = combine(
-        reader.parquet(*own)
-        .withColumn("file", F.expr(_FILE))
-        .where(landed_after(date.fromordinal(through)) if through else F.lit(True))
-        for through, own in paths.items()
+        files.read(own).where(landed_after(date.fromordinal(through)) if through else F.lit(True))
+        for through, own in sound.items()
     )
-    unfinished = rows.where(landed_after(day)).select("file", F.lit(day.toordinal()).alias("step")).distinct()
-    files = spark.createDataFrame(pa.table({"file": [file.file for file in waiting]}))
-    entries = files.join(unfinished, "file", "left").fillna({"step": _WHOLE_FILE})
+    unfinished = rows.where(landed_after(day)).select("file", F.lit(day.toordinal()).alias("reached")).distinct()
+    step = F.coalesce("reached", "step").alias("step")
+    entries = entries.join(unfinished, "file", "left").select("file", "action", step)
     return Arrivals(rows.where(landed_by(day)).drop("file"), entries)
+
+
+def is_read_failure(failure: Exception) -> bool:
+    """Tell whether Spark failed over a file. It wraps that error in others, which differ by the kind of job."""
+    return "FAILED_READ_FILE" in str(failure)
+
+
+@dataclass(frozen=True)
+class _Files:
+    """Opens files of one landing folder, given as rows of `file_states`."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+
+    def read(self, files: list[Row], lenient: bool = False) -> DataFrame:
+        """Return the rows with their `file`. A `lenient` read ends each file silently at its first fault."""
+        reader = self.spark.read.schema(self.schema).options(ignoreCorruptFiles=lenient, ignoreMissingFiles=lenient)
+        if any(f"/{name}=" in files[0].path for name in self.schema.names):
+            reader = reader.option("basePath", self.folder)
+        return reader.parquet(*_patterns(files)).withColumn("file", F.expr(_FILE))
+
+    def damaged(self, files: list[Row]) -> set[Row]:
+        """Find the files that have no sound footer, or yield fewer rows than it promises."""
+        if not files:
+            return set()
+        by_file = self.read(files, lenient=True).groupBy("file")
+        promised = dict(by_file.count().collect())
+        # A count alone is answered from the footers. The hash makes Spark decode every value.
+        decoded = {row[0]: row[1] for row in by_file.agg(F.count("*"), F.max(F.hash(*self.schema.names))).collect()}
+        empty = self._empty([file for file in files if file.file not in promised])
+        return {file for file in files if decoded.get(file.file, 0) != promised.get(file.file)} - empty
+
+    def _empty(self, files: list[Row]) -> set[Row]:
+        """Tell the files that are sound but have no rows from those that could not be opened."""
+
+        def has_no_rows(content: pa.BinaryScalar) -> bool:
+            try:
+                return pq.read_metadata(pa.BufferReader(content.as_buffer())).num_rows == 0
+            except (pa.ArrowException, OSError):
+                return False
+
+        def keep_empty(batches):
+            for batch in batches:
+                yield batch.select(["file"]).filter(pa.array(map(has_no_rows, batch["content"]), pa.bool_()))
+
+        small = {file.file: file for file in files if file.length <= _MAX_EMPTY_FILE_BYTES}
+        if not small:
+            return set()
+        contents = self.spark.read.format("binaryFile").load(_patterns(list(small.values())))
+        empty = contents.selectExpr(f"{_FILE} AS file", "content").mapInArrow(keep_empty, "file string")
+        return {small[file] for (file,) in empty.collect() if file in small}
+
+
+def _patterns(files: list[Row]) -> list[str]:
+    """Spark takes a path for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
