@@ -3,6 +3,9 @@
 Every load claims the keys that it writes, even those whose rows it finds unchanged. A run's claims rank by its
 `snapshot_id`. A direct load, which comes from the stage, has no such number: it ranks just above a run, by default
 the newest that the history had seen. A late row counts only if no claim on its key ranks above its own run.
+
+Each daily run claims nearly every key again. A summary keeps just the claims that stand, two a key at most, and is
+read in place of all loads before it. The cost of a late row or a report then no longer grows with the history's age.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +28,45 @@ def claims_of(changes: ChangeLog, records: list[dict], from_rank: int = NO_RUN)
 
     A claim has the key, its `source` and `load_id`, its rank as `step`, and its number of rows as `delta`.
     """
-    parts = sorted({record["part"] for record in records if record["rank"] >= from_rank})
+    return _claims_in(changes, _claiming_parts(records, from_rank), from_rank)
+
+
+def standing_claims(changes: ChangeLog, from_rank: int = NO_RUN) -> DataFrame:
+    """Return claims with the same `holders` as those of all loads, taking the last summary for the loads before it.
+
+    A summary cannot tell who held a key before its holder. So once a run that it covers has taken claims
+    back, the loads themselves are read again, until the next summary.
+    """
+    loads = changes.loads
+    place = max((place for place, record in enumerate(loads) if record.get("is_summary")), default=0)
+    covered, later = loads[:place], loads[place + 1 :]
+    if len(_claiming_parts(covered, from_rank)) < 2:
+        return claims_of(changes, loads, from_rank)
+    covered_ids = {record["load_id"] for record in covered}
+    corrections = [record for record in later if record["load_id"] in covered_ids]
+    if corrections and not claims_of(changes, corrections, from_rank).where(F.col("delta") < 0).isEmpty():
+        return claims_of(changes, loads, from_rank)
+    return _claims_in(changes, [loads[place]["part"], *_claiming_parts(later, from_rank)], from_rank)
+
+
+def summarise_claims(changes: ChangeLog) -> None:
+    """Add a summary of all claims to the journal, unless it would spare nothing. No row changes and none is deleted."""
+    if len(_claiming_parts(changes.loads, NO_RUN)) < 2 or changes.loads[-1].get("is_summary"):
+        return
+    both = f"stack(2, '{FROM_RUN}', run, NULL, '{FROM_STAGE}', stage_rank, stage_load) AS (source, step, load_id)"
+    claims = holders(standing_claims(changes)).selectExpr(KEY, both, "1 AS delta").where(F.col("step").isNotNull())
+    change = changes.draft(0)
+    part = change.part()
+    change.record(part, changes.totals(), load_id=f"claims-{part}", source=FROM_RUN, rank=NO_RUN, is_summary=True)
+    changes.commit(change.finish(keys=claims), part)
+
+
+def _claiming_parts(records: list[dict], from_rank: int) -> list[str]:
+    loads = (record for record in records if not record.get("is_summary"))
+    return sorted({record["part"] for record in loads if record["rank"] >= from_rank})
+
+
+def _claims_in(changes: ChangeLog, parts: list[str], from_rank: int) -> DataFrame:
     wanted = F.col("part").isin(parts) & (F.col("step") >= from_rank) & F.col(KEY).isNotNull()
     return changes.section("keys").where(wanted)
 
@@ -59,7 +100,7 @@ def history_with_lineage(changes: ChangeLog) -> DataFrame:
     """
     rows = changes.history.read()
     is_direct = F.col("stage_rank") >= F.coalesce("run", F.lit(NO_RUN))
-    held = holders(claims_of(changes, changes.loads)).select(
+    held = holders(standing_claims(changes)).select(
         KEY,
         F.when(is_direct, FROM_STAGE).otherwise(FROM_RUN).alias("source"),
         F.when(is_direct, None).otherwise(F.col("run")).alias("snapshot_id"),

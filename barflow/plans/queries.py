@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.errors import AllRequestsFailed
-from barflow.plans import archives, backlog, daily, loading, maintenance, refresh, repairs, staging
+from barflow.plans import archives, backlog, daily, lineage, loading, maintenance, refresh, repairs, staging
 from barflow.plans.changes import ChangeLog
 from barflow.plans.tables import LoadTables
 from barflow.schemas import KEY, LOADS
@@ -101,6 +101,16 @@ def undo_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.history.read()
 
 
+def summarise_key_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all stored runs and then the stage, sum up their claims, and return the run and load that hold each key."""
+    tables = LoadTables.trial(spark, data_dir, history=True, stage=True)
+    backlog.load_backlog(read_dataset(spark, data_dir, "fetched_bars"), tables)
+    changes = ChangeLog(tables)
+    loading.load_stage(tables, skip_invalid=True, load_id="stage", changes=changes)
+    lineage.summarise_claims(changes)
+    return lineage.holders(lineage.standing_claims(changes))
+
+
 def upsert_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stage's valid rows by symbol and calendar month, and return the history."""
     tables = LoadTables.trial(spark, data_dir, history=True, stage=True)

@@ -2,6 +2,7 @@
 
 from barflow.functions.sql import label_date, to_finite, to_volume
 from barflow.operators.sql import DISTINCT_ARCHIVE, HISTORY_COLUMNS, checked, parsed, staged, upserted
+from barflow.plans.lineage import NO_RUN
 
 STAGE_COLUMNS = "week_from, symbol, open, high, low, close, volume, avg, pk"
 
@@ -70,6 +71,15 @@ BACKFILL_HISTORY = f"""
     newest AS (SELECT * FROM delivered WHERE valid QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY pk))
     SELECT * FROM {upserted("newest")}"""
 
+SUMMARISE_KEY_CLAIMS = f"""
+    WITH {DELIVERED_BARS}, {_VALID_STAGE},
+    runs AS (SELECT pk, max(snapshot_id) AS run FROM delivered WHERE valid GROUP BY pk),
+    direct AS (
+        SELECT DISTINCT pk, 'stage' AS stage_load,
+            (SELECT CAST(coalesce(max(snapshot_id), {NO_RUN}) AS BIGINT) FROM fetched_bars) AS stage_rank
+        FROM valid_rows WHERE pk IS NOT NULL)
+    SELECT pk, run, stage_rank, stage_load FROM runs FULL JOIN direct USING (pk)"""
+
 STORE_RUN_DELTAS = f"""
     WITH {DELIVERED_BARS},
     versions AS MATERIALIZED (

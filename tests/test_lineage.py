@@ -1,19 +1,22 @@
 """Runs, direct loads and late files share one history."""
 
+import os
 import random
 from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from barflow.operators.audit import count_keys
-from barflow.plans.backlog import load_backlog
+from barflow.operators.bars import with_derived_columns
+from barflow.plans.backlog import RunLoader, load_backlog
 from barflow.plans.changes import ChangeLog
-from barflow.plans.lineage import EVERY_RUN, history_with_lineage
+from barflow.plans.lineage import EVERY_RUN, claims_of, history_with_lineage, holders, standing_claims, summarise_claims
 from barflow.plans.loading import append_stage, delete_staged_keys, load_stage
 from barflow.plans.refresh import catch_up, refresh
 from barflow.schemas import FETCHED_BARS, HISTORY, REFRESHES, STAGE
-from barflow.sources.landing import find_arrivals
+from barflow.sources.landing import file_states, find_arrivals
 from tests.support import Stopped, arrow_table, fail_on_call, flat_bar, frame, staged_bar, stored_bar, values
 
 RUN_LOADERS = pytest.mark.parametrize("take_in", [load_backlog, refresh])
@@ -165,3 +168,91 @@ def test_any_mix_of_loads_ends_like_a_plain_dictionary(spark, tables):
 
     sources = {symbol: ("stage", None) if turn else ("run", run) for symbol, ((run, turn), _) in held.items()}
     assert traced(tables) == [(symbol, close, *sources[symbol]) for symbol, close in expected]
+
+
+def states(tables, folder) -> dict[str, str]:
+    files = file_states(str(folder), ChangeLog(tables).section("files"))
+    return {path.split("/")[-1]: state for path, state in values(files, "path", "state")}
+
+
+def garble(path) -> None:
+    """Overwrite the first page of a Parquet file's closes, and leave its footer sound."""
+    page = pq.read_metadata(path).row_group(0).column(FETCHED_BARS.names.index("close")).data_page_offset
+    content = path.read_bytes()
+    path.write_bytes(content[:page] + b"\xff" * 12 + content[page + 12 :])
+
+
+@pytest.mark.parametrize("take_in", [refresh, catch_up])
+def test_damaged_files_hold_up_no_other_and_count_once_they_are_replaced(tables, land, tmp_path, settings, take_in):
+    settings({"spark.sql.files.ignoreCorruptFiles": "true"})
+    land("sound", bar("A", 1, 10))
+    land("empty")
+    # The damage to these four files is made up for the test.
+    land("cut", bar("B", 1, 11))
+    (tmp_path / "cut").write_bytes((tmp_path / "cut").read_bytes()[:-20])
+    land("garbled", bar("C", 1, 12))
+    garble(tmp_path / "garbled")
+    pq.write_table(pa.table({"snapshot_id": ["first"]}), tmp_path / "mistyped")
+    (tmp_path / "text").write_text("symbol,close")
+
+    take_in(str(tmp_path), tables)
+    damaged = dict.fromkeys(["cut", "garbled", "mistyped", "text"], "damaged")
+    assert states(tables, tmp_path) == damaged | {"sound": "taken", "empty": "taken"}
+    last_part = tables.changes.last_part()
+    take_in(str(tmp_path), tables)
+    assert tables.changes.last_part() == last_part and values(tables.history.read(), "symbol") == [("A",)]
+
+    land("cut", bar("B", 1, 11))
+    take_in(str(tmp_path), tables)
+    assert values(tables.history.read(), "symbol") == [("A",), ("B",)]
+
+
+def test_a_fault_of_the_store_only_delays_a_file(tables, land, tmp_path):
+    land("bars", bar("A", 1, 10), bar("B", 1, 11, day=2))
+    path = tmp_path / "bars"
+    content, written = path.read_bytes(), path.stat().st_mtime_ns
+    refresh(str(tmp_path), tables, date(2024, 1, 1))
+    assert states(tables, tmp_path) == {"bars": "partly_taken"}
+
+    # Made up: the file reads wrongly for a while, though its size and time stay the same.
+    garble(path)
+    os.utime(path, ns=(written, written))
+    refresh(str(tmp_path), tables, date(2024, 1, 2), inspect=True)
+    assert states(tables, tmp_path) == {"bars": "damaged"}
+    path.write_bytes(content)
+    os.utime(path, ns=(written, written))
+    assert values(catch_up(str(tmp_path), tables), "n_landed", "n_rows") == [(1, 1), (1, 2)]
+    assert states(tables, tmp_path) == {"bars": "taken"}
+
+
+def test_a_summary_stands_for_all_earlier_claims(spark, tables):
+    runs = (bar(symbol, run, 10 * run + place) for run in (1, 2, 3) for place, symbol in enumerate("ABC"))
+    load_backlog(bars(spark, *runs), tables)
+    stage(tables, A=99)
+    load_stage(tables, load_id="by hand")
+    changes = ChangeLog(tables)
+    before = values(holders(standing_claims(changes)))
+    for _ in range(2):
+        summarise_claims(changes)
+    assert len(changes.loads) == 5 and values(holders(standing_claims(changes))) == before
+    assert (claims_of(changes, changes.loads).count(), standing_claims(changes).count()) == (10, 4)
+    assert standing_claims(changes, from_rank=4).isEmpty()
+
+    changes.fold()
+    refresh(bars(spark, bar("A", 3, 1), bar("B", 1, 2), bar("C", 3, 3), bar("D", 1, 4)), tables)
+    summarise_claims(ChangeLog(tables))
+    assert standing_claims(ChangeLog(tables)).count() == 5
+    of_runs = [("B", 31, "run", 3), ("C", 3, "run", 3), ("C", 32, "run", 3), ("D", 4, "run", 1)]
+    assert traced(tables) == [("A", 99, "stage", None), *of_runs]
+
+
+def test_a_run_that_is_refused_after_a_summary_hands_its_keys_back(spark, tables):
+    def load(*rows: dict) -> None:
+        RunLoader(tables, whole_runs=True).load(with_derived_columns(bars(spark, *rows)))
+
+    load(bar("A", 1, 10), bar("A", 2, 20))
+    summarise_claims(ChangeLog(tables))
+    load(bar("A", 2, 20), bar("B", 2, 21, low=None))
+    assert traced(tables) == [("A", 10, "run", 1)]
+    summarise_claims(ChangeLog(tables))
+    assert values(standing_claims(ChangeLog(tables)), "pk", "step") == [("A1", 1)]
