@@ -21,16 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.errors import BarflowError
 from barflow.operators.audit import DUPLICATES, ERROR, OK, audit_key
 from barflow.plans import backlog, daily, loading, maintenance, repairs, staging
+from barflow.plans.allowance import DailyAllowance
 from barflow.plans.changes import ChangeLog
 from barflow.plans.database import DatabaseHistory
 from barflow.plans.fetching import WAVE_SIZE, Fetch
-from barflow.plans.lineage import EVERY_RUN, NO_RUN, history_with_lineage
+from barflow.plans.lineage import EVERY_RUN, NO_RUN, history_with_lineage, summarise_claims
 from barflow.plans.refresh import refresh as refresh_day
 from barflow.plans.tables import LoadTables
 from barflow.plans.template import parse_process_date
 from barflow.schemas import DATASETS, MONTHLY_SERIES
 from barflow.sources.database import Database
 from barflow.sources.datasets import stream_files
+from barflow.sources.landing import DAMAGED, TAKEN, file_states
 from barflow.sources.quotes import MONTHLY_FUNCTION, QuoteService
 from barflow.sources.tables import VersionedTable, Warehouse
 from barflow.streaming.batches import Progress
@@ -74,6 +76,8 @@ _OPTIONS = {
     "--wave-size": {"type": int, "default": WAVE_SIZE, "help": "most requests a stop can cost (default: %(default)s)"},
     "--attempts": {"type": int, "default": 2, "help": "most requests for one entry (default: %(default)s)"},
     "--allowance": {"type": int, "help": "stop after so many requests (default: no limit)"},
+    "--per-day": {"type": int, "help": "most requests of all fetches in one day, by UTC (default: no limit)"},
+    "--patience": {"type": int, "help": "pause once so many requests in a row go unserved (default: never)"},
     "--load-id": {"help": "names the load; a load whose id the history has had already does nothing"},
     "--outranks": {"type": _run_or_all, "default": NO_RUN, "help": "keep runs up to this, or 'all', off these keys"},
     "--strict": {"action": "store_true", "help": "also count a row as invalid if no midpoint can be derived for it"},
@@ -95,7 +99,7 @@ _OPTIONS = {
 _TABLES = ("--database", "--location", "--history", "--stage")
 _LISTS = ("--watchlist", "--symbols")
 _SERVICE = ("--service", "--function", "--concurrency", "--per-minute", "--timeout", "--landed")
-_WAVES = ("--fetch-id", "--wave-size", "--attempts", "--allowance")
+_WAVES = ("--fetch-id", "--wave-size", "--attempts", "--allowance", "--per-day", "--patience")
 
 _COMMANDS: list[tuple[Callable[[Arguments], str | None], Sequence[str]]] = []
 
@@ -199,10 +203,20 @@ def catch_up(args: Arguments) -> None:
     refresh_day(landed, tables, parse_process_date(args.process_date))
 
 
+@command(*_TABLES, "--bars", "--output")
+def waiting_files(args: Arguments) -> str:
+    """List the files in a folder of flat bars that are not wholly taken in. A damaged one counts as a failure."""
+    files = file_states(args.bars, ChangeLog(_tables(args)).section("files")).select("path", "length", "state")
+    _put_out(files.where(files["state"] != TAKEN).orderBy("state", "path"), args)
+    return OK if files.where(files["state"] == DAMAGED).isEmpty() else ERROR
+
+
 @command(*_TABLES)
 def fold(args: Arguments) -> None:
-    """Rewrite the stored history with its logged changes in it, which makes reading it cheap again."""
-    ChangeLog(_tables(args)).fold()
+    """Rewrite the stored history with its logged changes in it, and sum up its claims. Both are cheap to read again."""
+    changes = ChangeLog(_tables(args))
+    summarise_claims(changes)
+    changes.fold()
 
 
 @command(*_TABLES, "--bars")
@@ -401,7 +415,9 @@ def _service(args: Arguments) -> QuoteService:
 def _fetch(tables: LoadTables, args: Arguments) -> Fetch:
     attempts = tables.warehouse.append_only(f"{args.landed}_attempts")
     fetch_id = args.fetch_id or parse_process_date(None).isoformat()
-    return Fetch(attempts, f"{args.run.__name__}-{fetch_id}", args.wave_size, args.attempts, args.allowance)
+    bookings = tables.warehouse.append_only("request_bookings")
+    limits = args.allowance, None if args.per_day is None else DailyAllowance(bookings, args.per_day), args.patience
+    return Fetch(attempts, f"{args.run.__name__}-{fetch_id}", args.wave_size, args.attempts, *limits)
 
 
 def _put_out(result: DataFrame, args: Arguments) -> None:

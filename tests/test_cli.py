@@ -78,6 +78,26 @@ def test_landed_bars_are_caught_up_on_and_folded_in(spark, run, warehouse, folde
     assert values(spark.table(warehouse.table("quotes").version()), "pk") == [("CCC2024-01-31",)]
 
 
+def test_damaged_files_are_passed_over_and_listed(run, warehouse, folder, tmp_path, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(pq.read_table(dataset_path(folder, "fetched_bars")), landing / "sound")
+    (landing / "broken").write_text("made up for the test")
+    assert [run("waiting-files", "--bars", str(landing)), run("catch-up", "--bars", str(landing))] == [0, 0]
+    assert "landing/sound" in capsys.readouterr().out
+    assert run("waiting-files", "--bars", str(landing)) == 1
+    listed = capsys.readouterr().out
+    assert "landing/broken" in listed and "landing/sound" not in listed
+    assert values(warehouse.table("quotes").read(), "symbol") == [("CCC",)]
+
+
+def test_a_fetch_keeps_to_the_days_allowance(run, warehouse, monkeypatch):
+    # The key is made up, and the address has a scheme that cannot even be tried.
+    monkeypatch.setenv("BARFLOW_API_KEY", "made-up-key")
+    assert run("fetch", "--symbols", "AAA", "BBB", "--service", "nowhere://quotes.invalid", "--per-day", "1") == 1
+    assert values(warehouse.append_only("responses_attempts").read(), "symbol") == [("AAA",)]
+
+
 def test_a_live_load_against_an_unusable_address_lands_its_failures(run, warehouse, monkeypatch, caplog):
     # The key is made up, and the address has a scheme that cannot even be tried.
     monkeypatch.setenv("BARFLOW_API_KEY", "made-up-key")
