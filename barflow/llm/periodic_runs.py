@@ -10,8 +10,10 @@ A text of n words costs about n log² n steps, whatever it holds. Texts are hand
 read, so nothing is shuffled.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from barflow.llm.ntt import MAX_LENGTH, PRIME, Transform, residues
 _FOUND = "n_words long, runs array<struct<start: long, length: long, period: long>>, n_dropped long, collapsed string"
 # The arrays of one convolution then fit a core's cache.
 _WINDOW_WORDS_AT_ONCE = 1 << 15
+_WORD = re.compile(r"([^\x20\x09-\x0D]+)")
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,21 @@ class PeriodicRuns:
 
         return describe(text)
 
+    def without_loops(self, text: str | Column) -> Column:
+        """Cut every run down to its first period, and leave the rest of the text as it is laid out.
+
+        The same words go as for `collapsed`, each with the white space before it. Lines, paragraphs and
+        indents thus stay, and a text without runs, be it null or blank, comes back unchanged.
+        """
+
+        @F.arrow_udf("string")
+        def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            transforms = {}
+            for texts in columns:
+                yield from (self._cut(texts[rows], transforms) for rows in text_slices(texts))
+
+        return cut(text)
+
     def scales(self, max_period: int) -> Iterator[tuple[int, int]]:
         """List each block size with the least period that it looks for. It covers as many more as a block has words."""
         period = 1
@@ -94,6 +112,12 @@ class PeriodicRuns:
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
+    def _cut(self, texts: pa.Array, transforms: dict[int, Transform]) -> pa.Array:
+        runs = self._describe(texts, transforms).field("runs")
+        has_runs = pc.greater(pc.list_value_length(runs), 0)
+        shortened = map(_without_repeats, texts.filter(has_runs).to_pylist(), runs.filter(has_runs).to_pylist())
+        return pc.replace_with_mask(texts.cast(pa.string()), has_runs, pa.array(shortened, pa.string()))
+
     def _least_length(self, periods: int | np.ndarray) -> int | np.ndarray:
         return np.maximum(self.min_words, self.min_repeats * periods)
 
@@ -156,6 +180,14 @@ def most_repeated(runs: str | Column) -> Column:
     return F.aggregate(runs, F.get(runs, 0), better)
 
 
+def _without_repeats(text: str, runs: list[dict]) -> str:
+    gaps_and_words = _WORD.split(text)
+    is_kept = np.ones(len(gaps_and_words), bool)
+    for run in runs:
+        is_kept[2 * (run["start"] + run["period"]) : 2 * (run["start"] + run["length"])] = False
+    return "".join(compress(gaps_and_words, is_kept))
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the words of all texts end to end, and the offsets at which each text's start and end."""
     pieces = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))

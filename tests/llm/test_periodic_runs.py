@@ -109,3 +109,21 @@ def test_the_most_repeated_run_is_chosen_by_its_exact_ratio_and_then_its_start(s
 def test_a_run_must_repeat():
     with pytest.raises(ValueError, match="twice"):
         PeriodicRuns(min_repeats=1)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.none() | st.text("ab \n\t\u00a0", max_size=60), min_size=1, max_size=5))
+def test_cutting_loops_keeps_the_same_words_as_the_plain_search(texts):
+    column = pa.array(["not in the slice", *texts], pa.string())[1:]
+    for text, cut in zip(texts, PeriodicRuns(4, 2)._cut(column, {}).to_pylist(), strict=True):
+        _, runs, _, collapsed = plainly_found(text, 4, 2)
+        assert cut.encode().split() == collapsed.encode().split() if runs else cut == text
+
+
+def test_cutting_loops_keeps_the_layout_and_leaves_clean_texts_alone(spark):
+    looping = "Title\n\n" + "  buy it now\n" * 20 + "\nThe end.\n"
+    rows = documents(spark, [*ODD_ROWS, (1, looping)]).withColumn("text", PeriodicRuns().without_loops("text"))
+    shortened = {1: "Title\n\n  buy it now\n\nThe end.\n", 903: " ".join(f"word{number}" for number in range(9973))}
+    expected = [(doc_id, shortened.get(doc_id, text)) for doc_id, text in [*ODD_ROWS, (1, looping)]]
+    assert values(rows, "doc_id", "text") == sorted(expected, key=repr)
+    assert documents(spark, []).select(PeriodicRuns().without_loops("text")).collect() == []
