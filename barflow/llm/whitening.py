@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.cluster import materialize
@@ -24,6 +24,7 @@ MAX_COORDINATE = 2**61
 _LIMB_BITS = 62
 _ENTRIES_AT_ONCE = 1 << 16
 _DEVIATION = pa.decimal128(38, 0)
+_ARRAYS = {"sums": _DEVIATION, "covariance": pa.float64(), "variances": pa.float64(), "axes": pa.float64()}
 
 
 def quantise(embeddings: DataFrame, scale: float, column: str = "embedding") -> DataFrame:
@@ -77,6 +78,21 @@ class Whitening:
         model = cls(n_vectors, sums, covariance, variances[leading], axes[:, leading])
         return replace(model, identity_error=model._measure(distinct)) if len(leading) else model
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Read a saved model back, bit for bit."""
+        row = spark.read.parquet(path).first()
+        sums, variances = np.array([int(total) for total in row.sums], object), np.array(row.variances)
+        covariance = np.reshape(row.covariance, (len(sums), len(sums)))
+        axes = np.reshape(row.axes, (len(sums), len(variances)))
+        return cls(row.n_vectors, sums, covariance, variances, axes, row.identity_error)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, so that later batches and queries can be put on the same axes."""
+        arrays = {name: pa.array([getattr(self, name).ravel()], pa.list_(kind)) for name, kind in _ARRAYS.items()}
+        row = pa.table({"n_vectors": [self.n_vectors], "identity_error": [self.identity_error]} | arrays)
+        spark.createDataFrame(row).write.parquet(path)
+
     @property
     def explained(self) -> np.ndarray:
         """Each axis's share of the variance of all dimensions."""

@@ -66,3 +66,14 @@ def test_too_few_vectors_give_a_model_without_axes(spark, rows, expected):
     model = Whitening.fit(vectors(spark, rows))
     assert values(model.transform(vectors(spark, rows))) == expected
     assert not len(model.explained)
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 30])
+def test_a_saved_model_whitens_later_vectors_alike(spark, tmp_path, n_rows):
+    rows = (np.random.default_rng(2).integers(-50, 50, (n_rows + 5, 4)) + 2**60).tolist()
+    model, later = Whitening.fit(vectors(spark, rows[5:]), n_components=2), vectors(spark, rows[:5])
+    model.save(spark, f"{tmp_path}/model")
+    loaded = Whitening.load(spark, f"{tmp_path}/model")
+    assert all(np.array_equal(value, vars(loaded)[name]) for name, value in vars(model).items())
+    for found, expected in zip(*(sorted(one.transform(later).collect()) for one in (loaded, model)), strict=True):
+        assert found.deviation == expected.deviation and found.whitened == pytest.approx(expected.whitened, abs=1e-12)
