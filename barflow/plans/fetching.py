@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barflow.cluster import materialize, observed, scratch_path
 from barflow.errors import AllowanceSpent, ServiceUnavailable
 from barflow.operators.ordering import with_position
+from barflow.operators.outcomes import is_settled, with_outcome
 from barflow.plans.allowance import DailyAllowance
 from barflow.schemas import ATTEMPTS
 from barflow.sources.quotes import QuoteService, send_requests
@@ -36,6 +37,11 @@ class Fetch:
 
     With `patience`, the fetch raises `ServiceUnavailable` once successive waves of so many first attempts have all
     gone unserved. The rest of the list thus keeps its attempts and its allowance until the service is back.
+
+    Name the `member` that holds the series to have answers judged by their bodies, as `with_outcome` does. A note
+    or a cut body is then asked for again despite its status 200, and a symbol that the service does not know is not.
+    With `back_off_after`, a task stops in the middle of a wave once so many answers in a row say that the limit is
+    reached. What was asked lands, the other entries keep their attempts, and `AllowanceSpent` is raised.
     """
 
     landed: AppendOnlyTable
@@ -45,13 +51,15 @@ class Fetch:
     allowance: int | None = None
     daily: DailyAllowance | None = None
     patience: int | None = None
+    member: str | None = None
+    back_off_after: int | None = None
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", self.fetch_id):
             raise ValueError(f"{self.fetch_id!r} is no valid fetch id: use letters, digits and _ . -")
         if min(self.wave_size, self.max_attempts) < 1 or (self.allowance or 0) < 0:
             raise ValueError("the wave size and the number of attempts must be positive, and no allowance negative")
-        if self.patience is not None and self.patience < 1:
+        if any(limit is not None and limit < 1 for limit in (self.patience, self.back_off_after)):
             raise ValueError("a fetch must have patience for one request at least")
 
     def run(self, watchlist: DataFrame, service: QuoteService) -> "Fetch":
@@ -71,7 +79,7 @@ class Fetch:
                 wave, n_wanted = wave + 1, min(self.wave_size, n_due - start)
                 if n_granted := self._grant(wave, n_wanted, n_sent):
                     requests = planned.where((F.col("_start") == start) & (F.col("_position") < start + n_granted))
-                    n_served = self._land(wave, requests, service)
+                    n_served = self._land(wave, requests, n_granted, service)
                     # Later attempts are of entries that failed before, and say little about the service.
                     n_unserved = 0 if n_served or attempt > 1 else n_unserved + n_granted
                     n_sent += n_granted
@@ -80,7 +88,7 @@ class Fetch:
         return self
 
     def attempts(self) -> DataFrame:
-        """Return every attempt that has landed, with its `wave`."""
+        """Return every attempt that has landed, with its `wave` and `outcome`."""
         return self.landed.read().where(F.col("part").startswith(self._prefix)).drop("part")
 
     def last_answers(self) -> DataFrame:
@@ -88,8 +96,8 @@ class Fetch:
         attempts = self.attempts()
         retried = attempts.select("entry_id", (F.col("attempt") - 1).alias("attempt")).where(F.col("attempt") > 0)
         # A good answer is always the last, so its large body is kept out of the join.
-        failed = attempts.where(~_is_answered()).join(retried, ["entry_id", "attempt"], "left_anti")
-        return attempts.where(_is_answered()).unionByName(failed).drop("attempt", "wave")
+        failed = attempts.where(~is_settled()).join(retried, ["entry_id", "attempt"], "left_anti")
+        return attempts.where(is_settled()).unionByName(failed).drop("attempt", "wave", "outcome")
 
     @property
     def _prefix(self) -> str:
@@ -99,18 +107,24 @@ class Fetch:
         n_allowed = n_wanted if self.allowance is None else min(n_wanted, self.allowance - n_sent)
         return self.daily.book(self.fetch_id, wave, n_allowed) if self.daily else n_allowed
 
-    def _land(self, wave: int, requests: DataFrame, service: QuoteService) -> int:
+    def _land(self, wave: int, requests: DataFrame, n_requests: int, service: QuoteService) -> int:
         """Send a wave, store its answers, and tell how many of its requests the service dealt with."""
-        answers = send_requests(requests, service, keep=["entry_id", "attempt", "symbol"])
-        answers, seen = observed(answers.withColumn("wave", F.lit(wave)).to(ATTEMPTS), n=F.count_if(_is_served()))
+        answers = send_requests(requests, service, ["entry_id", "attempt", "symbol"], self.back_off_after)
+        answers, seen = observed(
+            with_outcome(answers, self.member).withColumn("wave", F.lit(wave)).to(ATTEMPTS),
+            n_asked=F.count("*"),
+            n_served=F.count_if(is_settled() if self.member else _is_served()),
+        )
         self.landed.add(f"{self._prefix}{wave:09d}", answers)
         log.info("fetch %s: wave %d has landed", self.fetch_id, wave)
-        return seen.get["n"]
+        if n_unasked := n_requests - seen.get["n_asked"]:
+            raise AllowanceSpent(f"the service's limit left {n_unasked} requests of a wave unsent; start again later")
+        return seen.get["n_served"]
 
     def _due(self, entries: DataFrame, attempt: int) -> DataFrame:
         landed, number = self.attempts(), F.col("attempt")
         if attempt > 1:
-            entries = entries.join(landed.where((number == attempt - 1) & ~_is_answered()), "entry_id", "left_semi")
+            entries = entries.join(landed.where((number == attempt - 1) & ~is_settled()), "entry_id", "left_semi")
         unasked = entries.join(landed.where(number == attempt), "entry_id", "left_anti")
         return unasked.withColumn("attempt", F.lit(attempt))
 
@@ -127,10 +141,6 @@ class Fetch:
         return due.sparkSession.read.schema(planned.schema).parquet(folder), n_due
 
 
-def _is_answered() -> Column:
-    return F.col("status").eqNullSafe(HTTPStatus.OK.value)
-
-
 def _is_served() -> Column:
     """A refusal of the symbol is an answer too. Silence, a server's error or a plea to slow down is none."""
     status = F.col("status")

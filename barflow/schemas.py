@@ -61,7 +61,9 @@ HISTORY = StructType(
 WATCHLIST = StructType(_columns(entry_id=_ID, list_id=_ID, symbol=_TEXT))
 LOAD_RUNS = StructType(_columns(snapshot_id=_ID, process_date=_TEXT, run_type=_TEXT, started_at=_TIME))
 RESPONSES = StructType(_columns(request_id=_ID) + _ANSWER)
-ATTEMPTS = StructType(_columns(entry_id=_ID, attempt=IntegerType()) + _ANSWER + _columns(wave=IntegerType()))
+ATTEMPTS = StructType(
+    _columns(entry_id=_ID, attempt=IntegerType()) + _ANSWER + _columns(wave=IntegerType(), outcome=_TEXT)
+)
 BOOKINGS = StructType(_columns(day=DateType(), fetch_id=_TEXT, wave=IntegerType(), n_requests=_COUNT))
 RESPONSE_ARCHIVE = StructType(_DELIVERY + _ANSWER)
 FETCHED_BARS = StructType(_DELIVERY + _BAR)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from http import HTTPStatus
+from threading import Lock
 from urllib.error import HTTPError
 from urllib.parse import quote, quote_plus, urlencode
 from urllib.request import urlopen
@@ -22,6 +23,8 @@ ship_with_tasks(__name__)
 
 # What the service calls a request for monthly bars.
 MONTHLY_FUNCTION = "TIME_SERIES_MONTHLY"
+# A body that holds nothing but a note, which is how the service says that the allowance is used up.
+LIMIT_NOTE = r'^\s*\{\s*"Note"\s*:\s*"(?:[^"\\]++|\\.)*+"\s*\}\s*$'
 
 _ANSWER = pa.schema([("status", pa.int32()), ("body", pa.string()), ("error", pa.string())])
 _ANSWERS_IN_MEMORY = 256
@@ -93,6 +96,25 @@ class QuoteService:
         return re.sub(key, MASK, text)
 
 
+class _BackOff:
+    """Passes a task's requests on to the service, until so many answers in a row have said that it is asked too much."""
+
+    def __init__(self, service: QuoteService, after: int | None):
+        self._service, self._after, self._lock = service, after, Lock()
+        self._n_limited, self.has_stopped = 0, False
+
+    def answer(self, request: dict) -> dict | None:
+        if self.has_stopped:
+            return None
+        answer = self._service.answer(request)
+        status, body = answer.get("status"), answer.get("body") or ""
+        is_limited = status == HTTPStatus.TOO_MANY_REQUESTS or (status == HTTPStatus.OK and re.match(LIMIT_NOTE, body))
+        with self._lock:
+            self._n_limited = self._n_limited + 1 if is_limited else 0
+            self.has_stopped |= self._n_limited == self._after
+        return answer
+
+
 def fetch_responses(watchlist: DataFrame, service: QuoteService) -> DataFrame:
     """Make one request per list entry that has a symbol: `entry_id`, `symbol`, `status`, `body`, `error`.
 
@@ -102,19 +124,26 @@ def fetch_responses(watchlist: DataFrame, service: QuoteService) -> DataFrame:
     return send_requests(entries, service, keep=entries.columns)
 
 
-def send_requests(requests: DataFrame, service: QuoteService, keep: Sequence[str]) -> DataFrame:
-    """Have the executors ask for each row, and return its columns in `keep` with `status`, `body` and `error`."""
+def send_requests(
+    requests: DataFrame, service: QuoteService, keep: Sequence[str], back_off_after: int | None = None
+) -> DataFrame:
+    """Have the executors ask for each row, and return its columns in `keep` with `status`, `body` and `error`.
+
+    A task that meets the service's limit `back_off_after` times in a row asks no more, and returns no further rows.
+    """
     n_tasks = min(service.max_concurrent_requests, requests.sparkSession.sparkContext.defaultParallelism)
     n_threads = service.max_concurrent_requests // n_tasks
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gate = _BackOff(service, back_off_after)
         with ThreadPoolExecutor(n_threads) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
                     entries = batch.slice(start, _ANSWERS_IN_MEMORY)
-                    answers = list(pool.map(service.answer, entries.to_pylist()))
-                    columns = entries.select(keep).columns + pa.RecordBatch.from_pylist(answers, _ANSWER).columns
-                    yield pa.record_batch(columns, names=[*keep, *_ANSWER.names])
+                    answers = list(pool.map(gate.answer, entries.to_pylist()))
+                    asked = entries.select(keep).filter(pa.array(answer is not None for answer in answers))
+                    given = pa.RecordBatch.from_pylist([answer for answer in answers if answer is not None], _ANSWER)
+                    yield pa.record_batch(asked.columns + given.columns, names=[*keep, *_ANSWER.names])
 
     schema = requests.select(*keep).schema.add("status", "integer").add("body", "string").add("error", "string")
     # Spread by entry, not by symbol: many lists hold the same popular symbols.

@@ -9,10 +9,11 @@ from urllib.parse import parse_qs, quote_plus, urlsplit
 import pytest
 
 from barflow.errors import AllowanceSpent, ServiceUnavailable
+from barflow.operators.outcomes import with_outcome
 from barflow.plans.allowance import DailyAllowance
 from barflow.plans.daily import run_live_load
 from barflow.plans.fetching import Fetch
-from barflow.schemas import WATCHLIST
+from barflow.schemas import MONTHLY_SERIES, RESPONSES, WATCHLIST
 from barflow.sources.quotes import QuoteService
 from barflow.sources.tables import AppendOnlyTable
 from tests.support import Stopped, body, fail_on_call, fields, frame, values
@@ -20,6 +21,7 @@ from tests.support import Stopped, body, fail_on_call, fields, frame, values
 KEY = "made up/key+1"
 SYMBOLS = ["A", "FLAKY", "B", None, "DOWN", "C", "BUSY", "D"]
 SERIES = body({"2024-01-31": fields()})
+NOTE = json.dumps({"Note": 'The "free" allowance is used up.'})
 
 
 def listing(spark, symbols):
@@ -110,6 +112,59 @@ def test_an_outage_pauses_the_fetch_before_it_spends_the_other_attempts(spark, f
     assert wary.run(watchlist, service).attempts().count() == len(requests.read_text().split()) == 9 + 7
 
 
+def test_an_answer_is_judged_by_its_body_once_the_series_is_named(spark):
+    cases = [
+        (200, SERIES, "answered", "answered"),
+        (200, json.dumps({"Note": "just a remark"} | json.loads(SERIES)), "answered", "answered"),
+        (200, NOTE, "answered", "limited"),
+        (200, json.dumps({"Note": "very\nlong " * 50_000}, indent=1), "answered", "limited"),
+        (429, None, "limited", "limited"),
+        (200, '{"Problem": "No such symbol"}', "answered", "refused"),
+        (200, body({}), "answered", "refused"),
+        (404, NOTE, "failed", "refused"),
+        *[(200, text, "answered", "failed") for text in (SERIES[:-9], "<html></html>", "", None)],
+        *[(status, SERIES, "failed", "failed") for status in (None, 206, 403, 503)],
+    ]
+    answers = frame(spark, (dict(request_id=n, status=one[0], body=one[1]) for n, one in enumerate(cases)), RESPONSES)
+    for member, place in ((None, 2), (MONTHLY_SERIES, 3)):
+        judged = sorted(values(with_outcome(answers, member), "request_id", "outcome"))
+        assert judged == [(number, case[place]) for number, case in enumerate(cases)]
+
+
+def test_notes_and_cut_bodies_are_asked_for_again_and_unknown_symbols_are_not(spark, fetch, service, requests):
+    def answer(url: str, timeout: float) -> tuple[int, str]:
+        symbol = parse_qs(urlsplit(url).query)["symbol"][0]
+        first = {} if symbol in requests.read_text().split() else {"NOTED": NOTE, "CUT": SERIES[:-9], "UNKNOWN": "{}"}
+        return 200, first.get(symbol, service.transport(url, timeout)[1])
+
+    judging = replace(fetch, wave_size=10, member=MONTHLY_SERIES)
+    judging.run(listing(spark, ["A", "NOTED", "CUT", "UNKNOWN"]), replace(service, transport=answer))
+    assert Counter(requests.read_text().split()) == {"A": 1, "NOTED": 2, "CUT": 2, "UNKNOWN": 1}
+    last_bodies = dict(values(judging.last_answers(), "symbol", "body"))
+    assert last_bodies == {"A": SERIES, "NOTED": SERIES, "CUT": SERIES, "UNKNOWN": "{}"}
+
+
+def test_a_fetch_backs_off_within_a_wave_and_loses_no_symbol_to_the_limit(spark, fetch, service, requests):
+    def five_a_day(url: str, timeout: float) -> tuple[int, str]:
+        answer = service.transport(url, timeout)
+        return answer if len(requests.read_text().split()) <= 5 else (200, NOTE)
+
+    wary = replace(fetch, wave_size=1000, member=MONTHLY_SERIES, back_off_after=2)
+    watchlist = listing(spark, [f"S{number}" for number in range(600)])
+    with pytest.raises(AllowanceSpent, match="593 requests"):
+        wary.run(watchlist, replace(service, max_concurrent_requests=1, transport=five_a_day))
+    assert Counter(values(wary.attempts(), "outcome")) == {("answered",): 5, ("limited",): 2}
+    assert values(wary.run(watchlist, service).last_answers(), "body") == [(SERIES,)] * 600
+    assert len(requests.read_text().split()) == 602
+
+
+def test_a_service_that_sends_only_notes_tries_the_patience(spark, fetch, service):
+    wary = replace(fetch, member=MONTHLY_SERIES, patience=3)
+    with pytest.raises(ServiceUnavailable):
+        wary.run(listing(spark, "ABCDEFG"), replace(service, transport=lambda *_: (200, NOTE)))
+    assert wary.attempts().count() == 3
+
+
 def test_fetches_share_a_table_but_no_answers(spark, fetch, service, requests):
     other = replace(fetch, fetch_id="monday-2", max_attempts=3)
     assert other.run(listing(spark, [None]), service).attempts().isEmpty()
@@ -117,7 +172,7 @@ def test_fetches_share_a_table_but_no_answers(spark, fetch, service, requests):
     assert values(fetch.run(listing(spark, ["A"]), service).attempts(), "symbol", "wave") == [("A", 1)]
     assert values(other.last_answers()) == [(0, "BUSY", 503, None, None)]
     assert requests.read_text().split() == ["BUSY", "BUSY", "BUSY", "A"]
-    for settings in ({"fetch_id": "monday@1"}, {"wave_size": 0}, {"allowance": -1}):
+    for settings in ({"fetch_id": "monday@1"}, {"wave_size": 0}, {"allowance": -1}, {"back_off_after": 0}):
         with pytest.raises(ValueError):
             replace(fetch, **settings)
 
