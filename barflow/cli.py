@@ -18,12 +18,15 @@ from importlib import import_module
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.cluster import materialize
 from barflow.errors import BarflowError
 from barflow.operators.audit import DUPLICATES, ERROR, OK, audit_key
 from barflow.plans import backlog, daily, loading, maintenance, repairs, staging
+from barflow.plans.accounting import bar_fates, count_fates
 from barflow.plans.allowance import DailyAllowance
 from barflow.plans.changes import ChangeLog
 from barflow.plans.database import DatabaseHistory
+from barflow.plans.feeds import FLAT, Feed, ResponseFeed
 from barflow.plans.fetching import WAVE_SIZE, Fetch
 from barflow.plans.lineage import EVERY_RUN, NO_RUN, history_with_lineage, summarise_claims
 from barflow.plans.refresh import refresh as refresh_day
@@ -32,7 +35,7 @@ from barflow.plans.template import parse_process_date
 from barflow.schemas import DATASETS, MONTHLY_SERIES
 from barflow.sources.database import Database
 from barflow.sources.datasets import stream_files
-from barflow.sources.landing import DAMAGED, TAKEN, file_states
+from barflow.sources.landing import DAMAGED, TAKEN, file_states, read_landed
 from barflow.sources.quotes import MONTHLY_FUNCTION, QuoteService
 from barflow.sources.tables import VersionedTable, Warehouse
 from barflow.streaming.batches import Progress
@@ -78,6 +81,9 @@ _OPTIONS = {
     "--allowance": {"type": int, "help": "stop after so many requests (default: no limit)"},
     "--per-day": {"type": int, "help": "most requests of all fetches in one day, by UTC (default: no limit)"},
     "--patience": {"type": int, "help": "pause once so many requests in a row go unserved (default: never)"},
+    "--back-off-after": {"type": int, "help": "stop a task that meets the service's limit so often in a row"},
+    "--raw": {"action": "store_true", "help": "the input holds archived responses instead of flat bars"},
+    "--files-per-change": {"type": int, "help": "publish a backlog in steps of so many files (default: in one)"},
     "--load-id": {"help": "names the load; a load whose id the history has had already does nothing"},
     "--outranks": {"type": _run_or_all, "default": NO_RUN, "help": "keep runs up to this, or 'all', off these keys"},
     "--strict": {"action": "store_true", "help": "also count a row as invalid if no midpoint can be derived for it"},
@@ -99,7 +105,7 @@ _OPTIONS = {
 _TABLES = ("--database", "--location", "--history", "--stage")
 _LISTS = ("--watchlist", "--symbols")
 _SERVICE = ("--service", "--function", "--concurrency", "--per-minute", "--timeout", "--landed")
-_WAVES = ("--fetch-id", "--wave-size", "--attempts", "--allowance", "--per-day", "--patience")
+_WAVES = ("--fetch-id", "--wave-size", "--attempts", "--allowance", "--per-day", "--patience", "--back-off-after")
 
 _COMMANDS: list[tuple[Callable[[Arguments], str | None], Sequence[str]]] = []
 
@@ -130,7 +136,7 @@ def live_load(args: Arguments) -> str:
     return _shown(daily.run_live_load(watchlist, service, landed, tables, args.series, _fetch(tables, args)))
 
 
-@command(*_TABLES, *_LISTS, *_SERVICE, *_WAVES)
+@command(*_TABLES, *_LISTS, *_SERVICE, *_WAVES, "--series")
 def fetch(args: Arguments) -> None:
     """Request every list entry in waves, retry the failures, and store each entry's last answer or failure."""
     service, tables = _service(args), _tables(args)
@@ -195,12 +201,25 @@ def load_backlog(args: Arguments) -> None:
     backlog.load_backlog(_input(tables, args.bars, "fetched_bars"), tables).orderBy("snapshot_id").show(truncate=False)
 
 
-@command(*_TABLES, "--bars", "--process-date")
+@command(*_TABLES, "--bars", "--raw", "--series", "--process-date", "--files-per-change")
 def catch_up(args: Arguments) -> None:
-    """Take in all flat bars that landed by the end of the process date and are still waiting."""
-    tables = _tables(args)
-    landed = args.bars if "/" in args.bars else _input(tables, args.bars, "fetched_bars")
-    refresh_day(landed, tables, parse_process_date(args.process_date))
+    """Take in all flat bars, or responses, that landed by the end of the process date and are still waiting."""
+    tables, day = _tables(args), parse_process_date(args.process_date)
+    landed = args.bars if "/" in args.bars else tables.warehouse.table(args.bars).read()
+    refresh_day(landed, tables, day, feed=_feed(args), files_per_change=args.files_per_change)
+
+
+@command(*_TABLES, "--bars", "--raw", "--series", "--output")
+def account(args: Arguments) -> str:
+    """Tell for each run what has become of its landed bars. One that the history should have and lacks is a failure."""
+    tables, feed = _tables(args), _feed(args)
+    if "/" in args.bars:
+        landed = read_landed(args.bars, feed.schema, ChangeLog(tables).section("files"))
+    else:
+        landed = tables.warehouse.table(args.bars).read()
+    runs = materialize(count_fates(bar_fates(feed.bars(landed), tables), "snapshot_id"))
+    _put_out(runs.orderBy("snapshot_id"), args)
+    return OK if runs.where("n_missing > 0").isEmpty() else ERROR
 
 
 @command(*_TABLES, "--bars", "--output")
@@ -417,7 +436,12 @@ def _fetch(tables: LoadTables, args: Arguments) -> Fetch:
     fetch_id = args.fetch_id or parse_process_date(None).isoformat()
     bookings = tables.warehouse.append_only("request_bookings")
     limits = args.allowance, None if args.per_day is None else DailyAllowance(bookings, args.per_day), args.patience
-    return Fetch(attempts, f"{args.run.__name__}-{fetch_id}", args.wave_size, args.attempts, *limits)
+    judging = {"member": args.series, "back_off_after": args.back_off_after}
+    return Fetch(attempts, f"{args.run.__name__}-{fetch_id}", args.wave_size, args.attempts, *limits, **judging)
+
+
+def _feed(args: Arguments) -> Feed:
+    return ResponseFeed(args.series) if args.raw else FLAT
 
 
 def _put_out(result: DataFrame, args: Arguments) -> None:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from barflow.errors import AllRequestsFailed
 from barflow.plans import archives, backlog, daily, lineage, loading, maintenance, refresh, repairs, staging
+from barflow.plans.accounting import bar_fates, count_fates
 from barflow.plans.changes import ChangeLog
+from barflow.plans.feeds import ResponseFeed
 from barflow.plans.tables import LoadTables
 from barflow.schemas import KEY, LOADS
 from barflow.sources.datasets import dataset_path, read_dataset
@@ -155,6 +157,23 @@ def catch_up_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.catch_up(dataset_path(data_dir, "fetched_bars"), LoadTables.trial(spark, data_dir, history=True))
 
 
+def refresh_from_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh one history from the landed responses and from the landed flat bars, and return it."""
+    tables = LoadTables.trial(spark, data_dir, history=True)
+    refresh.refresh(dataset_path(data_dir, "response_archive"), tables, feed=ResponseFeed())
+    refresh.refresh(dataset_path(data_dir, "fetched_bars"), tables)
+    return tables.history.read()
+
+
+def account_for_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh up to the last run's day, load the stage, and tell by run and symbol what became of each landed bar."""
+    tables = LoadTables.trial(spark, data_dir, history=True, stage=True)
+    last_day = read_dataset(spark, data_dir, "load_runs").agg(F.max(F.to_date("started_at"))).first()[0]
+    refresh.refresh(dataset_path(data_dir, "fetched_bars"), tables, last_day)
+    loading.load_stage(tables, skip_invalid=True)
+    return count_fates(bar_fates(read_dataset(spark, data_dir, "fetched_bars"), tables), "snapshot_id", "symbol")
+
+
 def repair_faulty_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the stored bars whose faults have an evident fix, set the other faulty ones aside, and return the log."""
     tables = LoadTables.trial(spark, data_dir, history=True)

@@ -12,19 +12,27 @@ from pyspark.sql import functions as F
 from barflow.functions.bars import bar_key
 from barflow.operators.bars import with_derived_columns
 from barflow.operators.constraints import conform
-from barflow.plans.backlog import receive_bars
 from barflow.plans.changes import ChangeLog
+from barflow.plans.feeds import FLAT, Feed
 from barflow.plans.lineage import FROM_RUN, NO_RUN
 from barflow.plans.merging import Delivery, merge_runs
 from barflow.plans.tables import LoadTables
-from barflow.schemas import FETCHED_BARS, REFRESHES
+from barflow.schemas import REFRESHES
 from barflow.sources.landing import find_arrivals, is_read_failure, landed_by
 
 log = logging.getLogger(__name__)
 
 
-def refresh(landed: str | DataFrame, tables: LoadTables, day: date | None = None, inspect: bool = False) -> None:
-    """Take in all flat bars that are still waiting and, if a `day` is given, landed by its end, as one change.
+def refresh(
+    landed: str | DataFrame,
+    tables: LoadTables,
+    day: date | None = None,
+    inspect: bool = False,
+    *,
+    feed: Feed = FLAT,
+    files_per_change: int | None = None,
+) -> None:
+    """Take in all bars of a `feed` that are still waiting and, if a `day` is given, landed by its end, as one change.
 
     `landed` is best a folder: a ledger of its files then keeps finished ones from being read again. A
     DataFrame is compared whole with the bars received so far. Either way a bar counts once, however late
@@ -36,15 +44,23 @@ def refresh(landed: str | DataFrame, tables: LoadTables, day: date | None = None
 
     A damaged file holds up no other. It is noted in the ledger, and taken in once it can be read. New files are
     inspected only after one has failed a read. For a feed that often sends bad ones, `inspect` does so at once.
+
+    With `files_per_change`, a folder's backlog is published in changes of so many files, and a stop costs only the
+    one under way. The history ends up the same. The day's counts then include bars that a later change replaces.
     """
-    _past_damaged_files(partial(_refresh, landed, tables, ChangeLog(tables), day), inspect)
+    if files_per_change is not None and files_per_change < 1:
+        raise ValueError("a change must take in one file at least")
+    step = partial(_refresh, landed, feed, tables, ChangeLog(tables), day, max_files=files_per_change)
+    found_files = _past_damaged_files(step, inspect)
+    while found_files and files_per_change:
+        found_files = _past_damaged_files(step, inspect)
 
 
-def catch_up(landed: str | DataFrame, tables: LoadTables) -> DataFrame:
+def catch_up(landed: str | DataFrame, tables: LoadTables, feed: Feed = FLAT) -> DataFrame:
     """Refresh once for each day on which bars landed, in order, and return the records of all refreshes."""
     changes = ChangeLog(tables)
-    for day in _past_damaged_files(partial(_waiting_days, landed, changes)):
-        _past_damaged_files(partial(_refresh, landed, tables, changes, day))
+    for day in _past_damaged_files(partial(_waiting_days, landed, feed, changes)):
+        _past_damaged_files(partial(_refresh, landed, feed, tables, changes, day))
     return changes.records(REFRESHES)
 
 
@@ -59,9 +75,9 @@ def _past_damaged_files(step: Callable, inspect: bool = False):
         return step(inspect=True)
 
 
-def _waiting_days(landed: str | DataFrame, changes: ChangeLog, inspect: bool) -> list[date]:
+def _waiting_days(landed: str | DataFrame, feed: Feed, changes: ChangeLog, inspect: bool) -> list[date]:
     if isinstance(landed, str):
-        if not (arrivals := find_arrivals(landed, FETCHED_BARS, changes.section("files"), inspect=inspect)):
+        if not (arrivals := find_arrivals(landed, feed.schema, changes.section("files"), inspect=inspect)):
             return []
         landed = arrivals.rows
     last_day, days = _last_day(changes), landed.select(F.to_date("landed_at")).distinct().collect()
@@ -71,26 +87,36 @@ def _waiting_days(landed: str | DataFrame, changes: ChangeLog, inspect: bool) ->
     return sorted({max(day or last_day, last_day) for (day,) in days})
 
 
-def _refresh(landed: str | DataFrame, tables: LoadTables, changes: ChangeLog, day: date | None, inspect: bool) -> None:
+def _refresh(
+    landed: str | DataFrame,
+    feed: Feed,
+    tables: LoadTables,
+    changes: ChangeLog,
+    day: date | None,
+    inspect: bool,
+    max_files: int | None = None,
+) -> bool:
+    """Make one change at most, and tell whether it noted any file in the ledger."""
     recorded_day = max(day or date.today(), _last_day(changes))
     until, ledger = recorded_day if day else date.max, {}
     if not isinstance(landed, str):
-        receive_bars(landed.where(landed_by(until)), tables)
-    elif arrivals := find_arrivals(landed, FETCHED_BARS, changes.section("files"), until, inspect):
-        receive_bars(arrivals.rows, tables)
+        feed.receive(landed.where(landed_by(until)), tables)
+    elif arrivals := find_arrivals(landed, feed.schema, changes.section("files"), until, inspect, max_files):
+        feed.receive(arrivals.rows, tables)
         ledger = {"files": arrivals.entries}
 
     through = tables.received_bars.last_part()
-    waiting = _waiting_bars(tables, changes, through)
+    waiting = waiting_bars(tables, changes, through)
     if waiting is not None and (record := _apply(waiting, changes, recorded_day, through, ledger)):
         log.info("refreshed %s", record)
     elif ledger:
         change = changes.draft(0)
         change.record(change.part(), changes.totals(), load_id=f"files-{change.part()}", source=FROM_RUN, rank=NO_RUN)
         changes.commit(change.finish(**ledger), change.part())
+    return bool(ledger)
 
 
-def _waiting_bars(tables: LoadTables, changes: ChangeLog, through: str) -> DataFrame | None:
+def waiting_bars(tables: LoadTables, changes: ChangeLog, through: str) -> DataFrame | None:
     """Select the received bars that no load has applied, those that a failed refresh left behind among them."""
     refreshed = _last_refresh(changes).get("through", "")
     if through == refreshed:

@@ -71,6 +71,34 @@ BACKFILL_HISTORY = f"""
     newest AS (SELECT * FROM delivered WHERE valid QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY pk))
     SELECT * FROM {upserted("newest")}"""
 
+_LANDED_BAR = "snapshot_id, request_id, week_from, symbol, open, high, low, close, volume"
+
+REFRESH_FROM_BOTH_FEEDS = f"""
+    WITH {parsed(DISTINCT_ARCHIVE)},
+    landed AS (SELECT {_LANDED_BAR} FROM bars UNION SELECT {_LANDED_BAR} FROM fetched_bars),
+    delivered AS MATERIALIZED {checked(staged("landed"))},
+    newest AS (SELECT * FROM delivered WHERE valid QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY pk))
+    SELECT * FROM {upserted("newest")}"""
+
+ACCOUNT_FOR_LANDED_BARS = f"""
+    WITH {DELIVERED_BARS}, {_VALID_STAGE},
+    dated AS (
+        SELECT *, coalesce(landed_at::DATE > (SELECT max(started_at)::DATE FROM load_runs), false) AS late
+        FROM delivered),
+    fates AS (
+        SELECT snapshot_id, symbol, CASE
+            WHEN late THEN 'waiting'
+            WHEN NOT valid THEN 'quarantined'
+            WHEN pk IN (SELECT pk FROM valid_rows) THEN 'overridden'
+            WHEN snapshot_id < max(snapshot_id) FILTER (valid AND NOT late) OVER (PARTITION BY pk) THEN 'superseded'
+            ELSE 'held' END AS fate
+        FROM dated)
+    SELECT snapshot_id, symbol, count(*) AS n_landed,
+        count(*) FILTER (fate = 'waiting') AS n_waiting, count(*) FILTER (fate = 'quarantined') AS n_quarantined,
+        count(*) FILTER (fate = 'overridden') AS n_overridden, count(*) FILTER (fate = 'superseded') AS n_superseded,
+        count(*) FILTER (fate = 'held') AS n_held, CAST(0 AS BIGINT) AS n_missing
+    FROM fates GROUP BY snapshot_id, symbol"""
+
 SUMMARISE_KEY_CLAIMS = f"""
     WITH {DELIVERED_BARS}, {_VALID_STAGE},
     runs AS (SELECT pk, max(snapshot_id) AS run FROM delivered WHERE valid GROUP BY pk),

@@ -20,6 +20,7 @@ class LoadTables:
     quarantine: AppendOnlyTable
     run_reports: AppendOnlyTable
     received_bars: AppendOnlyTable
+    received_failures: AppendOnlyTable
     changes: AppendOnlyTable
 
     @classmethod
@@ -33,6 +34,7 @@ class LoadTables:
             quarantine=warehouse.append_only(f"{stage}_quarantine"),
             run_reports=warehouse.append_only(f"{history}_run_reports"),
             received_bars=warehouse.append_only(f"{history}_received_bars", run_key="snapshot_id"),
+            received_failures=warehouse.append_only(f"{history}_received_failures", run_key="snapshot_id"),
             changes=warehouse.append_only(f"{history}_changes", sections=JOURNAL_SECTIONS),
         )
 

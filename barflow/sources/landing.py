@@ -65,18 +65,26 @@ def file_states(folder: str, ledger: DataFrame) -> DataFrame:
 
 
 def find_arrivals(
-    folder: str, schema: StructType, ledger: DataFrame, day: date = date.max, inspect: bool = False
+    folder: str,
+    schema: StructType,
+    ledger: DataFrame,
+    day: date = date.max,
+    inspect: bool = False,
+    max_files: int | None = None,
 ) -> Arrivals | None:
     """Find the rows in and below `folder` that landed by the end of `day` and that the `ledger` does not cover.
 
     A file that also holds later rows is opened again for just those. Only the names of waiting files are
-    collected. If there is nothing to take in or to note, the result is None.
+    collected. If there is nothing to take in or to note, the result is None. With `max_files`, it covers only so
+    many, the first by path. Files known to be damaged then have their turn once no other is left.
 
     New files are trusted, which spares a pass over them. If reading the rows then fails, as `is_read_failure`
     tells, ask again with `inspect`. The rows themselves are always read strictly, so none is skipped unnoticed.
     """
     spark = ledger.sparkSession
-    waiting = file_states(folder, ledger).where(F.col("taken_through") < day.toordinal()).collect()
+    waiting = file_states(folder, ledger).where(F.col("taken_through") < day.toordinal())
+    first = waiting.where(F.col("state") != DAMAGED).orderBy("path").head(max_files) if max_files else []
+    waiting = first or waiting.collect()
     files = _Files(spark, folder, schema)
     damaged = files.damaged([file for file in waiting if inspect or file.state == DAMAGED])
     if damaged:
@@ -105,6 +113,13 @@ def find_arrivals(
     return Arrivals(rows.where(landed_by(day)).drop("file"), entries)
 
 
+def read_landed(folder: str, schema: StructType, ledger: DataFrame) -> DataFrame:
+    """Return the rows of all files in and below `folder`, taken in or not, but for those known to be damaged."""
+    spark, sound = ledger.sparkSession, file_states(folder, ledger).where(F.col("state") != DAMAGED).select("path")
+    files = sound.collect()
+    return _Files(spark, folder, schema).read(files).drop("file") if files else spark.createDataFrame([], schema)
+
+
 def is_read_failure(failure: Exception) -> bool:
     """Tell whether Spark failed over a file. It wraps that error in others, which differ by the kind of job."""
     return "FAILED_READ_FILE" in str(failure)
