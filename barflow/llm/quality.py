@@ -22,12 +22,12 @@ STATISTICS = (
 
 # Each coordinate of a point, and the least spread that is assumed of it. Roots and logarithms even out their skew.
 COORDINATES = {
-    "ln(word_chars / n_words)": 0.03,
-    "sqrt(n_symbols / word_chars)": 0.02,
-    "sqrt(n_capitals / word_chars)": 0.03,
-    "sqrt(n_digits / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.12,
-    "sqrt(n_repeat_words / n_words)": 0.08,
+    "word_length": ("ln(word_chars / n_words)", 0.03),
+    "symbols": ("sqrt(n_symbols / word_chars)", 0.02),
+    "capitals": ("sqrt(n_capitals / word_chars)", 0.03),
+    "digits": ("sqrt(n_digits / word_chars)", 0.06),
+    "repeated_lines": ("sqrt(n_dup_lines / n_lines)", 0.12),
+    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.08),
 }
 
 _WINDOW_WORDS = 3
@@ -114,7 +114,16 @@ class QualityFilter:
     min_cohort: int = 50
     support: float = 0.6
 
-    def judge(self, documents: DataFrame) -> DataFrame:
+    def fit(self, documents: DataFrame) -> DataFrame:
+        """Return the norms of a corpus, a plain table to store and to `judge` later batches by.
+
+        It has an estimate for every cohort with enough points, also for each language and for the whole corpus, so
+        that a source or language that turns up later finds one. Too few documents give a table without rows.
+        """
+        members = _members(self._measured(documents))
+        return self._estimate(members, self._large_cohorts(members))
+
+    def judge(self, documents: DataFrame, norms: DataFrame | None = None) -> DataFrame:
         """Return for every row `doc_id`, its `STATISTICS`, `base_failed`, `kept` and its Mahalanobis `distance`.
 
         Null and blank texts fail the base rules. A document that fails them takes no part in the estimates and
@@ -122,34 +131,63 @@ class QualityFilter:
         Documents with the same point count once, so that copies cannot pass for the norm, and get the same
         verdict. A null language or source is one like any other. Null and repeated ids are kept as they are,
         other columns are ignored, and an empty table gives an empty one.
+
+        A rejected row also has a `cause`: `too_short`, `too_repetitive`, or the one of `COORDINATES` that adds
+        most to its distance, the first in a tie. Given the `norms` of an earlier corpus, nothing is estimated.
+        A verdict then depends on no other row, so even a batch that is all junk cannot become its own norm.
         """
-        n_words = F.col("n_words")
+        rows = self._measured(documents)
+        groups = rows.select("group", "cohorts").distinct()
+        if norms is None:
+            members = _members(rows)
+            chosen = materialize(_choose_cohorts(groups, self._large_cohorts(members)))
+            norms = self._estimate(members, chosen.select("cohort").distinct())
+        else:
+            chosen = materialize(_choose_cohorts(groups, norms.select("cohort")))
+        measured = balanced_join(rows, balanced_join(chosen, norms, ["cohort"]), ["group"], "left")
+
+        squared, parts = F.expr(self._estimator.squared_distance), F.expr(self._estimator.contributions)
+        is_outlier = F.coalesce(squared > chi_square_limit(1 - self.tail, len(COORDINATES)), F.lit(False))
+        furthest = F.get(F.lit(list(COORDINATES)), F.array_position(parts, F.array_max(parts)).cast("int") - 1)
+        return measured.select(
+            "doc_id",
+            *STATISTICS,
+            "base_failed",
+            (~F.col("base_failed") & ~is_outlier).alias("kept"),
+            F.sqrt(F.abs(squared)).alias("distance"),
+            F.coalesce("broken_rule", F.when(is_outlier, furthest)).alias("cause"),
+        )
+
+    @property
+    def _estimator(self) -> RobustCovariance:
+        return RobustCovariance(tuple(floor for _, floor in COORDINATES.values()), self.support)
+
+    def _measured(self, documents: DataFrame) -> DataFrame:
+        n_words, base_failed = F.col("n_words"), F.col("broken_rule").isNotNull()
         too_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words
-        base_failed = (n_words < max(1, self.min_words)) | too_repetitive
+        broken_rule = F.when(n_words < max(1, self.min_words), "too_short").when(too_repetitive, "too_repetitive")
         cohorts = F.array(_cohort("lang", "source"), _cohort("lang"), _cohort())
-        point = F.when(~base_failed, F.expr(f"array({', '.join(COORDINATES)})"))
-        rows = materialize(text_statistics(documents)).withColumns(
-            {"base_failed": base_failed, "point": point, "cohorts": cohorts, "group": cohorts[0]}
-        )
+        point = F.when(~base_failed, F.array(*(F.expr(formula) for formula, _ in COORDINATES.values())))
+        rows = materialize(text_statistics(documents)).withColumn("broken_rule", broken_rule)
+        return rows.withColumns({"base_failed": base_failed, "point": point, "cohorts": cohorts, "group": cohorts[0]})
 
-        estimator = RobustCovariance(tuple(COORDINATES.values()), self.support)
-        members = rows.where(~base_failed).select(F.explode("cohorts").alias("cohort"), "point")
-        members = materialize(members.distinct())
-        chosen = materialize(self._choose_cohorts(rows.select("group", "cohorts").distinct(), members))
-        points = materialize(balanced_join(members, chosen.select("cohort").distinct(), ["cohort"], "left_semi"))
-        estimates = balanced_join(chosen, estimator.fit(points), ["cohort"])
+    def _large_cohorts(self, members: DataFrame) -> DataFrame:
+        return members.groupBy("cohort").count().where(F.col("count") >= self.min_cohort).select("cohort")
 
-        squared = F.expr(estimator.squared_distance)
-        is_outlier = F.coalesce(squared > chi_square_limit(1 - self.tail, len(COORDINATES)), F.lit(False))
-        verdict = (~base_failed & ~is_outlier).alias("kept"), F.sqrt(F.abs(squared)).alias("distance")
-        return balanced_join(rows, estimates, ["group"], "left").select("doc_id", *STATISTICS, "base_failed", *verdict)
-
-    def _choose_cohorts(self, groups: DataFrame, members: DataFrame) -> DataFrame:
-        """Give each `group` the narrowest of its `cohorts` that has enough members."""
-        large = members.groupBy("cohort").count().where(F.col("count") >= self.min_cohort).select("cohort")
-        options = groups.select("group", F.posexplode("cohorts").alias("breadth", "cohort"))
-        usable = balanced_join(options, large, ["cohort"], "left_semi")
-        return usable.groupBy("group").agg(F.min_by("cohort", "breadth").alias("cohort"))
+    def _estimate(self, members: DataFrame, cohorts: DataFrame) -> DataFrame:
+        return self._estimator.fit(materialize(balanced_join(members, cohorts, ["cohort"], "left_semi")))
+
+
+def _members(rows: DataFrame) -> DataFrame:
+    """List the distinct points of every cohort."""
+    return materialize(rows.where("NOT base_failed").select(F.explode("cohorts").alias("cohort"), "point").distinct())
+
+
+def _choose_cohorts(groups: DataFrame, usable: DataFrame) -> DataFrame:
+    """Give each `group` the narrowest of its `cohorts` that is among the `usable` ones."""
+    options = groups.select("group", F.posexplode("cohorts").alias("breadth", "cohort"))
+    options = balanced_join(options, usable, ["cohort"], "left_semi")
+    return options.groupBy("group").agg(F.min_by("cohort", "breadth").alias("cohort"))
 
 
 def _cohort(*columns: str) -> Column:

@@ -98,6 +98,13 @@ class RobustCovariance:
             for i, j in self._pairs
         )
 
+    @property
+    def contributions(self) -> str:
+        """SQL for the array of each coordinate's part in `squared_distance`, to which they add up."""
+        places = range(self._width)
+        pulls = (" + ".join(f"precision[{i * self._width + j}] * {_offset(j)}" for j in places) for i in places)
+        return f"array({', '.join(f'{_offset(i)} * ({pull})' for i, pull in enumerate(pulls))})"
+
     @property
     def _width(self) -> int:
         return len(self.floors)

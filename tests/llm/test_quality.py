@@ -118,6 +118,34 @@ def test_documents_are_judged_against_their_own_kind_however_many_copies_junk_ha
     assert found == {(kind, failed, kept): len(members) for kind, (members, failed, kept) in kinds.items()}
 
 
+def test_stored_norms_judge_a_batch_of_junk_and_name_each_cause(spark, tmp_path):
+    chance, rules = random.Random(5), QualityFilter()
+
+    def plain() -> str:
+        return prose(chance, chance.randrange(80, 300))
+
+    rules.fit(documents(spark, [(n, plain(), "en", "news") for n in range(80)])).write.parquet(f"{tmp_path}/norms")
+    norms = spark.read.parquet(f"{tmp_path}/norms")
+    batch = [
+        *[(plain().upper(), "en", "news", "capitals") for _ in range(60)],
+        (plain(), "en", "a new source", None),
+        (plain(), "a new language", None, None),
+        (plain().replace(" ", "| "), "a new language", None, "symbols"),
+        (None, None, None, "too_short"),
+        ("again " * 50, "en", "news", "too_repetitive"),
+    ]
+    later = documents(spark, [(number, *row[:3]) for number, row in enumerate(batch)])
+    judged = sorted(rules.judge(later, norms).collect())
+    assert [(row.kept, row.cause) for row in judged] == [(cause is None, cause) for *_, cause in batch]
+
+    # All three cohorts had the same points, and so have the same estimate.
+    norm, (n_words, n_chars, *_, n_capitals, n_digits) = norms.first(), plainly_counted(batch[0][0])
+    point = [np.log(n_chars / n_words), 0, (n_capitals / n_chars) ** 0.5, (n_digits / n_chars) ** 0.5, 0, 0]
+    offset = np.subtract(point, norm.centre)
+    assert judged[0].distance ** 2 == pytest.approx(offset @ np.reshape(norm.precision, (6, 6)) @ offset)
+    assert rules.judge(later, norms.limit(0)).where("kept = base_failed").isEmpty()
+
+
 def test_without_a_cohort_the_base_rules_alone_decide(spark):
     half_repeated = " ".join([*map(str, range(25)), *map(str, range(75))])
     rows = [(*row, None, None) for row in [*ODD_ROWS, (1, half_repeated), (2, half_repeated[:-3])]]
