@@ -64,7 +64,7 @@ _OPTIONS = {
     "--history": {"default": "price_history", "help": "history table (default: %(default)s)"},
     "--stage": {"default": "stage", "help": "stage table (default: %(default)s)"},
     "--responses": {"required": True, "help": "input with one run's responses"},
-    "--bars": {"required": True, "help": "input with flat bars"},
+    "--bars": {"required": True, "help": "input with the landed bars"},
     "--watchlist": {"help": "input with the symbol lists"},
     "--symbols": {"nargs": "+", "help": "the symbols themselves, instead of --watchlist"},
     "--series": {"default": MONTHLY_SERIES, "help": "member of a body that holds the bars (default: %(default)s)"},

@@ -97,7 +97,7 @@ class QuoteService:
 
 
 class _BackOff:
-    """Passes a task's requests on to the service, until so many answers in a row have said that it is asked too much."""
+    """Passes a task's requests on to the service, until so many answers in a row say that it is asked too much."""
 
     def __init__(self, service: QuoteService, after: int | None):
         self._service, self._after, self._lock = service, after, Lock()
