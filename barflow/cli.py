@@ -26,7 +26,7 @@ from barflow.plans.accounting import bar_fates, count_fates
 from barflow.plans.allowance import DailyAllowance
 from barflow.plans.changes import ChangeLog
 from barflow.plans.database import DatabaseHistory
-from barflow.plans.feeds import FLAT, Feed, ResponseFeed
+from barflow.plans.feeds import FLAT, Feed, ResponseFeed, ledger_of
 from barflow.plans.fetching import WAVE_SIZE, Fetch
 from barflow.plans.lineage import EVERY_RUN, NO_RUN, history_with_lineage, summarise_claims
 from barflow.plans.refresh import refresh as refresh_day
@@ -214,7 +214,7 @@ def account(args: Arguments) -> str:
     """Tell for each run what has become of its landed bars. One that the history should have and lacks is a failure."""
     tables, feed = _tables(args), _feed(args)
     if "/" in args.bars:
-        landed = read_landed(args.bars, feed.schema, ChangeLog(tables).section("files"))
+        landed = read_landed(args.bars, feed.schema, ledger_of(feed, ChangeLog(tables)))
     else:
         landed = tables.warehouse.table(args.bars).read()
     runs = materialize(count_fates(bar_fates(feed.bars(landed), tables), "snapshot_id"))
@@ -222,10 +222,10 @@ def account(args: Arguments) -> str:
     return OK if runs.where("n_missing > 0").isEmpty() else ERROR
 
 
-@command(*_TABLES, "--bars", "--output")
+@command(*_TABLES, "--bars", "--raw", "--series", "--output")
 def waiting_files(args: Arguments) -> str:
-    """List the files in a folder of flat bars that are not wholly taken in. A damaged one counts as a failure."""
-    files = file_states(args.bars, ChangeLog(_tables(args)).section("files")).select("path", "length", "state")
+    """List the files in a landing folder that are not wholly taken in. A damaged one counts as a failure."""
+    files = file_states(args.bars, ledger_of(_feed(args), ChangeLog(_tables(args)))).select("path", "length", "state")
     _put_out(files.where(files["state"] != TAKEN).orderBy("state", "path"), args)
     return OK if files.where(files["state"] == DAMAGED).isEmpty() else ERROR
 

@@ -12,6 +12,7 @@ from barflow.cluster import materialize, observed
 from barflow.operators.arrivals import unseen
 from barflow.operators.responses import explode_bars, is_accepted, parse_responses, response_bars, with_failure_details
 from barflow.plans.backlog import receive_bars
+from barflow.plans.changes import ChangeLog
 from barflow.plans.tables import LoadTables
 from barflow.schemas import FETCHED_BARS, MONTHLY_SERIES, RESPONSE_ARCHIVE
 
@@ -24,6 +25,7 @@ _REQUEST, _CAUSE = ("snapshot_id", "request_id"), ("status", "reason", "error")
 class FlatFeed:
     """Rows that are bars already."""
 
+    member: ClassVar[None] = None
     schema: ClassVar[StructType] = FETCHED_BARS
 
     def bars(self, landed: DataFrame) -> DataFrame:
@@ -61,3 +63,8 @@ class ResponseFeed:
 
 Feed = FlatFeed | ResponseFeed
 FLAT = FlatFeed()
+
+
+def ledger_of(feed: Feed, changes: ChangeLog) -> DataFrame:
+    """Return the files noted for this feed. One that was read as another feed by mistake is thus still waiting."""
+    return changes.section("files").where(F.col("source").eqNullSafe(feed.member))

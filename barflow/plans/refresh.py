@@ -13,7 +13,7 @@ from barflow.functions.bars import bar_key
 from barflow.operators.bars import with_derived_columns
 from barflow.operators.constraints import conform
 from barflow.plans.changes import ChangeLog
-from barflow.plans.feeds import FLAT, Feed
+from barflow.plans.feeds import FLAT, Feed, ledger_of
 from barflow.plans.lineage import FROM_RUN, NO_RUN
 from barflow.plans.merging import Delivery, merge_runs
 from barflow.plans.tables import LoadTables
@@ -77,7 +77,7 @@ def _past_damaged_files(step: Callable, inspect: bool = False):
 
 def _waiting_days(landed: str | DataFrame, feed: Feed, changes: ChangeLog, inspect: bool) -> list[date]:
     if isinstance(landed, str):
-        if not (arrivals := find_arrivals(landed, feed.schema, changes.section("files"), inspect=inspect)):
+        if not (arrivals := find_arrivals(landed, feed.schema, ledger_of(feed, changes), inspect=inspect)):
             return []
         landed = arrivals.rows
     last_day, days = _last_day(changes), landed.select(F.to_date("landed_at")).distinct().collect()
@@ -101,9 +101,9 @@ def _refresh(
     until, ledger = recorded_day if day else date.max, {}
     if not isinstance(landed, str):
         feed.receive(landed.where(landed_by(until)), tables)
-    elif arrivals := find_arrivals(landed, feed.schema, changes.section("files"), until, inspect, max_files):
+    elif arrivals := find_arrivals(landed, feed.schema, ledger_of(feed, changes), until, inspect, max_files):
         feed.receive(arrivals.rows, tables)
-        ledger = {"files": arrivals.entries}
+        ledger = {"files": arrivals.entries.withColumn("source", F.lit(feed.member))}
 
     through = tables.received_bars.last_part()
     waiting = waiting_bars(tables, changes, through)

@@ -9,7 +9,7 @@ from barflow.cli import main
 from barflow.plans.accounting import bar_fates, count_fates
 from barflow.plans.backlog import load_backlog
 from barflow.plans.changes import ChangeLog
-from barflow.plans.feeds import ResponseFeed
+from barflow.plans.feeds import FLAT, ResponseFeed
 from barflow.plans.loading import load_stage
 from barflow.plans.refresh import catch_up, refresh
 from barflow.schemas import FETCHED_BARS, REFRESHES, RESPONSE_ARCHIVE
@@ -44,6 +44,13 @@ def test_responses_count_once_across_stops_and_share_a_history_with_flat_bars(sp
     ]
 
 
+def test_files_read_as_the_wrong_feed_are_still_waiting_for_the_right_one(tables, tmp_path):
+    pq.write_table(arrow_table([response("A", 1, 10)], RESPONSE_ARCHIVE), tmp_path / "answers")
+    for feed in (FLAT, ResponseFeed("Weekly Time Series"), ResponseFeed()):
+        refresh(str(tmp_path), tables, feed=feed, files_per_change=1)
+    assert values(tables.history.read(), "symbol", "close") == [("A", 10)]
+
+
 def test_a_stop_costs_a_backlog_one_step_and_damaged_files_stall_none(tables, tmp_path, monkeypatch):
     def states() -> list[str]:
         return [state for _, state in values(file_states(folder, ChangeLog(tables).section("files")), "path", "state")]
