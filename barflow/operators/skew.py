@@ -18,6 +18,7 @@ MIN_ROWS_PER_PIECE = 100_000
 ROWS_PER_BUCKET = 4_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, N_SLOTS
 HOT_KEY_ROWS = ROWS_PER_BUCKET // 4
+MAX_BROADCAST_KEYS = 250_000
 
 # A slot is overfull only if it has at least four times the average, so that even data has none.
 _MAX_SHARES = N_SLOTS // 4
@@ -99,6 +100,11 @@ def hot_keys(key: Column, n_rows: Column) -> Column:
     return F.collect_set(F.when(n_rows > HOT_KEY_ROWS, F.struct(key.alias("key"))))
 
 
+def may_broadcast(n_keys: int) -> bool:
+    """Spark judges by the size of files, in which sorted keys take a hundredth of the memory that they need."""
+    return n_keys <= MAX_BROADCAST_KEYS
+
+
 def repeated(rows: DataFrame, count: str, spread: bool = False) -> DataFrame:
     """Turn each row into `count` copies, or none. With `spread`, many tasks share the copies of one row."""
     n_copies, batch = F.col(count), F.col("_batch")

@@ -25,7 +25,15 @@ from pyspark.sql.types import StructType
 from barflow.errors import TableError
 from barflow.operators.audit import DUPLICATES, ERROR, OK, key_totals, rows_per_key
 from barflow.operators.bars import combine
-from barflow.operators.skew import KeyCensus, balanced_join, buckets_for, hot_keys, one_task_per_bucket, repeated
+from barflow.operators.skew import (
+    KeyCensus,
+    balanced_join,
+    buckets_for,
+    hot_keys,
+    may_broadcast,
+    one_task_per_bucket,
+    repeated,
+)
 from barflow.plans.tables import LoadTables
 from barflow.schemas import HISTORY, JOURNAL, KEY, WRITES
 from barflow.sources.tables import AppendOnlyTable, bucket_count
@@ -184,7 +192,7 @@ class ChangeLog:
         if last_part != part:
             if (last_part, self.history.version()) != (self.head, change.basis):
                 raise TableError(f"another job changed {self.history.name} in the meantime; run this one again")
-            self._show(change.basis, records[-1]["hot_keys"])
+            self._show(change.basis, records[-1]["hot_keys"], records)
             if not change.writes.has(part):
                 change.writes.publish(part, f"{change.writes_folder}/part={part}")
             self.journal.publish(part, f"{change.journal_folder}/part={part}")
@@ -238,15 +246,20 @@ class ChangeLog:
         draft = self.history.draft(self.history.read(), census)
         self.history.publish(draft, even=census.fits_buckets and draft.name)
 
-    def _show(self, version: str, hot: list[str | None]) -> None:
+    def _show(self, version: str, hot: list[str | None], coming: Iterable[dict] = ()) -> None:
         first = next((place for place, record in enumerate(self.loads) if record["basis"] == version), len(self.loads))
-        query = self._view(f"part > '{self.loads[first - 1]['part'] if first else ''}'", hot)
+        query = self._view(f"part > '{self.loads[first - 1]['part'] if first else ''}'", hot, coming)
         if self.history.query() != query:
             self.history.show_through(query)
 
-    def _view(self, parts: str, hot: list[str | None]) -> str:
-        """Rows of hot keys are kept out of their buckets' tasks. They meet a broadcast of one row per hot key."""
-        uncut = partial(_UNCUT.format, columns=_COLUMNS, hint="", rows="true", cuts="true")
+    def _view(self, parts: str, hot: list[str | None], coming: Iterable[dict] = ()) -> str:
+        """Rows of hot keys are kept out of their buckets' tasks. They meet a broadcast of one row per hot key.
+
+        Other tombstones are broadcast only while all loads, with those `coming`, can have left few.
+        """
+        is_small = may_broadcast(sum(map(_most_tombstones, [*self.loads, *coming])))
+        hint = "" if is_small else "/*+ MERGE(later) */"
+        uncut = partial(_UNCUT.format, columns=_COLUMNS, hint=hint, rows="true", cuts="true")
         branches = uncut()
         if hot:
             keys = ", ".join(f"string(X'{(key or '').encode().hex()}')" for key in hot)
@@ -263,6 +276,10 @@ def net(deltas: DataFrame) -> DataFrame:
     return netted.where(F.col("delta") != 0)
 
 
+def _most_tombstones(record: dict) -> int:
+    return record.get("n_changed_keys", record.get("n_inserted", 0))
+
+
 def _shaped(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` the columns of `schema`, with nulls for those that they lack, and then their `part`."""
     present = set(rows.columns)

@@ -84,6 +84,16 @@ def test_the_history_is_read_in_one_scan_of_the_stored_copy_and_without_moving_a
     assert re.search(rf"{version}\[close#\d+,pk#\d+\].*PushedFilters: [^\]]*GreaterThanOrEqual\(pk,S00001-", narrow)
 
 
+def test_removed_keys_are_broadcast_only_while_they_are_few(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 150)
+    many_bars(spark, 5).write.parquet(f"{tmp_path}/history")
+    rows = tables.history.adopt(f"{tmp_path}/history", HISTORY).read()
+    for symbol, n_left, is_broadcast in [("S00001-", 400, True), ("S00002-", 300, False)]:
+        tables.stage.replace(rows.where(F.col("symbol") == symbol))
+        remaining = delete_staged_keys(tables)
+        assert (remaining.count(), "Broadcast" in final_plan(remaining)) == (n_left, is_broadcast)
+
+
 def test_hot_keys_are_kept_out_of_their_buckets(spark, tables, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
