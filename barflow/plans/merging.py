@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.cluster import observed
-from barflow.operators.skew import MIN_ROWS_PER_PIECE, KeyCensus, balanced_join, hot_keys
+from barflow.operators.skew import MIN_ROWS_PER_PIECE, KeyCensus, balanced_join, hot_keys, may_broadcast
 from barflow.plans.changes import ChangeLog
 from barflow.plans.lineage import FROM_RUN, FROM_STAGE, NO_RUN, holders, is_outranked, newest_run, standing_claims
 from barflow.schemas import HISTORY, KEY
@@ -116,6 +116,7 @@ def _merge(
     labels = {"part": F.lit(part), "source": F.lit(source), "load_id": F.lit(delivery.load_id)}
 
     held = _per_key(touched_rows(changes, delivery)).toDF(KEY, "n_held", "held_digest")
+    held = held if may_broadcast(changes.totals().n_distinct) else held.hint("merge")
     compared = offers.join(held, KEY, "left").fillna({"n_held": 0})
     n_offered, n_held, action = F.col("n"), F.col("n_held"), F.col("action")
     n_deleted = F.when(F.col("replaces"), n_held).otherwise(0)

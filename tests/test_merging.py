@@ -11,7 +11,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from barflow.errors import TableError
 from barflow.operators import skew
 from barflow.operators.audit import count_keys
-from barflow.plans.changes import ChangeLog
+from barflow.plans.changes import Change, ChangeLog
 from barflow.plans.daily import run_daily_load
 from barflow.plans.loading import Load, append_stage, delete_staged_keys, load_stage
 from barflow.plans.merging import Delivery, touched_rows
@@ -94,6 +94,26 @@ def test_removed_keys_are_broadcast_only_while_they_are_few(spark, tables, tmp_p
         assert (remaining.count(), "Broadcast" in final_plan(remaining)) == (n_left, is_broadcast)
 
 
+def test_an_append_after_a_large_delete_broadcasts_no_keys(spark, tables, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 150)
+    tables.stage.replace(tables.history.replace(many_bars(spark, 5)).where("symbol < 'S00003-'"))
+    note, plans = Change.note, []
+
+    def planned(change: Change, **sections: DataFrame) -> None:
+        plans.extend(final_plan(rows.select("*")) for name, rows in sections.items() if name == "keys")
+        note(change, **sections)
+
+    monkeypatch.setattr(Change, "note", planned)
+    for _ in range(2):
+        delete_staged_keys(tables, "delete")
+        append_stage(tables, "append")
+    assert [(record["load_id"], record["n_rows"]) for record in ChangeLog(tables).loads] == [
+        ("delete", 200),
+        ("append", 500),
+    ]
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_hot_keys_are_kept_out_of_their_buckets(spark, tables, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
