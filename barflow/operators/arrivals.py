@@ -28,5 +28,24 @@ def runs_of(rows: DataFrame) -> list[int]:
 def keep_new(rows: DataFrame, seen: AppendOnlyTable, part: str, key: Sequence[str]) -> DataFrame:
     """Store as `part`, unless that is done, one of each row whose `key` is new in its run. Return those."""
     if not seen.has(part):
-        seen.add(part, unseen(rows.distinct(), seen, key, runs_of(rows)))
+        run, repeats = F.col(seen.run_key), _runs_with_repeats(rows, seen, key)
+        new = rows.where(~run.isin(list(repeats))).distinct()
+        if mixed := [number for number, has_new in repeats.items() if has_new]:
+            new = new.unionByName(unseen(rows.where(run.isin(mixed)).distinct(), seen, key, mixed))
+        seen.add(part, new)
     return seen.read_part(part)
+
+
+def _runs_with_repeats(rows: DataFrame, seen: AppendOnlyTable, key: Sequence[str]) -> dict[int, bool]:
+    """Find the runs for which `rows` have a key that was seen, and tell whether they have a new one too.
+
+    Only keys are shuffled. Whole rows then need a join only in the runs that have both kinds.
+    """
+    if not (runs := sorted(seen.runs().intersection(runs_of(rows)))):
+        return {}
+    on, is_known = [seen.run_key, *key], F.col("known")
+    offered, known = (some.where(F.col(seen.run_key).isin(runs)).select(*on) for some in (rows, seen.read()))
+    both = offered.withColumn("known", F.lit(False)).unionByName(known.dropna().withColumn("known", F.lit(True)))
+    keys = both.groupBy(*on).agg(F.bool_or(is_known).alias("known"), F.bool_or(~is_known).alias("offered"))
+    tally = keys.where("offered").groupBy(seen.run_key).agg(F.bool_or(is_known), F.bool_or(~is_known))
+    return {number: has_new for number, has_known, has_new in tally.collect() if has_known}

@@ -24,6 +24,7 @@ MAX_BROADCAST_KEYS = 250_000
 _MAX_SHARES = N_SLOTS // 4
 _STREAMS_PER_FOLDER = 8
 _COPIES_AT_ONCE = 4096
+_FILTER_WORDS = 1 << 19
 
 
 def buckets_for(n_rows: int) -> int:
@@ -136,6 +137,32 @@ def balanced_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def thinned(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop most `rows` whose key `wanted` lacks, and none whose key it has, without shuffling them.
+
+    The keys are broadcast as a Bloom filter of bounded size. It lets more through as it fills, so an exact
+    join must follow. The columns `on` must have the same types on both sides.
+    """
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    word = F.expr(f"shiftright({digest}, 12) & {_FILTER_WORDS - 1}")
+    bits = F.expr(f"shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
+def selective_join(
+    rows: DataFrame, lookup: DataFrame, n_keys: int, on: Sequence[str], how: str, census: KeyCensus
+) -> DataFrame:
+    """An `inner` or `left_semi` `balanced_join` to a stored `lookup` of at most `n_keys` rows.
+
+    A lookup that is too large to broadcast first thins the `rows`, so that few are shuffled in vain.
+    """
+    if not may_broadcast(n_keys):
+        rows, lookup = thinned(rows, lookup, on), lookup.hint("merge")
+    return balanced_join(rows, lookup, on, how, census)
+
+
 def one_task_per_bucket(rows: DataFrame, n_buckets: int, census: KeyCensus) -> DataFrame:
     """Shuffle `rows` for a bucketed write, giving a key that would swamp its bucket several tasks of its own.
 

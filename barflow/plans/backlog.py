@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import cached_property, partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from barflow.operators.arrivals import keep_new
 from barflow.operators.audit import ERROR
 from barflow.operators.bars import with_derived_columns, with_key, with_midpoint
 from barflow.operators.constraints import conform, invalid_rows, is_invalid
-from barflow.operators.skew import KeyCensus, balanced_join, hot_keys, repeated
+from barflow.operators.skew import KeyCensus, balanced_join, hot_keys, may_broadcast, repeated, selective_join
 from barflow.plans.changes import Change, ChangeLog, Totals, net
 from barflow.plans.lineage import FROM_RUN, NO_RUN, claims_of, holders, is_outranked
 from barflow.plans.loading import LOADED, REFUSED, Load, load_stage
@@ -30,7 +30,7 @@ EMPTY = "empty"
 
 
 class Replay:
-    """What loading runs in order does to their keys. Rows are distinct, with a run as `step` and copies as `delta`."""
+    """What loading runs in order does to their keys. A row has a run as `step`, and stands for `delta` copies."""
 
     def __init__(self, bars: DataFrame, before: DataFrame, first_run: int):
         self._is_run, run = F.col("step") >= first_run, F.col("step")
@@ -42,8 +42,9 @@ class Replay:
         is_same = (F.col("n") == n_before) & (F.col("digest") == F.lag("digest").over(in_order))
         turns = self._versions.groupBy(KEY, run).agg(F.sum("delta").alias("n"), row_digest())
         turns = turns.select(KEY, run, "n", n_before.alias("n_before"), is_same.eqNullSafe(True).alias("is_same"))
-        turns, seen = observed(turns, hot=hot_keys(F.col(KEY), F.col("n")))
-        self._turns, self.hot = materialize(turns), seen.get["hot"]
+        is_change = self._is_run & ~F.col("is_same")
+        turns, seen = observed(turns, hot=hot_keys(F.col(KEY), F.col("n")), n_changes=F.count_if(is_change))
+        self._turns, self.hot, self.n_changes = materialize(turns), seen.get["hot"], seen.get["n_changes"]
         self.census = KeyCensus.of_counts(self._turns, [KEY], "n") if self.hot else KeyCensus.even([KEY])
         # Most runs bring a key's rows just as they were, so its rows last from one of the other runs to the next.
         self._spans = self._turns.where("NOT is_same").select(KEY, run, F.lead(run).over(in_order).alias("until"))
@@ -54,11 +55,14 @@ class Replay:
     def deltas(self) -> DataFrame:
         """List each row where it comes and, negated, where it goes."""
         ends = "stack(2, step, delta, until, -delta) AS (step, delta)"
-        lasting = self._lasting(self._is_run | F.col("until").isNotNull())
-        return lasting.selectExpr(*HISTORY.names, ends).where(self._is_run)
+        return self._changing.selectExpr(*HISTORY.names, ends).where(self._is_run)
+
+    def new_rows(self) -> DataFrame:
+        """Return the rows of each run for the keys that it may have changed."""
+        return self._changing.where(self._is_run).drop("until")
 
     def last_rows(self) -> DataFrame:
-        return self._lasting(F.col("until").isNull()).drop("until")
+        return self.join(self._versions, self._spans.where("until IS NULL").drop("until"), [KEY, "step"], "inner")
 
     def claims(self) -> DataFrame:
         """Count, as `delta`, the rows that each run has for each key."""
@@ -70,8 +74,12 @@ class Replay:
         sums = turns.agg(F.sum("n"), F.sum("n_before"), F.count_if(F.col("n_before") == 0))
         return {row[0]: row[1:] for row in sums.collect()}
 
-    def _lasting(self, wanted: Column) -> DataFrame:
-        return self.join(self._versions, self._spans.where(wanted), [KEY, "step"], "inner")
+    @cached_property
+    def _changing(self) -> DataFrame:
+        """Store the rows that come or go, picked from all runs in one pass. A change begins a span and may end one."""
+        spans = self._spans.where(self._is_run | F.col("until").isNotNull())
+        rows = selective_join(self._versions, spans, 2 * self.n_changes, [KEY, "step"], "inner", self.census)
+        return materialize(rows)
 
 
 class RunLoader:
@@ -103,10 +111,13 @@ class RunLoader:
         `staged` must hold all that is known of its runs, and of the finished runs after any that has
         changed. Any of `expected_runs` that has no rows is recorded as empty.
         """
-        invalid, n_bars = F.col("invalid"), F.col("delta")
         conformed = conform(staged, keep=["snapshot_id"]).withColumnRenamed("snapshot_id", "step")
         bars = conformed.groupBy(*conformed.columns).agg(F.count("*").alias("delta"))
-        bars = materialize(bars.withColumn("invalid", is_invalid(bars)))
+        self.load_checked(materialize(bars.withColumn("invalid", is_invalid(bars))), expected_runs, **notes)
+
+    def load_checked(self, bars: DataFrame, expected_runs: Iterable[int] = (), **notes) -> None:
+        """Like `load`, for stored rows with the history's columns, a run as `step`, copies as `delta` and `invalid`."""
+        invalid, n_bars = F.col("invalid"), F.col("delta")
         counted = bars.groupBy("step").agg(F.sum(n_bars), F.sum(invalid.cast("int") * n_bars)).collect()
         counts = dict.fromkeys(expected_runs, (0, 0)) | {row[0]: row[1:] for row in counted}
         finished = self.finished_sizes()
@@ -162,7 +173,8 @@ class RunLoader:
         replay = Replay(winning, self.changes.rows_of(winning.select(KEY).distinct()), first)
         change.note(deltas=net(replay.deltas()).withColumn("part", part), **self._claims(replay.claims(), part))
         rewritten = change.noted("deltas").select(KEY, "part").distinct()
-        rows = replay.join(winning.withColumn("part", part), rewritten, [KEY, "part"])
+        lookup = rewritten if may_broadcast(replay.n_changes) else rewritten.hint("merge")
+        rows = replay.join(replay.new_rows().withColumn("part", part), lookup, [KEY, "part"])
         change.write(repeated(rows, "delta", bool(replay.hot)), rewritten, replay.census)
         return self.changes.totals().after(0, 0, hot=replay.hot), replay.effects()
 
@@ -253,7 +265,8 @@ def load_backlog(flat_bars: DataFrame, tables: LoadTables) -> DataFrame:
     sizes = received.groupBy("snapshot_id").count().collect()
     if grown := [run for run, n_bars in sizes if finished.get(run) != n_bars]:
         waiting = with_derived_columns(received.where(F.col("snapshot_id") >= min(grown)))
-        loader.load(waiting, through=tables.received_bars.last_part())
+        bars = conform(waiting.withColumnRenamed("snapshot_id", "step"), keep=["step", "invalid"])
+        loader.load_checked(bars.withColumn("delta", F.lit(1).cast("bigint")), through=tables.received_bars.last_part())
     return loader.finished_runs()
 
 

@@ -296,6 +296,11 @@ class AppendOnlyTable:
         names = (unquote(path.split("/")[0].removeprefix("part=")) for (path,) in partitions)
         return max((name for name in names if name.startswith(prefix)), default="")
 
+    def runs(self) -> set[int]:
+        """Return the values of `run_key` that any part holds, without opening a file."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.exists() else []
+        return {int(path.rpartition("=")[2]) for (path,) in partitions}
+
     def has(self, part: str) -> bool:
         if not self.exists():
             return False

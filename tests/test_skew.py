@@ -5,11 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.operators import skew
 from barflow.operators.components import connected_components
 from barflow.operators.ordering import with_position
 from barflow.operators.skew import N_SLOTS, ROWS_PER_BUCKET, KeyCensus, balanced_join, buckets_for, one_task_per_bucket
 from barflow.operators.upsert import upsert
-from tests.support import assert_same_rows, largest_task_share, values
+from tests.support import assert_same_rows, final_plan, largest_task_share, values
 
 
 @pytest.fixture
@@ -105,3 +106,10 @@ def test_components_of_chains_stars_and_tangles(spark):
         groups.update(dict.fromkeys(merged, merged))
     expected = {node: min(group) for node, group in groups.items() if node != min(group)}
     assert dict(connected_components(spark.createDataFrame(links, "one int, other int")).collect()) == expected
+
+
+def test_thinning_loses_no_wanted_row_and_shuffles_none(spark):
+    rows = spark.range(20_000).selectExpr("string(id div 2) AS key", "id")
+    kept = skew.thinned(rows, rows.where("id % 20 = 0"), ["key"])
+    assert kept.where("id % 20 < 2").count() == 2000 <= kept.count() < 2020
+    assert "BroadcastHashJoin" in final_plan(kept)
