@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.operators.skew import thinned
 from barflow.sources.tables import AppendOnlyTable
 
 
@@ -45,7 +46,9 @@ def _runs_with_repeats(rows: DataFrame, seen: AppendOnlyTable, key: Sequence[str
         return {}
     on, is_known = [seen.run_key, *key], F.col("known")
     offered, known = (some.where(F.col(seen.run_key).isin(runs)).select(*on) for some in (rows, seen.read()))
-    both = offered.withColumn("known", F.lit(False)).unionByName(known.dropna().withColumn("known", F.lit(True)))
+    offered = offered.select(*(F.col(field.name).cast(field.dataType) for field in known.schema))
+    known = thinned(known.dropna(), offered, on)
+    both = offered.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
     keys = both.groupBy(*on).agg(F.bool_or(is_known).alias("known"), F.bool_or(~is_known).alias("offered"))
     tally = keys.where("offered").groupBy(seen.run_key).agg(F.bool_or(is_known), F.bool_or(~is_known))
     return {number: has_new for number, has_known, has_new in tally.collect() if has_known}

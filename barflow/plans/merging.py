@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.cluster import observed
-from barflow.operators.skew import MIN_ROWS_PER_PIECE, KeyCensus, balanced_join, hot_keys, may_broadcast
+from barflow.operators.skew import MIN_ROWS_PER_PIECE, KeyCensus, balanced_join, hot_keys, may_broadcast, thinned
 from barflow.plans.changes import ChangeLog
 from barflow.plans.lineage import FROM_RUN, FROM_STAGE, NO_RUN, holders, is_outranked, newest_run, standing_claims
 from barflow.schemas import HISTORY, KEY
@@ -71,7 +71,9 @@ def merge_runs(
     step = F.col("step")
     offers = _per_key(delivery.rows, "step").groupBy(KEY)
     offers = offers.agg(F.max(step).alias("step"), *(F.max_by(name, step).alias(name) for name in ("n", "digest")))
-    held = holders(standing_claims(changes, runs.start))
+    # A bar that ranks above all loads so far wins anyway, so only the keys of the others are looked up.
+    contested = delivery.rows.where(step <= max((record["rank"] for record in changes.loads), default=NO_RUN))
+    held = holders(thinned(standing_claims(changes, runs.start), contested, [KEY]))
     winners = offers.join(held, KEY, "left").where(~is_outranked(step))
     offers = winners.select(*offers.columns, (~step.eqNullSafe(F.col("run"))).alias("replaces"))
     return _merge(changes, delivery, offers, FROM_RUN, runs[-1], describe, **sections)
