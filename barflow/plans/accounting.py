@@ -4,24 +4,24 @@ The refresh's own counts cover only what it saw. This audit starts from the land
 for each bar among those received, in the claims on its key and in the history itself.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.cluster import materialize
-from barflow.operators.bars import combine, with_derived_columns
+from barflow.operators.bars import with_derived_columns, with_key
 from barflow.operators.constraints import conform
-from barflow.operators.skew import KeyCensus, balanced_join
+from barflow.operators.skew import KeyCensus, balanced_join, may_broadcast
 from barflow.plans.changes import ChangeLog
 from barflow.plans.lineage import NO_RUN, holders, is_outranked, standing_claims
 from barflow.plans.refresh import waiting_bars
 from barflow.plans.tables import LoadTables
-from barflow.schemas import BARS, HISTORY, KEY
+from barflow.schemas import BAR_VALUES, HISTORY, KEY
 
 FATES = WAITING, QUARANTINED, OVERRIDDEN, SUPERSEDED, HELD, MISSING = (
     "waiting", "quarantined", "overridden", "superseded", "held", "missing"
 )
 
-_BAR = ("snapshot_id", "request_id", *BARS.names)
+_BAR = ("snapshot_id", "request_id", "symbol", "week_from")
 
 
 def bar_fates(landed_bars: DataFrame, tables: LoadTables) -> DataFrame:
@@ -35,17 +35,18 @@ def bar_fates(landed_bars: DataFrame, tables: LoadTables) -> DataFrame:
     - `held`: the history has them, value for value.
     - `missing`: it should have them and does not, as after a purge, a repair or an undo.
 
-    Equal bars are counted before they meet their key, and the joins salt a key that is still hot.
+    Values travel as 64-bit hashes. Equal bars are counted before they meet their key, and the joins salt a key
+    that is still hot.
     """
     changes, run, n_bars = ChangeLog(tables), F.col("snapshot_id"), F.col("n_bars")
-    digest = F.xxhash64(*HISTORY.names).alias("digest")
-    bars = conform(with_derived_columns(_with_receipt(landed_bars, tables, changes)), keep=["snapshot_id", "fate"])
-    equal_bars = bars.groupBy(run, "symbol", "week_from", KEY, digest, "fate")
-    counted = materialize(equal_bars.agg(F.count("*").alias("n_bars")))
-
-    census = KeyCensus.of(counted, on=[KEY])
-    claimed = balanced_join(counted, holders(standing_claims(changes)), [KEY], "left", census)
-    stored = tables.history.read().groupBy(KEY, digest).agg(F.count("*").alias("n_stored"))
+    equal_bars = _with_receipt(landed_bars, tables, changes).groupBy(run, "symbol", "week_from", "digest", "fate")
+    counted = with_key(materialize(equal_bars.agg(F.count("*").alias("n_bars"))))
+
+    census, held = KeyCensus.of(counted, on=[KEY]), holders(standing_claims(changes))
+    stored = tables.history.read().groupBy(KEY, _digest()).agg(F.count("*").alias("n_stored"))
+    if not may_broadcast(changes.totals().n_distinct):
+        held, stored = held.hint("merge"), stored.hint("merge")
+    claimed = balanced_join(counted, held, [KEY], "left", census)
     by_holder = F.when(F.col("stage_rank") >= F.coalesce("run", F.lit(NO_RUN)), OVERRIDDEN).otherwise(SUPERSEDED)
     fate = F.coalesce("fate", F.when(is_outranked(run), by_holder), F.lit(HELD))
     n_missing = F.when(fate == HELD, F.greatest(n_bars - F.coalesce("n_stored", F.lit(0)), F.lit(0))).otherwise(0)
@@ -59,16 +60,23 @@ def count_fates(fates: DataFrame, *by: str) -> DataFrame:
     return fates.groupBy(*by).agg(F.sum("n_bars").alias("n_landed"), *counts)
 
 
+def _digest() -> Column:
+    return F.xxhash64(*HISTORY.names).alias("digest")
+
+
 def _with_receipt(landed_bars: DataFrame, tables: LoadTables, changes: ChangeLog) -> DataFrame:
-    """Give each distinct landed bar the `fate` waiting or quarantined, or null if a load has applied it."""
-    sightings = {"landed": landed_bars}
+    """Give each distinct landed bar its `digest`, and the `fate` waiting, quarantined or, once applied, null."""
+    # A hash skips nulls, so it is also told where they are.
+    texts = F.xxhash64(*BAR_VALUES, *(F.isnull(name) for name in BAR_VALUES)).alias("texts")
+    landed = conform(with_derived_columns(landed_bars.withColumn("texts", texts)), keep=[*_BAR[:2], "texts"])
+    seen = landed.select(*_BAR, "texts", _digest())
     if through := tables.received_bars.last_part():
-        sightings |= {"received": tables.received_bars.read(), "unapplied": waiting_bars(tables, changes, through)}
-    seen = combine(
-        rows.select(*_BAR, F.lit(place).alias("place"), "invalid" if place != "landed" else F.expr("false AS invalid"))
-        for place, rows in sightings.items()
-        if rows is not None
-    )
-    landed, received, unapplied = (F.bool_or(F.col("place") == place) for place in ("landed", "received", "unapplied"))
-    fate = F.when(F.bool_or("invalid"), QUARANTINED).when(~received | unapplied, WAITING)
-    return seen.groupBy(*_BAR).agg(landed.alias("landed"), fate.alias("fate")).where("landed").drop("landed")
+        for rows, is_unapplied in (tables.received_bars.read(), False), (waiting_bars(tables, changes, through), True):
+            if rows is not None:
+                sighted = rows.select(*_BAR, texts, "invalid", F.lit(is_unapplied).alias("unapplied"))
+                seen = seen.unionByName(sighted, allowMissingColumns=True)
+        fate = F.when(F.bool_or("invalid"), QUARANTINED).when(~F.bool_or("unapplied").eqNullSafe(False), WAITING)
+    else:
+        fate = F.lit(WAITING)
+    bars = seen.groupBy(*_BAR, "texts").agg(F.max("digest").alias("digest"), fate.alias("fate"))
+    return bars.where(F.col("digest").isNotNull())
