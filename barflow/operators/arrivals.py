@@ -46,7 +46,6 @@ def _runs_with_repeats(rows: DataFrame, seen: AppendOnlyTable, key: Sequence[str
         return {}
     on, is_known = [seen.run_key, *key], F.col("known")
     offered, known = (some.where(F.col(seen.run_key).isin(runs)).select(*on) for some in (rows, seen.read()))
-    offered = offered.select(*(F.col(field.name).cast(field.dataType) for field in known.schema))
     known = thinned(known.dropna(), offered, on)
     both = offered.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
     keys = both.groupBy(*on).agg(F.bool_or(is_known).alias("known"), F.bool_or(~is_known).alias("offered"))

@@ -141,8 +141,10 @@ def thinned(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop most `rows` whose key `wanted` lacks, and none whose key it has, without shuffling them.
 
     The keys are broadcast as a Bloom filter of bounded size. It lets more through as it fills, so an exact
-    join must follow. The columns `on` must have the same types on both sides.
+    join must follow.
     """
+    # Equal numbers hash alike only if they have the same type.
+    wanted = wanted.select(*(F.col(field.name).try_cast(field.dataType) for field in rows.select(*on).schema)).toDF(*on)
     digest = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
     word = F.expr(f"shiftright({digest}, 12) & {_FILTER_WORDS - 1}")
     bits = F.expr(f"shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63))")

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.cluster import observed
-from barflow.operators.skew import MIN_ROWS_PER_PIECE, KeyCensus, balanced_join, hot_keys, may_broadcast, thinned
+from barflow.operators.skew import (
+    MIN_ROWS_PER_PIECE,
+    KeyCensus,
+    balanced_join,
+    hot_keys,
+    may_broadcast,
+    selective_join,
+    thinned,
+)
 from barflow.plans.changes import ChangeLog
 from barflow.plans.lineage import FROM_RUN, FROM_STAGE, NO_RUN, holders, is_outranked, newest_run, standing_claims
 from barflow.schemas import HISTORY, KEY
@@ -150,7 +158,7 @@ def _merge(
             rows = rows.limit(0)
         elif counts["n_written"] < delivery.n_rows:
             on = [KEY, "step"] if source == FROM_RUN else [KEY]
-            rows = balanced_join(rows, changed.select(*on), on, "left_semi", census)
+            rows = selective_join(rows, changed.select(*on), counts["n_changed_keys"], on, "left_semi", census)
             rows = rows.unionByName(sections["keyless"]) if n_keyless else rows
         change.write(rows, changed.where(action == REPLACED), census)
 

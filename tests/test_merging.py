@@ -114,6 +114,17 @@ def test_an_append_after_a_large_delete_broadcasts_no_keys(spark, tables, monkey
     assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
 
 
+def test_unchanged_rows_of_a_large_delivery_are_dropped_before_they_are_shuffled(spark, tables, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 10)
+    rows = tables.history.replace(many_bars(spark, 5))
+    tables.stage.replace(rows.withColumn("volume", F.expr("if(week_from < '110', 'restated', volume)")))
+    join, sizes = skew.balanced_join, []
+    monkeypatch.setattr(skew, "balanced_join", lambda rows, *rest: sizes.append(rows.count()) or join(rows, *rest))
+    load_stage(tables)
+    restated = tables.history.read().groupBy(F.col("volume") == "restated").count()
+    assert sizes == [50] and dict(restated.collect()) == {True: 50, False: 450}
+
+
 def test_hot_keys_are_kept_out_of_their_buckets(spark, tables, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)

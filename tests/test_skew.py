@@ -113,3 +113,8 @@ def test_thinning_loses_no_wanted_row_and_shuffles_none(spark):
     kept = skew.thinned(rows, rows.where("id % 20 = 0"), ["key"])
     assert kept.where("id % 20 < 2").count() == 2000 <= kept.count() < 2020
     assert "BroadcastHashJoin" in final_plan(kept)
+
+
+def test_thinning_matches_numbers_of_different_types(spark):
+    rows = spark.range(100)
+    assert skew.thinned(rows, rows.where("id < 10").selectExpr("int(id) AS id"), ["id"]).where("id < 10").count() == 10
