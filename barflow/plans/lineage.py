@@ -75,8 +75,10 @@ def holders(claims: DataFrame) -> DataFrame:
     """Reduce claims to one row per key: the highest `run`, and the highest `stage_rank` with the last `stage_load`."""
     is_direct, step = F.col("source") == FROM_STAGE, F.col("step")
     # A run that is refused after all takes its claims back with negative ones.
+    # A key has about one claim per load, so none is hot, and one shuffle by key serves both groupings.
     standing = (
-        claims.groupBy(KEY, "source", step)
+        claims.repartition(KEY)
+        .groupBy(KEY, "source", step)
         .agg(F.sum("delta").alias("n_rows"), F.max(F.struct("part", "load_id")).alias("load"))
         .where(is_direct | (F.col("n_rows") > 0))
     )
