@@ -15,6 +15,14 @@ def midpoint(open_price: Column, close_price: Column) -> Column:
     return ((open_price + close_price) / 2).try_cast(MIDPOINT)
 
 
+def has_midpoint(open_price: Column, close_price: Column) -> Column:
+    """Tell, never with null, whether `midpoint` has a value, without making a decimal.
+
+    The last double below the limit is too far from it to be rounded up.
+    """
+    return (F.abs((open_price + close_price) / 2) < 10.0 ** (MIDPOINT.precision - MIDPOINT.scale)).eqNullSafe(True)
+
+
 def bar_key(symbol: Column | str = "symbol", label: Column | str = "week_from") -> Column:
     """Return the symbol followed by the label, with no separator. A null in either gives null."""
     return F.concat(symbol, label)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from barflow.functions.bars import midpoint
+from barflow.functions.bars import has_midpoint
 from barflow.functions.numbers import to_double
 from barflow.schemas import HISTORY, KEY, MAX_TEXT_LENGTH
 
@@ -36,7 +36,7 @@ def _rules(rows: DataFrame, strict: bool) -> list[tuple[str, str, Column]]:
     rules = [(name, "not_null", values[name].isNull()) for name in NOT_NULL_COLUMNS]
     rules += [(name, "max_length", F.length(values[name]) > MAX_TEXT_LENGTH) for name in TEXT_COLUMNS]
     if strict:
-        rules.append(("avg", "derivable", midpoint(values["open"], values["close"]).isNull()))
+        rules.append(("avg", "derivable", ~has_midpoint(values["open"], values["close"])))
     return rules
 
 
@@ -50,6 +50,13 @@ def is_invalid(stage: DataFrame, strict: bool = False) -> Column:
     return reduce(or_, (broken for _, _, broken in _rules(stage, strict))).eqNullSafe(True)
 
 
+def is_invalid_bar(bars: DataFrame) -> Column:
+    """Like `is_invalid`, where `avg` was derived from the bar's own prices. One rule then covers all three numbers."""
+    rules = _rules(bars, strict=True)
+    needed = (broken for name, rule, broken in rules if name not in NUMBER_COLUMNS or rule == "derivable")
+    return reduce(or_, needed).eqNullSafe(True)
+
+
 def valid_rows(stage: DataFrame, strict: bool = False) -> DataFrame:
     """Return the staged rows that the history can take, conformed."""
     return conform(stage.where(~is_invalid(stage, strict)))

@@ -14,7 +14,7 @@ from barflow.functions.nested import translated
 from barflow.operators.arrivals import keep_new
 from barflow.operators.audit import ERROR
 from barflow.operators.bars import with_derived_columns, with_key, with_midpoint
-from barflow.operators.constraints import conform, invalid_rows, is_invalid
+from barflow.operators.constraints import conform, invalid_rows, is_invalid, is_invalid_bar
 from barflow.operators.skew import KeyCensus, balanced_join, hot_keys, may_broadcast, repeated, selective_join
 from barflow.plans.changes import Change, ChangeLog, Totals, net
 from barflow.plans.lineage import FROM_RUN, NO_RUN, claims_of, holders, is_outranked
@@ -248,7 +248,7 @@ def receive_bars(flat_bars: DataFrame, tables: LoadTables) -> None:
         set_aside(last_part)
     part = f"{int(last_part or 0) + 1:09d}"
     staged = with_derived_columns(_delivered_bars(flat_bars))
-    checked = staged.select(*_delivered_bars(flat_bars).columns, is_invalid(staged).alias("invalid"))
+    checked = staged.select(*_delivered_bars(flat_bars).columns, is_invalid_bar(staged).alias("invalid"))
     keep_new(checked, tables.received_bars, part, ["request_id", "week_from"])
     set_aside(part)
 

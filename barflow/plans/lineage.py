@@ -11,7 +11,7 @@ read in place of all loads before it. The cost of a late row or a report then no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.skew import balanced_join, repeated
+from barflow.operators.skew import balanced_join, may_broadcast, repeated
 from barflow.plans.changes import ChangeLog
 from barflow.schemas import HISTORY, KEY
 
@@ -108,6 +108,7 @@ def history_with_lineage(changes: ChangeLog) -> DataFrame:
         F.when(is_direct, None).otherwise(F.col("run")).alias("snapshot_id"),
         F.when(is_direct, F.col("stage_load")).alias("load_id"),
     )
+    held = held if may_broadcast(changes.totals().n_distinct) else held.hint("merge")
     keyed = balanced_join(rows.where(F.col(KEY).isNotNull()), held, [KEY], "left", changes.census())
     keyless = _keyless_lineage(rows.where(F.col(KEY).isNull()), changes.section("keyless"))
     traced = keyed.unionByName(keyless, allowMissingColumns=True).fillna({"source": FROM_HISTORY})
