@@ -1,5 +1,7 @@
 """Moves between Arrow columns and flat NumPy arrays, for the code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -11,6 +13,23 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2_000_000
 
 
+def release_memory() -> None:
+    """Hand the memory that Arrow and the C library keep for reuse back to the system."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing_memory(batches: Iterable) -> Iterator:
+    """Pass a task's input on, and release memory before and after it.
+
+    Spark reuses its Python workers. Each would otherwise keep the peaks of all jobs that it has served, also when idle.
+    """
+    release_memory()
+    yield from batches
+    release_memory()
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into runs of about `max_bytes`. A longer text stays whole."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
@@ -20,7 +39,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
 
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their `text` column."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
 

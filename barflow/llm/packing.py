@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import binary_column, flat_values, ranges
+from barflow.llm.arrays import binary_column, flat_values, ranges, releasing_memory
 from barflow.llm.tokenizing import SharedTokenizer
 
 DOCUMENTS_PER_SHARD = 32_768
@@ -93,7 +93,7 @@ def pack_documents(
             })
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, sequences = None, None
+        current, sequences, batches = None, None, releasing_memory(batches)
         for batch in chain.from_iterable(pa.table(whole).to_batches(_PIECES_AT_ONCE) for whole in batches):
             places = []
             for shard, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):

@@ -1,12 +1,15 @@
 """The toxic words here are nonsense, made up for the test."""
 
 import random
+import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from barflow.cluster import materialize
+from barflow.llm.arrays import small_batches
 from barflow.llm.datasets import read_corpus
 from tests.llm.support import ODD_ROWS, prose, table
 
@@ -58,3 +61,15 @@ def test_one_revision_of_an_article_survives_whole(spark, tmp_path):
     cleaned = materialize(corpus_pipeline.drop_boilerplate(spark, read_corpus(spark, data_dir, "documents"), data_dir))
     kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, data_dir)
     assert dict(kept.select("doc_id", "text").collect()) == {n: text.removeprefix("Home\n") for n, text in rows[:201]}
+
+
+def test_a_task_gives_back_the_memory_that_it_has_freed():
+    def resident_mb() -> float:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    for _ in small_batches([pa.record_batch({"text": ["one"]})]):
+        # The blocks that stay leave holes between them, which the allocator keeps unless it is asked.
+        blocks = [b"x" * 50_000 + bytes(number % 2) for number in range(4000)]
+        peak = resident_mb()
+        blocks = blocks[::50]
+    assert resident_mb() < peak - 100
